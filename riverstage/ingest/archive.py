@@ -1,12 +1,10 @@
 """Turn the lines of archive CSV files into raw readings."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import DISCHARGE, FLOW_SPEED, LEVEL
-from riverstage.functions.columns import computed_once
+from riverstage.functions.columns import computed_once, first_match
 from riverstage.operators.joins import join_lookup
 from riverstage.scratch import materialize
 
@@ -38,8 +36,11 @@ def archive_name(code: str, quantity: str) -> Column:
 
 def station_of_file() -> Column:
     """``file_name`` without the longest archive suffix that fits it."""
-    suffixes = "|".join(re.escape(suffix) for suffix in ARCHIVE_SUFFIXES.values())
-    return F.regexp_replace("file_name", rf"(?:{suffixes})\z", "")
+    name = F.col("file_name")
+    suffixes = sorted(ARCHIVE_SUFFIXES.values(), key=len, reverse=True)
+    return first_match(
+        (name.endswith(suffix), F.left(name, F.length(name) - len(suffix))) for suffix in suffixes
+    )
 
 
 def archive_files_only(lines: DataFrame) -> DataFrame:
@@ -56,12 +57,11 @@ def parse_archive(lines: DataFrame, *, trust_station_cell: bool = False) -> Data
     lines = archive_files_only(lines)
     layouts = materialize(_layouts(lines))
     width = layouts.agg(F.max("_width")).first()[0] or 1
+    cell_schema = ", ".join(f"cell_{place} STRING" for place in range(width))
+    record = F.from_csv("line_text", cell_schema, {"escape": '"'})
+    cells = [F.col(f"_record.cell_{place}") for place in range(width)]
 
-    def cell(name: str) -> Column:
-        text = F.try_element_at("_cells", F.col("_places")[name])
-        return F.when(text != "", text)
-
-    columns = {raw: cell(name) for name, raw in CSV_COLUMNS.items()}
+    columns = {raw: F.elt(F.col("_places")[name], *cells) for name, raw in CSV_COLUMNS.items()}
     names_quantity = F.col("_places.grootheid").isNotNull()
     columns["grootheid"] = F.when(names_quantity, columns["grootheid"]).otherwise(LEVEL)
     if not trust_station_cell:
@@ -70,7 +70,7 @@ def parse_archive(lines: DataFrame, *, trust_station_cell: bool = False) -> Data
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     return (
         join_lookup(records, layouts, ["file_name"], spread_by=["line_no"], how="left")
-        .withColumn("_cells", computed_once(_cells(width)))
+        .withColumn("_record", computed_once(record))
         .select(*LINE_ORDER, *[value.alias(name) for name, value in columns.items()])
     )
 
@@ -90,12 +90,3 @@ def _layouts(lines: DataFrame) -> DataFrame:
         .select("file_name", names.alias("_names"))
         .select("file_name", F.size("_names").alias("_width"), F.struct(*places).alias("_places"))
     )
-
-
-def _cells(width: int) -> Column:
-    """The cells of ``line_text``. Only lines with a quote need the slower CSV reader."""
-    line = F.col("line_text")
-    names = [f"cell_{place}" for place in range(width)]
-    record = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), {"escape": '"'})
-    quoted = F.transform(F.array(record), lambda cells: F.array(*[cells[n] for n in names]))[0]
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))

@@ -29,7 +29,7 @@ from riverstage.ingest.observations import (
 from riverstage.ingest.stations import label_stations, listed_codes, listed_stations
 from riverstage.jobs.findings import warn_about
 from riverstage.reports.responses import coverage_report
-from riverstage.scratch import cached, materialize
+from riverstage.scratch import materialize
 from riverstage.sources.csv_files import (
     read_report,
     write_empty_readings,
@@ -159,10 +159,10 @@ def _write_csv(
     responses: DataFrame, folder: str, file_column: str, order: Sequence[str]
 ) -> DataFrame:
     """Write the responses' readings, and return the responses with their reading counts."""
-    with cached(decode_responses(responses)) as decoded:
-        readings = flatten_observations(decoded, carry=[file_column, *order])
-        write_readings(readings, folder, file_column, [*order, "series_no", "point_no"])
-        return materialize(count_readings(decoded))
+    decoded = materialize(decode_responses(responses))
+    readings = flatten_observations(decoded, carry=[file_column, *order])
+    write_readings(readings, folder, file_column, [*order, "series_no", "point_no"])
+    return materialize(count_readings(decoded))
 
 
 def _report_failures(counted: DataFrame, output: str, name: str) -> None:

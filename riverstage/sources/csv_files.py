@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from riverstage.functions.columns import ColumnOrName
 from riverstage.ingest.archive import COMMON_SUFFIX, CSV_COLUMNS
+from riverstage.operators.joins import join_lookup
 from riverstage.scratch import materialize
+from riverstage.session import session_settings
 from riverstage.sources import schemas
 from riverstage.sources.files import Files
 
@@ -25,6 +27,8 @@ WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def write_report(rows: DataFrame, folder: str, name: str, order: Sequence[ColumnOrName]) -> str:
     """Write the sorted CSV report ``name`` inside ``folder``, replacing its last edition."""
@@ -82,18 +86,21 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     pattern = f"{folder}/*{COMMON_SUFFIX}"
     if not Files(spark).any_match(pattern):
         return schemas.empty_table(spark, schemas.ARCHIVE_LINES)
+    # By default Spark starts a task per file to list them, which takes longer than the listing.
+    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {LISTING_PARALLELISM: listing_tasks}):
+        text = spark.read.text(pattern, recursiveFileLookup=True)
     lines = materialize(
-        spark.read.option("recursiveFileLookup", "true")
-        .text(pattern)
-        .select(
+        text.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
     )
+    offsets = materialize(_split_offsets(lines))
     return (
-        lines.join(_split_offsets(lines), ["path", "split"])
+        join_lookup(lines, offsets, ["path", "split"], spread_by=["position"])
         .where(F.col("position") >= F.col("first_kept"))
         .select(
             "file_name",
