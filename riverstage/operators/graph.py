@@ -54,8 +54,9 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return reached
         onward = _leading_outside(jumps, reached)
         if _continuations(jumps, onward) <= budget:
-            jumps = scratch_table(_followed_by(jumps, onward).distinct())
+            onward = _followed_by(jumps, onward).distinct()
             stride *= 2
+        jumps = scratch_table(onward)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

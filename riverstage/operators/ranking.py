@@ -18,9 +18,12 @@ def with_running_total(
     the sort order. Each range is summed on its own, and only one subtotal per range passes
     through a window over the whole group.
     """
-    # Range boundaries come from sampling, so they are fixed once for both uses below.
+    # The input partition breaks ties, so that a mass of equal rows can be cut up too. Range
+    # boundaries come from sampling, so they are fixed once for both uses below.
     ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumns(
+        rows.withColumn("_input", F.spark_partition_id())
+        .repartitionByRange(*group, *order, "_input")
+        .withColumns(
             {
                 "_range": F.spark_partition_id(),
                 "_group": F.struct(*group) if group else F.lit(0),

@@ -13,10 +13,16 @@ LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 def document_profile(pages: DataFrame) -> DataFrame:
     """The top-level keys of each readable page, with the length and first item of its lists."""
+    # Spark reads the setting while analysing and while running, so both happen inside the block.
+    with session_settings(pages.sparkSession, LAST_KEY_WINS):
+        return materialize(_profile(pages))
+
+
+def _profile(pages: DataFrame) -> DataFrame:
     document = F.when(parse_object("body", "").isNotNull(), F.try_parse_json("body"))
     members = F.explode(document.cast("map<string, variant>")).alias("json_key", "value")
     length = F.array_size("items")
-    profile = (
+    return (
         pages.select("page_no", members)
         .withColumn("items", F.col("value").try_cast("array<variant>"))
         .select(
@@ -27,6 +33,3 @@ def document_profile(pages: DataFrame) -> DataFrame:
             F.to_json(F.get("items", 0)).alias("first_item"),
         )
     )
-    # The setting is read when the plan runs, so it has to run inside the block.
-    with session_settings(pages.sparkSession, LAST_KEY_WINS):
-        return materialize(profile)
