@@ -83,5 +83,5 @@ class Period:
 BACKFILL_PERIOD = Period(date(2023, 1, 1), date(2026, 3, 31))
 CALENDAR_PERIOD = Period(date(2023, 1, 1), date(2026, 12, 31))
 
-# Models learn from the days before this one and are judged on the rest.
+# Models learn from the days before this one and are tested on the rest.
 FIRST_TEST_DAY = date(2025, 1, 1)

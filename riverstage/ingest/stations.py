@@ -14,7 +14,9 @@ from riverstage.operators.ranking import with_row_number
 REQUIRED_FIELDS = ("code", "name", "river")
 
 # The part of a location catalogue page that is read.
-LOCATION_FIELDS = "LocatieLijst: ARRAY<STRUCT<Code: STRING, Naam: STRING, Lat: DOUBLE, Lon: DOUBLE>>"
+LOCATION_FIELDS = """
+    LocatieLijst: ARRAY<STRUCT<Code: STRING, Naam: STRING, Lat: DOUBLE, Lon: DOUBLE>>
+"""
 
 
 def listed_codes(registry: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverstage.domain import BACKFILL, BACKFILL_PERIOD, DISCHARGE, LEVEL, POLL, Period
-from riverstage.functions.times import instant_literal, utc_date
+from riverstage.functions.times import day_start, instant_literal, utc_date
 from riverstage.ingest.archive import archive_name
 from riverstage.ingest.observations import (
     count_readings,
@@ -119,7 +119,7 @@ def weekly_snapshot(
     polls = polls.withColumn("snapshot_date", utc_date("period_end"))
     if as_of:
         now = instant_literal(as_of)
-        polls = polls.where((F.col("snapshot_date") == utc_date(now)) & (F.col("period_end") <= now))
+        polls = polls.where(F.col("period_end").between(day_start(utc_date(now)), now))
     runs = polls.groupBy("snapshot_date").agg(F.max("period_end").alias("period_end"))
     # There is one run per date, so the calendar bounds this broadcast and the list of dates.
     latest = polls.join(F.broadcast(runs.select("period_end")), "period_end", "left_semi")

@@ -22,7 +22,8 @@ from riverstage.reports.dashboard import (
 from riverstage.reports.snapshots import snapshot_head_sample
 from riverstage.reports.warehouse import wide_facts
 from riverstage.scratch import materialize, new_scratch_folder
-from riverstage.sources.commits import CommittedTable
+from riverstage.session import session_settings
+from riverstage.sources.commits import PRUNABLE_TIMESTAMPS
 from riverstage.sources.csv_files import write_report
 from riverstage.sources.files import Files
 from riverstage.sources.warehouse import Warehouse
@@ -41,7 +42,8 @@ def build_dashboard(
     A payload that is measured to fit the limit is written by one task as that one file. A larger
     one is written by many, and the file then lists the ``parts`` that make it up in order.
     """
-    entries = materialize(number_entries(dashboard_entries(warehouse.facts(), warehouse.stations())))
+    entries = dashboard_entries(warehouse.facts(), warehouse.stations())
+    entries = materialize(number_entries(entries))
     sizes = {size.section: size for size in payload_sizes(entries).collect()}
     for name, size in sizes.items():
         level = logging.WARNING if size.too_large else logging.INFO
@@ -55,19 +57,24 @@ def build_dashboard(
         (part,) = files.glob(f"{folder}/part-*")
         files.copy(part, f"{output}/{PAYLOAD_FILE}")
     else:
-        folder = f"{output}/parts-{built}-{uuid.uuid4().hex[:8]}"
-        lines.orderBy(*order).select("text").write.text(folder)
-        index = {"built": built.isoformat(), "parts": files.glob(f"{folder}/part-*")}
+        edition = f"parts-{built}-{uuid.uuid4().hex[:8]}"
+        lines.orderBy(*order).select("text").write.text(f"{output}/{edition}")
+        parts = [path[path.rindex(edition) :] for path in files.glob(f"{output}/{edition}/part-*")]
+        index = {"built": built.isoformat(), "parts": parts}
         files.write_text(f"{output}/{PAYLOAD_FILE}", json.dumps(index))
     return with_plain_numbers(entries)
 
 
-def export_wide_facts(warehouse: Warehouse) -> DataFrame:
-    """Store the facts joined to both dimensions as the table ``wide_facts``, and return it."""
+def export_wide_facts(warehouse: Warehouse, output: str) -> DataFrame:
+    """Write the facts joined to both dimensions as ``wide_facts`` in ``output``, and return them.
+
+    The export is plain Parquet, partitioned by year, so that any reporting tool can read it.
+    """
     wide = wide_facts(warehouse.facts(), warehouse.stations(), loading_calendar(warehouse))
-    location = f"{warehouse.location}/wide_facts"
-    table = CommittedTable(warehouse.spark, location, wide.schema.toDDL(), partition_by=["year"])
-    return table.commit(wide, replace=True).select(*wide.columns)
+    path = f"{output}/wide_facts"
+    with session_settings(warehouse.spark, PRUNABLE_TIMESTAMPS):
+        wide.write.mode("overwrite").partitionBy("year").parquet(path)
+    return warehouse.spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
 
 
 def publish_snapshot_sample(polled: DataFrame, output: str, size: int = 100) -> DataFrame:

@@ -48,7 +48,8 @@ WITH complete AS (
     QUALIFY entry_no = min(entry_no) OVER (PARTITION BY code))
 SELECT station_id, code, name, river, region, false AS inserted FROM dim_station
 UNION ALL
-SELECT (SELECT coalesce(max(station_id), 0) FROM dim_station) + row_number() OVER (ORDER BY entry_no),
+SELECT (SELECT coalesce(max(station_id), 0) FROM dim_station)
+           + row_number() OVER (ORDER BY entry_no),
        code, name, river, region, true
 FROM complete ANTI JOIN dim_station USING (code)
 """

@@ -96,6 +96,21 @@ FROM years a LEFT JOIN years b ON b.code = a.code AND b.year = a.year - 1
 """
 
 
+def annual_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's highest and lowest trusted level of the year, and when they occurred."""
+    tables = Tables(spark, data_dir)
+    return levels.annual_extremes(tables.facts(), tables.stations())
+
+
+ANNUAL_EXTREMES_SQL = f"""
+WITH {sql.LEVELS}
+SELECT code, year, max(value_cm) AS high_cm,
+       first(measured_at ORDER BY value_cm DESC, measured_at) AS high_at,
+       min(value_cm) AS low_cm, first(measured_at ORDER BY value_cm, measured_at) AS low_at
+FROM valued WHERE quality_code = 0 GROUP BY code, year
+"""
+
+
 def week_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean level per station and ISO week, to show the seasons."""
     tables = Tables(spark, data_dir)

@@ -16,7 +16,8 @@ timely AS (
       AND proces_type IS NOT NULL AND {sql.ACCEPTED_DATUM}),
 firsts AS (
     FROM timely
-    QUALIFY row_id = min(row_id) OVER (PARTITION BY station_code, measured_at, grootheid, proces_type)),
+    QUALIFY row_id = min(row_id) OVER (
+        PARTITION BY station_code, measured_at, grootheid, proces_type)),
 live_levels AS (
     FROM firsts JOIN dim_station ON code = station_code
     WHERE grootheid = 'WATHTE' AND proces_type = 'meting' AND value IS NOT NULL)"""

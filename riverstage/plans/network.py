@@ -90,7 +90,8 @@ WEIR_LEVEL_DIFFERENCE_SQL = f"""
 WITH {sql.LEVELS},
 differences AS (
     SELECT a.code[:-7] AS weir, a.month, (a.value_cm - b.value_cm)::DECIMAL(19,3) AS cm
-    FROM valued a JOIN valued b ON b.code = a.code[:-7] || '.beneden' AND b.measured_at = a.measured_at
+    FROM valued a
+    JOIN valued b ON b.code = a.code[:-7] || '.beneden' AND b.measured_at = a.measured_at
     WHERE ends_with(a.code, '.boven'))
 SELECT weir, month, count(*) AS pairs, {sql.mean("cm")} AS avg_difference_cm,
        min(cm) AS min_difference_cm, max(cm) AS max_difference_cm

@@ -39,6 +39,24 @@ WHERE missing_slots > 0
 """
 
 
+def level_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single level readings that jump away from both neighbours, and so fake a flood or a low."""
+    return quality.level_spikes(Tables(spark, data_dir).facts())
+
+
+LEVEL_SPIKES_SQL = f"""
+WITH {sql.FACTS}
+SELECT id, station_id, measured_at, value_cm, quality_code,
+       lag(value_cm) OVER in_time AS before_cm, lead(value_cm) OVER in_time AS after_cm,
+       (value_cm - (before_cm + after_cm) / 2)::DOUBLE AS deviation_cm
+FROM facts WHERE grootheid = 'WATHTE' AND proces_type = 'meting' AND value_cm IS NOT NULL
+WINDOW in_time AS (PARTITION BY station_id ORDER BY measured_at, id)
+QUALIFY value_cm NOT BETWEEN least(before_cm, after_cm) - 50 AND greatest(before_cm, after_cm) + 50
+    AND lag(measured_at) OVER in_time >= measured_at - INTERVAL 30 MINUTE
+    AND lead(measured_at) OVER in_time <= measured_at + INTERVAL 30 MINUTE
+"""
+
+
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the backfill period on which a station has no level value."""
     tables = Tables(spark, data_dir)

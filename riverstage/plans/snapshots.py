@@ -81,6 +81,24 @@ HAVING distinct_values > 1
 """
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days old readings are when a poll first delivers them."""
+    return snapshots.arrival_delays(Tables(spark, data_dir).polled_readings())
+
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH {sql.POLLED},
+readings AS (
+    SELECT station_code, floor(epoch(min(polled_at))) - floor(epoch(measured_at)) AS age
+    FROM polled
+    WHERE measured_at IS NOT NULL AND proces_type IS NOT NULL AND hoedanigheid IS NOT NULL
+    GROUP BY station_code, measured_at, grootheid, proces_type, hoedanigheid)
+SELECT floor(age / 86400)::BIGINT AS age_days, count(*) AS readings,
+       count(DISTINCT station_code) AS stations
+FROM readings GROUP BY age_days
+"""
+
+
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct readings per snapshot and so far, to size the overlap of polls."""
     return snapshots.approx_distinct_readings(Tables(spark, data_dir).polled_readings())

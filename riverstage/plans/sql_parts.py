@@ -130,7 +130,8 @@ points AS (
                  generate_subscripts(list, 1) - 1 AS point_no
           FROM series WHERE {ACCEPTED_DATUM}))"""
 
-_PAGE = '{"LocatieLijst": [{"Code": "VARCHAR", "Naam": "VARCHAR", "Lat": "DOUBLE", "Lon": "DOUBLE"}]}'
+_PAGE = """{"LocatieLijst": [
+    {"Code": "VARCHAR", "Naam": "VARCHAR", "Lat": "DOUBLE", "Lon": "DOUBLE"}]}"""
 
 LOCATIONS = f"""locations AS (
     SELECT page_no, entry_no::INT AS entry_no, entry.Code AS code, entry.Naam AS name,

@@ -195,7 +195,8 @@ heights AS (FROM alarm_levels WHERE threshold_cm IS NOT NULL),
 applying AS (
     SELECT id, value_cm, alarm, list_position(['yellow', 'orange', 'red'], alarm) AS severity,
            coalesce(
-               min(threshold_cm) FILTER (season = 'winter' AND month(full_date) IN (11, 12, 1, 2, 3)),
+               min(threshold_cm) FILTER (
+                   season = 'winter' AND month(full_date) IN (11, 12, 1, 2, 3)),
                min(threshold_cm) FILTER (season IS NULL)) AS height
     FROM valued JOIN heights USING (code) GROUP BY id, value_cm, alarm),
 reached AS (

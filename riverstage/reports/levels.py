@@ -16,6 +16,7 @@ from riverstage.reports.rollups import (
     reported,
     select_series,
     summarise,
+    undoubted,
     with_values,
 )
 
@@ -111,6 +112,27 @@ def yoy_avg_delta(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def annual_extremes(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station's highest and lowest undoubted level of every year, and when it first came."""
+    year = F.year(utc_date("measured_at")).alias("year")
+    # The smallest struct holds the extreme value, and among equal ones the earliest instant.
+    high = F.min(F.struct((-F.col("value_cm")).alias("negated_cm"), "measured_at"))
+    low = F.min(F.struct("value_cm", "measured_at"))
+    extremes = {
+        "high_cm": -high["negated_cm"],
+        "high_at": high["measured_at"],
+        "low_cm": low["value_cm"],
+        "low_at": low["measured_at"],
+    }
+    return (
+        undoubted(select_series(facts))
+        .groupBy("station_id", year)
+        .agg(*[value.alias(name) for name, value in extremes.items()])
+        .join(stations, "station_id")
+        .select("code", "year", *extremes)
+    )
+
+
 def week_heatmap(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean level per station and ISO week. Weeks without a value are absent."""
     monday = F.trunc(utc_date("measured_at"), "week").alias("monday")

@@ -1,6 +1,6 @@
 """How complete and trustworthy the stored series are."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverstage.domain import (
@@ -12,6 +12,7 @@ from riverstage.domain import (
     SLOTS_PER_DAY,
     Period,
 )
+from riverstage.functions.columns import ColumnOrName
 from riverstage.functions.numbers import or_zero
 from riverstage.functions.times import (
     MICROS_PER_SECOND,
@@ -23,7 +24,8 @@ from riverstage.functions.times import (
 )
 from riverstage.operators.sequences import consecutive_pairs
 from riverstage.reports.catalogue import catalogue_by_quantity
-from riverstage.reports.rollups import daily_levels, with_values
+from riverstage.reports.rollups import daily_levels, select_series, with_values
+from riverstage.scratch import materialize
 
 # Eight hours of slots fit the bits of one bigint, and never straddle two days.
 SLOTS_PER_BITMAP = 48
@@ -48,6 +50,42 @@ def gap_report(facts: DataFrame, cadence_seconds: int = SLOT_SECONDS) -> DataFra
     )
 
 
+def level_spikes(
+    facts: DataFrame, min_jump_cm: int = 50, within_seconds: int = 3 * SLOT_SECONDS
+) -> DataFrame:
+    """The level readings that jump away from both neighbours faster than a river can.
+
+    A spike lies more than ``min_jump_cm`` above both, or below both, of the readings next to it,
+    each at most ``within_seconds`` away. ``deviation_cm`` is its distance from their midpoint.
+    """
+    reading = F.struct("measured_at", "id", "value_cm", "quality_code")
+    pairs = consecutive_pairs(
+        with_values(select_series(facts)),
+        ["station_id"],
+        item=reading,
+        block=time_block("measured_at", SECONDS_PER_DAY),
+    )
+    rise = F.col("current.value_cm") - F.col("previous.value_cm")
+    elapsed = F.unix_micros("current.measured_at") - F.unix_micros("previous.measured_at")
+    sudden = (F.abs(rise) > min_jump_cm) & (elapsed <= within_seconds * MICROS_PER_SECOND)
+    jumps = materialize(pairs.where(sudden))
+    away = jumps.select(
+        "station_id",
+        "current.*",
+        (rise > 0).alias("upward"),
+        F.col("previous.value_cm").alias("before_cm"),
+    )
+    back = jumps.select(
+        "previous.id", (rise < 0).alias("upward"), F.col("current.value_cm").alias("after_cm")
+    )
+    deviation = F.col("value_cm") - (F.col("before_cm") + F.col("after_cm")) / 2
+    return (
+        away.join(back, ["id", "upward"])
+        .withColumn("deviation_cm", deviation.cast("double"))
+        .drop("upward")
+    )
+
+
 def missing_days(
     facts: DataFrame, stations: DataFrame, period: Period = BACKFILL_PERIOD
 ) -> DataFrame:
@@ -82,7 +120,7 @@ def active_station_reliability(
     """Whether the catalogue calls a station active, beside how continuous its levels really are."""
     day_before_period = F.date_sub(F.lit(period.first_day), 1)
 
-    def days_between(earlier, later):
+    def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
         return F.datediff(later, F.coalesce(earlier, day_before_period)) - 1
 
     previous = F.lag("full_date").over(Window.partitionBy("station_id").orderBy("full_date"))

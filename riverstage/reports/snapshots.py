@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverstage.domain import BORDER_DATUM, FORECAST, LEVEL_DATUM, MEASURED
+from riverstage.domain import BORDER_DATUM, FORECAST, LEVEL_DATUM, MEASURED, SECONDS_PER_DAY
 from riverstage.functions.numbers import data_or_null, nan_to_null
 from riverstage.ingest.cleaning import with_instant
 from riverstage.operators.ranking import order_statistics, top_per_group
@@ -86,6 +86,21 @@ def reading_revisions(polled: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(polled: DataFrame) -> DataFrame:
+    """How many readings, from how many stations, were how many whole days old when first polled.
+
+    It shows what a live job's time limit sets aside. A negative age points at a clock error.
+    """
+    age = F.unix_seconds("first_polled_at") - F.unix_seconds("measured_at")
+    return (
+        _identified(polled)
+        .groupBy(*READING_KEY)
+        .agg(F.min("polled_at").alias("first_polled_at"))
+        .groupBy(F.floor(age / SECONDS_PER_DAY).alias("age_days"))
+        .agg(F.count("*").alias("readings"), F.count_distinct("station_code").alias("stations"))
+    )
+
+
 def approx_distinct_readings(polled: DataFrame) -> DataFrame:
     """Estimate the distinct readings in each snapshot, and in all snapshots up to it."""
     # Lengths are hashed too, so that text cannot pass for that of a neighbouring column.

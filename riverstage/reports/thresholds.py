@@ -153,7 +153,9 @@ def flood_episodes(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def threshold_change_impact(facts: DataFrame, stations: DataFrame, proposed: DataFrame) -> DataFrame:
+def threshold_change_impact(
+    facts: DataFrame, stations: DataFrame, proposed: DataFrame
+) -> DataFrame:
     """Yearly days above the warning level before and after loading the ``proposed`` registry."""
     old, new = "old_threshold_cm", "new_threshold_cm"
     changed = (

@@ -53,7 +53,9 @@ def reading_cells() -> list[Column]:
     ]
 
 
-def write_readings(readings: DataFrame, folder: str, file_column: str, order: Sequence[str]) -> None:
+def write_readings(
+    readings: DataFrame, folder: str, file_column: str, order: Sequence[str]
+) -> None:
     """Write raw readings as one sorted CSV file per value of ``file_column``.
 
     Exactly the files that get readings are replaced. The sort cuts by range, so a file that

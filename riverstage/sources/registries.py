@@ -41,7 +41,7 @@ def read_threshold_registry(spark: SparkSession, path: str) -> DataFrame:
 def _read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parse each file into ``schema``. A mistake in a hand-kept file stops the job."""
 
-    @F.udf("string")
+    @F.udf("string", useArrow=True)
     def yaml_to_json(text: str) -> str:
         import yaml
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from riverstage.ingest.cleaning import with_instant
 from riverstage.ingest.observations import datum_is_accepted
 from riverstage.sources.commits import CommittedTable
-from riverstage.sources.schemas import POLLED_READINGS
 from riverstage.streaming.feed import INSTANT_KEY, first_arrivals, is_timely, timely_readings
 from riverstage.streaming.running import RunningStream, append_once, start, start_stateful
 
@@ -23,7 +22,7 @@ def stream_dedup(feed: DataFrame, folder: str, interval: str | None = None) -> R
     """
     spark = feed.sparkSession
     readings = CommittedTable(spark, f"{folder}/readings", SCHEMA)
-    set_aside = CommittedTable(spark, f"{folder}/untimely", POLLED_READINGS)
+    set_aside = CommittedTable(spark, f"{folder}/untimely", feed.schema.toDDL())
 
     usable = feed.where(datum_is_accepted(F.col("hoedanigheid")) & F.col("proces_type").isNotNull())
     key = [*INSTANT_KEY, "grootheid", "proces_type"]

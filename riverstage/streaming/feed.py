@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.domain import LEVEL, LEVEL_DATUM, SECONDS_PER_HOUR
+from riverstage.domain import LEVEL, LEVEL_DATUM, POLL, SECONDS_PER_HOUR
 from riverstage.functions.numbers import data_or_null
 from riverstage.functions.times import shifted
 from riverstage.ingest.cleaning import with_instant
+from riverstage.ingest.observations import POINT_ORDER, decode_responses, flatten_observations
 from riverstage.reports.rollups import select_series, with_values
 
 # A row is timely if its reading lies at most this long before its poll, and not after it.
@@ -27,6 +28,17 @@ MEMORY_SECONDS = TIMELY_SECONDS + POLL_DELAY_SECONDS
 INSTANT_KEY = ("station_code", "measured_at")
 
 
+def feed_from_responses(responses: DataFrame) -> DataFrame:
+    """The feed of a stream of landed polls. Its ``row_id`` is a point's place in the responses."""
+    decoded = decode_responses(responses.where(F.col("run_kind") == POLL))
+    return (
+        flatten_observations(decoded, carry=["period_end"])
+        .withColumnRenamed("period_end", "polled_at")
+        .withColumn("row_id", F.struct(*POINT_ORDER))
+        .drop(*POINT_ORDER)
+    )
+
+
 def is_timely() -> Column:
     poll = F.col("polled_at")
     in_window = F.col("measured_at").between(shifted(poll, -TIMELY_SECONDS), poll)

@@ -12,6 +12,7 @@ from riverstage.streaming.feed import INSTANT_KEY, first_arrivals, timely_levels
 from riverstage.streaming.running import RunningStream, start_stateful
 
 SCHEMA = "station_code STRING, first_at TIMESTAMP, last_at TIMESTAMP, readings BIGINT"
+KEY = ("station_code", "first_at")
 
 
 def stream_reporting_spells(
@@ -25,7 +26,7 @@ def stream_reporting_spells(
     A late reading may lengthen a spell or join two, whose rows are then replaced. Spark's
     ``session_window`` would hold back unfinished spells and sort a station in a single task.
     """
-    spells = UpsertTable(feed.sparkSession, f"{folder}/spells", SCHEMA, ["station_code", "first_at"])
+    spells = UpsertTable(feed.sparkSession, f"{folder}/spells", SCHEMA, KEY)
 
     def update(instants: DataFrame, batch_id: int) -> None:
         spells.upsert(_changed_spells(spells.read(), instants, max_break_seconds), batch_id)
