@@ -138,7 +138,7 @@ def flatten_observations(
             "hoedanigheid",
             point["WaarnemingMetadata"]["Kwaliteitswaardecode"].alias("quality_code"),
             point["WaarnemingMetadata"]["Statuswaarde"].alias("status"),
-            *[name for name in carry if name != "station_code"],
+            *carry,
         )
     )
 

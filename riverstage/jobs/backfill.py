@@ -1,15 +1,15 @@
 """Turn landed responses into CSV files: yearly ones into archives, polls into snapshots.
 
-Everything goes under one output folder::
+Everything goes under one output folder. ``current_files`` and ``current_report`` in
+``riverstage.sources.csv_files`` tell which commit holds a file now::
 
-    archive/file_name=CODE_3y.csv/            levels of one station
-    archive/file_name=CODE_debiet_3y.csv/     discharge of one station
-    snapshots/snapshot_date=2026-04-15/       one poll of all stations
-    reports/                                  coverage, and the requests that failed
+    archive/commit=*/file_name=CODE_3y.csv/           levels of one station
+    archive/commit=*/file_name=CODE_debiet_3y.csv/    discharge of one station
+    snapshots/commit=*/snapshot_date=2026-04-15/      one poll of all stations
+    reports/NAME/commit=*/                            coverage, and the requests that failed
 """
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +26,11 @@ from riverstage.ingest.observations import (
     latest_attempts,
     select_responses,
 )
-from riverstage.ingest.stations import label_stations, listed_codes, listed_stations
+from riverstage.ingest.stations import label_stations, listed_codes
 from riverstage.jobs.findings import warn_about
-from riverstage.reports.responses import coverage_report
+from riverstage.reports.responses import coverage_report, rows_per_station
 from riverstage.scratch import materialize
-from riverstage.sources.csv_files import (
-    read_report,
-    write_empty_readings,
-    write_readings,
-    write_report,
-)
+from riverstage.sources.csv_files import read_report, write_readings, write_report
 from riverstage.sources.schemas import FAILED_RESPONSES
 
 logger = logging.getLogger(__name__)
@@ -47,7 +42,7 @@ def archive_folder(output: str) -> str:
 
 def read_failures(spark: SparkSession, output: str, quantity: str = LEVEL) -> DataFrame:
     """The requests that failed in the last backfill of a quantity, with the ``reason``."""
-    return read_report(spark, f"{output}/reports", f"failed_backfill_{quantity}", FAILED_RESPONSES)
+    return read_report(spark, f"{output}/reports/failed_backfill_{quantity}", FAILED_RESPONSES)
 
 
 def backfill_responses(
@@ -74,7 +69,7 @@ def backfill_levels(
     counted = _write_archive(chosen, LEVEL, output)
     coverage = materialize(coverage_report(counted, registry, period or BACKFILL_PERIOD))
     order = ["coverage_pct", "station_code"]
-    write_report(coverage.drop("rows_written"), f"{output}/reports", "coverage", order)
+    write_report(coverage.drop("rows_written"), f"{output}/reports/coverage", order)
     return coverage
 
 
@@ -124,48 +119,41 @@ def weekly_snapshot(
     # There is one run per date, so the calendar bounds this broadcast and the list of dates.
     latest = polls.join(F.broadcast(runs.select("period_end")), "period_end", "left_semi")
     chosen = latest_attempts(latest, ["period_end", "station_code"], listed_codes(registry))
+    decoded = materialize(decode_responses(chosen))
+    counted = materialize(count_readings(decoded))
+    _report_failures(counted, f"{output}/reports/failed_polls")
 
-    folder = f"{output}/snapshots"
-    counted = _write_csv(chosen, folder, "snapshot_date", ["station_code"])
-    _report_failures(counted, output, "failed_polls")
-    report = materialize(
-        listed_stations(registry)
-        .withColumn("dates", runs.agg(F.collect_list("snapshot_date")).scalar())
-        .withColumn("snapshot_date", F.explode("dates"))
-        .join(counted.withColumnRenamed("station_code", "code"), ["snapshot_date", "code"], "left")
-        .select("snapshot_date", "code", "name", F.zeroifnull("readings").alias("row_count"))
-        .withColumn("successful", F.col("row_count") > 0)
-    )
+    report = materialize(rows_per_station(counted, registry, runs))
     totals = report.groupBy("snapshot_date").agg(
         F.count("*"), F.count_if("successful"), F.sum("row_count")
     )
+    # A run that delivered nothing still replaces the earlier snapshot of its date.
+    empty_dates = []
     for day, attempted, successful, rows in sorted(totals.collect()):
         message = "snapshot %s: %d stations attempted, %d successful, %d failed, %d rows"
         logger.info(message, day, attempted, successful, attempted - successful, rows)
         if rows == 0:
-            # A run that delivered nothing still replaces the date's earlier snapshot.
-            write_empty_readings(responses.sparkSession, f"{folder}/snapshot_date={day}")
+            empty_dates.append(day.isoformat())
+
+    readings = flatten_observations(decoded, carry=["snapshot_date"])
+    order = ["station_code", "series_no", "point_no"]
+    write_readings(readings, f"{output}/snapshots", "snapshot_date", order, empty_dates)
     return report
 
 
 def _write_archive(responses: DataFrame, quantity: str, output: str) -> DataFrame:
-    named = responses.withColumn("file_name", archive_name("station_code", quantity))
-    counted = _write_csv(named, archive_folder(output), "file_name", ["period_start"])
-    _report_failures(counted, output, f"failed_backfill_{quantity}")
-    return counted
-
-
-def _write_csv(
-    responses: DataFrame, folder: str, file_column: str, order: Sequence[str]
-) -> DataFrame:
     """Write the responses' readings, and return the responses with their reading counts."""
     decoded = materialize(decode_responses(responses))
-    readings = flatten_observations(decoded, carry=[file_column, *order])
-    write_readings(readings, folder, file_column, [*order, "series_no", "point_no"])
-    return materialize(count_readings(decoded))
+    counted = materialize(count_readings(decoded))
+    _report_failures(counted, f"{output}/reports/failed_backfill_{quantity}")
+    readings = flatten_observations(decoded, carry=["period_start"])
+    named = readings.withColumn("file_name", archive_name("station_code", quantity))
+    order = ["period_start", "series_no", "point_no"]
+    write_readings(named, archive_folder(output), "file_name", order)
+    return counted
 
 
-def _report_failures(counted: DataFrame, output: str, name: str) -> None:
+def _report_failures(counted: DataFrame, location: str) -> None:
     failures = failed_responses(counted)
-    path = write_report(failures, f"{output}/reports", name, ["station_code", "period_start"])
-    warn_about(failures, f"requests failed (all are listed in {path})")
+    folder = write_report(failures, location, ["station_code", "period_start"])
+    warn_about(failures, f"requests failed (all are listed in {folder})")

@@ -40,5 +40,5 @@ def discover_quantities(
         .join(listed_stations(registry), "code")
         .select("grootheid", "entry_no", "code")
     )
-    write_report(publishing, output, "publishing_stations", ["grootheid", "entry_no"])
+    write_report(publishing, f"{output}/reports/publishing_stations", ["grootheid", "entry_no"])
     return availability

@@ -22,8 +22,7 @@ from riverstage.reports.dashboard import (
 from riverstage.reports.snapshots import snapshot_head_sample
 from riverstage.reports.warehouse import wide_facts
 from riverstage.scratch import materialize, new_scratch_folder
-from riverstage.session import session_settings
-from riverstage.sources.commits import PRUNABLE_TIMESTAMPS
+from riverstage.sources.commits import CommittedTable
 from riverstage.sources.csv_files import write_report
 from riverstage.sources.files import Files
 from riverstage.sources.warehouse import Warehouse
@@ -68,19 +67,18 @@ def build_dashboard(
 def export_wide_facts(warehouse: Warehouse, output: str) -> DataFrame:
     """Write the facts joined to both dimensions as ``wide_facts`` in ``output``, and return them.
 
-    The export is plain Parquet, partitioned by year, so that any reporting tool can read it.
+    The newest commit's folder is a plain Parquet table, partitioned by year, that any reporting
+    tool can read.
     """
     wide = wide_facts(warehouse.facts(), warehouse.stations(), loading_calendar(warehouse))
-    path = f"{output}/wide_facts"
-    with session_settings(warehouse.spark, PRUNABLE_TIMESTAMPS):
-        wide.write.mode("overwrite").partitionBy("year").parquet(path)
-    return warehouse.spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
+    table = CommittedTable(warehouse.spark, f"{output}/wide_facts", wide.schema.toDDL(), ["year"])
+    return table.commit(wide, replace=True).select(*wide.columns)
 
 
 def publish_snapshot_sample(polled: DataFrame, output: str, size: int = 100) -> DataFrame:
     """Write the first rows of each snapshot as the CSV report ``sample``, and return them."""
     sample = materialize(snapshot_head_sample(polled, size))
-    write_report(sample, output, "sample", ["polled_at", "sample_no"])
+    write_report(sample, f"{output}/reports/sample", ["polled_at", "sample_no"])
     return sample
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.operators.dedup import first_per_key
+from riverstage.operators.joins import LookupJoin, lookup_join_for
 from riverstage.scratch import scratch_table
 
 # How many times larger than the edge table the table of multi-edge jumps may become.
@@ -64,13 +65,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Direction is ignored. The method is the alternating large-star and small-star rewiring of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), under which the edge
-    table never grows.
+    table never grows. The centre of a large component becomes a hot key, so joins are lookups.
     """
     ends = ("origin", "target")
     downhill = edges.select(F.greatest(*ends).alias("origin"), F.least(*ends).alias("target"))
     links = scratch_table(_simple(downhill))
+    join = lookup_join_for(links)
     while not _is_stars(links):
-        links = scratch_table(_small_star(_large_star(links)))
+        links = scratch_table(_small_star(_large_star(links, join), join))
     members = F.explode(F.array(*ends)).alias("node")
     return links.select(members, F.col("target").alias("component")).distinct()
 
@@ -105,20 +107,20 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("origin").agg(F.min("target").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: LookupJoin) -> DataFrame:
     """Point every link at the lowest neighbour of its lower end."""
     onward = _lowest_neighbours(links).withColumnRenamed("origin", "target")
-    return links.join(onward, "target", "left").select(
+    return join(links, onward, ["target"], ["origin"], "left").select(
         "origin", F.coalesce("lowest", "target").alias("target")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: LookupJoin) -> DataFrame:
     """Keep each node's lowest link and attach its other lower neighbours to that one's end."""
     keeps = F.col("target") == F.col("lowest")
     origin = F.when(keeps, F.col("origin")).otherwise(F.col("target"))
     return (
-        links.join(_lowest_neighbours(links), "origin")
+        join(links, _lowest_neighbours(links), ["origin"], ["target"], "inner")
         .select(origin.alias("origin"), F.col("lowest").alias("target"))
         .distinct()
     )

@@ -1,13 +1,16 @@
 """Joins of a large, possibly skewed table to a lookup table that grows with the data."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverstage.scratch import materialize
 
+# Takes rows, lookup, key, spread_by and how, like ``join_lookup``.
+LookupJoin = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str], str], DataFrame]
+
 ROWS_PER_SALT = 2_000_000
 
 # Only the heaviest keys are salted, which bounds the broadcast that marks them. Any other key
@@ -41,9 +44,14 @@ def join_lookup(
     ``spread_by`` names columns that vary among the rows of one key. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, spread_by, how)
+    return lookup_join_for(lookup)(rows, lookup, key, spread_by, how)
+
+
+def lookup_join_for(largest: DataFrame) -> LookupJoin:
+    """Choose the join of ``join_lookup`` once, for all lookups no larger than this table."""
+    if fits_broadcast(largest):
+        return lambda rows, lookup, key, _, how: rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join
 
 
 def salted_join(

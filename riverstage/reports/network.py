@@ -1,18 +1,15 @@
 """Stations in relation to each other: along rivers, across weirs and on the map."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import SECONDS_PER_HOUR
-from riverstage.functions.columns import each_of
 from riverstage.functions.geo import cartesian_km, great_circle_km
 from riverstage.functions.numbers import exact_ratio
 from riverstage.functions.times import month_label, time_block, utc_month
 from riverstage.operators.dedup import first_per_key
 from riverstage.operators.graph import connected_components, nearest_source, shortest_paths
-from riverstage.operators.joins import join_lookup
+from riverstage.operators.joins import join_lookup, salted_join
 from riverstage.reports.rollups import (
     comparable_mean,
     reported,
@@ -28,6 +25,8 @@ from riverstage.scratch import materialize
 ABOVE_WEIR = ".boven"
 BELOW_WEIR = ".beneden"
 
+VISITORS_PER_TASK = 500
+
 
 def downstream_reach(links: DataFrame) -> DataFrame:
     """Every code downstream of each code, with the fewest links between them."""
@@ -72,23 +71,28 @@ def river_systems(facts: DataFrame, stations: DataFrame, links: DataFrame) -> Da
 def nearby_stations(stations: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """Every pair of stations within ``radius_km`` of each other.
 
-    Stations are put in cubes of space with that edge, and only touching cubes are compared.
-    A straight line is never longer than the arc, so no pair is missed, and cubes need no
-    special cases at the poles or the date line.
+    Each station has a home in a cube of space, and visits the few cubes that its radius reaches.
+    A straight line is never longer than the arc, so no pair is missed, and cubes need no special
+    cases at the poles or the date line. The visitors of a crowded cube are split over tasks.
     """
     placed = stations.dropna(subset=["lat", "lon"]).select(
         "code", "river", F.col("lat").cast("double"), F.col("lon").cast("double")
     )
-    cube = F.array(*[F.floor(km / radius_km) for km in cartesian_km(F.col("lat"), F.col("lon"))])
-    homes = placed.select(cube.alias("cube"), F.struct("*").alias("b"))
-    steps = each_of(list(step) for step in product((-1, 0, 1), repeat=3))
-    visits = homes.withColumn("step", steps).select(
-        F.zip_with("cube", "step", lambda index, step: index + step).alias("cube"),
-        F.col("b").alias("a"),
+    position = dict(zip("xyz", cartesian_km(F.col("lat"), F.col("lon")), strict=True))
+
+    def cube(km: Column) -> Column:
+        return F.floor(km / (2 * radius_km))
+
+    def cubes_in_reach(km: Column) -> Column:
+        return F.explode(F.sequence(cube(km - radius_km), cube(km + radius_km)))
+
+    visits, homes = (
+        placed.select(F.struct("*").alias(name), *[to(km).alias(n) for n, km in position.items()])
+        for name, to in (("a", cubes_in_reach), ("b", cube))
     )
     a, b = F.col("a"), F.col("b")
     return (
-        visits.join(homes, "cube")
+        salted_join(visits, homes, list(position), ["a"], rows_per_salt=VISITORS_PER_TASK)
         .where(a["code"] < b["code"])
         .select(
             a["code"].alias("code_a"),

@@ -100,6 +100,21 @@ def coverage_report(
     )
 
 
+def rows_per_station(counted: DataFrame, registry: DataFrame, runs: DataFrame) -> DataFrame:
+    """The readings of every listed station on each ``snapshot_date`` of ``runs``, also if none.
+
+    ``counted`` comes from ``count_readings`` and has one response per date and station at most.
+    """
+    return (
+        listed_stations(registry)
+        .withColumn("dates", runs.agg(F.collect_set("snapshot_date")).scalar())
+        .withColumn("snapshot_date", F.explode("dates"))
+        .join(counted.withColumnRenamed("station_code", "code"), ["snapshot_date", "code"], "left")
+        .select("snapshot_date", "code", "name", or_zero("readings").alias("row_count"))
+        .withColumn("successful", F.col("row_count") > 0)
+    )
+
+
 def ingest_summary(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Stations attempted, successful and failed, and rows fetched, for each level poll run.
 

@@ -1,16 +1,18 @@
-"""Parquet tables whose writes become visible all at once or not at all.
+"""Output that becomes visible all at once or not at all.
 
-Plain Parquet cannot be updated, and overwriting a table that a job also reads destroys it.
-So every write goes to a folder of its own and counts only once a marker file lies in it::
+Overwriting files in place loses them if the job stops halfway, or if it also reads them. So
+every write goes to a folder of its own, and counts only once a marker file lies in it::
 
-    dim_station/commit=00000001-5f0c2a9e/_REPLACES
-    dim_station/commit=00000002-91d7b3c4/            <- a stopped run; never read
+    dim_station/commit=00000001-5f0c2a9e/_APPENDS     <- superseded by the next
+    dim_station/commit=00000002-0b6e41d8/_REPLACES
+    dim_station/commit=00000003-91d7b3c4/             <- a stopped run; never read
 
-Nothing is renamed or deleted, which suits object stores. A table has one writer at a time.
+Nothing is renamed or deleted, which suits object stores. A location has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,25 +50,12 @@ class Commit:
         return cls(int(number), folder, marker == REPLACES)
 
 
-class CommittedTable:
-    """A table made of commits, each of which adds to it or replaces all of it.
+class CommitLog:
+    """The numbered commits at one location."""
 
-    ``initial`` supplies the rows that the table holds before its first commit.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        partition_by: Sequence[str] = (),
-        initial: Callable[[], DataFrame] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.schema = schema
-        self.partition_by = partition_by
-        self.initial = initial or (lambda: empty_table(spark, schema))
         self._files = Files(spark)
 
     def history(self) -> list[Commit]:
@@ -75,15 +64,52 @@ class CommittedTable:
         return [Commit.from_marker(marker) for marker in markers]
 
     def live(self) -> list[Commit]:
-        """The commits that make up the table now: the last replacement and all after it."""
+        """The commits that count now: the last replacement and all after it."""
         commits = self.history()
         replacements = [index for index, commit in enumerate(commits) if commit.replaces]
         return commits[max(replacements, default=0) :]
 
+    def last_number(self) -> int | None:
+        return max((commit.number for commit in self.history()), default=None)
+
     def has_reached(self, number: int) -> bool:
         """Whether the commit with this number, or a later one, is finished."""
         return any(commit.number >= number for commit in self.history())
 
+    @contextmanager
+    def committing(self, *, replace: bool = False, number: int | None = None) -> Iterator[Commit]:
+        """Hand out a commit whose folder the block fills; it counts if the block succeeds.
+
+        Commits are numbered from 1 unless ``number`` is given.
+        """
+        if number is None:
+            number = (self.last_number() or 0) + 1
+        folder = f"{self.location}/commit={number:08d}-{uuid.uuid4().hex[:8]}"
+        yield Commit(number, folder, replace)
+        if self.has_reached(number):
+            raise ConcurrentWriteError(f"{self.location} already has a commit {number}")
+        self._files.write_text(f"{folder}/{REPLACES if replace else APPENDS}", "")
+
+
+class CommittedTable(CommitLog):
+    """A Parquet table made of commits, each of which adds to it or replaces all of it.
+
+    ``initial`` supplies the rows that the table holds before its first commit.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        initial: Callable[[], DataFrame] | None = None,
+    ) -> None:
+        super().__init__(spark, location)
+        self.schema = schema
+        self.partition_by = partition_by
+        self.initial = initial or (lambda: empty_table(spark, schema))
+
     def read(self) -> DataFrame:
         """The table as it is now. Later commits do not change the returned rows."""
         commits = self.live()
@@ -112,20 +138,15 @@ class CommittedTable:
     ) -> DataFrame:
         """Write ``rows``, make them visible, and return them as read back from the table.
 
-        Commits are numbered from 1 unless ``number`` is given. ``check`` sees the written rows
-        first; if it raises, the table stays as it was.
+        ``check`` sees the written rows first; if it raises, the table stays as it was.
         """
-        if number is None:
-            number = max((commit.number for commit in self.history()), default=0) + 1
-        folder = f"{self.location}/commit={number:08d}-{uuid.uuid4().hex[:8]}"
-        with session_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
-            conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(folder)
-        written = self.read_commits([Commit(number, folder, replace)])
-        if check:
-            check(written)
-        if self.has_reached(number):
-            raise ConcurrentWriteError(f"{self.location} already has a commit {number}")
-        self._files.write_text(f"{folder}/{REPLACES if replace else APPENDS}", "")
+        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
+        with self.committing(replace=replace, number=number) as commit:
+            with session_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
+                writer.parquet(commit.folder)
+            written = self.read_commits([commit])
+            if check:
+                check(written)
         return written
 
 
@@ -151,7 +172,7 @@ class UpsertTable:
 
     def version(self) -> int | None:
         """The version of the last change set applied, or None for a new table."""
-        return max((commit.number for commit in self._log.history()), default=None)
+        return self._log.last_number()
 
     def has_applied(self, version: int) -> bool:
         return self._log.has_reached(version)

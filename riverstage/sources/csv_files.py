@@ -1,10 +1,12 @@
 """CSV output, and the reader for folders of archive files.
 
-Spark writes a large file as a folder of parts. Every part starts with the header, and the
-parts of one file are in order when sorted by name.
+Spark writes a file as a folder of parts. Every part starts with the header, and the parts are in
+order when sorted by name. Each run writes one commit (see ``riverstage.sources.commits``), and
+a file in it replaces the file of that name in all earlier commits.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from riverstage.operators.joins import join_lookup
 from riverstage.scratch import materialize
 from riverstage.session import session_settings
 from riverstage.sources import schemas
-from riverstage.sources.files import Files
+from riverstage.sources.commits import CommitLog
+from riverstage.sources.files import Files, without_wildcards
 
 # Standard double-quote quoting, cells written as they are, and times in UTC.
 WRITE_OPTIONS = {
@@ -30,16 +33,21 @@ WRITE_OPTIONS = {
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def write_report(rows: DataFrame, folder: str, name: str, order: Sequence[ColumnOrName]) -> str:
-    """Write the sorted CSV report ``name`` inside ``folder``, replacing its last edition."""
-    path = f"{folder}/{name}"
-    rows.orderBy(*order).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return path
+def write_report(rows: DataFrame, location: str, order: Sequence[ColumnOrName]) -> str:
+    """Replace the report at ``location`` by these rows, sorted; return the folder that has them."""
+    with CommitLog(rows.sparkSession, location).committing(replace=True) as commit:
+        rows.orderBy(*order).write.options(**WRITE_OPTIONS).csv(commit.folder)
+    return commit.folder
 
 
-def read_report(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """Read back what ``write_report`` wrote."""
-    return spark.read.csv(f"{folder}/{name}", schema, header=True, escape='"', multiLine=True)
+def current_report(spark: SparkSession, location: str) -> str:
+    """The folder that holds the report at ``location`` now."""
+    return CommitLog(spark, location).live()[-1].folder
+
+
+def read_report(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    folder = current_report(spark, location)
+    return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True)
 
 
 def reading_cells() -> list[Column]:
@@ -54,28 +62,33 @@ def reading_cells() -> list[Column]:
 
 
 def write_readings(
-    readings: DataFrame, folder: str, file_column: str, order: Sequence[str]
+    readings: DataFrame,
+    location: str,
+    file_column: str,
+    order: Sequence[str],
+    empty_files: Sequence[str] = (),
 ) -> None:
     """Write raw readings as one sorted CSV file per value of ``file_column``.
 
-    Exactly the files that get readings are replaced. The sort cuts by range, so a file that
-    holds much of the data is written by many tasks.
+    Exactly the files that get readings are replaced, and the ``empty_files`` by a bare header.
+    The sort cuts by range, so a file that holds much of the data is written by many tasks.
     """
-    (
-        readings.orderBy(file_column, *order)
-        .select(*reading_cells(), file_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**WRITE_OPTIONS)
-        .partitionBy(file_column)
-        .csv(folder)
-    )
+    records = readings.orderBy(file_column, *order).select(*reading_cells(), file_column)
+    with CommitLog(readings.sparkSession, location).committing() as commit:
+        records.write.options(**WRITE_OPTIONS).partitionBy(file_column).csv(commit.folder)
+        for name in empty_files:
+            header = records.drop(file_column).where(F.lit(False))
+            header.write.options(**WRITE_OPTIONS).csv(f"{commit.folder}/{file_column}={name}")
 
 
-def write_empty_readings(spark: SparkSession, path: str) -> None:
-    """Replace one file of ``write_readings`` by a file that holds only the header."""
-    columns = ", ".join(f"`{name}` STRING" for name in CSV_COLUMNS)
-    schemas.empty_table(spark, columns).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def current_files(spark: SparkSession, location: str) -> dict[str, str]:
+    """The folder that holds each file of ``write_readings`` now, by the file's name."""
+    files = Files(spark)
+    return {
+        unquote(folder.rpartition("=")[2]): folder
+        for commit in CommitLog(spark, location).history()
+        for folder in files.glob(f"{commit.folder}/*=*")
+    }
 
 
 def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,13 +98,16 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     splits, and a line's number follows from its place in the split and the sizes of the splits
     before it, so lines are never sorted.
     """
-    pattern = f"{folder}/*{COMMON_SUFFIX}"
-    if not Files(spark).any_match(pattern):
+    paths = [without_wildcards(path) for path in current_files(spark, folder).values()]
+    plain_files = f"{folder}/*{COMMON_SUFFIX}"
+    if Files(spark).any_match(plain_files):
+        paths.append(plain_files)
+    if not paths:
         return schemas.empty_table(spark, schemas.ARCHIVE_LINES)
     # By default Spark starts a task per file to list them, which takes longer than the listing.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
     with session_settings(spark, {LISTING_PARALLELISM: listing_tasks}):
-        text = spark.read.text(pattern, recursiveFileLookup=True)
+        text = spark.read.text(paths, recursiveFileLookup=True)
     lines = materialize(
         text.select(
             F.col("_metadata.file_path").alias("path"),

@@ -3,9 +3,16 @@
 They go through Hadoop's ``FileSystem``, so they work wherever Spark can read and write.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path as a glob pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Files:
     """File access with a session's Hadoop configuration."""
 

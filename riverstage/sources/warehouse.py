@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riverstage.functions.times import utc_month
 from riverstage.sources import schemas
-from riverstage.sources.commits import CommittedTable
+from riverstage.sources.commits import CommitLog, CommittedTable
 from riverstage.sources.files import Files
 
 
@@ -87,7 +87,7 @@ class Warehouse:
 
     def quarantined(self, name: str) -> DataFrame | None:
         """The rows of a quarantine table, or None if nothing was ever put in it."""
-        commits = CommittedTable(self.spark, self._quarantine_folder(name), "").history()
+        commits = CommitLog(self.spark, self._quarantine_folder(name)).history()
         return self.spark.read.parquet(*[commit.folder for commit in commits]) if commits else None
 
     def _quarantine_folder(self, name: str) -> str:

@@ -2,9 +2,13 @@ import csv
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from riverstage.domain import Period
+from riverstage.ingest.archive import parse_archive
 from riverstage.ingest.observations import decode_responses, flatten_observations
 from riverstage.jobs.backfill import (
+    archive_folder,
     backfill_discharge,
     backfill_levels,
     read_failures,
@@ -13,19 +17,28 @@ from riverstage.jobs.backfill import (
 from riverstage.jobs.discover import discover_quantities
 from riverstage.jobs.publish import publish_snapshot_sample
 from riverstage.reports.responses import coverage_report
+from riverstage.sources.csv_files import current_files, current_report, read_archive_lines
 from riverstage.sources.schemas import POLLED_READINGS
 from tests.awkward_data import HEADER
 from tests.building import polled, registry, response, responses, rows, series, table
+from tests.stopping import stopped_before_committing
 
 
-def records(folder: Path) -> list[dict]:
+def records(folder: str) -> list[dict]:
     """The records of a CSV file that was written as a folder of parts."""
-    parts = sorted(folder.glob("part-*"))
+    parts = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
     return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
 
 
-def column(folder: Path, name: str = "value_cm") -> list[str]:
-    return [record[name] for record in records(folder)]
+def file_values(location: Path, column: str = "value_cm") -> dict[str, list[str]]:
+    """One column of each file of readings."""
+    files = current_files(SparkSession.active(), str(location))
+    return {name: [row[column] for row in records(folder)] for name, folder in files.items()}
+
+
+def report_values(output: Path, report: str, column: str) -> list[str]:
+    folder = current_report(SparkSession.active(), f"{output}/reports/{report}")
+    return [row[column] for row in records(folder)]
 
 
 def poll(code, end, *values, **others):
@@ -52,10 +65,8 @@ def test_level_archives_are_in_period_and_response_order(spark, tmp_path, caplog
 
     counts = rows(coverage, "station_code", "rows_written", "actual_meting")
     assert counts == [("a", 4, 3), ("b", 0, 0)]
-    (archive,) = tmp_path.glob("archive/file_name=*")
-    assert archive.name == "file_name=a_3y.csv"
-    assert ",".join(records(archive)[0]) == HEADER
-    assert column(archive) == ["1.0", "2.0", "3.0", ""]
+    assert file_values(tmp_path / "archive") == {"a_3y.csv": ["1.0", "2.0", "3.0", ""]}
+    assert next(tmp_path.glob("archive/*/*/part-*")).read_text().startswith(f"{HEADER}\n")
     assert rows(read_failures(spark, str(tmp_path)), "station_code", "period_start", "reason") == [
         ("b", "2024-01-01 00:00", "http_error")
     ]
@@ -70,7 +81,7 @@ def test_the_coverage_file_starts_with_the_lowest_in_the_period(tmp_path):
     )
     one_day = Period(date(2024, 1, 1), date(2024, 1, 1))
     backfill_levels(landed, registry("a", "b"), str(tmp_path), one_day)
-    assert column(tmp_path / "reports/coverage", "coverage_pct") == ["6.3", "104.2"]
+    assert report_values(tmp_path, "coverage", "coverage_pct") == ["6.3", "104.2"]
 
 
 def test_coverage_of_the_default_period():
@@ -91,12 +102,29 @@ def test_a_rerun_replaces_only_its_own_files(tmp_path):
     backfill_discharge(responses(discharge("a", 3), discharge("b", 4)), listed, output)
     backfill_discharge(responses(discharge("a", 5), discharge("b", 6)), listed, output, listed)
 
-    assert {path.name: column(path) for path in tmp_path.glob("archive/file_name=*")} == {
-        "file_name=a_3y.csv": ["2.0"],
-        "file_name=a_debiet_3y.csv": ["5.0"],
-        "file_name=b_debiet_3y.csv": ["4.0"],
+    assert file_values(tmp_path / "archive") == {
+        "a_3y.csv": ["2.0"],
+        "a_debiet_3y.csv": ["5.0"],
+        "b_debiet_3y.csv": ["4.0"],
     }
-    assert column(tmp_path / "archive/file_name=a_debiet_3y.csv", "grootheid") == ["Q"]
+    assert file_values(tmp_path / "archive", "grootheid")["a_debiet_3y.csv"] == ["Q"]
+
+
+def test_the_loader_sees_a_rerun_only_once_it_has_finished(spark, tmp_path):
+    def backfill(*values):
+        points = series(*[("2024-01-01", value) for value in values])
+        backfill_levels(responses(response("a", points)), registry("a"), str(tmp_path))
+
+    def archived():
+        lines = read_archive_lines(spark, archive_folder(str(tmp_path)))
+        return rows(parse_archive(lines), "line_no", "value_cm")
+
+    backfill(1, 2)
+    with stopped_before_committing("archive"):
+        backfill(3)
+    assert archived() == [(2, "1.0"), (3, "2.0")]
+    backfill(3)
+    assert archived() == [(2, "3.0")]
 
 
 def test_the_latest_poll_so_far_replaces_only_its_dates_snapshot(tmp_path, caplog):
@@ -112,7 +140,7 @@ def test_the_latest_poll_so_far_replaces_only_its_dates_snapshot(tmp_path, caplo
     def snapshots_after(day, hour):
         clock = datetime(2026, 4, day, hour, tzinfo=UTC)
         weekly_snapshot(landed, registry("a", "b"), str(tmp_path), clock)
-        return [column(path) for path in sorted(tmp_path.glob("snapshots/snapshot_date=*"))]
+        return list(file_values(tmp_path / "snapshots").values())
 
     assert snapshots_after(14, 7) == [["1.0"]]
     assert snapshots_after(15, 7) == [["1.0"], ["2.0", "3.0"]]
@@ -127,10 +155,10 @@ def test_publishing_stations_are_listed_in_registry_order(tmp_path):
         for code in ("a", "z")
     ]
     discover_quantities(responses(*probes), registry("z", "m", "a"), str(tmp_path))
-    assert column(tmp_path / "publishing_stations", "code") == ["z", "a"]
+    assert report_values(tmp_path, "publishing_stations", "code") == ["z", "a"]
 
 
 def test_the_sample_file_is_in_delivery_order(tmp_path):
     feed = [polled("2026-04-01", 1.0, row_id=n, polled_at="2026-04-02") for n in (30, 4, 100, 9)]
     publish_snapshot_sample(table(POLLED_READINGS, feed), str(tmp_path), size=3)
-    assert column(tmp_path / "sample", "row_id") == ["4", "9", "30"]
+    assert report_values(tmp_path, "sample", "row_id") == ["4", "9", "30"]

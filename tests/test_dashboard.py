@@ -7,6 +7,7 @@ import pytest
 from riverstage.jobs.publish import build_dashboard, export_wide_facts
 from riverstage.reports import charts
 from riverstage.reports.dashboard import dashboard_entries, payload_sizes
+from riverstage.sources.commits import CommitLog
 from tests.building import fact, facts, rows, stations
 
 BUILT = date(2026, 4, 20)
@@ -111,7 +112,7 @@ def test_a_station_that_never_exceeds_has_no_threshold_line(network):
 
 def test_the_wide_export_is_a_plain_table_that_a_rerun_replaces(spark, filled, tmp_path):
     for _ in range(2):
-        export_wide_facts(filled, str(tmp_path))
-    exported = spark.read.parquet(str(tmp_path / "wide_facts"))
-    assert exported.count() == 5
+        assert export_wide_facts(filled, str(tmp_path)).count() == 5
+    (current,) = CommitLog(spark, f"{tmp_path}/wide_facts").live()
+    exported = spark.read.parquet(current.folder)
     assert rows(exported.where("year = 2023"), "name", "week", "season") == [("Quay", 52, "winter")]

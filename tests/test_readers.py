@@ -50,11 +50,11 @@ def test_a_folder_without_archive_files_has_no_lines(spark, tmp_path, name):
 
 
 def test_a_file_written_in_parts_reads_back_in_order(spark, tmp_path, as_if_large):
-    code, status = "é +/%2B=x", ' "a",\nb'
+    code, status = "é +/%2B={x}*", ' "a",\nb'
     records = [polled("2024-01-01", float(n), code, row_id=n, status=status) for n in range(500)]
     readings = table(POLLED_READINGS, records).withColumn("file_name", F.lit(f"{code}_3y.csv"))
     write_readings(readings, str(tmp_path), "file_name", ["row_id"])
-    assert len(list(tmp_path.glob("*/part-*"))) > 1
+    assert len(list(tmp_path.glob("*/*/part-*"))) > 1
     raw = parse_archive(read_archive_lines(spark, str(tmp_path)))
     assert rows(raw, "line_no", "station_code", "value_cm", "status") == [
         (n + 2, code, f"{n}.0", ' "a", b') for n in range(500)
