@@ -25,7 +25,7 @@ from riverstage.jobs import (
 )
 from riverstage.jobs.findings import CheckFailed
 from riverstage.plans.listing import all_queries
-from riverstage.reports.responses import PROBED_QUANTITIES, fetch_outcomes
+from riverstage.reports import responses as response_reports
 from riverstage.session import build_session
 from riverstage.sources import schemas
 from riverstage.sources.catalogues import read_location_pages, read_series_catalogue
@@ -136,7 +136,7 @@ def fetch_responses(spark: SparkSession, args: Namespace) -> DataFrame:
     stations = _chosen_codes(spark, args)
     if stations is None:
         stations = listed_codes(read_station_registry(spark, args.registry))
-    usual = PROBED_QUANTITIES if args.kind == domain.PROBE else [domain.LEVEL]
+    usual = domain.PROBED_QUANTITIES if args.kind == domain.PROBE else [domain.LEVEL]
     quantities = args.quantities or usual
     if args.kind == domain.BACKFILL:
         requests = plan_backfill(stations, quantities, args.period or domain.BACKFILL_PERIOD)
@@ -144,14 +144,23 @@ def fetch_responses(spark: SparkSession, args: Namespace) -> DataFrame:
         requests = plan_recent(stations, _now(args), quantities, run_kind=args.kind)
     pacing = fetch.Pacing(args.connections, args.pause, args.timeout)
     landed = fetch.fetch_responses(requests, fetch.http_transport(args.url), args.responses, pacing)
-    return fetch_outcomes(landed).groupBy("outcome").count()
+    return response_reports.fetch_outcomes(landed).groupBy("outcome").count()
+
+
+@command("responses", optional=["codes"])
+def inspect_responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the series inside landed responses, to explain an unusual row count."""
+    landed = _responses(spark, args)
+    if args.codes:
+        landed = landed.where(landed["station_code"].isin(*args.codes))
+    return response_reports.inspect_responses(landed).orderBy("request_id", "series_no")
 
 
 @command("responses", "registry", "output", optional=["quantities"])
 def discover_quantities(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find out from landed probes which stations publish which quantities."""
     registry = read_station_registry(spark, args.registry)
-    quantities = args.quantities or PROBED_QUANTITIES
+    quantities = args.quantities or domain.PROBED_QUANTITIES
     return discover.discover_quantities(_responses(spark, args), registry, args.output, quantities)
 
 
@@ -216,7 +225,7 @@ def load_measurements(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("snapshots", "warehouse")
 def load_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load polled readings, and count the rows stored afterwards."""
-    polled = spark.read.schema(schemas.POLLED_READINGS).parquet(args.snapshots)
+    polled = schemas.read_parquet(spark, args.snapshots, schemas.POLLED_READINGS)
     return load.load_snapshots(polled, Warehouse(spark, args.warehouse)).stored_counts()
 
 
@@ -286,6 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
         for option in (*required, *optional):
             subcommand.add_argument(f"--{option}", required=option in required, **OPTIONS[option])
+        subcommand.add_argument("--order-by", nargs="+", help="columns to sort the result by")
         subcommand.add_argument("--save", help="write the whole result to this new Parquet folder")
         subcommand.add_argument("--show", type=int, default=20, help="rows to print without --save")
         subcommand.set_defaults(run=function)
@@ -302,6 +312,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         logger.error("%s", failure)
         return 1
+    if args.order_by:
+        result = result.orderBy(*args.order_by)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -314,7 +326,7 @@ def _now(args: Namespace) -> datetime:
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.RESPONSES).parquet(args.responses)
+    return schemas.read_parquet(spark, args.responses, schemas.RESPONSES)
 
 
 def _chosen_codes(spark: SparkSession, args: Namespace) -> DataFrame | None:

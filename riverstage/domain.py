@@ -9,6 +9,9 @@ DISCHARGE = "Q"
 FLOW_SPEED = "STROOMV"
 QUANTITIES = (LEVEL, DISCHARGE, FLOW_SPEED)
 
+# Every station has levels; whether it has these too is found out by asking.
+PROBED_QUANTITIES = (DISCHARGE, FLOW_SPEED)
+
 # Process types (column ``proces_type``): a sensor reading or a model forecast.
 MEASURED = "meting"
 FORECAST = "verwachting"

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riverstage.domain import QUANTITIES
+from riverstage.domain import PROBED_QUANTITIES, QUANTITIES
 from riverstage.ingest.stations import listed_stations
 from riverstage.reports.catalogue import quantity_counts, rank_matches
-from riverstage.reports.responses import PROBED_QUANTITIES, quantity_availability
+from riverstage.reports.responses import quantity_availability
 from riverstage.scratch import materialize
 from riverstage.sources.csv_files import write_report
 

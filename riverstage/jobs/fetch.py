@@ -4,6 +4,7 @@ import logging
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -64,7 +65,7 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """The responses in a landing folder, which need not exist yet."""
     if not Files(spark).exists(landing):
         return schemas.empty_table(spark, schemas.RESPONSES)
-    return spark.read.schema(schemas.RESPONSES).parquet(landing)
+    return schemas.read_parquet(spark, landing, schemas.RESPONSES)
 
 
 def fetch_responses(
@@ -83,14 +84,14 @@ def fetch_responses(
     total = pending.count()
     for sent in range(0, total, pacing.requests_per_wave):
         through = min(sent + pacing.requests_per_wave, total)
-        (
+        answers = (
             pending.where(F.col("place").between(sent + 1, through))
             .drop("place")
             .repartition(pacing.connections, "request_id")
             .mapInArrow(_sender(transport, pacing), schemas.RESPONSES)
-            .write.mode("append")
-            .parquet(landing)
         )
+        # Appending to one folder would also publish the task files that a killed run left in it.
+        answers.write.parquet(f"{landing}/wave={uuid.uuid4()}")
         logger.info("landed %d of %d answers", through, total)
     return read_landed(spark, landing).join(requests, list(REQUEST_KEY), "left_semi")
 

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from riverstage.domain import (
     BACKFILL_PERIOD,
-    DISCHARGE,
-    FLOW_SPEED,
     FORECAST,
     LEVEL,
     LEVEL_DATUM,
     POLL,
     PROBE,
+    PROBED_QUANTITIES,
     Period,
 )
 from riverstage.functions.columns import each_of
@@ -31,8 +30,6 @@ from riverstage.operators.joins import join_lookup
 from riverstage.reports.rollups import reported
 from riverstage.scratch import materialize
 
-PROBED_QUANTITIES = (DISCHARGE, FLOW_SPEED)
-
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """One row per series of every response, before any filtering, with the response's totals.

@@ -14,7 +14,7 @@ def read_series_catalogue(spark: SparkSession, path: str) -> DataFrame:
     export must share their header; a mismatch fails instead of shifting columns.
     """
     if path.endswith(".parquet"):
-        return spark.read.schema(schemas.SERIES_CATALOGUE).parquet(path)
+        return schemas.read_parquet(spark, path, schemas.SERIES_CATALOGUE)
     export = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     lower_case = export.toDF(*[name.lower() for name in export.columns])
     return schemas.conform(lower_case, schemas.SERIES_CATALOGUE)
@@ -23,7 +23,7 @@ def read_series_catalogue(spark: SparkSession, path: str) -> DataFrame:
 def read_location_pages(spark: SparkSession, path: str) -> DataFrame:
     """The location catalogue from Parquet, or from JSON files that count as pages in path order."""
     if path.endswith(".parquet"):
-        return spark.read.schema(schemas.LOCATION_PAGES).parquet(path)
+        return schemas.read_parquet(spark, path, schemas.LOCATION_PAGES)
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
     )

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverstage.operators.dedup import last_per_key
@@ -110,12 +110,17 @@ class CommittedTable(CommitLog):
         self.partition_by = partition_by
         self.initial = initial or (lambda: empty_table(spark, schema))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned rows."""
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The table as it is now. Later commits do not change the returned rows.
+
+        ``partitions`` selects among the committed partitions; initial rows have none and all stay.
+        """
         commits = self.live()
         if not commits:
             return self.initial()
         rows = self.read_commits(commits)
+        if partitions is not None:
+            rows = rows.where(partitions)
         if commits[0].replaces:
             return rows
         return self.initial().unionByName(rows, allowMissingColumns=True)

@@ -21,7 +21,7 @@ THRESHOLD_DOCUMENT = f"thresholds MAP<STRING, STRUCT<naam STRING, {schemas.THRES
 def read_station_registry(spark: SparkSession, path: str) -> DataFrame:
     """The entries of the ``stations`` list, numbered from 1. A missing list gives no rows."""
     if path.endswith(".parquet"):
-        return spark.read.schema(schemas.STATION_REGISTRY).parquet(path)
+        return schemas.read_parquet(spark, path, schemas.STATION_REGISTRY)
     entries = _read_documents(spark, path, STATION_DOCUMENT).select(
         "path", F.posexplode("document.stations").alias("position", "entry")
     )
@@ -31,7 +31,7 @@ def read_station_registry(spark: SparkSession, path: str) -> DataFrame:
 def read_threshold_registry(spark: SparkSession, path: str) -> DataFrame:
     """One row per code of the ``thresholds`` map. A later document overrides an earlier one."""
     if path.endswith(".parquet"):
-        return spark.read.schema(schemas.THRESHOLD_REGISTRY).parquet(path)
+        return schemas.read_parquet(spark, path, schemas.THRESHOLD_REGISTRY)
     entries = _read_documents(spark, path, THRESHOLD_DOCUMENT).select(
         "path", F.explode("document.thresholds").alias("code", "levels")
     )

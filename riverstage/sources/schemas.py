@@ -61,6 +61,12 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return complete.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read exactly the columns of ``schema``, whatever else the files or folder names hold."""
+    fields = StructType.fromDDL(schema)
+    return spark.read.schema(fields).parquet(path).selectExpr(*fields.names)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that the optimizer prunes from joins and unions."""
     return conform(spark.range(0).select(), schema).where(F.lit(False))

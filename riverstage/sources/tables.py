@@ -65,4 +65,4 @@ class Tables:
         return self._read("search_terms", schemas.SEARCH_TERMS)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return schemas.read_parquet(self.spark, self.path(name), schema)

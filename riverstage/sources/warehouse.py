@@ -1,6 +1,6 @@
 """The star schema on disk: facts, stations, the calendar and the quarantine."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,10 @@ class Warehouse:
     def facts(self) -> DataFrame:
         return self.fact_table.read().drop("year")
 
+    def facts_covering(self, years: Collection[int]) -> DataFrame:
+        """At least the facts of these UTC years. The partitions of other years are not opened."""
+        return self.fact_table.read(partitions=F.col("year").isin(*years)).drop("year")
+
     def create_views(self) -> None:
         """Make the three tables available to ``spark.sql`` under their own names."""
         self.facts().createOrReplaceTempView("fact_measurements")
@@ -110,7 +114,7 @@ class Warehouse:
                 return read_from(self.base)
             export = f"{self.location}/{name}.parquet"
             if Files(self.spark).exists(export):
-                return self.spark.read.schema(schema).parquet(export)
+                return schemas.read_parquet(self.spark, export, schema)
             return schemas.empty_table(self.spark, schema)
 
         return rows

@@ -23,17 +23,20 @@ def stream_forecast_errors(
     drops repeats and joins. The watermark clears it, matched or not.
     """
 
-    def first(process: str, column: str) -> Column:
-        return F.min_by(column, F.when(F.col("proces_type") == process, F.col("row_id")))
+    def first_value(process: str) -> Column:
+        return F.min_by("value_cm", F.when(F.col("proces_type") == process, F.col("row_id")))
+
+    def first_batch(process: str) -> Column:
+        return F.min(F.when(F.col("proces_type") == process, F.col("batch")))
 
     completed = (
         timely_levels(feed)
         .withColumn("batch", this_batch())
         .groupBy(*INSTANT_KEY)
         .agg(
-            first(FORECAST, "value_cm").alias("forecast_cm"),
-            first(MEASURED, "value_cm").alias("reading_cm"),
-            F.greatest(first(FORECAST, "batch"), first(MEASURED, "batch")).alias("completed_in"),
+            first_value(FORECAST).alias("forecast_cm"),
+            first_value(MEASURED).alias("reading_cm"),
+            F.greatest(first_batch(FORECAST), first_batch(MEASURED)).alias("completed_in"),
         )
         .withColumn("error_cm", F.col("forecast_cm") - F.col("reading_cm"))
         .where(F.col("error_cm").isNotNull() & (F.col("completed_in") == this_batch()))

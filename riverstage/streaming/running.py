@@ -15,7 +15,8 @@ logger = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-STREAM_SETTINGS = {
+# Used unless the session has its own choice.
+STREAM_DEFAULTS = {
     # State grows with the network, so it lives on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +52,7 @@ def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a landing folder, oldest first, or a single Parquet file."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a glob.
@@ -69,7 +70,9 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    with session_settings(stream.sparkSession, STREAM_SETTINGS):
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, default) for name, default in STREAM_DEFAULTS.items()}
+    with session_settings(spark, settings):
         return writer.foreachBatch(write).trigger(**trigger).start()
 
 

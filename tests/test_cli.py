@@ -71,6 +71,7 @@ def test_from_polls_to_live_results(run):
     for kind in ("poll", "probe"):
         run(f"fetch-responses --kind {kind} --as-of 2026-03-03 --pause 0", "registry url responses")
     assert run("discover-quantities", "responses registry output").where("has_data").count() == 2
+    assert run("inspect-responses --codes a --order-by points", "responses").count() == 6
     snapshot = run("weekly-snapshot --as-of 2026-03-03T12:00", "responses registry output")
     assert rows(snapshot, "row_count") == [(2,)]
     events = run("stream --job threshold-crossings", "responses warehouse output")

@@ -8,7 +8,7 @@ from riverstage.ingest.cleaning import stored_keys_near
 from riverstage.plans import acquisition, catalogue, levels, loading, network, quality, thresholds
 from riverstage.reports.snapshots import reading_revisions, snapshot_head_sample
 from riverstage.sources.tables import Tables
-from tests.building import fact, facts
+from tests.building import fact, facts, rows
 
 
 @pytest.fixture
@@ -40,6 +40,13 @@ def test_time_limits_reach_the_scan(explain, tables):
         assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(measured_at", explain(source))
 
 
+def test_a_load_opens_only_the_years_that_it_touches(explain, warehouse):
+    warehouse.append_facts(facts(fact("2023-12-31 23:59", 1), fact("2024-01-01", 2)))
+    stored = warehouse.facts_covering([2024])
+    assert re.search(r"PartitionFilters:.*2024", explain(stored))
+    assert rows(stored, "value_cm") == [(2,)]
+
+
 def test_a_head_sample_is_trimmed_before_the_shuffle(explain, tables):
     assert "row_number(), 100, Partial" in explain(snapshot_head_sample(tables.polled_readings()))
 
