@@ -13,6 +13,7 @@ from riverstage.ingest.calendar import join_calendar
 from riverstage.operators.dedup import first_per_key
 from riverstage.operators.joins import broadcast_limit, join_lookup
 from riverstage.operators.merge import absent_from
+from riverstage.scratch import scratch_table
 
 # Why a raw reading cannot be loaded, in the order of checking.
 REJECTION_REASONS = ("unknown_station", "bad_timestamp", "missing_key", "outside_calendar")
@@ -83,7 +84,7 @@ def stored_keys_near(readings: DataFrame, facts: DataFrame) -> DataFrame:
     broadcast, to the station-days that the load touches.
     """
     day = utc_date("measured_at").alias("_day")
-    touched = readings.select("station_id", day).distinct()
+    touched = scratch_table(readings.select("station_id", day).distinct())
     count, first_day, last_day = touched.agg(F.count("*"), F.min("_day"), F.max("_day")).first()
     keys = facts.select(*FACT_KEY)
     if count == 0:

@@ -21,7 +21,8 @@ def forecast_correction(
     The pairs before ``test_from`` train. The errors, with and without the correction, are those
     of the remaining pairs.
     """
-    pairs = forecast_pairs(undoubted(facts).where(F.col("grootheid") == LEVEL))
+    levels = undoubted(facts).where(F.col("grootheid") == LEVEL)
+    pairs = materialize(forecast_pairs(levels).drop("grootheid"))
     forecast, reading = F.col("forecast").cast("double"), F.col("reading").cast("double")
     held_out = F.col("measured_at") >= day_start(F.lit(test_from))
     fits = materialize(

@@ -11,11 +11,9 @@ from riverstage.scratch import materialize
 # Takes rows, lookup, key, spread_by and how, like ``join_lookup``.
 LookupJoin = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str], str], DataFrame]
 
-ROWS_PER_SALT = 2_000_000
-
-# Only the heaviest keys are salted, which bounds the broadcast that marks them. Any other key
-# holds under a ten-thousandth of the rows and joins unsalted.
-MAX_SALTED_KEYS = 10_000
+# Several shares per task even out the luck of hashing; tiny shares would only copy the lookup.
+SHARES_PER_PARTITION = 4
+MIN_SHARE_ROWS = 100
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -60,20 +58,22 @@ def salted_join(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    total_shares: int | None = None,
 ) -> DataFrame:
-    """A shuffle join that cuts each hot key of ``rows`` into shares of about ``rows_per_salt``.
+    """A shuffle join that cuts each hot key of ``rows`` into shares, which go to different tasks.
 
-    Only the lookup rows of hot keys are replicated, once per share.
+    A share is one ``total_shares``-th of all rows, by default a fraction of a shuffle partition,
+    and a key is hot if it exceeds that. So there are fewer hot keys than shares, which bounds the
+    broadcast that marks them. Only their lookup rows are replicated.
     """
     key = list(key)
-    hot_keys = materialize(
-        rows.groupBy(*key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_shares"))
-        .where(F.col("_shares") > 1)
-        .orderBy(F.desc("_shares"))
-        .limit(MAX_SALTED_KEYS)
-    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total_shares = total_shares or SHARES_PER_PARTITION * partitions
+    counts = materialize(rows.groupBy(*key).count())
+    share_rows = F.greatest(F.sum("count") / total_shares, F.lit(MIN_SHARE_ROWS))
+    needed = F.ceil(F.col("count") / counts.agg(share_rows).first()[0])
+    hot_keys = counts.where(needed > 1).select(*key, needed.alias("_shares"))
+
     shares = F.coalesce("_shares", F.lit(1))
     own_share = F.pmod(F.xxhash64(*spread_by), shares)
     every_share = F.explode(F.sequence(F.lit(0), shares - 1))

@@ -1,8 +1,6 @@
 """Literal substring search for a table of terms."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,29 +24,30 @@ def match_terms(
     on the terms' first characters, and every candidate is then tested in full. Both give the
     same rows, and neither pairs every row with every term.
     """
-    texts = [F.lower(or_empty(field)) for field in fields]
-
-    def found(term: Column) -> Column:
-        return reduce(or_, [F.contains(text, term) for text in texts])
-
+    searchable = rows.withColumn("_texts", F.array(*[F.lower(or_empty(name)) for name in fields]))
     terms = terms.select("term").dropna().distinct()
     listed = [row.term for row in terms.limit(max_inline_terms + 1).collect()]
     if len(listed) <= max_inline_terms:
         constant = F.lit(listed).cast("array<string>")
-        return rows.withColumn("term", F.explode(F.filter(constant, found)))
+        matches = searchable.withColumn("term", F.explode(F.filter(constant, _is_found)))
+    else:
+        anchored = terms.withColumn("_anchor", F.substring("term", 1, ANCHOR_LENGTH))
+        anchors = F.array_distinct(F.flatten(F.transform("_texts", _possible_anchors)))
+        fragments = searchable.withColumn("_anchor", F.explode(anchors))
+        candidates = join_lookup(fragments, anchored, ["_anchor"], spread_by=rows.columns)
+        matches = candidates.where(_is_found(F.col("term")))
+    return matches.select(*rows.columns, "term")
+
 
-    anchored = terms.withColumn("_anchor", F.substring("term", 1, ANCHOR_LENGTH))
-    fragments = rows.withColumn("_anchor", F.explode(_short_substrings(texts)))
-    candidates = join_lookup(fragments, anchored, ["_anchor"], spread_by=rows.columns)
-    return candidates.where(found(F.col("term"))).select(*rows.columns, "term")
+def _is_found(term: Column) -> Column:
+    return F.exists("_texts", lambda text: F.contains(text, term))
 
 
-def _short_substrings(texts: Sequence[Column]) -> Column:
-    """Every distinct substring of the texts that could be the anchor of a term."""
+def _possible_anchors(text: Column) -> Column:
+    """Every substring of the text that is no longer than an anchor, as short terms are."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
 
-    def substrings(text: Column, length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    def substrings(length: Column) -> Column:
         return F.transform(starts, lambda start: F.substring(text, start, length))
 
-    lengths = range(ANCHOR_LENGTH + 1)
-    return F.array_distinct(F.concat(*[substrings(text, n) for text in texts for n in lengths]))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(ANCHOR_LENGTH)), substrings))

@@ -21,11 +21,12 @@ from riverstage.reports.rollups import (
 from riverstage.reports.thresholds import high_days
 from riverstage.scratch import materialize
 
-# The code endings of the two gauges of a weir.
-ABOVE_WEIR = ".boven"
-BELOW_WEIR = ".beneden"
+# The last part of the codes of a weir's two gauges.
+ABOVE_WEIR = "boven"
+BELOW_WEIR = "beneden"
 
-VISITORS_PER_TASK = 500
+# The work in a cube grows with the square of its stations, so crowds are cut up finely.
+VISITOR_SHARES = 10_000
 
 
 def downstream_reach(links: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def nearby_stations(stations: DataFrame, radius_km: float = 5.0) -> DataFrame:
     )
     a, b = F.col("a"), F.col("b")
     return (
-        salted_join(visits, homes, list(position), ["a"], rows_per_salt=VISITORS_PER_TASK)
+        salted_join(visits, homes, list(position), ["a"], total_shares=VISITOR_SHARES)
         .where(a["code"] < b["code"])
         .select(
             a["code"].alias("code_a"),
@@ -106,14 +107,17 @@ def nearby_stations(stations: DataFrame, radius_km: float = 5.0) -> DataFrame:
 
 def weir_level_difference(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """The monthly difference between simultaneous levels above and below each weir."""
+    gauges = stations.where(F.col("code").contains(".")).select(
+        "station_id",
+        F.regexp_replace("code", r"\.[^.]*\z", "").alias("weir"),
+        F.substring_index("code", ".", -1).alias("side"),
+    )
+    at_weirs = gauges.where(F.col("side").isin(ABOVE_WEIR, BELOW_WEIR))
+    readings = with_values(select_series(facts)).select("station_id", "measured_at", "value_cm")
+    levels = materialize(join_lookup(readings, at_weirs, ["station_id"], spread_by=["measured_at"]))
 
     def side(ending: str, name: str) -> DataFrame:
-        weir = F.left("code", F.length("code") - len(ending)).alias("weir")
-        gauges = stations.where(F.col("code").endswith(ending)).select("station_id", weir)
-        levels = with_values(select_series(facts))
-        return join_lookup(levels, gauges, ["station_id"], spread_by=["measured_at"]).select(
-            "weir", "measured_at", F.col("value_cm").alias(name)
-        )
+        return levels.where(F.col("side") == ending).withColumnRenamed("value_cm", name)
 
     difference = F.col("above") - F.col("below")
     return (

@@ -36,10 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but through a Parquet table, for use in loops.
+    """Like ``materialize``, but through a Parquet table, which is planned by its real size.
 
-    A checkpoint inherits the size estimate of its plan, which repeated self-joins inflate
-    without bound. A written table is planned by its real size.
+    A checkpoint inherits the size estimate of its plan. Joins inflate that estimate, and the
+    joins of a loop do so without bound.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, "step")

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverstage.functions.times import utc_month
+from riverstage.functions.times import utc_date
 from riverstage.sources import schemas
 from riverstage.sources.commits import CommitLog, CommittedTable
 from riverstage.sources.files import Files
@@ -67,20 +67,20 @@ class Warehouse:
     ) -> DataFrame:
         """Append facts in one commit and return them. Facts without an ``id`` are given one.
 
-        Files are partitioned by year and clustered by quantity and month, so Parquet statistics
-        prune by quantity, process type and time. Rebalancing splits a month that is too large
-        for one task.
+        Files are partitioned by year and clustered by quantity and day, so Parquet statistics
+        prune by quantity, process type and time. Rebalancing splits a day that is too large for
+        one task.
         """
         clustered = (
-            facts.withColumn("_month", utc_month("measured_at"))
-            .withColumn("year", F.year("_month"))
-            .hint("rebalance", "grootheid", "_month")
+            facts.withColumn("_day", utc_date("measured_at"))
+            .withColumn("year", F.year("_day"))
+            .hint("rebalance", "grootheid", "_day")
         )
         if "id" not in facts.columns:
             next_id = self._highest_fact_id() + 1
             clustered = clustered.withColumn("id", next_id + F.monotonically_increasing_id())
         ordered = clustered.sortWithinPartitions(
-            "year", "grootheid", "_month", "proces_type", "station_id", "measured_at"
+            "year", "grootheid", "_day", "proces_type", "station_id", "measured_at"
         )
         return self.fact_table.commit(ordered, check=check).drop("year")
 

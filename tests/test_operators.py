@@ -58,13 +58,13 @@ def test_lookups_equal_a_plain_join(skewed, how):
     lookup = table("k STRING, label STRING", [("hot", "1"), ("hot", "2"), ("b", "3"), (None, "4")])
     plain = left.join(lookup, "k", how)
     assert_same_rows(join_lookup(left, lookup, ["k"], ["n"], how), plain)
-    assert_same_rows(salted_join(left, lookup, ["k"], ["n"], how, rows_per_salt=100), plain)
+    assert_same_rows(salted_join(left, lookup, ["k"], ["n"], how), plain)
 
 
 def test_salting_spreads_a_hot_key(skewed, as_if_large):
     left, lookup = table("k STRING, n INT, v DOUBLE", skewed), table("k STRING", [("hot",)])
     assert largest_task_share(left.join(lookup, "k")) == 1
-    assert largest_task_share(salted_join(left, lookup, ["k"], ["n"], rows_per_salt=20)) < 0.3
+    assert largest_task_share(salted_join(left, lookup, ["k"], ["n"])) < 0.3
 
 
 def test_row_numbers_run_on_across_ranges(skewed, as_if_large):
