@@ -237,7 +237,7 @@ def migrate_fact_key(spark: SparkSession, args: Namespace) -> DataFrame:
     return migrated.groupBy("grootheid").count()
 
 
-@command("responses", "registry", "thresholds", "warehouse", "output")
+@command("responses", "registry", "thresholds", "warehouse", "output", optional=["locations"])
 def rebuild_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the whole chain from registries and landed responses to a filled warehouse."""
     return rebuild.rebuild_warehouse(
@@ -246,6 +246,8 @@ def rebuild_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
         read_threshold_registry(spark, args.thresholds),
         Warehouse(spark, args.warehouse),
         args.output,
+        location_pages=read_location_pages(spark, args.locations) if args.locations else None,
+        with_discharge=True,
     )
 
 

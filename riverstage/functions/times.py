@@ -121,5 +121,10 @@ def season(day: ColumnOrName) -> Column:
     return first_match((F.month(day).isin(*months), name) for name, months in SEASONS.items())
 
 
+def calendar_parts(day: ColumnOrName) -> dict[str, Column]:
+    """The parts of a date that reports can be grouped by."""
+    return {"year": F.year(day), "month": F.month(day), "season": season(day)}
+
+
 def in_flood_season(day: ColumnOrName) -> Column:
     return F.month(day).isin(*FLOOD_SEASON_MONTHS)

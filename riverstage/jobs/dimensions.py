@@ -41,7 +41,7 @@ def seed_stations(registry: DataFrame, warehouse: Warehouse) -> DataFrame:
     if warn_about(rejected, "required fields are missing, so their entries are not seeded"):
         warehouse.quarantine("registry_entries", rejected)
     stored = warehouse.stations()
-    inserted = warehouse.station_table.commit(new_stations(registry, stored))
+    inserted = warehouse.station_table.append_if_any(new_stations(registry, stored))
     logger.info("the warehouse holds %d stations", warehouse.stations().count())
     return stored.withColumn("inserted", F.lit(False)).unionByName(
         inserted.withColumn("inserted", F.lit(True))
@@ -51,7 +51,7 @@ def seed_stations(registry: DataFrame, warehouse: Warehouse) -> DataFrame:
 def seed_dates(warehouse: Warehouse, period: Period = CALENDAR_PERIOD) -> DataFrame:
     """Insert the period's days that the calendar lacks, and return the calendar."""
     days = calendar_days(warehouse.spark, period)
-    warehouse.calendar_table.commit(absent_from(days, warehouse.calendar(), ["date_id"]))
+    warehouse.calendar_table.append_if_any(absent_from(days, warehouse.calendar(), ["date_id"]))
     calendar = warehouse.calendar()
     stored = calendar.where(F.col("full_date").between(period.first_day, period.last_day)).count()
     if stored != period.days:

@@ -20,12 +20,15 @@ def migrate_fact_key(
     """Copy a fact table into the warehouse under the key that includes the quantity.
 
     A table without ``grootheid`` holds levels only and is labelled so; one that has the column
-    keeps it. Rows keep their ids, so migrate before the first load. The copy becomes visible
-    only after its row count and the uniqueness of its key are verified. ``legacy`` is only
-    read, and rows that an earlier run migrated are skipped. Returns the rows written.
+    keeps it. Rows keep their ids unless the warehouse has already used ids that high. The copy
+    becomes visible only after its row count and the uniqueness of its key are verified.
+    ``legacy`` is only read, and keys that are stored already are skipped. Returns the rows written.
     """
     pending = absent_from(with_quantity(legacy), warehouse.facts(), FACT_KEY)
-    expected = pending.count()
+    expected, lowest_id = pending.agg(F.count("*"), F.min("id")).first()
+    used_up_to = warehouse.highest_fact_id()
+    if expected and used_up_to and lowest_id <= used_up_to:
+        pending = pending.drop("id")
 
     def verify(written: DataFrame) -> None:
         copies = written.groupBy(*FACT_KEY).count()

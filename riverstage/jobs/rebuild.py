@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from riverstage.domain import CALENDAR_PERIOD, Period
-from riverstage.jobs.backfill import archive_folder, backfill_levels, read_failures
-from riverstage.jobs.dimensions import load_thresholds, seed_dates, seed_stations
+from riverstage.domain import CALENDAR_PERIOD, DISCHARGE, LEVEL, Period
+from riverstage.jobs.backfill import (
+    archive_folder,
+    backfill_discharge,
+    backfill_levels,
+    read_failures,
+)
+from riverstage.jobs.dimensions import add_coordinates, load_thresholds, seed_dates, seed_stations
 from riverstage.jobs.load import load_measurements
 from riverstage.reports.thresholds import yearly_overview
 from riverstage.sources.warehouse import Warehouse
@@ -16,17 +21,29 @@ def rebuild_warehouse(
     thresholds: DataFrame,
     warehouse: Warehouse,
     output: str,
+    *,
     calendar: Period = CALENDAR_PERIOD,
+    location_pages: DataFrame | None = None,
+    with_discharge: bool = False,
 ) -> DataFrame:
     """Seed the dimensions, archive the level backfill in ``output`` and load it.
 
+    Coordinates are added if there are ``location_pages``, and discharge if asked for.
+
     Every stage leaves alone what is already done, so the way to resume a stopped rebuild is to
     run it again. Returns the yearly figures of the warehouse as written.
     """
     seed_stations(registry, warehouse)
     load_thresholds(thresholds, warehouse)
+    if location_pages is not None:
+        add_coordinates(location_pages, registry, warehouse)
     seed_dates(warehouse, calendar)
+
     backfill_levels(responses, registry, output)
-    warehouse.quarantine("responses", read_failures(warehouse.spark, output))
+    warehouse.quarantine("responses", read_failures(warehouse.spark, output, LEVEL))
+    if with_discharge:
+        backfill_discharge(responses, registry, output)
+        warehouse.quarantine("responses", read_failures(warehouse.spark, output, DISCHARGE))
+
     load_measurements(archive_folder(output), warehouse, trust_station_cell=True)
     return yearly_overview(warehouse.facts(), warehouse.stations())

@@ -1,12 +1,14 @@
 """Levels against the official alarm heights. An alarm is reached from its height on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import ALARMS
 from riverstage.functions.columns import first_match
 from riverstage.functions.numbers import or_zero
-from riverstage.functions.times import in_flood_season, utc_date
+from riverstage.functions.times import calendar_parts, in_flood_season, utc_date
 from riverstage.operators.joins import join_lookup
 from riverstage.reports.rollups import (
     daily_levels,
@@ -38,14 +40,25 @@ def alarm_heights(alarms: DataFrame) -> DataFrame:
     )
 
 
-def alarm_days(facts: DataFrame, stations: DataFrame, alarms: DataFrame) -> DataFrame:
-    """Days at the all-year yellow and orange alarm per station and year; null without a height."""
+def alarm_days(
+    facts: DataFrame, stations: DataFrame, alarms: DataFrame, by: Sequence[str] = ("code", "year")
+) -> DataFrame:
+    """The days on which a station of each group reached its all-year yellow or orange height.
+
+    ``by`` may name station columns and ``year``, ``month`` or ``season``. A count is null if no
+    station of the group has that height.
+    """
+
+    def days_at(alarm: str) -> Column:
+        days = F.count_distinct(F.when(_reaches(alarm), F.col("full_date")))
+        return F.when(F.count(alarm) > 0, days).alias(f"days_{alarm}")
+
     return (
         daily_levels(facts)
+        .withColumns(calendar_parts("full_date"))
         .join(stations.join(alarm_heights(alarms), "code", "left"), "station_id")
-        .groupBy("station_id", "code", F.year("full_date").alias("year"))
-        .agg(_days_at("yellow"), _days_at("orange"))
-        .drop("station_id")
+        .groupBy(*by)
+        .agg(days_at("yellow"), days_at("orange"))
     )
 
 
@@ -57,7 +70,7 @@ def station_overview(facts: DataFrame, stations: DataFrame, alarms: DataFrame) -
         stations.join(alarm_heights(alarms), "code", "left")
         .join(daily_levels(facts), "station_id", "left")
         .groupBy("station_id", *labels)
-        .agg(*merged_measures(), _days_at("yellow"))
+        .agg(*merged_measures(), count_days(_reaches("yellow"), "yellow").alias("days_yellow"))
         .select(*labels, total, *mean_and_peak(), "days_yellow")
     )
 
@@ -84,5 +97,5 @@ def alarm_level(facts: DataFrame, stations: DataFrame, alarms: DataFrame) -> Dat
     )
 
 
-def _days_at(alarm: str) -> Column:
-    return count_days(F.col("max_cm") >= F.col(alarm), alarm).alias(f"days_{alarm}")
+def _reaches(alarm: str) -> Column:
+    return F.col("max_cm") >= F.col(alarm)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riverstage.domain import DISCHARGE, HIGH_THRESHOLDS, LEVEL, LOW_THRESHOLD, WARNING_THRESHOLD
 from riverstage.functions.numbers import or_zero
-from riverstage.functions.times import iso_year, month_label, season, utc_date, utc_month
+from riverstage.functions.times import calendar_parts, iso_year, month_label, utc_date, utc_month
 from riverstage.reports.rollups import (
     daily_levels,
     exact_mean,
@@ -75,10 +75,9 @@ def level_measures(
     subset, which tells a rolled-up null from a station without a river.
     """
     monthly = summarise(select_series(facts), "station_id", utc_month("measured_at").alias("day"))
-    periods = {"year": F.year("day"), "month": F.month("day"), "season": season("day")}
     grouped_by = F.concat_ws("+", *[F.when(F.grouping(name) == 0, name) for name in by])
     return (
-        monthly.withColumns(periods)
+        monthly.withColumns(calendar_parts("day"))
         .join(stations, "station_id")
         .cube(*by)
         .agg(grouped_by.alias("grain"), *merged_measures())
@@ -92,18 +91,22 @@ def level_measures(
     )
 
 
-def yoy_avg_delta(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each station's yearly mean level and its change from the year directly before."""
+def yoy_avg_delta(
+    facts: DataFrame, stations: DataFrame, by: Sequence[str] = ("code",)
+) -> DataFrame:
+    """The yearly mean level and its change from the year directly before, per station columns."""
     year = F.year(utc_date("measured_at")).alias("year")
     # A range frame finds nothing after a missing year, where ``lag`` would reach further back.
-    year_before = Window.partitionBy("station_id").orderBy("year").rangeBetween(-1, -1)
+    year_before = Window.partitionBy(*by).orderBy("year").rangeBetween(-1, -1)
     return (
         summarise(select_series(facts), "station_id", year)
+        .join(stations, "station_id")
+        .groupBy(*by, "year")
+        .agg(*merged_measures())
         .withColumn("mean", exact_mean())
         .withColumn("previous", F.max("mean").over(year_before))
-        .join(stations, "station_id")
         .select(
-            "code",
+            *by,
             "year",
             reported("mean", 3).alias("avg_cm"),
             reported("previous", 3).alias("previous_avg_cm"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riverstage.operators.dedup import last_per_key
 from riverstage.operators.merge import absent_from
+from riverstage.scratch import materialize
 from riverstage.session import session_settings
 from riverstage.sources.files import Files
 from riverstage.sources.schemas import conform, empty_table
@@ -154,6 +155,11 @@ class CommittedTable(CommitLog):
                 check(written)
         return written
 
+    def append_if_any(self, rows: DataFrame) -> DataFrame:
+        """Append and return ``rows``, but leave the table untouched if there are none."""
+        rows = materialize(conform(rows, self.schema))
+        return rows if rows.isEmpty() else self.commit(rows)
+
 
 class UpsertTable:
     """A table with one row per key, kept current by writing only the rows that change.

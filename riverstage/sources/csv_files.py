@@ -6,6 +6,7 @@ a file in it replaces the file of that name in all earlier commits.
 """
 
 from collections.abc import Sequence
+from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -94,14 +95,12 @@ def current_files(spark: SparkSession, location: str) -> dict[str, str]:
 def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every archive file in a folder.
 
-    Plain files and files written by ``write_readings`` may lie side by side. Files are read in
-    splits, and a line's number follows from its place in the split and the sizes of the splits
-    before it, so lines are never sorted.
+    Plain files and files written by ``write_readings`` may lie side by side; a written one
+    replaces the plain one of its name. Files are read in splits, and a line's number follows from
+    its place in the split and the sizes of the splits before it, so lines are never sorted.
     """
-    paths = [without_wildcards(path) for path in current_files(spark, folder).values()]
-    plain_files = f"{folder}/*{COMMON_SUFFIX}"
-    if Files(spark).any_match(plain_files):
-        paths.append(plain_files)
+    plain = {basename(path): path for path in Files(spark).glob(f"{folder}/*{COMMON_SUFFIX}")}
+    paths = [without_wildcards(path) for path in (plain | current_files(spark, folder)).values()]
     if not paths:
         return schemas.empty_table(spark, schemas.ARCHIVE_LINES)
     # By default Spark starts a task per file to list them, which takes longer than the listing.

@@ -28,11 +28,6 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether a glob pattern matches anything, without fetching the names."""
-        system, path = self._resolve(pattern)
-        return bool(system.globStatus(path))
-
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern."""
         system, path = self._resolve(pattern)

@@ -56,6 +56,15 @@ class Warehouse:
         """At least the facts of these UTC years. The partitions of other years are not opened."""
         return self.fact_table.read(partitions=F.col("year").isin(*years)).drop("year")
 
+    def highest_fact_id(self) -> int:
+        """Ids rise from load to load, so only the newest commit with rows has to be read."""
+        table = self.fact_table
+        for commit in reversed(table.live()):
+            highest = table.read_commits([commit]).agg(F.max("id")).first()[0]
+            if highest is not None:
+                return highest
+        return table.initial().agg(F.max("id")).first()[0] or 0
+
     def create_views(self) -> None:
         """Make the three tables available to ``spark.sql`` under their own names."""
         self.facts().createOrReplaceTempView("fact_measurements")
@@ -77,7 +86,7 @@ class Warehouse:
             .hint("rebalance", "grootheid", "_day")
         )
         if "id" not in facts.columns:
-            next_id = self._highest_fact_id() + 1
+            next_id = self.highest_fact_id() + 1
             clustered = clustered.withColumn("id", next_id + F.monotonically_increasing_id())
         ordered = clustered.sortWithinPartitions(
             "year", "grootheid", "_day", "proces_type", "station_id", "measured_at"
@@ -87,25 +96,19 @@ class Warehouse:
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Add rejected rows to the quarantine table ``name``, unless they are there already."""
         table = CommittedTable(self.spark, self._quarantine_folder(name), rows.schema.toDDL())
-        table.commit(rows.subtract(table.read()) if table.history() else rows)
+        if table.history():
+            table.append_if_any(rows.subtract(table.read()))
+        else:
+            table.commit(rows)
 
     def quarantined(self, name: str) -> DataFrame | None:
-        """The rows of a quarantine table, or None if nothing was ever put in it."""
+        """The rows of a quarantine table, or None if there is no such table."""
         commits = CommitLog(self.spark, self._quarantine_folder(name)).history()
         return self.spark.read.parquet(*[commit.folder for commit in commits]) if commits else None
 
     def _quarantine_folder(self, name: str) -> str:
         return f"{self.location}/quarantine/{name}"
 
-    def _highest_fact_id(self) -> int:
-        # Ids rise from load to load, so the newest commit with rows holds the highest.
-        table = self.fact_table
-        for commit in reversed(table.live()):
-            highest = table.read_commits([commit]).agg(F.max("id")).first()[0]
-            if highest is not None:
-                return highest
-        return table.initial().agg(F.max("id")).first()[0] or 0
-
     def _starting_rows(
         self, name: str, schema: str, read_from: Callable[["Warehouse"], DataFrame]
     ) -> Callable[[], DataFrame]:

@@ -59,10 +59,12 @@ def test_from_registry_to_dashboard(run, tmp_path):
     assert (payload["built"], payload["threshold_days"][0]["days_above"]) == ("2026-04-01", 1)
 
 
-def test_the_whole_chain_in_one_command(run):
-    run("fetch-responses --kind backfill --pause 0", "registry url responses")
-    rebuilt = run("rebuild-warehouse", "responses registry thresholds warehouse output")
+def test_the_whole_chain_in_one_command(run, warehouse):
+    run("fetch-responses --kind backfill --quantities WATHTE Q --pause 0", "registry url responses")
+    rebuilt = run("rebuild-warehouse", "responses registry thresholds locations warehouse output")
     assert rows(rebuilt) == [("a", 2026, "Quay", "Wend", 2, 120, 1)]
+    assert rows(warehouse.facts(), "value_cm") == [(7,), (80,), (120,)]
+    assert rows(warehouse.stations(), "lat", "lon") == [(51, 5)]
 
 
 def test_from_polls_to_live_results(run):

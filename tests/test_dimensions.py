@@ -37,6 +37,7 @@ def test_seeding_keeps_stored_stations_and_numbers_new_ones_in_list_order(wareho
     listed = registry(("z", None, "Wend"), "y", ("old", "Renamed", "Wend"), "z", "y")
     assert rows(seed_stations(listed, warehouse).where("inserted"), "code") == [("y",), ("z",)]
     assert rows(seed_stations(listed, warehouse).where("inserted")) == []
+    assert len(warehouse.station_table.history()) == 2
     assert rows(warehouse.stations(), "station_id", "code", "name", "lat") == [
         (7, "old", "old", 1),
         (8, "y", "Y", None),

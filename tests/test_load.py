@@ -155,6 +155,12 @@ def test_migration_labels_old_rows_and_makes_room_for_other_quantities(warehouse
     ]
 
 
+def test_migration_after_a_load_reuses_no_id(warehouse):
+    warehouse.append_facts(facts(fact("2025-01-01", 1), fact("2025-01-02", 2)))
+    migrate_fact_key(facts(fact("2024-01-01", 3)).drop("grootheid"), warehouse)
+    assert rows(warehouse.facts(), "id", "value_cm") == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_migration_refuses_a_repeated_key(warehouse):
     legacy = facts(fact("2024-01-01", 1), fact("2024-01-01", 2)).drop("grootheid")
     with pytest.raises(CheckFailed, match="more than once"):

@@ -61,6 +61,16 @@ def test_a_file_written_in_parts_reads_back_in_order(spark, tmp_path, as_if_larg
     ]
 
 
+def test_a_written_file_replaces_the_plain_one_of_its_name(spark, tmp_path):
+    for code in "ab":
+        (tmp_path / f"{code}_3y.csv").write_text("timestamp,value_cm\nlong ago,1\n")
+    readings = table(POLLED_READINGS, [polled("2024-01-01", 2.0)])
+    named = readings.withColumn("file_name", F.lit("a_3y.csv"))
+    write_readings(named, str(tmp_path), "file_name", ["row_id"])
+    raw = parse_archive(read_archive_lines(spark, str(tmp_path)))
+    assert rows(raw, "station_code", "value_cm") == [("a", "2.0"), ("b", "1")]
+
+
 def test_station_lists_count_in_path_and_list_order(spark, tmp_path):
     (tmp_path / "1.yaml").write_text(
         "stations:\n  # a comment\n  - {code: z.z, name: Ëiland, river: Wend, extra: 1}\n"

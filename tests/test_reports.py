@@ -31,6 +31,15 @@ def test_measures_can_be_grouped_by_other_columns():
     ]
 
 
+def test_alarm_days_and_yearly_change_of_a_whole_river():
+    river = stations(*[{"code": code, "river": "Wend"} for code in "ab"])
+    readings = facts(fact("2023-01-01", 4), fact("2024-01-01", 10), fact("2024-01-01", 20, 2))
+    heights = table(schemas.ALARM_LEVELS, [(code, "yellow", None, 10) for code in "ab"])
+    assert rows(alarms.alarm_days(readings, river, heights, by=["river"])) == [("Wend", 1, None)]
+    changes = levels.yoy_avg_delta(readings, river, by=["river"])
+    assert rows(changes, "year", "delta_cm") == [(2023, None), (2024, 11)]
+
+
 def test_the_trailing_window_includes_both_ends():
     times = ["2024-03-08 11:59", "2024-03-08 12:00", "2024-03-11 12:00", "2024-03-11 12:01"]
     as_of = datetime(2024, 3, 11, 12, tzinfo=UTC)

@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -67,6 +68,16 @@ def test_fact_ids_rise_from_load_to_load(warehouse):
     assert 70 < first < second
 
 
+def test_fact_files_are_sorted_and_have_time_statistics(warehouse):
+    days = [f"2024-01-{day:02d}" for day in range(28, 0, -1)]
+    warehouse.append_facts(facts(*[fact(day, 1, grootheid=q) for day in days for q in "ZA"]))
+    (path,) = Path(warehouse.location).glob("fact_measurements/*/year=2024/*.parquet")
+    file = pq.ParquetFile(path)
+    stored = [(row["grootheid"], row["measured_at"]) for row in file.read().to_pylist()]
+    assert stored == sorted(stored)
+    assert file.metadata.row_group(0).column(file.schema.names.index("measured_at")).is_stats_set
+
+
 def test_a_trial_warehouse_leaves_its_base_alone(spark, warehouse, tmp_path):
     warehouse.station_table.commit(stations("a"))
     warehouse.append_facts(facts(fact("2024-01-01", 1)))
