@@ -11,6 +11,7 @@ from riverstage.jobs.backfill import (
 )
 from riverstage.jobs.dimensions import add_coordinates, load_thresholds, seed_dates, seed_stations
 from riverstage.jobs.load import load_measurements
+from riverstage.reports.rollups import daily_levels
 from riverstage.reports.thresholds import yearly_overview
 from riverstage.sources.warehouse import Warehouse
 
@@ -46,4 +47,4 @@ def rebuild_warehouse(
         warehouse.quarantine("responses", read_failures(warehouse.spark, output, DISCHARGE))
 
     load_measurements(archive_folder(output), warehouse, trust_station_cell=True)
-    return yearly_overview(warehouse.facts(), warehouse.stations())
+    return yearly_overview(daily_levels(warehouse.facts()), warehouse.stations())

@@ -1,6 +1,8 @@
 """Literal substring search for a table of terms."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +23,22 @@ def match_terms(
     """Repeat each row once per distinct ``term`` found in one of its lower-cased fields.
 
     A short term list becomes a constant that is tested during the scan. A longer one is joined
-    on the terms' first characters, and every candidate is then tested in full. Both give the
-    same rows, and neither pairs every row with every term.
+    on the terms' first characters, so that the work does not grow with rows times terms. Either
+    way every candidate is tested in full, and the result is the same.
     """
-    searchable = rows.withColumn("_texts", F.array(*[F.lower(or_empty(name)) for name in fields]))
+    texts = {f"_lower_{name}": F.lower(or_empty(name)) for name in fields}
+    searchable = rows.withColumns(texts)
     terms = terms.select("term").dropna().distinct()
     listed = [row.term for row in terms.limit(max_inline_terms + 1).collect()]
     if len(listed) <= max_inline_terms:
-        constant = F.lit(listed).cast("array<string>")
-        matches = searchable.withColumn("term", F.explode(F.filter(constant, _is_found)))
+        candidates = searchable.withColumn("term", F.explode(F.lit(listed).cast("array<string>")))
     else:
         anchored = terms.withColumn("_anchor", F.substring("term", 1, ANCHOR_LENGTH))
-        anchors = F.array_distinct(F.flatten(F.transform("_texts", _possible_anchors)))
+        anchors = F.array_distinct(F.flatten(F.transform(F.array(*texts), _possible_anchors)))
         fragments = searchable.withColumn("_anchor", F.explode(anchors))
         candidates = join_lookup(fragments, anchored, ["_anchor"], spread_by=rows.columns)
-        matches = candidates.where(_is_found(F.col("term")))
-    return matches.select(*rows.columns, "term")
-
-
-def _is_found(term: Column) -> Column:
-    return F.exists("_texts", lambda text: F.contains(text, term))
+    found = reduce(or_, [F.contains(text, "term") for text in texts])
+    return candidates.where(found).select(*rows.columns, "term")
 
 
 def _possible_anchors(text: Column) -> Column:

@@ -14,6 +14,7 @@ from riverstage.plans.levels import (
 )
 from riverstage.plans.thresholds import THRESHOLD_DAYS_SQL
 from riverstage.reports import charts, dashboard, levels
+from riverstage.reports.rollups import daily_levels
 from riverstage.scratch import new_scratch_folder
 from riverstage.sources.tables import Tables
 
@@ -144,7 +145,8 @@ DISCHARGE_SERIES_SQL = _grid(MONTHLY_DISCHARGE_SQL, "month", "avg_m3s", axis="''
 def threshold_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart of yearly days above the warning level, under each river choice."""
     tables = Tables(spark, data_dir)
-    return charts.threshold_series(tables.facts(), tables.stations())
+    days = daily_levels(tables.facts())
+    return charts.threshold_series(days, tables.stations())
 
 
 THRESHOLD_SERIES_SQL = _grid(

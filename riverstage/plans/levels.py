@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import levels
+from riverstage.reports.rollups import daily_levels
 from riverstage.sources.tables import Tables
 
 
@@ -128,7 +129,8 @@ FROM valued GROUP BY code, iso_year, iso_week
 def trend_with_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean and highest level, with the station's threshold lines."""
     tables = Tables(spark, data_dir)
-    return levels.trend_with_thresholds(tables.facts(), tables.stations())
+    days = daily_levels(tables.facts())
+    return levels.trend_with_thresholds(days, tables.stations())
 
 
 TREND_WITH_THRESHOLDS_SQL = f"""

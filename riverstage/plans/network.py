@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import network
+from riverstage.reports.rollups import daily_levels
 from riverstage.sources.tables import Tables
 
 
@@ -45,7 +46,8 @@ QUALIFY row_number() OVER (PARTITION BY code ORDER BY hops, upstream_code) = 1
 def river_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's system of linked stations, and that system's days of high water."""
     tables = Tables(spark, data_dir)
-    return network.river_systems(tables.facts(), tables.stations(), tables.station_links())
+    days = daily_levels(tables.facts())
+    return network.river_systems(days, tables.stations(), tables.station_links())
 
 
 RIVER_SYSTEMS_SQL = f"""

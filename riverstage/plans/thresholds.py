@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import alarms, thresholds
+from riverstage.reports.rollups import daily_levels
 from riverstage.sources.tables import Tables
 
 
@@ -21,7 +22,8 @@ _ALL_YEAR_HEIGHTS = """heights AS (
 def threshold_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days of each year a station was above its warning level."""
     tables = Tables(spark, data_dir)
-    return thresholds.threshold_days(tables.facts(), tables.stations())
+    days = daily_levels(tables.facts())
+    return thresholds.threshold_days(days, tables.stations())
 
 
 THRESHOLD_DAYS_SQL = f"""
@@ -48,7 +50,8 @@ FROM levels WHERE value_cm > licht_verhoogd
 def breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each year's observed days that a station spent above its warning level."""
     tables = Tables(spark, data_dir)
-    return thresholds.breach_rate(tables.facts(), tables.stations())
+    days = daily_levels(tables.facts())
+    return thresholds.breach_rate(days, tables.stations())
 
 
 BREACH_RATE_SQL = f"""
@@ -62,7 +65,8 @@ FROM valued GROUP BY code, year
 def top_breaching_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stations most often above their warning level, and the three on each river."""
     tables = Tables(spark, data_dir)
-    return thresholds.top_breaching_stations(tables.facts(), tables.stations())
+    days = daily_levels(tables.facts())
+    return thresholds.top_breaching_stations(days, tables.stations())
 
 
 TOP_BREACHING_STATIONS_SQL = f"""
@@ -84,7 +88,8 @@ FROM totals WHERE river IS NOT NULL QUALIFY place <= 3
 def threshold_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's days below its low threshold and above each high one."""
     tables = Tables(spark, data_dir)
-    return thresholds.threshold_matrix(tables.facts(), tables.stations())
+    days = daily_levels(tables.facts())
+    return thresholds.threshold_matrix(days, tables.stations())
 
 
 THRESHOLD_MATRIX_SQL = f"""
@@ -103,7 +108,8 @@ GROUP BY code, name
 def flood_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level figures and days above the warning level per station and November-to-March season."""
     tables = Tables(spark, data_dir)
-    return thresholds.flood_season_summary(tables.facts(), tables.stations())
+    days = daily_levels(tables.facts())
+    return thresholds.flood_season_summary(days, tables.stations())
 
 
 FLOOD_SEASON_SUMMARY_SQL = f"""
@@ -136,9 +142,8 @@ FROM high GROUP BY code, episode
 def threshold_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loading the threshold registry would change the yearly days above the warning level."""
     tables = Tables(spark, data_dir)
-    return thresholds.threshold_change_impact(
-        tables.facts(), tables.stations(), tables.threshold_registry()
-    )
+    days = daily_levels(tables.facts())
+    return thresholds.threshold_change_impact(days, tables.stations(), tables.threshold_registry())
 
 
 THRESHOLD_CHANGE_IMPACT_SQL = f"""
@@ -156,7 +161,8 @@ GROUP BY code, year, v.licht_verhoogd, r.licht_verhoogd
 def alarm_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days at or above the official yellow and orange heights, per station and year."""
     tables = Tables(spark, data_dir)
-    return alarms.alarm_days(tables.facts(), tables.stations(), tables.alarm_levels())
+    days = daily_levels(tables.facts())
+    return alarms.alarm_days(days, tables.stations(), tables.alarm_levels())
 
 
 ALARM_DAYS_SQL = f"""
@@ -170,7 +176,8 @@ FROM levels LEFT JOIN heights USING (code) GROUP BY code, year
 def station_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's position, level figures and days at the yellow alarm."""
     tables = Tables(spark, data_dir)
-    return alarms.station_overview(tables.facts(), tables.stations(), tables.alarm_levels())
+    days = daily_levels(tables.facts())
+    return alarms.station_overview(days, tables.stations(), tables.alarm_levels())
 
 
 STATION_OVERVIEW_SQL = f"""

@@ -10,13 +10,7 @@ from riverstage.functions.columns import first_match
 from riverstage.functions.numbers import or_zero
 from riverstage.functions.times import calendar_parts, in_flood_season, utc_date
 from riverstage.operators.joins import join_lookup
-from riverstage.reports.rollups import (
-    daily_levels,
-    mean_and_peak,
-    merged_measures,
-    select_series,
-    with_values,
-)
+from riverstage.reports.rollups import mean_and_peak, merged_measures, select_series, with_values
 from riverstage.reports.thresholds import count_days
 
 
@@ -41,7 +35,7 @@ def alarm_heights(alarms: DataFrame) -> DataFrame:
 
 
 def alarm_days(
-    facts: DataFrame, stations: DataFrame, alarms: DataFrame, by: Sequence[str] = ("code", "year")
+    days: DataFrame, stations: DataFrame, alarms: DataFrame, by: Sequence[str] = ("code", "year")
 ) -> DataFrame:
     """The days on which a station of each group reached its all-year yellow or orange height.
 
@@ -50,25 +44,24 @@ def alarm_days(
     """
 
     def days_at(alarm: str) -> Column:
-        days = F.count_distinct(F.when(_reaches(alarm), F.col("full_date")))
-        return F.when(F.count(alarm) > 0, days).alias(f"days_{alarm}")
+        dates = F.count_distinct(F.when(_reaches(alarm), F.col("full_date")))
+        return F.when(F.count(alarm) > 0, dates).alias(f"days_{alarm}")
 
     return (
-        daily_levels(facts)
-        .withColumns(calendar_parts("full_date"))
+        days.withColumns(calendar_parts("full_date"))
         .join(stations.join(alarm_heights(alarms), "code", "left"), "station_id")
         .groupBy(*by)
         .agg(days_at("yellow"), days_at("orange"))
     )
 
 
-def station_overview(facts: DataFrame, stations: DataFrame, alarms: DataFrame) -> DataFrame:
+def station_overview(days: DataFrame, stations: DataFrame, alarms: DataFrame) -> DataFrame:
     """Every station's position, level figures and days at the yellow alarm, for a map."""
     labels = ["code", "name", "river", "lat", "lon"]
     total = or_zero("readings").alias("total_measurements")
     return (
         stations.join(alarm_heights(alarms), "code", "left")
-        .join(daily_levels(facts), "station_id", "left")
+        .join(days, "station_id", "left")
         .groupBy("station_id", *labels)
         .agg(*merged_measures(), count_days(_reaches("yellow"), "yellow").alias("days_yellow"))
         .select(*labels, total, *mean_and_peak(), "days_yellow")

@@ -79,10 +79,10 @@ def level_series(
 
 
 def threshold_series(
-    facts: DataFrame, stations: DataFrame, river: str = ALL, name: str = ALL
+    days: DataFrame, stations: DataFrame, river: str = ALL, name: str = ALL
 ) -> DataFrame:
     """Days above the warning level by station name and year; a hole means 0 days."""
-    yearly = threshold_days(facts, slice_results(stations, river, name))
+    yearly = threshold_days(days, slice_results(stations, river, name))
     return _on_own_axis(yearly, river, "year", "days_above").fillna({"days_above": 0})
 
 

@@ -9,7 +9,6 @@ from riverstage.domain import DISCHARGE, HIGH_THRESHOLDS, LEVEL, LOW_THRESHOLD,
 from riverstage.functions.numbers import or_zero
 from riverstage.functions.times import calendar_parts, iso_year, month_label, utc_date, utc_month
 from riverstage.reports.rollups import (
-    daily_levels,
     exact_mean,
     mean_and_peak,
     merged_measures,
@@ -152,11 +151,10 @@ def week_heatmap(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def trend_with_thresholds(facts: DataFrame, stations: DataFrame) -> DataFrame:
+def trend_with_thresholds(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Daily mean and highest level, with the station's threshold lines on every row."""
     return (
-        daily_levels(facts)
-        .join(stations, "station_id")
+        days.join(stations, "station_id")
         .select(
             "code",
             "full_date",

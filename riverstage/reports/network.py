@@ -46,7 +46,7 @@ def alarm_reference_station(stations: DataFrame, links: DataFrame, alarms: DataF
     return stations.select("code").join(nearest, "code", "left")
 
 
-def river_systems(facts: DataFrame, stations: DataFrame, links: DataFrame) -> DataFrame:
+def river_systems(days: DataFrame, stations: DataFrame, links: DataFrame) -> DataFrame:
     """Each station's system of linked stations, and the days with high water anywhere in it."""
     components = connected_components(_edges(links)).withColumnRenamed("node", "code")
     members = materialize(
@@ -55,7 +55,7 @@ def river_systems(facts: DataFrame, stations: DataFrame, links: DataFrame) -> Da
         )
     )
     high_water = (
-        high_days(facts, members)
+        high_days(days, members)
         .groupBy("component")
         .agg(F.count_distinct("full_date").alias("system_days_above"))
     )

@@ -3,6 +3,9 @@
 A report first reduces the facts to one row per station and day or month, and only then joins
 the stations. The reduction happens inside the scan tasks, so a station with a third of all
 readings is no heavier in any shuffle than the others, and no join relies on a broadcast.
+
+A report that takes ``days`` needs no facts at all. Pass it ``daily_levels(facts)``, or the same
+summary as ``riverstage.jobs.daily_summary`` keeps it stored, which spares the scan.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +59,11 @@ def daily_levels(facts: DataFrame) -> DataFrame:
     return summarise(select_series(facts), "station_id", utc_date("measured_at").alias("full_date"))
 
 
+def observed(summary: DataFrame) -> DataFrame:
+    """The summary rows with at least one value."""
+    return summary.where(F.col("max_cm").isNotNull())
+
+
 def exact_mean() -> Column:
     """The mean of a summary row, as a decimal."""
     return exact_ratio("sum_cm", "valued")

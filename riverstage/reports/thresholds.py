@@ -1,7 +1,8 @@
 """How often and how long stations pass their thresholds.
 
 A threshold is passed only by a level strictly beyond it. Official alarms, which count from
-their height on, are in ``riverstage.reports.alarms``.
+their height on, are in ``riverstage.reports.alarms``. ``days`` is a daily summary of the levels,
+as described in ``riverstage.reports.rollups``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,7 @@ from riverstage.functions.times import in_flood_season, utc_date
 from riverstage.operators.joins import join_lookup
 from riverstage.operators.ranking import top_per_group
 from riverstage.operators.sequences import with_run_number
-from riverstage.reports.rollups import (
-    daily_levels,
-    mean_and_peak,
-    merged_measures,
-    select_series,
-    with_values,
-)
+from riverstage.reports.rollups import mean_and_peak, merged_measures, observed, select_series
 
 
 def is_above(threshold: str = WARNING_THRESHOLD) -> Column:
@@ -32,26 +27,25 @@ def count_days(passed: Column, threshold: str) -> Column:
     return F.when(F.count(threshold) > 0, F.count_if(passed))
 
 
-def high_days(facts: DataFrame, stations: DataFrame) -> DataFrame:
+def high_days(days: DataFrame, stations: DataFrame) -> DataFrame:
     """The daily summaries above the warning level, with their station's columns."""
-    return _observed_days(facts, stations).where(is_above())
+    return _observed_days(days, stations).where(is_above())
 
 
-def threshold_days(facts: DataFrame, stations: DataFrame) -> DataFrame:
+def threshold_days(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Days above the warning level per station and UTC year. Years without any are absent."""
     return (
-        high_days(facts, stations)
+        high_days(days, stations)
         .groupBy("station_id", "code", _year(), "name", "river")
         .agg(F.count("*").alias("days_above"))
         .drop("station_id")
     )
 
 
-def yearly_overview(facts: DataFrame, stations: DataFrame) -> DataFrame:
+def yearly_overview(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Level readings, their maximum and the days above the warning level, per station and year."""
     return (
-        daily_levels(facts)
-        .join(stations, "station_id")
+        days.join(stations, "station_id")
         .groupBy("station_id", "code", _year(), "name", "river")
         .agg(*merged_measures(), F.count_if(is_above()).alias("days_above"))
         .select("code", "year", "name", "river", "readings", "max_cm", "days_above")
@@ -66,10 +60,10 @@ def threshold_exceedances(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def breach_rate(facts: DataFrame, stations: DataFrame) -> DataFrame:
+def breach_rate(days: DataFrame, stations: DataFrame) -> DataFrame:
     """The share of a year's observed days above the warning level; null without that level."""
     return (
-        _observed_days(facts, stations)
+        _observed_days(days, stations)
         .groupBy("station_id", "code", _year())
         .agg(F.count("*").alias("days_observed"), _days_above().alias("days_above"))
         .withColumn("breach_rate", F.col("days_above") / F.col("days_observed"))
@@ -78,12 +72,12 @@ def breach_rate(facts: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def top_breaching_stations(
-    facts: DataFrame, stations: DataFrame, overall: int = 10, per_river: int = 3
+    days: DataFrame, stations: DataFrame, overall: int = 10, per_river: int = 3
 ) -> DataFrame:
     """The stations with the most days above the warning level, overall and on each river."""
     by_river = F.col("scope") == "river"
     contenders = (
-        high_days(facts, stations)
+        high_days(days, stations)
         .groupBy("station_id", "code", "name", "river")
         .agg(F.count("*").alias("days_above"))
         .withColumn("scope", each_of(["overall", "river"]))
@@ -98,11 +92,11 @@ def top_breaching_stations(
     )
 
 
-def threshold_matrix(facts: DataFrame, stations: DataFrame) -> DataFrame:
+def threshold_matrix(days: DataFrame, stations: DataFrame) -> DataFrame:
     """For every station, its days below the low threshold and above each high one."""
     below = count_days(F.col("min_cm") < F.col(LOW_THRESHOLD), LOW_THRESHOLD)
     return (
-        stations.join(daily_levels(with_values(facts)), "station_id", "left")
+        stations.join(observed(days), "station_id", "left")
         .groupBy("station_id", "code", "name")
         .agg(
             F.count("full_date").alias("days_observed"),
@@ -113,11 +107,11 @@ def threshold_matrix(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def flood_season_summary(facts: DataFrame, stations: DataFrame) -> DataFrame:
+def flood_season_summary(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Level figures per station and flood season, which is named after the year it ends in."""
     season_year = F.year(F.add_months("full_date", 6)).alias("season_year")
     return (
-        _observed_days(facts, stations)
+        _observed_days(days, stations)
         .where(in_flood_season("full_date"))
         .groupBy("station_id", "code", season_year)
         .agg(
@@ -154,7 +148,7 @@ def flood_episodes(facts: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def threshold_change_impact(
-    facts: DataFrame, stations: DataFrame, proposed: DataFrame
+    days: DataFrame, stations: DataFrame, proposed: DataFrame
 ) -> DataFrame:
     """Yearly days above the warning level before and after loading the ``proposed`` registry."""
     old, new = "old_threshold_cm", "new_threshold_cm"
@@ -164,7 +158,7 @@ def threshold_change_impact(
         .where(~F.col(old).eqNullSafe(F.col(new)))
     )
     return (
-        _observed_days(facts, changed)
+        _observed_days(days, changed)
         .groupBy("station_id", "code", _year(), old, new)
         .agg(
             F.count_if(is_above(old)).alias("days_before"),
@@ -175,8 +169,8 @@ def threshold_change_impact(
     )
 
 
-def _observed_days(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    return daily_levels(with_values(facts)).join(stations, "station_id")
+def _observed_days(days: DataFrame, stations: DataFrame) -> DataFrame:
+    return observed(days).join(stations, "station_id")
 
 
 def _high_readings(facts: DataFrame, stations: DataFrame) -> DataFrame:

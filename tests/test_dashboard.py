@@ -7,6 +7,7 @@ import pytest
 from riverstage.jobs.publish import build_dashboard, export_wide_facts
 from riverstage.reports import charts
 from riverstage.reports.dashboard import dashboard_entries, payload_sizes
+from riverstage.reports.rollups import daily_levels
 from riverstage.sources.commits import CommitLog
 from tests.building import fact, facts, rows, stations
 
@@ -106,7 +107,8 @@ def test_the_discharge_axis_ignores_the_filters(network):
 
 
 def test_a_station_that_never_exceeds_has_no_threshold_line(network):
-    lines = rows(charts.threshold_series(*network))
+    readings, dimension = network
+    lines = rows(charts.threshold_series(daily_levels(readings), dimension))
     assert lines == [("", "Quay", 2023, 1), ("Wend", "Quay", 2023, 1)]
 
 

@@ -12,6 +12,7 @@ from riverstage.jobs.migrate import migrate_fact_key
 from riverstage.jobs.rebuild import rebuild_warehouse
 from riverstage.plans.loading import DAILY_ROLLUP_MERGE_SQL
 from riverstage.reports import alarms, levels, thresholds
+from riverstage.reports.rollups import daily_levels
 from riverstage.reports.warehouse import migration_summary
 from riverstage.sources.schemas import ALARM_LEVELS, POLLED_READINGS, THRESHOLD_REGISTRY
 from riverstage.sources.tables import Tables
@@ -28,7 +29,7 @@ from tests.building import (
     stations,
     table,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_before_committing
 
 # Made-up readings; each one's status says which edge it is on.
@@ -87,11 +88,12 @@ def test_reports_on_the_edge_cases(archive, warehouse):
         ("2024-02", -0.3, -0.2),
     ]
     assert rows(levels.monthly_discharge(*stored), "month", "avg_m3s") == [("2024-01", 2000.0)]
-    assert rows(thresholds.threshold_days(*stored), "year", "days_above") == [(2023, 1), (2024, 1)]
+    days = daily_levels(warehouse.facts()), warehouse.stations()
+    assert rows(thresholds.threshold_days(*days), "year", "days_above") == [(2023, 1), (2024, 1)]
     assert rows(levels.dataset_summary(*stored)) == [(1, 1, 8, "2023-12-31", "2024-02-01")]
     assert rows(levels.station_summary(*stored)) == [("a.b", "a.b", "Wend", 66.8, 101.0, 100.0)]
     yellow = table(ALARM_LEVELS, [("a.b", "yellow", None, 100)])
-    assert rows(alarms.station_overview(*stored, yellow), "days_yellow") == [(3,)]
+    assert rows(alarms.station_overview(*days, yellow), "days_yellow") == [(3,)]
 
 
 def test_no_files_is_no_load(tmp_path, warehouse):
@@ -126,7 +128,12 @@ def test_the_daily_summary_survives_stops_and_repeats(spark, small_data):
     with stopped_before_committing("daily_levels"):
         merge_snapshots(feed.where(~early), warehouse)
     merge_snapshots(feed, warehouse)
-    assert_matches_sql(refresh_daily_summary(warehouse), DAILY_ROLLUP_MERGE_SQL, small_data)
+    summary = refresh_daily_summary(warehouse)
+    assert_matches_sql(summary, DAILY_ROLLUP_MERGE_SQL, small_data)
+    assert_same_rows(
+        thresholds.threshold_matrix(summary, warehouse.stations()),
+        thresholds.threshold_matrix(daily_levels(warehouse.facts()), warehouse.stations()),
+    )
 
 
 def test_the_daily_summary_rewrites_only_touched_days(spark, warehouse):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riverstage.reports import alarms, levels, network, quality, snapshots, thresholds
 from riverstage.reports.documents import document_profile
+from riverstage.reports.rollups import daily_levels
 from riverstage.reports.warehouse import trailing_window
 from riverstage.sources import schemas
 from riverstage.sources.tables import Tables
@@ -35,7 +36,8 @@ def test_alarm_days_and_yearly_change_of_a_whole_river():
     river = stations(*[{"code": code, "river": "Wend"} for code in "ab"])
     readings = facts(fact("2023-01-01", 4), fact("2024-01-01", 10), fact("2024-01-01", 20, 2))
     heights = table(schemas.ALARM_LEVELS, [(code, "yellow", None, 10) for code in "ab"])
-    assert rows(alarms.alarm_days(readings, river, heights, by=["river"])) == [("Wend", 1, None)]
+    at_alarm = alarms.alarm_days(daily_levels(readings), river, heights, by=["river"])
+    assert rows(at_alarm) == [("Wend", 1, None)]
     changes = levels.yoy_avg_delta(readings, river, by=["river"])
     assert rows(changes, "year", "delta_cm") == [(2023, None), (2024, 11)]
 
