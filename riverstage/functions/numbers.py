@@ -20,6 +20,15 @@ def exact_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
     return F.try_divide(as_column(total).cast("decimal(28,3)"), count)
 
 
+def count_distinct_small(number: Column) -> Column:
+    """An aggregate that counts the distinct non-null numbers, which must lie from 0 to 63.
+
+    They are gathered as the bits of one bigint, where ``count_distinct`` shuffles a row for each.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.cast("int"))
+    return or_zero(F.bit_count(F.bit_or(bit)))
+
+
 def has_data(value: ColumnOrName) -> Column:
     """Whether a raw number or text holds data. Spark orders NaN above every number."""
     return as_column(value).try_cast("double") < NO_DATA_FROM

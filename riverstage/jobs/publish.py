@@ -13,6 +13,7 @@ from riverstage.reports.dashboard import (
     LIST_SECTIONS,
     SECTIONS,
     SUMMARY,
+    TOTAL,
     dashboard_entries,
     entry_json,
     number_entries,
@@ -50,7 +51,7 @@ def build_dashboard(
 
     files, lines = Files(warehouse.spark), _payload_lines(entries, built)
     order = ["section_no", "entry_no"]
-    if sizes["total"].size_kb <= single_file_limit_kb:
+    if sizes[TOTAL].size_kb <= single_file_limit_kb:
         folder = new_scratch_folder(warehouse.spark, "payload")
         lines.repartition(1).sortWithinPartitions(*order).select("text").write.text(folder)
         (part,) = files.glob(f"{folder}/part-*")

@@ -7,19 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import DISCHARGE, LEVEL, MEASURED, WARNING_THRESHOLD
-from riverstage.functions.columns import first_match
+from riverstage.functions.columns import each_of, first_match
 from riverstage.functions.documents import compact_json
-from riverstage.functions.numbers import or_zero
-from riverstage.functions.times import month_label, utc_date
+from riverstage.functions.numbers import count_distinct_small
+from riverstage.functions.times import month_label, utc_date, utc_month
+from riverstage.operators.joins import join_lookup
 from riverstage.operators.ranking import with_row_number
 from riverstage.reports.levels import headline_figures
-from riverstage.reports.rollups import exact_mean, merged_measures, summarise
-from riverstage.reports.thresholds import is_above
+from riverstage.reports.rollups import exact_mean, first_and_last_day, measures, merged_measures
 from riverstage.scratch import materialize
 
 # Above these sizes a section, or all of them together, is slow to load in a browser.
 SECTION_LIMIT_KB = 80
 TOTAL_LIMIT_KB = 100
+TOTAL = "total"
 
 
 @dataclass(frozen=True)
@@ -122,33 +123,25 @@ def entry_json() -> Column:
 
 def payload_sizes(entries: DataFrame) -> DataFrame:
     """The size of each list section as compact JSON, and their ``total``, against the limits."""
-    per_section = entries.groupBy("section").agg(
+    listed = entries.sparkSession.range(1).select(
+        each_of(section.name for section in LIST_SECTIONS).alias("section")
+    )
+    measured = entries.groupBy("section").agg(
         F.count("*").alias("entries"), F.sum(F.length(entry_json())).alias("characters")
     )
-
-    def total_of(column: str, section: Section) -> Column:
-        return or_zero(F.sum(F.when(F.col("section") == section.name, F.col(column))))
-
-    def array_length(section: Section) -> Column:
-        brackets_and_commas = F.greatest(total_of("entries", section) + 1, F.lit(2))
-        return total_of("characters", section) + brackets_and_commas
-
-    def size(name: str, sections: tuple[Section, ...], limit_kb: int) -> Column:
-        return F.struct(
-            F.lit(name).alias("section"),
-            sum(total_of("entries", section) for section in sections).alias("entries"),
-            sum(array_length(section) for section in sections).alias("json_chars"),
-            F.lit(limit_kb).alias("limit_kb"),
-        )
-
-    sizes = [size(section.name, (section,), SECTION_LIMIT_KB) for section in LIST_SECTIONS]
-    sizes.append(size("total", LIST_SECTIONS, TOTAL_LIMIT_KB))
+    brackets_and_commas = F.greatest(F.col("entries") + 1, F.lit(2))
+    limit_kb = F.when(F.col("section") == TOTAL, TOTAL_LIMIT_KB).otherwise(SECTION_LIMIT_KB)
     return (
-        per_section.agg(F.array(*sizes).alias("sizes"))
-        .select(F.inline("sizes"))
+        listed.join(measured, "section", "left")
+        .fillna(0)
+        .withColumn("section", F.explode(F.array("section", F.lit(TOTAL))))
+        .groupBy("section")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.sum(F.col("characters") + brackets_and_commas).alias("json_chars"),
+        )
         .withColumn("size_kb", F.col("json_chars") / 1024)
-        .withColumn("too_large", F.col("size_kb") > F.col("limit_kb"))
-        .drop("limit_kb")
+        .withColumn("too_large", F.col("size_kb") > limit_kb)
     )
 
 
@@ -157,16 +150,18 @@ def _station_months(facts: DataFrame, stations: DataFrame) -> DataFrame:
     measured = facts.where(
         F.col("grootheid").isin(LEVEL, DISCHARGE) & (F.col("proces_type") == MEASURED)
     )
-    threshold = F.col(WARNING_THRESHOLD).alias("threshold_cm")
-    month = F.trunc("day", "month").alias("month")
+    limits = stations.select("station_id", WARNING_THRESHOLD)
+    high_day = F.when(F.col("value_cm") > F.col(WARNING_THRESHOLD), F.day(utc_date("measured_at")))
+    labels = stations.select(
+        "station_id", "code", "name", "river", F.col(WARNING_THRESHOLD).alias("threshold_cm")
+    )
     return (
-        summarise(measured, "station_id", "grootheid", utc_date("measured_at").alias("day"))
-        .join(stations, "station_id")
-        .groupBy("station_id", "code", "name", "river", threshold, "grootheid", month)
+        join_lookup(measured, limits, ["station_id"], spread_by=["measured_at"])
+        .groupBy("station_id", "grootheid", utc_month("measured_at").alias("month"))
         .agg(
-            *merged_measures(),
-            F.count_if(is_above()).alias("days_above"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
+            *measures(),
+            count_distinct_small(high_day).alias("days_above"),
+            *first_and_last_day(),
         )
+        .join(labels, "station_id")
     )

@@ -10,7 +10,9 @@ from riverstage.functions.numbers import or_zero
 from riverstage.functions.times import calendar_parts, iso_year, month_label, utc_date, utc_month
 from riverstage.reports.rollups import (
     exact_mean,
+    first_and_last_day,
     mean_and_peak,
+    measures,
     merged_measures,
     reported,
     select_series,
@@ -42,15 +44,7 @@ def station_summary(facts: DataFrame, stations: DataFrame) -> DataFrame:
 
 def dataset_summary(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """One row: how many stations, rivers and level readings there are, and from when to when."""
-    extents = (
-        select_series(facts)
-        .groupBy("station_id")
-        .agg(
-            F.count("*").alias("readings"),
-            utc_date(F.min("measured_at")).alias("first_day"),
-            utc_date(F.max("measured_at")).alias("last_day"),
-        )
-    )
+    extents = select_series(facts).groupBy("station_id").agg(*measures(), *first_and_last_day())
     return headline_figures(extents.join(stations, "station_id"))
 
 

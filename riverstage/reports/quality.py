@@ -13,7 +13,7 @@ from riverstage.domain import (
     Period,
 )
 from riverstage.functions.columns import ColumnOrName
-from riverstage.functions.numbers import or_zero
+from riverstage.functions.numbers import count_distinct_small, or_zero
 from riverstage.functions.times import (
     MICROS_PER_SECOND,
     in_period,
@@ -150,18 +150,14 @@ def active_station_reliability(
 
 
 def quality_profile(facts: DataFrame) -> DataFrame:
-    """Null values, doubtful quality codes and filled ten-minute slots per series and month.
-
-    Filled slots are gathered as bits, so counting the distinct ones needs no row per slot.
-    """
-    slot = time_block("measured_at", SLOT_SECONDS)
-    bit = F.pow(2, F.pmod(slot, F.lit(SLOTS_PER_BITMAP))).cast("bigint")
+    """Null values, doubtful quality codes and filled ten-minute slots per series and month."""
+    slot = F.pmod(time_block("measured_at", SLOT_SECONDS), F.lit(SLOTS_PER_BITMAP))
     counts = {
         "row_count": F.count("*"),
         "null_values": F.count_if(F.col("value_cm").isNull()),
         "flagged": F.count_if(F.col("quality_code") != 0),
         "no_quality": F.count_if(F.col("quality_code").isNull()),
-        "slots_filled": or_zero(F.bit_count(F.bit_or(F.when(F.col("value_cm").isNotNull(), bit)))),
+        "slots_filled": count_distinct_small(F.when(F.col("value_cm").isNotNull(), slot)),
     }
     key = ["station_id", "grootheid", "month"]
     return (

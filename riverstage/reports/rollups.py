@@ -33,18 +33,31 @@ def undoubted(facts: DataFrame) -> DataFrame:
 
 
 def summarise(facts: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """Per group: its ``readings``, the ``valued`` ones, and their sum, minimum and maximum."""
-    return facts.groupBy(*by).agg(
+    """One summary row, with the ``measures``, per group of facts."""
+    return facts.groupBy(*by).agg(*measures())
+
+
+def measures() -> list[Column]:
+    """Aggregates for a group's ``readings``, the ``valued`` ones, and their sum and extremes."""
+    return [
         F.count("*").alias("readings"),
         F.count("value_cm").alias("valued"),
         F.sum("value_cm").alias("sum_cm"),
         F.min("value_cm").alias("min_cm"),
         F.max("value_cm").alias("max_cm"),
-    )
+    ]
+
+
+def first_and_last_day() -> list[Column]:
+    """Aggregates for the UTC dates of a group's earliest and latest fact."""
+    return [
+        utc_date(F.min("measured_at")).alias("first_day"),
+        utc_date(F.max("measured_at")).alias("last_day"),
+    ]
 
 
 def merged_measures() -> list[Column]:
-    """The aggregates that merge rows of ``summarise`` into coarser ones."""
+    """The aggregates that merge summary rows into coarser ones."""
     return [
         F.sum("readings").alias("readings"),
         F.sum("valued").alias("valued"),
