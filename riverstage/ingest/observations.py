@@ -27,6 +27,9 @@ BODY_FIELDS = """
 
 FIRST_ERROR_STATUS = 400
 
+# Stands in for the quantity or datum of a series that names none.
+UNKNOWN_CODE = "?"
+
 # The columns that place a flattened reading in the order of delivery.
 POINT_ORDER = ("request_id", "series_no", "point_no")
 
@@ -160,7 +163,7 @@ def _series(entry: Column) -> Column:
     about = entry["AquoMetadata"]
     return F.struct(
         about["ProcesType"].alias("proces_type"),
-        about["Grootheid"]["Code"].alias("grootheid"),
-        about["Hoedanigheid"]["Code"].alias("hoedanigheid"),
+        F.coalesce(about["Grootheid"]["Code"], F.lit(UNKNOWN_CODE)).alias("grootheid"),
+        F.coalesce(about["Hoedanigheid"]["Code"], F.lit(UNKNOWN_CODE)).alias("hoedanigheid"),
         entry["MetingenLijst"].alias("points"),
     )

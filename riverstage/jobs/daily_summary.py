@@ -9,7 +9,7 @@ from riverstage.scratch import materialize
 from riverstage.sources.commits import UpsertTable
 from riverstage.sources.warehouse import Warehouse
 
-KEY = ("station_id", "full_date")
+KEY = ("full_date", "station_id")
 
 # ``new_readings`` counts those merged in after the summary was first written.
 SCHEMA = """
@@ -47,8 +47,10 @@ def merge_snapshots(polled: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _touched_days(stored: DataFrame, additions: DataFrame) -> DataFrame:
     additions = materialize(additions.withColumn("new_readings", F.col("readings")))
+    first_day = additions.agg(F.min("full_date")).first()[0]
     return (
-        stored.join(additions, list(KEY), "left_semi")
+        stored.where(F.col("full_date") >= F.lit(first_day))
+        .join(additions, list(KEY), "left_semi")
         .unionByName(additions)
         .groupBy(*KEY)
         .agg(*merged_measures(), F.sum("new_readings").alias("new_readings"))

@@ -47,9 +47,13 @@ def join_lookup(
 
 def lookup_join_for(largest: DataFrame) -> LookupJoin:
     """Choose the join of ``join_lookup`` once, for all lookups no larger than this table."""
-    if fits_broadcast(largest):
-        return lambda rows, lookup, key, _, how: rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join
+    return _broadcast_join if fits_broadcast(largest) else salted_join
+
+
+def _broadcast_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], _spread_by: Sequence[str], how: str
+) -> DataFrame:
+    return rows.join(F.broadcast(lookup), list(key), how)
 
 
 def salted_join(

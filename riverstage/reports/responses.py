@@ -36,11 +36,7 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
 
     A response that failed or has no series gives one row with ``series_no`` -1.
     """
-
-    def label(field: str, if_absent: str) -> Column:
-        value = F.coalesce(F.col("one")[field], F.lit(if_absent))
-        return F.when(F.col("position").isNotNull(), value).alias(field)
-
+    stated_type = F.coalesce("one.proces_type", F.lit("(field not present)"))
     totals = {"series_total": F.size("series").cast("bigint"), "points_total": count_points()}
     return (
         decode_responses(responses, read_points=False)
@@ -51,9 +47,9 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
             F.coalesce("position", F.lit(-1)).alias("series_no"),
             "station_code",
             F.col("failure").isNotNull().alias("failed"),
-            label("proces_type", "(field not present)"),
-            label("grootheid", "?"),
-            label("hoedanigheid", "?"),
+            F.when(F.col("position").isNotNull(), stated_type).alias("proces_type"),
+            "one.grootheid",
+            "one.hoedanigheid",
             or_zero(F.array_size("one.points")).cast("bigint").alias("points"),
             *totals,
         )
@@ -149,7 +145,7 @@ def poll_count_anomalies(responses: DataFrame, tolerance: float = 0.25) -> DataF
         return series["proces_type"] == FORECAST
 
     def other_datum(series: Column) -> Column:
-        return ~series["hoedanigheid"].eqNullSafe(LEVEL_DATUM)
+        return series["hoedanigheid"] != LEVEL_DATUM
 
     key = ["period_end", "station_code"]
     explanation = {

@@ -166,7 +166,8 @@ class UpsertTable:
 
     Every change set has a version, such as a micro-batch id, and is applied once however often
     it is offered. After ``compact_after`` change sets the whole table is written anew, so
-    reading never has more than that many to merge. Key columns must not be null.
+    reading never has more than that many to merge. Files are sorted by the key, so a filter on its
+    first column skips most of them. Key columns must not be null.
     """
 
     def __init__(
@@ -207,7 +208,7 @@ class UpsertTable:
         if compact:
             stored = self.read().withColumn("retracted", F.lit(False))
             changes = self._merged(stored, changes).where(~F.col("retracted"))
-        versioned = changes.withColumn("version", F.lit(version))
+        versioned = changes.withColumn("version", F.lit(version)).sortWithinPartitions(*self.key)
         self._log.commit(versioned, replace=compact, number=version)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

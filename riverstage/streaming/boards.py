@@ -24,7 +24,7 @@ def stream_daily_exceedance(
 
     A day shows from its first reading on and is updated by late ones.
     """
-    key = ["station_code", "full_date"]
+    key = ["full_date", "station_code"]
     days = UpsertTable(feed.sparkSession, f"{folder}/days", DAILY_SCHEMA, key)
     threshold = F.col(WARNING_THRESHOLD)
     above = F.coalesce(F.col("max_cm") > threshold, F.lit(False))
