@@ -29,6 +29,7 @@ from riverstage.reports import responses as response_reports
 from riverstage.session import build_session
 from riverstage.sources import schemas
 from riverstage.sources.catalogues import read_location_pages, read_series_catalogue
+from riverstage.sources.csv_files import read_snapshots
 from riverstage.sources.registries import read_station_registry, read_threshold_registry
 from riverstage.sources.warehouse import Warehouse
 from riverstage.streaming import boards, crossings, dedup, forecasts, ingest, spells
@@ -81,7 +82,7 @@ OPTIONS = {
     "quantities": {"nargs": "+", "help": "quantity codes, such as WATHTE Q"},
     "registry": {"help": "station registry: YAML or JSON file, folder of them or .parquet"},
     "responses": {"help": "landing folder of responses"},
-    "snapshots": {"help": "Parquet table of polled readings"},
+    "snapshots": {"help": "folder of CSV snapshots, or .parquet of polled readings"},
     "terms": {"nargs": "+", "help": "place names to look for, in lower case"},
     "thresholds": {"help": "threshold registry: YAML or JSON file, folder of them or .parquet"},
     "timeout": {"type": float, "default": fetch.Pacing.timeout_seconds, "help": "seconds to wait"},
@@ -187,6 +188,12 @@ def weekly_snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     return backfill.weekly_snapshot(_responses(spark, args), registry, args.output, _now(args))
 
 
+@command("snapshots", "output")
+def publish_sample(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the first rows of each snapshot as a CSV sample."""
+    return publish.publish_snapshot_sample(read_snapshots(spark, args.snapshots), args.output)
+
+
 @command("registry", "warehouse")
 def seed_stations(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the registry's new stations."""
@@ -225,7 +232,7 @@ def load_measurements(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("snapshots", "warehouse")
 def load_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load polled readings, and count the rows stored afterwards."""
-    polled = schemas.read_parquet(spark, args.snapshots, schemas.POLLED_READINGS)
+    polled = read_snapshots(spark, args.snapshots)
     return load.load_snapshots(polled, Warehouse(spark, args.warehouse)).stored_counts()
 
 

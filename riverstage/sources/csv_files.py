@@ -1,18 +1,19 @@
-"""CSV output, and the reader for folders of archive files.
+"""Write and read the CSV files: archives, snapshots and reports.
 
 Spark writes a file as a folder of parts. Every part starts with the header, and the parts are in
 order when sorted by name. Each run writes one commit (see ``riverstage.sources.commits``), and
 a file in it replaces the file of that name in all earlier commits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverstage.functions.columns import ColumnOrName
+from riverstage.functions.columns import ColumnOrName, computed_once
+from riverstage.functions.times import day_start, shifted
 from riverstage.ingest.archive import COMMON_SUFFIX, CSV_COLUMNS
 from riverstage.operators.joins import join_lookup
 from riverstage.scratch import materialize
@@ -31,6 +32,9 @@ WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# The row ids of a snapshot start at its day number times this.
+ROW_IDS_PER_SNAPSHOT = 10**13
+
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -96,11 +100,42 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every archive file in a folder.
 
     Plain files and files written by ``write_readings`` may lie side by side; a written one
-    replaces the plain one of its name. Files are read in splits, and a line's number follows from
-    its place in the split and the sizes of the splits before it, so lines are never sorted.
+    replaces the plain one of its name.
     """
     plain = {basename(path): path for path in Files(spark).glob(f"{folder}/*{COMMON_SUFFIX}")}
-    paths = [without_wildcards(path) for path in (plain | current_files(spark, folder)).values()]
+    return _numbered_lines(spark, plain | current_files(spark, folder))
+
+
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Polled readings from Parquet, or from a folder of dated CSV snapshots.
+
+    A CSV snapshot only knows its date, so it counts as polled in the last second of that day.
+    """
+    if path.endswith(".parquet"):
+        return schemas.read_parquet(spark, path, schemas.POLLED_READINGS)
+    cells = ", ".join(f"{raw} STRING" for raw in CSV_COLUMNS.values())
+    record = computed_once(F.from_csv("line_text", cells, {"escape": '"'}))
+    day = F.to_date("file_name")
+    readings = (
+        _numbered_lines(spark, current_files(spark, path))
+        .where(F.col("line_no") > 1)
+        .withColumn("record", record)
+        .select(
+            (F.unix_date(day) * ROW_IDS_PER_SNAPSHOT + F.col("line_no")).alias("row_id"),
+            shifted(day_start(F.date_add(day, 1)), -1).alias("polled_at"),
+            "record.*",
+        )
+    )
+    return schemas.conform(readings, schemas.POLLED_READINGS)
+
+
+def _numbered_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """The lines of the files, numbered from 1 in each, with only the first part's header.
+
+    Files are read in splits, and a line's number follows from its place in the split and the
+    sizes of the splits before it, so lines are never sorted.
+    """
+    paths = [without_wildcards(path) for path in files.values()]
     if not paths:
         return schemas.empty_table(spark, schemas.ARCHIVE_LINES)
     # By default Spark starts a task per file to list them, which takes longer than the listing.
@@ -142,11 +177,11 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
 
 
 def _file_name(url: Column) -> Column:
-    """The archive file that a path belongs to: its ``file_name=`` folder, or else itself."""
+    """The file that a path belongs to: the ``COLUMN=NAME`` folder of a part, or else itself."""
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     path = unescaped(url)
-    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
+    folder = F.regexp_extract(path, r"/commit=[^/]+/\w+=([^/]+)/[^/]+\z", 1)
     return F.when(folder != "", unescaped(folder)).otherwise(F.substring_index(path, "/", -1))

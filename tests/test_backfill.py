@@ -17,7 +17,12 @@ from riverstage.jobs.backfill import (
 from riverstage.jobs.discover import discover_quantities
 from riverstage.jobs.publish import publish_snapshot_sample
 from riverstage.reports.responses import coverage_report
-from riverstage.sources.csv_files import current_files, current_report, read_archive_lines
+from riverstage.sources.csv_files import (
+    current_files,
+    current_report,
+    read_archive_lines,
+    read_snapshots,
+)
 from riverstage.sources.schemas import POLLED_READINGS
 from tests.awkward_data import HEADER
 from tests.building import polled, registry, response, responses, rows, series, table
@@ -149,6 +154,19 @@ def test_the_latest_poll_so_far_replaces_only_its_dates_snapshot(tmp_path, caplo
     assert snapshots_after(15, 23) == [["1.0"], []]
 
 
+def test_snapshots_read_back_as_polled_readings_in_delivery_order(spark, tmp_path):
+    landed = responses(poll("a", "2026-04-15 06:00", 999999999, None), poll("a", "2026-04-14", 0.5))
+    weekly_snapshot(landed, registry("a"), str(tmp_path))
+    feed = rows(read_snapshots(spark, f"{tmp_path}/snapshots"))
+    reading = ("a", "2026-04-10T00:00:00.000Z")
+    labels = ("WATHTE", "meting", "NAP", "00", "checked")
+    assert [row[1:] for row in feed] == [
+        ("2026-04-14 23:59:59", *reading, 0.5, *labels),
+        ("2026-04-15 23:59:59", *reading, 999999999, *labels),
+        ("2026-04-15 23:59:59", *reading, None, *labels),
+    ]
+
+
 def test_publishing_stations_are_listed_in_registry_order(tmp_path):
     probes = [
         response(code, series(("2026-04-10", None)), run_kind="probe", grootheid="Q")

@@ -67,7 +67,7 @@ def test_the_whole_chain_in_one_command(run, warehouse):
     assert rows(warehouse.stations(), "lat", "lon") == [(51, 5)]
 
 
-def test_from_polls_to_live_results(run):
+def test_from_polls_to_live_results(run, tmp_path):
     run("seed-stations", "registry warehouse")
     run("load-thresholds", "thresholds warehouse")
     for kind in ("poll", "probe"):
@@ -76,6 +76,9 @@ def test_from_polls_to_live_results(run):
     assert run("inspect-responses --codes a --order-by points", "responses").count() == 6
     snapshot = run("weekly-snapshot --as-of 2026-03-03T12:00", "responses registry output")
     assert rows(snapshot, "row_count") == [(2,)]
+    snapshots = f"--snapshots {tmp_path}/output/snapshots"
+    assert run(f"publish-sample {snapshots}", "output").count() == 2
+    assert ("station", "a", 2) in rows(run(f"load-snapshots {snapshots}", "warehouse"))
     events = run("stream --job threshold-crossings", "responses warehouse output")
     assert rows(events, "measured_at", "direction") == [("2026-03-02 00:00", "down")]
     assert run("stream --job dedup", "responses warehouse output").count() == 2
