@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.operators.dedup import first_per_key
-from riverstage.operators.joins import LookupJoin, lookup_join_for
+from riverstage.operators.joins import LookupJoin, join_lookup, lookup_join_for
 from riverstage.scratch import scratch_table
 
 # How many times larger than the edge table the table of multi-edge jumps may become.
@@ -83,12 +83,10 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
     """The rows of ``second``, started earlier: from each origin of ``first`` that leads there."""
-    return (
-        first.select("origin", F.col("target").alias("via"))
-        .join(second.withColumnRenamed("origin", "via"), "via")
-        .where(F.col("origin") != F.col("target"))
-        .drop("via")
-    )
+    arriving = first.select("origin", F.col("target").alias("via"))
+    leaving = second.withColumnRenamed("origin", "via")
+    joined = join_lookup(arriving, leaving, ["via"], spread_by=["origin"])
+    return joined.where(F.col("origin") != F.col("target")).drop("via")
 
 
 def _continuations(first: DataFrame, second: DataFrame) -> float:

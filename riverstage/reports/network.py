@@ -79,7 +79,8 @@ def nearby_stations(stations: DataFrame, radius_km: float = 5.0) -> DataFrame:
     placed = stations.dropna(subset=["lat", "lon"]).select(
         "code", "river", F.col("lat").cast("double"), F.col("lon").cast("double")
     )
-    position = dict(zip("xyz", cartesian_km(F.col("lat"), F.col("lon")), strict=True))
+    axes = ["x", "y", "z"]
+    position = cartesian_km(F.col("lat"), F.col("lon"))
 
     def cube(km: Column) -> Column:
         return F.floor(km / (2 * radius_km))
@@ -87,13 +88,11 @@ def nearby_stations(stations: DataFrame, radius_km: float = 5.0) -> DataFrame:
     def cubes_in_reach(km: Column) -> Column:
         return F.explode(F.sequence(cube(km - radius_km), cube(km + radius_km)))
 
-    visits, homes = (
-        placed.select(F.struct("*").alias(name), *[to(km).alias(n) for n, km in position.items()])
-        for name, to in (("a", cubes_in_reach), ("b", cube))
-    )
+    visits = placed.select(F.struct("*"), *map(cubes_in_reach, position)).toDF("a", *axes)
+    homes = placed.select(F.struct("*"), *map(cube, position)).toDF("b", *axes)
     a, b = F.col("a"), F.col("b")
     return (
-        salted_join(visits, homes, list(position), ["a"], total_shares=VISITOR_SHARES)
+        salted_join(visits, homes, axes, spread_by=["a"], total_shares=VISITOR_SHARES)
         .where(a["code"] < b["code"])
         .select(
             a["code"].alias("code_a"),

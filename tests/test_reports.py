@@ -98,6 +98,12 @@ def test_neighbours_are_found_over_the_pole_and_the_date_line():
     assert rows(network.nearby_stations(placed), "code_a", "code_b") == [("e", "w"), ("n1", "n2")]
 
 
+def test_every_pair_in_a_crowd_is_found_once():
+    crowd = [{"code": f"s{n}", "lat": 52 + n % 3 / 100, "lon": 5} for n in range(250)]
+    pairs = rows(network.nearby_stations(stations(*crowd)), "code_a", "code_b")
+    assert len(pairs) == len(set(pairs)) == 250 * 249 // 2
+
+
 def test_document_profiles_equal_those_of_a_json_library(spark, medium_data):
     # The odd documents are made up for this test.
     odd = [
