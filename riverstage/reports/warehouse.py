@@ -13,7 +13,6 @@ from riverstage.ingest.archive import LINE_ORDER, archive_files_only, parse_arch
 from riverstage.ingest.calendar import join_calendar
 from riverstage.ingest.cleaning import REJECTION_REASONS, screen_readings, stored_keys_near
 from riverstage.operators.joins import join_lookup
-from riverstage.operators.merge import absent_from
 from riverstage.scratch import materialize
 
 
@@ -84,31 +83,31 @@ def load_audit(
     screened = screen_readings(parse_archive(lines), stations, calendar, LINE_ORDER)
     copies = materialize(screened.groupBy("file_name", "reason", *FACT_KEY).count())
     loadable = copies.where(F.col("reason").isNull())
-    stored = stored_keys_near(loadable, facts)
-    firsts = loadable.groupBy(*FACT_KEY).agg(F.min("file_name").alias("file_name"))
-
-    def tally(rows: DataFrame, outcome: Column, count: Column) -> DataFrame:
-        return rows.select("file_name", outcome.alias("outcome"), count.alias("count"))
-
-    def lines_with(*outcomes: str) -> Column:
-        return F.sum(F.when(F.col("outcome").isin(*outcomes), F.col("count")).otherwise(0))
-
-    known = loadable.join(stored, list(FACT_KEY), "left_semi")
-    tallies = [
-        tally(archive_files_only(lines), F.lit("listed"), F.lit(0)),
-        tally(copies, F.coalesce("reason", F.lit("loadable")), F.col("count")),
-        tally(known, F.lit("already_stored"), F.col("count")),
-        tally(absent_from(firsts, stored, FACT_KEY), F.lit("inserted"), F.lit(1)),
-    ]
+    stored = stored_keys_near(loadable, facts).distinct().withColumn("is_stored", F.lit(True))
+    # A key has one row per file here, and a station has at most one file per quantity.
+    in_first_file = F.col("file_name") == F.min("file_name").over(Window.partitionBy(*FACT_KEY))
+    is_new = F.col("is_stored").isNull()
+    inserted = (is_new & in_first_file).cast("bigint")
+    loaded = (
+        loadable.join(stored, list(FACT_KEY), "left")
+        .withColumn("inserted", inserted)
+        .withColumn("already_stored", F.when(~is_new, F.col("count")))
+        .withColumn("repeated", F.when(is_new, F.col("count") - F.col("inserted")))
+    )
+    rejected = copies.where(F.col("reason").isNotNull()).withColumns(
+        {name: F.when(F.col("reason") == name, F.col("count")) for name in REJECTION_REASONS}
+    )
+    outcomes = (*REJECTION_REASONS, "already_stored", "repeated", "inserted")
     return (
-        reduce(DataFrame.unionByName, tallies)
+        archive_files_only(lines)
+        .select("file_name")
+        .unionByName(loaded, allowMissingColumns=True)
+        .unionByName(rejected, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             station_of_file().alias("station_code"),
-            lines_with("loadable", *REJECTION_REASONS).alias("data_lines"),
-            *[lines_with(name).alias(name) for name in (*REJECTION_REASONS, "already_stored")],
-            (lines_with("loadable") - lines_with("already_stored", "inserted")).alias("repeated"),
-            lines_with("inserted").alias("inserted"),
+            or_zero(F.sum("count")).alias("data_lines"),
+            *[or_zero(F.sum(name)).alias(name) for name in outcomes],
         )
     )
 
@@ -119,22 +118,18 @@ def migration_summary(migrated: DataFrame, added: DataFrame) -> DataFrame:
     ``migrated`` came from the level-only table and ``added`` arrived since. ``shared_old_key``
     counts the facts that would have collided with another quantity under the old key.
     """
-    old_key = [name for name in FACT_KEY if name != "grootheid"]
-    facts = migrated.withColumn("old", F.lit(True)).unionByName(
-        added.withColumn("old", F.lit(False))
-    )
-    # After this aggregate, the window below sees one row per quantity.
-    per_key = facts.groupBy(*FACT_KEY).agg(
-        F.count("*").alias("row_count"),
-        F.count_if("old").alias("backfilled"),
-        F.sum("value_cm").alias("value_sum"),
-    )
-    is_shared = F.count("*").over(Window.partitionBy(*old_key)) > 1
+    # The fact key is unique, so this window holds one row per quantity.
+    old_key = Window.partitionBy(*[name for name in FACT_KEY if name != "grootheid"])
+    is_shared = F.min("grootheid").over(old_key) != F.max("grootheid").over(old_key)
     return (
-        per_key.withColumn("shared_old_key", F.when(is_shared, F.col("row_count")).otherwise(0))
+        migrated.withColumn("is_migrated", F.lit(True))
+        .unionByName(added, allowMissingColumns=True)
+        .withColumn("is_shared", is_shared)
         .groupBy("station_id", "grootheid")
         .agg(
-            *[F.sum(name).alias(name) for name in ("row_count", "backfilled", "shared_old_key")],
-            F.sum("value_sum").cast("decimal(28,3)").alias("value_sum"),
+            F.count("*").alias("row_count"),
+            F.count_if("is_migrated").alias("backfilled"),
+            F.count_if("is_shared").alias("shared_old_key"),
+            F.sum("value_cm").alias("value_sum"),
         )
     )
