@@ -59,6 +59,7 @@ def moment(text: str) -> datetime:
 
 
 def period(text: str) -> domain.Period:
+    """Two ISO 8601 dates from the command line, separated by a slash."""
     first_day, last_day = text.split("/")
     return domain.Period(date.fromisoformat(first_day), date.fromisoformat(last_day))
 
@@ -75,12 +76,13 @@ OPTIONS = {
     "kind": {"choices": [domain.BACKFILL, domain.POLL, domain.PROBE]},
     "legacy": {"help": "Parquet fact table to migrate"},
     "locations": {"help": "location catalogue: JSON file, folder of them or .parquet"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "output": {"help": "folder to write into"},
     "pause": {"type": float, "default": fetch.Pacing.pause_seconds, "help": "seconds per request"},
     "period": {"type": period, "metavar": "FIRST/LAST", "help": "such as 2023-01-01/2026-03-31"},
     "quantities": {"nargs": "+", "help": "quantity codes, such as WATHTE Q"},
     "registry": {"help": "station registry: YAML or JSON file, folder of them or .parquet"},
+    "resend-failed": {"action": "store_true", "help": "also send requests that failed earlier"},
     "responses": {"help": "landing folder of responses"},
     "snapshots": {"help": "folder of CSV snapshots, or .parquet of polled readings"},
     "terms": {"nargs": "+", "help": "place names to look for, in lower case"},
@@ -89,6 +91,7 @@ OPTIONS = {
     "url": {"help": "address of the observation service"},
     "warehouse": {"help": "warehouse folder"},
 }
+PACING_OPTIONS = ("connections", "pause", "timeout")
 
 COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = []
 
@@ -130,7 +133,7 @@ def validate_registry(spark: SparkSession, args: Namespace) -> DataFrame:
     "registry",
     "url",
     "responses",
-    optional=["codes", "quantities", "period", "as-of", "connections", "pause", "timeout"],
+    optional=["codes", "quantities", "period", "as-of", "resend-failed", *PACING_OPTIONS],
 )
 def fetch_responses(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send a backfill, poll or probe to the service and land the answers."""
@@ -144,7 +147,10 @@ def fetch_responses(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         requests = plan_recent(stations, _now(args), quantities, run_kind=args.kind)
     pacing = fetch.Pacing(args.connections, args.pause, args.timeout)
-    landed = fetch.fetch_responses(requests, fetch.http_transport(args.url), args.responses, pacing)
+    transport = fetch.http_transport(args.url)
+    landed = fetch.fetch_responses(
+        requests, transport, args.responses, pacing, resend_failed=args.resend_failed
+    )
     return response_reports.fetch_outcomes(landed).groupBy("outcome").count()
 
 
@@ -297,6 +303,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all ``COMMANDS``; the chosen one ends up in ``run``."""
     parser = argparse.ArgumentParser(prog="riverstage", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, required, optional in COMMANDS:
@@ -308,12 +315,17 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.add_argument("--save", help="write the whole result to this new Parquet folder")
         subcommand.add_argument("--show", type=int, default=20, help="rows to print without --save")
         subcommand.set_defaults(run=function)
+    listing = subcommands.add_parser("list-queries", help="Say what each ready-made query gives.")
+    listing.set_defaults(run=None)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
     args = build_parser().parse_args(arguments)
+    if args.run is None:
+        print("".join(f"{name}: {one.__doc__}\n" for name, one in all_queries().items()), end="")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riverstage").setLevel(logging.INFO)
     try:

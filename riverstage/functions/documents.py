@@ -33,5 +33,5 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
 
 def compact_json(*fields: ColumnOrName) -> Column:
-    """The fields as one JSON object without white space. Null fields are kept."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    """The fields as one JSON object without white space. Nulls are kept, and times are in UTC."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})

@@ -55,6 +55,7 @@ def time_block(instant: ColumnOrName, seconds: int) -> Column:
 
 
 def utc_date(instant: ColumnOrName) -> Column:
+    """The instant's date in UTC. ``to_date`` would use the session's time zone."""
     return F.date_from_unix_date(time_block(instant, SECONDS_PER_DAY).cast("int"))
 
 
@@ -104,6 +105,7 @@ def date_key(day: ColumnOrName) -> Column:
 
 
 def month_label(day: ColumnOrName) -> Column:
+    """A date's month as ``YYYY-MM``."""
     return F.date_format(day, "yyyy-MM")
 
 
@@ -118,6 +120,7 @@ def iso_year(day: ColumnOrName) -> Column:
 
 
 def season(day: ColumnOrName) -> Column:
+    """The name of the date's meteorological season."""
     return first_match((F.month(day).isin(*months), name) for name, months in SEASONS.items())
 
 
@@ -127,4 +130,5 @@ def calendar_parts(day: ColumnOrName) -> dict[str, Column]:
 
 
 def in_flood_season(day: ColumnOrName) -> Column:
+    """Whether the date lies in November to March."""
     return F.month(day).isin(*FLOOD_SEASON_MONTHS)

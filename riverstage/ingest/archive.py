@@ -44,6 +44,7 @@ def station_of_file() -> Column:
 
 
 def archive_files_only(lines: DataFrame) -> DataFrame:
+    """Leave out backups and other files whose name does not end like an archive's."""
     return lines.where(F.col("file_name").endswith(COMMON_SUFFIX))
 
 

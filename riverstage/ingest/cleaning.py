@@ -80,20 +80,24 @@ def stored_keys_near(readings: DataFrame, facts: DataFrame) -> DataFrame:
     """The stored keys that ``readings`` could collide with.
 
     A load is usually tiny beside the warehouse, and shuffling every stored key would dominate
-    it. So the scan is limited to the load's period and, if the list is small enough to
-    broadcast, to the station-days that the load touches.
+    it. So the scan is limited to the load's period, and further to the station-days that the load
+    touches or else to its stations, whichever list is small enough to broadcast.
     """
     day = utc_date("measured_at").alias("_day")
     touched = scratch_table(readings.select("station_id", day).distinct())
-    count, first_day, last_day = touched.agg(F.count("*"), F.min("_day"), F.max("_day")).first()
+    station_days, stations, first_day, last_day = touched.agg(
+        F.count("*"), F.count_distinct("station_id"), F.min("_day"), F.max("_day")
+    ).first()
     keys = facts.select(*FACT_KEY)
-    if count == 0:
+    if station_days == 0:
         return keys.where(F.lit(False))
+
     keys = keys.where(in_period("measured_at", Period(first_day, last_day)))
-    if count * STATION_DAY_BYTES > broadcast_limit(readings.sparkSession):
-        return keys
-    nearby = keys.select("*", day).join(F.broadcast(touched), ["station_id", "_day"], "left_semi")
-    return nearby.drop("_day")
+    for columns, count in ((["station_id", "_day"], station_days), (["station_id"], stations)):
+        if count * STATION_DAY_BYTES <= broadcast_limit(readings.sparkSession):
+            wanted = F.broadcast(touched.select(*columns).distinct())
+            return keys.select("*", day).join(wanted, columns, "left_semi").drop("_day")
+    return keys
 
 
 def new_facts(readings: DataFrame, facts: DataFrame, order: Sequence[str]) -> DataFrame:

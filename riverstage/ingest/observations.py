@@ -35,6 +35,7 @@ POINT_ORDER = ("request_id", "series_no", "point_no")
 
 
 def select_responses(responses: DataFrame, run_kind: str, *quantities: str) -> DataFrame:
+    """The responses to one kind of run, for the given quantities."""
     return responses.where((F.col("run_kind") == run_kind) & F.col("grootheid").isin(*quantities))
 
 

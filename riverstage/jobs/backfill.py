@@ -37,6 +37,7 @@ logger = logging.getLogger(__name__)
 
 
 def archive_folder(output: str) -> str:
+    """Where the archives of an output folder are, to hand to the loader."""
     return f"{output}/archive"
 
 

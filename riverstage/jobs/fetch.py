@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverstage.ingest.observations import decode_responses, latest_attempts
 from riverstage.ingest.requests import REQUEST_KEY
 from riverstage.operators.merge import absent_from
 from riverstage.operators.ranking import with_row_number
@@ -69,16 +70,24 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def fetch_responses(
-    requests: DataFrame, transport: Transport, landing: str, pacing: Pacing | None = None
+    requests: DataFrame,
+    transport: Transport,
+    landing: str,
+    pacing: Pacing | None = None,
+    *,
+    resend_failed: bool = False,
 ) -> DataFrame:
     """Send the requests that have no landed answer yet, and return the answers to all of them.
 
-    A failure is landed like any other answer, so it stops nothing and is not tried again.
+    A failure is landed like any other answer, so it stops nothing and is not tried again. A later
+    run with ``resend_failed``, such as after an outage, lands a new attempt beside the old one.
     Requests only read, so it is harmless if Spark repeats the task of a lost executor.
     """
     spark, pacing = requests.sparkSession, pacing or Pacing()
     landed = read_landed(spark, landing)
     last_id = landed.agg(F.max("request_id")).first()[0] or 0
+    if resend_failed:
+        landed = decode_responses(landed, read_points=False).where(F.col("failure").isNull())
     numbered = with_row_number(absent_from(requests, landed, REQUEST_KEY), "place", REQUEST_KEY)
     pending = scratch_table(numbered.withColumn("request_id", last_id + F.col("place")))
     total = pending.count()
@@ -88,12 +97,13 @@ def fetch_responses(
             pending.where(F.col("place").between(sent + 1, through))
             .drop("place")
             .repartition(pacing.connections, "request_id")
-            .mapInArrow(_sender(transport, pacing), schemas.RESPONSES)
+            .mapInArrow(_sender(transport, pacing), f"request_body STRING, {schemas.RESPONSES}")
         )
         # Appending to one folder would also publish the task files that a killed run left in it.
         answers.write.parquet(f"{landing}/wave={uuid.uuid4()}")
         logger.info("landed %d of %d answers", through, total)
-    return read_landed(spark, landing).join(requests, list(REQUEST_KEY), "left_semi")
+    answered = latest_attempts(read_landed(spark, landing), REQUEST_KEY)
+    return answered.join(requests, list(REQUEST_KEY), "left_semi")
 
 
 def _sender(transport: Transport, pacing: Pacing) -> Callable:
@@ -119,7 +129,7 @@ def _sender(transport: Transport, pacing: Pacing) -> Callable:
                 requests = batch.slice(start, ANSWERS_PER_BATCH)
                 answered = [ask(request) for request in requests.to_pylist()]
                 answers = pa.RecordBatch.from_pylist(answered, answer_fields)
-                asked = requests.select(["request_id", *REQUEST_KEY])
+                asked = requests.select(["request_body", "request_id", *REQUEST_KEY])
                 yield pa.record_batch(
                     asked.columns + answers.columns, asked.column_names + answers.column_names
                 )

@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from riverstage.functions.documents import compact_json
+
 logger = logging.getLogger(__name__)
 
 EXAMPLES = 10
@@ -15,9 +17,9 @@ class CheckFailed(RuntimeError):
 
 def warn_about(findings: DataFrame, what: str) -> int:
     """Log how many ``findings`` there are, with a few examples, and return that number."""
-    examples = findings.take(EXAMPLES)
+    examples = findings.select(compact_json("*")).take(EXAMPLES)
     count = len(examples) if len(examples) < EXAMPLES else findings.count()
     if count:
-        shown = "".join(f"\n  {example.asDict()}" for example in examples)
+        shown = "".join(f"\n  {example}" for (example,) in examples)
         logger.warning("%d %s, such as:%s", count, what, shown)
     return count

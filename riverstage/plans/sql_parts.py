@@ -2,6 +2,7 @@
 
 
 def utc(timestamp: str) -> str:
+    """An instant as a naive UTC timestamp."""
     return f"make_timestamp(epoch_us({timestamp}))"
 
 
@@ -24,6 +25,7 @@ def mean(value: str = "value_cm") -> str:
 
 
 def season(day: str) -> str:
+    """The name of a date's season."""
     return f"['winter', 'spring', 'summer', 'autumn'][month({day}) % 12 // 3 + 1]"
 
 
@@ -34,6 +36,7 @@ def json_object(structure: str) -> str:
 
 
 def calendar(last_day: str = "2026-12-31") -> str:
+    """``calendar``: the calendar dimension from 2023 through ``last_day``."""
     return f"""calendar AS (
     SELECT strftime(d, '%Y%m%d')::INT AS date_id, d::DATE AS full_date, year(d)::INT AS year,
            month(d)::INT AS month, week(d)::INT AS week, isodow(d)::INT AS day_of_week,

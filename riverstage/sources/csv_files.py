@@ -51,6 +51,7 @@ def current_report(spark: SparkSession, location: str) -> str:
 
 
 def read_report(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows of the report at ``location`` as it is now."""
     folder = current_report(spark, location)
     return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True)
 

@@ -40,6 +40,7 @@ def feed_from_responses(responses: DataFrame) -> DataFrame:
 
 
 def is_timely() -> Column:
+    """Whether a row has a valid instant that lies shortly before its poll. Never null."""
     poll = F.col("polled_at")
     in_window = F.col("measured_at").between(shifted(poll, -TIMELY_SECONDS), poll)
     return F.coalesce(in_window, F.lit(False))

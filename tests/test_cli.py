@@ -7,6 +7,7 @@ import pytest
 
 from riverstage import cli
 from riverstage.jobs import fetch
+from riverstage.plans.listing import all_queries
 from riverstage.sources.schemas import ALARM_LEVELS
 from tests.building import body, fact, facts, rows, series, table
 
@@ -90,6 +91,13 @@ def test_migration(run, tmp_path):
     assert rows(run("migrate-fact-key", "legacy warehouse")) == [("WATHTE", 1)]
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert cli.main(["list-queries"]) == 0
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == all_queries().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 def test_a_failed_check_is_the_exit_status(run, tmp_path):
     (tmp_path / "locations").write_text("{}")
     options = [f"--{name}={tmp_path / name}" for name in ("locations", "registry", "warehouse")]

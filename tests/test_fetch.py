@@ -12,6 +12,8 @@ from riverstage.domain import Period
 from riverstage.ingest.requests import plan_backfill, plan_recent
 from riverstage.jobs.fetch import Pacing, fetch_responses, http_transport, read_landed
 from riverstage.reports.responses import fetch_outcomes
+from riverstage.sources.schemas import RESPONSES
+from riverstage.streaming.running import read_stream, start
 from tests.building import registry, rows
 
 ONE_YEAR = Period(date(2024, 1, 1), date(2024, 12, 31))
@@ -58,7 +60,7 @@ def test_a_poll_asks_for_the_last_seven_days():
     ]
 
 
-def test_failures_are_landed_and_never_asked_again(tmp_path):
+def test_failures_are_landed_and_never_asked_again(spark, tmp_path):
     calls, codes = tmp_path / "calls", ["broken", "fine", "garbled", "slow"]
     for _ in range(2):
         landed = fetch_responses(plan(*codes), service(calls), str(tmp_path / "landing"), NO_PAUSE)
@@ -69,6 +71,31 @@ def test_failures_are_landed_and_never_asked_again(tmp_path):
             ("slow", 2024, "no_answer", None, None),
         ]
     assert sorted(calls.read_text().split()) == codes
+    files = spark.read.parquet(str(tmp_path / "landing"))
+    assert rows(files, "request_body") == rows(plan(*codes), "request_body")
+
+
+def test_failures_are_sent_again_on_request(tmp_path):
+    requests, landing = plan("fine", "slow"), str(tmp_path / "landing")
+    fetch_responses(requests, service(tmp_path / "calls"), landing, NO_PAUSE)
+    landed = fetch_responses(
+        requests, lambda request, timeout: (201, "{}"), landing, NO_PAUSE, resend_failed=True
+    )
+    assert rows(landed, "request_id", "station_code", "http_status") == [
+        (1, "fine", 200),
+        (3, "slow", 201),
+    ]
+
+
+def test_task_files_of_a_killed_run_are_not_landed(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    landed = fetch_responses(plan("a"), service(tmp_path / "calls"), landing, NO_PAUSE)
+    landed.write.parquet(f"{landing}/wave=killed/_temporary/0/task")
+    streamed = []
+    stream = read_stream(spark, landing, RESPONSES)
+    query = start(stream, lambda batch, _: streamed.append(batch.count()), f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert streamed == [read_landed(spark, landing).count()] == [1]
 
 
 def test_a_stopped_run_resumes_with_what_was_not_landed(spark, tmp_path):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverstage.domain import Period
+from riverstage.ingest.cleaning import stored_keys_near
 from riverstage.jobs.daily_summary import merge_snapshots, refresh_daily_summary
 from riverstage.jobs.dimensions import seed_dates
 from riverstage.jobs.findings import CheckFailed
@@ -14,6 +15,7 @@ from riverstage.plans.loading import DAILY_ROLLUP_MERGE_SQL
 from riverstage.reports import alarms, levels, thresholds
 from riverstage.reports.rollups import daily_levels
 from riverstage.reports.warehouse import migration_summary
+from riverstage.session import session_settings
 from riverstage.sources.schemas import ALARM_LEVELS, POLLED_READINGS, THRESHOLD_REGISTRY
 from riverstage.sources.tables import Tables
 from tests.awkward_data import HEADER
@@ -109,6 +111,19 @@ def test_the_seeded_calendar_decides_which_days_load(warehouse):
     assert rows(report.facts, "date_id") == [(20300101,)]
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "compared"), [("1000", 1), ("30", 2), ("-1", 3)])
+def test_a_load_is_compared_with_as_few_stored_keys_as_fit(spark, broadcast_bytes, compared):
+    new = facts(fact("2024-01-01", 1), fact("2024-01-03", 1))
+    stored = facts(
+        fact("2024-01-01 23:59", 1),
+        fact("2024-01-02", 1),
+        fact("2024-01-03", 1, station_id=2),
+        fact("2024-01-04", 1),
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert stored_keys_near(new, stored).count() == compared
+
+
 def test_another_datum_or_a_correction_never_takes_a_key(warehouse):
     warehouse.station_table.commit(stations("a"))
     first = [
