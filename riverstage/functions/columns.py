@@ -1,6 +1,6 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     return choice
 
 
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """An array with the name of every condition that holds."""
+    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+
+
 def computed_once(expression: Column) -> Column:
     """Keep the optimizer from copying a costly expression into each filter that uses it.
 

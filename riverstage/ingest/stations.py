@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import THRESHOLDS
-from riverstage.functions.columns import is_filled
+from riverstage.functions.columns import is_filled, names_that_hold
 from riverstage.functions.documents import parse_object
 from riverstage.functions.numbers import or_zero
 from riverstage.operators.dedup import first_per_key, last_per_key
@@ -112,4 +112,4 @@ def _first_entries(registry: DataFrame) -> DataFrame:
 
 
 def _missing_fields() -> Column:
-    return F.array_compact(F.array(*[F.when(~is_filled(name), name) for name in REQUIRED_FIELDS]))
+    return names_that_hold({name: ~is_filled(name) for name in REQUIRED_FIELDS})

@@ -6,7 +6,7 @@ from riverstage.domain import THRESHOLDS
 from riverstage.ingest import stations
 from riverstage.jobs import dimensions
 from riverstage.plans import sql_parts as sql
-from riverstage.reports import catalogue
+from riverstage.reports import catalogue, lists
 from riverstage.reports.warehouse import facts_per_day
 from riverstage.scratch import materialize
 from riverstage.sources.tables import Tables
@@ -55,6 +55,24 @@ FROM complete ANTI JOIN dim_station USING (code)
 """
 
 
+def registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored stations that the registry has since renamed, moved or dropped."""
+    tables = Tables(spark, data_dir)
+    return lists.registry_drift(tables.station_registry(), tables.stations())
+
+
+REGISTRY_DRIFT_SQL = f"""
+WITH {sql.LISTED}
+FROM (SELECT code, unnest(['name', 'river', 'region']) AS field,
+             unnest([s.name, s.river, s.region]) AS stored,
+             unnest([r.name, r.river, r.region]) AS listed
+      FROM dim_station s JOIN listed r USING (code))
+WHERE stored IS DISTINCT FROM listed
+UNION ALL
+SELECT code, 'code', code, NULL FROM dim_station ANTI JOIN listed USING (code)
+"""
+
+
 def seed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the calendar dimension, and count the stored facts on each of its days."""
     warehouse = Tables(spark, data_dir).trial_warehouse()

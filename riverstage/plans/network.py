@@ -3,11 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riverstage.plans import sql_parts as sql
-from riverstage.reports import network
+from riverstage.reports import lists, network
 from riverstage.reports.rollups import daily_levels
 from riverstage.sources.tables import Tables
 
 
+def link_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station links that repeat, loop, run both ways or name an unknown station."""
+    tables = Tables(spark, data_dir)
+    return lists.link_problems(tables.station_links(), tables.stations())
+
+
+LINK_PROBLEMS_SQL = """
+SELECT *, 'repeated' AS problem FROM station_links GROUP BY ALL HAVING count(*) > 1
+UNION SELECT *, 'to_itself' FROM station_links WHERE upstream_code = downstream_code
+UNION SELECT *, 'in_both_directions'
+      FROM (FROM station_links INTERSECT SELECT downstream_code, upstream_code FROM station_links)
+      WHERE upstream_code <> downstream_code
+UNION SELECT *, 'unknown_upstream' FROM station_links ANTI JOIN dim_station ON code = upstream_code
+UNION SELECT *, 'unknown_downstream'
+      FROM station_links ANTI JOIN dim_station ON code = downstream_code
+"""
+
+
 def downstream_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations downstream of each station, and how many links away."""
     return network.downstream_reach(Tables(spark, data_dir).station_links())

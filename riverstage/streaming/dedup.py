@@ -7,7 +7,7 @@ from riverstage.ingest.cleaning import with_instant
 from riverstage.ingest.observations import datum_is_accepted
 from riverstage.sources.commits import CommittedTable
 from riverstage.streaming.feed import INSTANT_KEY, first_arrivals, is_timely, timely_readings
-from riverstage.streaming.running import RunningStream, append_once, start, start_stateful
+from riverstage.streaming.running import RunningStream, append_once, start
 
 SCHEMA = """
     station_code STRING, measured_at TIMESTAMP, grootheid STRING, proces_type STRING,
@@ -29,7 +29,7 @@ def stream_dedup(feed: DataFrame, folder: str, interval: str | None = None) -> R
     firsts = first_arrivals(timely_readings(usable), key, ["polled_at", "value_cm"])
     untimely = with_instant(feed).where(~is_timely())
     queries = (
-        start_stateful(firsts, append_once(readings), f"{folder}/checkpoint", interval),
+        start(firsts, append_once(readings), f"{folder}/checkpoint", interval),
         start(untimely, append_once(set_aside), f"{folder}/checkpoint_untimely", interval),
     )
     return RunningStream(queries, readings.read)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riverstage.domain import FORECAST, MEASURED
 from riverstage.sources.commits import CommittedTable
 from riverstage.streaming.feed import INSTANT_KEY, this_batch, timely_levels
-from riverstage.streaming.running import RunningStream, append_once, start_stateful
+from riverstage.streaming.running import RunningStream, append_once, start
 
 SCHEMA = """
     station_code STRING, measured_at TIMESTAMP, forecast_cm DOUBLE, reading_cm DOUBLE,
@@ -42,5 +42,5 @@ def stream_forecast_errors(
         .where(F.col("error_cm").isNotNull() & (F.col("completed_in") == this_batch()))
     )
     errors = CommittedTable(feed.sparkSession, f"{folder}/errors", SCHEMA)
-    query = start_stateful(completed, append_once(errors), f"{folder}/checkpoint", interval)
+    query = start(completed, append_once(errors), f"{folder}/checkpoint", interval)
     return RunningStream((query,), errors.read)

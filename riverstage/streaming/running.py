@@ -97,7 +97,10 @@ def append_once(table: CommittedTable) -> BatchWriter:
     """A writer that appends every batch to ``table`` exactly once."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_reached(batch_id):
+        if table.has_reached(batch_id):
+            # A replayed batch must still be computed, as that is what advances the state.
+            batch.write.format("noop").mode("append").save()
+        else:
             table.commit(batch, number=batch_id)
 
     return append

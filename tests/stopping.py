@@ -1,23 +1,34 @@
-"""Stop a job at its most awkward moment: with data written, but not yet made visible."""
+"""Stop a job at its most awkward moments: just before or just after a write becomes visible."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 
 from riverstage.sources.files import Files
 
 
+def stopped_before_committing(table_name: str) -> AbstractContextManager[None]:
+    """Expect the block to stop with its first write to the table done, but not yet visible."""
+    return _stopped_at_marker(table_name, write_marker=False)
+
+
+def stopped_after_committing(table_name: str) -> AbstractContextManager[None]:
+    """Expect the block to stop as soon as its first write to the table is visible."""
+    return _stopped_at_marker(table_name, write_marker=True)
+
+
 @contextmanager
-def stopped_before_committing(table_name: str) -> Iterator[None]:
-    """Expect the block to stop at its first commit to the named table."""
+def _stopped_at_marker(table_name: str, write_marker: bool) -> Iterator[None]:
     write_text = Files.write_text
 
-    def write_unless_stopping(files: Files, location: str, text: str) -> None:
-        if f"/{table_name}/commit=" in location:
+    def write_and_stop(files: Files, location: str, text: str) -> None:
+        stops = f"/{table_name}/commit=" in location
+        if write_marker or not stops:
+            write_text(files, location, text)
+        if stops:
             raise InterruptedError("stopped on purpose")
-        write_text(files, location, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(Files, "write_text", write_unless_stopping)
+        patch.setattr(Files, "write_text", write_and_stop)
         yield
