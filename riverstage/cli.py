@@ -26,6 +26,7 @@ from riverstage.jobs import (
 from riverstage.jobs.findings import CheckFailed
 from riverstage.plans.listing import all_queries
 from riverstage.reports import responses as response_reports
+from riverstage.reports.catalogue import ACTIVE_YEARS
 from riverstage.session import build_session
 from riverstage.sources import schemas
 from riverstage.sources.catalogues import read_location_pages, read_series_catalogue
@@ -65,8 +66,9 @@ def period(text: str) -> domain.Period:
 
 
 OPTIONS = {
+    "active-years": {"nargs": "+", "type": int, "default": ACTIVE_YEARS, "help": "recent years"},
     "archive": {"help": "folder of archive CSV files"},
-    "as-of": {"type": moment, "help": "the moment that counts as now (default: the clock)"},
+    "as-of": {"type": moment, "help": "the moment that counts as now; repeat it to resume a poll"},
     "catalogue": {"help": "series catalogue: CSV export or .parquet"},
     "codes": {"nargs": "+", "help": "only these station codes"},
     "connections": {"type": int, "default": fetch.Pacing.connections, "help": "parallel senders"},
@@ -112,14 +114,14 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
-@command("catalogue", "terms", optional=["quantities"])
+@command("catalogue", "terms", optional=["quantities", "active-years"])
 def find_stations(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the series catalogue for place names."""
     catalogue = read_series_catalogue(spark, args.catalogue)
     terms = _one_column(spark, "term", args.terms)
-    return discover.find_stations(catalogue, terms, args.quantities or domain.QUANTITIES).orderBy(
-        "grootheid", "term", "match_rank"
-    )
+    quantities = args.quantities or domain.QUANTITIES
+    matches = discover.find_stations(catalogue, terms, quantities, args.active_years)
+    return matches.orderBy("grootheid", "term", "match_rank")
 
 
 @command("registry")

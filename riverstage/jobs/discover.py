@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riverstage.domain import PROBED_QUANTITIES, QUANTITIES
 from riverstage.ingest.stations import listed_stations
-from riverstage.reports.catalogue import quantity_counts, rank_matches
+from riverstage.reports.catalogue import ACTIVE_YEARS, quantity_counts, rank_matches
 from riverstage.reports.responses import quantity_availability
 from riverstage.scratch import materialize
 from riverstage.sources.csv_files import write_report
@@ -16,12 +16,15 @@ logger = logging.getLogger(__name__)
 
 
 def find_stations(
-    catalogue: DataFrame, terms: DataFrame, quantities: Sequence[str] = QUANTITIES
+    catalogue: DataFrame,
+    terms: DataFrame,
+    quantities: Sequence[str] = QUANTITIES,
+    active_years: Sequence[int] = ACTIVE_YEARS,
 ) -> DataFrame:
     """Log the catalogue's size in total and per quantity, and return the ranked matches."""
     for _, item, entries in quantity_counts(catalogue, quantities).collect():
         logger.info("catalogue entries (%s): %d", item, entries)
-    return rank_matches(catalogue, terms, quantities)
+    return rank_matches(catalogue, terms, quantities, active_years)
 
 
 def discover_quantities(

@@ -63,6 +63,8 @@ class Warehouse:
             highest = table.read_commits([commit]).agg(F.max("id")).first()[0]
             if highest is not None:
                 return highest
+        if self.base:
+            return self.base.highest_fact_id()
         return table.initial().agg(F.max("id")).first()[0] or 0
 
     def create_views(self) -> None:
