@@ -22,8 +22,9 @@ TIMELY_SECONDS = 192 * SECONDS_PER_HOUR
 # A poll may still land after one that was taken up to this much later.
 POLL_DELAY_SECONDS = 96 * SECONDS_PER_HOUR
 
-# Readings older than this cannot arrive again in a timely row, so they are forgotten.
-MEMORY_SECONDS = TIMELY_SECONDS + POLL_DELAY_SECONDS
+# Readings older than this cannot arrive again in a timely row, so they are forgotten. The extra
+# second is there because Spark also drops a row that lies exactly on the watermark.
+MEMORY_SECONDS = TIMELY_SECONDS + POLL_DELAY_SECONDS + 1
 
 INSTANT_KEY = ("station_code", "measured_at")
 
