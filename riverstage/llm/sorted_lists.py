@@ -79,7 +79,7 @@ def top_in_block(
             undecided.append(chunk[~stops])
             for row in np.flatnonzero(stops):
                 places = np.flatnonzero(contends[row])
-                places = places[np.argsort(-lower[row, places], kind="stable")[:k]]
                 scores = (vectors[places] @ queries[chunk[row]]).clip(-LARGEST_SCORE, LARGEST_SCORE)
-                yield chunk[row], places, scores.astype(np.int64)
+                best = np.argsort(-scores, kind="stable")[:k]
+                yield chunk[row], places[best], scores[best].astype(np.int64)
         waiting = np.concatenate(undecided)
