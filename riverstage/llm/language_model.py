@@ -191,6 +191,7 @@ class _Scorer:
                 # The n-gram that ends before a token is that token's context in the next order.
                 before = np.roll(places, 1)
                 total = np.maximum(tallies[1], 1)[before]
-                left = np.where(tallies[1] > 0, discounts[1:] @ tallies[2:], 1.0)[before]
+                next_discounts = self._model.levels[len(words)].discounts[1:]
+                left = np.where(tallies[1] > 0, next_discounts @ tallies[2:], 1.0)[before]
                 words.insert(0, np.roll(words[0], 1))
         return probability
