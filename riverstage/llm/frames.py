@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riverstage.operators.joins import broadcast_limit, salted_join
 from riverstage.scratch import scratch_table
+from riverstage.session import session_settings
 
 # Rows of a few ids or digests take about a hundred bytes each in a hash table: 50 MB in all.
 MAX_BROADCAST_ROWS = 500_000
@@ -38,9 +39,10 @@ def unwrap(wrapped: DataFrame, *kept: str, **results: Column) -> DataFrame:
     return wrapped.select(*columns.values())
 
 
-def numbered(rows: DataFrame, name: str = "row_no") -> DataFrame:
-    """Compute ``rows`` once and tell them apart by a number that no task retry can change."""
-    return scratch_table(rows.withColumn(name, F.monotonically_increasing_id()))
+def numbered(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and tell them apart by a ``row_no`` that no task retry can change."""
+    with session_settings(rows.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return scratch_table(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def parts_for(amount: int, per_part: int) -> int:
@@ -69,8 +71,10 @@ def join_narrow(
 
 
 def join_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Attach narrow ``decisions`` to ``numbered`` rows, without sorting the wide side."""
-    return rows.join(decisions.hint("shuffle_hash"), "row_no")
+    """``join_narrow`` for one decision per ``numbered`` row, where no key can be hot."""
+    decisions = scratch_table(decisions)
+    strategy = "broadcast" if _fits_broadcast(decisions) else "shuffle_hash"
+    return rows.join(decisions.hint(strategy), "row_no")
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:

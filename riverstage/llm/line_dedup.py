@@ -30,10 +30,12 @@ def remove_boilerplate(
     lines in the column ``count_as``, if any. The remaining lines keep their bytes and order. A
     null text stays null, and a page of nothing but boilerplate becomes empty.
     """
-    rows = wrap(pages, site=F.xxhash64(site, site.isNull()), lines=F.split("text", "\n"))
-    boilerplate = _boilerplate_by_site(rows, max_ratio, min_pages)
+    rows = wrap(pages, site=F.xxhash64(site, site.isNull()))
+    lines = F.split("row.text", "\n")
+    boilerplate = _boilerplate_by_site(rows.withColumn("lines", lines), max_ratio, min_pages)
     rows = rows.withColumn("input", F.spark_partition_id())
     marked = join_lookup(rows, boilerplate, ["site"], spread_by=["input"], how="left")
+    marked = marked.withColumn("lines", lines)
 
     def stays(line: Column) -> Column:
         return ~F.coalesce(F.array_contains("boilerplate", _line_hash(line)), F.lit(False))

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.llm.budget_fitting import fit_budget
-from riverstage.llm.frames import join_decisions, join_narrow, nullable_key, numbered, unwrap, wrap
-from riverstage.operators.joins import join_lookup
+from riverstage.llm.frames import join_narrow, numbered, unwrap, wrap
 from riverstage.operators.ranking import with_row_number
 from riverstage.scratch import scratch_table
 
@@ -48,21 +47,24 @@ def plan_mix(
     rows = numbered(
         wrap(
             documents,
-            source=nullable_key(F.col("source")),
+            source=_source_key(),
             size=F.greatest(size.cast("long"), F.lit(0)),
             draw=F.xxhash64(F.lit(seed), "doc_id"),
         )
     )
-    lengths = scratch_table(rows.groupBy("source", "size").count())
-    targets = numbered(_targets(lengths, weights, total_share, max_repeats), "source_no")
-    quotas = scratch_table(_quotas(join_lookup(lengths, targets, ["source"], ["size"]), seed))
+    kind = ["source", "size"]
+    lengths = scratch_table(rows.groupBy(*kind).count())
+    targets = scratch_table(_targets(lengths, weights, total_share, max_repeats))
+    lengths = join_narrow(lengths, targets, ["source"])
+    quotas = scratch_table(_quotas(lengths, seed))
 
-    sized = join_lookup(rows.drop("row"), targets, ["source"], ["row_no"]).drop("source")
-    sized = join_narrow(sized, quotas, ["source_no", "size"], "left")
-    drawn = with_row_number(sized, "place", ["draw", "row_no"], group=["source_no", "size"])
-    copies = F.col("passes") + F.when(F.col("place") <= F.col("quota"), 1).otherwise(0)
-    decided = join_decisions(rows.select("row_no", "row"), drawn.withColumn("copies", copies))
-    return unwrap(decided, "size", "source_size", "target", "copies")
+    # Each source and length is decided by its last drawn lot, so the wide rows need one lookup.
+    lot = F.struct("draw", "row_no")
+    drawn = with_row_number(join_narrow(rows.drop("row"), quotas, kind), "place", [lot], kind)
+    last_lots = drawn.where(F.col("place") == F.col("quota")).select(*kind, lot.alias("last_lot"))
+    decided = join_narrow(rows, scratch_table(lengths.join(last_lots, kind, "left")), kind)
+    copies = F.col("passes") + F.when(lot <= F.col("last_lot"), 1).otherwise(0)
+    return unwrap(decided, "size", "source_size", "target", copies=copies)
 
 
 def mix_sources(
@@ -79,11 +81,16 @@ def mix_sources(
     return unwrap(plan.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
+def _source_key() -> Column:
+    """A digest of the source, a null one too, which keeps every lookup's rows short."""
+    return F.unhex(F.md5(F.to_json(F.struct("source"))))
+
+
 def _targets(
     lengths: DataFrame, weights: DataFrame, total_share: float, max_repeats: int
 ) -> DataFrame:
     """Per source: ``source_size``, ``target``, whole ``passes`` and the tokens then ``left``."""
-    weights = weights.groupBy(nullable_key(F.col("source")).alias("source")).agg(
+    weights = weights.groupBy(_source_key().alias("source")).agg(
         F.sum("weight").cast("double").alias("weight")
     )
     sources = scratch_table(
@@ -127,12 +134,12 @@ def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
         source = source.sort_by("size")
         sizes, counts = source["size"].to_numpy(), source["count"].to_numpy()
         quotas = fit_budget(sizes, counts, source["left"][0].as_py(), seed % (1 << 32))
-        return source.select(["source_no", "size"]).append_column("quota", pa.array(quotas))
+        return source.select(["source", "size"]).append_column("quota", pa.array(quotas))
 
     return (
         lengths.where((F.col("size") > 0) & (F.col("left") > 0))
-        .select("source_no", "size", "count", "left")
-        .groupBy("source_no")
-        .applyInArrow(fit, "source_no long, size long, quota long")
+        .select("source", "size", "count", "left")
+        .groupBy("source")
+        .applyInArrow(fit, "source binary, size long, quota long")
         .where(F.col("quota") > 0)
     )
