@@ -62,9 +62,8 @@ def near_duplicate_classes(
             F.count("*").alias("copies"),
         )
     )
-    sketches = join_narrow(
-        rows.select(F.col("row_no").alias("node"), "sketch.*"), texts.select("node"), ["node"]
-    )
+    sketches = rows.select(F.col("row_no").alias("node"), "sketch.*")
+    sketches = scratch_table(join_narrow(sketches, texts.select("node"), ["node"]))
     components = _link_texts(sketches, texts.select("digest", "node"), corpus, method, block_size)
 
     labelled = scratch_table(_with_component(texts, components))

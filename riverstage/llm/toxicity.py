@@ -149,7 +149,8 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
         .limit(max_rows)
     )
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return labelled.select(F.make_valid_utf8(whole_text()).alias("text"), "toxic")
+    # The few labelled rows of each of many scan tasks would make as many tiny files.
+    return labelled.select(F.make_valid_utf8(whole_text()).alias("text"), "toxic").hint("rebalance")
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from riverstage.llm.frames import shuffle_partitions, unwrap, wrap
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
-SAMPLES_PER_RANGE = 20
+SAMPLES_PER_RANGE = 50
 
 
 def url_host(url: Column) -> Column:
@@ -94,8 +94,9 @@ def _rule_intervals(rules: DataFrame) -> DataFrame:
 
 def _range_boundaries(urls: DataFrame, ranges: int) -> np.ndarray:
     """Positions that cut the URLs into even ranges. They affect the balance, never the result."""
-    sample = urls.select("position").orderBy(F.xxhash64("position"))
-    positions = sorted(row.position for row in sample.take(SAMPLES_PER_RANGE * ranges))
+    wanted = SAMPLES_PER_RANGE * ranges
+    sample = urls.select("position").sample(wanted / max(urls.count(), wanted), seed=0)
+    positions = sorted(row.position for row in sample.collect())
     cuts = range(1, ranges) if positions else []
     return np.array([positions[len(positions) * cut // ranges] for cut in cuts], object)
 
