@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(without_wildcards(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The path of the tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 URL_VERDICTS_SQL = f"""
 WITH urls AS (
     SELECT row_number() OVER () AS row_no, page_id,
@@ -108,16 +113,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_index(read_table(spark, data_dir, "documents"))
-
-
-def packing_index(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids.
-
-    The tokenizer is read from ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``.
-    """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = cut_into_pieces(documents, tokenizer_file)
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
