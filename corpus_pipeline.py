@@ -11,6 +11,7 @@ from riverstage.llm import queries
 from riverstage.llm.line_dedup import remove_boilerplate
 from riverstage.llm.mixing import cycled_weights, mix_sources
 from riverstage.llm.near_dedup import drop_near_duplicates
+from riverstage.llm.packing import cut_into_pieces, pack_pieces
 from riverstage.llm.toxicity import drop_toxic, train_toxicity_model
 from riverstage.llm.words import word_count
 from riverstage.scratch import scratch_table
@@ -41,8 +42,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, a repeated or empty one too, in a training sequence."""
-    return queries.packing_index(docs)
+    """Give the token ids of every row, a repeated or empty one too, their place in a sequence."""
+    return pack_pieces(cut_into_pieces(docs, queries.tokenizer_file()))
 
 
 STAGES = [
