@@ -1,8 +1,9 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays that workers map.
 
-A table is cut by hash range into shards, one Arrow file each. A shard holds its sorted ``keys``,
-its distinct rows of ``values``, and for each key the ``code`` of its row. Most n-grams have one of
-few rows, so an entry takes about ten bytes (Pauls and Klein, 2011).
+A table is cut by hash into shards, one Arrow file each. A shard's sorted hashes are split in two:
+their leading bits index a directory of ``starts``, and only the ``tails`` after them are stored.
+Most n-grams have one of a few rows of ``values``, so each stores just the ``code`` of its row
+(Pauls and Klein, 2011). An entry then takes six to seven bytes.
 """
 
 import uuid
@@ -17,28 +18,43 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from riverstage.llm.arrays import hash_rows, narrowed, run_starts
+from riverstage.llm.arrays import hash_rows, narrowed, offsets_of, run_starts
+
+KEYS_PER_DIRECTORY_SLOT = 8
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """Where a table lies, its number of ``shards``, and the ``width`` of its rows."""
+    """Where a table lies, its number of ``shards``, and the ``width`` of its rows.
+
+    Tails of four bytes take one key in 500 million for another, whatever the table's size. With
+    eight ``tail_bytes`` the whole hash is kept.
+    """
 
     folder: str
     shards: int
     width: int
+    tail_bytes: int = 4
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each key; it never falls as the key rises."""
-        return (keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+        return keys % np.uint64(self.shards)
+
+    def split(self, keys: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' places in a directory of ``slots``, a power of two, and their tails."""
+        bits = slots.bit_length() - 1
+        tails = keys << np.uint64(bits) >> np.uint64(64 - 8 * self.tail_bytes)
+        return (keys >> np.uint64(64 - bits)).view(np.int64), tails.astype(f"u{self.tail_bytes}")
 
     def write_shard(self, shard: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> None:
         """Store sorted keys and their columns. The file appears whole, so a task may run twice."""
         codes, distinct = pd.factorize(hash_rows(values))
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
+        slots = max(2, 1 << (len(keys) // KEYS_PER_DIRECTORY_SLOT).bit_length())
+        places, tails = self.split(keys, slots)
         arrays = {
-            "keys": keys,
+            "starts": offsets_of(np.bincount(places, minlength=slots)).astype(np.int32),
+            "tails": tails,
             "codes": narrowed(codes),
             "values": np.concatenate([narrowed(column[example]) for column in values]),
         }
@@ -57,16 +73,16 @@ class HashArrays:
         if not self._is_mounted():
             spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def map_shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A shard's keys, codes and columns of values, as views of its memory-mapped file."""
+    def map_shard(self, shard: int) -> tuple[np.ndarray, ...]:
+        """A shard's starts, tails, codes and columns of values, as views of its mapped file."""
         if self._is_mounted():
             folder = self._resolve()[1]
         else:
             folder = SparkFiles.get(self.folder.rpartition("/")[2])
         with pa.memory_map(f"{folder}/{shard}.arrow") as file:
             batch = pa.ipc.open_file(file).get_batch(0)
-        keys, codes, values = (column.values.to_numpy() for column in batch.columns)
-        return keys, codes, values.reshape(self.width, len(values) // self.width)
+        *index, values = (column.values.to_numpy() for column in batch.columns)
+        return *index, values.reshape(self.width, len(values) // self.width)
 
     def _is_mounted(self) -> bool:
         return urlparse(self.folder).scheme in ("", "file")
@@ -82,26 +98,30 @@ class MappedArrays:
 
     def __init__(self, table: HashArrays) -> None:
         self._table = table
-        self._mapped: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-
-    def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Columns of values for the distinct keys, zero where absent, and each key's place in them.
-
-        The keys are searched in ascending order, so every shard is read from front to back.
-        """
-        places, wanted = pd.factorize(keys, sort=True)
-        found = np.zeros((self._table.width, len(wanted)), np.int64)
-        shards = self._table.shard_of(wanted)
-        starts = run_starts(shards)
-        for first, own in zip(starts, np.split(wanted, starts[1:]), strict=False):
-            stored, codes, values = self._shard(int(shards[first]))
-            if len(stored):
-                at = stored.searchsorted(own)
-                hits = np.flatnonzero(stored.take(at, mode="clip") == own)
-                found[:, first + hits] = values.take(codes[at[hits]], axis=1)
-        return found, places
-
-    def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self._mapped: dict[int, tuple[np.ndarray, ...]] = {}
+
+    def lookup(self, keys: np.ndarray) -> np.ndarray:
+        """The columns of values for these keys, with zeros where a key is absent."""
+        shards = narrowed(self._table.shard_of(keys))
+        order = np.argsort(shards, kind="stable")
+        starts = run_starts(shards[order])
+        parts = map(self._search, shards[order[starts]].tolist(), np.split(keys[order], starts[1:]))
+        found = np.concatenate(list(parts), axis=1)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return found.take(places, axis=1)
+
+    def _search(self, shard: int, keys: np.ndarray) -> np.ndarray:
+        """One binary search per key within its directory slot, all in step."""
         if shard not in self._mapped:
             self._mapped[shard] = self._table.map_shard(shard)
-        return self._mapped[shard]
+        starts, tails, codes, values = self._mapped[shard]
+        if not len(tails):
+            return np.zeros((len(values), len(keys)), np.uint8)
+        slots, wanted = self._table.split(keys, len(starts) - 1)
+        at, last = starts.take(slots).astype(np.int64), starts.take(slots + 1) - np.int64(1)
+        for bit in reversed(range(max(int((last - at).max()), 0).bit_length())):
+            probe = np.minimum(at + (1 << bit), last)
+            at = np.where(tails.take(probe, mode="clip") <= wanted, np.maximum(probe, at), at)
+        is_hit = (at <= last) & (tails.take(at, mode="clip") == wanted)
+        return values.take(codes.take(at, mode="clip"), axis=1) * is_hit

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,16 +73,17 @@ def train_language_model(
         raise ValueError("a model needs an order of at least 1")
     spark, texts = documents.sparkSession, documents.select("text")
 
-    def new_table(amount: int, width: int) -> HashArrays:
+    def new_table(amount: int, width: int, tail_bytes: int) -> HashArrays:
         shards = max(parts_for(amount, tokens_per_shard), spark.sparkContext.defaultParallelism)
-        return HashArrays(new_scratch_folder(spark, "ngrams"), shards, width)
+        return HashArrays(new_scratch_folder(spark, "ngrams"), shards, width, tail_bytes)
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    vocabulary = new_table(text_bytes // TEXT_BYTES_PER_WORD_SENT, width=2)
+    vocabulary = new_table(text_bytes // TEXT_BYTES_PER_WORD_SENT, width=2, tail_bytes=8)
     tokens, types = count_vocabulary(texts, vocabulary)
     vocabulary.distribute(spark)
 
-    tables = [new_table(tokens, width) for width in [len(TALLIES)] * (order - 1) + [1]]
+    widths = [len(TALLIES)] * (order - 1) + [1]
+    tables = [new_table(tokens, width, tail_bytes=4) for width in widths]
     count_ngrams(texts, vocabulary, tables)
     for table in tables:
         table.distribute(spark)
@@ -124,7 +126,7 @@ def _levels(spark: SparkSession, tables: list[HashArrays]) -> tuple[Level, ...]:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for level, table in enumerate(tables):
-                _, codes, values = table.map_shard(shard)
+                *_, codes, values = table.map_shard(shard)
                 counts = values[0].astype(np.int64)
                 ngrams = np.bincount(codes, minlength=len(counts))
                 levels = np.full(len(counts), level)
@@ -159,7 +161,8 @@ class _Scorer:
     def score(self, texts: pa.Array) -> pa.StructArray:
         model = self._model
         hashes, lengths = token_hashes(texts)
-        (ids, counts), places = self._vocabulary.lookup(hash_rows([hashes]))
+        places, distinct = pd.factorize(hashes)
+        ids, counts = self._vocabulary.lookup(hash_rows([distinct]))
         base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
         padded, real = with_start_tokens(ids[places], lengths, len(model.levels) - 1)
 
@@ -183,15 +186,18 @@ class _Scorer:
         probability = np.full(len(ids), 1 / (self._model.types + 1))
         words = [ids]
         for level, table in zip(self._model.levels, self._tables, strict=True):
-            tallies, places = table.lookup(hash_rows(words))
+            if len(words) == 1:
+                places, distinct = pd.factorize(ids)
+                count, *as_context = table.lookup(hash_rows([distinct])).take(places, axis=1)
+            else:
+                count, *as_context = table.lookup(hash_rows(words))
             discounts = np.array(level.discounts)
-            kept = tallies[0] - discounts[np.minimum(tallies[0], 3)]
-            probability = (kept[places] + left * probability) / total
-            if len(tallies) > 1:
+            probability = (count - discounts[np.minimum(count, 3)] + left * probability) / total
+            if as_context:
                 # The n-gram that ends before a token is that token's context in the next order.
-                before = np.roll(places, 1)
-                total = np.maximum(tallies[1], 1)[before]
+                followers, *by_count = np.roll(as_context, 1, axis=1)
+                total = np.maximum(followers, 1)
                 next_discounts = self._model.levels[len(words)].discounts[1:]
-                left = np.where(tallies[1] > 0, next_discounts @ tallies[2:], 1.0)[before]
+                left = sum(map(np.multiply, next_discounts, by_count)) + (followers == 0)
                 words.insert(0, np.roll(words[0], 1))
         return probability

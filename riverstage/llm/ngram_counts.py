@@ -97,8 +97,9 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = MappedArrays(vocabulary)
         for hashes, lengths in _tokenised(batches):
-            (ids, _), places = known.lookup(hash_rows([hashes]))
-            padded, ends = with_start_tokens(narrowed(ids)[places], lengths, highest - 1)
+            places, distinct = pd.factorize(hashes)
+            ids, _ = known.lookup(hash_rows([distinct]))
+            padded, ends = with_start_tokens(ids[places], lengths, highest - 1)
             words = [padded[ends - back] for back in reversed(range(highest))]
             yield _parcels(Counts(words, [np.ones(len(ends), np.uint8)]), tables[-1])
 
