@@ -1,9 +1,13 @@
 """Strict reading and compact writing of JSON documents."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from riverstage.functions.columns import ColumnOrName
+from riverstage.functions.columns import ColumnOrName, as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -11,27 +15,59 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """Parse a JSON object into the struct ``fields`` (DDL); null if the text is anything else.
 
-    ``from_json`` alone ignores text after the object and can return the readable part of a
-    broken one. So the text is parsed inside an envelope, whose closing field is reached only
-    if the text is one whole value. A field of an unexpected type becomes null; only documents
-    with such a problem are read a second time, to tell it from a syntax error.
+    A field or list item of an unexpected type counts as missing, and the other items of its list
+    keep their places. Only documents with such a problem are read more than once.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
+    text, schema = as_column(text), DataType.fromDDL(f"STRUCT<{fields}>")
+    is_well_formed = _parse_whole(text, StructType(), otherwise=F.lit(None)).isNotNull()
+    return _parse_whole(text, schema, otherwise=F.when(is_well_formed, _item_by_item(text, schema)))
+
+
+def compact_json(*fields: ColumnOrName) -> Column:
+    """The fields as one JSON object without white space. Nulls are kept, and times are in UTC."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
+
+
+def _parse_whole(text: Column, schema: StructType, otherwise: Column) -> Column:
+    """The object if the text is just that and fits the schema, and else ``otherwise``.
+
+    ``from_json`` alone ignores text after the object and can return the readable part of a broken
+    one. So the text is parsed as the first of two list items, of which the second is a seal with
+    a name that no text can know. Only exactly one whole value leaves the seal in second place.
+    """
+    seal = f"seal_{uuid.uuid4().hex}"
+    item = StructType([*schema]).add(seal, "boolean")
     parsed = F.from_json(
-        envelope,
-        f"document STRUCT<{fields}>, closed BOOLEAN, problem STRING",
+        F.concat(F.lit(f'{{"{seal}":['), text, F.lit(f',{{"{seal}":true}}]}}')),
+        StructType().add(seal, ArrayType(item)).add("problem", "string"),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "problem"},
     )
-    syntax_is_sound = F.from_json(envelope, "closed BOOLEAN", STRICT_JSON)["closed"]
 
     def document(result: Column) -> Column:
-        whole = result["closed"] & (result["problem"].isNull() | syntax_is_sound)
-        return F.when(whole, result["document"])
+        first, second = F.get(result[seal], 0), F.get(result[seal], 1)
+        sealed = result["problem"].isNull() & (F.size(result[seal]) == 2) & second[seal]
+        own_fields = F.struct(*[first[name].alias(name) for name in schema.names])
+        return F.when(sealed & first.isNotNull(), own_fields).otherwise(otherwise)
 
-    # Binding the result to a lambda variable keeps it from being parsed once per use.
-    return F.transform(F.array(parsed), document)[0]
+    return _using(parsed, document)
 
 
-def compact_json(*fields: ColumnOrName) -> Column:
-    """The fields as one JSON object without white space. Nulls are kept, and times are in UTC."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
+def _item_by_item(text: Column, kind: DataType) -> Column:
+    """Parse lists as texts first, since one stray item makes ``from_json`` give up a whole list."""
+    if isinstance(kind, ArrayType):
+        items = F.from_json(text, ArrayType(StringType()), STRICT_JSON)
+        return F.transform(items, lambda item: _item_by_item(item, kind.elementType))
+    nested = {field.name for field in kind if isinstance(field.dataType, ArrayType | StructType)}
+    shallow = [StructField(one.name, StringType()) if one.name in nested else one for one in kind]
+
+    def with_nested(outer: Column) -> Column:
+        values = {name: outer[name] for name in kind.names}
+        values |= {name: _item_by_item(outer[name], kind[name].dataType) for name in nested}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
+
+    return _using(F.from_json(text, StructType(shallow), STRICT_JSON), with_nested)
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda variable, which keeps it from being computed once per use."""
+    return F.transform(F.array(value), use)[0]

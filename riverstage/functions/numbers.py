@@ -44,8 +44,13 @@ def nan_to_null(value: ColumnOrName) -> Column:
 
 
 def stored_value(value: ColumnOrName) -> Column:
-    """A raw number or text as stored: three decimals, ties away from zero, or null."""
-    return data_or_null(value).try_cast("decimal(18,3)")
+    """A raw number or text as stored: three decimals, ties away from zero, or null.
+
+    A cast would trim text; as with quality codes, a padded number is no number.
+    """
+    value = as_column(value)
+    is_padded = (F.typeof(value) == "string") & value.cast("string").rlike(r"[\x00-\x20]")
+    return F.when(~is_padded, data_or_null(value)).try_cast("decimal(18,3)")
 
 
 def quality_number(code: ColumnOrName) -> Column:

@@ -1,6 +1,10 @@
 """UTC date and time arithmetic on epoch values, so the session time zone plays no part."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +21,9 @@ _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _MINUTE_TEXT_LENGTH = len("2024-01-01T00:00")
 
+# A scan is asked for at most so many periods at once.
+MAX_PUSHED_PERIODS = 16
+
 # The meteorological seasons and their months.
 SEASONS = {
     "winter": (12, 1, 2),
@@ -82,6 +89,42 @@ def in_period(instant: ColumnOrName, period: Period) -> Column:
     return (instant >= start) & (instant < end)
 
 
+def on_days(instant: str, days: Collection[date]) -> Column:
+    """Whether the instant falls on one of these UTC days, in a form that file scans can prune by.
+
+    The scan gets the periods between the widest gaps; the exact days are picked from those.
+    """
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    gaps = [gap for gap in pairwise(days) if (gap[1] - gap[0]).days > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PUSHED_PERIODS - 1]
+    ends = sorted([days[0], *[day for gap in widest for day in gap], days[-1]])
+    periods = map(Period, ends[::2], ends[1::2])
+    in_any = reduce(or_, [in_period(instant, period) for period in periods])
+    return in_any if len(widest) == len(gaps) else in_any & is_among(utc_date(instant), days)
+
+
+def is_among(day: Column, days: Collection[date]) -> Column:
+    """Like ``day.isin(days)``, but as one constant, which keeps plans with many days small."""
+    if not days:
+        return F.lit(False)
+    first, chosen = min(days), {one.toordinal() for one in days}
+    marks = "".join("x" if n in chosen else "-" for n in range(min(chosen), max(chosen) + 1))
+    place = F.date_diff(day, F.lit(first)) + 1
+    return (place > 0) & (F.substr(F.lit(marks.encode()), place, F.lit(1)) == F.lit(b"x"))
+
+
+def month_key(instant: ColumnOrName) -> Column:
+    """The instant's UTC month as the integer YYYYMM."""
+    return F.year(utc_date(instant)) * 100 + F.month(utc_date(instant))
+
+
+def in_months_of(month: str, days: Collection[date]) -> Column:
+    """Whether a ``month_key`` is that of one of these days."""
+    return F.col(month).isin(sorted({day.year * 100 + day.month for day in days}))
+
+
 def period_days(period: Period) -> Column:
     """All dates of the period, as an array."""
     return F.sequence(F.lit(period.first_day), F.lit(period.last_day))

@@ -49,7 +49,7 @@ def first_writes(raw: str, order: str) -> str:
     return f"""timed AS (SELECT *, {instant("ts_text")} AS measured_at FROM {raw}),
 winners AS (
     SELECT * REPLACE (
-        CASE WHEN try_cast(value_cm AS DOUBLE) < 999999
+        CASE WHEN try_cast(value_cm AS DOUBLE) < 999999 AND value_cm::VARCHAR !~ '.*[^!-~].*'
              THEN try_cast(value_cm::VARCHAR AS DECIMAL(18,3)) END AS value_cm,
         CASE WHEN try_cast(quality_code AS DOUBLE) % 1 = 0
              THEN try_cast(quality_code AS SMALLINT) END AS quality_code)

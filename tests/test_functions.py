@@ -85,6 +85,7 @@ def test_stored_values_from_text():
         "-Infinity": None,
         "NaN": None,
         "--": None,
+        " 12.5 ": None,
         None: None,
     }
     assert results(numbers.stored_value("x"), "STRING", expected) == expected
@@ -117,6 +118,11 @@ def test_only_a_whole_json_object_is_a_document():
         '{"v": 1': None,
         '{"v": 1}}': None,
         '{"v": 1} {"v": 2}': None,
+        '{"v": 1},{"v": 2}': None,
+        '{"v": 1},"x":1': None,
+        '{"v": 1},"closed":true} <html>': None,
+        '{"v": 1}],"x":[1': None,
+        '{"v": "text"},{}]}': None,
         '{"v": 1, "other": [1,]}': None,
         "{'v': 1}": None,
         '{"v": NaN}': None,
@@ -128,6 +134,18 @@ def test_only_a_whole_json_object_is_a_document():
     assert results(F.to_json(parse_object("x", "v: DOUBLE")), "STRING", expected) == expected
 
 
+def test_a_stray_list_item_costs_only_its_own_place():
+    # The broken documents are made up for this test.
+    expected = {
+        '{"a": [{"b": [{"v": 1}, 7, [], {"v": 2}]}]}': [[1, None, None, 2]],
+        '{"a": ["x", {"b": {}}, {"b": [{"v": [1]}, {"v": 3}]}]}': [None, None, [None, 3]],
+        '{"a": [7, {"b": []}]': None,
+    }
+    parsed = parse_object("x", "a: ARRAY<STRUCT<b: ARRAY<STRUCT<v: DOUBLE>>>>")
+    values = F.transform(parsed["a"], lambda item: item["b"]["v"])
+    assert results(values, "STRING", expected) == expected
+
+
 def test_compact_json_keeps_nulls_and_accents():
     expected = {None: '{"x":null}', 'Ë "q"': '{"x":"Ë \\"q\\""}'}
     assert results(compact_json("x"), "STRING", expected) == expected
