@@ -1,19 +1,20 @@
 """From raw readings to facts: check, normalise, and find what the warehouse lacks."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.domain import FACT_KEY, LEVEL, Period
+from riverstage.domain import FACT_KEY, LEVEL
 from riverstage.functions.columns import computed_once, first_match
 from riverstage.functions.numbers import quality_number, stored_value
-from riverstage.functions.times import date_key, in_period, parse_instant, utc_date
+from riverstage.functions.times import date_key, is_among, on_days, parse_instant, utc_date
 from riverstage.ingest.calendar import join_calendar
 from riverstage.operators.dedup import first_per_key
 from riverstage.operators.joins import broadcast_limit, join_lookup
 from riverstage.operators.merge import absent_from
-from riverstage.scratch import scratch_table
+from riverstage.scratch import materialize
 
 # Why a raw reading cannot be loaded, in the order of checking.
 REJECTION_REASONS = ("unknown_station", "bad_timestamp", "missing_key", "outside_calendar")
@@ -80,24 +81,23 @@ def stored_keys_near(readings: DataFrame, facts: DataFrame) -> DataFrame:
     """The stored keys that ``readings`` could collide with.
 
     A load is usually tiny beside the warehouse, and shuffling every stored key would dominate
-    it. So the scan is limited to the load's period, and further to the station-days that the load
-    touches or else to its stations, whichever list is small enough to broadcast.
+    it. So the scan is limited to the days that the load touches, which the calendar bounds. The
+    most thinly touched days, as far as their station-days fit a broadcast, are limited to those.
     """
     day = utc_date("measured_at").alias("_day")
-    touched = scratch_table(readings.select("station_id", day).distinct())
-    station_days, stations, first_day, last_day = touched.agg(
-        F.count("*"), F.count_distinct("station_id"), F.min("_day"), F.max("_day")
-    ).first()
-    keys = facts.select(*FACT_KEY)
-    if station_days == 0:
-        return keys.where(F.lit(False))
-
-    keys = keys.where(in_period("measured_at", Period(first_day, last_day)))
-    for columns, count in ((["station_id", "_day"], station_days), (["station_id"], stations)):
-        if count * STATION_DAY_BYTES <= broadcast_limit(readings.sparkSession):
-            wanted = F.broadcast(touched.select(*columns).distinct())
-            return keys.select("*", day).join(wanted, columns, "left_semi").drop("_day")
-    return keys
+    touched = materialize(readings.select("station_id", day).distinct())
+    stations_by_day = dict(touched.groupBy("_day").count().collect())
+    keys = facts.select(*FACT_KEY).where(on_days("measured_at", stations_by_day))
+
+    days = sorted(stations_by_day, key=lambda one: (stations_by_day[one], one))
+    room = broadcast_limit(readings.sparkSession) / STATION_DAY_BYTES
+    thin = sum(so_far <= room for so_far in accumulate(map(stations_by_day.get, days)))
+    if not thin:
+        return keys
+    is_dense = is_among(F.col("_day"), days[thin:])
+    wanted = F.broadcast(touched.where(~is_dense).withColumn("_wanted", F.lit(True)))
+    marked = keys.select("*", day).join(wanted, ["station_id", "_day"], "left")
+    return marked.where(is_dense | F.col("_wanted")).select(*FACT_KEY)
 
 
 def new_facts(readings: DataFrame, facts: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverstage.jobs.findings import CheckFailed
 from riverstage.jobs.load import load_snapshots
 from riverstage.reports.rollups import daily_levels, merged_measures
 from riverstage.scratch import materialize
@@ -23,16 +24,17 @@ def refresh_daily_summary(warehouse: Warehouse) -> DataFrame:
 
     The first call summarises everything. Later calls read only the fact commits made since and
     rewrite only the station-days that those touch. The summary's version is the number of the
-    last fact commit in it, so no stop or repetition can count a reading twice.
+    last fact commit in it, so no stop, repetition or compaction can count a reading twice.
     """
     summary = UpsertTable(warehouse.spark, f"{warehouse.location}/daily_levels", SCHEMA, KEY)
-    commits = warehouse.fact_table.history()
-    newest = commits[-1].number if commits else 0
+    newest = warehouse.fact_table.last_number() or 0
     merged = summary.version()
     if merged is None:
         summary.upsert(daily_levels(warehouse.facts()).withColumn("new_readings", F.lit(0)), newest)
     elif merged < newest:
-        unmerged = [commit for commit in commits if commit.number > merged]
+        unmerged = warehouse.fact_table.history(after=merged)
+        if len(unmerged) < newest - merged:
+            raise CheckFailed(f"fact commits after {merged} were cleared before being summarised")
         additions = daily_levels(warehouse.fact_table.read_commits(unmerged))
         summary.upsert(_touched_days(summary.read(), additions), newest)
     return summary.read()

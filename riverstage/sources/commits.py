@@ -7,6 +7,9 @@ every write goes to a folder of its own, and counts only once a marker file lies
     dim_station/commit=00000002-0b6e41d8/_REPLACES
     dim_station/commit=00000003-91d7b3c4/             <- a stopped run; never read
 
+Appends that have piled up are rewritten as one commit, whose marker ``_MERGES_N`` says that it
+stands in for those from number N to its own. So a read opens a bounded number of commits.
+
 Nothing is renamed or deleted, which suits object stores. A location has one writer at a time.
 """
 
@@ -14,6 +17,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,9 @@ from riverstage.sources.schemas import conform, empty_table
 
 APPENDS = "_APPENDS"
 REPLACES = "_REPLACES"
+MERGES = "_MERGES_"
+
+MAX_APPENDS = 16
 
 # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -38,17 +45,24 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write. A merge has the number of the last commit that it stands in for."""
 
     number: int
     folder: str
-    replaces: bool
+    marker: str
+
+    @property
+    def replaces(self) -> bool:
+        return self.marker == REPLACES
 
-    @classmethod
-    def from_marker(cls, marker_path: str) -> "Commit":
-        folder, marker = marker_path.rsplit("/", 1)
-        number = folder.rsplit("commit=", 1)[1].split("-")[0]
-        return cls(int(number), folder, marker == REPLACES)
+    @property
+    def is_merge(self) -> bool:
+        return self.marker.startswith(MERGES)
+
+    @property
+    def first_number(self) -> int:
+        """The number of the oldest write whose rows this commit holds."""
+        return int(self.marker.removeprefix(MERGES)) if self.is_merge else self.number
 
 
 class CommitLog:
@@ -59,23 +73,27 @@ class CommitLog:
         self.location = location
         self._files = Files(spark)
 
-    def history(self) -> list[Commit]:
-        """Every finished commit, oldest first."""
-        markers = self._files.glob(f"{self.location}/commit=*/{{{APPENDS},{REPLACES}}}")
-        return [Commit.from_marker(marker) for marker in markers]
+    def history(self, after: int = -1) -> list[Commit]:
+        """The finished writes with a number above ``after``, oldest first. Merges are none."""
+        recent = takewhile(lambda commit: commit.number > after, self._newest_first(merges=False))
+        return list(recent)[::-1]
 
     def live(self) -> list[Commit]:
-        """The commits that count now: the last replacement and all after it."""
-        commits = self.history()
-        replacements = [index for index, commit in enumerate(commits) if commit.replaces]
-        return commits[max(replacements, default=0) :]
+        """The fewest commits that hold the last replacement and all after it, oldest first."""
+        commits = []
+        for commit in self._newest_first(merges=True):
+            commits.insert(0, commit)
+            if commit.replaces:
+                break
+        return commits
 
     def last_number(self) -> int | None:
-        return max((commit.number for commit in self.history()), default=None)
+        return next((commit.number for commit in self._newest_first(merges=True)), None)
 
     def has_reached(self, number: int) -> bool:
         """Whether the commit with this number, or a later one, is finished."""
-        return any(commit.number >= number for commit in self.history())
+        last = self.last_number()
+        return last is not None and last >= number
 
     @contextmanager
     def committing(self, *, replace: bool = False, number: int | None = None) -> Iterator[Commit]:
@@ -85,17 +103,42 @@ class CommitLog:
         """
         if number is None:
             number = (self.last_number() or 0) + 1
-        folder = f"{self.location}/commit={number:08d}-{uuid.uuid4().hex[:8]}"
-        yield Commit(number, folder, replace)
+        commit = self._new_commit(number, REPLACES if replace else APPENDS)
+        yield commit
         if self.has_reached(number):
             raise ConcurrentWriteError(f"{self.location} already has a commit {number}")
-        self._files.write_text(f"{folder}/{REPLACES if replace else APPENDS}", "")
+        self._mark(commit)
+
+    def _new_commit(self, number: int, marker: str) -> Commit:
+        return Commit(number, f"{self.location}/commit={number:08d}-{uuid.uuid4().hex[:8]}", marker)
+
+    def _mark(self, commit: Commit) -> None:
+        self._files.write_text(f"{commit.folder}/{commit.marker}", "")
+
+    def _newest_first(self, merges: bool) -> Iterator[Commit]:
+        """Walk back from one listing of the location; only the folders reached are opened."""
+
+        def number_of(folder: str) -> int:
+            return int(folder.rpartition("commit=")[2].partition("-")[0])
+
+        markers = ",".join([APPENDS, REPLACES, f"{MERGES}*"] if merges else [APPENDS, REPLACES])
+        folders, covered_from = self._files.glob(f"{self.location}/commit=*"), float("inf")
+        for number, attempts in groupby(reversed(folders), number_of):
+            if number >= covered_from:
+                continue
+            found = [path for one in attempts for path in self._files.glob(f"{one}/{{{markers}}}")]
+            finished = [Commit(number, *path.rsplit("/", 1)) for path in found]
+            if finished:
+                widest = min(finished, key=lambda commit: commit.first_number)
+                covered_from = widest.first_number
+                yield widest
 
 
 class CommittedTable(CommitLog):
     """A Parquet table made of commits, each of which adds to it or replaces all of it.
 
-    ``initial`` supplies the rows that the table holds before its first commit.
+    ``initial`` supplies the rows that the table holds before its first commit. A merge sorts its
+    rows by ``order``, and is made whenever there would be more than ``max_appends`` to read.
     """
 
     def __init__(
@@ -105,11 +148,15 @@ class CommittedTable(CommitLog):
         schema: str,
         partition_by: Sequence[str] = (),
         initial: Callable[[], DataFrame] | None = None,
+        order: Sequence[str] = (),
+        max_appends: int = MAX_APPENDS,
     ) -> None:
         super().__init__(spark, location)
         self.schema = schema
         self.partition_by = partition_by
         self.initial = initial or (lambda: empty_table(spark, schema))
+        self.order = order
+        self.max_appends = max_appends
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The table as it is now. Later commits do not change the returned rows.
@@ -146,20 +193,53 @@ class CommittedTable(CommitLog):
 
         ``check`` sees the written rows first; if it raises, the table stays as it was.
         """
-        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
+        if not replace:
+            self._make_room()
         with self.committing(replace=replace, number=number) as commit:
-            with session_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
-                writer.parquet(commit.folder)
-            written = self.read_commits([commit])
-            if check:
-                check(written)
-        return written
+            return self._write(rows, commit, check)
+
+    def append_once(self, rows: DataFrame, number: int) -> None:
+        """Append ``rows`` under a number, such as a micro-batch id, unless that is done already."""
+        if not self.has_reached(number):
+            self.commit(rows, number=number)
 
     def append_if_any(self, rows: DataFrame) -> DataFrame:
         """Append and return ``rows``, but leave the table untouched if there are none."""
         rows = materialize(conform(rows, self.schema))
         return rows if rows.isEmpty() else self.commit(rows)
 
+    def merge(
+        self, appends: Sequence[Commit], check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Rewrite the newest live appends as one commit, and return its rows."""
+        rows = self.read_commits(appends)
+        arranged = rows.orderBy(*self.order) if self.order else rows.hint("rebalance")
+        commit = self._new_commit(appends[-1].number, f"{MERGES}{appends[0].first_number}")
+        written = self._write(arranged, commit, check)
+        self._mark(commit)
+        return written
+
+    def _make_room(self) -> None:
+        """Merge the newest appends, back to one that is larger than all of them together."""
+        appends = [commit for commit in self.live() if not commit.replaces]
+        if len(appends) < max(self.max_appends, 2):
+            return
+        first = len(appends) - 2
+        merged_bytes = sum(self._files.size(commit.folder) for commit in appends[first:])
+        while first and (older := self._files.size(appends[first - 1].folder)) <= merged_bytes:
+            first, merged_bytes = first - 1, merged_bytes + older
+        self.merge(appends[first:])
+
+    def _write(
+        self, rows: DataFrame, commit: Commit, check: Callable[[DataFrame], None] | None
+    ) -> DataFrame:
+        with session_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
+            conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(commit.folder)
+        written = self.read_commits([commit])
+        if check:
+            check(written)
+        return written
+
 
 class UpsertTable:
     """A table with one row per key, kept current by writing only the rows that change.
@@ -180,7 +260,8 @@ class UpsertTable:
     ) -> None:
         self.key = key
         self.compact_after = compact_after
-        self._log = CommittedTable(spark, location, f"{schema}, retracted BOOLEAN, version BIGINT")
+        versioned = f"{schema}, retracted BOOLEAN, version BIGINT"
+        self._log = CommittedTable(spark, location, versioned, max_appends=compact_after)
 
     def version(self) -> int | None:
         """The version of the last change set applied, or None for a new table."""

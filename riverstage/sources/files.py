@@ -4,9 +4,13 @@ They go through Hadoop's ``FileSystem``, so they work wherever Spark can read an
 """
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 1 << 20
+
 
 def without_wildcards(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob pattern."""
@@ -17,7 +21,8 @@ class Files:
     """File access with a session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._gateway, self._java = spark.sparkContext._gateway, spark.sparkContext._jvm
+        self._hadoop = self._java.org.apache.hadoop.fs
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _resolve(self, location: str):
@@ -28,23 +33,45 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def qualified(self, location: str) -> str:
+        """The location as an absolute URI, which means the same on every machine."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def glob(self, pattern: str) -> list[str]:
-        """The sorted paths that match a glob pattern."""
+        """The sorted paths that match a glob pattern. They cross into Python as one text."""
         system, path = self._resolve(pattern)
-        return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+        paths = self._hadoop.FileUtil.stat2Paths(system.globStatus(path))
+        if not paths:
+            return []
+        # Py4J passes an array only to a parameter of exactly its own type.
+        objects = self._gateway.new_array(self._java.Object, len(paths))
+        self._java.System.arraycopy(paths, 0, objects, 0, len(paths))
+        joined = self._java.org.apache.commons.lang3.StringUtils.join(objects, "\0")
+        return sorted(joined.split("\0"))
+
+    def size(self, location: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
 
     def write_text(self, location: str, text: str) -> None:
         """Write a small UTF-8 file."""
         system, path = self._resolve(location)
-        stream = system.create(path, True)
-        try:
+        with closing(system.create(path, True)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
-
-    def copy(self, source: str, target: str) -> None:
-        """Copy one file. The source stays."""
-        delete_source = False
-        self._hadoop.FileUtil.copy(
-            *self._resolve(source), *self._resolve(target), delete_source, self._configuration
-        )
+
+    def join_parts(self, folder: str, target: str, start: str = "") -> None:
+        """Stream ``start`` and a folder's part files into one file, which appears all at once."""
+        system, path = self._resolve(target)
+        unfinished = self._hadoop.Path(path.getParent(), f".unfinished-{uuid.uuid4().hex}")
+        copy_bytes = self._java.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(system.create(unfinished, False)) as stream:
+            stream.write(start.encode("utf-8"))
+            for part_system, part in map(self._resolve, self.glob(f"{folder}/part-*")):
+                with closing(part_system.open(part)) as source:
+                    copy_bytes(source, stream, COPY_BUFFER_BYTES)
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
+        context.rename(unfinished, path, options)

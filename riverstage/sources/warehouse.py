@@ -1,16 +1,20 @@
 """The star schema on disk: facts, stations, the calendar and the quarantine."""
 
 from collections.abc import Callable, Collection
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverstage.functions.times import utc_date
+from riverstage.functions.times import in_months_of, month_key, utc_date
+from riverstage.scratch import materialize
 from riverstage.sources import schemas
 from riverstage.sources.commits import CommitLog, CommittedTable
 from riverstage.sources.files import Files
 
+FACT_ORDER = ("month", "grootheid", "date_id", "proces_type", "station_id", "measured_at")
+
 
 class Warehouse:
     """The warehouse tables under one folder.
@@ -40,8 +44,8 @@ class Warehouse:
     @cached_property
     def fact_table(self) -> CommittedTable:
         initial = self._starting_rows("fact_measurements", schemas.FACTS, Warehouse.facts)
-        location = f"{self.location}/fact_measurements"
-        return CommittedTable(self.spark, location, f"{schemas.FACTS}, year INT", ["year"], initial)
+        location, schema = f"{self.location}/fact_measurements", f"{schemas.FACTS}, month INT"
+        return CommittedTable(self.spark, location, schema, ["month"], initial, FACT_ORDER)
 
     def stations(self) -> DataFrame:
         return self.station_table.read()
@@ -50,11 +54,11 @@ class Warehouse:
         return self.calendar_table.read()
 
     def facts(self) -> DataFrame:
-        return self.fact_table.read().drop("year")
+        return self.fact_table.read().drop("month")
 
-    def facts_covering(self, years: Collection[int]) -> DataFrame:
-        """At least the facts of these UTC years. The partitions of other years are not opened."""
-        return self.fact_table.read(partitions=F.col("year").isin(*years)).drop("year")
+    def facts_covering(self, days: Collection[date]) -> DataFrame:
+        """At least the facts of these UTC days. The partitions of other months are not opened."""
+        return self.fact_table.read(partitions=in_months_of("month", days)).drop("month")
 
     def highest_fact_id(self) -> int:
         """Ids rise from load to load, so only the newest commit with rows has to be read."""
@@ -78,36 +82,45 @@ class Warehouse:
     ) -> DataFrame:
         """Append facts in one commit and return them. Facts without an ``id`` are given one.
 
-        Files are partitioned by year and clustered by quantity and day, so Parquet statistics
-        prune by quantity, process type and time. Rebalancing splits a day that is too large for
+        Files are partitioned by month and clustered by quantity and day, so Parquet statistics
+        prune by quantity, process type and time. Rebalancing splits a week that is too large for
         one task.
         """
-        clustered = (
-            facts.withColumn("_day", utc_date("measured_at"))
-            .withColumn("year", F.year("_day"))
-            .hint("rebalance", "grootheid", "_day")
+        week = F.floor(F.dayofmonth(utc_date("measured_at")) / 8)
+        clustered = facts.withColumns({"month": month_key("measured_at"), "_week": week}).hint(
+            "rebalance", "month", "_week"
         )
         if "id" not in facts.columns:
             next_id = self.highest_fact_id() + 1
             clustered = clustered.withColumn("id", next_id + F.monotonically_increasing_id())
-        ordered = clustered.sortWithinPartitions(
-            "year", "grootheid", "_day", "proces_type", "station_id", "measured_at"
-        )
-        return self.fact_table.commit(ordered, check=check).drop("year")
+        ordered = clustered.sortWithinPartitions(*FACT_ORDER)
+        return self.fact_table.commit(ordered, check=check).drop("month")
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Add rejected rows to the quarantine table ``name``, unless they are there already."""
-        table = CommittedTable(self.spark, self._quarantine_folder(name), rows.schema.toDDL())
-        if table.history():
-            table.append_if_any(rows.subtract(table.read()))
-        else:
+        """Add rejected rows to the quarantine table ``name``, unless they are there already.
+
+        The first column must tell where a row came from, as a request id or file name does. Only
+        the stored rows within the new ones' range of it are compared.
+        """
+        origin, folder = rows.columns[0], self._quarantine_folder(name)
+        table = CommittedTable(self.spark, folder, rows.schema.toDDL(), order=[origin])
+        if table.last_number() is None:
             table.commit(rows)
+            return
+        rows = materialize(rows)
+        lowest, highest = rows.agg(F.min(origin), F.max(origin)).first()
+        nearby = F.col(origin).between(lowest, highest) | F.col(origin).isNull()
+        table.append_if_any(rows.subtract(table.read().where(nearby)))
 
     def quarantined(self, name: str) -> DataFrame | None:
         """The rows of a quarantine table, or None if there is no such table."""
-        commits = CommitLog(self.spark, self._quarantine_folder(name)).history()
+        commits = CommitLog(self.spark, self._quarantine_folder(name)).live()
         return self.spark.read.parquet(*[commit.folder for commit in commits]) if commits else None
 
+    def report_location(self, name: str) -> str:
+        """Where jobs keep the CSV report ``name`` of what they found."""
+        return f"{self.location}/reports/{name}"
+
     def _quarantine_folder(self, name: str) -> str:
         return f"{self.location}/quarantine/{name}"
 

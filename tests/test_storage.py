@@ -31,6 +31,16 @@ def test_commits_append_to_or_replace_the_initial_rows(committed):
     assert rows(before) == [(0,), (1,)]
 
 
+def test_piled_up_appends_are_merged_but_a_large_one_is_left_alone(spark, tmp_path):
+    piled = CommittedTable(spark, str(tmp_path), "n INT", max_appends=3)
+    piled.commit(spark.range(-100_000, 0).toDF("n"))
+    for value in range(6):
+        piled.commit(numbers(value))
+    assert piled.live()[0] == piled.history()[0]
+    assert (len(piled.live()), len(piled.history())) == (3, 7)
+    assert rows(piled.read().where("n >= 0")) == [(value,) for value in range(6)]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, committed):
     failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("no"))).alias("n"))
     with pytest.raises(PySparkException):
@@ -71,7 +81,7 @@ def test_fact_ids_rise_from_load_to_load(warehouse):
 def test_fact_files_are_sorted_and_have_time_statistics(warehouse):
     days = [f"2024-01-{day:02d}" for day in range(28, 0, -1)]
     warehouse.append_facts(facts(*[fact(day, 1, grootheid=q) for day in days for q in "ZA"]))
-    (path,) = Path(warehouse.location).glob("fact_measurements/*/year=2024/*.parquet")
+    (path,) = Path(warehouse.location).glob("fact_measurements/*/month=202401/*.parquet")
     file = pq.ParquetFile(path)
     stored = [(row["grootheid"], row["measured_at"]) for row in file.read().to_pylist()]
     assert stored == sorted(stored)
