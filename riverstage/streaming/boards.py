@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from riverstage.domain import HIGH_THRESHOLDS, LOW_THRESHOLD, WARNING_THRESHOLD
 from riverstage.functions.columns import first_match
 from riverstage.functions.times import utc_date
+from riverstage.reports.rollups import with_values
 from riverstage.sources.commits import UpsertTable
-from riverstage.streaming.feed import by_station_code, new_levels
-from riverstage.streaming.running import RunningStream, start_stateful
+from riverstage.streaming.feed import INSTANT_KEY, by_station_code, measured_levels
+from riverstage.streaming.memory import FirstArrivals
+from riverstage.streaming.running import RunningStream, start
 
 DAILY_SCHEMA = """
     station_code STRING, full_date DATE, readings BIGINT, max_cm DOUBLE,
@@ -25,17 +27,19 @@ def stream_daily_exceedance(
     A day shows from its first reading on and is updated by late ones.
     """
     key = ["full_date", "station_code"]
+    seen = FirstArrivals(feed.sparkSession, f"{folder}/seen")
     days = UpsertTable(feed.sparkSession, f"{folder}/days", DAILY_SCHEMA, key)
     threshold = F.col(WARNING_THRESHOLD)
     above = F.coalesce(F.col("max_cm") > threshold, F.lit(False))
 
-    def update(levels: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        levels = with_values(seen.remember(batch, batch_id))
         dated = levels.withColumn("full_date", utc_date("measured_at"))
-        first_day = dated.agg(F.min("full_date")).first()[0]
+        dates = dated.agg(F.collect_set("full_date")).first()[0]
         added = dated.groupBy(*key).agg(
             F.count("*").alias("readings"), F.max("value_cm").alias("max_cm")
         )
-        recent = days.read().where(F.col("full_date") >= F.lit(first_day))
+        recent = days.read().where(F.col("full_date").isin(dates))
         touched = (
             recent.join(added, key, "left_semi")
             .select(*added.columns)
@@ -46,17 +50,19 @@ def stream_daily_exceedance(
         )
         days.upsert(touched.withColumns({"threshold_cm": threshold, "above": above}), batch_id)
 
-    query = start_stateful(new_levels(feed), update, f"{folder}/checkpoint", interval)
-    return RunningStream((query,), days.read)
+    query = start(measured_levels(feed), update, f"{folder}/checkpoint", interval)
+    return RunningStream(query, days.read)
 
 
 def stream_latest_levels(
     feed: DataFrame, stations: DataFrame, folder: str, interval: str | None = None
 ) -> RunningStream:
     """Keep one row per station in ``board``: its level at the latest instant, and that band."""
+    seen = FirstArrivals(feed.sparkSession, f"{folder}/seen")
     board = UpsertTable(feed.sparkSession, f"{folder}/board", LATEST_SCHEMA, ["station_code"])
 
-    def update(levels: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        levels = with_values(seen.remember(batch, batch_id)).select(*INSTANT_KEY, "value_cm")
         shown = board.read().select(*levels.columns).withColumn("is_new", F.lit(False))
         newest = (
             levels.withColumn("is_new", F.lit(True))
@@ -68,8 +74,8 @@ def stream_latest_levels(
         )
         board.upsert(newest.withColumn("band", threshold_band(F.col("value_cm"))), batch_id)
 
-    query = start_stateful(new_levels(feed), update, f"{folder}/checkpoint", interval)
-    return RunningStream((query,), board.read)
+    query = start(measured_levels(feed), update, f"{folder}/checkpoint", interval)
+    return RunningStream(query, board.read)
 
 
 def threshold_band(level: Column) -> Column:

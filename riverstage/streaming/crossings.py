@@ -7,16 +7,21 @@ from riverstage.domain import SECONDS_PER_HOUR, WARNING_THRESHOLD
 from riverstage.functions.times import shifted, time_block
 from riverstage.operators.dedup import last_per_key
 from riverstage.operators.joins import join_lookup
+from riverstage.operators.merge import absent_from
 from riverstage.operators.sequences import consecutive_pairs
+from riverstage.reports.rollups import with_values
+from riverstage.scratch import materialize
 from riverstage.sources.commits import CommittedTable, UpsertTable
-from riverstage.streaming.feed import INSTANT_KEY, MEMORY_SECONDS, by_station_code, new_levels
-from riverstage.streaming.running import RunningStream, start_stateful
+from riverstage.streaming.feed import INSTANT_KEY, TIMELY_SECONDS, by_station_code, measured_levels
+from riverstage.streaming.memory import FirstArrivals
+from riverstage.streaming.running import RunningStream, start
 
 EVENT_SCHEMA = """
     station_code STRING, measured_at TIMESTAMP, direction STRING, value_cm DOUBLE,
     previous_at TIMESTAMP
 """
-RECENT_SCHEMA = "station_code STRING, measured_at TIMESTAMP, value_cm DOUBLE, high BOOLEAN"
+RECENT_SCHEMA = "station_code STRING, measured_at TIMESTAMP, value_cm DOUBLE, is_anchor BOOLEAN"
+READING = (*INSTANT_KEY, "value_cm")
 
 
 def stream_threshold_crossings(
@@ -25,28 +30,45 @@ def stream_threshold_crossings(
     """Keep the crossings of the warning level in ``events``, in the order of the readings' times.
 
     An event is emitted at once. A late reading can fall between two known ones, so it may add,
-    correct or retract events. The readings that it can still become a neighbour of are kept in
-    the table ``recent``; per-station state would put a busy station in a single task.
+    correct or retract events. Its neighbours are normally in the table ``recent``, which holds the
+    days that the next poll can repeat and one older anchor per station. Only for a reading before
+    its anchor is the station's whole history read.
     """
     spark = feed.sparkSession
+    seen = FirstArrivals(spark, f"{folder}/seen")
     events = UpsertTable(spark, f"{folder}/events", EVENT_SCHEMA, INSTANT_KEY)
     recent = CommittedTable(spark, f"{folder}/recent", RECENT_SCHEMA)
     limits = by_station_code(stations).select("station_code", WARNING_THRESHOLD).dropna()
-    high = (F.col("value_cm") > F.col(WARNING_THRESHOLD)).alias("high")
+    is_high = F.col("value_cm") > F.col(WARNING_THRESHOLD)
 
-    def update(levels: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         # ``recent`` is written last, so a replay sees it as the first attempt did, or is done.
         if recent.has_reached(batch_id):
             return
-        added = join_lookup(levels, limits, ["station_code"], spread_by=["measured_at"]).select(
-            *levels.columns, high, F.lit(True).alias("is_new")
-        )
-        known = added.unionByName(recent.read().withColumn("is_new", F.lit(False)))
-        events.upsert(_changed_events(known), batch_id)
+        added = with_values(seen.remember(batch, batch_id)).select(*READING)
+        earlier = _possible_neighbours(added, recent.read(), seen)
+        new = added.withColumns({"is_anchor": F.lit(False), "is_new": F.lit(True)})
+        known = materialize(earlier.withColumn("is_new", F.lit(False)).unionByName(new))
+        judged = join_lookup(known, limits, ["station_code"], spread_by=["measured_at"])
+        events.upsert(_changed_events(judged.withColumn("high", is_high)), batch_id)
         recent.commit(_still_reachable(known), replace=True, number=batch_id)
 
-    query = start_stateful(new_levels(feed), update, f"{folder}/checkpoint", interval)
-    return RunningStream((query,), events.read)
+    query = start(measured_levels(feed), update, f"{folder}/checkpoint", interval)
+    return RunningStream(query, events.read)
+
+
+def _possible_neighbours(added: DataFrame, recent: DataFrame, seen: FirstArrivals) -> DataFrame:
+    """The recent readings, and all others of the stations that got one before their anchor."""
+    anchors = recent.where("is_anchor").select(*INSTANT_KEY).toDF("station_code", "anchored_at")
+    oldest = added.groupBy("station_code").agg(F.min("measured_at").alias("oldest_at"))
+    is_late = F.col("oldest_at") < F.col("anchored_at")
+    late = materialize(oldest.join(anchors, "station_code").where(is_late).select("station_code"))
+    if late.isEmpty():
+        return recent
+    stored = with_values(seen.read()).select(*READING, F.lit(False).alias("is_anchor"))
+    history = join_lookup(stored, late, ["station_code"], ["measured_at"], "left_semi")
+    others = join_lookup(recent, late, ["station_code"], ["measured_at"], "left_anti")
+    return others.unionByName(absent_from(history, added, INSTANT_KEY))
 
 
 def _changed_events(known: DataFrame) -> DataFrame:
@@ -70,8 +92,11 @@ def _changed_events(known: DataFrame) -> DataFrame:
 
 
 def _still_reachable(known: DataFrame) -> DataFrame:
-    """The readings within the feed's memory, and each station's last one before that."""
-    newest = known.agg(F.max("measured_at")).scalar()
-    settled = F.col("measured_at") < shifted(newest, -MEMORY_SECONDS)
+    """The readings that a poll like this batch's can repeat, and each station's last one before.
+
+    The horizon follows the batch, so a poll with a wrong clock moves it only once.
+    """
+    newest = known.where("is_new").agg(F.max("measured_at")).scalar()
+    settled = F.coalesce(F.col("measured_at") < shifted(newest, -TIMELY_SECONDS), F.lit(False))
     anchors = last_per_key(known.where(settled), ["station_code"], ["measured_at"])
-    return known.where(~settled).unionByName(anchors)
+    return known.where(~settled).unionByName(anchors.withColumn("is_anchor", F.lit(True)))

@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from riverstage.ingest.cleaning import with_instant
 from riverstage.ingest.observations import datum_is_accepted
 from riverstage.sources.commits import CommittedTable
-from riverstage.streaming.feed import INSTANT_KEY, first_arrivals, is_timely, timely_readings
-from riverstage.streaming.running import RunningStream, append_once, start
-
-SCHEMA = """
-    station_code STRING, measured_at TIMESTAMP, grootheid STRING, proces_type STRING,
-    polled_at TIMESTAMP, value_cm DOUBLE
-"""
+from riverstage.streaming.feed import is_timely, timely_readings
+from riverstage.streaming.memory import FirstArrivals
+from riverstage.streaming.running import RunningStream, start
 
 
 def stream_dedup(feed: DataFrame, folder: str, interval: str | None = None) -> RunningStream:
@@ -21,15 +17,17 @@ def stream_dedup(feed: DataFrame, folder: str, interval: str | None = None) -> R
     Rows that are not timely are set aside in ``untimely``, from where a batch load can take them.
     """
     spark = feed.sparkSession
-    readings = CommittedTable(spark, f"{folder}/readings", SCHEMA)
+    readings = FirstArrivals(spark, f"{folder}/readings")
     set_aside = CommittedTable(spark, f"{folder}/untimely", feed.schema.toDDL())
+    is_usable = datum_is_accepted(F.col("hoedanigheid")) & F.col("proces_type").isNotNull()
+
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            set_aside.append_once(batch.where(~is_timely()), batch_id)
+            readings.remember(timely_readings(batch.where(is_usable)), batch_id)
+        finally:
+            batch.unpersist()
 
-    usable = feed.where(datum_is_accepted(F.col("hoedanigheid")) & F.col("proces_type").isNotNull())
-    key = [*INSTANT_KEY, "grootheid", "proces_type"]
-    firsts = first_arrivals(timely_readings(usable), key, ["polled_at", "value_cm"])
-    untimely = with_instant(feed).where(~is_timely())
-    queries = (
-        start(firsts, append_once(readings), f"{folder}/checkpoint", interval),
-        start(untimely, append_once(set_aside), f"{folder}/checkpoint_untimely", interval),
-    )
-    return RunningStream(queries, readings.read)
+    query = start(with_instant(feed), sort_out, f"{folder}/checkpoint", interval)
+    return RunningStream(query, readings.read)

@@ -1,11 +1,9 @@
-"""The live feed of polled readings, and the stateful step that all its consumers share.
+"""The live feed of polled readings.
 
-Every poll repeats the last seven days, so most readings arrive several times. State is keyed by
-station and instant, which spreads a busy station over all tasks, and each entry has a fixed size.
+Every poll repeats the last seven days, so most readings arrive several times. Polls may land in
+any order and however late; ``riverstage.streaming.memory`` tells which of their readings are new.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +12,11 @@ from riverstage.functions.numbers import data_or_null
 from riverstage.functions.times import shifted
 from riverstage.ingest.cleaning import with_instant
 from riverstage.ingest.observations import POINT_ORDER, decode_responses, flatten_observations
-from riverstage.reports.rollups import select_series, with_values
+from riverstage.reports.rollups import select_series
 
 # A row is timely if its reading lies at most this long before its poll, and not after it.
 TIMELY_SECONDS = 192 * SECONDS_PER_HOUR
 
-# A poll may still land after one that was taken up to this much later.
-POLL_DELAY_SECONDS = 96 * SECONDS_PER_HOUR
-
-# Readings older than this cannot arrive again in a timely row, so they are forgotten. The extra
-# second is there because Spark also drops a row that lies exactly on the watermark.
-MEMORY_SECONDS = TIMELY_SECONDS + POLL_DELAY_SECONDS + 1
-
 INSTANT_KEY = ("station_code", "measured_at")
 
 
@@ -47,50 +38,20 @@ def is_timely() -> Column:
     return F.coalesce(in_window, F.lit(False))
 
 
-def timely_readings(feed: DataFrame) -> DataFrame:
-    """The timely rows with their ``measured_at``, "no data" as null, and a watermark.
-
-    Untimely rows go first, so that a clock error cannot push the watermark into the future.
-    """
-    return (
-        with_instant(feed)
-        .where(is_timely())
-        .withColumn("value_cm", data_or_null("value_cm"))
-        .withWatermark("measured_at", f"{MEMORY_SECONDS} seconds")
-    )
+def timely_readings(dated: DataFrame) -> DataFrame:
+    """Of a feed with ``measured_at``, the timely rows, with "no data" as null."""
+    return dated.where(is_timely()).withColumn("value_cm", data_or_null("value_cm"))
 
 
 def timely_levels(feed: DataFrame) -> DataFrame:
     """The timely levels in the national datum, measured and forecast."""
     is_level = (F.col("grootheid") == LEVEL) & (F.col("hoedanigheid") == LEVEL_DATUM)
-    return timely_readings(feed.where(is_level))
-
-
-def this_batch() -> Column:
-    """Tells micro-batches apart: in a stream, the current time is the start of the batch."""
-    return F.current_timestamp()
-
-
-def first_arrivals(readings: DataFrame, key: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
-    """Emit each key once, in the batch where it first appears, with the lowest ``row_id``'s values.
-
-    ``dropDuplicates`` would keep an arbitrary copy of those inside one batch. So this is an
-    aggregate that remembers when it first saw a key, and lets only that batch's update through.
-    """
-    firsts = [F.min_by(name, "row_id").alias(name) for name in kept]
-    return (
-        readings.withColumn("_batch", this_batch())
-        .groupBy(*key)
-        .agg(*firsts, F.min("_batch").alias("_batch"))
-        .where(F.col("_batch") == this_batch())
-        .drop("_batch")
-    )
+    return timely_readings(with_instant(feed.where(is_level)))
 
 
-def new_levels(feed: DataFrame) -> DataFrame:
-    """Each measured level once. One whose first copy has no value never counts."""
-    measured = select_series(timely_levels(feed))
-    return with_values(first_arrivals(measured, INSTANT_KEY, ["value_cm"]))
+def measured_levels(feed: DataFrame) -> DataFrame:
+    """The timely levels that are sensor readings."""
+    return timely_levels(select_series(feed))
 
 
 def by_station_code(stations: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from riverstage.domain import FORECAST, MEASURED
 from riverstage.sources.commits import CommittedTable
-from riverstage.streaming.feed import INSTANT_KEY, this_batch, timely_levels
-from riverstage.streaming.running import RunningStream, append_once, start
+from riverstage.streaming.feed import INSTANT_KEY, timely_levels
+from riverstage.streaming.memory import FirstArrivals
+from riverstage.streaming.running import RunningStream, start
 
 SCHEMA = """
     station_code STRING, measured_at TIMESTAMP, forecast_cm DOUBLE, reading_cm DOUBLE,
@@ -19,28 +20,24 @@ def stream_forecast_errors(
 ) -> RunningStream:
     """Append an instant's forecast error to ``errors`` when the second of its two values arrives.
 
-    One state entry holds the first forecast and the first reading of an instant, so it both
-    drops repeats and joins. The watermark clears it, matched or not.
+    An unmatched value is looked at again only if a later poll has a reading of its day.
     """
+    seen = FirstArrivals(feed.sparkSession, f"{folder}/seen")
+    errors = CommittedTable(feed.sparkSession, f"{folder}/errors", SCHEMA)
 
-    def first_value(process: str) -> Column:
-        return F.min_by("value_cm", F.when(F.col("proces_type") == process, F.col("row_id")))
-
-    def first_batch(process: str) -> Column:
-        return F.min(F.when(F.col("proces_type") == process, F.col("batch")))
-
-    completed = (
-        timely_levels(feed)
-        .withColumn("batch", this_batch())
-        .groupBy(*INSTANT_KEY)
-        .agg(
-            first_value(FORECAST).alias("forecast_cm"),
-            first_value(MEASURED).alias("reading_cm"),
-            F.greatest(first_batch(FORECAST), first_batch(MEASURED)).alias("completed_in"),
+    def value_of(process: str) -> Column:
+        return F.max(F.when(F.col("proces_type") == process, F.col("value_cm")))
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        new = seen.remember(batch, batch_id)
+        completed = (
+            seen.on_days_of(new)
+            .join(new, list(INSTANT_KEY), "left_semi")
+            .groupBy(*INSTANT_KEY)
+            .agg(value_of(FORECAST).alias("forecast_cm"), value_of(MEASURED).alias("reading_cm"))
+            .withColumn("error_cm", F.col("forecast_cm") - F.col("reading_cm"))
         )
-        .withColumn("error_cm", F.col("forecast_cm") - F.col("reading_cm"))
-        .where(F.col("error_cm").isNotNull() & (F.col("completed_in") == this_batch()))
-    )
-    errors = CommittedTable(feed.sparkSession, f"{folder}/errors", SCHEMA)
-    query = start(completed, append_once(errors), f"{folder}/checkpoint", interval)
-    return RunningStream((query,), errors.read)
+        errors.append_once(completed.where(F.col("error_cm").isNotNull()), batch_id)
+
+    levels = timely_levels(feed.where(F.col("proces_type").isin(FORECAST, MEASURED)))
+    return RunningStream(start(levels, score, f"{folder}/checkpoint", interval), errors.read)

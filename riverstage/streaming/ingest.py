@@ -21,7 +21,7 @@ def stream_ingest(
 
     def loaded() -> DataFrame:
         table = warehouse.fact_table
-        return table.read_commits(table.history()).drop("year")
+        return table.read_commits(table.live()).drop("month")
 
     query = start(responses, load, f"{warehouse.location}/checkpoints/ingest", interval)
-    return RunningStream((query,), loaded)
+    return RunningStream(query, loaded)

@@ -1,52 +1,29 @@
 """Start streaming queries and wait for their results."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riverstage.scratch import materialize
-from riverstage.session import session_settings
-from riverstage.sources.commits import CommittedTable
-
-logger = logging.getLogger(__name__)
-
 BatchWriter = Callable[[DataFrame, int], None]
 
-# Used unless the session has its own choice.
-STREAM_DEFAULTS = {
-    # State grows with the network, so it lives on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # No result waits for the watermark, so old state can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class RunningStream:
     """A started streaming job. ``result`` reads its output as it is at that moment."""
 
-    queries: tuple[StreamingQuery, ...]
+    query: StreamingQuery
     result: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
         """Wait until the job ends, as one without an ``interval`` does, and return its output."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
-                _warn_of_dropped_rows(query)
+            self.query.awaitTermination()
         finally:
-            self.stop()
+            self.query.stop()
         return self.result()
 
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -69,48 +46,5 @@ def start(
     what has landed and ends. After a stop the last batch comes again under the same id.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    spark = stream.sparkSession
-    settings = {name: spark.conf.get(name, default) for name, default in STREAM_DEFAULTS.items()}
-    with session_settings(spark, settings):
-        return writer.foreachBatch(write).trigger(**trigger).start()
-
-
-def start_stateful(
-    stream: DataFrame, write: BatchWriter, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """``start`` for a stream with state, where ``write`` may use a batch many times or not at all.
-
-    Each batch is computed exactly once, which is what advances the state.
-    """
-
-    def write_computed(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
-        # Spark turns adaptive execution off for stateful plans; what follows is plain batch work.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            write(rows, batch_id)
-
-    return start(stream, write_computed, checkpoint, interval)
-
-
-def append_once(table: CommittedTable) -> BatchWriter:
-    """A writer that appends every batch to ``table`` exactly once."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if table.has_reached(batch_id):
-            # A replayed batch must still be computed, as that is what advances the state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.commit(batch, number=batch_id)
-
-    return append
-
-
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        logger.warning("%d readings came in polls that landed too late to be used", dropped)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(write).trigger(**trigger).start()

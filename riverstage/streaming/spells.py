@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from riverstage.domain import SECONDS_PER_HOUR
 from riverstage.functions.times import MICROS_PER_SECOND, time_block
 from riverstage.operators.sequences import with_run_number
-from riverstage.reports.rollups import select_series, with_values
+from riverstage.reports.rollups import with_values
 from riverstage.sources.commits import UpsertTable
-from riverstage.streaming.feed import INSTANT_KEY, first_arrivals, timely_levels
-from riverstage.streaming.running import RunningStream, start_stateful
+from riverstage.streaming.feed import measured_levels
+from riverstage.streaming.memory import FirstArrivals
+from riverstage.streaming.running import RunningStream, start
 
 SCHEMA = "station_code STRING, first_at TIMESTAMP, last_at TIMESTAMP, readings BIGINT"
 KEY = ("station_code", "first_at")
@@ -26,14 +27,15 @@ def stream_reporting_spells(
     A late reading may lengthen a spell or join two, whose rows are then replaced. Spark's
     ``session_window`` would hold back unfinished spells and sort a station in a single task.
     """
+    seen = FirstArrivals(feed.sparkSession, f"{folder}/seen")
     spells = UpsertTable(feed.sparkSession, f"{folder}/spells", SCHEMA, KEY)
 
-    def update(instants: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        instants = seen.remember(batch, batch_id)
         spells.upsert(_changed_spells(spells.read(), instants, max_break_seconds), batch_id)
 
-    instants = first_arrivals(with_values(select_series(timely_levels(feed))), INSTANT_KEY)
-    query = start_stateful(instants, update, f"{folder}/checkpoint", interval)
-    return RunningStream((query,), spells.read)
+    query = start(with_values(measured_levels(feed)), update, f"{folder}/checkpoint", interval)
+    return RunningStream(query, spells.read)
 
 
 def _changed_spells(stored: DataFrame, instants: DataFrame, max_break_seconds: int) -> DataFrame:
