@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverstage.domain import LEVEL, LEVEL_DATUM, MEASURED, NO_DATUM
 from riverstage.functions.columns import computed_once, first_match
 from riverstage.functions.documents import parse_object
 from riverstage.functions.numbers import or_zero
+from riverstage.operators.joins import broadcast_limit
+from riverstage.scratch import materialize
 
 # The parts of a response body that are read: a list of series, each with a list of points.
 POINT_FIELDS = """
@@ -27,6 +29,9 @@ BODY_FIELDS = """
 
 FIRST_ERROR_STATUS = 400
 
+# A request id as one row in Spark's memory.
+REQUEST_ID_BYTES = 16
+
 # Stands in for the quantity or datum of a series that names none.
 UNKNOWN_CODE = "?"
 
@@ -44,14 +49,23 @@ def latest_attempts(
 ) -> DataFrame:
     """Of the requests that share ``key``, keep the one sent last.
 
-    ``stations``, a table of ``code``, limits the result to their requests. The choice is made
-    on the narrow request columns; bodies are only ever joined on their unique ``request_id``.
+    ``stations``, a table of ``code``, limits the result to their requests. The choice is made on
+    the narrow request columns. Bodies stay where they are as long as either the ids to drop, which
+    are normally few, or the ids to keep fit a broadcast.
     """
-    latest = responses.groupBy(*key).agg(F.max("request_id").alias("request_id"))
+    request_id = F.col("request_id")
+    is_last = request_id == F.max(request_id).over(Window.partitionBy(*key))
+    requests = responses.withColumn("_keep", is_last)
     if stations is not None:
-        codes = stations.select(F.col("code").alias("station_code"))
-        latest = latest.join(codes, "station_code", "left_semi")
-    return responses.join(latest.select("request_id"), "request_id", "left_semi")
+        codes = stations.select("code", F.lit(True)).distinct().toDF("station_code", "_listed")
+        requests = requests.join(codes, "station_code", "left")
+        requests = requests.withColumn("_keep", F.col("_keep") & F.col("_listed").isNotNull())
+    verdicts = materialize(requests.select(request_id, "_keep"))
+    kept, dropped = verdicts.agg(F.count_if("_keep"), F.count_if(~F.col("_keep"))).first()
+    fewer = verdicts.where(F.col("_keep") == (kept < dropped)).select(request_id)
+    fits = min(kept, dropped) * REQUEST_ID_BYTES <= broadcast_limit(responses.sparkSession)
+    how = "left_semi" if kept < dropped else "left_anti"
+    return responses.join(fewer.hint("broadcast" if fits else "shuffle_hash"), "request_id", how)
 
 
 def decode_responses(responses: DataFrame, *, read_points: bool = True) -> DataFrame:
@@ -106,7 +120,7 @@ def count_points(wanted: Callable[[Column], Column] | None = None) -> Column:
 
 
 def count_readings(decoded: DataFrame) -> DataFrame:
-    """Replace ``series`` by the ``readings`` that flattening gives and the ``measured`` ones."""
+    """Add the number of ``readings`` that flattening gives, and of ``measured`` ones."""
 
     def accepted(series: Column) -> Column:
         return datum_is_accepted(series["hoedanigheid"])
@@ -115,7 +129,7 @@ def count_readings(decoded: DataFrame) -> DataFrame:
         return accepted(series) & (process_type(series) == MEASURED)
 
     counts = {"readings": count_points(accepted), "measured": count_points(measured)}
-    return decoded.withColumns(counts).drop("series")
+    return decoded.withColumns(counts)
 
 
 def flatten_observations(

@@ -1,15 +1,17 @@
 """Turn landed responses into CSV files: yearly ones into archives, polls into snapshots.
 
-Everything goes under one output folder. ``current_files`` and ``current_report`` in
-``riverstage.sources.csv_files`` tell which commit holds a file now::
+Everything goes under one output folder. A manifest tells which commit holds each file now, and
+``riverstage.jobs.publish_archive`` turns them into plain files::
 
     archive/commit=*/file_name=CODE_3y.csv/           levels of one station
     archive/commit=*/file_name=CODE_debiet_3y.csv/    discharge of one station
-    snapshots/commit=*/snapshot_date=2026-04-15/      one poll of all stations
+    snapshots/commit=*/file_name=2026-04-15/          one poll of all stations
+    {archive,snapshots}/manifest/commit=*/            the current files
     reports/NAME/commit=*/                            coverage, and the requests that failed
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +31,15 @@ from riverstage.ingest.observations import (
 from riverstage.ingest.stations import label_stations, listed_codes
 from riverstage.jobs.findings import warn_about
 from riverstage.reports.responses import coverage_report, rows_per_station
-from riverstage.scratch import materialize
+from riverstage.scratch import materialize, scratch_table
 from riverstage.sources.csv_files import read_report, write_readings, write_report
 from riverstage.sources.schemas import FAILED_RESPONSES
 
 logger = logging.getLogger(__name__)
 
+# What a manifest calls the files of each quantity, and those of the polls.
+FILE_KINDS = {LEVEL: "level", DISCHARGE: "discharge", POLL: "snapshot"}
+
 
 def archive_folder(output: str) -> str:
     """Where the archives of an output folder are, to hand to the loader."""
@@ -120,41 +125,59 @@ def weekly_snapshot(
     # There is one run per date, so the calendar bounds this broadcast and the list of dates.
     latest = polls.join(F.broadcast(runs.select("period_end")), "period_end", "left_semi")
     chosen = latest_attempts(latest, ["period_end", "station_code"], listed_codes(registry))
-    decoded = materialize(decode_responses(chosen))
-    counted = materialize(count_readings(decoded))
-    _report_failures(counted, f"{output}/reports/failed_polls")
+    counted = _decoded(chosen, f"{output}/reports/failed_polls")
 
     report = materialize(rows_per_station(counted, registry, runs))
     totals = report.groupBy("snapshot_date").agg(
         F.count("*"), F.count_if("successful"), F.sum("row_count")
     )
-    # A run that delivered nothing still replaces the earlier snapshot of its date.
-    empty_dates = []
     for day, attempted, successful, rows in sorted(totals.collect()):
         message = "snapshot %s: %d stations attempted, %d successful, %d failed, %d rows"
         logger.info(message, day, attempted, successful, attempted - successful, rows)
-        if rows == 0:
-            empty_dates.append(day.isoformat())
 
-    readings = flatten_observations(decoded, carry=["snapshot_date"])
-    order = ["station_code", "series_no", "point_no"]
-    write_readings(readings, f"{output}/snapshots", "snapshot_date", order, empty_dates)
+    # A run that delivered nothing still replaces the earlier snapshot of its date.
+    named = counted.unionByName(runs, allowMissingColumns=True).withColumn(
+        "file_name", F.col("snapshot_date").cast("string")
+    )
+    files = _file_totals(named, ["file_name"], FILE_KINDS[POLL])
+    write_readings(_readings_by_file(named, "station_code"), f"{output}/snapshots", files)
     return report
 
 
 def _write_archive(responses: DataFrame, quantity: str, output: str) -> DataFrame:
     """Write the responses' readings, and return the responses with their reading counts."""
-    decoded = materialize(decode_responses(responses))
-    counted = materialize(count_readings(decoded))
-    _report_failures(counted, f"{output}/reports/failed_backfill_{quantity}")
-    readings = flatten_observations(decoded, carry=["period_start"])
-    named = readings.withColumn("file_name", archive_name("station_code", quantity))
-    order = ["period_start", "series_no", "point_no"]
-    write_readings(named, archive_folder(output), "file_name", order)
+    counted = _decoded(responses, f"{output}/reports/failed_backfill_{quantity}")
+    named = counted.where(F.col("readings") > 0).withColumn(
+        "file_name", archive_name("station_code", quantity)
+    )
+    files = _file_totals(named, ["file_name", "station_code"], FILE_KINDS[quantity])
+    write_readings(_readings_by_file(named, "period_start"), archive_folder(output), files)
     return counted
 
 
-def _report_failures(counted: DataFrame, location: str) -> None:
+def _decoded(responses: DataFrame, failure_report: str) -> DataFrame:
+    """Decode once, into Parquet, so that the counts can be read without the points beside them."""
+    counted = scratch_table(count_readings(decode_responses(responses)))
     failures = failed_responses(counted)
-    folder = write_report(failures, location, ["station_code", "period_start"])
-    warn_about(failures, f"requests failed (all are listed in {folder})")
+    folder = write_report(failures, failure_report, ["station_code", "period_start"])
+    warn_about(failures, "requests failed", listed_in=folder)
+    return counted
+
+
+def _file_totals(counted: DataFrame, file: Sequence[str], kind: str) -> DataFrame:
+    return counted.groupBy(*file).agg(
+        F.lit(kind).alias("kind"),
+        F.zeroifnull(F.sum("readings")).alias("row_count"),
+        F.max(F.when(F.col("readings") > 0, F.col("request_id"))).alias("last_request_id"),
+    )
+
+
+def _readings_by_file(counted: DataFrame, order: str) -> DataFrame:
+    """The readings sorted by file, ``order`` and place. They are shuffled as whole responses."""
+    spark = counted.sparkSession
+    # Creating files takes time too, so the tasks are not merged even where the data is small.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counted.where(F.col("readings") > 0).repartitionByRange(tasks, "file_name", order)
+    carried = [name for name in ("file_name", order) if name != "station_code"]
+    readings = flatten_observations(ranged, carry=carried)
+    return readings.sortWithinPartitions("file_name", order, "series_no", "point_no")

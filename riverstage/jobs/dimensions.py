@@ -16,7 +16,7 @@ from riverstage.ingest.stations import (
     missing_required_fields,
     new_stations,
 )
-from riverstage.jobs.findings import CheckFailed, warn_about
+from riverstage.jobs.findings import CheckFailed, report_findings, warn_about
 from riverstage.operators.merge import absent_from
 from riverstage.scratch import materialize
 from riverstage.sources.warehouse import Warehouse
@@ -27,7 +27,8 @@ logger = logging.getLogger(__name__)
 def validate_registry(registry: DataFrame) -> DataFrame:
     """Log whether every registry entry has its required fields, and return the missing ones."""
     missing = missing_required_fields(registry)
-    verdict = "not all" if warn_about(missing, "required fields are missing") else "all"
+    incomplete = warn_about(missing, "required fields are missing", listed_in="the result")
+    verdict = "not all" if incomplete else "all"
     logger.info("the registry has %d entries, and %s are complete", registry.count(), verdict)
     return missing
 
@@ -38,7 +39,8 @@ def seed_stations(registry: DataFrame, warehouse: Warehouse) -> DataFrame:
     Stored stations keep their id and values. Incomplete entries go to the quarantine.
     """
     rejected = missing_required_fields(registry)
-    if warn_about(rejected, "required fields are missing, so their entries are not seeded"):
+    what = "required fields are missing, so their entries are not seeded"
+    if warn_about(rejected, what, listed_in="the quarantine"):
         warehouse.quarantine("registry_entries", rejected)
     stored = warehouse.stations()
     inserted = warehouse.station_table.append_if_any(new_stations(registry, stored))
@@ -61,10 +63,13 @@ def seed_dates(warehouse: Warehouse, period: Period = CALENDAR_PERIOD) -> DataFr
 
 
 def load_thresholds(thresholds: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the registry's thresholds; return the dimension with its stations ``updated``."""
+    """Store the registry's thresholds; return the dimension with its stations ``updated``.
+
+    The warehouse's report ``thresholds_without_station`` lists every code that matched none.
+    """
     stored = warehouse.stations()
     unknown = absent_from(thresholds.select("code"), stored, ["code"])
-    warn_about(unknown, "threshold codes match no station")
+    _report(unknown, "threshold codes match no station", warehouse, "thresholds_without_station")
     updated = apply_thresholds(stored, thresholds)
     warehouse.station_table.commit(updated, replace=True)
     return updated
@@ -75,6 +80,9 @@ def add_coordinates(
 ) -> DataFrame:
     """Store the listed stations' coordinates; return the dimension with those ``updated``.
 
+    The warehouse's reports ``no_coordinates`` and ``coordinates_without_station`` list every code
+    that was missed.
+
     A catalogue without a single usable location has probably changed its format. Nothing is
     written then, and the failure is raised or, if not ``strict``, logged.
     """
@@ -88,7 +96,12 @@ def add_coordinates(
         logger.error(failure)
         return updated
     unlocated = absent_from(listed_codes(registry), coordinates, ["code"])
-    warn_about(unlocated, "listed codes have no coordinates")
-    warn_about(absent_from(coordinates, stored, ["code"]), "located codes match no station")
+    _report(unlocated, "listed codes have no coordinates", warehouse, "no_coordinates")
+    unknown = absent_from(coordinates, stored, ["code"])
+    _report(unknown, "located codes match no station", warehouse, "coordinates_without_station")
     warehouse.station_table.commit(updated, replace=True)
     return updated
+
+
+def _report(codes: DataFrame, what: str, warehouse: Warehouse, name: str) -> None:
+    report_findings(codes, what, warehouse.report_location(name), order=["code"])

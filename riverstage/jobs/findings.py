@@ -1,25 +1,34 @@
 """Tell the operator about rows that need attention."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from riverstage.functions.documents import compact_json
+from riverstage.sources.csv_files import read_report, write_report
 
 logger = logging.getLogger(__name__)
 
-EXAMPLES = 10
+LOGGED_EXAMPLES = 10
 
 
 class CheckFailed(RuntimeError):
     """A job found its input or its own result unfit, and stopped."""
 
 
-def warn_about(findings: DataFrame, what: str) -> int:
-    """Log how many ``findings`` there are, with a few examples, and return that number."""
-    examples = findings.select(compact_json("*")).take(EXAMPLES)
-    count = len(examples) if len(examples) < EXAMPLES else findings.count()
+def report_findings(findings: DataFrame, what: str, location: str, order: Sequence[str]) -> int:
+    """Replace the CSV report at ``location`` by all ``findings``; warn of them and count them."""
+    folder = write_report(findings, location, order)
+    written = read_report(findings.sparkSession, location, findings.schema.toDDL())
+    return warn_about(written, what, listed_in=folder)
+
+
+def warn_about(findings: DataFrame, what: str, listed_in: str) -> int:
+    """Log how many ``findings`` there are, where all of them are, and a few; return the number."""
+    examples = findings.select(compact_json("*")).take(LOGGED_EXAMPLES)
+    count = len(examples) if len(examples) < LOGGED_EXAMPLES else findings.count()
     if count:
         shown = "".join(f"\n  {example}" for (example,) in examples)
-        logger.warning("%d %s, such as:%s", count, what, shown)
+        logger.warning("%d %s (all are listed in %s), such as:%s", count, what, listed_in, shown)
     return count

@@ -2,25 +2,33 @@
 
 Spark writes a file as a folder of parts. Every part starts with the header, and the parts are in
 order when sorted by name. Each run writes one commit (see ``riverstage.sources.commits``), and
-a file in it replaces the file of that name in all earlier commits.
+then a new manifest, in which its files replace those of their names.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from posixpath import basename
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverstage.functions.columns import ColumnOrName, computed_once
 from riverstage.functions.times import day_start, shifted
 from riverstage.ingest.archive import COMMON_SUFFIX, CSV_COLUMNS
 from riverstage.operators.joins import join_lookup
+from riverstage.operators.merge import absent_from
 from riverstage.scratch import materialize
 from riverstage.session import session_settings
 from riverstage.sources import schemas
 from riverstage.sources.commits import CommitLog
-from riverstage.sources.files import Files, without_wildcards
+from riverstage.sources.files import Files
+from riverstage.sources.manifests import (
+    FILE_KEY,
+    MANIFEST,
+    PUBLISHED_MANIFEST_FILE,
+    escaped,
+    unescaped,
+)
 
 # Standard double-quote quoting, cells written as they are, and times in UTC.
 WRITE_OPTIONS = {
@@ -32,6 +40,11 @@ WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 
+HEADER = ",".join(CSV_COLUMNS)
+
+# The folder of a commit that all its files without readings share. Spark's readers skip it.
+NO_READINGS = "_no_readings"
+
 # The row ids of a snapshot start at its day number times this.
 ROW_IDS_PER_SNAPSHOT = 10**13
 
@@ -67,34 +80,30 @@ def reading_cells() -> list[Column]:
     ]
 
 
-def write_readings(
-    readings: DataFrame,
-    location: str,
-    file_column: str,
-    order: Sequence[str],
-    empty_files: Sequence[str] = (),
-) -> None:
-    """Write raw readings as one sorted CSV file per value of ``file_column``.
+def write_readings(readings: DataFrame, location: str, files: DataFrame) -> None:
+    """Write raw readings as one CSV file per ``file_name``, and enter ``files`` in the manifest.
 
-    Exactly the files that get readings are replaced, and the ``empty_files`` by a bare header.
-    The sort cuts by range, so a file that holds much of the data is written by many tasks.
+    The readings must be sorted by file across their partitions, so that a large file is written
+    by many tasks. ``files`` has the manifest's columns but ``path``. Exactly those are replaced,
+    and one with a ``row_count`` of 0 by a bare header.
     """
-    records = readings.orderBy(file_column, *order).select(*reading_cells(), file_column)
-    with CommitLog(readings.sparkSession, location).committing() as commit:
-        records.write.options(**WRITE_OPTIONS).partitionBy(file_column).csv(commit.folder)
-        for name in empty_files:
-            header = records.drop(file_column).where(F.lit(False))
-            header.write.options(**WRITE_OPTIONS).csv(f"{commit.folder}/{file_column}={name}")
+    spark, records = readings.sparkSession, readings.select(*reading_cells(), "file_name")
+    name = F.concat(F.lit("file_name="), escaped("file_name"))
+    with CommitLog(spark, location).committing() as commit:
+        records.write.options(**WRITE_OPTIONS).partitionBy("file_name").csv(commit.folder)
+        Files(spark).write_text(f"{commit.folder}/{NO_READINGS}/part-0.csv", f"{HEADER}\n")
+    folder = F.when(F.col("row_count") > 0, name).otherwise(NO_READINGS)
+    written = files.withColumn("path", F.concat(F.lit(f"{basename(commit.folder)}/"), folder))
+    unchanged = absent_from(current_files(spark, location), files, FILE_KEY)
+    manifest = unchanged.unionByName(written, allowMissingColumns=True)
+    write_report(manifest, f"{location}/manifest", FILE_KEY)
 
 
-def current_files(spark: SparkSession, location: str) -> dict[str, str]:
-    """The folder that holds each file of ``write_readings`` now, by the file's name."""
-    files = Files(spark)
-    return {
-        unquote(folder.rpartition("=")[2]): folder
-        for commit in CommitLog(spark, location).history()
-        for folder in files.glob(f"{commit.folder}/*=*")
-    }
+def current_files(spark: SparkSession, location: str) -> DataFrame:
+    """The manifest of the files that ``write_readings`` keeps at ``location``."""
+    if CommitLog(spark, f"{location}/manifest").last_number() is None:
+        return schemas.empty_table(spark, MANIFEST)
+    return read_report(spark, f"{location}/manifest", MANIFEST)
 
 
 def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +112,7 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     Plain files and files written by ``write_readings`` may lie side by side; a written one
     replaces the plain one of its name.
     """
-    plain = {basename(path): path for path in Files(spark).glob(f"{folder}/*{COMMON_SUFFIX}")}
-    return _numbered_lines(spark, plain | current_files(spark, folder))
+    return _numbered_lines(spark, _plain_lines(spark, folder) + _written_lines(spark, folder))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +126,7 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     record = computed_once(F.from_csv("line_text", cells, {"escape": '"'}))
     day = F.to_date("file_name")
     readings = (
-        _numbered_lines(spark, current_files(spark, path))
+        _numbered_lines(spark, _written_lines(spark, path))
         .where(F.col("line_no") > 1)
         .withColumn("record", record)
         .select(
@@ -130,30 +138,59 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return schemas.conform(readings, schemas.POLLED_READINGS)
 
 
-def _numbered_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
-    """The lines of the files, numbered from 1 in each, with only the first part's header.
+def _plain_lines(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """A scan of the plain archive files, if any. In a published folder their names are escaped."""
+    files, pattern = Files(spark), f"{folder}/*{COMMON_SUFFIX}"
+    if not files.glob(pattern):
+        return []
+    name = unescaped(F.substring_index("path", "/", -1))
+    if files.exists(f"{folder}/{PUBLISHED_MANIFEST_FILE}"):
+        name = unescaped(name)
+    lines = _scan_lines(spark, spark.read, [pattern]).withColumn("file_name", name)
+    replaced = current_files(spark, folder).select("file_name")
+    return [join_lookup(lines, replaced, ["file_name"], ["position"], "left_anti")]
+
+
+def _written_lines(spark: SparkSession, location: str) -> list[DataFrame]:
+    """A scan of the commits that hold a current file, if any, limited to those files."""
+    commit = F.regexp_extract("path", "commit=([^/]+)", 1).alias("commit")
+    filled = current_files(spark, location).where(F.col("row_count") > 0)
+    current = filled.select(commit, "file_name")
+    commits = current.agg(F.collect_set("commit")).first()[0]
+    if not commits:
+        return []
+    reader = spark.read.schema("value STRING, commit STRING, file_name STRING")
+    folders = [f"{location}/commit={one}" for one in commits]
+    lines = _scan_lines(spark, reader.option("basePath", location), folders)
+    return [join_lookup(lines, current, current.columns, ["position"], "left_semi").drop("commit")]
+
+
+def _scan_lines(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Each ``line_text`` with its ``path``, its ``split`` and its ``position`` in that."""
+    # By default Spark starts a task per file to list them, which takes longer than the listing.
+    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {LISTING_PARALLELISM: listing_tasks}):
+        text = reader.text(paths)
+    return text.select(
+        "*",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+    ).withColumnRenamed("value", "line_text")
+
+
+def _numbered_lines(spark: SparkSession, scans: list[DataFrame]) -> DataFrame:
+    """The lines of the scans, numbered from 1 in each file, with only the first part's header.
 
     Files are read in splits, and a line's number follows from its place in the split and the
     sizes of the splits before it, so lines are never sorted.
     """
-    paths = [without_wildcards(path) for path in files.values()]
-    if not paths:
+    if not scans:
         return schemas.empty_table(spark, schemas.ARCHIVE_LINES)
-    # By default Spark starts a task per file to list them, which takes longer than the listing.
-    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {LISTING_PARALLELISM: listing_tasks}):
-        text = spark.read.text(paths, recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = materialize(reduce(DataFrame.unionByName, scans))
     offsets = materialize(_split_offsets(lines))
     return (
-        join_lookup(lines, offsets, ["path", "split"], spread_by=["position"])
+        join_lookup(lines, offsets, ["file_name", "path", "split"], spread_by=["position"])
         .where(F.col("position") >= F.col("first_kept"))
         .select(
             "file_name",
@@ -169,20 +206,8 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
     repeats_header = (F.col("split") == 0) & (F.row_number().over(in_file) > 1)
     kept = F.col("last") - F.col("first_kept") + 1
     return (
-        lines.groupBy("path", "split")
+        lines.groupBy("file_name", "path", "split")
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
-        .withColumn("file_name", _file_name(F.col("path")))
         .withColumn("first_kept", F.col("first") + repeats_header.cast("int"))
         .withColumn("lines_before", F.sum(kept).over(in_file) - kept)
     )
-
-
-def _file_name(url: Column) -> Column:
-    """The file that a path belongs to: the ``COLUMN=NAME`` folder of a part, or else itself."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    path = unescaped(url)
-    folder = F.regexp_extract(path, r"/commit=[^/]+/\w+=([^/]+)/[^/]+\z", 1)
-    return F.when(folder != "", unescaped(folder)).otherwise(F.substring_index(path, "/", -1))

@@ -2,11 +2,12 @@ import csv
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 
 from riverstage.domain import Period
 from riverstage.ingest.archive import parse_archive
-from riverstage.ingest.observations import decode_responses, flatten_observations
+from riverstage.ingest.observations import count_readings, decode_responses, flatten_observations
 from riverstage.jobs.backfill import (
     archive_folder,
     backfill_discharge,
@@ -37,11 +38,11 @@ def records(folder: str) -> list[dict]:
 
 def file_values(location: Path, column: str = "value_cm") -> dict[str, list[str]]:
     """One column of each file of readings."""
-    files = current_files(SparkSession.active(), str(location))
-    return {name: [row[column] for row in records(folder)] for name, folder in files.items()}
+    files = rows(current_files(SparkSession.active(), str(location)), "file_name", "path")
+    return {name: [row[column] for row in records(f"{location}/{path}")] for name, path in files}
 
 
-def report_values(output: Path, report: str, column: str) -> list[str]:
+def report_values(output: Path | str, report: str, column: str) -> list[str]:
     folder = current_report(SparkSession.active(), f"{output}/reports/{report}")
     return [row[column] for row in records(folder)]
 
@@ -58,6 +59,21 @@ def test_other_datums_can_be_accepted():
     assert rows(flatten_observations(decoded, ["TAW"]), "series_no", "value_cm") == [(0, 1)]
 
 
+@pytest.mark.parametrize("read_points", [True, False])
+def test_a_stray_point_keeps_its_series_and_trailing_text_fails_the_body(read_points):
+    # The broken bodies are made up for this test.
+    stray = series(("2024-01-01", 1), ("2024-01-02", 2))
+    stray["MetingenLijst"].insert(1, 7)
+    whole = response("a", stray)
+    continued = [{**whole, "body": whole["body"] + end} for end in (',"x":1', ',"closed":true} <')]
+    decoded = decode_responses(responses(whole, *continued), read_points=read_points)
+    outcomes = rows(count_readings(decoded), "failure", "readings")
+    assert outcomes == [(None, 3), ("undecodable", 0), ("undecodable", 0)]
+    if read_points:
+        points = rows(flatten_observations(decoded), "point_no", "value_cm")
+        assert points == [(0, 1), (1, None), (2, 2)]
+
+
 def test_level_archives_are_in_period_and_response_order(spark, tmp_path, caplog):
     landed = responses(
         response("a", series(("2024-01-01", 99))),
@@ -71,7 +87,8 @@ def test_level_archives_are_in_period_and_response_order(spark, tmp_path, caplog
     counts = rows(coverage, "station_code", "rows_written", "actual_meting")
     assert counts == [("a", 4, 3), ("b", 0, 0)]
     assert file_values(tmp_path / "archive") == {"a_3y.csv": ["1.0", "2.0", "3.0", ""]}
-    assert next(tmp_path.glob("archive/*/*/part-*")).read_text().startswith(f"{HEADER}\n")
+    for part in tmp_path.glob("archive/*/file_name=*/part-*"):
+        assert part.read_text().startswith(f"{HEADER}\n")
     assert rows(read_failures(spark, str(tmp_path)), "station_code", "period_start", "reason") == [
         ("b", "2024-01-01 00:00", "http_error")
     ]

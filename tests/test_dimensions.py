@@ -14,6 +14,7 @@ from riverstage.jobs.dimensions import (
 from riverstage.jobs.findings import CheckFailed
 from riverstage.sources.schemas import LOCATION_PAGES, THRESHOLD_REGISTRY
 from tests.building import registry, rows, stations, table
+from tests.test_backfill import report_values
 
 
 def page(*locations):
@@ -86,6 +87,15 @@ def test_the_last_complete_location_of_a_listed_code_wins(warehouse, caplog):
     assert "1 located codes match no station" in caplog.text
 
 
+def test_every_unmatched_code_is_written_down(warehouse):
+    lost, located = ([f"{kind} {n:02d}" for n in range(25)] for kind in ("lost", "located"))
+    load_thresholds(table(THRESHOLD_REGISTRY, zip(lost)), warehouse)
+    add_coordinates(page(*[(code, 1, 1) for code in located]), registry(*lost, *located), warehouse)
+    assert report_values(warehouse.location, "thresholds_without_station", "code") == lost
+    assert report_values(warehouse.location, "no_coordinates", "code") == lost
+    assert report_values(warehouse.location, "coordinates_without_station", "code") == located
+
+
 def test_a_catalogue_without_usable_locations_writes_nothing(warehouse):
     with pytest.raises(CheckFailed):
         add_coordinates(page(("A", 1, 1)), registry("a"), warehouse)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from riverstage.ingest.archive import parse_archive
 from riverstage.ingest.stations import catalogue_locations
+from riverstage.scratch import materialize
 from riverstage.session import session_settings
 from riverstage.sources.catalogues import read_location_pages, read_series_catalogue
 from riverstage.sources.csv_files import read_archive_lines, write_readings
+from riverstage.sources.manifests import MANIFEST
 from riverstage.sources.registries import read_station_registry, read_threshold_registry
 from riverstage.sources.schemas import POLLED_READINGS
 from riverstage.sources.tables import Tables
@@ -15,6 +17,12 @@ from tests.building import polled, rows, table
 from tests.comparing import assert_same_rows
 
 
+def write_file(folder, name, records):
+    readings = table(POLLED_READINGS, records).withColumn("file_name", F.lit(name))
+    entry = table(MANIFEST, [{"kind": "level", "file_name": name, "row_count": len(records)}])
+    write_readings(materialize(readings).orderBy("file_name", "row_id"), str(folder), entry)
+
+
 def test_a_folder_read_in_small_splits_gives_back_every_line(spark, small_data, tmp_path):
     lines = Tables(spark, str(small_data)).archive_lines()
     for file_name, _, text in rows(lines):
@@ -52,9 +60,8 @@ def test_a_folder_without_archive_files_has_no_lines(spark, tmp_path, name):
 def test_a_file_written_in_parts_reads_back_in_order(spark, tmp_path, as_if_large):
     code, status = "é +/%2B={x}*", ' "a",\nb'
     records = [polled("2024-01-01", float(n), code, row_id=n, status=status) for n in range(500)]
-    readings = table(POLLED_READINGS, records).withColumn("file_name", F.lit(f"{code}_3y.csv"))
-    write_readings(readings, str(tmp_path), "file_name", ["row_id"])
-    assert len(list(tmp_path.glob("*/*/part-*"))) > 1
+    write_file(tmp_path, f"{code}_3y.csv", records)
+    assert len(list(tmp_path.glob("*/file_name=*/part-*"))) > 1
     raw = parse_archive(read_archive_lines(spark, str(tmp_path)))
     assert rows(raw, "line_no", "station_code", "value_cm", "status") == [
         (n + 2, code, f"{n}.0", ' "a", b') for n in range(500)
@@ -64,9 +71,7 @@ def test_a_file_written_in_parts_reads_back_in_order(spark, tmp_path, as_if_larg
 def test_a_written_file_replaces_the_plain_one_of_its_name(spark, tmp_path):
     for code in "ab":
         (tmp_path / f"{code}_3y.csv").write_text("timestamp,value_cm\nlong ago,1\n")
-    readings = table(POLLED_READINGS, [polled("2024-01-01", 2.0)])
-    named = readings.withColumn("file_name", F.lit("a_3y.csv"))
-    write_readings(named, str(tmp_path), "file_name", ["row_id"])
+    write_file(tmp_path, "a_3y.csv", [polled("2024-01-01", 2.0)])
     raw = parse_archive(read_archive_lines(spark, str(tmp_path)))
     assert rows(raw, "station_code", "value_cm") == [("a", "2.0"), ("b", "1")]
 
@@ -110,7 +115,7 @@ def test_catalogue_columns_are_found_by_name(spark, tmp_path):
 
 def test_location_files_are_pages_in_path_order(spark, tmp_path):
     (tmp_path / "b.json").write_text('{\n "LocatieLijst": [{"Code": "y", "Lat": 1, "Lon": 2}]\n}')
-    (tmp_path / "a.json").write_text('{"LocatieLijst": [{}, {"Code": "x"}]}')
+    (tmp_path / "a.json").write_text('{"LocatieLijst": [{}, "stray", {"Code": "x"}]}')
     locations = catalogue_locations(read_location_pages(spark, str(tmp_path)))
     places = rows(locations, "page_no", "entry_no", "code")
-    assert places == [(1, 0, None), (1, 1, "x"), (2, 0, "y")]
+    assert places == [(1, 0, None), (1, 1, None), (1, 2, "x"), (2, 0, "y")]
