@@ -35,8 +35,8 @@ ANSWERS_PER_BATCH = 16
 class Pacing:
     """How hard to press the service.
 
-    Each of the ``connections`` pauses between its requests. Answers are landed after every
-    ``requests_per_wave``, which bounds how much a stopped run has to ask again.
+    Each of the ``connections`` pauses between its requests. Answers are landed whenever each has
+    sent about ``requests_per_wave``, which bounds how much a stopped run has to ask again.
     """
 
     connections: int = 1
@@ -90,9 +90,9 @@ def fetch_responses(
         landed = decode_responses(landed, read_points=False).where(F.col("failure").isNull())
     numbered = with_row_number(absent_from(requests, landed, REQUEST_KEY), "place", REQUEST_KEY)
     pending = scratch_table(numbered.withColumn("request_id", last_id + F.col("place")))
-    total = pending.count()
-    for sent in range(0, total, pacing.requests_per_wave):
-        through = min(sent + pacing.requests_per_wave, total)
+    total, wave = pending.count(), pacing.connections * pacing.requests_per_wave
+    for sent in range(0, total, wave):
+        through = min(sent + wave, total)
         answers = (
             pending.where(F.col("place").between(sent + 1, through))
             .drop("place")

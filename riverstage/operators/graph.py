@@ -45,7 +45,8 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     budget = JUMP_TABLE_GROWTH * jumps.count()
     stride, known = 1, reached.count()
     while True:
-        arrivals = jumps.join(reached.withColumnRenamed("node", "origin"), "origin").select(
+        origins = reached.withColumnRenamed("node", "origin")
+        arrivals = join_lookup(jumps, origins, ["origin"], spread_by=["target"]).select(
             F.col("target").alias("node"), "source", (F.col("hops") + stride).alias("hops")
         )
         nearest = first_per_key(arrivals, ["node"], ["hops", "source"])

@@ -14,7 +14,7 @@ from riverstage.plans.levels import (
 )
 from riverstage.plans.thresholds import THRESHOLD_DAYS_SQL
 from riverstage.reports import charts, dashboard, levels
-from riverstage.reports.rollups import daily_levels
+from riverstage.reports.thresholds import daily_high_levels
 from riverstage.scratch import new_scratch_folder
 from riverstage.sources.tables import Tables
 
@@ -145,7 +145,7 @@ DISCHARGE_SERIES_SQL = _grid(MONTHLY_DISCHARGE_SQL, "month", "avg_m3s", axis="''
 def threshold_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart of yearly days above the warning level, under each river choice."""
     tables = Tables(spark, data_dir)
-    days = daily_levels(tables.facts())
+    days = daily_high_levels(tables.facts(), tables.stations())
     return charts.threshold_series(days, tables.stations())
 
 

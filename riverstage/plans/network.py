@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import lists, network
-from riverstage.reports.rollups import daily_levels
+from riverstage.reports.thresholds import daily_high_levels
 from riverstage.sources.tables import Tables
 
 
@@ -64,7 +64,7 @@ QUALIFY row_number() OVER (PARTITION BY code ORDER BY hops, upstream_code) = 1
 def river_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's system of linked stations, and that system's days of high water."""
     tables = Tables(spark, data_dir)
-    days = daily_levels(tables.facts())
+    days = daily_high_levels(tables.facts(), tables.stations())
     return network.river_systems(days, tables.stations(), tables.station_links())
 
 

@@ -22,8 +22,9 @@ _ALL_YEAR_HEIGHTS = """heights AS (
 def threshold_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days of each year a station was above its warning level."""
     tables = Tables(spark, data_dir)
-    days = daily_levels(tables.facts())
-    return thresholds.threshold_days(days, tables.stations())
+    stations = tables.stations()
+    days = thresholds.daily_high_levels(tables.facts(), stations)
+    return thresholds.threshold_days(days, stations)
 
 
 THRESHOLD_DAYS_SQL = f"""
@@ -65,7 +66,7 @@ FROM valued GROUP BY code, year
 def top_breaching_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stations most often above their warning level, and the three on each river."""
     tables = Tables(spark, data_dir)
-    days = daily_levels(tables.facts())
+    days = thresholds.daily_high_levels(tables.facts(), tables.stations())
     return thresholds.top_breaching_stations(days, tables.stations())
 
 

@@ -42,17 +42,20 @@ def alarm_days(
     ``by`` may name station columns and ``year``, ``month`` or ``season``. A count is null if no
     station of the group has that height.
     """
-
-    def days_at(alarm: str) -> Column:
-        dates = F.count_distinct(F.when(_reaches(alarm), F.col("full_date")))
-        return F.when(F.count(alarm) > 0, dates).alias(f"days_{alarm}")
-
-    return (
+    counted = ("yellow", "orange")
+    # A mark is 1 on a day at the alarm, 0 on another, and null without such a height.
+    marks = {
+        alarm: F.when(_reaches(alarm), 1).when(F.col(alarm).isNotNull(), 0) for alarm in counted
+    }
+    marked = (
         days.withColumns(calendar_parts("full_date"))
         .join(stations.join(alarm_heights(alarms), "code", "left"), "station_id")
-        .groupBy(*by)
-        .agg(days_at("yellow"), days_at("orange"))
+        .withColumns(marks)
     )
+    if not {"station_id", "code"} & set(by):
+        any_station = [F.max(alarm).alias(alarm) for alarm in counted]
+        marked = marked.groupBy(*by, "full_date").agg(*any_station)
+    return marked.groupBy(*by).agg(*[F.sum(alarm).alias(f"days_{alarm}") for alarm in counted])
 
 
 def station_overview(days: DataFrame, stations: DataFrame, alarms: DataFrame) -> DataFrame:

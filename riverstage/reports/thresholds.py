@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from riverstage.domain import HIGH_THRESHOLDS, LOW_THRESHOLD, WARNING_THRESHOLD
 from riverstage.functions.columns import each_of
 from riverstage.functions.times import in_flood_season, utc_date
-from riverstage.operators.joins import join_lookup
+from riverstage.operators.joins import fits_broadcast, join_lookup
 from riverstage.operators.ranking import top_per_group
 from riverstage.operators.sequences import with_run_number
-from riverstage.reports.rollups import mean_and_peak, merged_measures, observed, select_series
+from riverstage.reports.rollups import (
+    daily_levels,
+    mean_and_peak,
+    merged_measures,
+    observed,
+    select_series,
+)
 
 
 def is_above(threshold: str = WARNING_THRESHOLD) -> Column:
@@ -27,6 +33,19 @@ def count_days(passed: Column, threshold: str) -> Column:
     return F.when(F.count(threshold) > 0, F.count_if(passed))
 
 
+def daily_high_levels(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Stands in for ``daily_levels(facts)`` in the reports that only count ``high_days``.
+
+    If the warning levels fit a broadcast, readings that do not pass theirs are dropped in the
+    scan, so most days are never shuffled. Otherwise summarising all days first is cheaper.
+    """
+    limits = stations.select(F.col("station_id").alias("_id"), WARNING_THRESHOLD).dropna()
+    if fits_broadcast(limits):
+        passes = [F.col("station_id") == F.col("_id"), F.col("value_cm") > F.col(WARNING_THRESHOLD)]
+        facts = facts.join(F.broadcast(limits), passes, "left_semi")
+    return daily_levels(facts)
+
+
 def high_days(days: DataFrame, stations: DataFrame) -> DataFrame:
     """The daily summaries above the warning level, with their station's columns."""
     return _observed_days(days, stations).where(is_above())

@@ -56,20 +56,43 @@ def facts_per_day(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def warehouse_counts(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """Row counts per table, per quantity and per station, told apart by ``scope``."""
+    """Row counts per table, per quantity and per station, told apart by ``scope``, in one scan."""
 
-    def scope(name: str, counts: DataFrame, item: Column) -> DataFrame:
-        row_count = or_zero("count").alias("row_count")
-        return counts.select(F.lit(name).alias("scope"), item.alias("item"), row_count)
+    def tally(scope: str, item: Column, rows: Column, code: Column | None = None) -> Column:
+        shown = item if scope != "station" else F.lit(code).cast("string")
+        fields = {"scope": F.lit(scope), "key": item.cast("string"), "item": shown, "rows": rows}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    per_station = stations.join(facts.groupBy("station_id").count(), "station_id", "left")
+    def tallies(source: DataFrame, *entries: Column) -> DataFrame:
+        return source.select(F.inline(F.array(*entries)))
+
+    fact_table, station_table = F.lit("fact_measurements"), F.lit("dim_station")
+    count, none, station = F.col("count"), F.lit(0), F.col("station_id")
     parts = [
-        scope("table", facts.groupBy().count(), F.lit("fact_measurements")),
-        scope("table", stations.groupBy().count(), F.lit("dim_station")),
-        scope("quantity", facts.groupBy("grootheid").count(), F.col("grootheid")),
-        scope("station", per_station, F.col("code")),
+        tallies(
+            facts.groupBy("station_id", "grootheid").count(),
+            tally("table", fact_table, count),
+            tally("quantity", F.col("grootheid"), count),
+            tally("station", station, count),
+        ),
+        tallies(
+            stations,
+            tally("table", station_table, F.lit(1)),
+            tally("station", station, none, F.col("code")),
+        ),
+        tallies(
+            facts.sparkSession.range(1, numPartitions=1),
+            tally("table", fact_table, none),
+            tally("table", station_table, none),
+        ),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("scope", "key")
+        .agg(F.max("item").alias("item"), F.sum("rows").alias("row_count"))
+        .where(F.col("item").isNotNull())
+        .drop("key")
+    )
 
 
 def load_audit(

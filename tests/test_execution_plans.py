@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether a query holds up on a cluster."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
 from riverstage.ingest.cleaning import stored_keys_near
+from riverstage.ingest.observations import latest_attempts
+from riverstage.ingest.requests import REQUEST_KEY
 from riverstage.plans import acquisition, catalogue, levels, loading, network, quality, thresholds
 from riverstage.reports.snapshots import reading_revisions, snapshot_head_sample
 from riverstage.sources.tables import Tables
@@ -40,10 +43,24 @@ def test_time_limits_reach_the_scan(explain, tables):
         assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(measured_at", explain(source))
 
 
-def test_a_load_opens_only_the_years_that_it_touches(explain, warehouse):
+def test_one_late_reading_adds_only_its_own_day_to_the_scan(explain, tables, as_if_large):
+    load = facts(fact("2026-03-30", 1), fact("2026-03-31", 1), fact("2023-06-01", 1))
+    compared = stored_keys_near(load, tables.facts())
+    assert re.search(r"PushedFilters:.*Or\(And\(GreaterThanOrEqual\(measured_at", explain(compared))
+    days = {at[:10] for (at,) in rows(compared, "measured_at")}
+    assert days == {"2023-06-01", "2026-03-30", "2026-03-31"}
+
+
+def test_more_scattered_days_than_a_scan_is_asked_for_are_still_exact(as_if_large):
+    year = [fact(str(date(2024, 1, 1) + timedelta(days=n)), 1) for n in range(300)]
+    compared = stored_keys_near(facts(*year[5:290:7]), facts(*year))
+    assert rows(compared, "measured_at") == rows(facts(*year[5:290:7]), "measured_at")
+
+
+def test_a_load_opens_only_the_months_that_it_touches(explain, warehouse):
     warehouse.append_facts(facts(fact("2023-12-31 23:59", 1), fact("2024-01-01", 2)))
-    stored = warehouse.facts_covering([2024])
-    assert re.search(r"PartitionFilters:.*2024", explain(stored))
+    stored = warehouse.facts_covering([date(2024, 1, 31)])
+    assert re.search(r"PartitionFilters:.*202401", explain(stored))
     assert rows(stored, "value_cm") == [(2,)]
 
 
@@ -53,7 +70,30 @@ def test_a_head_sample_is_trimmed_before_the_shuffle(explain, tables):
 
 def test_times_and_bodies_are_parsed_once(explain, tables):
     assert explain(reading_revisions(tables.polled_readings())).count("as timestamp)") == 1
-    assert explain(acquisition.flatten_observations).count("from_json(StructField(document") == 1
+    whole_parses = re.findall(
+        r"from_json\(StructField\(seal_\w+,ArrayType\(StructType\(StructField\(Waarnemingen",
+        explain(acquisition.flatten_observations),
+    )
+    assert len(whole_parses) == 1
+
+
+def test_bodies_are_not_shuffled_to_find_the_last_attempts(explain, tables):
+    plan = explain(latest_attempts(tables.responses(), REQUEST_KEY))
+    assert "BroadcastHashJoin LeftAnti" in plan
+    assert "hashpartitioning" not in plan
+
+
+def test_the_flagship_tests_the_threshold_before_its_first_aggregate(explain):
+    steps = re.findall(r"^\(\d+\) (\w+)", explain(thresholds.threshold_days), re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
+
+
+def test_alarm_days_are_counted_without_expanding_rows(explain):
+    assert "Expand" not in explain(thresholds.alarm_days)
+
+
+def test_warehouse_counts_scan_the_facts_once(explain):
+    assert len(re.findall("Location:.*fact_measurements", explain(loading.warehouse_counts))) == 1
 
 
 @pytest.mark.parametrize(
