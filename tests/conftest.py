@@ -27,14 +27,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def small_data() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture
