@@ -1,19 +1,18 @@
 """Write what people and reporting tools read: the dashboard payload, exports and samples."""
 
-import json
 import logging
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverstage.domain import SECONDS_PER_HOUR
 from riverstage.jobs.load import loading_calendar
+from riverstage.reports.clean_series import clean_levels
 from riverstage.reports.dashboard import (
     LIST_SECTIONS,
     SECTIONS,
     SUMMARY,
-    TOTAL,
     dashboard_entries,
     entry_json,
     number_entries,
@@ -31,37 +30,24 @@ from riverstage.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 PAYLOAD_FILE = "dashboard.json"
-SINGLE_FILE_LIMIT_KB = 64 * 1024
 
 
-def build_dashboard(
-    warehouse: Warehouse, built: date, output: str, single_file_limit_kb: int = SINGLE_FILE_LIMIT_KB
-) -> DataFrame:
+def build_dashboard(warehouse: Warehouse, built: date, output: str) -> DataFrame:
     """Publish the dashboard's data as ``dashboard.json`` in ``output``, and return its entries.
 
-    A payload that is measured to fit the limit is written by one task as that one file. A larger
-    one is written by many, and the file then lists the ``parts`` that make it up in order.
+    Executors write the document in ordered parts, which are then joined as a stream of bytes. So
+    it has one format at every size, and a section that is too large for a browser only warns.
     """
     entries = dashboard_entries(warehouse.facts(), warehouse.stations())
     entries = materialize(number_entries(entries))
-    sizes = {size.section: size for size in payload_sizes(entries).collect()}
-    for name, size in sizes.items():
+    for size in payload_sizes(entries).collect():
         level = logging.WARNING if size.too_large else logging.INFO
-        logger.log(level, "%s: %d rows, %.1f KB", name, size.entries, size.size_kb)
-
-    files, lines = Files(warehouse.spark), _payload_lines(entries, built)
-    order = ["section_no", "entry_no"]
-    if sizes[TOTAL].size_kb <= single_file_limit_kb:
-        folder = new_scratch_folder(warehouse.spark, "payload")
-        lines.repartition(1).sortWithinPartitions(*order).select("text").write.text(folder)
-        (part,) = files.glob(f"{folder}/part-*")
-        files.copy(part, f"{output}/{PAYLOAD_FILE}")
-    else:
-        edition = f"parts-{built}-{uuid.uuid4().hex[:8]}"
-        lines.orderBy(*order).select("text").write.text(f"{output}/{edition}")
-        parts = [path[path.rindex(edition) :] for path in files.glob(f"{output}/{edition}/part-*")]
-        index = {"built": built.isoformat(), "parts": parts}
-        files.write_text(f"{output}/{PAYLOAD_FILE}", json.dumps(index))
+        logger.log(level, "%s: %d rows, %.1f KB", size.section, size.entries, size.size_kb)
+
+    parts = new_scratch_folder(warehouse.spark, "payload")
+    lines = _payload_lines(entries, built).orderBy("section_no", "entry_no")
+    lines.select("text").write.text(parts, compression="none")
+    Files(warehouse.spark).join_parts(parts, f"{output}/{PAYLOAD_FILE}")
     return with_plain_numbers(entries)
 
 
@@ -76,6 +62,15 @@ def export_wide_facts(warehouse: Warehouse, output: str) -> DataFrame:
     return table.commit(wide, replace=True).select(*wide.columns)
 
 
+def publish_clean_levels(
+    warehouse: Warehouse, output: str, max_gap_seconds: int = SECONDS_PER_HOUR
+) -> DataFrame:
+    """Write the levels on the ten-minute grid as ``clean_levels`` in ``output``; return them."""
+    series = clean_levels(warehouse.facts(), max_gap_seconds)
+    table = CommittedTable(warehouse.spark, f"{output}/clean_levels", series.schema.toDDL())
+    return table.commit(series, replace=True)
+
+
 def publish_snapshot_sample(polled: DataFrame, output: str, size: int = 100) -> DataFrame:
     """Write the first rows of each snapshot as the CSV report ``sample``, and return them."""
     sample = materialize(snapshot_head_sample(polled, size))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverstage.jobs import publish
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import forecasts, quality
+from riverstage.scratch import new_scratch_folder
 from riverstage.sources.tables import Tables
 
 _STATION_DAYS = f"""{sql.LEVELS}, {sql.calendar("2026-03-31")},
@@ -57,6 +59,40 @@ QUALIFY value_cm NOT BETWEEN least(before_cm, after_cm) - 50 AND greatest(before
 """
 
 
+def clean_level_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the good levels on the ten-minute grid, with short gaps filled and marked."""
+    output = new_scratch_folder(spark, "clean")
+    return publish.publish_clean_levels(Tables(spark, data_dir).warehouse, output)
+
+
+CLEAN_LEVEL_SERIES_SQL = f"""
+WITH {sql.FACTS},
+readings AS (
+    SELECT station_id, epoch_us(measured_at) AS t, (value_cm * 1000)::HUGEINT AS v, quality_code
+    FROM facts WHERE grootheid = 'WATHTE' AND proces_type = 'meting' AND value_cm IS NOT NULL
+    QUALIFY id = min(id) OVER (PARTITION BY station_id, measured_at)),
+good AS (
+    FROM readings WINDOW w AS (PARTITION BY station_id ORDER BY t)
+    QUALIFY quality_code = 0 AND (
+        t - lag(t) OVER w <= 3600000000 AND lead(t) OVER w - t <= 3600000000
+        AND (v - greatest(lag(v) OVER w, lead(v) OVER w) > 50000
+             OR least(lag(v) OVER w, lead(v) OVER w) - v > 50000)) IS NOT TRUE),
+gaps AS (
+    SELECT *, lead(t) OVER w AS next_t, lead(v) OVER w AS next_v
+    FROM good WINDOW w AS (PARTITION BY station_id ORDER BY t) QUALIFY next_t - t <= 3600000000),
+points AS (
+    SELECT station_id, t AS grid, v, false AS interpolated FROM good WHERE t % 600000000 = 0
+    UNION ALL
+    SELECT station_id, grid, sign(total) * ((2 * abs(total) + span) // (2 * span)), true
+    FROM (SELECT *, v * (next_t - grid) + next_v * (grid - t) AS total, next_t - t AS span
+          FROM (SELECT *, unnest(range(t - t % 600000000, next_t, 600000000)) AS grid FROM gaps))
+    WHERE grid > t)
+SELECT station_id, make_timestamp(grid) AS grid_at,
+       (v::DECIMAL(18,0) * 0.001)::DECIMAL(18,3) AS level_cm, interpolated
+FROM points
+"""
+
+
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the backfill period on which a station has no level value."""
     tables = Tables(spark, data_dir)

@@ -74,11 +74,12 @@ def test_a_rerun_replaces_the_payload(filled, tmp_path):
     assert list(published(tmp_path).items()) == list(PAYLOAD.items())
 
 
-def test_a_large_payload_is_published_in_parts(filled, tmp_path, as_if_large):
-    build_dashboard(filled, BUILT, str(tmp_path), single_file_limit_kb=0)
-    parts = [(tmp_path / part).read_text("utf-8") for part in published(tmp_path)["parts"]]
-    assert len(parts) > 1
-    assert json.loads("".join(parts)) == PAYLOAD
+def test_a_payload_written_by_several_tasks_is_one_document(spark, filled, tmp_path, as_if_large):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("payload-*/part-*"))
+    build_dashboard(filled, BUILT, str(tmp_path))
+    assert len(set(shared.glob("payload-*/part-*")) - earlier) > 1
+    assert published(tmp_path) == PAYLOAD
 
 
 def test_an_empty_warehouse_gives_a_valid_payload(warehouse, tmp_path):
