@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from riverstage.domain import FACT_KEY
 from riverstage.ingest.cleaning import with_quantity
-from riverstage.jobs.findings import CheckFailed
+from riverstage.jobs.findings import CheckFailed, report_findings
 from riverstage.operators.merge import absent_from
+from riverstage.reports.integrity import repeated_keys
+from riverstage.scratch import materialize
 from riverstage.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,6 +25,9 @@ def migrate_fact_key(
     keeps it. Rows keep their ids unless the warehouse has already used ids that high. The copy
     becomes visible only after its row count and the uniqueness of its key are verified.
     ``legacy`` is only read, and keys that are stored already are skipped. Returns the rows written.
+
+    The finished table is checked as a whole too. With ``allow_repeated_keys`` every row is kept,
+    and the warehouse's report ``repeated_keys`` lists each key that occurs more than once.
     """
     pending = absent_from(with_quantity(legacy), warehouse.facts(), FACT_KEY)
     expected, lowest_id = pending.agg(F.count("*"), F.min("id")).first()
@@ -31,12 +36,18 @@ def migrate_fact_key(
         pending = pending.drop("id")
 
     def verify(written: DataFrame) -> None:
-        copies = written.groupBy(*FACT_KEY).count()
-        rows, repeated = copies.agg(F.sum("count"), F.count_if(F.col("count") > 1)).first()
-        if (rows or 0) != expected:
+        if (rows := written.count()) != expected:
             raise CheckFailed(f"the migration wrote {rows} rows instead of {expected}")
-        if repeated and not allow_repeated_keys:
+        if not allow_repeated_keys and (repeated := _report_repeats(written, warehouse)):
             raise CheckFailed(f"{repeated} keys occur more than once in the table to migrate")
-        logger.info("migrated %d facts, with %d repeated keys", expected, repeated)
 
-    return warehouse.append_facts(pending, check=verify)
+    migrated = warehouse.append_facts(pending, check=verify)
+    _report_repeats(warehouse.facts(), warehouse)
+    logger.info("migrated %d facts", expected)
+    return migrated
+
+
+def _report_repeats(facts: DataFrame, warehouse: Warehouse) -> int:
+    repeats = materialize(repeated_keys(facts))
+    location = warehouse.report_location("repeated_keys")
+    return report_findings(repeats, "fact keys occur more than once", location, FACT_KEY)

@@ -10,6 +10,7 @@ from riverstage.plans import (
     catalogue,
     dashboard,
     dimensions,
+    integrity,
     levels,
     live,
     loading,
@@ -27,6 +28,7 @@ MODULES = (
     acquisition,
     dimensions,
     loading,
+    integrity,
     levels,
     thresholds,
     dashboard,

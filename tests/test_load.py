@@ -33,6 +33,7 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_before_committing
+from tests.test_backfill import report_values
 
 # Made-up readings; each one's status says which edge it is on.
 EDGE_CASES = f"""{HEADER}
@@ -113,9 +114,10 @@ def test_the_seeded_calendar_decides_which_days_load(warehouse):
 
 @pytest.mark.parametrize(("broadcast_bytes", "compared"), [("1000", 1), ("30", 2), ("-1", 3)])
 def test_a_load_is_compared_with_as_few_stored_keys_as_fit(spark, broadcast_bytes, compared):
-    new = facts(fact("2024-01-01", 1), fact("2024-01-03", 1))
+    new = facts(fact("2023-01-01", 1), fact("2024-01-03", 1), fact("2024-01-03", 1, station_id=3))
     stored = facts(
-        fact("2024-01-01 23:59", 1),
+        fact("2023-01-01 23:59", 1),
+        fact("2023-01-01", 1, station_id=2),
         fact("2024-01-02", 1),
         fact("2024-01-03", 1, station_id=2),
         fact("2024-01-04", 1),
@@ -190,6 +192,15 @@ def test_migration_refuses_a_repeated_key(warehouse):
     assert rows(warehouse.facts()) == []
 
 
+def test_migration_keeps_and_reports_a_repeated_discharge_key(warehouse, caplog):
+    migrate_fact_key(facts(fact("2024-01-01", 1)).drop("grootheid"), warehouse)
+    repeated = facts(*[fact("2024-01-01", value, grootheid="Q") for value in (2, 3)])
+    migrate_fact_key(repeated, warehouse, allow_repeated_keys=True)
+    assert warehouse.facts().count() == 3
+    assert report_values(warehouse.location, "repeated_keys", "grootheid") == ["Q"]
+    assert "1 fact keys occur more than once" in caplog.text
+
+
 def test_a_rebuild_gives_the_same_warehouse_after_stops_and_repeats(warehouse, tmp_path):
     landed = responses(
         response("a", series(("2024-01-01", 101), ("2024-01-01", 500), ("2031-01-01", 1))),
