@@ -14,6 +14,7 @@ from riverstage.ingest.requests import plan_backfill, plan_recent
 from riverstage.ingest.stations import listed_codes
 from riverstage.jobs import (
     backfill,
+    compact,
     daily_summary,
     dimensions,
     discover,
@@ -22,7 +23,9 @@ from riverstage.jobs import (
     migrate,
     publish,
     rebuild,
+    verify,
 )
+from riverstage.jobs import publish_archive as publishing
 from riverstage.jobs.findings import CheckFailed
 from riverstage.plans.listing import all_queries
 from riverstage.reports import responses as response_reports
@@ -78,6 +81,7 @@ OPTIONS = {
     "kind": {"choices": [domain.BACKFILL, domain.POLL, domain.PROBE]},
     "legacy": {"help": "Parquet fact table to migrate"},
     "locations": {"help": "location catalogue: JSON file, folder of them or .parquet"},
+    "max-gap": {"type": int, "default": 60, "help": "longest gap to fill, in minutes"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "output": {"help": "folder to write into"},
     "pause": {"type": float, "default": fetch.Pacing.pause_seconds, "help": "seconds per request"},
@@ -124,6 +128,19 @@ def find_stations(spark: SparkSession, args: Namespace) -> DataFrame:
     return matches.orderBy("grootheid", "term", "match_rank")
 
 
+@command("catalogue", "locations", "registry", "warehouse", "output", optional=["active-years"])
+def propose_stations(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Propose catalogue sites as new stations, each with its distance from the network."""
+    return discover.propose_stations(
+        read_series_catalogue(spark, args.catalogue),
+        read_location_pages(spark, args.locations),
+        read_station_registry(spark, args.registry),
+        Warehouse(spark, args.warehouse),
+        args.output,
+        args.active_years,
+    )
+
+
 @command("registry")
 def validate_registry(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the required fields that registry entries lack."""
@@ -196,6 +213,12 @@ def weekly_snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     return backfill.weekly_snapshot(_responses(spark, args), registry, args.output, _now(args))
 
 
+@command("output")
+def publish_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the current archives and snapshots as plain CSV files with a manifest."""
+    return publishing.publish_archive(spark, args.output)
+
+
 @command("snapshots", "output")
 def publish_sample(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the first rows of each snapshot as a CSV sample."""
@@ -266,6 +289,31 @@ def rebuild_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@command("warehouse")
+def compact_facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the loaded facts as one sorted commit."""
+    return compact.compact_facts(Warehouse(spark, args.warehouse)).groupBy("grootheid").count()
+
+
+@command("warehouse", "output")
+def verify_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the warehouse's keys, references and load rules, and list every violation."""
+    return verify.verify_warehouse(Warehouse(spark, args.warehouse), args.output)
+
+
+@command("archive", "warehouse", "output")
+def reconcile_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what restoring the facts from the archive would change, add or lose."""
+    return verify.reconcile_archive(args.archive, Warehouse(spark, args.warehouse), args.output)
+
+
+@command("warehouse", "output", optional=["max-gap"])
+def clean_level_series(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the good levels on the ten-minute grid, with short gaps filled."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return publish.publish_clean_levels(warehouse, args.output, 60 * args.max_gap)
+
+
 @command("warehouse")
 def refresh_daily_summary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the facts loaded since last time into the daily level summary."""

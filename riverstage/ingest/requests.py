@@ -12,6 +12,8 @@ from riverstage.domain import (
     DISCHARGE,
     LEVEL,
     POLL,
+    PROBE,
+    PROBED_QUANTITIES,
     SECONDS_PER_DAY,
     SURFACE_WATER,
     Period,
@@ -48,6 +50,14 @@ def plan_recent(
     return _requests(stations, quantities, run_kind, F.array(window))
 
 
+def plan_poll(
+    stations: DataFrame, as_of: datetime, days: int = 7, probed: Sequence[str] = PROBED_QUANTITIES
+) -> DataFrame:
+    """The level poll of the ``days`` up to ``as_of``, and a probe for each other quantity."""
+    poll = plan_recent(stations, as_of, [LEVEL], days)
+    return poll.unionByName(plan_recent(stations, as_of, probed, days, PROBE))
+
+
 def yearly_chunks(period: Period) -> Column:
     """The period cut at each new year; a chunk ends one second before midnight."""
 

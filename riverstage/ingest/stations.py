@@ -75,11 +75,16 @@ def catalogue_locations(pages: DataFrame) -> DataFrame:
     )
 
 
-def match_coordinates(locations: DataFrame, registry: DataFrame) -> DataFrame:
-    """``code``, ``lat`` and ``lon`` of the last complete location of each listed code."""
+def last_coordinates(locations: DataFrame) -> DataFrame:
+    """``code``, ``lat`` and ``lon`` of the last complete location of each code, as sent."""
     complete = locations.drop("name").dropna(subset=["code", "lat", "lon"])
+    return last_per_key(complete, ["code"], ["page_no", "entry_no"]).select("code", "lat", "lon")
+
+
+def match_coordinates(locations: DataFrame, registry: DataFrame) -> DataFrame:
+    """The ``last_coordinates`` of the listed codes, as the station dimension stores them."""
     return (
-        last_per_key(complete, ["code"], ["page_no", "entry_no"])
+        last_coordinates(locations)
         .join(registry.select("code").distinct(), "code", "left_semi")
         .select("code", *[F.col(axis).try_cast("decimal(9,6)") for axis in ("lat", "lon")])
     )

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riverstage.domain import PROBED_QUANTITIES, QUANTITIES
-from riverstage.ingest.stations import listed_stations
+from riverstage.ingest.stations import catalogue_locations, listed_stations
 from riverstage.reports.catalogue import ACTIVE_YEARS, quantity_counts, rank_matches
+from riverstage.reports.proposals import station_proposals
 from riverstage.reports.responses import quantity_availability
 from riverstage.scratch import materialize
 from riverstage.sources.csv_files import write_report
+from riverstage.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -45,3 +47,20 @@ def discover_quantities(
     )
     write_report(publishing, f"{output}/reports/publishing_stations", ["grootheid", "entry_no"])
     return availability
+
+
+def propose_stations(
+    catalogue: DataFrame,
+    pages: DataFrame,
+    registry: DataFrame,
+    warehouse: Warehouse,
+    output: str,
+    active_years: Sequence[int] = ACTIVE_YEARS,
+) -> DataFrame:
+    """Write the sites worth adding as the CSV report ``proposed_stations``, and return them."""
+    known = registry, warehouse.stations()
+    proposals = materialize(
+        station_proposals(catalogue, catalogue_locations(pages), *known, active_years)
+    )
+    write_report(proposals, f"{output}/reports/proposed_stations", ["redundant", "code"])
+    return proposals

@@ -1,16 +1,31 @@
 """Requests, landed responses, and the files made from them."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riverstage.ingest import observations
-from riverstage.ingest.requests import plan_backfill
+from riverstage.ingest.requests import plan_backfill, plan_poll
 from riverstage.ingest.stations import listed_codes
 from riverstage.jobs import backfill, discover
+from riverstage.jobs import publish_archive as publishing
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import responses
 from riverstage.scratch import new_scratch_folder
 from riverstage.sources.tables import Tables
 
+POLL_MOMENT = datetime(2026, 4, 18, 15, tzinfo=UTC)
+
+_REQUEST_BODY = """json_object(
+           'Locatie', json_object('Code', code),
+           'AquoPlusWaarnemingMetadata', json_object('AquoMetadata', json_object(
+               'Compartiment', json_object('Code', 'OW'),
+               'Grootheid', json_object('Code', grootheid))),
+           'Periode', json_object(
+               'Begindatumtijd', strftime(period_start, '%Y-%m-%dT%H:%M:%S.000+00:00'),
+               'Einddatumtijd', strftime(period_end, '%Y-%m-%dT%H:%M:%S.000+00:00'))
+       )::VARCHAR AS request_body"""
+
 
 def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of a backfill, with their bodies: one per station, quantity and year."""
@@ -21,20 +36,28 @@ BACKFILL_REQUESTS_SQL = f"""
 WITH {sql.LISTED}
 SELECT code AS station_code, grootheid, make_timestamp(year, 1, 1, 0, 0, 0) AS period_start,
        least(make_timestamp(year, 12, 31, 23, 59, 59), '2026-03-31 23:59:59') AS period_end,
-       json_object(
-           'Locatie', json_object('Code', code),
-           'AquoPlusWaarnemingMetadata', json_object('AquoMetadata', json_object(
-               'Compartiment', json_object('Code', 'OW'),
-               'Grootheid', json_object('Code', grootheid))),
-           'Periode', json_object(
-               'Begindatumtijd', strftime(period_start, '%Y-%m-%dT%H:%M:%S.000+00:00'),
-               'Einddatumtijd', strftime(period_end, '%Y-%m-%dT%H:%M:%S.000+00:00'))
-       )::VARCHAR AS request_body
+       {_REQUEST_BODY}
 FROM (SELECT *, unnest(range(2023, 2027)) AS year
       FROM (SELECT code, unnest(['WATHTE', 'Q']) AS grootheid FROM listed))
 """
 
 
+def poll_requests(spark: SparkSession, data_dir: str, as_of: datetime = POLL_MOMENT) -> DataFrame:
+    """The requests of the seven-day level poll and the quantity probes at a given moment."""
+    return plan_poll(listed_codes(Tables(spark, data_dir).station_registry()), as_of)
+
+
+POLL_REQUESTS_SQL = f"""
+WITH {sql.LISTED}
+SELECT if(grootheid = 'WATHTE', 'poll', 'probe') AS run_kind, code AS station_code, grootheid,
+       period_end - INTERVAL 168 HOUR AS period_start, period_end,
+       {_REQUEST_BODY}
+FROM (SELECT code, unnest(['WATHTE', 'Q', 'STROOMV']) AS grootheid,
+             TIMESTAMP '{POLL_MOMENT:%Y-%m-%d %H:%M:%S}' AS period_end
+      FROM listed)
+"""
+
+
 def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw reading per point of the landed responses, in the accepted datum."""
     decoded = observations.decode_responses(Tables(spark, data_dir).responses())
@@ -93,6 +116,52 @@ LEFT JOIN attempts ON station_code = code AND period_end = run
 """
 
 
+def publish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all archives and snapshots, publish them as plain files, and list the manifest."""
+    tables, output = Tables(spark, data_dir), new_scratch_folder(spark, "publication")
+    for write in (backfill.backfill_levels, backfill.backfill_discharge, backfill.weekly_snapshot):
+        write(tables.responses(), tables.station_registry(), output)
+    return publishing.publish_archive(spark, output).drop("path")
+
+
+def _files(kind: str, attempts: str, name: str, station: str, condition: str) -> str:
+    return f"""(
+    WITH {attempts}
+    SELECT '{kind}' AS kind, {name} AS file_name, {station} AS station_code,
+           sum(readings)::BIGINT AS row_count, max(request_id) AS last_request_id
+    FROM attempts WHERE readings > 0 AND {condition} GROUP BY ALL)"""
+
+
+_IS_LISTED = "attempts.station_code IN (SELECT code FROM listed)"
+_IS_LAST_RUN = "period_end IN (SELECT max(period_end) FROM attempts GROUP BY period_end::DATE)"
+
+PUBLISH_ARCHIVE_SQL = f"WITH {sql.LISTED}, {sql.POINTS} " + " UNION ALL ".join(
+    [
+        _files(
+            "level",
+            sql.last_attempts("backfill", "WATHTE", "period_start"),
+            "station_code || '_3y.csv'",
+            "station_code",
+            _IS_LISTED,
+        ),
+        _files(
+            "discharge",
+            sql.last_attempts("backfill", "Q", "period_start"),
+            "station_code || '_debiet_3y.csv'",
+            "station_code",
+            "true",
+        ),
+        _files(
+            "snapshot",
+            sql.last_attempts("poll", "WATHTE", "period_end"),
+            "strftime(period_end, 'water_levels_7days_%Y-%m-%d.csv')",
+            "NULL",
+            f"{_IS_LISTED} AND {_IS_LAST_RUN}",
+        ),
+    ]
+)
+
+
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll run: the stations attempted, successful and failed, and the rows fetched."""
     tables = Tables(spark, data_dir)

@@ -6,6 +6,7 @@ from riverstage.ingest.stations import catalogue_locations
 from riverstage.jobs import discover
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import catalogue, documents
+from riverstage.scratch import new_scratch_folder
 from riverstage.sources.tables import Tables
 
 _TERMS = "terms AS (SELECT DISTINCT term FROM search_terms)"
@@ -82,3 +83,33 @@ SEARCH_LOCATIONS_SQL = f"WITH {_TERMS}, {sql.LOCATIONS} FROM terms JOIN location
 def document_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level keys of every location page, with the size and first item of its lists."""
     return documents.document_profile(Tables(spark, data_dir).location_pages())
+
+
+def propose_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's sites that would suit the registry, and how far each is from the network."""
+    tables, output = Tables(spark, data_dir), new_scratch_folder(spark, "proposals")
+    offered = tables.series_catalogue(), tables.location_pages()
+    return discover.propose_stations(*offered, tables.station_registry(), tables.warehouse, output)
+
+
+PROPOSE_STATIONS_SQL = f"""
+WITH {sql.LOCATIONS},
+placed AS (
+    SELECT code, lat, lon FROM located
+    QUALIFY row_number() OVER (PARTITION BY code ORDER BY page_no DESC, entry_no DESC) = 1),
+sites AS (
+    SELECT code, min(name) AS name, lat, lon
+    FROM ({CATALOGUE_BY_QUANTITY_SQL}) ANTI JOIN station_registry USING (code)
+    ANTI JOIN dim_station USING (code) LEFT JOIN placed USING (code)
+    WHERE active AND code <> ''
+      AND grootheid = 'WATHTE' AND compartiment = 'OW' AND hoedanigheid = 'NAP'
+    GROUP BY code, lat, lon)
+SELECT a.*, b.code AS nearest_code,
+       2 * 6371 * asin(sqrt(
+           sin(radians(b.lat - a.lat) / 2) ^ 2
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2
+       )) AS distance_km,
+       coalesce(distance_km <= 5, false) AS redundant
+FROM sites a LEFT JOIN dim_station b ON a.lat + b.lat + b.lon IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY a.code ORDER BY round(distance_km, 6), b.code) = 1
+"""

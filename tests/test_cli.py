@@ -49,6 +49,13 @@ def test_from_registry_to_dashboard(run, tmp_path):
     stored = run(f"load-measurements --archive {tmp_path}/output/archive", "warehouse")
     assert ("station", "a", 3) in rows(stored)
 
+    assert run("publish-archive", "output").count() == 2
+    reconciled = run(f"reconcile-archive --archive {tmp_path}/output/published", "warehouse output")
+    assert rows(reconciled, "same_value", "stored_only") == [(1, 0), (2, 0)]
+    assert rows(run("compact-facts", "warehouse")) == [("Q", 1), ("WATHTE", 2)]
+    assert set(rows(run("verify-warehouse", "warehouse output"), "violations")) == {(0,)}
+    assert run("clean-level-series --max-gap 1440", "warehouse output").count() == 145
+    assert run("propose-stations", "catalogue locations registry warehouse output").count() == 0
     assert run("refresh-daily-summary", "warehouse").count() == 2
     assert run("export-wide-facts", "warehouse output").count() == 3
     alarms = table(ALARM_LEVELS, [("a", "yellow", None, 120)])
