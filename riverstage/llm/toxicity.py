@@ -3,8 +3,8 @@
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the logarithm
 of an n-gram's count, scaled by how much likelier the n-gram is in toxic texts, and a logistic
 regression on these gives the score. Counts are not divided by the text's length, so a long clean
-document does not dilute a toxic passage. The length is a feature of its own instead, which offsets
-the n-grams that a long text holds by chance.
+document does not dilute a toxic passage. Its variety, the number of distinct n-grams, is a feature
+instead, which offsets the telling n-grams that a long text holds by chance.
 """
 
 import math
@@ -29,14 +29,14 @@ HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 TOXIC_FROM = 0.7
 # The likelihood-ratio statistic that an n-gram unrelated to the label passes once in 10,000.
 MIN_EVIDENCE = 15.14
-# The length counts like an n-gram that occurs once in so many characters and has a middling ratio.
-CHARACTERS_PER_LENGTH_UNIT, LENGTH_RATIO = 1000, 2.5
+# Variety counts like an n-gram that occurs once per so many distinct ones, with a middling ratio.
+VARIETY_UNIT, VARIETY_RATIO = 1000, 2.5
 ROWS_PER_FIT_TASK = 20_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash ``slots`` of telling n-grams, ``weights`` for them and the length, a ``bias``."""
+    """The hash ``slots`` of telling n-grams, ``weights`` for them and variety, a ``bias``."""
 
     slots: np.ndarray
     weights: np.ndarray
@@ -62,7 +62,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_training_rows: int = 200_000,
     max_features: int = 20_000,
-    regularisation: float = 0.003,
+    regularisation: float = 0.01,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
@@ -76,7 +76,7 @@ def train_toxicity_model(
     slots, ratios = _log_count_ratios(examples, toxic, clean, max_features)
     if not len(slots):
         return ToxicityModel(slots, np.zeros(1), math.log((toxic + 1) / (clean + 1)))
-    ratios = np.append(ratios, LENGTH_RATIO)
+    ratios = np.append(ratios, VARIETY_RATIO)
 
     # Both classes weigh the same, so that a threshold on the score does not depend on their mix.
     rows = _scaled_features(examples, slots, ratios).select(
@@ -123,8 +123,12 @@ def ngram_slots(text: str) -> np.ndarray:
     return np.concatenate(slots)
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return np.log2(counts + 1, dtype=np.float32)
+
+
 class _FeatureFinder:
-    """Finds the features of a text: one for each of some sorted slots, then its length."""
+    """Finds the features of a text: one for each of some sorted slots, then its variety."""
 
     def __init__(self, slots: np.ndarray) -> None:
         self._slots = slots
@@ -133,10 +137,11 @@ class _FeatureFinder:
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The places of the features that the text has, and their values before scaling."""
-        slots = ngram_slots(text)
+        slots = np.sort(ngram_slots(text))
+        variety = np.count_nonzero(np.diff(slots)) / VARIETY_UNIT
         found, counts = np.unique(slots[self._is_feature.take(slots)], return_counts=True)
         places = np.append(self._slots.searchsorted(found), len(self._slots))
-        return places, np.log2(1 + np.append(counts, len(text) / CHARACTERS_PER_LENGTH_UNIT))
+        return places, _damped(np.append(counts, variety))
 
 
 def _labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -154,13 +159,13 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of a partition each slot occurs."""
-    counts = np.zeros((2, 1 << SLOT_BITS), np.int32)
+    """Each slot's damped counts, summed over the clean and the toxic texts of a partition."""
+    counts = np.zeros((2, 1 << SLOT_BITS), np.float32)
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-            # An indexed addition counts a repeated slot once.
-            counts[int(toxic)][ngram_slots(text.as_py())] += 1
-    seen = np.flatnonzero(counts[0] | counts[1])
+            slots, occurrences = np.unique(ngram_slots(text.as_py()), return_counts=True)
+            counts[int(toxic)][slots] += _damped(occurrences)
+    seen = np.flatnonzero(counts[0] + counts[1] > 0)
     yield pa.record_batch({"slot": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
@@ -171,7 +176,7 @@ def _log_count_ratios(
     if not toxic_texts or not clean_texts:
         return np.empty(0, np.int64), np.empty(0)
     counts = scratch_table(
-        examples.mapInArrow(_count_slots, "slot long, clean int, toxic int")
+        examples.mapInArrow(_count_slots, "slot long, clean float, toxic float")
         .groupBy("slot")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
