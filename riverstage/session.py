@@ -1,5 +1,6 @@
 """Spark sessions for the command line, and scoped changes to a session's settings."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,6 +17,21 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # So does formatting every revision of a plan, and compiling a job's many steps again.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Without its native library, Hadoop starts a process for every local file that it creates.
+FAST_LAUNCH = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
+# For a session on one machine, whose tables are small and lie on a local disk.
+LOCAL_SETTINGS = {
+    # Lets a table of a few megabytes use all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {FAST_LAUNCH}",
 }
 
 
@@ -26,6 +42,8 @@ def build_session(
     builder = SparkSession.builder.appName("riverstage")
     if master:
         builder = builder.master(master)
+    if master and master.partition("[")[0] == "local":
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

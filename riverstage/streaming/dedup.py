@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riverstage.ingest.cleaning import with_instant
 from riverstage.ingest.observations import datum_is_accepted
+from riverstage.scratch import materialize
 from riverstage.sources.commits import CommittedTable
 from riverstage.streaming.feed import is_timely, timely_readings
 from riverstage.streaming.memory import FirstArrivals
@@ -22,12 +23,9 @@ def stream_dedup(feed: DataFrame, folder: str, interval: str | None = None) -> R
     is_usable = datum_is_accepted(F.col("hoedanigheid")) & F.col("proces_type").isNotNull()
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            set_aside.append_once(batch.where(~is_timely()), batch_id)
-            readings.remember(timely_readings(batch.where(is_usable)), batch_id)
-        finally:
-            batch.unpersist()
+        batch = materialize(batch)
+        set_aside.append_once(batch.where(~is_timely()), batch_id)
+        readings.remember(timely_readings(batch.where(is_usable)), batch_id)
 
     query = start(with_instant(feed), sort_out, f"{folder}/checkpoint", interval)
     return RunningStream(query, readings.read)
