@@ -1,9 +1,6 @@
-import csv
 from datetime import UTC, date, datetime
-from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from riverstage.domain import Period
 from riverstage.ingest.archive import parse_archive
@@ -18,35 +15,14 @@ from riverstage.jobs.backfill import (
 from riverstage.jobs.discover import discover_quantities
 from riverstage.jobs.publish import publish_snapshot_sample
 from riverstage.reports.responses import coverage_report
-from riverstage.sources.csv_files import (
-    current_files,
-    current_report,
-    read_archive_lines,
-    read_snapshots,
-)
+from riverstage.sources.csv_files import read_archive_lines, read_snapshots
 from riverstage.sources.schemas import POLLED_READINGS
 from tests.awkward_data import HEADER
 from tests.building import polled, registry, response, responses, rows, series, table
+from tests.reading import file_values, report_values
 from tests.stopping import stopped_before_committing
 
 
-def records(folder: str) -> list[dict]:
-    """The records of a CSV file that was written as a folder of parts."""
-    parts = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
-    return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
-
-
-def file_values(location: Path, column: str = "value_cm") -> dict[str, list[str]]:
-    """One column of each file of readings."""
-    files = rows(current_files(SparkSession.active(), str(location)), "file_name", "path")
-    return {name: [row[column] for row in records(f"{location}/{path}")] for name, path in files}
-
-
-def report_values(output: Path | str, report: str, column: str) -> list[str]:
-    folder = current_report(SparkSession.active(), f"{output}/reports/{report}")
-    return [row[column] for row in records(folder)]
-
-
 def poll(code, end, *values, **others):
     points = series(*[("2026-04-10", value) for value in values])
     return response(code, points, run_kind="poll", period_end=end, **others)

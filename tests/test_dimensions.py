@@ -14,7 +14,7 @@ from riverstage.jobs.dimensions import (
 from riverstage.jobs.findings import CheckFailed
 from riverstage.sources.schemas import LOCATION_PAGES, THRESHOLD_REGISTRY
 from tests.building import registry, rows, stations, table
-from tests.test_backfill import report_values
+from tests.reading import report_values
 
 
 def page(*locations):

@@ -32,8 +32,8 @@ from tests.building import (
     table,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.reading import report_values
 from tests.stopping import stopped_before_committing
-from tests.test_backfill import report_values
 
 # Made-up readings; each one's status says which edge it is on.
 EDGE_CASES = f"""{HEADER}

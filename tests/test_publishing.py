@@ -16,7 +16,6 @@ from riverstage.sources.commits import CommitLog
 from riverstage.sources.csv_files import read_archive_lines
 from tests.awkward_data import HEADER
 from tests.building import fact, facts, registry, response, responses, rows, series, table
-from tests.test_backfill import poll
 
 
 def published_values(output) -> dict[str, list[str]]:
@@ -30,6 +29,11 @@ def published_values(output) -> dict[str, list[str]]:
     return values
 
 
+def poll(code, end, *values):
+    points = series(*[("2026-04-10", value) for value in values])
+    return response(code, points, run_kind="poll", period_end=end)
+
+
 def yearly(code, value, year=2024):
     return response(code, series((f"{year}-01-01", value)), year=year)
 

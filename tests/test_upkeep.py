@@ -11,8 +11,8 @@ from riverstage.jobs.findings import CheckFailed
 from riverstage.jobs.verify import reconcile_archive, verify_warehouse
 from riverstage.sources import commits
 from tests.building import fact, facts, rows, stations
+from tests.reading import report_values
 from tests.stopping import stopped_before_committing
-from tests.test_backfill import report_values
 
 
 def append(warehouse, minute: int) -> None:
