@@ -63,17 +63,20 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     total_shares: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into shares, which go to different tasks.
 
     A share is one ``total_shares``-th of all rows, by default a fraction of a shuffle partition,
     and a key is hot if it exceeds that. So there are fewer hot keys than shares, which bounds the
-    broadcast that marks them. Only their lookup rows are replicated.
+    broadcast that marks them. Only their lookup rows are replicated. A caller that has each key's
+    ``count`` stored already passes it as ``counts``, which spares a pass over the rows.
     """
     key = list(key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total_shares = total_shares or SHARES_PER_PARTITION * partitions
-    counts = materialize(rows.groupBy(*key).count())
+    if counts is None:
+        counts = materialize(rows.groupBy(*key).count())
     share_rows = F.greatest(F.sum("count") / total_shares, F.lit(MIN_SHARE_ROWS))
     needed = F.ceil(F.col("count") / counts.agg(share_rows).first()[0])
     hot_keys = counts.where(needed > 1).select(*key, needed.alias("_shares"))
