@@ -2,7 +2,7 @@
 
 There is one shuffle per order. Each task sums its own n-grams first and sends the sums to shards
 by hash, so a frequent word or phrase makes no hot key. They travel as small Parquet parcels of
-word ids, at a tenth of the size that one shuffle row per n-gram would take.
+word ids, at about five bytes per n-gram.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from riverstage.llm.arrays import hash_rows, narrowed, offsets_of, run_starts, text_slices
 from riverstage.llm.hash_arrays import HashArrays, MappedArrays
 from riverstage.llm.words import hash_words
+from riverstage.session import session_settings
 
 # An n-gram's own count and, for it as a context, the sum of the counts that follow it and how
 # many of those are one, two, and three or more. The highest order has only the first.
 TALLIES = ("count", "total", "ones", "twos", "more")
 PARCEL_SCHEMA = "shard long, parcel binary"
 SLICE_BYTES = 6 << 20
+# By default a finished job's shuffle files stay until some later garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 END_HASH = 0
 # Unknown words have the id 0.
@@ -83,7 +86,8 @@ def count_vocabulary(texts: DataFrame, table: HashArrays) -> tuple[int, int]:
 
     parcels = texts.mapInArrow(count, PARCEL_SCHEMA)
     sizes = _per_shard(parcels, table, 1, store, "tokens long, types long")
-    return tuple(sizes.agg(F.sum("tokens"), F.sum("types")).first())
+    with session_settings(texts.sparkSession, RELEASE_SHUFFLES):
+        return tuple(sizes.agg(F.sum("tokens"), F.sum("types")).first())
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:
@@ -113,7 +117,8 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArra
     parcels = texts.mapInArrow(count, PARCEL_SCHEMA)
     for order in range(highest, 0, -1):
         parcels = _per_shard(parcels, tables[order - 1], order, store, PARCEL_SCHEMA)
-    parcels.write.format("noop").mode("append").save()
+    with session_settings(texts.sparkSession, RELEASE_SHUFFLES):
+        parcels.write.format("noop").mode("append").save()
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -154,13 +159,15 @@ def _packing_order(words: list[np.ndarray], keys: np.ndarray, table: HashArrays)
 
 
 def _pack(rows: pa.Table) -> bytes:
+    """A Parquet file in memory. The first word hardly changes from row to row."""
     sink = pa.BufferOutputStream()
+    encodings = dict.fromkeys(rows.column_names, "BYTE_STREAM_SPLIT")
     pq.write_table(
         rows,
         sink,
         compression="zstd",
         use_dictionary=False,
-        use_byte_stream_split=True,
+        column_encoding=encodings | {"word0": "DELTA_BINARY_PACKED"},
         write_statistics=False,
         store_schema=False,
     )
