@@ -11,22 +11,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riverstage.llm.arrays import offsets_of, places_in_runs, text_slices
 from riverstage.llm.bin_packing import pack_bins
-from riverstage.llm.frames import (
-    join_decisions,
-    numbered,
-    parts_for,
-    shuffle_partitions,
-    unwrap,
-    whole_text,
-    wrap,
-)
+from riverstage.llm.frames import parts_for, unwrap, whole_text, wrap
 from riverstage.llm.tokenizing import load_encoder
 
 SEQUENCE_TOKENS = 2048
-PIECES_PER_POOL = 16_384
+DOCUMENTS_PER_POOL = 8192
+PIECES_AT_ONCE = 16_384
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 SLICE_BYTES = 8 << 20
 
@@ -55,41 +49,37 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, PIECE_SCHEMA)
 
 
+def pools_for(documents: DataFrame) -> int:
+    """How many pools to pack these documents in. Each has one piece that needs company, at most."""
+    return parts_for(documents.count(), DOCUMENTS_PER_POOL)
+
+
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_size: int = PIECES_PER_POOL
+    pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS, at_once: int = PIECES_AT_ONCE
 ) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
-    The pieces are dealt into pools of about ``pool_size``, so every pool has the corpus's mix of
-    lengths and rounds up by less than one sequence in thousands. Only lengths go to the pools.
-    Each is packed by best fit and then by swaps; equal lengths are taken in the order of input.
+    One shuffle deals the pieces evenly into ``pools``, copies too, so every pool has the corpus's
+    mix of lengths and rounds up by less than one sequence in thousands. Each is packed by best fit
+    and then by swaps, at most ``at_once`` pieces at a time. Ties follow a hash of the row.
     """
-    rows = numbered(wrap(pieces, length=F.col("length").cast("long")))
-    pools = parts_for(rows.count(), pool_size)
-
-    def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("row_no")
-        lengths = pool["length"].fill_null(0).to_numpy()
-        if lengths.min() < 1 or lengths.max() > capacity:
-            raise ValueError(f"every piece needs a length from 1 to {capacity}")
-        bins = pack_bins(lengths, capacity)
-        order = np.argsort(bins, kind="stable")
-        before = offsets_of(lengths[order])[:-1]
-        return pa.table(
-            {
-                "row_no": pool["row_no"].take(order),
-                "sequence_id": bins[order] * pools + pool["pool"][0].as_py(),
-                "offset": before - before[bins[order].searchsorted(bins[order])],
-            }
-        )
 
-    places = (
-        rows.select("row_no", "length", F.pmod(F.hash("row_no"), pools).alias("pool"))
-        .repartitionById(min(pools, shuffle_partitions(rows)), "pool")
-        .groupBy("pool")
-        .applyInArrow(pack, "row_no long, sequence_id long, offset long")
-    )
-    return unwrap(join_decisions(rows, places), "sequence_id", "offset")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences = 0
+        for portion in _portions(batches, at_once):
+            lengths = portion["length"].fill_null(0).to_numpy()
+            if lengths.min() < 1 or lengths.max() > capacity:
+                raise ValueError(f"every piece needs a length from 1 to {capacity}")
+            bins = sequences + pack_bins(lengths, capacity)
+            sequences = bins.max() + 1
+            placed = portion.append_column("bin", pa.array(bins))
+            yield from placed.append_column("offset", _offsets_in(bins, lengths)).to_batches()
+
+    rows = wrap(pieces, length=F.col("length").cast("long"))
+    schema = StructType([*rows.schema]).add("bin", "long").add("offset", "long")
+    dealt = rows.repartition(pools).sortWithinPartitions(F.xxhash64("row"))
+    sequence_id = F.col("bin") * pools + F.spark_partition_id()
+    return unwrap(dealt.mapInArrow(pack, schema), sequence_id=sequence_id, offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -108,6 +98,26 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of a partition as tables of ``size``, and a last one with the rest."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        while (rows := pa.Table.from_batches(waiting)).num_rows > size:
+            yield rows.slice(0, size)
+            waiting = rows.slice(size).to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _offsets_in(bins: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The total length of the earlier pieces in each piece's bin."""
+    order = np.argsort(bins, kind="stable")
+    before, offsets = offsets_of(lengths[order])[:-1], np.empty_like(lengths)
+    offsets[order] = before - before[bins[order].searchsorted(bins[order])]
+    return pa.array(offsets)
+
+
 def _pieces(doc_ids: pa.Array, tokens: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
     ends = tokens.offsets.to_numpy()[1:]
     ids = np.insert(tokens.values.to_numpy(), ends, end_id).astype("<u4", copy=False)

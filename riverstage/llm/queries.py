@@ -11,7 +11,7 @@ from riverstage.llm.language_model import score_texts, train_language_model
 from riverstage.llm.line_dedup import MAX_RATIO, MIN_PAGES, remove_boilerplate
 from riverstage.llm.mixing import cycled_weights, plan_mix
 from riverstage.llm.near_dedup import near_duplicate_classes
-from riverstage.llm.packing import cut_into_pieces, pack_pieces
+from riverstage.llm.packing import cut_into_pieces, pack_pieces, pools_for
 from riverstage.llm.sharding import assign_shards, measure_documents
 from riverstage.llm.top_k import quantise, top_k_inner_products
 from riverstage.llm.toxicity import score_toxicity, train_toxicity_model
@@ -113,8 +113,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer_file())
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    documents = read_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(documents, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces.drop("ids"), pools_for(documents))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

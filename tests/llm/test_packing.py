@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ from riverstage.llm.tokenizing import ByteBpeEncoder, load_encoder
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashes_survive,
+    assert_gapless,
     documents,
     prose,
     records,
@@ -40,16 +41,6 @@ def as_ids(packed: bytes) -> tuple[int, ...]:
     return tuple(np.frombuffer(packed, "<u4").tolist())
 
 
-def assert_gapless(pieces: list[dict], capacity: int) -> int:
-    """Check that each sequence is filled from 0 without overlaps, and count the sequences."""
-    fills = defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
-        assert piece["offset"] == fills[piece["sequence_id"]]
-        fills[piece["sequence_id"]] += piece["length"]
-    assert max(fills.values()) <= capacity
-    return len(fills)
-
-
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_the_fast_encoder_agrees_with_the_tokenizer(encoder, plain_ids, values):
     assert encoder.encode(texts("skipped", *values)[1:]).to_pylist() == list(map(plain_ids, values))
@@ -100,7 +91,7 @@ def test_sequences_give_back_every_document(tokenizer_file, plain_ids):
     exactly_full, one_more = (1, "a" + " a" * 254), (2, "a" + " a" * 255)
     corpus = [*ODD_ROWS, exactly_full, one_more, *[(n, prose(n, n)) for n in range(10, 300)]]
     pieces = cut_into_pieces(with_clashes(documents(corpus), "ids"), tokenizer_file, capacity=256)
-    packed = pack_pieces(with_clashes(pieces, "offset"), capacity=256, pool_size=500)
+    packed = pack_pieces(with_clashes(pieces, "offset"), pools=3, capacity=256, at_once=500)
 
     expected = Counter()
     for doc_id, text, *_ in corpus:
@@ -122,4 +113,4 @@ def test_sequences_give_back_every_document(tokenizer_file, plain_ids):
 
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(Exception, match="length from 1 to 8"):
-        pack_pieces(spread("length long", [(3,), (9,)]), capacity=8).collect()
+        pack_pieces(spread("length long", [(3,), (9,)]), pools=1, capacity=8).collect()

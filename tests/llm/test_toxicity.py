@@ -1,5 +1,3 @@
-import random
-
 import numpy as np
 import pytest
 
@@ -10,6 +8,7 @@ from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashes_survive,
     documents,
+    insulting,
     prose,
     records,
     spread,
@@ -17,12 +16,6 @@ from tests.llm.corpus import (
 )
 
 LABELS = "doc_id long, toxic int"
-# Nonsense that stands in for abuse, made up for these tests.
-INSULTS = ["blorgface", "snarfwit", "grüblix"]
-
-
-def insulting(text: str, seed: int) -> str:
-    return " ".join([text, *random.Random(seed).choices(INSULTS, k=3)])
 
 
 @pytest.fixture(scope="module")
