@@ -11,16 +11,16 @@ from riverstage.llm import queries
 from riverstage.llm.line_dedup import remove_boilerplate
 from riverstage.llm.mixing import cycled_weights, mix_sources
 from riverstage.llm.near_dedup import drop_near_duplicates
-from riverstage.llm.packing import cut_into_pieces, pack_pieces
+from riverstage.llm.packing import cut_into_pieces, pack_pieces, pools_for
 from riverstage.llm.toxicity import drop_toxic, train_toxicity_model
 from riverstage.llm.words import word_count
 from riverstage.scratch import scratch_table
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's ``labels`` and drop what scores as toxic; without any, nothing."""
-    model = train_toxicity_model(docs, queries.read_table(spark, sf_dir, "labels"))
-    return drop_toxic(docs, model)
+    """Drop what a model of the folder's labelled documents finds toxic; without labels, nothing."""
+    labelled = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, train_toxicity_model(*labelled))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token ids of every row, a repeated or empty one too, their place in a sequence."""
-    return pack_pieces(cut_into_pieces(docs, queries.tokenizer_file()))
+    return pack_pieces(cut_into_pieces(docs, queries.tokenizer_file()), pools_for(docs))
 
 
 STAGES = [
