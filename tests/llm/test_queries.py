@@ -9,13 +9,20 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from riverstage.llm import queries
+from riverstage.llm.__main__ import main
 from riverstage.plans.listing import specification
 from riverstage.scratch import scratch_table
 from tests.building import arrow_table
 from tests.comparing import assert_matches_sql
-from tests.llm.corpus import ODD_ROWS, prose, records, with_clashes, words_of
-from tests.llm.test_packing import assert_gapless
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_gapless,
+    insulting,
+    prose,
+    records,
+    with_clashes,
+    words_of,
+)
 
 SCHEMAS = {
     "documents": "doc_id long, text string, source string, lang string, n_chars long",
@@ -80,6 +87,12 @@ def test_empty_tables_give_no_rows(spark, query, tmp_path):
     assert query(spark, write_folder(tmp_path)).collect() == []
 
 
+def test_the_command_line_saves_a_result(spark, small_data, tmp_path):
+    main(["url_verdicts", "--data", str(small_data), "--save", str(tmp_path / "saved")])
+    saved = spark.read.parquet(str(tmp_path / "saved"))
+    assert_matches_sql(saved, queries.URL_VERDICTS_SQL, small_data)
+
+
 def test_the_packing_index_has_the_right_checksums(spark, small_data, sample_texts, tokenizer_file):
     encode = Tokenizer.from_file(tokenizer_file).encode
     ids = {n: encode(text, add_special_tokens=False).ids + [0] for n, text in sample_texts.items()}
