@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverstage.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,7 +45,20 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Joins inflate that estimate, and the
     joins of a loop do so without bound.
     """
-    spark = rows.sparkSession
-    folder = new_scratch_folder(spark, "step")
+    return _written_to(new_scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_table`` for a ``with`` block, at whose end its own new folder is removed."""
+    folder = new_scratch_folder(rows.sparkSession, "step")
+    table = _written_to(folder, rows)
+    try:
+        yield table
+    finally:
+        Files(rows.sparkSession).remove(folder)
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -61,6 +61,11 @@ class Files:
         with closing(system.create(path, True)) as stream:
             stream.write(text.encode("utf-8"))
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all that is in it. Only for one that the caller has just made."""
+        system, path = self._resolve(folder)
+        system.delete(path, True)
+
     def join_parts(self, folder: str, target: str, start: str = "") -> None:
         """Stream ``start`` and a folder's part files into one file, which appears all at once."""
         system, path = self._resolve(target)
