@@ -9,8 +9,8 @@ from riverstage.operators.joins import broadcast_limit, salted_join
 from riverstage.scratch import scratch_table
 from riverstage.session import session_settings
 
-# Rows of a few ids or digests take about a hundred bytes each in a hash table: 50 MB in all.
-MAX_BROADCAST_ROWS = 500_000
+# Rows of a few ids or digests take up to 150 bytes each in a hash table: 30 MB in all.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def whole_text() -> Column:
@@ -63,19 +63,16 @@ def join_narrow(
     The lookup is counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, so that wide rows stay
     where they are. Beyond that, or where the session forbids broadcasts, hot keys are salted.
     """
-    if _fits_broadcast(lookup):
+    if broadcast_limit(rows.sparkSession) >= 0 and lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(key), how)
     # Unlike any column, the input partition also tells fully repeated rows apart.
     spread = rows.withColumn("_input", F.spark_partition_id())
     return salted_join(spread, lookup, key, ["_input"], how).drop("_input")
 
 
-def join_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``join_narrow`` for one decision per ``numbered`` row, where no key can be hot."""
-    decisions = scratch_table(decisions)
-    strategy = "broadcast" if _fits_broadcast(decisions) else "shuffle_hash"
-    return rows.join(decisions.hint(strategy), "row_no")
-
-
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    return broadcast_limit(lookup.sparkSession) >= 0 and lookup.count() <= MAX_BROADCAST_ROWS
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, key: str, count: str, spread_by: str
+) -> DataFrame:
+    """A salted join to a stored lookup whose column ``count`` says how many rows a key has."""
+    counts = lookup.select(key, F.col(count).alias("count"))
+    return salted_join(rows, lookup, [key], [spread_by], counts=counts)

@@ -8,12 +8,11 @@ lanes, which fill their proportional part of what is left side by side.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.llm.frames import (
-    join_decisions,
-    join_narrow,
+    join_counted,
     nullable_key,
     numbered,
     parts_for,
@@ -75,9 +74,11 @@ def assign_shards(
     totals = [F.sum(name).alias(name) for name in DIMENSIONS]
     groups = scratch_table(rows.withColumn("rows", F.lit(1)).groupBy("group").agg(*totals))
     placed = scratch_table(_place_groups(groups, shards, np.array(importance), lane_size))
-    located = join_narrow(rows.select("row_no", "group"), placed, ["group"]).drop("group")
-    slots = with_row_number(located, "slot", ["row_no"], group=["shard"])
-    return unwrap(join_decisions(rows, slots), "shard", slot=F.col("slot") - 1)
+    located = join_counted(rows.select("row_no", "group"), placed, "group", "rows", "row_no")
+    slots = with_row_number(located.select("row_no", "shard"), "slot", ["row_no"], ["shard"])
+    # A hash join spares the caller's wide rows a sort.
+    sharded = rows.join(slots.hint("shuffle_hash"), "row_no")
+    return unwrap(sharded, "shard", slot=F.col("slot") - 1)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -99,7 +100,7 @@ def place_vectors(vectors: np.ndarray, capacity: np.ndarray, importance: np.ndar
 def _place_groups(
     groups: DataFrame, shards: int, importance: np.ndarray, lane_size: int
 ) -> DataFrame:
-    """``group`` and ``shard``. Vectors are scaled so that an even shard holds 1 of everything."""
+    """``group``, ``rows`` and ``shard``. Vectors are scaled so that an even shard is all ones."""
     count, *totals = groups.agg(F.count("*"), *[F.sum(name) for name in DIMENSIONS]).first()
     even_shard = np.array([max(total or 0, 1) for total in totals]) / shards
 
@@ -121,9 +122,9 @@ def _place_groups(
     def fill(lane: pa.Table) -> pa.Table:
         lane = in_fixed_order(lane)
         chosen = place_vectors(vectors_of(lane), residual / lanes, importance)
-        return lane.select(["group"]).append_column("shard", pa.array(chosen))
+        return lane.select(["group", "rows"]).append_column("shard", pa.array(chosen))
 
-    schema = groups.select("group").schema.add("shard", "integer")
+    schema = groups.select("group", "rows").schema.add("shard", "integer")
     light = groups.where(~is_heavy).groupBy(F.pmod("draw", lanes)).applyInArrow(fill, schema)
-    heavy = heavy.select(["group"]).append_column("shard", pa.array(heavy_shards))
+    heavy = heavy.select(["group", "rows"]).append_column("shard", pa.array(heavy_shards))
     return light.unionByName(groups.sparkSession.createDataFrame(heavy, schema))
