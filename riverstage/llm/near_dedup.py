@@ -22,11 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.llm.alignment import within_edits
-from riverstage.llm.frames import join_narrow, nullable_key, numbered, unwrap, whole_text, wrap
+from riverstage.llm.components import LINK_SCHEMA, linked_components
+from riverstage.llm.frames import (
+    join_counted,
+    join_narrow,
+    nullable_key,
+    numbered,
+    unwrap,
+    whole_text,
+    wrap,
+)
 from riverstage.llm.order_minhash import SKETCH_SCHEMA, Bitmaps, OrderMinHash
-from riverstage.operators.graph import connected_components
 from riverstage.scratch import scratch_table
 
+USUAL_METHOD = OrderMinHash()
 BLOCK_SIZE = 1024
 # A text with a larger bitmap counts as several members of a block.
 MEMBER_BYTES = 4096
@@ -36,7 +45,7 @@ PairFinder = Callable[[Bitmaps, dict[str, np.ndarray], float], Iterator[tuple[in
 
 
 def near_duplicate_classes(
-    documents: DataFrame, method: OrderMinHash = OrderMinHash(), block_size: int = BLOCK_SIZE
+    documents: DataFrame, method: OrderMinHash = USUAL_METHOD, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``class_size``, ``kept`` and ``digest``.
 
@@ -60,27 +69,28 @@ def near_duplicate_classes(
             F.min("row_no").alias("node"),
             F.min(seniority).alias("keeper"),
             F.count("*").alias("copies"),
+            F.first("sketch").alias("sketch"),
         )
     )
-    sketches = rows.select(F.col("row_no").alias("node"), "sketch.*")
-    sketches = scratch_table(join_narrow(sketches, texts.select("node"), ["node"]))
-    components = _link_texts(sketches, texts.select("digest", "node"), corpus, method, block_size)
+    components = _link_texts(texts, corpus, method, block_size)
 
-    labelled = scratch_table(_with_component(texts, components))
+    labelled = scratch_table(_with_component(texts.drop("sketch"), components))
+    keeper = F.min("keeper")
     classes = scratch_table(
         labelled.groupBy("component").agg(
-            F.min("keeper").alias("keeper"), F.sum("copies").alias("class_size")
+            keeper["doc_id"].alias("class_id"),
+            keeper["row_no"].alias("kept_row"),
+            F.sum("copies").alias("class_size"),
         )
-    ).select("component", "class_size", F.col("keeper.doc_id").alias("class_id"), "keeper.row_no")
-    members = rows.select("doc_id", "digest", F.col("row_no").alias("own_row_no"))
-    members = join_narrow(members, labelled.select("digest", "component"), ["digest"])
-    kept = (F.col("own_row_no") == F.col("row_no")).alias("kept")
-    return join_narrow(members, classes, ["component"]).select(
+    )
+    members = join_counted(rows.drop("sketch"), labelled, "digest", "copies", "row_no")
+    kept = (F.col("row_no") == F.col("kept_row")).alias("kept")
+    return join_counted(members, classes, "component", "class_size", "row_no").select(
         "doc_id", "class_id", "class_size", kept, "digest"
     )
 
 
-def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = USUAL_METHOD) -> DataFrame:
     """The one row, unchanged, that ``near_duplicate_classes`` keeps of each class."""
     key = ["id", "digest"]
     losers = scratch_table(
@@ -104,9 +114,10 @@ def _digest() -> Column:
 
 
 def _link_texts(
-    sketches: DataFrame, nodes: DataFrame, corpus: DataFrame, method: OrderMinHash, block_size: int
+    distinct: DataFrame, corpus: DataFrame, method: OrderMinHash, block_size: int
 ) -> DataFrame:
     """``node`` and ``component`` for the distinct texts that have a near copy."""
+    sketches, nodes = distinct.select("node", "sketch.*"), distinct.select("node", "digest")
     members = _shared_bucket_members(sketches, block_size)
     bitmaps = sketches.select("node", "shingles", "bitmap")
 
@@ -118,14 +129,14 @@ def _link_texts(
     texts = scratch_table(
         join_narrow(corpus, wanted, ["digest"]).select("node", "text").dropDuplicates(["node"])
     )
-    first = scratch_table(connected_components(_verified(proposed, texts, method)))
+    first = linked_components(_verified(proposed, texts, method))
 
     tiles = _tiles_across_components(scratch_table(_with_component(members, first)), block_size)
     remaining = _screen_tiles(tiles, bitmaps, _open_pairs, method)
     remaining = scratch_table(remaining.join(proposed, ["origin", "target"], "left_anti"))
     if remaining.isEmpty():
         return first
-    return _merged(first, scratch_table(_verified(remaining, texts, method)))
+    return _merged(first, _verified(remaining, texts, method))
 
 
 def _shared_bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
@@ -136,9 +147,8 @@ def _shared_bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
         entries.groupBy("bucket")
         .agg(F.count("*").alias("texts"), F.ceil(F.sum("load") / block_size).alias("blocks"))
         .where(F.col("texts") > 1)
-        .drop("texts")
     )
-    return scratch_table(join_narrow(entries, shared, ["bucket"]))
+    return scratch_table(join_counted(entries, shared, "bucket", "texts", "node").drop("texts"))
 
 
 def _block_among(blocks: Column) -> Column:
@@ -156,6 +166,7 @@ def _tiles_across_components(members: DataFrame, block_size: int) -> DataFrame:
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(
+            F.sum("load").alias("total"),
             F.max_by("component", "load").alias("largest"),
             F.ceil(F.max("load") / block_size).alias("inner"),
             F.ceil((F.sum("load") - F.max("load")) / block_size).alias("outer"),
@@ -168,7 +179,7 @@ def _tiles_across_components(members: DataFrame, block_size: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return (
-        join_narrow(members, layout, ["bucket"])
+        join_counted(members, layout, "bucket", "total", "node")
         .withColumns({"block": block, "partner": F.explode(partners)})
         .select(
             "bucket",
@@ -207,7 +218,7 @@ def _screen_tiles(
         .groupBy("bucket", "tile")
         .agg(F.collect_list(F.struct(*numbers, "bitmap")).alias("members"))
         .select("members")
-        .mapInArrow(screen, "origin long, target long")
+        .mapInArrow(screen, LINK_SCHEMA)
         .distinct()
     )
 
@@ -258,7 +269,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
     texts = join_narrow(texts, scratch_table(_ends(pairs)), ["node"], "left_semi")
     for end in ("origin", "target"):
         pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
-    return pairs.where(align("origin_text", "target_text")).select("origin", "target")
+    similar = pairs.where(align("origin_text", "target_text"))
+    return scratch_table(similar.select("origin", "target"))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -266,7 +278,7 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = join_narrow(nodes, components, ["node"], "left")
+    labelled = nodes.join(components, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -275,4 +287,4 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     if links.isEmpty():
         return components
     stars = components.select(F.col("node").alias("origin"), F.col("component").alias("target"))
-    return scratch_table(connected_components(stars.unionByName(links)))
+    return linked_components(stars.unionByName(links))

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from riverstage.llm import alignment, near_dedup
 from riverstage.llm.alignment import within_edits
+from riverstage.llm.components import LINK_SCHEMA, linked_components
 from riverstage.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from riverstage.llm.order_minhash import Bitmaps, OrderMinHash
 from tests.building import rows
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     documents,
     prose,
     records,
+    spread,
     texts,
     with_clashes,
     words_of,
@@ -113,6 +115,14 @@ def test_classes_equal_those_of_comparing_all_pairs(block_size):
     assert rows(found, "doc_id", "class_id") == expected
 
 
+def test_chains_that_span_many_tasks_become_one_component_each():
+    nodes = random.Random(0).sample(range(1000), 200)
+    chains = [nodes[:150], nodes[150:]]
+    links = spread(LINK_SCHEMA, [link for chain in chains for link in pairwise(chain)])
+    expected = sorted((node, min(chain)) for chain in chains for node in chain)
+    assert rows(linked_components(links, links_per_task=40)) == expected
+
+
 def test_the_threshold_itself_is_similar_enough():
     pairs = [prose(1, 44), prose(1, 54), prose(2, 44), prose(2, 55)]
     found = near_duplicate_classes(documents(enumerate(pairs)))
