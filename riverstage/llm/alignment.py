@@ -16,7 +16,10 @@ def within_edits(first: np.ndarray, second: np.ndarray, max_edits: int) -> bool:
     for _ in ("front", "back"):
         equal = _common_prefix(first, second)
         first, second, needed = first[equal:][::-1], second[equal:][::-1], needed - equal
-    return needed <= 0 or _matches_in_band(first, second, needed) >= needed
+    # Long sequences try a narrow band first, which is enough for most near copies.
+    hoped_for = max(needed, min(len(first), len(second)) - ROWS_PER_STRIP)
+    aims = sorted({hoped_for, needed}, reverse=True)
+    return needed <= 0 or any(_matches_in_band(first, second, aim) >= needed for aim in aims)
 
 
 def _also_in(items: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -49,16 +52,23 @@ def _matches_in_band(rows: np.ndarray, columns: np.ndarray, needed: int) -> int:
         settled += passed - (flat & _ones(passed)).bit_count()
         flat, start, end = flat >> passed, start + passed, end + added
 
-        window, inside = columns[start:end], _ones(end - start)
-        masks = dict.fromkeys(strip.tolist(), 0)
-        places = np.flatnonzero(np.isin(window, strip))
-        for place, item in zip(places.tolist(), window[places].tolist(), strict=True):
-            masks[item] |= 1 << place
-        for item in strip.tolist():
-            matched = flat & masks[item]
+        inside = _ones(end - start)
+        for mask in _match_masks(strip, columns[start:end]):
+            matched = flat & mask
             flat = ((flat + matched) | (flat - matched)) & inside
     return settled + (end - start) - flat.bit_count()
 
 
+def _match_masks(strip: np.ndarray, window: np.ndarray) -> list[int]:
+    """For each item of the strip, the places at which the window holds it, as bits."""
+    items, rows = np.unique(strip, return_inverse=True)
+    found = items.searchsorted(window)
+    places = np.flatnonzero(items.take(found, mode="clip") == window)
+    bits = np.zeros((len(items), len(window) // 8 + 1), np.uint8)
+    np.bitwise_or.at(bits, (found[places], places >> 3), (1 << (places & 7)).astype(np.uint8))
+    masks = [int.from_bytes(own, "little") for own in bits]
+    return [masks[row] for row in rows.tolist()]
+
+
 def _ones(count: int) -> int:
     return (1 << count) - 1

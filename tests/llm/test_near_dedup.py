@@ -78,6 +78,13 @@ def test_banded_alignment_decides_like_the_full_table(strip, first, second):
             assert within_edits(np.array(first), np.array(second), limit) == (distance <= limit)
 
 
+def test_very_long_repetitive_sequences_are_aligned():
+    first = np.random.default_rng(0).integers(0, 3, 300_000)
+    second = np.delete(first, range(0, len(first), 1000))
+    assert within_edits(first, second, 60_000)
+    assert not within_edits(first, second, 299)
+
+
 @given(st.lists(st.text("ab ", max_size=400), min_size=2, max_size=2))
 def test_bitmaps_never_overstate_a_difference(pair):
     sketch = OrderMinHash().sketch(texts(*pair))
