@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from riverstage.llm.frames import parts_for, whole_text
-from riverstage.scratch import scratch_table
+from riverstage.scratch import temporary_table
 
 NGRAM_LENGTHS = (4, 5)
 SLOT_BITS = 22
@@ -71,26 +71,8 @@ def train_toxicity_model(
     an id labelled both ways is toxic. If no n-gram tells the classes apart, as with only one class
     or no labels, every text scores the smoothed share of toxic labels.
     """
-    examples = scratch_table(_labelled_texts(documents, labels, max_training_rows))
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    slots, ratios = _log_count_ratios(examples, toxic, clean, max_features)
-    if not len(slots):
-        return ToxicityModel(slots, np.zeros(1), math.log((toxic + 1) / (clean + 1)))
-    ratios = np.append(ratios, VARIETY_RATIO)
-
-    # Both classes weigh the same, so that a threshold on the score does not depend on their mix.
-    rows = _scaled_features(examples, slots, ratios).select(
-        "features",
-        F.col("toxic").cast("double").alias("label"),
-        F.when(F.col("toxic"), clean / toxic).otherwise(1.0).alias("weight"),
-    )
-    regression = LogisticRegression(
-        weightCol="weight", regParam=regularisation, standardization=False, maxIter=40, tol=1e-4
-    )
-    fitted = regression.fit(
-        scratch_table(rows).coalesce(parts_for(toxic + clean, ROWS_PER_FIT_TASK))
-    )
-    return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    with temporary_table(_labelled_texts(documents, labels, max_training_rows)) as examples:
+        return _fit(examples, max_features, regularisation)
 
 
 def score_toxicity(
@@ -144,6 +126,28 @@ class _FeatureFinder:
         return places, _damped(np.append(counts, variety))
 
 
+def _fit(examples: DataFrame, max_features: int, regularisation: float) -> ToxicityModel:
+    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    with temporary_table(_slot_totals(examples)) as counts:
+        slots, ratios = _log_count_ratios(counts, max_features)
+    if not (toxic and clean and len(slots)):
+        return ToxicityModel(slots[:0], np.zeros(1), math.log((toxic + 1) / (clean + 1)))
+    ratios = np.append(ratios, VARIETY_RATIO)
+
+    # Both classes weigh the same, so that a threshold on the score does not depend on their mix.
+    rows = _scaled_features(examples, slots, ratios).select(
+        "features",
+        F.col("toxic").cast("double").alias("label"),
+        F.when(F.col("toxic"), clean / toxic).otherwise(1.0).alias("weight"),
+    )
+    regression = LogisticRegression(
+        weightCol="weight", regParam=regularisation, standardization=False, maxIter=40, tol=1e-4
+    )
+    with temporary_table(rows) as stored:
+        fitted = regression.fit(stored.coalesce(parts_for(toxic + clean, ROWS_PER_FIT_TASK)))
+    return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
+
+
 def _labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     chosen = (
         labels.select("doc_id", "toxic")
@@ -169,17 +173,16 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"slot": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _log_count_ratios(
-    examples: DataFrame, toxic_texts: int, clean_texts: int, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted slots that best tell the classes apart, and their log-count ratios."""
-    if not toxic_texts or not clean_texts:
-        return np.empty(0, np.int64), np.empty(0)
-    counts = scratch_table(
+def _slot_totals(examples: DataFrame) -> DataFrame:
+    return (
         examples.mapInArrow(_count_slots, "slot long, clean float, toxic float")
         .groupBy("slot")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
+
+
+def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted slots that best tell the classes apart, and their log-count ratios."""
     toxic, clean = F.col("toxic"), F.col("clean")
     totals = counts.agg(F.sum(toxic), F.sum(clean)).first()
     toxic_total, clean_total = ((total or 0) + 1 for total in totals)
