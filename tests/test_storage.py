@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riverstage.scratch import new_scratch_folder, shared_folder
+from riverstage.scratch import new_scratch_folder, shared_folder, temporary_table
 from riverstage.session import session_settings
 from riverstage.sources.commits import CommittedTable, ConcurrentWriteError, UpsertTable
 from riverstage.sources.warehouse import Warehouse
@@ -105,6 +105,15 @@ def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     assert first.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_table_takes_only_its_own_folder_with_it(spark):
+    with temporary_table(numbers(1)) as outer:
+        with temporary_table(numbers(2)) as inner:
+            folder = Path(inner.inputFiles()[0].removeprefix("file://")).parent
+            assert folder.exists()
+        assert not folder.exists()
+        assert rows(outer) == [(1,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
