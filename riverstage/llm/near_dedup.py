@@ -33,6 +33,7 @@ from riverstage.llm.frames import (
     wrap,
 )
 from riverstage.llm.order_minhash import SKETCH_SCHEMA, Bitmaps, OrderMinHash
+from riverstage.llm.workers import frugal
 from riverstage.scratch import scratch_table
 
 USUAL_METHOD = OrderMinHash()
@@ -56,8 +57,9 @@ def near_duplicate_classes(
     """
 
     @F.arrow_udf(SKETCH_SCHEMA)
-    def sketch(texts: pa.Array) -> pa.Array:
-        return method.sketch(texts)
+    @frugal
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(method.sketch, batches)
 
     corpus = documents.select(
         "doc_id", _digest().alias("digest"), F.make_valid_utf8(whole_text()).alias("text")
@@ -197,6 +199,7 @@ def _screen_tiles(
     """The distinct pairs, ``origin`` above ``target``, that ``find_pairs`` gives in any tile."""
     numbers = [name for name in tiles.columns if name not in ("bucket", "tile")] + ["shingles"]
 
+    @frugal
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, offsets = batch["members"].values, batch["members"].offsets.to_pylist()
@@ -258,13 +261,15 @@ def _open_pairs(
 def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs whose whole texts align well enough."""
 
+    def is_similar(first: np.ndarray, second: np.ndarray) -> bool:
+        max_edits = int(method.max_difference() * (len(first) + len(second)))
+        return within_edits(first, second, max_edits)
+
     @F.arrow_udf("boolean")
-    def align(origins: pa.Array, targets: pa.Array) -> pa.Array:
-        sequences = zip(method.shingles(origins), method.shingles(targets), strict=True)
-        return pa.array(
-            within_edits(first, second, int(method.max_difference() * (len(first) + len(second))))
-            for first, second in sequences
-        )
+    @frugal
+    def align(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for origins, targets in batches:
+            yield pa.array(map(is_similar, method.shingles(origins), method.shingles(targets)))
 
     texts = join_narrow(texts, scratch_table(_ends(pairs)), ["node"], "left_semi")
     for end in ("origin", "target"):

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,12 +18,13 @@ from riverstage.llm.arrays import offsets_of, places_in_runs, text_slices
 from riverstage.llm.bin_packing import pack_bins
 from riverstage.llm.frames import parts_for, unwrap, whole_text, wrap
 from riverstage.llm.tokenizing import load_encoder
+from riverstage.llm.workers import frugal
 
 SEQUENCE_TOKENS = 2048
 DOCUMENTS_PER_POOL = 8192
 PIECES_AT_ONCE = 16_384
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def cut_into_pieces(
@@ -35,9 +37,12 @@ def cut_into_pieces(
     just the end id. A repeated row or a null id gives pieces like any other row, and other columns
     are ignored. Only the machine that plans the job needs ``tokenizer_file``.
     """
-    encoder = load_encoder(tokenizer_file)
+    # Unpacked inside the task, the encoder's large tables are freed with it.
+    packed_encoder = cloudpickle.dumps(load_encoder(tokenizer_file))
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = cloudpickle.loads(packed_encoder)
         for batch in batches:
             for part in text_slices(batch["text"], SLICE_BYTES):
                 tokens = encoder.encode(batch["text"][part])
@@ -64,6 +69,7 @@ def pack_pieces(
     and then by swaps, at most ``at_once`` pieces at a time. Ties follow a hash of the row.
     """
 
+    @frugal
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = 0
         for portion in _portions(batches, at_once):

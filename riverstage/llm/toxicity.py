@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from riverstage.llm.frames import parts_for, whole_text
+from riverstage.llm.workers import frugal
 from riverstage.scratch import temporary_table
 
 NGRAM_LENGTHS = (4, 5)
@@ -31,6 +32,7 @@ TOXIC_FROM = 0.7
 MIN_EVIDENCE = 15.14
 # Variety counts like an n-gram that occurs once per so many distinct ones, with a middling ratio.
 VARIETY_UNIT, VARIETY_RATIO = 1000, 2.5
+VECTORS_AT_ONCE = 500
 ROWS_PER_FIT_TASK = 20_000
 
 
@@ -46,6 +48,7 @@ class ToxicityModel:
         """The probability that a whole text is toxic. Null scores like the empty text."""
 
         @F.arrow_udf("double")
+        @frugal
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             finder = _FeatureFinder(self.slots)
             for texts in batches:
@@ -162,6 +165,7 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     return labelled.select(F.make_valid_utf8(whole_text()).alias("text"), "toxic").hint("rebalance")
 
 
+@frugal
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slot's damped counts, summed over the clean and the toxic texts of a partition."""
     counts = np.zeros((2, 1 << SLOT_BITS), np.float32)
@@ -209,9 +213,11 @@ def _scaled_features(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray)
     """``toxic`` and a sparse vector, ``features``, of the text's values times their ratios."""
     vector = VectorUDT()
 
+    @frugal
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _FeatureFinder(slots)
-        for batch in batches:
+        tables = (pa.Table.from_batches([batch]) for batch in batches)
+        for batch in (part for table in tables for part in table.to_batches(VECTORS_AT_ONCE)):
             rows = [
                 vector.serialize(SparseVector(len(ratios), places, values * ratios[places]))
                 for places, values in (finder.find(text.as_py()) for text in batch["text"])

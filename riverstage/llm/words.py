@@ -1,11 +1,14 @@
 """Words of whole batches of text: the runs of characters between ASCII white space."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riverstage.llm.arrays import hash_rows, offsets_of, places_in_runs, raw_bytes, text_slices
+from riverstage.llm.workers import frugal
 
 # Texts are split in portions that stay in the processor's cache.
 PORTION_BYTES = 1 << 18
@@ -16,9 +19,11 @@ def word_count(text: Column) -> Column:
     """The number of words as a bigint; 0 for null."""
 
     @F.arrow_udf("long")
-    def count_words(texts: pa.Array) -> pa.Array:
-        counts = [_split(texts[part])[3] for part in text_slices(texts, PORTION_BYTES)]
-        return pa.array(np.concatenate(counts))
+    @frugal
+    def count_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            counts = [_split(texts[part])[3] for part in text_slices(texts, PORTION_BYTES)]
+            yield pa.array(np.concatenate(counts))
 
     return count_words(text)
 
