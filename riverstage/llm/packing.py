@@ -24,7 +24,8 @@ SEQUENCE_TOKENS = 2048
 DOCUMENTS_PER_POOL = 8192
 PIECES_AT_ONCE = 16_384
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-SLICE_BYTES = 4 << 20
+# Tokenising takes about forty bytes of working memory per byte of text.
+SLICE_BYTES = 1 << 20
 
 
 def cut_into_pieces(
