@@ -1,15 +1,20 @@
 """Shards that are balanced in bytes, tokens and rows at once, by vector bin packing.
 
 A group of rows is a vector of its shares of the three totals. Groups are placed largest first,
-each where the dot product with the residual capacity is highest (Panigrahy et al., 2011). The few
-groups that are heavy enough to unbalance a shard are placed together. All others are dealt into
-lanes, which fill their proportional part of what is left side by side.
+each where the dot product with the residual capacity is highest (Panigrahy et al., 2011).
+
+To do that in parallel, groups come in waves of similar weight. A wave is dealt into lanes, which
+fill their part of the residual capacity side by side, and the next wave evens out what they leave.
+Only the counts of the weight classes and each shard's load are collected.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riverstage.llm.frames import (
     join_counted,
@@ -29,8 +34,8 @@ DIMENSIONS = ("bytes", "tokens", "rows")
 IMPORTANCE = (100.0, 10.0, 1.0)
 ROW_OVERHEAD_BYTES = 8
 GROUPS_PER_LANE = 20_000
-# A group is heavy above this part of a shard in some dimension, which bounds their number.
-HEAVY_SHARE = 1 / 64
+# Groups of one weight class differ by less than this factor, so none can dominate its lane.
+WEIGHT_CLASS_RATIO = 16.0
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def assign_shards(
     )
     totals = [F.sum(name).alias(name) for name in DIMENSIONS]
     groups = scratch_table(rows.withColumn("rows", F.lit(1)).groupBy("group").agg(*totals))
-    placed = scratch_table(_place_groups(groups, shards, np.array(importance), lane_size))
+    placed = _place_groups(groups, shards, np.array(importance), lane_size)
     located = join_counted(rows.select("row_no", "group"), placed, "group", "rows", "row_no")
     slots = with_row_number(located.select("row_no", "shard"), "slot", ["row_no"], ["shard"])
     # A hash join spares the caller's wide rows a sort.
@@ -101,30 +106,54 @@ def _place_groups(
     groups: DataFrame, shards: int, importance: np.ndarray, lane_size: int
 ) -> DataFrame:
     """``group``, ``rows`` and ``shard``. Vectors are scaled so that an even shard is all ones."""
-    count, *totals = groups.agg(F.count("*"), *[F.sum(name) for name in DIMENSIONS]).first()
-    even_shard = np.array([max(total or 0, 1) for total in totals]) / shards
-
-    def vectors_of(table: pa.Table) -> np.ndarray:
-        return np.column_stack([table[name].to_numpy() for name in DIMENSIONS]) / even_shard
-
-    def in_fixed_order(table: pa.Table) -> pa.Table:
-        return table.sort_by("draw")
-
-    groups = groups.withColumn("draw", F.xxhash64("group"))
+    totals = [F.sum(name) for name in DIMENSIONS]
+    even_shard = np.array([max(total or 0, 1) for total in groups.agg(*totals).first()]) / shards
     shares = (F.col(name) / even_shard[place].item() for place, name in enumerate(DIMENSIONS))
-    is_heavy = F.greatest(*shares) > HEAVY_SHARE
-    heavy = in_fixed_order(groups.where(is_heavy).toArrow())
-    residual = np.ones((shards, len(DIMENSIONS)))
-    heavy_shards = place_vectors(vectors_of(heavy), residual, importance)
-    np.subtract.at(residual, heavy_shards, vectors_of(heavy))
-    lanes = parts_for(count, lane_size)
-
-    def fill(lane: pa.Table) -> pa.Table:
-        lane = in_fixed_order(lane)
-        chosen = place_vectors(vectors_of(lane), residual / lanes, importance)
-        return lane.select(["group", "rows"]).append_column("shard", pa.array(chosen))
-
-    schema = groups.select("group", "rows").schema.add("shard", "integer")
-    light = groups.where(~is_heavy).groupBy(F.pmod("draw", lanes)).applyInArrow(fill, schema)
-    heavy = heavy.select(["group", "rows"]).append_column("shard", pa.array(heavy_shards))
-    return light.unionByName(groups.sparkSession.createDataFrame(heavy, schema))
+    weight_class = F.floor(F.log(WEIGHT_CLASS_RATIO, F.greatest(*shares)))
+
+    residual, placed = np.ones((shards, len(DIMENSIONS))), []
+    for wave in _waves(dict(groups.groupBy(weight_class).count().collect()), lane_size):
+        if placed:
+            for shard, *load in placed[-1].groupBy("shard").agg(*totals).collect():
+                residual[shard] -= load / even_shard
+        members = groups.where(weight_class.isin(list(wave)))
+        lanes = parts_for(sum(wave.values()), lane_size)
+        placed.append(scratch_table(_fill_lanes(members, lanes, residual, even_shard, importance)))
+    return reduce(DataFrame.union, placed).select("group", "rows", "shard")
+
+
+def _waves(groups_by_class: dict[int, int], lane_size: int) -> list[dict[int, int]]:
+    """The few weight classes, heaviest first. Those that fit one lane together share a wave."""
+    waves: list[dict[int, int]] = [{}]
+    for weight_class, count in sorted(groups_by_class.items(), reverse=True):
+        if waves[-1] and sum(waves[-1].values()) + count > lane_size:
+            waves.append({})
+        waves[-1][weight_class] = count
+    return waves
+
+
+def _fill_lanes(
+    groups: DataFrame,
+    lanes: int,
+    residual: np.ndarray,
+    even_shard: np.ndarray,
+    importance: np.ndarray,
+) -> DataFrame:
+    """Add ``shard`` to the groups of one wave.
+
+    A lane's groups never divide evenly, and all lanes would give the odd ones to the same shards.
+    So shards take turns at a head start of less than one group, which sums to the same for each.
+    """
+    shards, capacity = len(residual), residual / lanes
+
+    def fill(key: tuple, lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by("draw").drop_columns(["draw", "lane"])
+        vectors = np.column_stack([lane[name].to_numpy() for name in DIMENSIONS]) / even_shard
+        turns = (np.arange(shards) * lanes // shards + key[0].as_py()) % lanes
+        head_starts = np.outer(turns / lanes, vectors.mean(axis=0))
+        chosen = place_vectors(vectors, capacity + head_starts, importance)
+        return lane.append_column("shard", pa.array(chosen))
+
+    draw = F.xxhash64("group")
+    dealt = groups.withColumns({"draw": draw, "lane": F.pmod(draw, lanes)}).groupBy("lane")
+    return dealt.applyInArrow(fill, StructType([*groups.schema]).add("shard", "integer"))

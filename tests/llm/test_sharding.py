@@ -41,6 +41,19 @@ def test_many_lanes_balance_bytes_tokens_and_rows_together():
     assert (loads.max() / loads.min() < [1.005, 1.02, 1.02]).all()
 
 
+def test_groups_that_outweigh_a_lane_do_not_pile_up_in_one_shard():
+    measured = [(300, 300, n) if n < 100 else (10, 10, n) for n in range(6100)]
+    sharded = assign_shards(spread(MEASURED, measured), 4, lane_size=20).toPandas()
+    sizes = sharded.groupby("shard")["size"].sum()
+    assert len(sizes) == 4 and sizes.max() / sizes.min() < 1.02
+
+
+def test_lanes_with_fewer_groups_than_shards_fill_all_shards_between_them():
+    measured = spread(MEASURED, [(10, 2, n) for n in range(5000)])
+    counts = assign_shards(measured, 50, lane_size=20).toPandas().shard.value_counts()
+    assert len(counts) == 50 and counts.between(85, 115).all()
+
+
 def test_a_group_with_a_third_of_the_rows_gets_a_shard_to_itself(as_if_large):
     measured = spread(MEASURED, random_rows(4000) + [(600, 200, -1)] * 2000)
     sharded = assign_shards(measured, 6, lane_size=1000).toPandas()
