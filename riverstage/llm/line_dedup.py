@@ -37,21 +37,38 @@ def remove_boilerplate(
     marked = join_lookup(rows, boilerplate, ["site"], spread_by=["input"], how="left")
     marked = marked.withColumn("lines", lines)
 
-    def stays(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("boilerplate", _line_hash(line)), F.lit(False))
+    def unless_boilerplate(line: Column, line_hash: Column) -> Column:
+        return F.when(~_is_boilerplate(line_hash), line)
 
+    screened = F.zip_with("lines", F.transform("lines", _line_hash), unless_boilerplate)
     results = {"text": F.array_join("kept", "\n")}
     if count_as:
         results[count_as] = F.zeroifnull(F.array_size("lines") - F.array_size("kept"))
-    return unwrap(marked.withColumn("kept", F.filter("lines", stays)), **results)
+    return unwrap(marked.withColumn("kept", F.array_compact(screened)), **results)
 
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(PADDING)))
 
 
+def _is_boilerplate(line_hash: Column) -> Column:
+    """A binary search: scanning the list would make a long repeated page quadratic in its lines."""
+
+    def advance(place: Column, stride: Column) -> Column:
+        further = place + stride
+        return F.when(F.get("boilerplate", further) <= line_hash, further).otherwise(place)
+
+    return F.get("boilerplate", F.aggregate("strides", F.lit(0), advance)).eqNullSafe(line_hash)
+
+
+def _halving_strides(count: Column) -> Column:
+    """The powers of two up to ``count``, largest first."""
+    bits = F.sequence(F.length(F.bin(count)) - 1, F.lit(0))
+    return F.transform(bits, lambda bit: F.pow(2, bit).cast("int"))
+
+
 def _boilerplate_by_site(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """``site`` and the hashes of its ``boilerplate``.
+    """``site``, the sorted hashes of its ``boilerplate``, and the ``strides`` to search them in.
 
     A site's list does not grow with its number of pages: each entry takes up over ``max_ratio`` of
     them, so there are fewer than the lines of its average page divided by that ratio.
@@ -71,5 +88,6 @@ def _boilerplate_by_site(rows: DataFrame, max_ratio: float, min_pages: int) -> D
         join_lookup(recurring, totals, ["site"], spread_by=["line"])
         .where(F.col("pages") / F.col("total") > max_ratio)
         .groupBy("site")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+        .withColumn("strides", _halving_strides(F.size("boilerplate")))
     )

@@ -52,6 +52,16 @@ def test_padding_is_ignored_and_what_stays_keeps_its_bytes():
     ]
 
 
+def test_every_line_is_found_in_lists_of_any_length_up_to_a_very_long_page():
+    lengths = [1, 2, 3, 4, 7, 8, 9, 60_000]
+    pages = [(length, page) for length in lengths for page in range(2)]
+    corpus = [
+        (number, "\n".join([f"own {page}", *map(str, range(length))]), f"site {length}")
+        for number, (length, page) in enumerate(pages)
+    ]
+    assert cleaned(corpus, min_pages=2) == [[f"own {page}", length] for length, page in pages]
+
+
 def test_odd_rows_and_clashing_columns():
     many_lines = (908, "\n".join(map(str, range(100_000))), "odd")
     odd = with_clashes(documents([*ODD_ROWS, many_lines]), "kept", "removed_lines")
