@@ -32,7 +32,7 @@ from riverstage.llm.frames import (
     whole_text,
     wrap,
 )
-from riverstage.llm.order_minhash import SKETCH_SCHEMA, Bitmaps, OrderMinHash
+from riverstage.llm.order_minhash import SKETCH_SCHEMA, Bitmaps, OrderedBitmaps, OrderMinHash
 from riverstage.llm.workers import frugal
 from riverstage.scratch import scratch_table
 
@@ -121,7 +121,7 @@ def _link_texts(
     """``node`` and ``component`` for the distinct texts that have a near copy."""
     sketches, nodes = distinct.select("node", "sketch.*"), distinct.select("node", "digest")
     members = _shared_bucket_members(sketches, block_size)
-    bitmaps = sketches.select("node", "shingles", "bitmap")
+    bitmaps = sketches.select("node", "shingles", "bitmap", "front")
 
     blocks = members.select("bucket", "node", _block_among(F.col("blocks")).alias("tile"))
     proposed = scratch_table(_screen_tiles(blocks, bitmaps, _spanning_forest, method))
@@ -204,11 +204,12 @@ def _screen_tiles(
         for batch in batches:
             members, offsets = batch["members"].values, batch["members"].offsets.to_pylist()
             columns = {name: members.field(name).to_numpy() for name in numbers}
-            packed = members.field("bitmap").to_numpy(zero_copy_only=False)
+            wholes = members.field("bitmap").to_numpy(zero_copy_only=False)
+            fronts = members.field("front").to_numpy(zero_copy_only=False)
             pairs = []
             for first, end in zip(offsets, offsets[1:], strict=False):
                 tile = {name: column[first:end] for name, column in columns.items()}
-                own = Bitmaps(packed[first:end], tile["shingles"])
+                own = OrderedBitmaps(wholes[first:end], fronts[first:end], tile["shingles"])
                 found = find_pairs(own, tile, method.max_difference())
                 pairs.extend(first + member for pair in found for member in pair)
                 if len(pairs) > BLOCK_SIZE**2 or end == offsets[-1]:
@@ -219,7 +220,7 @@ def _screen_tiles(
     return (
         tiles.join(bitmaps, "node")
         .groupBy("bucket", "tile")
-        .agg(F.collect_list(F.struct(*numbers, "bitmap")).alias("members"))
+        .agg(F.collect_list(F.struct(*numbers, "bitmap", "front")).alias("members"))
         .select("members")
         .mapInArrow(screen, LINK_SCHEMA)
         .distinct()

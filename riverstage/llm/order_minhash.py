@@ -22,7 +22,7 @@ from riverstage.llm.arrays import (
 )
 from riverstage.llm.words import hash_words
 
-SKETCH_SCHEMA = "shingles int, buckets array<long>, bitmap binary"
+SKETCH_SCHEMA = "shingles int, buckets array<long>, bitmap binary, front binary"
 SLICE_BYTES = 1 << 20
 HASHED_AT_ONCE = 1 << 20
 BITS_PER_SHINGLE = 2
@@ -64,16 +64,19 @@ class OrderMinHash:
 
         A bucket is a signature within a class of lengths, a power of two. A text also enters the
         class of its longest possible near copy, so unlike lengths never meet and like ones do.
+        ``bitmap`` covers all shingles, and ``front`` their first half.
         """
         multipliers = scramble(np.arange(self.signatures)) | np.uint64(1)
-        sizes, samples, classes, bitmaps = [], [], [], []
+        sizes, samples, classes, bitmaps, fronts = [], [], [], [], []
         for shingles in self.shingles(texts):
             labelled = _with_occurrence_labels(shingles)
             longest_copy = int(len(shingles) / self.threshold + ROUNDING)
             sizes.append(len(shingles))
             samples.append(shingles[self._lowest_places(labelled, multipliers)])
             classes.append(sorted({len(shingles).bit_length(), longest_copy.bit_length()}))
-            bitmaps.append(_parity_bitmap(labelled, BITS_PER_SHINGLE << classes[-1][-1]))
+            bits = BITS_PER_SHINGLE << classes[-1][-1]
+            bitmaps.append(_parity_bitmap(labelled, bits))
+            fronts.append(_parity_bitmap(labelled[: len(labelled) // 2], bits // 2))
 
         entered = np.array([len(own) for own in classes])
         signatures = hash_rows([*np.moveaxis(samples, 2, 0), multipliers]).repeat(entered, axis=0)
@@ -82,6 +85,7 @@ class OrderMinHash:
             "shingles": pa.array(sizes, pa.int32()),
             "buckets": pa.ListArray.from_arrays(offsets_of(entered * self.signatures), buckets),
             "bitmap": pa.array(bitmaps, pa.binary()),
+            "front": pa.array(fronts, pa.binary()),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -121,6 +125,26 @@ class Bitmaps:
         return differing / (self._sizes + self._sizes[member])
 
 
+class OrderedBitmaps(Bitmaps):
+    """Bitmaps that also tell a text from most rearrangements of its passages.
+
+    Matches never cross, so of two texts' front halves one has all its matches in the other. The
+    fronts thus differ by at most the unmatched shingles plus the back halves' difference in length.
+    """
+
+    def __init__(
+        self, bitmaps: Sequence[bytes], fronts: Sequence[bytes], sizes: np.ndarray
+    ) -> None:
+        super().__init__(bitmaps, sizes)
+        self._fronts, self._back_sizes = Bitmaps(fronts, sizes), sizes - sizes // 2
+
+    def least_difference(self, member: int) -> np.ndarray:
+        both = self._sizes + self._sizes[member]
+        slack = np.abs(self._back_sizes - self._back_sizes[member]) / both
+        by_order = self._fronts.least_difference(member) - slack
+        return np.maximum(super().least_difference(member), by_order)
+
+
 def _with_occurrence_labels(shingles: np.ndarray) -> np.ndarray:
     """Give the second and later occurrences of a shingle hashes of their own."""
     ordered = np.sort(shingles)

@@ -11,7 +11,7 @@ from riverstage.llm import alignment, near_dedup
 from riverstage.llm.alignment import within_edits
 from riverstage.llm.components import LINK_SCHEMA, linked_components
 from riverstage.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from riverstage.llm.order_minhash import Bitmaps, OrderMinHash
+from riverstage.llm.order_minhash import Bitmaps, OrderedBitmaps, OrderMinHash
 from tests.building import rows
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -68,6 +68,19 @@ def swapped_halves(text: str) -> str:
     return " ".join(words[len(words) // 2 :] + words[: len(words) // 2])
 
 
+@pytest.fixture
+def aligned(monkeypatch) -> list[int]:
+    """How many pairs each pass sends to the alignment."""
+    counts, verified = [], near_dedup._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    return counts
+
+
 @pytest.mark.parametrize("strip", [3, 1024])
 @given(st.lists(st.integers(0, 4), max_size=40), st.lists(st.integers(0, 5), max_size=40))
 def test_banded_alignment_decides_like_the_full_table(strip, first, second):
@@ -94,6 +107,19 @@ def test_bitmaps_never_overstate_a_difference(pair):
     assert bitmaps.least_difference(0)[1] <= unshared / (first.total() + second.total())
 
 
+@given(st.lists(st.lists(st.integers(0, 9), min_size=1, max_size=30), min_size=2, max_size=8))
+def test_ordered_bitmaps_never_overstate_what_an_alignment_leaves_unmatched(sequences):
+    first = sequences[0]
+    sequences += [first + sequences[1], sequences[1] + first, first[1:] + first[:1]]
+    listed = texts(*[" ".join(map(str, own)) for own in sequences])
+    sketch = OrderMinHash(shingle_words=1).sketch(listed)
+    wholes, fronts = (sketch.field(name).to_pylist() for name in ("bitmap", "front"))
+    bounds = OrderedBitmaps(wholes, fronts, sketch.field("shingles").to_numpy()).least_difference(0)
+    for other, bound in zip(sequences, bounds, strict=True):
+        both = len(first) + len(other)
+        assert round(bound * both) <= both - 2 * longest_common(first, other)
+
+
 def test_signatures_depend_on_order_and_on_repetition():
     def shared(first, second):
         one, other = OrderMinHash(signatures=200).sketch(texts(first, second)).to_pylist()
@@ -141,14 +167,7 @@ def test_the_threshold_itself_is_similar_enough():
     ]
 
 
-def test_a_large_family_is_joined_with_few_alignments(monkeypatch):
-    aligned, verified = [], near_dedup._verified
-
-    def counting(pairs, *others):
-        aligned.append(pairs.count())
-        return verified(pairs, *others)
-
-    monkeypatch.setattr(near_dedup, "_verified", counting)
+def test_a_large_family_is_joined_with_few_alignments(aligned):
     chance, text = random.Random(0), prose(0, 200)
     family = [(number, edited(text, 1, chance)) for number in range(600)]
     found = near_duplicate_classes(documents(family), block_size=100)
@@ -156,6 +175,19 @@ def test_a_large_family_is_joined_with_few_alignments(monkeypatch):
     assert sum(aligned) < 20 * len(family)
 
 
+def test_a_family_and_its_rearrangement_are_not_aligned_pair_by_pair(aligned):
+    def meets_its_rearrangement(text):
+        one, other = OrderMinHash().sketch(texts(text, swapped_halves(text))).to_pylist()
+        return set(one["buckets"]) & set(other["buckets"])
+
+    text = next(filter(meets_its_rearrangement, (prose(seed, 400) for seed in range(9))))
+    chance, originals = random.Random(0), [text, swapped_halves(text)]
+    corpus = [(number, edited(originals[number % 2], 1, chance)) for number in range(400)]
+    found = near_duplicate_classes(documents(corpus))
+    assert rows(found, "doc_id", "class_id") == [(number, number % 2) for number, _ in corpus]
+    assert sum(aligned) < 20 * len(corpus)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows_without_any_broadcast(as_if_large):
     long_copy = edited(ODD_ROWS[-1][1], 500, random.Random(0))
     corpus = [*ODD_ROWS, (7, long_copy, "copy"), (8, "A  ROW without an\nid", None)]
