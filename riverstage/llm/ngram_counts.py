@@ -3,6 +3,10 @@
 There is one shuffle per order. Each task sums its own n-grams first and sends the sums to shards
 by hash, so a frequent word or phrase makes no hot key. They travel as small Parquet parcels of
 word ids, at about five bytes per n-gram.
+
+Tasks and shards both grow with the corpus, so a parcel from each to each would be quadratic. Where
+there are more than ``MAX_PARCELS`` shards, neighbours share a parcel. A relay, which is one more
+shuffle, sums such parcels and splits them further.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,10 +16,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riverstage.llm.arrays import hash_rows, narrowed, offsets_of, run_starts, text_slices
+from riverstage.llm.frames import parts_for
 from riverstage.llm.hash_arrays import HashArrays, MappedArrays
 from riverstage.llm.words import hash_words
 from riverstage.session import session_settings
@@ -25,6 +31,7 @@ from riverstage.session import session_settings
 TALLIES = ("count", "total", "ones", "twos", "more")
 PARCEL_SCHEMA = "shard long, parcel binary"
 SLICE_BYTES = 6 << 20
+MAX_PARCELS = 512
 # By default a finished job's shuffle files stay until some later garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -135,25 +142,41 @@ def _shorter(counts: Counts) -> Iterator[Counts]:
     yield Counts(counts.words[:-1], [none, count, count == 1, count == 2, count > 2])
 
 
-def _parcels(counts: Counts, table: HashArrays) -> pa.RecordBatch:
-    """Sum equal n-grams and pack the sums, one parcel per shard."""
-    keys = hash_rows(counts.words)
-    keys, counts = counts.summed(keys, _packing_order(counts.words, keys, table))
-    rows, shards = counts.to_table(), table.shard_of(keys)
-    starts = run_starts(shards)
-    sizes = np.diff(starts, append=len(shards))
+def _route(table: HashArrays) -> list[int]:
+    """For each shuffle on the way to a table, how many shards share a parcel; at last one."""
+    route = [parts_for(table.shards, MAX_PARCELS)]
+    while route[-1] > 1:
+        route.append(parts_for(route[-1], MAX_PARCELS))
+    return route
+
+
+def _parcels(counts: Counts, table: HashArrays, leg: int = 0) -> pa.RecordBatch:
+    """Sum equal n-grams and pack the sums for one ``leg`` of their route.
+
+    The sender's partition picks which of the sharing shards gets a parcel. That spreads the load,
+    and a task that is run again sends the same counts to the same places.
+    """
+    keys, sharing = hash_rows(counts.words), _route(table)[leg]
+    keys, counts = counts.summed(keys, _packing_order(counts.words, keys, table, sharing))
+    rows, parcel_numbers = counts.to_table(), table.shard_of(keys) // sharing
+    starts = run_starts(parcel_numbers)
+    sizes = np.diff(starts, append=len(keys))
     parcels = [_pack(rows.slice(*span)) for span in zip(starts, sizes, strict=True)]
-    return _parcel_rows(shards[starts].tolist(), parcels)
+    lowest, sender = parcel_numbers[starts] * sharing, TaskContext.get().partitionId()
+    receivers = lowest + sender % np.minimum(sharing, table.shards - lowest)
+    return _parcel_rows(receivers.tolist(), parcels)
 
 
-def _packing_order(words: list[np.ndarray], keys: np.ndarray, table: HashArrays) -> np.ndarray:
-    """Order by shard, by the first two words as far as they are frequent, and then by key.
+def _packing_order(
+    words: list[np.ndarray], keys: np.ndarray, table: HashArrays, sharing: int
+) -> np.ndarray:
+    """Order by parcel, by the first two words as far as they are frequent, and then by key.
 
     One sort of packed integers does that, and leaves runs that compress well.
     """
     fields = [(np.minimum(column.astype(np.uint64), (1 << 18) - 1), 18) for column in words[1::-1]]
     packed = keys << np.uint64(32)
-    for field, bits in [*fields, (table.shard_of(keys), table.shards.bit_length())]:
+    for field, bits in [*fields, (table.shard_of(keys) // sharing, table.shards.bit_length())]:
         packed = (packed >> np.uint64(bits)) | (field << np.uint64(64 - bits))
     return np.argsort(packed)
 
@@ -209,11 +232,22 @@ def _per_shard(
         keys, counts = counts.summed(keys, np.argsort(keys))
         return finish(group["shard"][0].as_py(), keys, counts)
 
+    for leg in range(1, len(_route(table))):
+        parcels = _relayed(parcels, table, order, leg)
     every_shard = parcels.sparkSession.range(table.shards, numPartitions=1).toDF("shard")
-    return (
-        parcels.unionByName(every_shard, allowMissingColumns=True)
-        .withColumn("task", F.col("shard").cast("int"))
-        .repartitionById(table.shards, "task")
-        .groupBy("task")
-        .applyInArrow(add_up, schema)
-    )
+    parcels = parcels.unionByName(every_shard, allowMissingColumns=True)
+    return _delivered(parcels, table).applyInArrow(add_up, schema)
+
+
+def _relayed(parcels: DataFrame, table: HashArrays, order: int, leg: int) -> DataFrame:
+    def repack(group: pa.Table) -> pa.Table:
+        counts = _unpack(group["parcel"], order, table.width)
+        return pa.Table.from_batches([_parcels(counts, table, leg)])
+
+    return _delivered(parcels, table).applyInArrow(repack, PARCEL_SCHEMA)
+
+
+def _delivered(parcels: DataFrame, table: HashArrays) -> GroupedData:
+    """Each shard's parcels in a task of their own."""
+    addressed = parcels.withColumn("task", F.col("shard").cast("int"))
+    return addressed.repartitionById(table.shards, "task").groupBy("task")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from riverstage.llm import queries
+from riverstage.llm import ngram_counts, queries
 from riverstage.llm.arrays import scramble
 from riverstage.llm.hash_arrays import HashArrays, MappedArrays
 from riverstage.llm.language_model import (
@@ -108,6 +108,16 @@ def test_scores_equal_those_of_the_textbook_model(order, tokens_per_shard):
     assert_scores_match(scored, PlainKneserNey(seen, order))
 
 
+def test_counts_that_pass_through_relays_give_the_same_model(monkeypatch):
+    monkeypatch.setattr(ngram_counts, "MAX_PARCELS", 3)
+    seen = skewed_texts(0, 300)
+    model = train_language_model(documents(enumerate(seen)), tokens_per_shard=600)
+    assert len(ngram_counts._route(model.levels[-1].table)) > 2
+    scored = records(score_texts(documents(enumerate(seen + skewed_texts(1, 50))), model))
+    assert len(scored) == 350
+    assert_scores_match(scored, PlainKneserNey(seen, 3))
+
+
 def test_odd_rows_are_learnt_and_scored_whole():
     odd = with_clashes(documents(ODD_ROWS), "score")
     scored = records(score_texts(odd, train_language_model(odd)))
