@@ -5,8 +5,10 @@ counts of every n-gram of its training texts; nothing is pruned or sampled. Scor
 without a shuffle, in which workers search the memory-mapped counts.
 """
 
+import posixpath
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from riverstage.llm.arrays import hash_rows, offsets_of, text_slices
 from riverstage.llm.frames import parts_for, unwrap, wrap
 from riverstage.llm.hash_arrays import HashArrays, MappedArrays
+from riverstage.llm.model_files import read_model_file, vacant_folder, write_model_file
 from riverstage.llm.ngram_counts import (
     TALLIES,
     count_ngrams,
@@ -25,6 +28,7 @@ from riverstage.llm.ngram_counts import (
     with_start_tokens,
 )
 from riverstage.scratch import new_scratch_folder
+from riverstage.sources.files import Files
 
 TOKENS_PER_SHARD = 1_000_000
 # Tasks send far fewer words than they read, so a vocabulary shard stands for this many bytes of
@@ -61,21 +65,26 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, order: int = 3, tokens_per_shard: int = TOKENS_PER_SHARD
+    documents: DataFrame,
+    order: int = 3,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
+    folder: str | None = None,
 ) -> LanguageModel:
-    """Count the n-grams of every ``text`` into the shared folder.
+    """Count the n-grams of every ``text`` into ``folder``, by default a new scratch folder.
 
     A null or empty text is one end token, and a repeated row counts each time. Without any rows,
     every token is unknown and has the probability 1. ``tokens_per_shard`` bounds a task's memory
-    and does not affect the model.
+    and does not affect the model. ``load_language_model`` opens the folder in a later session.
     """
     if order < 1:
         raise ValueError("a model needs an order of at least 1")
     spark, texts = documents.sparkSession, documents.select("text")
+    folder = vacant_folder(spark, folder or new_scratch_folder(spark, "language-model"))
 
     def new_table(amount: int, width: int, tail_bytes: int) -> HashArrays:
         shards = max(parts_for(amount, tokens_per_shard), spark.sparkContext.defaultParallelism)
-        return HashArrays(new_scratch_folder(spark, "ngrams"), shards, width, tail_bytes)
+        # Executors fetch remote tables by their last name, so no two models may share one.
+        return HashArrays(f"{folder}/ngrams-{uuid.uuid4().hex}", shards, width, tail_bytes)
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     vocabulary = new_table(text_bytes // TEXT_BYTES_PER_WORD_SENT, width=2, tail_bytes=8)
@@ -87,7 +96,26 @@ def train_language_model(
     count_ngrams(texts, vocabulary, tables)
     for table in tables:
         table.distribute(spark)
-    return LanguageModel(vocabulary, _levels(spark, tables), tokens, types)
+    model = LanguageModel(vocabulary, _levels(spark, tables), tokens, types)
+    write_model_file(spark, folder, asdict(model))
+    return model
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that was trained into ``folder``, or copied there since."""
+    stored, folder = read_model_file(spark, folder), Files(spark).qualified(folder)
+
+    def opened(fields: dict) -> HashArrays:
+        name = posixpath.basename(fields["folder"])
+        table = HashArrays(**fields | {"folder": f"{folder}/{name}"})
+        table.distribute(spark)
+        return table
+
+    levels = tuple(
+        Level(opened(own["table"]), tuple(own["discounts"]), own["total"], own["discounted"])
+        for own in stored["levels"]
+    )
+    return LanguageModel(opened(stored["vocabulary"]), levels, stored["tokens"], stored["types"])
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:

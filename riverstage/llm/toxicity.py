@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from riverstage.llm.frames import parts_for, whole_text
+from riverstage.llm.model_files import read_model_file, write_model_file
 from riverstage.llm.workers import frugal
 from riverstage.scratch import temporary_table
 
@@ -78,6 +79,19 @@ def train_toxicity_model(
         return _fit(examples, max_features, regularisation)
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Store a model in a folder that has none, so that later batches are judged alike."""
+    fields = {"slots": model.slots.tolist(), "weights": model.weights.tolist(), "bias": model.bias}
+    write_model_file(spark, folder, fields)
+
+
+def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that ``save_toxicity_model`` stored; it gives exactly the same scores."""
+    stored = read_model_file(spark, folder)
+    slots, weights = np.array(stored["slots"], np.int64), np.array(stored["weights"])
+    return ToxicityModel(slots, weights, stored["bias"])
+
+
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 import math
 import random
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from riverstage.llm.arrays import scramble
 from riverstage.llm.hash_arrays import HashArrays, MappedArrays
 from riverstage.llm.language_model import (
     FALLBACK_DISCOUNTS,
+    load_language_model,
     modified_discounts,
     score_texts,
     train_language_model,
@@ -126,6 +128,17 @@ def test_odd_rows_are_learnt_and_scored_whole():
     assert_clashes_survive(scored)
 
 
+def test_a_stored_model_is_read_from_wherever_it_is_copied_and_never_replaced(spark, tmp_path):
+    seen, original = skewed_texts(0, 50), str(tmp_path / "original")
+    corpus = documents(enumerate(seen))
+    train_language_model(corpus, order=2, folder=original)
+    model = load_language_model(spark, str(shutil.copytree(original, tmp_path / "a copy [1]")))
+    assert all("a copy [1]" in level.table.folder for level in model.levels)
+    assert_scores_match(records(score_texts(corpus, model)), PlainKneserNey(seen, 2))
+    with pytest.raises(FileExistsError):
+        train_language_model(corpus, folder=original)
+
+
 def test_a_model_without_training_texts_knows_nothing():
     model = train_language_model(documents([]))
     (row,) = records(score_texts(documents([(1, "two words")]), model))

@@ -2,7 +2,14 @@ import numpy as np
 import pytest
 
 from riverstage.llm import queries
-from riverstage.llm.toxicity import drop_toxic, ngram_slots, score_toxicity, train_toxicity_model
+from riverstage.llm.toxicity import (
+    drop_toxic,
+    load_toxicity_model,
+    ngram_slots,
+    save_toxicity_model,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tests.building import rows
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -47,6 +54,16 @@ def test_unseen_texts_are_judged_as_a_whole(model):
     assert rows(drop_toxic(documents(unseen), model), "doc_id") == [(1,), (3,)]
 
 
+def test_a_stored_model_gives_the_same_scores_and_is_never_replaced(spark, model, tmp_path):
+    folder, unseen = str(tmp_path / "model"), documents([(1, insulting("w1 w2", 0)), (2, None)])
+    save_toxicity_model(spark, model, folder)
+    loaded = load_toxicity_model(spark, folder)
+    before, after = (rows(score_toxicity(unseen, own), "score") for own in (model, loaded))
+    assert before == after
+    with pytest.raises(FileExistsError):
+        save_toxicity_model(spark, model, folder)
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(model):
     odd = with_clashes(documents(ODD_ROWS), "score")
     scored = records(score_toxicity(odd, model))
