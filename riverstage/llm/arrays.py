@@ -49,6 +49,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. For integers a sort beats ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def narrowed(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest type that holds them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)

@@ -18,6 +18,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def text_bytes() -> Column:
+    """The ``whole_text`` as its bytes, which reach a task also where they are no valid UTF-8."""
+    return whole_text().cast("binary")
+
+
 def nullable_key(value: Column) -> Column:
     """A join key under which null is a value like any other."""
     return F.struct(value.alias("value"))

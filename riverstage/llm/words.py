@@ -34,7 +34,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for part in text_slices(texts, PORTION_BYTES):
         data, starts, lengths, per_text = _split(texts[part])
         is_capital = data - np.uint8(ord("A")) < 26
-        hashes.append(_hash_spans(data + is_capital * np.uint8(32), starts, lengths))
+        hashes.append(hash_spans(data + is_capital * np.uint8(32), starts, lengths))
         counts.append(per_text)
     return np.concatenate(hashes), np.concatenate(counts)
 
@@ -50,7 +50,7 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, starts, ends - starts, np.diff(first_words)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash every byte of each span, eight at a time."""
     padded = np.concatenate([data, np.zeros(LANE_BYTES, np.uint8)])
     lane_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
