@@ -19,6 +19,9 @@ QUERIES = (
     queries.packed_pieces,
     queries.balanced_shards,
     queries.nearest_vectors,
+    queries.importance_sample,
+    queries.top_collocations,
+    queries.quality_scores,
 )
 
 

@@ -1,10 +1,12 @@
 """Each corpus operator applied, with its usual settings, to a whole table of a data folder."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverstage.llm.collocations import mine_collocations
 from riverstage.llm.exact_dedup import exact_duplicates
 from riverstage.llm.frames import whole_text
 from riverstage.llm.language_model import score_texts, train_language_model
@@ -12,6 +14,8 @@ from riverstage.llm.line_dedup import MAX_RATIO, MIN_PAGES, remove_boilerplate
 from riverstage.llm.mixing import cycled_weights, plan_mix
 from riverstage.llm.near_dedup import near_duplicate_classes
 from riverstage.llm.packing import cut_into_pieces, pack_pieces, pools_for
+from riverstage.llm.quality import score_quality, train_quality_model
+from riverstage.llm.resampling import fit_importance, resample
 from riverstage.llm.sharding import assign_shards, measure_documents
 from riverstage.llm.top_k import quantise, top_k_inner_products
 from riverstage.llm.toxicity import score_toxicity, train_toxicity_model
@@ -33,6 +37,16 @@ MAX_REPEATS = 2
 QUERY_EVERY = 100
 NEIGHBOURS = 10
 
+_LOWERED_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _crc32(text: str) -> str:
+    """DuckDB SQL for the CRC-32 of a text, bit by bit with the standard polynomial."""
+    bit = f"get_bit(encode({text})::BIT, xor(place, 7)::INTEGER)"
+    return f"""xor({0xFFFFFFFF}, list_reduce(
+        range(8 * strlen({text})),
+        lambda crc, place: xor(crc >> 1, (xor(crc, {bit}) & 1) * {0xEDB88320}), {0xFFFFFFFF}))"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(without_wildcards(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
@@ -203,6 +217,96 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(documents, site=F.col("source"))
 
 
-def _held_out(folds: int) -> Column:
+IMPORTANCE_SAMPLE_SQL = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, in_target, regexp_extract_all(
+        {_LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text, false AS in_target FROM documents
+          UNION ALL SELECT NULL, text, true FROM benchmark)
+), features AS (
+    SELECT row_no, in_target, unnest(words) AS feature FROM texts
+    UNION ALL SELECT row_no, in_target, unnest(words[:-2]) || ' ' || unnest(words[2:]) FROM texts
+), hashed AS MATERIALIZED (
+    FROM features JOIN (
+        SELECT feature, {_crc32("feature")} % 10000 AS bucket
+        FROM (SELECT DISTINCT feature FROM features)) USING (feature)
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1)::DOUBLE * (sum(s) OVER () + 10000)
+                                   / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count_if(in_target) AS t, count_if(NOT in_target) AS s
+          FROM hashed GROUP BY bucket)
+), scored AS (
+    SELECT doc_id, coalesce(features, 0) AS n_features, coalesce(mean_gain, 0)::BIGINT AS weight,
+           ('0x' || sha256(concat('7:', doc_id))[:8])::BIGINT::DOUBLE AS lot,
+           weight + floor(-1000 * ln(-ln((lot + 0.5) / 4294967296)))::BIGINT AS score,
+           len(words) >= 20 AS takes_part
+    FROM texts LEFT JOIN (
+        SELECT row_no, count(*) AS features, floor(sum(gain) / count(*)) AS mean_gain
+        FROM hashed JOIN gains USING (bucket) GROUP BY row_no) USING (row_no)
+    WHERE NOT in_target
+)
+SELECT doc_id, n_features, weight, score, if(takes_part AND place <= drawn, place, NULL) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY takes_part ORDER BY score DESC, doc_id) AS place,
+             25 * count(*) OVER (PARTITION BY takes_part) // 100 AS drawn
+      FROM scored)
+"""
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank in a quarter drawn by that."""
+    documents = read_table(spark, data_dir, "documents")
+    return resample(documents, fit_importance(documents, read_table(spark, data_dir, "benchmark")))
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3, 4]) AS size
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(string_split_regex({_LOWERED_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), counts AS MATERIALIZED (
+    SELECT lang, size, array_to_string(run[:size], ' ') AS phrase, count(*) AS a
+    FROM (SELECT lang, size,
+                 [unnest(words), unnest(words[2:]), unnest(words[3:]), unnest(words[4:])] AS run
+          FROM pieces)
+    WHERE run[size] IS NOT NULL GROUP BY ALL
+), cuts AS MATERIALIZED (
+    SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k
+    FROM counts WHERE a >= 30
+), weakest AS (
+    SELECT c.lang, c.phrase, c.a, head.a AS l, rest.a AS r,
+           (2000000::HUGEINT * c.a // (l + r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON (head.lang, head.phrase) = (c.lang, array_to_string(words[:k], ' '))
+    JOIN counts rest ON (rest.lang, rest.phrase) = (c.lang, array_to_string(words[k + 1:], ' '))
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+), contained AS (
+    SELECT lang, array_to_string(words[k:k + part - 1], ' ') AS phrase, max(a) AS longer
+    FROM (SELECT *, unnest(range(2, size)) AS part FROM cuts) GROUP BY 1, 2
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest
+JOIN (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+LEFT JOIN contained USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0) < 80 * a
+QUALIFY rank <= 2000
+"""
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words whose parts most belong together."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt without the labels of a held-out quarter."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=4, fold=2)
+    model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _held_out(folds: int, fold: int = 1) -> Column:
     """One of ``folds`` parts of the ids. A row without an id is never held out."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -27,6 +27,7 @@ from tests.llm.corpus import (
 SCHEMAS = {
     "documents": "doc_id long, text string, source string, lang string, n_chars long",
     "labels": "doc_id long, toxic int, quality int",
+    "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
@@ -35,6 +36,8 @@ SPECIFIED = [
     queries.exact_copies,
     queries.nearest_vectors,
     queries.texts_without_boilerplate,
+    queries.importance_sample,
+    queries.top_collocations,
 ]
 UNSPECIFIED = [
     queries.toxicity_scores,
@@ -43,6 +46,7 @@ UNSPECIFIED = [
     queries.packed_pieces,
     queries.balanced_shards,
     queries.source_mix,
+    queries.quality_scores,
     corpus_pipeline.run,
 ]
 
@@ -60,7 +64,12 @@ def odd_data(tmp_path_factory):
     vectors = [[1.0, 2.0], [1.0, 2.0], [0.5], [], None, [None], [float("nan")], [-3.0, 1.0, 2.0]]
     return write_folder(
         tmp_path_factory.mktemp("odd"),
-        documents=ODD_ROWS + [(n, f" menu\r\n\n{n % 4}\nmenu", None) for n in range(18)],
+        documents=[
+            *ODD_ROWS,
+            *[(n, f" menu\r\n\n{n % 4}\nmenu", None) for n in range(18)],
+            *[(n // 2 or None, prose(n // 2, 60, vocabulary=3), "few words") for n in range(18)],
+        ],
+        benchmark=[(1, None), (None, "W1 w2, Ünï 漢字"), (2, "")],
         pages=[(n // 2 or None, url) for n, url in enumerate(urls)],
         embeddings=[(n // 2 * 50, vector) for n, vector in enumerate(vectors)] + [(None, [1.0])],
     )
