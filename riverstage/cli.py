@@ -291,7 +291,7 @@ def rebuild_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("warehouse")
 def compact_facts(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite the loaded facts as one sorted commit."""
+    """Rewrite each month that loads have fragmented as one sorted piece."""
     return compact.compact_facts(Warehouse(spark, args.warehouse)).groupBy("grootheid").count()
 
 

@@ -1,5 +1,6 @@
 """UTC date and time arithmetic on epoch values, so the session time zone plays no part."""
 
+from calendar import monthrange
 from collections.abc import Collection
 from datetime import date, datetime
 from functools import reduce
@@ -115,14 +116,16 @@ def is_among(day: Column, days: Collection[date]) -> Column:
     return (place > 0) & (F.substr(F.lit(marks.encode()), place, F.lit(1)) == F.lit(b"x"))
 
 
-def month_key(instant: ColumnOrName) -> Column:
-    """The instant's UTC month as the integer YYYYMM."""
-    return F.year(utc_date(instant)) * 100 + F.month(utc_date(instant))
+def month_key(day: ColumnOrName) -> Column:
+    """A date's month as the integer YYYYMM."""
+    return F.year(day) * 100 + F.month(day)
 
 
-def in_months_of(month: str, days: Collection[date]) -> Column:
-    """Whether a ``month_key`` is that of one of these days."""
-    return F.col(month).isin(sorted({day.year * 100 + day.month for day in days}))
+def in_months(instant: str, months: Collection[int]) -> Column:
+    """Like ``on_days``, for all days of some months that are given as YYYYMM."""
+    years_and_months = [divmod(key, 100) for key in months]
+    days = [date(*one, day + 1) for one in years_and_months for day in range(monthrange(*one)[1])]
+    return on_days(instant, days)
 
 
 def period_days(period: Period) -> Column:

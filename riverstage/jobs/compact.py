@@ -1,40 +1,30 @@
-"""Rewrite a fact table that many loads have fragmented."""
+"""Rewrite the months of a fact table that many loads have fragmented."""
 
 import logging
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from riverstage.jobs.findings import CheckFailed
+from riverstage.jobs.findings import require_same_rows
 from riverstage.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def compact_facts(warehouse: Warehouse) -> DataFrame:
-    """Merge all loaded facts into one sorted commit, and return the fact table.
+    """Rewrite each month that lies in several pieces as one sorted piece; return the fact table.
 
-    Loads merge their newest commits by themselves; this goes all the way. The copy counts only
-    once it is verified, and it is no new load to the daily summary. A table that is one commit
-    already is left alone, and so is the export that a warehouse may have started from.
+    Loads merge a month's newest pieces by themselves; this goes all the way. The copy counts only
+    once it is verified, and it is no new load to the summaries. Other months are not opened, nor is
+    the export that a warehouse may have started from.
     """
     table = warehouse.fact_table
-    commits = table.live()
-    before = after = table.read_commits(commits)
-
-    def verify(written: DataFrame) -> None:
-        if _fingerprint(written) != _fingerprint(before):
-            raise CheckFailed("the compacted facts differ from the stored ones")
-
-    if len(commits) > 1:
-        after = table.merge(commits, check=verify)
-    files = len(before.inputFiles()), len(after.inputFiles())
-    logger.info("compacted %d commits from %d files into %d", len(commits), *files)
+    pieces = table.contents().pieces
+    fragmented = [month for month, names in pieces.items() if len(names) > 1]
+    before = after = table.read(fragmented, initial=False)
+    if fragmented:
+        after = table.compact(
+            fragmented, lambda written: require_same_rows(written, before, "compacted facts")
+        )
+    counts = len(fragmented), len(pieces), len(before.inputFiles()), len(after.inputFiles())
+    logger.info("compacted %d of %d months from %d files into %d", *counts)
     return warehouse.facts()
-
-
-def _fingerprint(facts: DataFrame) -> Row:
-    """The count and hash sum of the rows: any order gives the same, and nothing is shuffled."""
-    # A hash skips nulls, so where they are is hashed as well.
-    row = F.xxhash64(*facts.columns, *[F.isnull(name) for name in facts.columns])
-    return facts.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()

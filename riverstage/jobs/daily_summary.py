@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.jobs.findings import CheckFailed
+from riverstage.functions.numbers import or_zero
 from riverstage.jobs.load import load_snapshots
 from riverstage.reports.rollups import daily_levels, merged_measures
 from riverstage.scratch import materialize
-from riverstage.sources.commits import UpsertTable
+from riverstage.sources.commits import APPENDS, REPLACES
+from riverstage.sources.partitions import CommittedTable, by_month
 from riverstage.sources.warehouse import Warehouse
 
 KEY = ("full_date", "station_id")
@@ -22,21 +23,26 @@ SCHEMA = """
 def refresh_daily_summary(warehouse: Warehouse) -> DataFrame:
     """Bring the summary up to date with the stored facts, and return it.
 
-    The first call summarises everything. Later calls read only the fact commits made since and
-    rewrite only the station-days that those touch. The summary's version is the number of the
-    last fact commit in it, so no stop, repetition or compaction can count a reading twice.
+    The first call summarises everything. Later calls read only the facts loaded since, upsert the
+    station-days that those touch, and rewrite only their months. Months from which facts were taken
+    away are summarised afresh. The summary's version is the number of the last fact commit in it,
+    so no stop, repetition or compaction can count a reading twice.
     """
-    summary = UpsertTable(warehouse.spark, f"{warehouse.location}/daily_levels", SCHEMA, KEY)
-    newest = warehouse.fact_table.last_number() or 0
-    merged = summary.version()
+    location, facts = f"{warehouse.location}/daily_levels", warehouse.fact_table
+    summary = CommittedTable(warehouse.spark, location, SCHEMA, by_month("full_date"), KEY)
+    merged, newest = summary.contents().version, facts.last_number()
     if merged is None:
-        summary.upsert(daily_levels(warehouse.facts()).withColumn("new_readings", F.lit(0)), newest)
+        days = daily_levels(warehouse.facts()).withColumn("new_readings", F.lit(0))
+        summary.replace(days, version=newest)
     elif merged < newest:
-        unmerged = warehouse.fact_table.history(after=merged)
-        if len(unmerged) < newest - merged:
-            raise CheckFailed(f"fact commits after {merged} were cleared before being summarised")
-        additions = daily_levels(warehouse.fact_table.read_commits(unmerged))
-        summary.upsert(_touched_days(summary.read(), additions), newest)
+        unmerged = [commit for commit in facts.history(after=merged) if commit.marker != REPLACES]
+        if len(unmerged) == newest - merged:
+            loaded = facts.read_commits([one for one in unmerged if one.marker == APPENDS])
+            summary.upsert(_touched_days(summary, daily_levels(loaded)), KEY, newest)
+        else:
+            months = facts.changed_since(merged)
+            days = daily_levels(warehouse.facts_of_months(months))
+            summary.replace(_with_new_readings(days, summary.read(months)), months, newest)
     return summary.read()
 
 
@@ -47,13 +53,18 @@ def merge_snapshots(polled: DataFrame, warehouse: Warehouse) -> DataFrame:
     return refresh_daily_summary(warehouse)
 
 
-def _touched_days(stored: DataFrame, additions: DataFrame) -> DataFrame:
+def _touched_days(summary: CommittedTable, additions: DataFrame) -> DataFrame:
     additions = materialize(additions.withColumn("new_readings", F.col("readings")))
-    first_day = additions.agg(F.min("full_date")).first()[0]
     return (
-        stored.where(F.col("full_date") >= F.lit(first_day))
+        summary.read(summary.partitions_of(additions))
         .join(additions, list(KEY), "left_semi")
         .unionByName(additions)
         .groupBy(*KEY)
         .agg(*merged_measures(), F.sum("new_readings").alias("new_readings"))
     )
+
+
+def _with_new_readings(days: DataFrame, stored: DataFrame) -> DataFrame:
+    at_first = stored.select(*KEY, (F.col("readings") - F.col("new_readings")).alias("at_first"))
+    added = F.col("readings") - or_zero("at_first")
+    return days.join(at_first, list(KEY), "left").withColumn("new_readings", added)

@@ -71,7 +71,7 @@ def load_thresholds(thresholds: DataFrame, warehouse: Warehouse) -> DataFrame:
     unknown = absent_from(thresholds.select("code"), stored, ["code"])
     _report(unknown, "threshold codes match no station", warehouse, "thresholds_without_station")
     updated = apply_thresholds(stored, thresholds)
-    warehouse.station_table.commit(updated, replace=True)
+    warehouse.station_table.replace(updated)
     return updated
 
 
@@ -99,7 +99,7 @@ def add_coordinates(
     _report(unlocated, "listed codes have no coordinates", warehouse, "no_coordinates")
     unknown = absent_from(coordinates, stored, ["code"])
     _report(unknown, "located codes match no station", warehouse, "coordinates_without_station")
-    warehouse.station_table.commit(updated, replace=True)
+    warehouse.station_table.replace(updated)
     return updated
 
 

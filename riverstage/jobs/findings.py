@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riverstage.functions.documents import compact_json
 from riverstage.sources.csv_files import read_report, write_report
@@ -17,6 +18,16 @@ class CheckFailed(RuntimeError):
     """A job found its input or its own result unfit, and stopped."""
 
 
+def require_same_rows(written: DataFrame, expected: DataFrame, what: str) -> None:
+    """Compare the counts and hash sums of two tables, which needs no order and no shuffle."""
+    # A hash skips nulls, so where they are is hashed as well.
+    row = F.xxhash64(*expected.columns, *[F.isnull(name) for name in expected.columns])
+    fingerprint = F.count("*"), F.sum(row.cast("decimal(38,0)"))
+    found, wanted = written.agg(*fingerprint).union(expected.agg(*fingerprint)).collect()
+    if found != wanted:
+        raise CheckFailed(f"the {found[0]} {what} differ from the {wanted[0]} that were expected")
+
+
 def report_findings(findings: DataFrame, what: str, location: str, order: Sequence[str]) -> int:
     """Replace the CSV report at ``location`` by all ``findings``; warn of them and count them."""
     folder = write_report(findings, location, order)

@@ -22,7 +22,7 @@ from riverstage.reports.dashboard import (
 from riverstage.reports.snapshots import snapshot_head_sample
 from riverstage.reports.warehouse import wide_facts
 from riverstage.scratch import materialize, new_scratch_folder
-from riverstage.sources.commits import CommittedTable
+from riverstage.sources.commits import publish_table
 from riverstage.sources.csv_files import write_report
 from riverstage.sources.files import Files
 from riverstage.sources.warehouse import Warehouse
@@ -58,17 +58,14 @@ def export_wide_facts(warehouse: Warehouse, output: str) -> DataFrame:
     tool can read.
     """
     wide = wide_facts(warehouse.facts(), warehouse.stations(), loading_calendar(warehouse))
-    table = CommittedTable(warehouse.spark, f"{output}/wide_facts", wide.schema.toDDL(), ["year"])
-    return table.commit(wide, replace=True).select(*wide.columns)
+    return publish_table(wide, f"{output}/wide_facts", partition_by=["year"])
 
 
 def publish_clean_levels(
     warehouse: Warehouse, output: str, max_gap_seconds: int = SECONDS_PER_HOUR
 ) -> DataFrame:
     """Write the levels on the ten-minute grid as ``clean_levels`` in ``output``; return them."""
-    series = clean_levels(warehouse.facts(), max_gap_seconds)
-    table = CommittedTable(warehouse.spark, f"{output}/clean_levels", series.schema.toDDL())
-    return table.commit(series, replace=True)
+    return publish_table(clean_levels(warehouse.facts(), max_gap_seconds), f"{output}/clean_levels")
 
 
 def publish_snapshot_sample(polled: DataFrame, output: str, size: int = 100) -> DataFrame:

@@ -7,33 +7,25 @@ every write goes to a folder of its own, and counts only once a marker file lies
     dim_station/commit=00000002-0b6e41d8/_REPLACES
     dim_station/commit=00000003-91d7b3c4/             <- a stopped run; never read
 
-Appends that have piled up are rewritten as one commit, whose marker ``_MERGES_N`` says that it
-stands in for those from number N to its own. So a read opens a bounded number of commits.
-
 Nothing is renamed or deleted, which suits object stores. A location has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby, takewhile
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riverstage.operators.dedup import last_per_key
-from riverstage.operators.merge import absent_from
-from riverstage.scratch import materialize
 from riverstage.session import session_settings
 from riverstage.sources.files import Files
-from riverstage.sources.schemas import conform, empty_table
 
+# A commit adds rows, takes the place of earlier ones, or holds the same rows in fewer files.
 APPENDS = "_APPENDS"
 REPLACES = "_REPLACES"
-MERGES = "_MERGES_"
-
-MAX_APPENDS = 16
+COMPACTS = "_COMPACTS"
+MARKERS = (APPENDS, REPLACES, COMPACTS)
 
 # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -45,25 +37,12 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. A merge has the number of the last commit that it stands in for."""
+    """One write. The commits of a location are numbered from 1 without gaps."""
 
     number: int
     folder: str
     marker: str
 
-    @property
-    def replaces(self) -> bool:
-        return self.marker == REPLACES
-
-    @property
-    def is_merge(self) -> bool:
-        return self.marker.startswith(MERGES)
-
-    @property
-    def first_number(self) -> int:
-        """The number of the oldest write whose rows this commit holds."""
-        return int(self.marker.removeprefix(MERGES)) if self.is_merge else self.number
-
 
 class CommitLog:
     """The numbered commits at one location."""
@@ -73,224 +52,49 @@ class CommitLog:
         self.location = location
         self._files = Files(spark)
 
-    def history(self, after: int = -1) -> list[Commit]:
-        """The finished writes with a number above ``after``, oldest first. Merges are none."""
-        recent = takewhile(lambda commit: commit.number > after, self._newest_first(merges=False))
-        return list(recent)[::-1]
+    def newest_first(self) -> Iterator[Commit]:
+        """The finished commits, from one listing; only the folders reached are opened."""
+        for folder in reversed(self._files.glob(f"{self.location}/commit=*")):
+            number = int(folder.rpartition("commit=")[2].partition("-")[0])
+            for marker in MARKERS:
+                if self._files.exists(f"{folder}/{marker}"):
+                    yield Commit(number, folder, marker)
+                    break
 
-    def live(self) -> list[Commit]:
-        """The fewest commits that hold the last replacement and all after it, oldest first."""
-        commits = []
-        for commit in self._newest_first(merges=True):
-            commits.insert(0, commit)
-            if commit.replaces:
-                break
-        return commits
+    def newest(self) -> Commit | None:
+        return next(self.newest_first(), None)
 
-    def last_number(self) -> int | None:
-        return next((commit.number for commit in self._newest_first(merges=True)), None)
+    def last_number(self) -> int:
+        """The number of the newest commit, or 0 without any."""
+        return next((commit.number for commit in self.newest_first()), 0)
 
-    def has_reached(self, number: int) -> bool:
-        """Whether the commit with this number, or a later one, is finished."""
-        last = self.last_number()
-        return last is not None and last >= number
+    def history(self, after: int = 0) -> list[Commit]:
+        """The commits with a number above ``after`` that are still there, oldest first."""
+        return list(takewhile(lambda commit: commit.number > after, self.newest_first()))[::-1]
 
     @contextmanager
-    def committing(self, *, replace: bool = False, number: int | None = None) -> Iterator[Commit]:
+    def committing(self, marker: str, after: int | None = None) -> Iterator[Commit]:
         """Hand out a commit whose folder the block fills; it counts if the block succeeds.
 
-        Commits are numbered from 1 unless ``number`` is given.
+        It is refused unless it directly follows the commit ``after``, by default the newest.
         """
-        if number is None:
-            number = (self.last_number() or 0) + 1
-        commit = self._new_commit(number, REPLACES if replace else APPENDS)
-        yield commit
-        if self.has_reached(number):
+        number = (self.last_number() if after is None else after) + 1
+        folder = f"{self.location}/commit={number:08d}-{uuid.uuid4().hex[:8]}"
+        yield Commit(number, folder, marker)
+        if self.last_number() >= number:
             raise ConcurrentWriteError(f"{self.location} already has a commit {number}")
-        self._mark(commit)
-
-    def _new_commit(self, number: int, marker: str) -> Commit:
-        return Commit(number, f"{self.location}/commit={number:08d}-{uuid.uuid4().hex[:8]}", marker)
-
-    def _mark(self, commit: Commit) -> None:
-        self._files.write_text(f"{commit.folder}/{commit.marker}", "")
-
-    def _newest_first(self, merges: bool) -> Iterator[Commit]:
-        """Walk back from one listing of the location; only the folders reached are opened."""
-
-        def number_of(folder: str) -> int:
-            return int(folder.rpartition("commit=")[2].partition("-")[0])
+        self._files.write_text(f"{folder}/{marker}", "")
 
-        markers = ",".join([APPENDS, REPLACES, f"{MERGES}*"] if merges else [APPENDS, REPLACES])
-        folders, covered_from = self._files.glob(f"{self.location}/commit=*"), float("inf")
-        for number, attempts in groupby(reversed(folders), number_of):
-            if number >= covered_from:
-                continue
-            found = [path for one in attempts for path in self._files.glob(f"{one}/{{{markers}}}")]
-            finished = [Commit(number, *path.rsplit("/", 1)) for path in found]
-            if finished:
-                widest = min(finished, key=lambda commit: commit.first_number)
-                covered_from = widest.first_number
-                yield widest
 
+def publish_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the result at ``location`` by these rows, and return them as read back.
 
-class CommittedTable(CommitLog):
-    """A Parquet table made of commits, each of which adds to it or replaces all of it.
-
-    ``initial`` supplies the rows that the table holds before its first commit. A merge sorts its
-    rows by ``order``, and is made whenever there would be more than ``max_appends`` to read.
+    The newest commit's folder is a plain Parquet table that any tool can read.
     """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        partition_by: Sequence[str] = (),
-        initial: Callable[[], DataFrame] | None = None,
-        order: Sequence[str] = (),
-        max_appends: int = MAX_APPENDS,
-    ) -> None:
-        super().__init__(spark, location)
-        self.schema = schema
-        self.partition_by = partition_by
-        self.initial = initial or (lambda: empty_table(spark, schema))
-        self.order = order
-        self.max_appends = max_appends
-
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned rows.
-
-        ``partitions`` selects among the committed partitions; initial rows have none and all stay.
-        """
-        commits = self.live()
-        if not commits:
-            return self.initial()
-        rows = self.read_commits(commits)
-        if partitions is not None:
-            rows = rows.where(partitions)
-        if commits[0].replaces:
-            return rows
-        return self.initial().unionByName(rows, allowMissingColumns=True)
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that these commits wrote."""
-        if not commits:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, commit STRING")
-        folders = [commit.folder for commit in commits]
-        return reader.option("basePath", self.location).parquet(*folders).drop("commit")
-
-    def commit(
-        self,
-        rows: DataFrame,
-        *,
-        replace: bool = False,
-        number: int | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Write ``rows``, make them visible, and return them as read back from the table.
-
-        ``check`` sees the written rows first; if it raises, the table stays as it was.
-        """
-        if not replace:
-            self._make_room()
-        with self.committing(replace=replace, number=number) as commit:
-            return self._write(rows, commit, check)
-
-    def append_once(self, rows: DataFrame, number: int) -> None:
-        """Append ``rows`` under a number, such as a micro-batch id, unless that is done already."""
-        if not self.has_reached(number):
-            self.commit(rows, number=number)
-
-    def append_if_any(self, rows: DataFrame) -> DataFrame:
-        """Append and return ``rows``, but leave the table untouched if there are none."""
-        rows = materialize(conform(rows, self.schema))
-        return rows if rows.isEmpty() else self.commit(rows)
-
-    def merge(
-        self, appends: Sequence[Commit], check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        """Rewrite the newest live appends as one commit, and return its rows."""
-        rows = self.read_commits(appends)
-        arranged = rows.orderBy(*self.order) if self.order else rows.hint("rebalance")
-        commit = self._new_commit(appends[-1].number, f"{MERGES}{appends[0].first_number}")
-        written = self._write(arranged, commit, check)
-        self._mark(commit)
-        return written
-
-    def _make_room(self) -> None:
-        """Merge the newest appends, back to one that is larger than all of them together."""
-        appends = [commit for commit in self.live() if not commit.replaces]
-        if len(appends) < max(self.max_appends, 2):
-            return
-        first = len(appends) - 2
-        merged_bytes = sum(self._files.size(commit.folder) for commit in appends[first:])
-        while first and (older := self._files.size(appends[first - 1].folder)) <= merged_bytes:
-            first, merged_bytes = first - 1, merged_bytes + older
-        self.merge(appends[first:])
-
-    def _write(
-        self, rows: DataFrame, commit: Commit, check: Callable[[DataFrame], None] | None
-    ) -> DataFrame:
-        with session_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
-            conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(commit.folder)
-        written = self.read_commits([commit])
-        if check:
-            check(written)
-        return written
-
-
-class UpsertTable:
-    """A table with one row per key, kept current by writing only the rows that change.
-
-    Every change set has a version, such as a micro-batch id, and is applied once however often
-    it is offered. After ``compact_after`` change sets the whole table is written anew, so
-    reading never has more than that many to merge. Files are sorted by the key, so a filter on its
-    first column skips most of them. Key columns must not be null.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        key: Sequence[str],
-        compact_after: int = 16,
-    ) -> None:
-        self.key = key
-        self.compact_after = compact_after
-        versioned = f"{schema}, retracted BOOLEAN, version BIGINT"
-        self._log = CommittedTable(spark, location, versioned, max_appends=compact_after)
-
-    def version(self) -> int | None:
-        """The version of the last change set applied, or None for a new table."""
-        return self._log.last_number()
-
-    def has_applied(self, version: int) -> bool:
-        return self._log.has_reached(version)
-
-    def read(self) -> DataFrame:
-        """The current row of every key that has not been retracted."""
-        commits = self._log.live()
-        rows = self._log.read_commits(commits[:1])
-        if commits[1:]:
-            changes = last_per_key(self._log.read_commits(commits[1:]), self.key, ["version"])
-            rows = self._merged(rows, changes)
-        return rows.where(~F.col("retracted")).drop("retracted", "version")
-
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or overwrite one row per key. A true ``retracted`` column removes the key."""
-        if self.has_applied(version):
-            return
-        if "retracted" not in changes.columns:
-            changes = changes.withColumn("retracted", F.lit(False))
-        compact = len(self._log.live()) >= self.compact_after
-        if compact:
-            stored = self.read().withColumn("retracted", F.lit(False))
-            changes = self._merged(stored, changes).where(~F.col("retracted"))
-        versioned = changes.withColumn("version", F.lit(version)).sortWithinPartitions(*self.key)
-        self._log.commit(versioned, replace=compact, number=version)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return absent_from(stored, changes, self.key).unionByName(changes.select(*stored.columns))
+    spark = rows.sparkSession
+    with (
+        CommitLog(spark, location).committing(REPLACES) as commit,
+        session_settings(spark, PRUNABLE_TIMESTAMPS),
+    ):
+        rows.write.partitionBy(*partition_by).parquet(commit.folder)
+    return spark.read.schema(rows.schema).parquet(commit.folder).select(*rows.columns)

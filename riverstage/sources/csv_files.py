@@ -18,10 +18,9 @@ from riverstage.ingest.archive import COMMON_SUFFIX, CSV_COLUMNS
 from riverstage.operators.joins import join_lookup
 from riverstage.operators.merge import absent_from
 from riverstage.scratch import materialize
-from riverstage.session import session_settings
 from riverstage.sources import schemas
-from riverstage.sources.commits import CommitLog
-from riverstage.sources.files import Files
+from riverstage.sources.commits import APPENDS, REPLACES, CommitLog
+from riverstage.sources.files import Files, few_listing_tasks
 from riverstage.sources.manifests import (
     FILE_KEY,
     MANIFEST,
@@ -48,19 +47,17 @@ NO_READINGS = "_no_readings"
 # The row ids of a snapshot start at its day number times this.
 ROW_IDS_PER_SNAPSHOT = 10**13
 
-LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def write_report(rows: DataFrame, location: str, order: Sequence[ColumnOrName]) -> str:
     """Replace the report at ``location`` by these rows, sorted; return the folder that has them."""
-    with CommitLog(rows.sparkSession, location).committing(replace=True) as commit:
+    with CommitLog(rows.sparkSession, location).committing(REPLACES) as commit:
         rows.orderBy(*order).write.options(**WRITE_OPTIONS).csv(commit.folder)
     return commit.folder
 
 
 def current_report(spark: SparkSession, location: str) -> str:
     """The folder that holds the report at ``location`` now."""
-    return CommitLog(spark, location).live()[-1].folder
+    return CommitLog(spark, location).newest().folder
 
 
 def read_report(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -89,7 +86,7 @@ def write_readings(readings: DataFrame, location: str, files: DataFrame) -> None
     """
     spark, records = readings.sparkSession, readings.select(*reading_cells(), "file_name")
     name = F.concat(F.lit("file_name="), escaped("file_name"))
-    with CommitLog(spark, location).committing() as commit:
+    with CommitLog(spark, location).committing(APPENDS) as commit:
         records.write.options(**WRITE_OPTIONS).partitionBy("file_name").csv(commit.folder)
         Files(spark).write_text(f"{commit.folder}/{NO_READINGS}/part-0.csv", f"{HEADER}\n")
     folder = F.when(F.col("row_count") > 0, name).otherwise(NO_READINGS)
@@ -101,7 +98,7 @@ def write_readings(readings: DataFrame, location: str, files: DataFrame) -> None
 
 def current_files(spark: SparkSession, location: str) -> DataFrame:
     """The manifest of the files that ``write_readings`` keeps at ``location``."""
-    if CommitLog(spark, f"{location}/manifest").last_number() is None:
+    if CommitLog(spark, f"{location}/manifest").newest() is None:
         return schemas.empty_table(spark, MANIFEST)
     return read_report(spark, f"{location}/manifest", MANIFEST)
 
@@ -167,9 +164,7 @@ def _written_lines(spark: SparkSession, location: str) -> list[DataFrame]:
 
 def _scan_lines(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
     """Each ``line_text`` with its ``path``, its ``split`` and its ``position`` in that."""
-    # By default Spark starts a task per file to list them, which takes longer than the listing.
-    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {LISTING_PARALLELISM: listing_tasks}):
+    with few_listing_tasks(spark):
         text = reader.text(paths)
     return text.select(
         "*",

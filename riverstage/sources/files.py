@@ -5,11 +5,14 @@ They go through Hadoop's ``FileSystem``, so they work wherever Spark can read an
 
 import re
 import uuid
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import SparkSession
 
+from riverstage.session import session_settings
+
 COPY_BUFFER_BYTES = 1 << 20
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def without_wildcards(path: str) -> str:
@@ -17,6 +20,12 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For opening many paths: a task per path, Spark's default, takes longer than the listing."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return session_settings(spark, {LISTING_PARALLELISM: str(tasks)})
+
+
 class Files:
     """File access with a session's Hadoop configuration."""
 
@@ -55,6 +64,12 @@ class Files:
         system, path = self._resolve(location)
         return system.getContentSummary(path).getLength()
 
+    def read_text(self, location: str) -> str:
+        """Read a small UTF-8 file."""
+        system, path = self._resolve(location)
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+
     def write_text(self, location: str, text: str) -> None:
         """Write a small UTF-8 file."""
         system, path = self._resolve(location)

@@ -7,13 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverstage.functions.times import in_months_of, month_key, utc_date
+from riverstage.functions.times import in_months, utc_date
 from riverstage.scratch import materialize
 from riverstage.sources import schemas
-from riverstage.sources.commits import CommitLog, CommittedTable
+from riverstage.sources.commits import APPENDS, CommitLog
 from riverstage.sources.files import Files
+from riverstage.sources.partitions import Check, CommittedTable, by_month
 
-FACT_ORDER = ("month", "grootheid", "date_id", "proces_type", "station_id", "measured_at")
+FACT_ORDER = ("grootheid", "date_id", "proces_type", "station_id", "measured_at")
 
 
 class Warehouse:
@@ -44,8 +45,8 @@ class Warehouse:
     @cached_property
     def fact_table(self) -> CommittedTable:
         initial = self._starting_rows("fact_measurements", schemas.FACTS, Warehouse.facts)
-        location, schema = f"{self.location}/fact_measurements", f"{schemas.FACTS}, month INT"
-        return CommittedTable(self.spark, location, schema, ["month"], initial, FACT_ORDER)
+        location, months = f"{self.location}/fact_measurements", by_month(utc_date("measured_at"))
+        return CommittedTable(self.spark, location, schemas.FACTS, months, FACT_ORDER, initial)
 
     def stations(self) -> DataFrame:
         return self.station_table.read()
@@ -54,22 +55,28 @@ class Warehouse:
         return self.calendar_table.read()
 
     def facts(self) -> DataFrame:
-        return self.fact_table.read().drop("month")
+        return self.fact_table.read()
+
+    def facts_of_months(self, months: Collection[int] | None) -> DataFrame:
+        """The facts of these UTC months, given as YYYYMM, or of all. No other month is opened."""
+        facts = self.fact_table.read(months)
+        return facts if months is None else facts.where(in_months("measured_at", months))
 
     def facts_covering(self, days: Collection[date]) -> DataFrame:
-        """At least the facts of these UTC days. The partitions of other months are not opened."""
-        return self.fact_table.read(partitions=in_months_of("month", days)).drop("month")
+        """The facts of the months that hold these UTC days."""
+        return self.fact_table.read({day.year * 100 + day.month for day in days})
 
     def highest_fact_id(self) -> int:
-        """Ids rise from load to load, so only the newest commit with rows has to be read."""
-        table = self.fact_table
-        for commit in reversed(table.live()):
-            highest = table.read_commits([commit]).agg(F.max("id")).first()[0]
-            if highest is not None:
+        """Ids rise from load to load, so no commit before the newest load with rows is read."""
+        table, highest = self.fact_table, 0
+        for commit in table.newest_first():
+            own = table.read_commits([commit]).agg(F.max("id")).first()[0]
+            highest = max(highest, own or 0)
+            if own is not None and commit.marker == APPENDS:
                 return highest
         if self.base:
-            return self.base.highest_fact_id()
-        return table.initial().agg(F.max("id")).first()[0] or 0
+            return max(highest, self.base.highest_fact_id())
+        return max(highest, table.initial().agg(F.max("id")).first()[0] or 0)
 
     def create_views(self) -> None:
         """Make the three tables available to ``spark.sql`` under their own names."""
@@ -77,9 +84,7 @@ class Warehouse:
         self.stations().createOrReplaceTempView("dim_station")
         self.calendar().createOrReplaceTempView("dim_date")
 
-    def append_facts(
-        self, facts: DataFrame, check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
+    def append_facts(self, facts: DataFrame, check: Check | None = None) -> DataFrame:
         """Append facts in one commit and return them. Facts without an ``id`` are given one.
 
         Files are partitioned by month and clustered by quantity and day, so Parquet statistics
@@ -87,14 +92,12 @@ class Warehouse:
         one task.
         """
         week = F.floor(F.dayofmonth(utc_date("measured_at")) / 8)
-        clustered = facts.withColumns({"month": month_key("measured_at"), "_week": week}).hint(
-            "rebalance", "month", "_week"
-        )
+        clusters = {"_month": self.fact_table.partitioning.key, "_week": week}
+        clustered = facts.withColumns(clusters).hint("rebalance", *clusters)
         if "id" not in facts.columns:
             next_id = self.highest_fact_id() + 1
             clustered = clustered.withColumn("id", next_id + F.monotonically_increasing_id())
-        ordered = clustered.sortWithinPartitions(*FACT_ORDER)
-        return self.fact_table.commit(ordered, check=check).drop("month")
+        return self.fact_table.append(clustered, check=check, is_clustered=True)
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Add rejected rows to the quarantine table ``name``, unless they are there already.
@@ -104,8 +107,8 @@ class Warehouse:
         """
         origin, folder = rows.columns[0], self._quarantine_folder(name)
         table = CommittedTable(self.spark, folder, rows.schema.toDDL(), order=[origin])
-        if table.last_number() is None:
-            table.commit(rows)
+        if table.newest() is None:
+            table.append(rows)
             return
         rows = materialize(rows)
         lowest, highest = rows.agg(F.min(origin), F.max(origin)).first()
@@ -114,8 +117,11 @@ class Warehouse:
 
     def quarantined(self, name: str) -> DataFrame | None:
         """The rows of a quarantine table, or None if there is no such table."""
-        commits = CommitLog(self.spark, self._quarantine_folder(name)).live()
-        return self.spark.read.parquet(*[commit.folder for commit in commits]) if commits else None
+        folder = self._quarantine_folder(name)
+        if (newest := CommitLog(self.spark, folder).newest()) is None:
+            return None
+        schema = self.spark.read.parquet(newest.folder).schema
+        return CommittedTable(self.spark, folder, schema.toDDL()).read()
 
     def report_location(self, name: str) -> str:
         """Where jobs keep the CSV report ``name`` of what they found."""

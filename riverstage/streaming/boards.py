@@ -7,7 +7,7 @@ from riverstage.domain import HIGH_THRESHOLDS, LOW_THRESHOLD, WARNING_THRESHOLD
 from riverstage.functions.columns import first_match
 from riverstage.functions.times import utc_date
 from riverstage.reports.rollups import with_values
-from riverstage.sources.commits import UpsertTable
+from riverstage.sources.partitions import CommittedTable, by_day
 from riverstage.streaming.feed import INSTANT_KEY, by_station_code, measured_levels
 from riverstage.streaming.memory import FirstArrivals
 from riverstage.streaming.running import RunningStream, start
@@ -24,31 +24,31 @@ def stream_daily_exceedance(
 ) -> RunningStream:
     """Keep each station's daily maximum current in ``days``, flagged if above the warning level.
 
-    A day shows from its first reading on and is updated by late ones.
+    A day shows from its first reading on and is updated by late ones. A batch reads and replaces
+    only the days that it adds a reading to, all in one step.
     """
-    key = ["full_date", "station_code"]
-    seen = FirstArrivals(feed.sparkSession, f"{folder}/seen")
-    days = UpsertTable(feed.sparkSession, f"{folder}/days", DAILY_SCHEMA, key)
+    spark, key = feed.sparkSession, ["full_date", "station_code"]
+    seen = FirstArrivals(spark, f"{folder}/seen")
+    days = CommittedTable(spark, f"{folder}/days", DAILY_SCHEMA, by_day("full_date"), key)
     threshold = F.col(WARNING_THRESHOLD)
     above = F.coalesce(F.col("max_cm") > threshold, F.lit(False))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        levels = with_values(seen.remember(batch, batch_id))
-        dated = levels.withColumn("full_date", utc_date("measured_at"))
-        dates = dated.agg(F.collect_set("full_date")).first()[0]
-        added = dated.groupBy(*key).agg(
-            F.count("*").alias("readings"), F.max("value_cm").alias("max_cm")
+        added = with_values(seen.remember(batch, batch_id)).select(
+            "station_code",
+            utc_date("measured_at").alias("full_date"),
+            F.lit(1).alias("readings"),
+            F.col("value_cm").alias("max_cm"),
         )
-        recent = days.read().where(F.col("full_date").isin(dates))
-        touched = (
-            recent.join(added, key, "left_semi")
-            .select(*added.columns)
-            .unionByName(added)
+        touched = days.partitions_of(added)
+        merged = (
+            added.unionByName(days.read(touched).select(*added.columns))
             .groupBy(*key)
             .agg(F.sum("readings").alias("readings"), F.max("max_cm").alias("max_cm"))
             .join(by_station_code(stations), "station_code")
+            .withColumns({"threshold_cm": threshold, "above": above})
         )
-        days.upsert(touched.withColumns({"threshold_cm": threshold, "above": above}), batch_id)
+        days.replace(merged, touched, batch_id)
 
     query = start(measured_levels(feed), update, f"{folder}/checkpoint", interval)
     return RunningStream(query, days.read)
@@ -59,20 +59,18 @@ def stream_latest_levels(
 ) -> RunningStream:
     """Keep one row per station in ``board``: its level at the latest instant, and that band."""
     seen = FirstArrivals(feed.sparkSession, f"{folder}/seen")
-    board = UpsertTable(feed.sparkSession, f"{folder}/board", LATEST_SCHEMA, ["station_code"])
+    board = CommittedTable(feed.sparkSession, f"{folder}/board", LATEST_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         levels = with_values(seen.remember(batch, batch_id)).select(*INSTANT_KEY, "value_cm")
-        shown = board.read().select(*levels.columns).withColumn("is_new", F.lit(False))
         newest = (
-            levels.withColumn("is_new", F.lit(True))
-            .unionByName(shown)
+            levels.unionByName(board.read().select(*levels.columns))
             .groupBy("station_code")
-            .agg(*[F.max_by(name, "measured_at").alias(name) for name in shown.columns[1:]])
-            .where("is_new")
+            .agg(*[F.max_by(name, "measured_at").alias(name) for name in levels.columns[1:]])
             .join(by_station_code(stations), "station_code")
+            .withColumn("band", threshold_band(F.col("value_cm")))
         )
-        board.upsert(newest.withColumn("band", threshold_band(F.col("value_cm"))), batch_id)
+        board.replace(newest, version=batch_id)
 
     query = start(measured_levels(feed), update, f"{folder}/checkpoint", interval)
     return RunningStream(query, board.read)

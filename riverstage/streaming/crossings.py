@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import SECONDS_PER_HOUR, WARNING_THRESHOLD
-from riverstage.functions.times import shifted, time_block
-from riverstage.operators.dedup import last_per_key
+from riverstage.functions.times import time_block, utc_date, utc_month
 from riverstage.operators.joins import join_lookup
-from riverstage.operators.merge import absent_from
 from riverstage.operators.sequences import consecutive_pairs
 from riverstage.reports.rollups import with_values
-from riverstage.scratch import materialize
-from riverstage.sources.commits import CommittedTable, UpsertTable
-from riverstage.streaming.feed import INSTANT_KEY, TIMELY_SECONDS, by_station_code, measured_levels
+from riverstage.sources.partitions import CommittedTable, by_day, by_month
+from riverstage.streaming.feed import INSTANT_KEY, by_station_code, measured_levels
 from riverstage.streaming.memory import FirstArrivals
 from riverstage.streaming.running import RunningStream, start
 
@@ -20,8 +17,7 @@ EVENT_SCHEMA = """
     station_code STRING, measured_at TIMESTAMP, direction STRING, value_cm DOUBLE,
     previous_at TIMESTAMP
 """
-RECENT_SCHEMA = "station_code STRING, measured_at TIMESTAMP, value_cm DOUBLE, is_anchor BOOLEAN"
-READING = (*INSTANT_KEY, "value_cm")
+READING_SCHEMA = "station_code STRING, measured_at TIMESTAMP, value_cm DOUBLE"
 
 
 def stream_threshold_crossings(
@@ -30,47 +26,34 @@ def stream_threshold_crossings(
     """Keep the crossings of the warning level in ``events``, in the order of the readings' times.
 
     An event is emitted at once. A late reading can fall between two known ones, so it may add,
-    correct or retract events. Its neighbours are normally in the table ``recent``, which holds the
-    days that the next poll can repeat and one older anchor per station. Only for a reading before
-    its anchor is the station's whole history read.
+    correct or retract events. Its neighbours are in its own month, or else among ``month_ends``,
+    each station's first and last reading of every month. So however late a reading is, and however
+    far away its neighbours are, only the readings of the batch's own months are read.
     """
-    spark = feed.sparkSession
+    spark, day = feed.sparkSession, utc_date("measured_at")
     seen = FirstArrivals(spark, f"{folder}/seen")
-    events = UpsertTable(spark, f"{folder}/events", EVENT_SCHEMA, INSTANT_KEY)
-    recent = CommittedTable(spark, f"{folder}/recent", RECENT_SCHEMA)
+    events = CommittedTable(spark, f"{folder}/events", EVENT_SCHEMA, by_day(day), INSTANT_KEY)
+    ends = CommittedTable(spark, f"{folder}/month_ends", READING_SCHEMA, by_month(day), INSTANT_KEY)
     limits = by_station_code(stations).select("station_code", WARNING_THRESHOLD).dropna()
     is_high = F.col("value_cm") > F.col(WARNING_THRESHOLD)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # ``recent`` is written last, so a replay sees it as the first attempt did, or is done.
-        if recent.has_reached(batch_id):
-            return
-        added = with_values(seen.remember(batch, batch_id)).select(*READING)
-        earlier = _possible_neighbours(added, recent.read(), seen)
-        new = added.withColumns({"is_anchor": F.lit(False), "is_new": F.lit(True)})
-        known = materialize(earlier.withColumn("is_new", F.lit(False)).unionByName(new))
-        judged = join_lookup(known, limits, ["station_code"], spread_by=["measured_at"])
-        events.upsert(_changed_events(judged.withColumn("high", is_high)), batch_id)
-        recent.commit(_still_reachable(known), replace=True, number=batch_id)
+        added = with_values(seen.remember(batch, batch_id))
+        months = ends.partitions_of(added)
+        inside = with_values(seen.in_months(months))
+        outside = ends.read(ends.contents().pieces.keys() - months)
+        known = inside.unionByName(outside, allowMissingColumns=True)
+        concerned = limits.join(added.select("station_code").distinct(), "station_code")
+        judged = join_lookup(known, concerned, ["station_code"], ["measured_at"]).withColumns(
+            {"high": is_high, "is_new": F.col("batch_id").eqNullSafe(batch_id)}
+        )
+        events.upsert(_changed_events(judged), INSTANT_KEY, batch_id)
+        ends.replace(_month_ends(inside), months, batch_id)
 
     query = start(measured_levels(feed), update, f"{folder}/checkpoint", interval)
     return RunningStream(query, events.read)
 
 
-def _possible_neighbours(added: DataFrame, recent: DataFrame, seen: FirstArrivals) -> DataFrame:
-    """The recent readings, and all others of the stations that got one before their anchor."""
-    anchors = recent.where("is_anchor").select(*INSTANT_KEY).toDF("station_code", "anchored_at")
-    oldest = added.groupBy("station_code").agg(F.min("measured_at").alias("oldest_at"))
-    is_late = F.col("oldest_at") < F.col("anchored_at")
-    late = materialize(oldest.join(anchors, "station_code").where(is_late).select("station_code"))
-    if late.isEmpty():
-        return recent
-    stored = with_values(seen.read()).select(*READING, F.lit(False).alias("is_anchor"))
-    history = join_lookup(stored, late, ["station_code"], ["measured_at"], "left_semi")
-    others = join_lookup(recent, late, ["station_code"], ["measured_at"], "left_anti")
-    return others.unionByName(absent_from(history, added, INSTANT_KEY))
-
-
 def _changed_events(known: DataFrame) -> DataFrame:
     """The crossings at new readings, and a fresh verdict on each old reading after a new one."""
     reading = F.struct("measured_at", "value_cm", "high", "is_new")
@@ -91,12 +74,14 @@ def _changed_events(known: DataFrame) -> DataFrame:
     )
 
 
-def _still_reachable(known: DataFrame) -> DataFrame:
-    """The readings that a poll like this batch's can repeat, and each station's last one before.
-
-    The horizon follows the batch, so a poll with a wrong clock moves it only once.
-    """
-    newest = known.where("is_new").agg(F.max("measured_at")).scalar()
-    settled = F.coalesce(F.col("measured_at") < shifted(newest, -TIMELY_SECONDS), F.lit(False))
-    anchors = last_per_key(known.where(settled), ["station_code"], ["measured_at"])
-    return known.where(~settled).unionByName(anchors.withColumn("is_anchor", F.lit(True)))
+def _month_ends(readings: DataFrame) -> DataFrame:
+    """Each station's first and last reading of every month; a lone one is given once."""
+    first, last = (
+        F.struct(end("measured_at").alias("measured_at"), at_end("value_cm", "measured_at"))
+        for end, at_end in ((F.min, F.min_by), (F.max, F.max_by))
+    )
+    return (
+        readings.groupBy("station_code", utc_month("measured_at"))
+        .agg(F.array_distinct(F.array(first, last)).alias("ends"))
+        .select("station_code", F.inline("ends").alias("measured_at", "value_cm"))
+    )

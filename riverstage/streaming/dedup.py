@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riverstage.ingest.cleaning import with_instant
 from riverstage.ingest.observations import datum_is_accepted
 from riverstage.scratch import materialize
-from riverstage.sources.commits import CommittedTable
+from riverstage.sources.partitions import CommittedTable
 from riverstage.streaming.feed import is_timely, timely_readings
 from riverstage.streaming.memory import FirstArrivals
 from riverstage.streaming.running import RunningStream, start

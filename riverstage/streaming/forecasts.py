@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import FORECAST, MEASURED
-from riverstage.sources.commits import CommittedTable
+from riverstage.functions.times import utc_date
+from riverstage.sources.partitions import CommittedTable, by_day
 from riverstage.streaming.feed import INSTANT_KEY, timely_levels
 from riverstage.streaming.memory import FirstArrivals
 from riverstage.streaming.running import RunningStream, start
@@ -20,10 +21,11 @@ def stream_forecast_errors(
 ) -> RunningStream:
     """Append an instant's forecast error to ``errors`` when the second of its two values arrives.
 
-    An unmatched value is looked at again only if a later poll has a reading of its day.
+    No state is held between batches. An unmatched value waits in storage, where it is looked at
+    again only if a later poll, however late, has a reading of its day.
     """
-    seen = FirstArrivals(feed.sparkSession, f"{folder}/seen")
-    errors = CommittedTable(feed.sparkSession, f"{folder}/errors", SCHEMA)
+    seen, days = FirstArrivals(feed.sparkSession, f"{folder}/seen"), by_day(utc_date("measured_at"))
+    errors = CommittedTable(feed.sparkSession, f"{folder}/errors", SCHEMA, days, INSTANT_KEY)
 
     def value_of(process: str) -> Column:
         return F.max(F.when(F.col("proces_type") == process, F.col("value_cm")))

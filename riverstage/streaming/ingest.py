@@ -20,8 +20,7 @@ def stream_ingest(
         load_responses(batch, warehouse)
 
     def loaded() -> DataFrame:
-        table = warehouse.fact_table
-        return table.read_commits(table.live()).drop("month")
+        return warehouse.fact_table.read(initial=False)
 
     query = start(responses, load, f"{warehouse.location}/checkpoints/ingest", interval)
     return RunningStream(query, loaded)

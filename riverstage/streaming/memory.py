@@ -2,53 +2,55 @@
 
 A watermark would have to guess how late a poll can land, and lose the readings of a later one.
 Here no state is held between batches. A batch is compared with the stored readings of just the
-days that it touches, so its cost follows the batch, and days too old to come again are never read.
+days that it touches, so its cost follows the batch, and other days are neither read nor rewritten.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverstage.functions.times import in_months_of, month_key, on_days, utc_date
+from riverstage.functions.times import utc_date
 from riverstage.operators.merge import absent_from
 from riverstage.scratch import materialize
-from riverstage.sources.commits import CommittedTable
+from riverstage.sources.commits import APPENDS
+from riverstage.sources.partitions import CommittedTable, by_day
 
 KEY = ("station_code", "measured_at", "grootheid", "proces_type")
 SCHEMA = """
     station_code STRING, measured_at TIMESTAMP, grootheid STRING, proces_type STRING,
-    polled_at TIMESTAMP, value_cm DOUBLE
+    polled_at TIMESTAMP, value_cm DOUBLE, batch_id BIGINT
 """
 
 
 class FirstArrivals:
-    """The first copy of every reading, stored by month and in order of time."""
+    """The first copy of every reading, with the batch that brought it, stored by UTC day."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = CommittedTable(
-            spark, location, f"{SCHEMA}, month INT", ["month"], order=["month", "measured_at"]
-        )
+        self.table = CommittedTable(spark, location, SCHEMA, by_day(utc_date("measured_at")), KEY)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read().drop("batch_id")
 
     def on_days_of(self, readings: DataFrame) -> DataFrame:
         """The stored readings of the UTC days on which ``readings`` has any."""
-        days = readings.agg(F.collect_set(utc_date("measured_at"))).first()[0]
-        stored = self.table.read(partitions=in_months_of("month", days))
-        return stored.where(on_days("measured_at", days)).drop("month")
+        return self.table.read(self.table.partitions_of(readings))
+
+    def in_months(self, months: Collection[int]) -> DataFrame:
+        """The stored readings of some UTC months, each given as YYYYMM."""
+        return self.table.read([100 * month + day for month in months for day in range(1, 32)])
 
     def remember(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's unknown readings, each as its lowest ``row_id`` has it.
 
         A replayed batch stores nothing and returns the same readings again.
         """
-        last_batch = self.table.last_number()
-        if last_batch is None or last_batch < batch_id:
-            values = [F.min_by(name, "row_id").alias(name) for name in ("polled_at", "value_cm")]
-            firsts = readings.groupBy(*KEY).agg(*values)
-            if last_batch is not None:
-                firsts = materialize(firsts)
-                firsts = absent_from(firsts, self.on_days_of(firsts), KEY)
-            dated = firsts.withColumn("month", month_key("measured_at"))
-            self.table.commit(dated.sortWithinPartitions(*self.table.order), number=batch_id)
-        return self.table.read_commits(self.table.history(after=batch_id - 1)).drop("month")
+        if self.table.has_applied(batch_id):
+            appends = (commit for commit in self.table.newest_first() if commit.marker == APPENDS)
+            return self.table.read_commits([next(appends)])
+        values = [F.min_by(name, "row_id").alias(name) for name in ("polled_at", "value_cm")]
+        firsts = readings.groupBy(*KEY).agg(*values)
+        if self.table.last_number():
+            firsts = materialize(firsts)
+            firsts = absent_from(firsts, self.on_days_of(firsts), KEY)
+        return self.table.append(firsts.withColumn("batch_id", F.lit(batch_id)), batch_id)

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import SECONDS_PER_HOUR
-from riverstage.functions.times import MICROS_PER_SECOND, time_block
+from riverstage.functions.times import MICROS_PER_SECOND, date_key, shifted, time_block, utc_date
 from riverstage.operators.sequences import with_run_number
 from riverstage.reports.rollups import with_values
-from riverstage.sources.commits import UpsertTable
+from riverstage.sources.partitions import CommittedTable, by_day
 from riverstage.streaming.feed import measured_levels
 from riverstage.streaming.memory import FirstArrivals
 from riverstage.streaming.running import RunningStream, start
 
 SCHEMA = "station_code STRING, first_at TIMESTAMP, last_at TIMESTAMP, readings BIGINT"
-KEY = ("station_code", "first_at")
+KEY = ("station_code", "last_at")
 
 
 def stream_reporting_spells(
@@ -24,20 +24,36 @@ def stream_reporting_spells(
 ) -> RunningStream:
     """Keep one row per spell in ``spells``, unfinished ones too.
 
-    A late reading may lengthen a spell or join two, whose rows are then replaced. Spark's
+    A late reading may lengthen a spell or join two, whose rows are then replaced. Spells are stored
+    by the day on which they end, and only the days of the changed ones are rewritten. Spark's
     ``session_window`` would hold back unfinished spells and sort a station in a single task.
     """
-    seen = FirstArrivals(feed.sparkSession, f"{folder}/seen")
-    spells = UpsertTable(feed.sparkSession, f"{folder}/spells", SCHEMA, KEY)
+    spark, last_day = feed.sparkSession, by_day(utc_date("last_at"))
+    seen = FirstArrivals(spark, f"{folder}/seen")
+    spells = CommittedTable(spark, f"{folder}/spells", SCHEMA, last_day, order=["first_at"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         instants = seen.remember(batch, batch_id)
-        spells.upsert(_changed_spells(spells.read(), instants, max_break_seconds), batch_id)
+        stored = _within_reach(spells, instants, max_break_seconds)
+        spells.upsert(_changed_spells(stored, instants, max_break_seconds), KEY, batch_id)
 
     query = start(with_values(measured_levels(feed)), update, f"{folder}/checkpoint", interval)
     return RunningStream(query, spells.read)
 
 
+def _within_reach(spells: CommittedTable, instants: DataFrame, max_break_seconds: int) -> DataFrame:
+    """The stored spells that come near the span of the instants. Earlier days are not opened."""
+    start = shifted(F.min("measured_at"), -max_break_seconds)
+    end = shifted(F.max("measured_at"), max_break_seconds)
+    limits = date_key(utc_date(start)), F.unix_micros(start), F.unix_micros(end)
+    first_day, *span = instants.agg(*limits).first()
+    if first_day is None:
+        return spells.read(partitions=[])
+    start, end = (F.timestamp_micros(F.lit(micros)) for micros in span)
+    later = spells.read([day for day in spells.contents().pieces if day >= first_day])
+    return later.where((F.col("last_at") >= start) & (F.col("first_at") <= end))
+
+
 def _changed_spells(stored: DataFrame, instants: DataFrame, max_break_seconds: int) -> DataFrame:
     """The spells that hold a new instant, and retractions for the stored ones they absorb."""
     max_break = max_break_seconds * MICROS_PER_SECOND
@@ -51,21 +67,19 @@ def _changed_spells(stored: DataFrame, instants: DataFrame, max_break_seconds: i
         )
         .select(*stored.columns, F.lit(True).alias("is_new"))
     )
-    reach = instants.agg(F.unix_micros(F.min("measured_at")) - max_break).first()[0]
-    nearby = stored.where(F.col("last_at") >= F.timestamp_micros(F.lit(reach).cast("bigint")))
-    parts = pieces.unionByName(nearby.withColumn("is_new", F.lit(False)))
+    parts = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
     start, end = F.unix_micros("first_at"), F.unix_micros("last_at")
     return (
         with_run_number(parts, ["station_code"], start, end, max_break)
         .groupBy("station_code", "run_no")
         .agg(
-            F.min("first_at").alias("starts_at"),
-            F.max("last_at").alias("last_at"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("ends_at"),
             F.sum("readings").alias("readings"),
             F.bool_or("is_new").alias("changed"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("first_at"))).alias("stored_starts"),
+            F.collect_list(F.when(~F.col("is_new"), F.col("last_at"))).alias("stored_ends"),
         )
         .where("changed")
-        .withColumn("first_at", F.explode(F.array_union("stored_starts", F.array("starts_at"))))
-        .withColumn("retracted", F.col("first_at") != F.col("starts_at"))
+        .withColumn("last_at", F.explode(F.array_union("stored_ends", F.array("ends_at"))))
+        .withColumn("retracted", F.col("last_at") != F.col("ends_at"))
     )

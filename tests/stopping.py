@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 
+from riverstage.sources.commits import MARKERS
 from riverstage.sources.files import Files
 
 
@@ -23,7 +24,7 @@ def _stopped_at_marker(table_name: str, write_marker: bool) -> Iterator[None]:
     write_text = Files.write_text
 
     def write_and_stop(files: Files, location: str, text: str) -> None:
-        stops = f"/{table_name}/commit=" in location
+        stops = f"/{table_name}/commit=" in location and location.endswith(MARKERS)
         if write_marker or not stops:
             write_text(files, location, text)
         if stops:

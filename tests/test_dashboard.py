@@ -60,7 +60,7 @@ def network():
 @pytest.fixture
 def filled(warehouse, network):
     warehouse.append_facts(network[0])
-    warehouse.station_table.commit(network[1])
+    warehouse.station_table.append(network[1])
     return warehouse
 
 
@@ -116,6 +116,6 @@ def test_a_station_that_never_exceeds_has_no_threshold_line(network):
 def test_the_wide_export_is_a_plain_table_that_a_rerun_replaces(spark, filled, tmp_path):
     for _ in range(2):
         assert export_wide_facts(filled, str(tmp_path)).count() == 5
-    (current,) = CommitLog(spark, f"{tmp_path}/wide_facts").live()
+    current = CommitLog(spark, f"{tmp_path}/wide_facts").newest()
     exported = spark.read.parquet(current.folder)
     assert rows(exported.where("year = 2023"), "name", "week", "season") == [("Quay", 52, "winter")]

@@ -34,7 +34,7 @@ def test_validation_reports_the_size_and_the_verdict(caplog):
 
 
 def test_seeding_keeps_stored_stations_and_numbers_new_ones_in_list_order(warehouse):
-    warehouse.station_table.commit(stations({"code": "old", "station_id": 7, "lat": 1}))
+    warehouse.station_table.append(stations({"code": "old", "station_id": 7, "lat": 1}))
     listed = registry(("z", None, "Wend"), "y", ("old", "Renamed", "Wend"), "z", "y")
     assert rows(seed_stations(listed, warehouse).where("inserted"), "code") == [("y",), ("z",)]
     assert rows(seed_stations(listed, warehouse).where("inserted")) == []
@@ -57,7 +57,7 @@ def test_the_calendar_is_completed_without_repeats(warehouse):
 
 def test_an_omitted_threshold_is_cleared_and_other_columns_stay(warehouse, caplog):
     old = {"verlaagd": 1, "hoogwater": 9, "lat": 5}
-    warehouse.station_table.commit(stations({"code": "a", **old}, {"code": "b", **old}))
+    warehouse.station_table.append(stations({"code": "a", **old}, {"code": "b", **old}))
     listed = table(THRESHOLD_REGISTRY, [{"code": "a", "verlaagd": -2.5}, {"code": "B"}])
     for _ in range(2):
         load_thresholds(listed, warehouse)
@@ -74,7 +74,7 @@ def test_an_old_dimension_gains_the_missing_columns(warehouse):
 
 
 def test_the_last_complete_location_of_a_listed_code_wins(warehouse, caplog):
-    warehouse.station_table.commit(stations("a", {"code": "unlisted", "lat": 9}))
+    warehouse.station_table.append(stations("a", {"code": "unlisted", "lat": 9}))
     catalogue = page(
         ("a", 1, 1), ("a", 51.0000005, -4.0000005), ("a", 3), ("unlisted", 4, 4), ("new", 5, 5)
     )

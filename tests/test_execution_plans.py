@@ -57,10 +57,10 @@ def test_more_scattered_days_than_a_scan_is_asked_for_are_still_exact(as_if_larg
     assert rows(compared, "measured_at") == rows(facts(*year[5:290:7]), "measured_at")
 
 
-def test_a_load_opens_only_the_months_that_it_touches(explain, warehouse):
+def test_a_load_opens_only_the_months_that_it_touches(warehouse):
     warehouse.append_facts(facts(fact("2023-12-31 23:59", 1), fact("2024-01-01", 2)))
     stored = warehouse.facts_covering([date(2024, 1, 31)])
-    assert re.search(r"PartitionFilters:.*202401", explain(stored))
+    assert ["/month=202401/" in path for path in stored.inputFiles()] == [True]
     assert rows(stored, "value_cm") == [(2,)]
 
 

@@ -55,7 +55,7 @@ a.b,2024-02-01T12:10:00.000+01:00,-0.3,WATHTE,meting,NAP,00,negative rounding ti
 @pytest.fixture
 def archive(tmp_path, warehouse):
     station = {"code": "a.b", "river": "Wend", "licht_verhoogd": 100}
-    warehouse.station_table.commit(stations(station))
+    warehouse.station_table.append(stations(station))
     (tmp_path / "a.b_3y.csv").write_text(EDGE_CASES)
     return str(tmp_path)
 
@@ -105,7 +105,7 @@ def test_no_files_is_no_load(tmp_path, warehouse):
 
 
 def test_the_seeded_calendar_decides_which_days_load(warehouse):
-    warehouse.station_table.commit(stations("a"))
+    warehouse.station_table.append(stations("a"))
     seed_dates(warehouse, Period(date(2030, 1, 1), date(2030, 1, 1)))
     feed = [polled("2030-01-01 23:59", 1.0, row_id=1), polled("2024-01-01", 2.0, row_id=2)]
     report = load_snapshots(table(POLLED_READINGS, feed), warehouse)
@@ -127,7 +127,7 @@ def test_a_load_is_compared_with_as_few_stored_keys_as_fit(spark, broadcast_byte
 
 
 def test_another_datum_or_a_correction_never_takes_a_key(warehouse):
-    warehouse.station_table.commit(stations("a"))
+    warehouse.station_table.append(stations("a"))
     first = [
         polled("2024-01-01", 233.0, row_id=1, hoedanigheid="TAW"),
         polled("2024-01-01", None, row_id=2),

@@ -102,7 +102,7 @@ def test_a_rerun_with_a_longer_gap_replaces_the_clean_series(spark, warehouse, t
     warehouse.append_facts(facts(fact("2024-01-01", 0), fact("2024-01-03", 288)))
     assert publish_clean_levels(warehouse, str(tmp_path)).count() == 2
     publish_clean_levels(warehouse, str(tmp_path), max_gap_seconds=2 * 86400)
-    (current,) = CommitLog(spark, f"{tmp_path}/clean_levels").live()
+    current = CommitLog(spark, f"{tmp_path}/clean_levels").newest()
     assert rows(spark.read.parquet(current.folder), "level_cm") == [(n,) for n in range(289)]
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from riverstage.scratch import new_scratch_folder, shared_folder, temporary_table
 from riverstage.session import session_settings
-from riverstage.sources.commits import CommittedTable, ConcurrentWriteError, UpsertTable
+from riverstage.sources.commits import ConcurrentWriteError
+from riverstage.sources.partitions import CommittedTable, Partitioning
 from riverstage.sources.warehouse import Warehouse
 from tests.building import fact, facts, rows, stations, table
+from tests.stopping import stopped_before_committing
+from tests.watching import partitions_written, unreadable
 
 
 def numbers(*values):
@@ -23,41 +26,73 @@ def committed(spark, tmp_path):
 
 
 def test_commits_append_to_or_replace_the_initial_rows(committed):
-    committed.commit(numbers(1))
+    committed.append(numbers(1))
     before = committed.read()
-    committed.commit(before.select((F.col("n") + 10).alias("n")), replace=True)
-    committed.commit(numbers(2))
+    committed.replace(before.select((F.col("n") + 10).alias("n")))
+    committed.append(numbers(2))
     assert rows(committed.read()) == [(2,), (10,), (11,)]
     assert rows(before) == [(0,), (1,)]
 
 
 def test_piled_up_appends_are_merged_but_a_large_one_is_left_alone(spark, tmp_path):
-    piled = CommittedTable(spark, str(tmp_path), "n INT", max_appends=3)
-    piled.commit(spark.range(-100_000, 0).toDF("n"))
+    piled = CommittedTable(spark, str(tmp_path), "n INT", max_pieces=3)
+    piled.append(spark.range(-100_000, 0).toDF("n"))
     for value in range(6):
-        piled.commit(numbers(value))
-    assert piled.live()[0] == piled.history()[0]
-    assert (len(piled.live()), len(piled.history())) == (3, 7)
+        piled.append(numbers(value))
+    (pieces,) = piled.contents().pieces.values()
+    assert len(pieces) == 3
+    assert piled.history()[0].folder.endswith(pieces[0])
     assert rows(piled.read().where("n >= 0")) == [(value,) for value in range(6)]
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, committed):
     failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("no"))).alias("n"))
     with pytest.raises(PySparkException):
-        committed.commit(failing, replace=True)
-    committed.commit(numbers(1))
+        committed.replace(failing)
+    committed.append(numbers(1))
     assert rows(committed.read()) == [(0,), (1,)]
 
 
 def test_the_slower_of_two_writers_is_refused(committed):
     with pytest.raises(ConcurrentWriteError):
-        committed.commit(numbers(1), check=lambda _: committed.commit(numbers(2)))
+        committed.append(numbers(1), check=lambda _: committed.append(numbers(2)))
     assert rows(committed.read()) == [(0,), (2,)]
 
 
-@pytest.mark.parametrize("compact_after", [2, 16])
-def test_upserts_overwrite_retract_and_apply_once(spark, tmp_path, compact_after):
-    target = UpsertTable(spark, str(tmp_path), "k STRING, v INT", ["k"], compact_after)
+@pytest.fixture
+def by_tens(spark, tmp_path):
+    tens = Partitioning("tens", F.floor(F.col("n") / 10))
+    return CommittedTable(spark, str(tmp_path), "n INT", tens, ["n"], lambda: numbers(1, 11, 21), 2)
+
+
+def test_replacing_partitions_leaves_the_others_and_their_initial_rows_alone(by_tens, tmp_path):
+    by_tens.append(numbers(2, 12, 22))
+    with stopped_before_committing(tmp_path.name):
+        by_tens.replace(numbers(13), partitions=[1, 2])
+    assert by_tens.read().count() == 6
+    with unreadable(tmp_path, "tens=0"):
+        by_tens.replace(numbers(13), partitions=[1, 2])
+        assert rows(by_tens.read([1, 2, 3])) == [(13,)]
+    assert rows(by_tens.read()) == [(1,), (2,), (13,)]
+
+
+def test_only_the_partitions_of_an_append_are_merged_and_a_merge_is_no_change(by_tens, tmp_path):
+    by_tens.append(numbers(2, 12))
+    by_tens.append(numbers(3, 13), version=7)
+    with unreadable(tmp_path, "tens=0"), partitions_written(tmp_path) as written:
+        by_tens.append(numbers(14))
+    assert written == {f"{tmp_path.name}/tens=1"}
+    assert {key: len(own) for key, own in by_tens.contents().pieces.items()} == {0: 2, 1: 1}
+    assert [by_tens.changed_since(number) for number in (1, 2, 3)] == [{0, 1}, {1}, set()]
+    assert by_tens.has_applied(7) and not by_tens.has_applied(8)
+    by_tens.replace(numbers(5))
+    assert by_tens.changed_since(4) is None
+
+
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_upserts_overwrite_retract_and_apply_once(spark, tmp_path, is_partitioned):
+    letters = Partitioning("letter", F.ascii("k")) if is_partitioned else None
+    target = CommittedTable(spark, str(tmp_path), "k STRING, v INT", letters)
     steps = [
         (0, [("a", 1, False), ("b", 1, False)], [("a", 1), ("b", 1)]),
         (1, [("a", 2, False), ("c", None, False)], [("a", 2), ("b", 1), ("c", None)]),
@@ -66,7 +101,7 @@ def test_upserts_overwrite_retract_and_apply_once(spark, tmp_path, compact_after
         (5, [("b", 3, False), ("a", None, True)], [("b", 3), ("c", None)]),
     ]
     for version, changes, expected in steps:
-        target.upsert(table("k STRING, v INT, retracted BOOLEAN", changes), version)
+        target.upsert(table("k STRING, v INT, retracted BOOLEAN", changes), ["k"], version)
         assert rows(target.read()) == expected
 
 
@@ -89,7 +124,7 @@ def test_fact_files_are_sorted_and_have_time_statistics(warehouse):
 
 
 def test_a_trial_warehouse_leaves_its_base_alone(spark, warehouse, tmp_path):
-    warehouse.station_table.commit(stations("a"))
+    warehouse.station_table.append(stations("a"))
     warehouse.append_facts(facts(fact("2024-01-01", 1)))
     trial = Warehouse(spark, str(tmp_path / "trial"), base=warehouse)
     trial.append_facts(facts(fact("2024-01-02", 2)).drop("id"))

@@ -9,10 +9,11 @@ from riverstage.jobs.compact import compact_facts
 from riverstage.jobs.daily_summary import refresh_daily_summary
 from riverstage.jobs.findings import CheckFailed
 from riverstage.jobs.verify import reconcile_archive, verify_warehouse
-from riverstage.sources import commits
+from riverstage.sources import partitions
 from tests.building import fact, facts, rows, stations
 from tests.reading import report_values
 from tests.stopping import stopped_before_committing
+from tests.watching import partitions_written, unreadable
 
 
 def append(warehouse, minute: int) -> None:
@@ -22,11 +23,11 @@ def append(warehouse, minute: int) -> None:
 def test_fifty_loads_are_read_from_few_commits_and_summarised_once(warehouse):
     for minute in range(50):
         append(warehouse, minute)
-        assert len(warehouse.fact_table.live()) <= commits.MAX_APPENDS
+        assert len(warehouse.fact_table.contents().pieces[202401]) <= partitions.MAX_PIECES
         if minute in (3, 20):
             refresh_daily_summary(warehouse)
     assert rows(warehouse.facts(), "value_cm") == [(minute,) for minute in range(50)]
-    assert len(warehouse.facts().inputFiles()) <= commits.MAX_APPENDS
+    assert len(warehouse.facts().inputFiles()) <= partitions.MAX_PIECES
     assert rows(refresh_daily_summary(warehouse), "readings", "new_readings") == [(50, 46)]
 
 
@@ -40,7 +41,7 @@ def test_compaction_survives_a_stop_and_is_no_new_load(warehouse, caplog):
     with stopped_before_committing("fact_measurements"):
         compact_facts(warehouse)
     assert rows(warehouse.facts()) == rows(compact_facts(warehouse)) == before
-    assert "compacted 3 commits from 3 files into 1" in caplog.text
+    assert "compacted 1 of 1 months from 3 files into 1" in caplog.text
     assert rows(compact_facts(warehouse)) == before
 
     added = warehouse.append_facts(facts(fact("2024-01-01 12:00", 7)).drop("id"))
@@ -48,12 +49,27 @@ def test_compaction_survives_a_stop_and_is_no_new_load(warehouse, caplog):
     assert rows(refresh_daily_summary(warehouse), "readings", "new_readings") == [(4, 2)]
 
 
+def test_after_a_one_row_load_upkeep_opens_and_rewrites_one_month(warehouse):
+    warehouse.append_facts(facts(*[fact(f"2023-{month:02d}-01", 1) for month in range(1, 13)]))
+    append(warehouse, 20)
+    refresh_daily_summary(warehouse)
+    with unreadable(warehouse.location, "month=2023*"):
+        append(warehouse, 21)
+        with partitions_written(warehouse.location) as written:
+            compact_facts(warehouse)
+            refresh_daily_summary(warehouse)
+    assert written == {"fact_measurements/month=202401", "daily_levels/month=202401"}
+    assert len(warehouse.facts().inputFiles()) == 13
+    summary = refresh_daily_summary(warehouse)
+    assert rows(summary, "readings", "new_readings") == [(1, 0)] * 12 + [(2, 1)]
+
+
 def test_a_compaction_that_changes_a_fact_never_counts(warehouse, monkeypatch):
     for minute in range(2):
         append(warehouse, minute)
-    conform = commits.conform
+    conform, changed = partitions.conform, {"status": F.lit("")}
     monkeypatch.setattr(
-        commits, "conform", lambda own, schema: conform(own.withColumn("status", F.lit("")), schema)
+        partitions, "conform", lambda own, schema: conform(own.withColumns(changed), schema)
     )
     with pytest.raises(CheckFailed, match="differ"):
         compact_facts(warehouse)
@@ -62,7 +78,7 @@ def test_a_compaction_that_changes_a_fact_never_counts(warehouse, monkeypatch):
 
 def test_verification_keeps_every_finding_and_changes_nothing(warehouse, tmp_path, caplog):
     named = {"river": "Wend"}
-    warehouse.station_table.commit(stations({"code": "a", **named}, {"code": "a", **named}, "b"))
+    warehouse.station_table.append(stations({"code": "a", **named}, {"code": "a", **named}, "b"))
     warehouse.append_facts(
         facts(
             fact("2024-01-02", 999998.999),
@@ -90,7 +106,7 @@ def test_verification_keeps_every_finding_and_changes_nothing(warehouse, tmp_pat
 
 def test_reconciliation_compares_the_first_line_with_the_first_fact(warehouse, tmp_path, caplog):
     caplog.set_level("INFO", "riverstage")
-    warehouse.station_table.commit(stations("a"))
+    warehouse.station_table.append(stations("a"))
     stored = [(1, None), (2, 2.001), (2, 9), (3, 3), (4, 4)]
     warehouse.append_facts(facts(*[fact(f"2024-01-0{day}", value) for day, value in stored]))
     archived = [(1, "--"), (2, "2.0005"), (3, "30"), (3, "3"), (5, "5")]
