@@ -15,12 +15,14 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """Parse a JSON object into the struct ``fields`` (DDL); null if the text is anything else.
 
-    A field or list item of an unexpected type counts as missing, and the other items of its list
-    keep their places. Only documents with such a problem are read more than once.
+    A field or list item of an unexpected type counts as missing, also if it is a string that holds
+    JSON, and the other items of its list keep their places. Only a string field takes any value,
+    as its JSON text. Only documents with such a problem are read more than once.
     """
     text, schema = as_column(text), DataType.fromDDL(f"STRUCT<{fields}>")
     is_well_formed = _parse_whole(text, StructType(), otherwise=F.lit(None)).isNotNull()
-    return _parse_whole(text, schema, otherwise=F.when(is_well_formed, _item_by_item(text, schema)))
+    leniently = _item_by_item(text, _outline(text), schema)
+    return _parse_whole(text, schema, otherwise=F.when(is_well_formed, leniently))
 
 
 def compact_json(*fields: ColumnOrName) -> Column:
@@ -52,17 +54,48 @@ def _parse_whole(text: Column, schema: StructType, otherwise: Column) -> Column:
     return _using(parsed, document)
 
 
-def _item_by_item(text: Column, kind: DataType) -> Column:
-    """Parse lists as texts first, since one stray item makes ``from_json`` give up a whole list."""
-    if isinstance(kind, ArrayType):
-        items = F.from_json(text, ArrayType(StringType()), STRICT_JSON)
-        return F.transform(items, lambda item: _item_by_item(item, kind.elementType))
+def _outline(text: Column) -> Column:
+    """Well-formed JSON as a variant in which an object is the list of its keys and values in turn.
+
+    A variant keeps the JSON type of every part, but would refuse an object with a repeated key.
+    """
+    return F.try_parse_json(F.translate(text, "{:}", "[,]"))
+
+
+def _item_by_item(text: Column, outline: Column, kind: ArrayType | StructType) -> Column:
+    """Parse lists as texts first, since one stray item makes ``from_json`` give up a whole list.
+
+    As such a text, a string looks like the JSON inside it. Its ``outline`` tells the two apart.
+    """
+
+    def read(parts: Column) -> Column:
+        unless_scalar = F.when(parts.isNotNull() | outline.isNull(), text)
+        read_parts = _items if isinstance(kind, ArrayType) else _fields
+        return read_parts(unless_scalar, F.coalesce(parts, F.array()), kind)
+
+    return _using(outline.try_cast("array<variant>"), read)
+
+
+def _items(text: Column, outlines: Column, kind: ArrayType) -> Column:
+    items = F.from_json(text, ArrayType(StringType()), STRICT_JSON)
+    return F.zip_with(items, outlines, lambda item, own: _item_by_item(item, own, kind.elementType))
+
+
+def _fields(text: Column, keys_and_outlines: Column, kind: StructType) -> Column:
     nested = {field.name for field in kind if isinstance(field.dataType, ArrayType | StructType)}
     shallow = [StructField(one.name, StringType()) if one.name in nested else one for one in kind]
 
+    def outline_of(name: str) -> Column:
+        def follows_name(_: Column, place: Column) -> Column:
+            key = F.get(keys_and_outlines, place - 1).try_cast("string")
+            return (place % 2 == 1) & (key == name)
+
+        return F.try_element_at(F.filter(keys_and_outlines, follows_name), F.lit(-1))
+
     def with_nested(outer: Column) -> Column:
         values = {name: outer[name] for name in kind.names}
-        values |= {name: _item_by_item(outer[name], kind[name].dataType) for name in nested}
+        for name in nested:
+            values[name] = _item_by_item(outer[name], outline_of(name), kind[name].dataType)
         return F.struct(*[value.alias(name) for name, value in values.items()])
 
     return _using(F.from_json(text, StructType(shallow), STRICT_JSON), with_nested)

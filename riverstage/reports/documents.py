@@ -1,15 +1,34 @@
-"""A first look at JSON documents whose shape is not known yet."""
+"""What JSON documents really hold: a first look at unknown ones, and an audit of known ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from riverstage.functions.columns import computed_once, first_match
 from riverstage.functions.documents import parse_object
+from riverstage.ingest.observations import BODY_FIELDS, FIRST_ERROR_STATUS, POINT_FIELDS
 from riverstage.scratch import materialize
 from riverstage.session import session_settings
 
 # Without this, one repeated key makes a whole document unreadable; with it, the last one counts.
 LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# The JSON types with the characters that their text can start with, and the Spark types' own.
+JSON_TYPES = {
+    "missing": "",
+    "null": "n",
+    "boolean": "tf",
+    "number": "-0123456789",
+    "string": '"',
+    "array": "[",
+    "object": "{",
+}
+EXPECTED_TYPES = {"double": "number", "string": "string", "array": "array", "struct": "object"}
+FIELD_TYPE_COLUMNS = (
+    *("path", "expected_type", "found_type"),
+    *("occurrences", "responses", "first_request_id"),
+)
+
 
 def document_profile(pages: DataFrame) -> DataFrame:
     """The top-level keys of each readable page, with the length and first item of its lists."""
@@ -18,9 +37,69 @@ def document_profile(pages: DataFrame) -> DataFrame:
         return materialize(_profile(pages))
 
 
+def response_field_types(responses: DataFrame) -> DataFrame:
+    """How often each field that is read from the response bodies comes in each JSON type.
+
+    Decoding takes a value of the wrong type for a missing one without a word, so this is where a
+    change of the service's format shows. A field is counted wherever the object or list around it
+    is there. ``first_request_id`` names a response to look at.
+    """
+    layout = DataType.fromDDL(f"STRUCT<{BODY_FIELDS.format(point_fields=POINT_FIELDS)}>")
+    fields: list[list[str]] = []
+    findings = F.explode(_findings_inside(F.col("document"), layout, "$", fields)).alias("finding")
+    field = F.lit(fields)[F.floor(F.col("finding") / len(JSON_TYPES))]
+    found_type = F.lit(list(JSON_TYPES))[F.col("finding") % len(JSON_TYPES)]
+    with session_settings(responses.sparkSession, LAST_KEY_WINS):
+        return materialize(
+            responses.where(F.col("http_status") < FIRST_ERROR_STATUS)
+            .select("request_id", computed_once(_document()).alias("document"))
+            .select("request_id", findings)
+            .groupBy("request_id", "finding")
+            .count()
+            .groupBy(field[0], field[1], found_type)
+            .agg(F.sum("count"), F.count("*"), F.min("request_id"))
+            .toDF(*FIELD_TYPE_COLUMNS)
+        )
+
+
+def _document() -> Column:
+    return F.when(parse_object("body", "").isNotNull(), F.try_parse_json("body"))
+
+
+def _findings(value: Column, kind: DataType, path: str, fields: list[list[str]]) -> Column:
+    """One small number for the field and type of a value, and one for each value inside it.
+
+    ``fields`` gets the path and the expected type of every field, in the order of their numbers.
+    """
+    first_finding, start = len(fields) * len(JSON_TYPES), F.left(F.to_json(value), F.lit(1))
+    fields.append([path, EXPECTED_TYPES[kind.typeName()]])
+    starts = enumerate(JSON_TYPES.values(), first_finding)
+    found = first_match((F.contains(F.lit(possible), start), number) for number, possible in starts)
+    own = F.array(found.otherwise(first_finding))
+    if isinstance(kind, ArrayType | StructType):
+        return F.concat(own, F.coalesce(_findings_inside(value, kind, path, fields), F.array()))
+    return own
+
+
+def _findings_inside(
+    value: Column, kind: ArrayType | StructType, path: str, fields: list[list[str]]
+) -> Column:
+    """The findings of a list's items or an object's fields; null if the value is something else."""
+
+    def of_item(item: Column) -> Column:
+        return _findings(item, kind.elementType, f"{path}[*]", fields)
+
+    def of_fields(members: Column) -> Column:
+        found = [_findings(members[f.name], f.dataType, f"{path}.{f.name}", fields) for f in kind]
+        return F.when(members.isNotNull(), F.concat(*found))
+
+    if isinstance(kind, ArrayType):
+        return F.flatten(F.transform(value.try_cast("array<variant>"), of_item))
+    return F.flatten(F.transform(F.array(value.try_cast("map<string, variant>")), of_fields))
+
+
 def _profile(pages: DataFrame) -> DataFrame:
-    document = F.when(parse_object("body", "").isNotNull(), F.try_parse_json("body"))
-    members = F.explode(document.cast("map<string, variant>")).alias("json_key", "value")
+    members = F.explode(_document().cast("map<string, variant>")).alias("json_key", "value")
     length = F.array_size("items")
     return (
         pages.select("page_no", members)
