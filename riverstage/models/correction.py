@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.domain import FIRST_TEST_DAY, LEVEL
+from riverstage.domain import FIRST_TEST_DAY, FORECAST, MEASURED
 from riverstage.functions.times import day_start
 from riverstage.operators.joins import join_lookup
-from riverstage.reports.forecasts import forecast_pairs
-from riverstage.reports.rollups import undoubted
+from riverstage.reports.rollups import select_series, undoubted
 from riverstage.scratch import materialize
 
 
@@ -21,8 +20,7 @@ def forecast_correction(
     The pairs before ``test_from`` train. The errors, with and without the correction, are those
     of the remaining pairs.
     """
-    levels = undoubted(facts).where(F.col("grootheid") == LEVEL)
-    pairs = materialize(forecast_pairs(levels).drop("grootheid"))
+    pairs = materialize(_forecast_pairs(facts))
     forecast, reading = F.col("forecast").cast("double"), F.col("reading").cast("double")
     held_out = F.col("measured_at") >= day_start(F.lit(test_from))
     fits = materialize(
@@ -54,3 +52,13 @@ def forecast_correction(
             "code", "train_pairs", "test_pairs", "slope", "intercept", "mae_raw", "mae_corrected"
         )
     )
+
+
+def _forecast_pairs(facts: DataFrame) -> DataFrame:
+    key = ["station_id", "measured_at"]
+
+    def side(process: str, name: str) -> DataFrame:
+        levels = undoubted(select_series(facts, process=process))
+        return levels.select(*key, F.col("value_cm").alias(name))
+
+    return side(MEASURED, "reading").join(side(FORECAST, "forecast"), key)

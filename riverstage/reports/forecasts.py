@@ -5,27 +5,24 @@ from pyspark.sql import functions as F
 
 from riverstage.domain import FORECAST, LEVEL, MEASURED
 from riverstage.functions.times import season, utc_date, utc_hour
-from riverstage.reports.rollups import with_values
+from riverstage.operators.pairs import paired_differences
 
 
-def forecast_pairs(facts: DataFrame) -> DataFrame:
-    """``forecast`` and ``reading`` side by side, where both have a value for one instant.
+def forecast_errors(facts: DataFrame) -> DataFrame:
+    """The ``paired_differences`` of the forecasts from the readings of the same instant.
 
-    The instant is part of the join key, which spreads a hot station over all tasks.
+    The facts are scanned once. The instant is part of the key, which spreads a hot station over
+    all tasks, and copies of a key are counted instead of being paired up.
     """
-    key = ["station_id", "grootheid", "measured_at"]
-
-    def side(process: str, name: str) -> DataFrame:
-        values = with_values(facts).where(F.col("proces_type") == process)
-        return values.select(*key, F.col("value_cm").alias(name))
-
-    return side(MEASURED, "reading").join(side(FORECAST, "forecast"), key)
+    process, key = F.col("proces_type"), ["station_id", "grootheid", "measured_at"]
+    both_kinds = facts.where(process.isin(FORECAST, MEASURED))
+    return paired_differences(both_kinds, key, "value_cm", is_left=process == FORECAST)
 
 
 def forecast_accuracy(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean square error per station and quantity."""
     return (
-        forecast_pairs(facts)
+        forecast_errors(facts)
         .groupBy("station_id", "grootheid")
         .agg(*_error_measures())
         .join(stations, "station_id")
@@ -40,7 +37,7 @@ def forecast_error_profile(facts: DataFrame) -> DataFrame:
         "season": season(utc_date("measured_at")),
     }
     return (
-        forecast_pairs(facts.where(F.col("grootheid") == LEVEL))
+        forecast_errors(facts.where(F.col("grootheid") == LEVEL))
         .withColumns(buckets)
         .groupingSets([["hour"], ["season"]], "hour", "season")
         .agg(*_error_measures())
@@ -51,10 +48,13 @@ def forecast_error_profile(facts: DataFrame) -> DataFrame:
 
 
 def _error_measures() -> list[Column]:
-    error = F.col("forecast") - F.col("reading")
+    def mean(shares: str) -> Column:
+        return F.sum(shares).cast("double") / F.sum("pairs")
+
     return [
-        F.count("*").alias("pairs"),
-        (F.sum(error).cast("double") / F.count("*")).alias("bias"),
-        (F.sum(F.abs(error)).cast("double") / F.count("*")).alias("mae"),
-        F.sqrt(F.avg(F.pow(error, 2))).alias("rmse"),
+        F.sum("pairs").alias("pairs"),
+        mean("total").alias("bias"),
+        mean("absolute").alias("mae"),
+        # Where all errors are equal, rounding must not push this below the mean absolute error.
+        F.greatest(F.sqrt(mean("squared")), mean("absolute")).alias("rmse"),
     ]

@@ -7,9 +7,11 @@ from riverstage.domain import SECONDS_PER_HOUR
 from riverstage.functions.geo import cartesian_km, great_circle_km
 from riverstage.functions.numbers import exact_ratio
 from riverstage.functions.times import month_label, time_block, utc_month
+from riverstage.operators.correlation import lagged_correlations
 from riverstage.operators.dedup import first_per_key
 from riverstage.operators.graph import connected_components, nearest_source, shortest_paths
 from riverstage.operators.joins import join_lookup, salted_join
+from riverstage.operators.pairs import paired_differences
 from riverstage.reports.rollups import (
     comparable_mean,
     reported,
@@ -21,6 +23,8 @@ from riverstage.reports.rollups import (
 from riverstage.reports.thresholds import high_days
 from riverstage.scratch import materialize
 
+LINK = ("upstream_code", "downstream_code")
+
 # The last part of the codes of a weir's two gauges.
 ABOVE_WEIR = "boven"
 BELOW_WEIR = "beneden"
@@ -113,21 +117,16 @@ def weir_level_difference(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
     at_weirs = gauges.where(F.col("side").isin(ABOVE_WEIR, BELOW_WEIR))
     readings = with_values(select_series(facts)).select("station_id", "measured_at", "value_cm")
-    levels = materialize(join_lookup(readings, at_weirs, ["station_id"], spread_by=["measured_at"]))
-
-    def side(ending: str, name: str) -> DataFrame:
-        return levels.where(F.col("side") == ending).withColumnRenamed("value_cm", name)
-
-    difference = F.col("above") - F.col("below")
+    levels = join_lookup(readings, at_weirs, ["station_id"], spread_by=["measured_at"])
+    is_above = F.col("side") == ABOVE_WEIR
     return (
-        side(ABOVE_WEIR, "above")
-        .join(side(BELOW_WEIR, "below"), ["weir", "measured_at"])
+        paired_differences(levels, ["weir", "measured_at"], "value_cm", is_left=is_above)
         .groupBy("weir", utc_month("measured_at").alias("month"))
         .agg(
-            F.count("*").alias("pairs"),
-            reported(exact_ratio(F.sum(difference), F.count("*"))).alias("avg_difference_cm"),
-            F.min(difference).alias("min_difference_cm"),
-            F.max(difference).alias("max_difference_cm"),
+            F.sum("pairs").alias("pairs"),
+            reported(exact_ratio(F.sum("total"), F.sum("pairs"))).alias("avg_difference_cm"),
+            F.min("lowest").alias("min_difference_cm"),
+            F.max("highest").alias("max_difference_cm"),
         )
         .withColumn("month", month_label("month"))
     )
@@ -141,62 +140,35 @@ def propagation_lag(
     min_matches: int = 24,
 ) -> DataFrame:
     """For each link, the lag at which the two stations' hourly levels correlate best."""
-    link = ["upstream_code", "downstream_code"]
-
-    def varies(level: str) -> Column:
-        return F.min(level) < F.max(level)
-
-    spread = F.sqrt(F.var_pop("upstream") * F.var_pop("downstream"))
-    candidates = (
-        _lagged_levels(facts, stations, links, max_lag_hours)
-        .groupBy(*link, "lag_hours")
-        .agg(
-            F.try_divide(F.covar_pop("upstream", "downstream"), spread).alias("correlation"),
-            F.count("*").alias("matched_hours"),
-            (varies("upstream") & varies("downstream")).alias("informative"),
-        )
-        .where(F.col("informative") & (F.col("matched_hours") >= min_matches))
-        # Rounding keeps floating-point noise from deciding between equally good lags.
-        .withColumn("misfit", -F.round("correlation", 9))
-    )
-    return first_per_key(candidates, link, ["misfit", "lag_hours"]).drop("informative", "misfit")
+    lags = lag_profile(facts, stations, links, max_lag_hours, min_matches)
+    # Rounding keeps floating-point noise from deciding between equally good lags.
+    ranked = lags.withColumn("misfit", -F.round("correlation", 9))
+    return first_per_key(ranked, LINK, ["misfit", "lag_hours"]).drop("misfit")
 
 
-def _lagged_levels(
-    facts: DataFrame, stations: DataFrame, links: DataFrame, max_lag_hours: int
+def lag_profile(
+    facts: DataFrame,
+    stations: DataFrame,
+    links: DataFrame,
+    max_lag_hours: int = 7 * 24,
+    min_matches: int = 24,
 ) -> DataFrame:
-    """Per link, each ``upstream`` hourly level with every ``downstream`` one up to the lag later.
+    """For each link and lag, how well the downstream hourly level follows the upstream one.
 
-    Hours are joined by block. A block is as long as the longest lag, so an upstream hour goes
-    through the shuffle twice, for its own block and the next, instead of once per lag.
+    A lag is given if it has ``min_matches`` hours with both levels, of which neither is constant.
+    A flat profile, or a peak beyond the first day, casts doubt on a link's best lag.
     """
-    hour = time_block("measured_at", SECONDS_PER_HOUR).alias("hour")
-    hourly = materialize(
+    hour = time_block("measured_at", SECONDS_PER_HOUR).alias("time")
+    hourly = (
         summarise(undoubted(select_series(facts)), "station_id", hour)
         .join(stations, "station_id")
-        .select("code", "hour", comparable_mean().alias("level"))
+        .select(F.col("code").alias("node"), "time", comparable_mean().alias("value"))
     )
-    block = F.floor(F.col("hour") / max(max_lag_hours, 1))
     onward = _edges(links).distinct().where(F.col("origin") != F.col("target"))
-    upstream = join_lookup(
-        hourly.withColumnRenamed("code", "origin"), onward, ["origin"], spread_by=["hour"]
-    ).select(
-        F.col("origin").alias("upstream_code"),
-        F.col("target").alias("downstream_code"),
-        F.explode(F.array(block, block + 1)).alias("block"),
-        F.col("hour").alias("upstream_hour"),
-        F.col("level").alias("upstream"),
-    )
-    downstream = hourly.select(
-        F.col("code").alias("downstream_code"),
-        block.alias("block"),
-        "hour",
-        F.col("level").alias("downstream"),
-    )
     return (
-        upstream.join(downstream, ["downstream_code", "block"])
-        .withColumn("lag_hours", (F.col("hour") - F.col("upstream_hour")).cast("int"))
-        .where(F.col("lag_hours").between(0, max_lag_hours))
+        lagged_correlations(hourly, onward, max_lag_hours)
+        .toDF(*LINK, "lag_hours", "correlation", "matched_hours")
+        .where(F.col("correlation").isNotNull() & (F.col("matched_hours") >= min_matches))
     )
 
 
