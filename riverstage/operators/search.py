@@ -7,11 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.functions.columns import or_empty
+from riverstage.functions.columns import first_match, or_empty
+from riverstage.operators.dedup import first_per_key
 from riverstage.operators.joins import join_lookup
+from riverstage.scratch import scratch_table
 
 MAX_INLINE_TERMS = 256
-ANCHOR_LENGTH = 4
+# A term is looked up by its n-grams of the longest of these lengths that it has.
+GRAM_LENGTHS = (8, 4, 3, 2, 1, 0)
 
 
 def match_terms(
@@ -22,9 +25,9 @@ def match_terms(
 ) -> DataFrame:
     """Repeat each row once per distinct ``term`` found in one of its lower-cased fields.
 
-    A short term list becomes a constant that is tested during the scan. A longer one is joined
-    on the terms' first characters, so that the work does not grow with rows times terms. Either
-    way every candidate is tested in full, and the result is the same.
+    A short term list becomes a constant that is tested during the scan. A longer one goes through
+    ``indexed_candidates``, so that the work does not grow with rows times terms. Either way every
+    candidate is tested in full, and the result is the same.
     """
     texts = {f"_lower_{name}": F.lower(or_empty(name)) for name in fields}
     searchable = rows.withColumns(texts)
@@ -33,19 +36,35 @@ def match_terms(
     if len(listed) <= max_inline_terms:
         candidates = searchable.withColumn("term", F.explode(F.lit(listed).cast("array<string>")))
     else:
-        anchored = terms.withColumn("_anchor", F.substring("term", 1, ANCHOR_LENGTH))
-        anchors = F.array_distinct(F.flatten(F.transform(F.array(*texts), _possible_anchors)))
-        fragments = searchable.withColumn("_anchor", F.explode(anchors))
-        candidates = join_lookup(fragments, anchored, ["_anchor"], spread_by=rows.columns)
+        candidates = indexed_candidates(searchable, terms, list(texts))
     found = reduce(or_, [F.contains(text, "term") for text in texts])
     return candidates.where(found).select(*rows.columns, "term")
 
 
-def _possible_anchors(text: Column) -> Column:
-    """Every substring of the text that is no longer than an anchor, as short terms are."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+def indexed_candidates(rows: DataFrame, terms: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Pair each of some distinct terms with the rows whose ``texts`` hold its rarest n-gram.
+
+    A row that holds a term holds all its n-grams, so none is missed. Rarity is counted in these
+    very rows. What many terms and rows share, such as a prefix, therefore never pairs them, and a
+    term with an n-gram that no row has gets no candidates at all.
+    """
+    length = first_match((F.length("term") >= size, size) for size in GRAM_LENGTHS)
+    grams = F.explode(F.array_distinct(_ngrams("term", length))).alias("_gram")
+    term_grams = scratch_table(terms.select("term", grams))
+    lengths = term_grams.agg(F.collect_set(F.length("_gram"))).first()[0]
+    held = F.concat(*[_ngrams(text, F.lit(size)) for text in texts for size in lengths])
+    postings = rows.withColumn("_gram", F.explode(F.array_distinct(held)))
+
+    asked = scratch_table(term_grams.select("_gram").distinct())
+    relevant = join_lookup(postings.select("_gram", *texts), asked, ["_gram"], texts, "left_semi")
+    frequencies = scratch_table(relevant.groupBy("_gram").agg(F.count("*").alias("_rows")))
+    counted = join_lookup(term_grams, frequencies, ["_gram"], ["term"], "left").fillna({"_rows": 0})
+    rarest = first_per_key(counted, ["term"], ["_rows", "_gram"]).where(F.col("_rows") > 0)
+    anchors = scratch_table(rarest.select("term", "_gram"))
+    return join_lookup(postings, anchors, ["_gram"], texts).drop("_gram")
 
-    def substrings(length: Column) -> Column:
-        return F.transform(starts, lambda start: F.substring(text, start, length))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(ANCHOR_LENGTH)), substrings))
+def _ngrams(text: str, length: Column) -> Column:
+    """Every substring of that length; of a shorter text, the text itself."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.substring(text, start, length))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riverstage.domain import DISCHARGE, FLOW_SPEED, LEVEL, QUANTITIES
 from riverstage.functions.columns import each_of, or_empty
+from riverstage.operators.joins import join_lookup
 from riverstage.operators.merge import absent_from
 from riverstage.operators.ranking import with_row_number
 from riverstage.operators.search import match_terms
@@ -90,6 +91,21 @@ def search_locations(locations: DataFrame, terms: DataFrame) -> DataFrame:
     return match_terms(locations, terms, ["code", "name"]).select("term", *locations.columns)
 
 
+def station_namesakes(catalogue: DataFrame, stations: DataFrame) -> DataFrame:
+    """The series that are not stored, but whose name or code holds a stored station's name.
+
+    They are probably further gauges at the same place, or the station under a new code. Case and
+    the spaces around a station's name do not count. There is a term per station, so the search
+    always goes through the index.
+    """
+    term = F.lower(F.trim("name"))
+    names = stations.where(term != "").select("code", term).toDF("station_code", "term")
+    others = absent_from(catalogue_by_quantity(catalogue), stations, ["code"])
+    details = ["code", "name", "grootheid", "active"]
+    matches = match_terms(others.select(*details), names, ["name", "code"], max_inline_terms=0)
+    return join_lookup(matches, names, ["term"], details).select("station_code", *details)
+
+
 def stations_per_river(registry: DataFrame) -> DataFrame:
     """The registry's entries per river; those without one count under ``Unknown``."""
     river = F.coalesce("river", F.lit("Unknown")).alias("river")
