@@ -1,26 +1,32 @@
 """From raw readings to facts: check, normalise, and find what the warehouse lacks."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.domain import FACT_KEY, LEVEL
+from riverstage.domain import FACT_KEY, LEVEL, SECONDS_PER_DAY, SECONDS_PER_HOUR
 from riverstage.functions.columns import computed_once, first_match
 from riverstage.functions.numbers import quality_number, stored_value
-from riverstage.functions.times import date_key, is_among, on_days, parse_instant, utc_date
+from riverstage.functions.times import (
+    date_key,
+    is_among,
+    on_days,
+    parse_instant,
+    time_block,
+    utc_date,
+)
 from riverstage.ingest.calendar import join_calendar
+from riverstage.operators.bloom import bloom_capacity, possible_matches
 from riverstage.operators.dedup import first_per_key
-from riverstage.operators.joins import broadcast_limit, join_lookup
+from riverstage.operators.joins import join_lookup
 from riverstage.operators.merge import absent_from
-from riverstage.scratch import materialize
 
 # Why a raw reading cannot be loaded, in the order of checking.
 REJECTION_REASONS = ("unknown_station", "bad_timestamp", "missing_key", "outside_calendar")
 
-# A station id and a date as one row in Spark's memory.
-STATION_DAY_BYTES = 24
+# How finely a load's instants can enter its Bloom filter, in seconds.
+KEY_GRAINS = (1, SECONDS_PER_HOUR, SECONDS_PER_DAY)
 
 
 def with_instant(raw: DataFrame) -> DataFrame:
@@ -81,23 +87,31 @@ def stored_keys_near(readings: DataFrame, facts: DataFrame) -> DataFrame:
     """The stored keys that ``readings`` could collide with.
 
     A load is usually tiny beside the warehouse, and shuffling every stored key would dominate
-    it. So the scan is limited to the days that the load touches, which the calendar bounds. The
-    most thinly touched days, as far as their station-days fit a broadcast, are limited to those.
+    it. So the scan is limited to the days that the load touches, which the calendar bounds, and a
+    Bloom filter of the load's keys drops the stored ones that cannot collide before any shuffle.
+
+    The days share the room of one broadcast. A day with more keys than its share enters them by
+    the hour or by the day instead, and if even that is too many, all its stored keys pass.
     """
-    day = utc_date("measured_at").alias("_day")
-    touched = materialize(readings.select("station_id", day).distinct())
-    stations_by_day = dict(touched.groupBy("_day").count().collect())
-    keys = facts.select(*FACT_KEY).where(on_days("measured_at", stations_by_day))
-
-    days = sorted(stations_by_day, key=lambda one: (stations_by_day[one], one))
-    room = broadcast_limit(readings.sparkSession) / STATION_DAY_BYTES
-    thin = sum(so_far <= room for so_far in accumulate(map(stations_by_day.get, days)))
-    if not thin:
+    day, series = utc_date("measured_at"), [name for name in FACT_KEY if name != "measured_at"]
+    hashes = [F.xxhash64(*series, time_block("measured_at", grain)) for grain in KEY_GRAINS]
+    coarser = [F.approx_count_distinct(hashed, rsd=0.2) for hashed in hashes[1:]]
+    sizes = readings.groupBy(day).agg(F.count("*"), *coarser).collect()
+    keys = facts.select(*FACT_KEY).where(on_days("measured_at", [size[0] for size in sizes]))
+
+    capacity, used = bloom_capacity(readings.sparkSession), 0
+    days_by_grain = [[] for _ in KEY_GRAINS]
+    for served, (one_day, *counts) in enumerate(sorted(sizes, key=lambda size: size[1])):
+        share = (capacity - used) / (len(sizes) - served)
+        for days, count in zip(days_by_grain, counts, strict=True):
+            if count <= share:
+                days.append(one_day)
+                used += count
+                break
+    if not used:
         return keys
-    is_dense = is_among(F.col("_day"), days[thin:])
-    wanted = F.broadcast(touched.where(~is_dense).withColumn("_wanted", F.lit(True)))
-    marked = keys.select("*", day).join(wanted, ["station_id", "_day"], "left")
-    return marked.where(is_dense | F.col("_wanted")).select(*FACT_KEY)
+    key_hash = first_match(zip([is_among(day, own) for own in days_by_grain], hashes, strict=True))
+    return possible_matches(keys, readings, key_hash, used)
 
 
 def new_facts(readings: DataFrame, facts: DataFrame, order: Sequence[str]) -> DataFrame:

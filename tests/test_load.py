@@ -112,7 +112,7 @@ def test_the_seeded_calendar_decides_which_days_load(warehouse):
     assert rows(report.facts, "date_id") == [(20300101,)]
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "compared"), [("1000", 1), ("30", 2), ("-1", 3)])
+@pytest.mark.parametrize(("broadcast_bytes", "compared"), [("1000", 1), ("80", 1), ("-1", 4)])
 def test_a_load_is_compared_with_as_few_stored_keys_as_fit(spark, broadcast_bytes, compared):
     new = facts(fact("2023-01-01", 1), fact("2024-01-03", 1), fact("2024-01-03", 1, station_id=3))
     stored = facts(
@@ -120,6 +120,7 @@ def test_a_load_is_compared_with_as_few_stored_keys_as_fit(spark, broadcast_byte
         fact("2023-01-01", 1, station_id=2),
         fact("2024-01-02", 1),
         fact("2024-01-03", 1, station_id=2),
+        fact("2024-01-03", 1, station_id=3),
         fact("2024-01-04", 1),
     )
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
