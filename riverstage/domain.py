@@ -32,6 +32,9 @@ PROBE = "probe"
 # The service marks "no data" with values from this one up.
 NO_DATA_FROM = 999999
 
+# The service gives at most so many points in one answer.
+MAX_POINTS = 160_000
+
 # A station's threshold columns from low to high, and the ones that reports single out.
 THRESHOLDS = (
     "verlaagd",

@@ -11,6 +11,12 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def floor_div(number: ColumnOrName, divisor: Column | int) -> Column:
+    """A whole number over a positive one, rounded down without a floating-point step."""
+    number, divisor = as_column(number), F.lit(divisor)
+    return F.call_function("div", number - F.pmod(number, divisor), divisor)
+
+
 def exact_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
     """``total / count`` as a decimal with 13 places; null where the count is 0.
 

@@ -11,19 +11,26 @@ from riverstage.domain import (
     BACKFILL_PERIOD,
     DISCHARGE,
     LEVEL,
+    MAX_POINTS,
     POLL,
     PROBE,
     PROBED_QUANTITIES,
     SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    SLOT_SECONDS,
     SURFACE_WATER,
     Period,
 )
 from riverstage.functions.columns import each_of
-from riverstage.functions.times import day_start, instant_literal, shifted, utc_text
+from riverstage.functions.numbers import floor_div
+from riverstage.functions.times import day_start, instant_literal, shifted, time_block, utc_text
 
 # The columns that identify a request.
 REQUEST_KEY = ("run_kind", "station_code", "grootheid", "period_start", "period_end")
 
+# A reading and a forecast in every slot.
+USUAL_HOURLY_POINTS = 2 * SECONDS_PER_HOUR // SLOT_SECONDS
+
 
 def plan_backfill(
     stations: DataFrame,
@@ -32,11 +39,52 @@ def plan_backfill(
 ) -> DataFrame:
     """One request per station ``code``, quantity and calendar year of the period.
 
-    The service caps the rows of one answer, and a year of one series stays under that cap.
+    The service caps the rows of one answer, and a year of a usual series stays under that cap.
+    For gauges that report more often, pass the plan through ``split_requests``.
     """
     return _requests(stations, quantities, BACKFILL, yearly_chunks(period))
 
 
+def peak_hourly_points(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per ``station_code`` and quantity, the most stored points of any kind in one clock hour."""
+    return (
+        facts.groupBy("station_id", "grootheid", time_block("measured_at", SECONDS_PER_HOUR))
+        .count()
+        .groupBy("station_id", "grootheid")
+        .agg(F.max("count").alias("points"))
+        .join(stations, "station_id")
+        .groupBy(F.col("code").alias("station_code"), "grootheid")
+        .agg(F.max("points").alias("hourly_points"))
+    )
+
+
+def split_requests(
+    requests: DataFrame, peaks: DataFrame, max_points: int = MAX_POINTS
+) -> DataFrame:
+    """Cut requests into whole hours such that, at their series' peak rate, none exceeds the cap.
+
+    ``peaks`` is as ``peak_hourly_points`` gives it; no series counts as slower than a usual one.
+    Parts are cut from a request's start and the last takes the rest, so a request that fits stays
+    as it is. A part is never shorter than an hour, even if its ``expected_points`` are too many.
+    """
+    points, start, end = F.col("hourly_points"), F.col("start"), F.unix_seconds("period_end")
+    seconds = F.greatest(floor_div(F.lit(max_points), points), F.lit(1)) * SECONDS_PER_HOUR
+    starts = F.sequence(F.unix_seconds("period_start"), end, seconds)
+    last_second = F.least(start + seconds - 1, end)
+    part = {
+        "period_start": F.timestamp_seconds(start),
+        "period_end": F.timestamp_seconds(last_second),
+        "expected_points": (floor_div(last_second - start, SECONDS_PER_HOUR) + 1) * points,
+    }
+    return (
+        requests.join(peaks, ["station_code", "grootheid"], "left")
+        .withColumn("hourly_points", F.greatest(points, F.lit(USUAL_HOURLY_POINTS)))
+        .withColumn("start", F.explode(starts))
+        .withColumns(part)
+        .select(*REQUEST_KEY, points, "expected_points", request_body().alias("request_body"))
+    )
+
+
 def plan_recent(
     stations: DataFrame,
     as_of: datetime,

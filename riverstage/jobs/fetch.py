@@ -1,48 +1,58 @@
-"""Send planned requests from the executors and land the answers."""
+"""Size requests to the service's limit, send them from the executors and land the answers."""
 
 import logging
-import time
 import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverstage.domain import BACKFILL_PERIOD, DISCHARGE, LEVEL, MAX_POINTS, Period
 from riverstage.ingest.observations import decode_responses, latest_attempts
-from riverstage.ingest.requests import REQUEST_KEY
+from riverstage.ingest.requests import (
+    REQUEST_KEY,
+    peak_hourly_points,
+    plan_backfill,
+    split_requests,
+)
+from riverstage.ingest.stations import listed_codes
+from riverstage.jobs.findings import report_findings
 from riverstage.operators.merge import absent_from
 from riverstage.operators.ranking import with_row_number
 from riverstage.scratch import scratch_table
 from riverstage.sources import schemas
+from riverstage.sources.commits import publish_table
 from riverstage.sources.files import Files
+from riverstage.sources.service import ANSWERS, Connection, Pacing, Transport
+from riverstage.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Takes a request's columns and a timeout in seconds; returns the HTTP status and the body.
-# It runs on the executors, and may raise.
-Transport = Callable[[dict, float], tuple[int | None, str | None]]
 
-# Bodies run to megabytes, so a task hands them on a few at a time.
-ANSWERS_PER_BATCH = 16
-
-
-@dataclass(frozen=True)
-class Pacing:
-    """How hard to press the service.
+def size_requests(
+    registry: DataFrame,
+    warehouse: Warehouse,
+    output: str,
+    period: Period = BACKFILL_PERIOD,
+    max_points: int = MAX_POINTS,
+    quantities: Sequence[str] = (LEVEL, DISCHARGE),
+) -> DataFrame:
+    """Plan a backfill whose answers stay within ``max_points``; publish it as ``requests``.
 
-    Each of the ``connections`` pauses between its requests. Answers are landed whenever each has
-    sent about ``requests_per_wave``, which bounds how much a stopped run has to ask again.
+    The plan is returned too, ready for ``fetch_responses``. The report ``oversized_requests`` lists
+    the series of which a single hour is already too much.
     """
-
-    connections: int = 1
-    pause_seconds: float = 0.8
-    timeout_seconds: float = 30.0
-    requests_per_wave: int = 1000
+    planned = warehouse.facts().where(F.col("grootheid").isin(*quantities))
+    yearly = plan_backfill(listed_codes(registry), quantities, period)
+    sized = split_requests(yearly, peak_hourly_points(planned, warehouse.stations()), max_points)
+    plan = publish_table(sized, f"{output}/requests")
+    series = ["station_code", "grootheid", "hourly_points"]
+    oversized = plan.where(F.col("hourly_points") > max_points).select(*series).distinct()
+    what = f"series have more than {max_points} points in a single hour"
+    report_findings(oversized, what, f"{output}/reports/oversized_requests", series)
+    return plan
 
 
 def http_transport(url: str) -> Transport:
@@ -97,41 +107,10 @@ def fetch_responses(
             pending.where(F.col("place").between(sent + 1, through))
             .drop("place")
             .repartition(pacing.connections, "request_id")
-            .mapInArrow(_sender(transport, pacing), f"request_body STRING, {schemas.RESPONSES}")
+            .mapInArrow(Connection(transport, pacing).send, ANSWERS)
         )
         # Appending to one folder would also publish the task files that a killed run left in it.
         answers.write.parquet(f"{landing}/wave={uuid.uuid4()}")
         logger.info("landed %d of %d answers", through, total)
     answered = latest_attempts(read_landed(spark, landing), REQUEST_KEY)
     return answered.join(requests, list(REQUEST_KEY), "left_semi")
-
-
-def _sender(transport: Transport, pacing: Pacing) -> Callable:
-    """The task function. It is self-contained, so executors need not have this package."""
-    pause, timeout = pacing.pause_seconds, pacing.timeout_seconds
-    answer_fields = pa.schema(
-        {"fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "body": pa.string()}
-    )
-
-    def ask(request: dict) -> dict:
-        try:
-            status, body = transport(request, timeout)
-        except Exception as error:
-            logging.warning("no answer to request %s: %r", request["request_id"], error)
-            status, body = None, None
-        answer = {"fetched_at": datetime.now(UTC), "http_status": status, "body": body}
-        time.sleep(pause)
-        return answer
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ANSWERS_PER_BATCH):
-                requests = batch.slice(start, ANSWERS_PER_BATCH)
-                answered = [ask(request) for request in requests.to_pylist()]
-                answers = pa.RecordBatch.from_pylist(answered, answer_fields)
-                asked = requests.select(["request_body", "request_id", *REQUEST_KEY])
-                yield pa.record_batch(
-                    asked.columns + answers.columns, asked.column_names + answers.column_names
-                )
-
-    return send

@@ -98,3 +98,10 @@ def publish_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
     ):
         rows.write.partitionBy(*partition_by).parquet(commit.folder)
     return spark.read.schema(rows.schema).parquet(commit.folder).select(*rows.columns)
+
+
+def read_published(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that ``publish_table`` last wrote to ``location``."""
+    if (commit := CommitLog(spark, location).newest()) is None:
+        raise FileNotFoundError(f"nothing is published at {location}")
+    return spark.read.parquet(commit.folder)

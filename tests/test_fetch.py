@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from riverstage.domain import Period
 from riverstage.ingest.requests import plan_backfill, plan_recent
-from riverstage.jobs.fetch import Pacing, fetch_responses, http_transport, read_landed
+from riverstage.jobs.fetch import fetch_responses, http_transport, read_landed
 from riverstage.reports.responses import fetch_outcomes
 from riverstage.sources.schemas import RESPONSES
+from riverstage.sources.service import Pacing
 from riverstage.streaming.running import read_stream, start
 from tests.building import registry, rows
 
