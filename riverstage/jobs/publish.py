@@ -19,8 +19,10 @@ from riverstage.reports.dashboard import (
     payload_sizes,
     with_plain_numbers,
 )
+from riverstage.reports.derived_alarms import derive_alarm_heights
 from riverstage.reports.snapshots import snapshot_head_sample
 from riverstage.reports.warehouse import wide_facts
+from riverstage.reports.waves import CREST_HOURS, TRAVEL_HOURS, flood_waves
 from riverstage.scratch import materialize, new_scratch_folder
 from riverstage.sources.commits import publish_table
 from riverstage.sources.csv_files import write_report
@@ -33,21 +35,27 @@ PAYLOAD_FILE = "dashboard.json"
 
 
 def build_dashboard(warehouse: Warehouse, built: date, output: str) -> DataFrame:
-    """Publish the dashboard's data as ``dashboard.json`` in ``output``, and return its entries.
+    """Publish the dashboard's data as ``dashboard.json`` in ``output``, and return its entries."""
+    entries = dashboard_entries(warehouse.facts(), warehouse.stations())
+    return publish_payload(entries, built, output)
+
+
+def publish_payload(entries: DataFrame, built: date, output: str) -> DataFrame:
+    """Replace ``dashboard.json`` in one step by these entries, and return them numbered.
 
     Executors write the document in ordered parts, which are then joined as a stream of bytes. So
     it has one format at every size, and a section that is too large for a browser only warns.
     """
-    entries = dashboard_entries(warehouse.facts(), warehouse.stations())
+    spark = entries.sparkSession
     entries = materialize(number_entries(entries))
     for size in payload_sizes(entries).collect():
         level = logging.WARNING if size.too_large else logging.INFO
         logger.log(level, "%s: %d rows, %.1f KB", size.section, size.entries, size.size_kb)
 
-    parts = new_scratch_folder(warehouse.spark, "payload")
+    parts = new_scratch_folder(spark, "payload")
     lines = _payload_lines(entries, built).orderBy("section_no", "entry_no")
     lines.select("text").write.text(parts, compression="none")
-    Files(warehouse.spark).join_parts(parts, f"{output}/{PAYLOAD_FILE}")
+    Files(spark).join_parts(parts, f"{output}/{PAYLOAD_FILE}")
     return with_plain_numbers(entries)
 
 
@@ -68,6 +76,29 @@ def publish_clean_levels(
     return publish_table(clean_levels(warehouse.facts(), max_gap_seconds), f"{output}/clean_levels")
 
 
+def publish_alarm_heights(
+    alarms: DataFrame, links: DataFrame, warehouse: Warehouse, output: str
+) -> DataFrame:
+    """Write all official and illustrative heights as ``alarm_heights`` in ``output``; return them.
+
+    Neither the official list nor the warehouse is changed.
+    """
+    heights = derive_alarm_heights(warehouse.facts(), warehouse.stations(), alarms, links)
+    return publish_table(heights, f"{output}/alarm_heights")
+
+
+def publish_flood_waves(
+    warehouse: Warehouse,
+    links: DataFrame,
+    output: str,
+    crest_hours: int = CREST_HOURS,
+    travel_hours: int = TRAVEL_HOURS,
+) -> DataFrame:
+    """Write every crest with its wave as ``flood_waves`` in ``output``, and return them."""
+    crests = flood_waves(warehouse.facts(), warehouse.stations(), links, crest_hours, travel_hours)
+    return publish_table(crests, f"{output}/flood_waves")
+
+
 def publish_snapshot_sample(polled: DataFrame, output: str, size: int = 100) -> DataFrame:
     """Write the first rows of each snapshot as the CSV report ``sample``, and return them."""
     sample = materialize(snapshot_head_sample(polled, size))

@@ -1,10 +1,16 @@
-"""Neighbouring rows and unbroken runs in time series."""
+"""Neighbouring rows, unbroken runs and peaks in time series."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverstage.functions.numbers import floor_div
+from riverstage.operators.dedup import last_per_key
+from riverstage.operators.joins import join_lookup
+from riverstage.operators.merge import absent_from
+from riverstage.scratch import scratch_table
+
 
 def consecutive_pairs(
     rows: DataFrame, series: Sequence[str], item: Column, block: Column
@@ -43,3 +49,31 @@ def with_run_number(
         .withColumn("_breaks", F.col("_start") - reached > max_gap)
         .select(*intervals.columns, F.count_if("_breaks").over(in_order).alias("run_no"))
     )
+
+
+def local_maxima(
+    rows: DataFrame, series: Sequence[str], merit: Column, time: Column, reach: int
+) -> DataFrame:
+    """The rows whose ``merit``, which no two share, is their series' highest within ``reach``.
+
+    A sliding window would sort a series in one task, and compare each row with all near it. Here
+    the whole-numbered ``time`` is cut into blocks so short that only a block's best row can win.
+    Every row then challenges just the best of the two blocks beside its own.
+    """
+    block, key = F.col("_block"), [*series, "_block"]
+    placed = rows.select(*series, floor_div(time, reach + 1), merit, time, F.struct("*"))
+    placed = placed.toDF(*key, "_merit", "_time", "_row")
+    best = scratch_table(last_per_key(placed, key, ["_merit"]))
+    defences = best.select(
+        *series,
+        F.struct("_block", "_merit", "_time").alias("_best"),
+        F.explode(F.array(block - 1, block + 1)).alias("_block"),
+    )
+    is_near = F.abs(F.col("_time") - F.col("_best._time")) <= reach
+    beaten = (
+        join_lookup(placed.drop("_row"), defences, key, spread_by=["_merit"])
+        .where(is_near & (F.col("_merit") > F.col("_best._merit")))
+        .select(*series, "_best._block")
+        .distinct()
+    )
+    return absent_from(best, beaten, key).select("_row.*")
