@@ -145,6 +145,19 @@ def utc_text(instant: ColumnOrName) -> Column:
     )
 
 
+def precise_utc_text(instant: ColumnOrName) -> Column:
+    """The instant to the microsecond: ``2024-01-31T23:59:59.000000Z``."""
+
+    def digits(number: Column, modulus: int) -> Column:
+        return F.lpad(F.pmod(number, F.lit(modulus)).cast("string"), len(str(modulus - 1)), "0")
+
+    hour, minute, second = (time_block(instant, size) for size in (SECONDS_PER_HOUR, 60, 1))
+    clock = F.concat_ws(":", digits(hour, 24), digits(minute, 60), digits(second, 60))
+    fraction = digits(F.unix_micros(instant), MICROS_PER_SECOND)
+    day = utc_date(instant).cast("string")
+    return F.concat(day, F.lit("T"), clock, F.lit("."), fraction, F.lit("Z"))
+
+
 def date_key(day: ColumnOrName) -> Column:
     """A date as the integer YYYYMMDD."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

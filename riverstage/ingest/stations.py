@@ -48,11 +48,15 @@ def missing_required_fields(registry: DataFrame) -> DataFrame:
     )
 
 
-def new_stations(registry: DataFrame, stations: DataFrame) -> DataFrame:
-    """The complete registry entries that are not stored yet, with the next ids in list order."""
+def new_stations(registry: DataFrame, stations: DataFrame, retired: DataFrame) -> DataFrame:
+    """The complete registry entries that are not stored yet, with the next ids in list order.
+
+    Those follow the ids of both the stored and the ``retired`` stations.
+    """
     complete = _first_entries(registry.where(F.size(_missing_fields()) == 0))
     numbered = with_row_number(absent_from(complete, stations, ["code"]), "place", ["entry_no"])
-    highest_id = stations.agg(or_zero(F.max("station_id"))).scalar()
+    taken = stations.select("station_id").union(retired.select("station_id"))
+    highest_id = taken.agg(or_zero(F.max("station_id"))).scalar()
     station_id = (highest_id + F.col("place")).alias("station_id")
     return numbered.select(station_id, "code", "name", "river", "region")
 

@@ -43,7 +43,8 @@ def seed_stations(registry: DataFrame, warehouse: Warehouse) -> DataFrame:
     if warn_about(rejected, what, listed_in="the quarantine"):
         warehouse.quarantine("registry_entries", rejected)
     stored = warehouse.stations()
-    inserted = warehouse.station_table.append_if_any(new_stations(registry, stored))
+    added = new_stations(registry, stored, warehouse.retired_ids())
+    inserted = warehouse.station_table.append_if_any(added)
     logger.info("the warehouse holds %d stations", warehouse.stations().count())
     return stored.withColumn("inserted", F.lit(False)).unionByName(
         inserted.withColumn("inserted", F.lit(True))

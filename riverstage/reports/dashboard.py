@@ -63,7 +63,12 @@ SECTIONS = (SUMMARY, *LIST_SECTIONS)
 
 def dashboard_entries(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per entry of every ``section``. Columns that a section does not use are null."""
-    months = materialize(_station_months(facts, stations))
+    return entries_of_months(_station_months(facts, stations))
+
+
+def entries_of_months(months: DataFrame) -> DataFrame:
+    """The ``dashboard_entries`` that follow from labelled summaries of each series and month."""
+    months = materialize(months)
     level_months = months.where(F.col("grootheid") == LEVEL)
     labels = ["code", "name", "river"]
     figures = [F.round(exact_mean(), 1).alias("avg_value"), F.round("max_cm", 1).alias("max_value")]

@@ -44,6 +44,8 @@ WHOLE = 0
 
 # Sees the written rows before they count; if it raises, the table stays as it was.
 Check = Callable[[DataFrame], None]
+# A number, or a function that takes it from the written rows.
+Version = int | Callable[[DataFrame], int]
 
 
 @dataclass(frozen=True)
@@ -145,15 +147,15 @@ class CommittedTable(CommitLog):
     def append(
         self,
         rows: DataFrame,
-        version: int | None = None,
+        version: Version | None = None,
         check: Check | None = None,
         *,
         is_clustered: bool = False,
     ) -> DataFrame:
         """Add ``rows``, and return them as read back. Rows already clustered are not shuffled."""
         rows = rows if is_clustered else self._clustered(rows)
-        contents = self._successor(version, replacing=[])
-        written = self._write(rows, APPENDS, contents, check)
+        contents = self._successor(replacing=[])
+        written = self._write(rows, APPENDS, contents, version, check)
         piled_up = [key for key in contents.touched if len(contents.pieces[key]) > self.max_pieces]
         if piled_up:
             self._merge({key: self._worth_merging(key, contents.pieces[key]) for key in piled_up})
@@ -177,8 +179,8 @@ class CommittedTable(CommitLog):
     ) -> None:
         """Make ``rows`` all that these partitions, or the whole table, hold."""
         if version is None or not self.has_applied(version):
-            contents = self._successor(version, replacing=partitions)
-            self._write(self._clustered(rows), REPLACES, contents, check)
+            contents = self._successor(replacing=partitions)
+            self._write(self._clustered(rows), REPLACES, contents, version, check)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], version: int) -> None:
         """Insert or overwrite one row per key, or remove it where a column ``retracted`` is true.
@@ -203,16 +205,15 @@ class CommittedTable(CommitLog):
         pieces = {int(key): names for key, names in stored.pop("pieces").items()}
         return Contents(pieces=pieces, **stored)
 
-    def _successor(self, version: int | None, replacing: Collection[int] | None) -> Contents:
+    def _successor(self, replacing: Collection[int] | None) -> Contents:
         """What is left of the present contents for the next commit to add its own pieces to."""
         now = self.contents()
-        version = now.version if version is None else version
         if replacing is None:
-            return Contents(now.number, version, {}, None, None)
+            return Contents(now.number, now.version, {}, None, None)
         pieces = {key: names for key, names in now.pieces.items() if key not in replacing}
         has_initial = self.initial and now.replaced is not None
         replaced = sorted({*now.replaced, *replacing}) if has_initial else None
-        return Contents(now.number, version, pieces, sorted(replacing), replaced)
+        return Contents(now.number, now.version, pieces, sorted(replacing), replaced)
 
     def _worth_merging(self, key: int, names: list[str]) -> list[str]:
         """The newest pieces, back to one that is larger than all of them together."""
@@ -223,12 +224,12 @@ class CommittedTable(CommitLog):
         return names[first:]
 
     def _merge(self, newest: dict[int, list[str]], check: Check | None = None) -> DataFrame:
-        contents = self._successor(None, replacing=[])
+        contents = self._successor(replacing=[])
         for key, names in newest.items():
             del contents.pieces[key][-len(names) :]
         rows = self._read_pieces(newest)
         ranged = rows.repartitionByRange(self._key, *(self.order or rows.columns))
-        return self._write(ranged, COMPACTS, contents, check)
+        return self._write(ranged, COMPACTS, contents, None, check)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, so that its number of files follows its size."""
@@ -237,7 +238,12 @@ class CommittedTable(CommitLog):
         return rows.withColumn("_partition", self._key).hint("rebalance", "_partition")
 
     def _write(
-        self, rows: DataFrame, marker: str, contents: Contents, check: Check | None
+        self,
+        rows: DataFrame,
+        marker: str,
+        contents: Contents,
+        version: Version | None,
+        check: Check | None,
     ) -> DataFrame:
         """Commit the rows as further pieces of ``contents``, which is updated."""
         folders = {self.partitioning.name: self._key} if self.partitioning else {}
@@ -253,6 +259,8 @@ class CommittedTable(CommitLog):
             found = self._files.glob(f"{commit.folder}/*=*")
             keys = [int(path.rpartition("=")[2]) for path in found] if folders else [WHOLE]
             contents.number = commit.number
+            if version is not None:
+                contents.version = version(written) if callable(version) else version
             for key in keys:
                 contents.pieces.setdefault(key, []).append(basename(commit.folder))
             if marker != COMPACTS and contents.touched is not None:

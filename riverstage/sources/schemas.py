@@ -21,6 +21,7 @@ STATIONS = f"""
 CALENDAR = """
     date_id INT, full_date DATE, year INT, month INT, week INT, day_of_week INT, season STRING
 """
+RETIRED_IDS = "station_id BIGINT, code STRING"
 
 # Landed feeds.
 RESPONSES = """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riverstage.functions.times import in_months, utc_date
 from riverstage.scratch import materialize
 from riverstage.sources import schemas
-from riverstage.sources.commits import APPENDS, CommitLog
+from riverstage.sources.commits import CommitLog
 from riverstage.sources.files import Files
 from riverstage.sources.partitions import Check, CommittedTable, by_month
 
@@ -48,6 +48,16 @@ class Warehouse:
         location, months = f"{self.location}/fact_measurements", by_month(utc_date("measured_at"))
         return CommittedTable(self.spark, location, schemas.FACTS, months, FACT_ORDER, initial)
 
+    @cached_property
+    def retired_id_table(self) -> CommittedTable:
+        initial = self._starting_rows("retired_ids", schemas.RETIRED_IDS, Warehouse.retired_ids)
+        location = f"{self.location}/retired_ids"
+        return CommittedTable(self.spark, location, schemas.RETIRED_IDS, initial=initial)
+
+    def retired_ids(self) -> DataFrame:
+        """The ids of the stations that were taken out, which no other station may get."""
+        return self.retired_id_table.read()
+
     def stations(self) -> DataFrame:
         return self.station_table.read()
 
@@ -67,16 +77,10 @@ class Warehouse:
         return self.fact_table.read({day.year * 100 + day.month for day in days})
 
     def highest_fact_id(self) -> int:
-        """Ids rise from load to load, so no commit before the newest load with rows is read."""
-        table, highest = self.fact_table, 0
-        for commit in table.newest_first():
-            own = table.read_commits([commit]).agg(F.max("id")).first()[0]
-            highest = max(highest, own or 0)
-            if own is not None and commit.marker == APPENDS:
-                return highest
-        if self.base:
-            return max(highest, self.base.highest_fact_id())
-        return max(highest, table.initial().agg(F.max("id")).first()[0] or 0)
+        """Every append notes it as the fact table's version, so facts are scanned only before."""
+        if (noted := self.fact_table.contents().version) is not None:
+            return noted
+        return self.base.highest_fact_id() if self.base else _highest_id(self.fact_table.initial())
 
     def create_views(self) -> None:
         """Make the three tables available to ``spark.sql`` under their own names."""
@@ -94,10 +98,12 @@ class Warehouse:
         week = F.floor(F.dayofmonth(utc_date("measured_at")) / 8)
         clusters = {"_month": self.fact_table.partitioning.key, "_week": week}
         clustered = facts.withColumns(clusters).hint("rebalance", *clusters)
+        highest = self.highest_fact_id()
         if "id" not in facts.columns:
-            next_id = self.highest_fact_id() + 1
-            clustered = clustered.withColumn("id", next_id + F.monotonically_increasing_id())
-        return self.fact_table.append(clustered, check=check, is_clustered=True)
+            clustered = clustered.withColumn("id", highest + 1 + F.monotonically_increasing_id())
+        return self.fact_table.append(
+            clustered, lambda written: max(highest, _highest_id(written)), check, is_clustered=True
+        )
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Add rejected rows to the quarantine table ``name``, unless they are there already.
@@ -142,3 +148,7 @@ class Warehouse:
             return schemas.empty_table(self.spark, schema)
 
         return rows
+
+
+def _highest_id(facts: DataFrame) -> int:
+    return facts.agg(F.max("id")).first()[0] or 0
