@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverstage import domain
 from riverstage.functions.columns import each_of
+from riverstage.ingest.observations import decode_responses, flatten_observations
 from riverstage.ingest.requests import plan_backfill, plan_recent
 from riverstage.ingest.stations import listed_codes
 from riverstage.jobs import (
@@ -18,11 +19,14 @@ from riverstage.jobs import (
     daily_summary,
     dimensions,
     discover,
+    export,
     fetch,
     load,
     migrate,
     publish,
     rebuild,
+    refresh,
+    retire,
     verify,
 )
 from riverstage.jobs import publish_archive as publishing
@@ -30,11 +34,15 @@ from riverstage.jobs.findings import CheckFailed
 from riverstage.plans.listing import all_queries
 from riverstage.reports import responses as response_reports
 from riverstage.reports.catalogue import ACTIVE_YEARS
+from riverstage.reports.waves import CREST_HOURS, TRAVEL_HOURS
+from riverstage.scratch import scratch_table
 from riverstage.session import build_session
 from riverstage.sources import schemas
 from riverstage.sources.catalogues import read_location_pages, read_series_catalogue
+from riverstage.sources.commits import read_published
 from riverstage.sources.csv_files import read_snapshots
 from riverstage.sources.registries import read_station_registry, read_threshold_registry
+from riverstage.sources.service import ObservationService, Pacing
 from riverstage.sources.warehouse import Warehouse
 from riverstage.streaming import boards, crossings, dedup, forecasts, ingest, spells
 from riverstage.streaming.feed import feed_from_responses
@@ -70,32 +78,40 @@ def period(text: str) -> domain.Period:
 
 OPTIONS = {
     "active-years": {"nargs": "+", "type": int, "default": ACTIVE_YEARS, "help": "recent years"},
+    "alarms": {"help": "Parquet table of the official alarm heights"},
     "archive": {"help": "folder of archive CSV files"},
     "as-of": {"type": moment, "help": "the moment that counts as now; repeat it to resume a poll"},
     "catalogue": {"help": "series catalogue: CSV export or .parquet"},
     "codes": {"nargs": "+", "help": "only these station codes"},
-    "connections": {"type": int, "default": fetch.Pacing.connections, "help": "parallel senders"},
+    "connections": {"type": int, "default": Pacing.connections, "help": "parallel senders"},
+    "crest-hours": {"type": int, "default": CREST_HOURS, "help": "a crest is highest this long"},
     "data": {"help": "data folder to read"},
     "interval": {"help": "keep running, with a batch this often, such as '10 minutes'"},
     "job": {"choices": [*STREAMS, *STREAMS_WITH_STATIONS]},
     "kind": {"choices": [domain.BACKFILL, domain.POLL, domain.PROBE]},
     "legacy": {"help": "Parquet fact table to migrate"},
+    "links": {"help": "Parquet table of neighbouring stations"},
     "locations": {"help": "location catalogue: JSON file, folder of them or .parquet"},
     "max-gap": {"type": int, "default": 60, "help": "longest gap to fill, in minutes"},
+    "max-points": {"type": int, "default": domain.MAX_POINTS, "help": "points in one answer"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "output": {"help": "folder to write into"},
-    "pause": {"type": float, "default": fetch.Pacing.pause_seconds, "help": "seconds per request"},
+    "pause": {"type": float, "default": Pacing.pause_seconds, "help": "seconds per request"},
     "period": {"type": period, "metavar": "FIRST/LAST", "help": "such as 2023-01-01/2026-03-31"},
     "quantities": {"nargs": "+", "help": "quantity codes, such as WATHTE Q"},
     "registry": {"help": "station registry: YAML or JSON file, folder of them or .parquet"},
+    "requests": {"help": "the folder of requests that size-requests wrote"},
     "resend-failed": {"action": "store_true", "help": "also send requests that failed earlier"},
     "responses": {"help": "landing folder of responses"},
+    "retired": {"help": "folder for retired stations and their facts"},
     "snapshots": {"help": "folder of CSV snapshots, or .parquet of polled readings"},
     "terms": {"nargs": "+", "help": "place names to look for, in lower case"},
     "thresholds": {"help": "threshold registry: YAML or JSON file, folder of them or .parquet"},
-    "timeout": {"type": float, "default": fetch.Pacing.timeout_seconds, "help": "seconds to wait"},
+    "timeout": {"type": float, "default": Pacing.timeout_seconds, "help": "seconds to wait"},
+    "travel-hours": {"type": int, "default": TRAVEL_HOURS, "help": "longest time along a link"},
     "url": {"help": "address of the observation service"},
     "warehouse": {"help": "warehouse folder"},
+    "where": {"help": "SQL condition on station_code, grootheid, period_start and period_end"},
 }
 PACING_OPTIONS = ("connections", "pause", "timeout")
 
@@ -165,12 +181,32 @@ def fetch_responses(spark: SparkSession, args: Namespace) -> DataFrame:
         requests = plan_backfill(stations, quantities, args.period or domain.BACKFILL_PERIOD)
     else:
         requests = plan_recent(stations, _now(args), quantities, run_kind=args.kind)
-    pacing = fetch.Pacing(args.connections, args.pause, args.timeout)
-    transport = fetch.http_transport(args.url)
-    landed = fetch.fetch_responses(
-        requests, transport, args.responses, pacing, resend_failed=args.resend_failed
-    )
-    return response_reports.fetch_outcomes(landed).groupBy("outcome").count()
+    return _send(requests, args)
+
+
+@command("registry", "warehouse", "output", optional=["period", "max-points"])
+def size_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Plan a backfill whose requests stay within the service's limit at the observed rates."""
+    registry = read_station_registry(spark, args.registry)
+    planned = args.period or domain.BACKFILL_PERIOD
+    warehouse = Warehouse(spark, args.warehouse)
+    return fetch.size_requests(registry, warehouse, args.output, planned, args.max_points)
+
+
+@command("requests", "url", "responses", optional=["resend-failed", *PACING_OPTIONS])
+def send_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Send the requests that size-requests planned, and land the answers."""
+    return _send(read_published(spark, args.requests), args)
+
+
+@command("registry", "url", "where", optional=["period", *PACING_OPTIONS])
+def query_service(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the readings of the backfill requests that meet a condition; only those are sent."""
+    codes = listed_codes(read_station_registry(spark, args.registry))
+    requests = plan_backfill(codes, domain.QUANTITIES, args.period or domain.BACKFILL_PERIOD)
+    service = ObservationService(requests, fetch.http_transport(args.url), _pacing(args))
+    answers = scratch_table(service.read().where(args.where))
+    return flatten_observations(decode_responses(answers))
 
 
 @command("responses", optional=["codes"])
@@ -232,6 +268,14 @@ def seed_stations(spark: SparkSession, args: Namespace) -> DataFrame:
     return dimensions.seed_stations(registry, Warehouse(spark, args.warehouse))
 
 
+@command("registry", "warehouse", "retired")
+def retire_stations(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the stations that the registry no longer lists, with their facts, to a store aside."""
+    registry = read_station_registry(spark, args.registry)
+    stores = Warehouse(spark, args.warehouse), Warehouse(spark, args.retired)
+    return retire.retire_stations(registry, *stores)
+
+
 @command("warehouse", optional=["period"])
 def seed_dates(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the missing days of the calendar."""
@@ -328,6 +372,35 @@ def build_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return entries.groupBy("section").count()
 
 
+@command("snapshots", "warehouse", "output", optional=["as-of"])
+def refresh_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load snapshots, bring dashboard.json up to date, and list the figures that changed."""
+    polled, warehouse = read_snapshots(spark, args.snapshots), Warehouse(spark, args.warehouse)
+    return refresh.refresh_dashboard(polled, warehouse, _now(args).date(), args.output)
+
+
+@command("alarms", "links", "warehouse", "output")
+def derive_alarm_heights(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish official alarm heights, and illustrative ones for the stations without."""
+    alarms = schemas.read_parquet(spark, args.alarms, schemas.ALARM_LEVELS)
+    warehouse = Warehouse(spark, args.warehouse)
+    return publish.publish_alarm_heights(alarms, _links(spark, args), warehouse, args.output)
+
+
+@command("links", "warehouse", "output", optional=["crest-hours", "travel-hours"])
+def flood_waves(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish every flood crest with the wave that it belongs to."""
+    warehouse, spans = Warehouse(spark, args.warehouse), (args.crest_hours, args.travel_hours)
+    return publish.publish_flood_waves(warehouse, _links(spark, args), args.output, *spans)
+
+
+@command("warehouse", "output")
+def export_star_schema(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the star schema as CSV files and definitions for a SQL database to bulk-load."""
+    records = export.export_star_schema(Warehouse(spark, args.warehouse), args.output)
+    return records.groupBy("table_name").count()
+
+
 @command("warehouse", "output")
 def export_wide_facts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the facts joined to both dimensions, for reporting tools."""
@@ -396,6 +469,22 @@ def _now(args: Namespace) -> datetime:
     return args.as_of or datetime.now(UTC)
 
 
+def _pacing(args: Namespace) -> Pacing:
+    return Pacing(args.connections, args.pause, args.timeout)
+
+
+def _send(requests: DataFrame, args: Namespace) -> DataFrame:
+    transport = fetch.http_transport(args.url)
+    landed = fetch.fetch_responses(
+        requests, transport, args.responses, _pacing(args), resend_failed=args.resend_failed
+    )
+    return response_reports.fetch_outcomes(landed).groupBy("outcome").count()
+
+
+def _links(spark: SparkSession, args: Namespace) -> DataFrame:
+    return schemas.read_parquet(spark, args.links, schemas.STATION_LINKS)
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return schemas.read_parquet(spark, args.responses, schemas.RESPONSES)
 

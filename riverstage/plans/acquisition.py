@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riverstage.ingest import observations
 from riverstage.ingest.requests import plan_backfill, plan_poll
 from riverstage.ingest.stations import listed_codes
-from riverstage.jobs import backfill, discover
+from riverstage.jobs import backfill, discover, fetch
 from riverstage.jobs import publish_archive as publishing
 from riverstage.plans import sql_parts as sql
-from riverstage.reports import responses
+from riverstage.reports import documents, responses
 from riverstage.scratch import new_scratch_folder
 from riverstage.sources.tables import Tables
 
@@ -42,6 +42,32 @@ FROM (SELECT *, unnest(range(2023, 2027)) AS year
 """
 
 
+def size_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backfill's requests, cut by each series' observed rate to fit the service's limit."""
+    tables, output = Tables(spark, data_dir), new_scratch_folder(spark, "plan")
+    plan = fetch.size_requests(tables.station_registry(), tables.warehouse, output)
+    return plan.drop("run_kind", "request_body")
+
+
+SIZE_REQUESTS_SQL = f"""
+WITH {sql.FACTS},
+hours AS (
+    SELECT code AS station_code, grootheid, count(*) AS points
+    FROM facts JOIN dim_station USING (station_id)
+    GROUP BY station_id, code, grootheid, date_trunc('hour', measured_at)),
+years AS (
+    SELECT station_code, grootheid, period_start AS first_second, period_end AS last_second,
+           greatest(max(points), 12) AS hourly_points,
+           to_hours(greatest(160000 // hourly_points, 1)) AS span
+    FROM ({BACKFILL_REQUESTS_SQL}) LEFT JOIN hours USING (station_code, grootheid)
+    GROUP BY 1, 2, 3, 4)
+SELECT station_code, grootheid, period_start,
+       least(period_start + span - INTERVAL 1 SECOND, last_second) AS period_end, hourly_points,
+       (date_diff('hour', period_start, period_end) + 1) * hourly_points AS expected_points
+FROM (SELECT *, unnest(generate_series(first_second, last_second, span)) AS period_start FROM years)
+"""
+
+
 def poll_requests(spark: SparkSession, data_dir: str, as_of: datetime = POLL_MOMENT) -> DataFrame:
     """The requests of the seven-day level poll and the quantity probes at a given moment."""
     return plan_poll(listed_codes(Tables(spark, data_dir).station_registry()), as_of)
@@ -214,6 +240,43 @@ FROM responses ANTI JOIN series USING (request_id)
 """
 
 
+def response_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which JSON types the fields of the landed responses come, to notice a changed format."""
+    return documents.response_field_types(Tables(spark, data_dir).responses())
+
+
+RESPONSE_FIELD_TYPES_SQL = """
+WITH RECURSIVE layout(parent, step, expected_type) AS (VALUES
+    ('$', '.WaarnemingenLijst', 'array'), ('.WaarnemingenLijst', '[*]', 'object'),
+    ('.WaarnemingenLijst[*]', '.AquoMetadata', 'object'),
+    ('.AquoMetadata', '.ProcesType', 'string'),
+    ('.AquoMetadata', '.Grootheid', 'object'), ('.Grootheid', '.Code', 'string'),
+    ('.AquoMetadata', '.Hoedanigheid', 'object'), ('.Hoedanigheid', '.Code', 'string'),
+    ('.WaarnemingenLijst[*]', '.MetingenLijst', 'array'), ('.MetingenLijst', '[*]', 'object'),
+    ('.MetingenLijst[*]', '.Tijdstip', 'string'),
+    ('.MetingenLijst[*]', '.Meetwaarde', 'object'), ('.Meetwaarde', '.Waarde_Numeriek', 'number'),
+    ('.MetingenLijst[*]', '.WaarnemingMetadata', 'object'),
+    ('.WaarnemingMetadata', '.Kwaliteitswaardecode', 'string'),
+    ('.WaarnemingMetadata', '.Statuswaarde', 'string')),
+found(request_id, path, expected_type, item) AS (
+    SELECT request_id, '$', 'object', try_cast(body AS JSON)
+    FROM api_responses WHERE http_status < 400
+    UNION ALL
+    SELECT request_id, path || step, layout.expected_type,
+           unnest(if(step = '[*]', json_extract(item, '$[*]'), [json_extract(item, '$' || step)]))
+    FROM found JOIN layout ON ends_with(path, parent)
+    WHERE lower(json_type(item)) = found.expected_type)
+SELECT path, expected_type, CASE
+           WHEN item IS NULL THEN 'missing'
+           WHEN json_type(item) = 'VARCHAR' THEN 'string'
+           WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+           ELSE lower(json_type(item)) END AS found_type,
+       count(*) AS occurrences, count(DISTINCT request_id) AS responses,
+       min(request_id) AS first_request_id
+FROM found WHERE path <> '$' GROUP BY 1, 2, 3
+"""
+
+
 def poll_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations whose poll held unusually many or few points, and why."""
     return responses.poll_count_anomalies(Tables(spark, data_dir).responses())

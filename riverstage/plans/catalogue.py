@@ -70,6 +70,20 @@ GROUP BY term
 """
 
 
+def station_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue series that are not stored, but are named after a stored station."""
+    tables = Tables(spark, data_dir)
+    return catalogue.station_namesakes(tables.series_catalogue(), tables.stations())
+
+
+STATION_NAMESAKES_SQL = f"""
+SELECT station_code, code, name, grootheid, active
+FROM (FROM ({CATALOGUE_BY_QUANTITY_SQL}) ANTI JOIN dim_station USING (code))
+JOIN (SELECT code AS station_code, lower(trim(name, ' ')) AS term FROM dim_station)
+    ON term <> '' AND {_TERM_FOUND}
+"""
+
+
 def search_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the location catalogue for place names, to see their codes and coordinates."""
     tables = Tables(spark, data_dir)

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverstage.jobs import publish
+from riverstage.jobs import publish, refresh
 from riverstage.plans import sql_parts as sql
 from riverstage.plans.levels import (
     DATASET_SUMMARY_SQL,
@@ -64,6 +64,39 @@ SELECT 'summary' AS section, 1 AS entry_no, * FROM ({DATASET_SUMMARY_SQL})
 """
 
 
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshots, update the dashboard, and list the station figures that changed."""
+    tables, output = Tables(spark, data_dir), new_scratch_folder(spark, "dashboard")
+    polled, today = tables.polled_readings(), datetime.now(UTC).date()
+    return refresh.refresh_dashboard(polled, tables.trial_warehouse(), today, output)
+
+
+REFRESH_DASHBOARD_SQL = f"""
+WITH {sql.inserted(sql.ACCEPTED_POLLS, "row_id")},
+measured AS (
+    SELECT is_after, code, grootheid, measured_at, value_cm, licht_verhoogd
+    FROM (SELECT *, unnest([false, true]) AS is_after FROM facts
+          UNION ALL BY NAME SELECT *, true AS is_after FROM inserted)
+    JOIN dim_station USING (station_id)
+    WHERE proces_type = 'meting' AND grootheid IN ('WATHTE', 'Q')),
+placed AS (
+    SELECT *, if(grootheid = 'Q', 'discharge', 'water_levels') AS section,
+           strftime(measured_at, '%Y-%m') AS period FROM measured
+    UNION ALL SELECT *, 'station_summary', 'all' FROM measured WHERE grootheid = 'WATHTE'),
+figures(is_after, section, code, period, measure, value) AS (
+    SELECT is_after, section, code, period, 'avg', {sql.mean()} FROM placed GROUP BY 1, 2, 3, 4
+    UNION ALL
+    SELECT is_after, section, code, period, 'max', {sql.PEAK} FROM placed GROUP BY 1, 2, 3, 4
+    UNION ALL
+    SELECT is_after, 'threshold_days', code, strftime(measured_at, '%Y'), 'days',
+           count(DISTINCT measured_at::DATE)
+    FROM measured WHERE grootheid = 'WATHTE' AND value_cm > licht_verhoogd GROUP BY 1, 2, 3, 4)
+SELECT section, code, period, measure,
+       max(value) FILTER (NOT is_after) AS old_value, max(value) FILTER (is_after) AS new_value
+FROM figures GROUP BY 1, 2, 3, 4 HAVING count(*) = 1 OR old_value IS DISTINCT FROM new_value
+"""
+
+
 def payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each dashboard section as JSON, flagged if too large to publish."""
     tables = Tables(spark, data_dir)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverstage.domain import THRESHOLDS
 from riverstage.ingest import stations
-from riverstage.jobs import dimensions
+from riverstage.jobs import dimensions, retire
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import catalogue, lists
 from riverstage.reports.warehouse import facts_per_day
-from riverstage.scratch import materialize
+from riverstage.scratch import materialize, new_scratch_folder
 from riverstage.sources.tables import Tables
+from riverstage.sources.warehouse import Warehouse
 
 
 def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +145,22 @@ FROM listed SEMI JOIN located USING (code) ANTI JOIN dim_station USING (code)
 UNION ALL
 SELECT 'thresholds_without_station', code FROM threshold_registry ANTI JOIN dim_station USING (code)
 """
+
+
+def retire_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stations that are no longer listed aside, and show where all facts then lie."""
+    tables, aside = Tables(spark, data_dir), Warehouse(spark, new_scratch_folder(spark, "retired"))
+    return retire.retire_stations(tables.station_registry(), tables.trial_warehouse(), aside)
+
+
+RETIRE_STATIONS_SQL = """
+WITH stations AS (
+    SELECT station_id, code, NOT is_listed AND bool_or(is_listed) OVER () AS leaves
+    FROM (SELECT *, EXISTS (FROM station_registry r WHERE r.code = s.code) AS is_listed
+          FROM dim_station s))
+SELECT station_id, code, coalesce(leaves, false) AS retired,
+       count(id) FILTER (leaves IS NOT TRUE) AS facts_kept,
+       count(id) FILTER (leaves) AS facts_moved,
+       sum(value_cm)::DECIMAL(28,3) AS value_sum, max(measured_at) AS last_at
+FROM stations FULL JOIN fact_measurements USING (station_id) GROUP BY 1, 2, 3
+"""

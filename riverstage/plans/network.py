@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverstage.jobs import publish
 from riverstage.plans import sql_parts as sql
 from riverstage.reports import lists, network
 from riverstage.reports.thresholds import daily_high_levels
+from riverstage.scratch import new_scratch_folder
 from riverstage.sources.tables import Tables
 
 
@@ -119,19 +121,14 @@ FROM differences GROUP BY weir, month
 """
 
 
-def propagation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hours a change of level takes from a station to its downstream neighbour."""
-    tables = Tables(spark, data_dir)
-    return network.propagation_lag(tables.facts(), tables.stations(), tables.station_links())
-
-
-PROPAGATION_LAG_SQL = f"""
+def _lag_fits(max_lag_hours: int) -> str:
+    return f"""
 WITH {sql.LEVELS},
 hourly AS (
     SELECT code, date_trunc('hour', measured_at) AS hour, avg(value_cm) AS level
     FROM valued WHERE quality_code = 0 GROUP BY ALL),
 lags AS (
-    SELECT *, unnest(range(25))::INT AS lag_hours
+    SELECT *, unnest(range({max_lag_hours + 1}))::INT AS lag_hours
     FROM (SELECT DISTINCT * FROM station_links WHERE upstream_code <> downstream_code)),
 shifted AS MATERIALIZED (
     SELECT lags.*, hour + to_hours(lag_hours) AS hour, level
@@ -142,6 +139,90 @@ fits AS (
     FROM shifted u JOIN hourly d ON d.code = downstream_code AND d.hour = u.hour
     GROUP BY ALL
     HAVING count(*) >= 24 AND min(u.level) < max(u.level) AND min(d.level) < max(d.level))
-FROM fits QUALIFY row_number() OVER (
+FROM fits"""
+
+
+def propagation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours a change of level takes from a station to its downstream neighbour."""
+    tables = Tables(spark, data_dir)
+    return network.propagation_lag(tables.facts(), tables.stations(), tables.station_links())
+
+
+PROPAGATION_LAG_SQL = f"""{_lag_fits(24)} QUALIFY row_number() OVER (
     PARTITION BY upstream_code, downstream_code ORDER BY round(correlation, 9) DESC, lag_hours) = 1
 """
+
+
+def lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each station's level follows its upstream neighbour's, at every lag up to a week."""
+    tables = Tables(spark, data_dir)
+    return network.lag_profile(tables.facts(), tables.stations(), tables.station_links())
+
+
+LAG_PROFILE_SQL = _lag_fits(7 * 24)
+
+
+def flood_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flood crest with the wave that it belongs to, its travel time and the wave's reach."""
+    tables, output = Tables(spark, data_dir), new_scratch_folder(spark, "waves")
+    return publish.publish_flood_waves(tables.warehouse, tables.station_links(), output)
+
+
+FLOOD_WAVES_SQL = f"""
+WITH RECURSIVE {sql.LEVELS},
+high AS MATERIALIZED (
+    SELECT id, station_id, code, measured_at, value_cm, epoch_us(measured_at) AS micros
+    FROM valued WHERE quality_code = 0 AND value_cm > licht_verhoogd),
+crests AS MATERIALIZED (
+    FROM high QUALIFY (value_cm, -micros, -id) = max((value_cm, -micros, -id)) OVER (
+        PARTITION BY station_id ORDER BY measured_at
+        RANGE BETWEEN INTERVAL 72 HOUR PRECEDING AND INTERVAL 72 HOUR FOLLOWING)),
+joins AS MATERIALIZED (
+    SELECT unnest([a.id, b.id]) AS here, unnest([b.id, a.id]) AS there
+    FROM crests a JOIN station_links ON upstream_code = a.code
+    JOIN crests b ON b.code = downstream_code
+    WHERE b.measured_at BETWEEN a.measured_at AND a.measured_at + INTERVAL 48 HOUR),
+reached(id, other) AS (
+    SELECT id, id FROM crests UNION SELECT id, there FROM reached JOIN joins ON here = other)
+SELECT c.id, c.code, c.measured_at, c.value_cm, first(o.id ORDER BY o.micros, o.id) AS wave_id,
+       (c.micros - min(o.micros)) / 3600e6 AS travel_hours,
+       count(DISTINCT o.station_id) AS wave_stations
+FROM crests c JOIN reached r ON r.id = c.id JOIN crests o ON o.id = other
+GROUP BY c.id, c.code, c.measured_at, c.value_cm, c.micros
+"""
+
+
+def derive_alarm_heights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's alarm heights: official, or reached as often as the nearest ones upstream."""
+    tables, output = Tables(spark, data_dir), new_scratch_folder(spark, "alarms")
+    alarms, links = tables.alarm_levels(), tables.station_links()
+    return publish.publish_alarm_heights(alarms, links, tables.warehouse, output)
+
+
+DERIVE_ALARM_HEIGHTS_SQL = f"""
+WITH {sql.LEVELS},
+heights AS (
+    SELECT code, alarm, min(threshold_cm) FILTER (season IS NULL) AS official_cm
+    FROM (SELECT code, unnest(['yellow', 'orange', 'red']) AS alarm FROM dim_station)
+    LEFT JOIN alarm_levels USING (code, alarm) GROUP BY code, alarm),
+nearest AS (
+    SELECT own.code, own.alarm, other.code AS reference_code, other.official_cm AS reference_cm
+    FROM heights own JOIN ({DOWNSTREAM_REACH_SQL}) ON downstream_code = own.code
+    JOIN heights other ON other.code = upstream_code AND other.alarm = own.alarm
+    WHERE own.official_cm IS NULL AND other.official_cm IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY own.code, own.alarm ORDER BY hops, other.code) = 1),
+peaks AS (
+    SELECT code, full_date, max(value_cm) AS peak FROM valued WHERE quality_code = 0 GROUP BY ALL),
+shared AS (
+    SELECT n.code, alarm, count(*) AS days, count(*) FILTER (theirs.peak >= reference_cm) AS k,
+           list(ours.peak ORDER BY ours.peak DESC) AS highest
+    FROM nearest n JOIN peaks ours USING (code)
+    JOIN peaks theirs ON theirs.code = reference_code AND theirs.full_date = ours.full_date
+    GROUP BY n.code, alarm)
+SELECT code, alarm,
+       if(official_cm IS NOT NULL, 'official', if(k > 0, 'illustrative', 'none')) AS source,
+       coalesce(official_cm, highest[k])::DECIMAL(18,3) AS threshold_cm, reference_code,
+       if(reference_code IS NULL, NULL, coalesce(days, 0)) AS shared_days,
+       if(reference_code IS NULL, NULL, coalesce(k, 0)) AS reference_days
+FROM heights LEFT JOIN nearest USING (code, alarm) LEFT JOIN shared USING (code, alarm)
+"""

@@ -83,6 +83,7 @@ def last_attempts(run_kind: str, quantity: str, key: str) -> str:
 
 
 ACCEPTED_DATUM = "hoedanigheid = CASE grootheid WHEN 'WATHTE' THEN 'NAP' ELSE 'NVT' END"
+ACCEPTED_POLLS = f"(FROM polled_readings WHERE {ACCEPTED_DATUM})"
 PEAK = "round(max(value_cm), 1)::DOUBLE"
 DAYS_ABOVE = "count(DISTINCT full_date) FILTER (value_cm > licht_verhoogd)"
 

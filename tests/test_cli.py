@@ -8,8 +8,8 @@ import pytest
 from riverstage import cli
 from riverstage.jobs import fetch
 from riverstage.plans.listing import all_queries
-from riverstage.sources.schemas import ALARM_LEVELS
-from tests.building import body, fact, facts, rows, series, table
+from riverstage.sources.schemas import ALARM_LEVELS, POLLED_READINGS, STATION_LINKS
+from tests.building import body, fact, facts, polled, rows, series, stations, table
 
 
 @pytest.fixture
@@ -93,6 +93,30 @@ def test_from_polls_to_live_results(run, tmp_path):
     assert run("stream-ingest", "responses warehouse").count() == 4
 
 
+def test_sized_requests_are_sent_and_the_service_is_queried(run, tmp_path):
+    sizing = "size-requests --period 2026-03-01/2026-03-02 --max-points 288"
+    assert run(sizing, "registry warehouse output").count() == 4
+    sent = run(f"send-requests --requests {tmp_path}/output/requests --pause 0", "url responses")
+    assert rows(sent) == [("ok", 4)]
+    asked = run("query-service --where grootheid='Q' --pause 0", "registry url")
+    assert rows(asked, "value_cm") == [(7,)] * 4
+
+
+def test_jobs_on_a_filled_warehouse(run, warehouse, tmp_path):
+    warehouse.station_table.append(stations({"code": "a", "licht_verhoogd": 100}, "unlisted"))
+    warehouse.append_facts(facts(fact("2026-03-01", 120), fact("2026-03-01", 5, station_id=2)))
+    table(ALARM_LEVELS, [("a", "red", None, 110)]).write.parquet(f"{tmp_path}/alarms")
+    table(STATION_LINKS, [("a", "unlisted")]).write.parquet(f"{tmp_path}/links")
+    table(POLLED_READINGS, [polled("2026-03-02", 80.0)]).write.parquet(f"{tmp_path}/new.parquet")
+    heights = run("derive-alarm-heights", "alarms links warehouse output")
+    assert rows(heights.where("alarm = 'red'"), "threshold_cm") == [(5,), (110,)]
+    assert run("flood-waves --crest-hours 1", "links warehouse output").count() == 1
+    assert rows(run("retire-stations", "registry warehouse retired"), "facts_moved") == [(0,), (1,)]
+    changes = run(f"refresh-dashboard --snapshots {tmp_path}/new.parquet", "warehouse output")
+    assert rows(changes, "old_value", "new_value") == [(120, 100)] * 2
+    assert ("fact_measurements", 2) in rows(run("export-star-schema", "warehouse output"))
+
+
 def test_migration(run, tmp_path):
     facts(fact("2024-01-01", 1)).drop("grootheid").write.parquet(str(tmp_path / "legacy"))
     assert rows(run("migrate-fact-key", "legacy warehouse")) == [("WATHTE", 1)]

@@ -105,7 +105,7 @@ def test_warehouse_counts_scan_the_facts_once(explain):
         catalogue.search_locations,
         levels.monthly_levels,
         network.nearby_stations,
-        network.propagation_lag,
+        catalogue.station_namesakes,
         quality.missing_days,
     ],
 )
@@ -113,5 +113,17 @@ def test_grids_and_searches_need_no_cross_join_and_no_python(explain, query, as_
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", explain(query))
 
 
+def test_forecasts_are_paired_from_one_scan_without_a_self_join(explain):
+    plan = explain(quality.forecast_error_profile)
+    assert len(re.findall("Location:.*fact_measurements", plan)) == 1
+    assert "Join" not in plan
+
+
+def test_lags_need_no_cross_join_and_reach_python_in_blocks(explain, as_if_large):
+    plan = explain(network.propagation_lag)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert "MapInArrow" in plan
+
+
 def test_a_report_does_not_force_a_broadcast(explain, as_if_large):
     assert "Broadcast" not in explain(thresholds.threshold_days)
