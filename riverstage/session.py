@@ -1,6 +1,5 @@
 """Spark sessions for the command line, and scoped changes to a session's settings."""
 
-import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,16 +21,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Without its native library, Hadoop starts a process for every local file that it creates.
-FAST_LAUNCH = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
-
 # For a session on one machine, whose tables are small and lie on a local disk.
 LOCAL_SETTINGS = {
     # Lets a table of a few megabytes use all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {FAST_LAUNCH}",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 

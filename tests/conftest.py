@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -8,6 +9,9 @@ from pyspark.sql import SparkSession
 from riverstage.session import build_session, session_settings
 from riverstage.sources.warehouse import Warehouse
 
+# Without its native library, Hadoop starts a process for each of the many files that tests write.
+FAST_LAUNCH = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {FAST_LAUNCH}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
