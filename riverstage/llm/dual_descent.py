@@ -1,30 +1,35 @@
 """A linear support vector machine with the hinge loss, fitted by dual coordinate descent.
 
-The step on one example's dual variable is that of Hsieh et al. (2008). Examples lie in blocks of
-bounded size, which descend side by side: each treats its change to the weights as if every other
-block made it too, so that all changes can safely be added up (Ma et al., 2015). A round is a pure
-function of the stored blocks and the last round's result, so a lost task is simply run again.
+The step on one example's dual variable is that of Hsieh et al. (2008). A round first measures all
+margins, and then descends on the examples that can still move. Tasks do so side by side: each
+treats its change to the weights as if every other task made it too, so that all changes can safely
+be added up (Ma et al., 2015). As those examples get fewer so do the tasks, whose steps then grow.
+
+A round is a pure function of the stored examples and the last round's result, so a lost task is
+simply run again. The driver holds one number per feature and a few per example.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.llm.arrays import offsets_of
+from riverstage.llm.arrays import raw_bytes
 from riverstage.llm.frames import parts_for
 from riverstage.llm.workers import frugal
-from riverstage.scratch import temporary_table
 
 logger = logging.getLogger(__name__)
 
-BLOCK_SCHEMA = "block long, signs array<double>, sizes array<int>, features array<int>"
-# Changes are added up as multiples of this, so that their sum does not depend on their order.
-RESOLUTION = 2.0**-44
+FEATURE_TYPE = np.dtype("<i4")
+MAX_TASKS = 16
+# An example this little beyond the margin is likely to enter it when the weights move.
+MARGIN_SLACK = 0.2
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,8 @@ class Descent:
     """The ``cost`` of a unit of loss, and when the fit stops.
 
     That is once the duality gap shows the objective to be within ``tolerance`` of its minimum, or
-    after ``max_rounds``. In a round, each block goes through its examples ``sweeps`` times.
+    after ``max_rounds``. In a round, a task holds its examples block by block, and goes through
+    each block ``sweeps`` times.
     """
 
     cost: float = 0.01
@@ -43,114 +49,124 @@ class Descent:
 
 
 @dataclass(frozen=True)
-class Block:
-    """Examples with ``signs`` of 1 or -1, and ``sizes`` of at least one of the ``features``."""
-
-    signs: np.ndarray
-    sizes: np.ndarray
-    features: np.ndarray
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        return self.signs * self._sums(weights)
-
-    def descend(
-        self,
-        weights: np.ndarray,
-        duals: np.ndarray,
-        steps: np.ndarray,
-        descent: Descent,
-        chance: np.random.Generator,
-    ) -> None:
-        """Update ``duals``; a unit of one moves the ``weights`` of its features by ``steps``."""
-        starts, curvatures = offsets_of(self.sizes).tolist(), self._sums(steps).tolist()
-        for _ in range(descent.sweeps):
+class HingeFit:
+    """What each feature adds to a decision value, and the examples' own values and labels."""
+
+    weights: np.ndarray
+    decisions: np.ndarray
+    labels: np.ndarray
+
+
+def pack_features(features: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each example's features as one binary value, which Spark passes on far faster than a list."""
+    buffers = (offsets * FEATURE_TYPE.itemsize).astype(np.int32), features.astype(FEATURE_TYPE)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def unpack_features(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all examples end to end, and the offsets between the examples."""
+    data, offsets = raw_bytes(packed)
+    return data.view(FEATURE_TYPE), offsets // FEATURE_TYPE.itemsize
+
+
+def fit_hinge_loss(examples: DataFrame, scales: np.ndarray, descent: Descent) -> HingeFit:
+    """Fit to indicators that are scaled by ``scales``; the weights apply to the bare indicators.
+
+    The stored ``examples``, a bounded sample, have a distinct ``row_no``, a boolean ``label`` and
+    packed ``features``: distinct places in ``scales``, at least one of whose scales is not 0.
+    """
+    share = examples.sparkSession.sparkContext.broadcast
+    squares = share(np.square(scales, dtype=np.float32))
+    weights, duals = np.zeros(len(scales)), np.zeros(examples.count())
+    for round_no in count():
+        shared_weights = share(weights.astype(np.float32))
+        row_nos, labels, sizes, decisions = _measure(examples, shared_weights)
+        margins = np.where(labels, decisions, -decisions)
+        half_norm = np.square(weights[scales != 0] / scales[scales != 0]).sum() / 2
+        primal = half_norm + descent.cost * np.maximum(1 - margins, 0).sum()
+        gap = primal - (duals.sum() - half_norm)
+        logger.info("round %d: objective %.5g, at most %.3g too high", round_no, primal, gap)
+        if gap <= descent.tolerance * primal or round_no == descent.max_rounds:
+            return HingeFit(weights, decisions, labels)
+
+        active = (duals > 0) | (margins < 1 + MARGIN_SLACK)
+        tasks = min(parts_for(int(sizes[active].sum()), descent.features_per_block), MAX_TASKS)
+        this_round = Round(shared_weights, squares, row_nos[active], duals[active], tasks, descent)
+        changes = this_round.run(examples)
+        weights += changes[: len(weights)]
+        duals[active] += changes[len(weights) :]
+        shared_weights.unpersist()
+
+
+@dataclass(frozen=True)
+class Round:
+    """A descent from ``weights`` on the examples with these ascending ``row_nos`` and ``duals``."""
+
+    weights: Broadcast
+    squared_scales: Broadcast
+    row_nos: np.ndarray
+    duals: np.ndarray
+    tasks: int
+    descent: Descent
+
+    def run(self, examples: DataFrame) -> np.ndarray:
+        """The tasks' summed changes to the weights, followed by those to the dual variables."""
+        found = (
+            examples.withColumn("lot", F.xxhash64("label", "features"))
+            .coalesce(self.tasks)
+            .mapInArrow(frugal(self._improve), "place int, change double")
+            .toArrow()
+        )
+        size = len(self.weights.value) + len(self.duals)
+        return np.bincount(found["place"].to_numpy(), found["change"].to_numpy(), size)
+
+    def _improve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, duals = self.weights.value.astype(float), self.duals.copy()
+        for block in self._blocks(batches):
+            self._descend(block.sort_by("lot"), weights, duals)
+        changes = np.append((weights - self.weights.value) / self.tasks, duals - self.duals)
+        places = np.flatnonzero(changes).astype(np.int32)
+        yield pa.record_batch({"place": places, "change": changes[places]})
+
+    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, room = [], self.descent.features_per_block * FEATURE_TYPE.itemsize
+        for batch in batches:
+            chosen = batch.filter(np.isin(batch["row_no"].to_numpy(), self.row_nos))
+            held += [chosen] if chosen.num_rows else []
+            if sum(part.nbytes for part in held) >= room:
+                yield pa.Table.from_batches(held)
+                held = []
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def _descend(self, block: pa.Table, weights: np.ndarray, duals: np.ndarray) -> None:
+        features, offsets = unpack_features(block["features"].combine_chunks())
+        places = self.row_nos.searchsorted(block["row_no"].to_numpy())
+        signs, cost = np.where(block["label"].to_numpy(), 1.0, -1.0), self.descent.cost
+        steps = self.tasks * self.squared_scales.value.astype(float)
+        curvatures = np.add.reduceat(steps.take(features), offsets[:-1])
+        chance = np.random.default_rng(len(self.row_nos))
+        for _ in range(self.descent.sweeps):
             # An example whose variable is held at one of its bounds is left out of the sweep.
-            margins = self.margins(weights)
-            movable = np.where(margins < 1, duals < descent.cost, duals > 0)
-            for example in chance.permutation(np.flatnonzero(movable)).tolist():
-                own = self.features[starts[example] : starts[example + 1]]
-                sign = self.signs[example]
-                best = duals[example] + (1 - sign * weights[own].sum()) / curvatures[example]
-                change = min(max(best, 0), descent.cost) - duals[example]
+            margins = signs * np.add.reduceat(weights.take(features), offsets[:-1])
+            movable = np.where(margins < 1, duals[places] < cost, duals[places] > 0)
+            for row in chance.permutation(np.flatnonzero(movable)).tolist():
+                own, place = features[offsets[row] : offsets[row + 1]], places[row]
+                best = duals[place] + (1 - signs[row] * weights.take(own).sum()) / curvatures[row]
+                change = min(max(best, 0), cost) - duals[place]
                 if change:
-                    duals[example] += change
-                    weights[own] += change * sign * steps[own]
+                    duals[place] += change
+                    weights[own] += change * signs[row] * steps.take(own)
 
-    def _sums(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values.take(self.features), offsets_of(self.sizes)[:-1])
 
+def _measure(examples: DataFrame, weights: Broadcast) -> list[np.ndarray]:
+    """The examples' ascending row numbers, their labels, numbers of features and decisions."""
 
-def fit_hinge_loss(examples: DataFrame, scales: np.ndarray, descent: Descent) -> np.ndarray:
-    """What each feature adds to a text's margin, for indicators that are scaled by ``scales``.
+    @F.arrow_udf("double")
+    def decide(packed: pa.Array) -> pa.Array:
+        features, offsets = unpack_features(packed)
+        return pa.array(np.add.reduceat(weights.value.take(features), offsets[:-1], dtype=float))
 
-    The stored ``examples`` have a boolean ``label`` and at least one of the distinct ``features``,
-    which are places in ``scales``. The result does not depend on their order or partitioning.
-    """
-    total = examples.agg(F.sum(F.size("features"))).first()[0] or 0
-    lot = F.xxhash64("label", "features")
-    block = F.pmod(lot, parts_for(total, descent.features_per_block))
-    dealt = examples.select("label", "features", lot.alias("lot"), block.alias("block"))
-    with temporary_table(dealt.groupBy("block").applyInArrow(_packed, BLOCK_SCHEMA)) as blocks:
-        sizes = dict(sorted(blocks.select("block", F.size("signs")).collect()))
-        starts = len(scales) + offsets_of(list(sizes.values()))
-        places = {number: slice(*starts[at : at + 2]) for at, number in enumerate(sizes)}
-        # The weights, then the dual variables of each block.
-        state = np.zeros(starts[-1])
-        for round_no in range(descent.max_rounds):
-            *_, loss = changes = _run_round(blocks, state, places, scales, descent, round_no)
-            half_norm = np.square(state[: len(scales)] / scales).sum() / 2
-            primal, dual = half_norm + loss, state[len(scales) :].sum() - half_norm
-            logger.info("round %d: the least objective is %.5g to %.5g", round_no, dual, primal)
-            if primal - dual <= descent.tolerance * primal:
-                break
-            state = state + changes[:-1]
-    return state[: len(scales)]
-
-
-def _packed(examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by("lot")
-    features = examples["features"].combine_chunks()
-    lists = {
-        "signs": np.where(examples["label"].to_numpy(), 1.0, -1.0),
-        "sizes": features.value_lengths(),
-        "features": features.flatten(),
-    }
-    cells = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
-    return pa.table({"block": examples["block"][:1], **cells})
-
-
-def _run_round(
-    blocks: DataFrame,
-    state: np.ndarray,
-    places: dict[int, slice],
-    scales: np.ndarray,
-    descent: Descent,
-    round_no: int,
-) -> np.ndarray:
-    """The blocks' summed changes to the state, followed by the cost of their loss before those."""
-
-    @frugal
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        for number, *cells in stored:
-            signs, sizes, features = (cell.values.to_numpy() for cell in cells)
-            block, moved = Block(signs, sizes, features.astype(np.int64)), state.copy()
-            weights, duals = moved[: len(scales)], moved[places[number.as_py()]]
-            loss = descent.cost * np.maximum(1 - block.margins(weights), 0).sum()
-            chance = np.random.default_rng([round_no, number.as_py()])
-            block.descend(weights, duals, len(places) * scales**2, descent, chance)
-            changes = np.append(moved - state, loss)
-            changes[: len(scales)] /= len(places)
-            changed = np.flatnonzero(changes)
-            units = np.rint(changes[changed] / RESOLUTION)
-            yield pa.record_batch({"place": changed, "units": units})
-
-    sums = (
-        blocks.mapInArrow(improve, "place long, units double")
-        .groupBy("place")
-        .agg(F.sum(F.col("units").cast("decimal(28,0)")).cast("double").alias("units"))
-        .toArrow()
-    )
-    total = np.zeros(len(state) + 1)
-    total[sums["place"].to_numpy()] = sums["units"].to_numpy() * RESOLUTION
-    return total
+    size = (F.octet_length("features") / FEATURE_TYPE.itemsize).cast("int")
+    measured = examples.select("row_no", "label", size, decide("features")).toArrow()
+    return [column.to_numpy() for column in measured.sort_by("row_no").columns]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverstage.llm.arrays import offsets_of
-from riverstage.llm.dual_descent import Descent, fit_hinge_loss
+from riverstage.llm.dual_descent import Descent, fit_hinge_loss, pack_features, unpack_features
 from riverstage.llm.frames import parts_for, text_bytes
 from riverstage.llm.indicators import SLOTS, ngram_indicators
 from riverstage.llm.labelled import MAX_TRAINING_ROWS, labelled_texts
@@ -24,8 +24,8 @@ from riverstage.scratch import temporary_table
 
 GOOD_FROM = 0.7
 USUAL_DESCENT = Descent()
-# The intercept is a feature of every text, scaled like a telling n-gram.
-INTERCEPT_SCALE = 2.0
+# The intercept is a feature of every text, after the n-grams' slots and scaled like a telling one.
+INTERCEPT, INTERCEPT_SCALE = SLOTS, 2.0
 TEXTS_PER_COUNTING_TASK = 10_000
 NEWTON_STEPS = 50
 
@@ -72,13 +72,13 @@ def train_quality_model(
     """
     texts = labelled_texts(documents, labels, "quality", max_training_rows)
     texts = texts.select(F.col("quality").alias("label"), text_bytes().alias("text"))
-    with temporary_table(texts.mapInArrow(_with_slots, "label boolean, slots array<int>")) as found:
-        slots, ratios = log_count_ratios(found, min_texts)
-        with temporary_table(_as_examples(found, slots)) as examples:
-            weights = fit_hinge_loss(examples, np.append(ratios, INTERCEPT_SCALE), descent)
-            slope, offset = _fit_sigmoid(examples, weights)
-    used = np.flatnonzero(weights[:-1])
-    return QualityModel(slots[used], slope * weights[used], float(slope * weights[-1] + offset))
+    examples = texts.mapInArrow(_as_examples, "label boolean, features binary")
+    with temporary_table(examples.withColumn("row_no", F.monotonically_increasing_id())) as stored:
+        scales = np.append(log_count_ratios(stored, min_texts), INTERCEPT_SCALE)
+        fit = fit_hinge_loss(stored, scales, descent)
+    slope, offset = _fit_sigmoid(fit.decisions, fit.labels)
+    weights, slots = slope * fit.weights, np.flatnonzero(fit.weights[:SLOTS])
+    return QualityModel(slots, weights[slots], float(weights[INTERCEPT] + offset))
 
 
 def save_quality_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
@@ -112,89 +112,59 @@ def keep_good(documents: DataFrame, model: QualityModel, threshold: float = GOOD
     return documents.where(model.score(text_bytes()) >= threshold)
 
 
-def log_count_ratios(texts: DataFrame, min_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending ``slots`` that enough texts hold, and their ratios between the ``label``s."""
+def log_count_ratios(examples: DataFrame, min_texts: int) -> np.ndarray:
+    """Each slot's ratio between the two ``label``s; 0 unless enough examples have the slot."""
     counts = (
-        texts.coalesce(parts_for(texts.count(), TEXTS_PER_COUNTING_TASK))
-        .mapInArrow(_count_slots, "slot long, poor long, good long")
+        examples.coalesce(parts_for(examples.count(), TEXTS_PER_COUNTING_TASK))
+        .mapInArrow(_count_slots, "slot int, poor int, good int")
         .groupBy("slot")
         .agg(*[F.sum(name).cast("int").alias(name) for name in ("poor", "good")])
         .where(F.col("poor") + F.col("good") >= min_texts)
         .toArrow()
-        .sort_by("slot")
     )
     slots, poor, good = (column.to_numpy() for column in counts.columns)
-    if not (poor.any() and good.any()):
-        return slots[:0], np.empty(0)
-    # One pseudo-count, shared like the real counts, favours neither class however uneven they are.
-    good_share = good.sum() / (poor.sum() + good.sum())
-    ratios = np.log((good / good_share + 1) / (poor / (1 - good_share) + 1))
-    return slots[ratios != 0], ratios[ratios != 0]
+    ratios = np.zeros(SLOTS)
+    if poor.any() and good.any():
+        # One pseudo-count, shared like the real counts, favours neither class however rare.
+        good_share = good.sum() / (poor.sum() + good.sum())
+        ratios[slots] = np.log((good / good_share + 1) / (poor / (1 - good_share) + 1))
+    return ratios
 
 
 @frugal
-def _with_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, parts = np.zeros(batch.num_rows, np.int64), []
         for owners, slots in ngram_indicators(batch["text"]):
             sizes += np.bincount(owners, minlength=batch.num_rows)
             parts.append(slots.astype(np.int32))
-        lists = pa.ListArray.from_arrays(offsets_of(sizes), np.concatenate(parts))
-        yield pa.record_batch({"label": batch["label"], "slots": lists})
+        features = np.insert(np.concatenate(parts), sizes.cumsum(), INTERCEPT)
+        packed = pack_features(features, offsets_of(sizes + 1))
+        yield pa.record_batch({"label": batch["label"], "features": packed})
 
 
 @frugal
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SLOTS), np.int64)
+    counts = np.zeros((2, SLOTS), np.int32)
     for batch in batches:
         labels = batch["label"].to_numpy(zero_copy_only=False)
-        for label in (0, 1):
-            slots = batch["slots"].filter(labels == label).flatten().to_numpy()
-            counts[label] += np.bincount(slots, minlength=SLOTS)
-    seen = np.flatnonzero(counts.any(axis=0))
+        for label in np.unique(labels):
+            slots, _ = unpack_features(batch["features"].filter(labels == label))
+            counts[int(label)] += np.bincount(slots)[:SLOTS]
+    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"slot": seen, "poor": counts[0, seen], "good": counts[1, seen]})
 
 
-def _as_examples(texts: DataFrame, slots: np.ndarray) -> DataFrame:
-    """``label`` and ``features``: the places in ``slots`` that a text has, then the intercept."""
-
-    @frugal
-    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.full(SLOTS, -1, np.int32)
-        places[slots] = np.arange(len(slots))
-        for batch in batches:
-            features = places.take(batch["slots"].flatten().to_numpy())
-            known = np.flatnonzero(features >= 0)
-            offsets = known.searchsorted(offsets_of(batch["slots"].value_lengths().to_numpy()))
-            features = np.insert(features[known], offsets[1:], len(slots))
-            lists = pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), features)
-            yield pa.record_batch({"label": batch["label"], "features": lists})
-
-    return texts.mapInArrow(renumber, "label boolean, features array<int>")
-
-
-def _fit_sigmoid(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """The slope and offset that turn a margin into log-odds, from a histogram of the margins."""
-
-    @F.arrow_udf("double")
-    def margin(features: pa.Array) -> pa.Array:
-        starts = offsets_of(features.value_lengths().to_numpy())[:-1]
-        return pa.array(np.add.reduceat(weights.take(features.flatten().to_numpy()), starts))
-
-    histogram = (
-        examples.groupBy(F.round(margin("features"), 2).alias("margin"))
-        .agg(F.count_if("label"), F.count_if(~F.col("label")))
-        .toArrow()
-        .sort_by("margin")
-    )
-    margins, good, poor = (column.to_numpy() for column in histogram.columns)
+def _fit_sigmoid(decisions: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slope and offset that turn a decision value into log-odds."""
+    order, good = np.lexsort([labels, decisions]), labels.sum()
     # Labels are softened by one example of each class, which keeps separable ones finite.
-    targets = good * (good.sum() + 1) / (good.sum() + 2) + poor / (poor.sum() + 2)
-    inputs, fitted = np.stack([margins, np.ones(len(margins))]), np.zeros(2)
+    targets = np.where(labels[order], (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
+    inputs, fitted = np.stack([decisions[order], np.ones(len(labels))]), np.zeros(2)
     for _ in range(NEWTON_STEPS):
         chances = _sigmoid(fitted @ inputs)
-        curvature = inputs * (good + poor) * chances * (1 - chances) @ inputs.T
-        fitted += np.linalg.pinv(curvature, 1e-10) @ inputs @ (targets - (good + poor) * chances)
+        curvature = inputs * chances * (1 - chances) @ inputs.T
+        fitted += np.linalg.pinv(curvature, 1e-10) @ inputs @ (targets - chances)
     return fitted
 
 

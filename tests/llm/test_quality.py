@@ -10,9 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from riverstage.llm import queries
-from riverstage.llm.dual_descent import Descent, fit_hinge_loss
+from riverstage.llm.dual_descent import FEATURE_TYPE, Descent, fit_hinge_loss
 from riverstage.llm.indicators import ngram_indicators
 from riverstage.llm.quality import (
+    INTERCEPT,
     QualityModel,
     keep_good,
     load_quality_model,
@@ -52,6 +53,12 @@ def slots_of(*listed, **settings) -> list[tuple[int, int]]:
     return [pair for owners, slots in parts for pair in zip(owners, slots, strict=True)]
 
 
+def examples(labelled_features):
+    packed = [(label, np.array(own, FEATURE_TYPE).tobytes()) for label, own in labelled_features]
+    numbered = [(row_no, *row) for row_no, row in enumerate(packed)]
+    return spread("row_no long, label boolean, features binary", numbered)
+
+
 @pytest.fixture(scope="module")
 def model() -> QualityModel:
     labels = table(LABELS, [(n, int(n % 5 > 0)) for n in range(300)] + [(None, 1), (301, None)])
@@ -73,11 +80,11 @@ def test_ngrams_are_indicators_of_words_pairs_and_shapes():
 
 def test_ratios_compare_each_slots_share_of_the_two_classes():
     held = [(True, [1, 2]), (True, [1, 2]), (True, [1, 9]), (False, [2, 3]), (False, [3])]
-    slots, ratios = log_count_ratios(spread("label boolean, slots array<int>", held), min_texts=2)
-    assert slots.tolist() == [1, 2, 3]
+    ratios = log_count_ratios(examples((label, [*own, INTERCEPT]) for label, own in held), 2)
+    assert np.flatnonzero(ratios).tolist() == [1, 2, 3]
     counts = [(3, 0), (2, 1), (0, 2)]
     expected = [math.log((good * 8 / 5 + 1) / (poor * 8 / 3 + 1)) for good, poor in counts]
-    assert ratios == pytest.approx(expected)
+    assert ratios[1:4] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("features_per_block", [10_000, 150])
@@ -95,10 +102,9 @@ def test_descent_reaches_the_optimum_of_a_dense_solver(features_per_block):
     def objective(weights):
         return weights @ weights / 2 + cost * np.maximum(1 - signed @ weights, 0).sum()
 
-    listed = list(zip((signs > 0).tolist(), map(np.flatnonzero, held), strict=True))
-    examples = spread("label boolean, features array<int>", listed)
+    listed = examples(zip((signs > 0).tolist(), map(np.flatnonzero, held), strict=True))
     descent = Descent(cost, tolerance=0.005, features_per_block=features_per_block)
-    fitted = fit_hinge_loss(examples, scales, descent) / scales
+    fitted = fit_hinge_loss(listed, scales, descent).weights / scales
     assert objective(fitted) == pytest.approx(objective(duals @ signed), rel=0.005)
 
 
