@@ -2,8 +2,8 @@
 
 import numpy as np
 
-# The part of a budget that is left to the exact search; it bounds the search's table.
-EXACT_TOKENS = 1 << 16
+# The part of a budget that the first search gets. That decides the cost only, never the sum.
+FIRST_SEARCH_TOKENS = 1 << 16
 
 
 def fit_budget(
@@ -11,48 +11,69 @@ def fit_budget(
     counts: np.ndarray,
     budget: int,
     seed: int,
-    exact_tokens: int = EXACT_TOKENS,
+    searched: int = FIRST_SEARCH_TOKENS,
 ) -> np.ndarray:
-    """How many of the ``counts`` documents of each positive length to take.
+    """How many of the ``counts`` documents of each positive length give the nearest possible sum.
 
-    All but ``exact_tokens`` of the budget is taken from every length in proportion, which keeps
-    the mix of lengths. A bounded knapsack then finds the sum closest to what remains.
+    Of two equally near sums that is the lower. All but ``searched`` tokens are first taken from
+    every length in proportion, which keeps the mix of lengths, and a bounded knapsack fills the
+    rest. Unless no sum can be nearer, documents are handed back and a wider search is made.
+
+    That ends: some best choice differs from the fully proportional one in at most twice as many
+    documents as the longest has tokens, since among more exchanges a few would cancel out
+    (Eisenbrand and Weismantel, 2018). So no search grows with the size of the source.
     """
-    taken = _proportional(lengths, counts, max(budget - exact_tokens, 0))
-    return taken + closest_subset(lengths, counts - taken, budget - int(taken @ lengths), seed)
+    ideal = _nearest_conceivable(lengths, counts, budget)
+    share = _proportional(lengths, counts, budget)
+    certain = np.maximum(share - 2 * lengths.max() // np.gcd.reduce(lengths), 0)
+    while True:
+        kept = _proportional(lengths, counts, max(budget - searched, 0)).clip(certain, share)
+        taken = kept + closest_subset(lengths, counts - kept, budget - int(kept @ lengths), seed)
+        if taken @ lengths == ideal or (kept == certain).all():
+            return taken
+        searched *= 4
 
 
 def closest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
     """The counts whose total length is nearest to ``budget``; of two equally near, the lower.
 
     Each length is offered in bundles of 1, 2, 4 and so on, in seeded order, so that no length is
-    favoured. The table notes which bundle first reached each sum.
+    favoured. The table holds the reachable sums through the first that is not below the budget,
+    and the bundle that first reached each. So a few long documents keep it small.
     """
-    limit = 2 * budget
     bundles = [
         (kind, amount)
         for kind, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist(), strict=True))
-        for amount in _powers_up_to(min(count, limit // length))
+        for amount in _powers_up_to(min(count, budget // length + 1))
     ]
-    reachable = np.arange(limit + 1) == 0
-    reached_by = np.zeros(limit + 1, np.int32)
+    ideal = _nearest_conceivable(lengths, counts, budget)
+    sums, reached_by = np.zeros(1, np.int64), np.zeros(1, np.int32)
     for bundle in np.random.RandomState(seed).permutation(len(bundles)).tolist():
-        if reachable[budget]:
+        if ideal in sums[-2:]:
             break
         kind, amount = bundles[bundle]
         weight = amount * lengths[kind]
-        new_sums = np.flatnonzero(reachable[:-weight] & ~reachable[weight:]) + weight
-        reachable[new_sums], reached_by[new_sums] = True, bundle
+        reached = sums[: sums.searchsorted(budget - weight) + 1] + weight
+        places = sums.searchsorted(reached)
+        is_new = sums.take(places, mode="clip") != reached
+        sums = np.insert(sums, places[is_new], reached[is_new])
+        end = sums.searchsorted(budget) + 1
+        sums, reached_by = sums[:end], np.insert(reached_by, places[is_new], bundle)[:end]
 
-    sums = np.flatnonzero(reachable)
     total, taken = sums[np.abs(sums - budget).argmin()], np.zeros(len(lengths), np.int64)
     while total:
-        kind, amount = bundles[reached_by[total]]
+        kind, amount = bundles[reached_by[sums.searchsorted(total)]]
         taken[kind] += amount
         total -= amount * lengths[kind]
     return taken
 
 
+def _nearest_conceivable(lengths: np.ndarray, counts: np.ndarray, budget: int) -> int:
+    """Every sum is a multiple of the lengths' common divisor, and at most their total."""
+    unit = int(np.gcd.reduce(lengths))
+    return min((budget + (unit - 1) // 2) // unit * unit, int(lengths @ counts))
+
+
 def _powers_up_to(count: int) -> list[int]:
     """Amounts that add up to ``count``, and in subsets to every smaller number."""
     powers = [1 << bit for bit in range((count + 1).bit_length() - 1)]
@@ -62,7 +83,7 @@ def _powers_up_to(count: int) -> list[int]:
 def _proportional(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """The same share of every length, rounded down; what is lost goes to the next shorter."""
     taken = np.zeros(len(lengths), np.int64)
-    total, offered, spent = int(lengths @ counts), 0, 0
+    total, offered, spent = max(int(lengths @ counts), 1), 0, 0
     for kind in np.argsort(-lengths).tolist():
         length, count = int(lengths[kind]), int(counts[kind])
         offered += length * count

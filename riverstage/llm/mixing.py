@@ -42,7 +42,9 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and weights
     listed twice add up. A null size is 0; such a document comes with every whole pass only.
-    Repeated rows are separate documents. The draw depends on ``seed`` and ``doc_id`` alone.
+    Repeated rows are separate documents. Among those of one length a draw decides, which depends
+    on ``seed`` and ``doc_id`` alone, and of two equally near sums the lower is taken. A very long
+    document is never cut: it is taken if that comes nearer. An empty table stays empty.
     """
     rows = numbered(
         wrap(

@@ -24,15 +24,58 @@ SIZED = "doc_id long, source string, size long"
 WEIGHTS = "source string, weight double"
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(0, 9), min_size=1), st.integers(0, 400))
-def test_the_knapsack_finds_the_closest_sum(available, budget):
+def nearest_sum(available: dict[int, int], budget: int) -> int:
     sums = {0}
     for length, count in available.items():
         sums = {total + taken * length for total in sums for taken in range(count + 1)}
+    return min(sums, key=lambda total: (abs(total - budget), total))
+
+
+def assert_finds_the_nearest_sum(search, available: dict[int, int], budget: int, **settings):
     lengths, counts = np.array(list(available.items())).T
-    taken = closest_subset(lengths, counts, budget, seed=1)
+    taken = search(lengths, counts, budget, seed=1, **settings)
     assert ((0 <= taken) & (taken <= counts)).all()
-    assert taken @ lengths == min(sums, key=lambda total: (abs(total - budget), total))
+    assert taken @ lengths == nearest_sum(available, budget)
+
+
+@given(st.dictionaries(st.integers(1, 60), st.integers(0, 9), min_size=1), st.integers(0, 400))
+def test_the_knapsack_finds_the_closest_sum(available, budget):
+    assert_finds_the_nearest_sum(closest_subset, available, budget)
+
+
+def test_however_narrow_the_first_search_the_sum_is_the_nearest():
+    chance = random.Random(0)
+    for _ in range(1500):
+        available = {chance.randint(1, 14): chance.choice([1, 2, 90]) for _ in range(3)}
+        budget = chance.randint(0, sum(length * n for length, n in available.items()) + 9)
+        assert_finds_the_nearest_sum(fit_budget, available, budget, searched=1)
+
+
+@pytest.mark.parametrize(
+    ("available", "budget"),
+    [
+        ({24_000: 1, 38_000: 1, 41_000: 1, 192_000: 1}, 216_000),
+        ({20_000: 11, 19_000: 11}, 220_000),
+        ({10**9 + 7: 3, 10**9: 4, 5: 2}, 4 * 10**9 + 500),
+    ],
+)
+def test_long_documents_give_the_nearest_sum_to_a_large_budget(available, budget):
+    assert_finds_the_nearest_sum(fit_budget, available, budget)
+
+
+def test_a_huge_budget_that_no_sum_meets_needs_no_huge_search():
+    lengths = np.array([1, 1000])
+    assert fit_budget(lengths, np.array([1, 10**10]), 10**12 + 400, seed=0) @ lengths == 10**12 + 1
+
+
+def test_each_source_of_a_plan_gets_the_nearest_sum_that_its_documents_allow():
+    chance = random.Random(0)
+    corpus = [(n, f"source {n % 4}", chance.randrange(10**5)) for n in range(36)]
+    weights = spread(WEIGHTS, [(f"source {n}", 4.0 + n) for n in range(4)])
+    plan = plan_mix(spread(SIZED, corpus), F.col("size"), weights, 0.5, 1).toPandas()
+    for _, own in plan.groupby("source"):
+        sizes, target = own["size"], round(own.target.max())
+        assert sizes @ own.copies == nearest_sum(Counter(sizes), target)
 
 
 def test_a_huge_budget_is_met_exactly_with_the_same_share_of_every_length():
