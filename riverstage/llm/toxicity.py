@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from riverstage.llm.arrays import run_starts
 from riverstage.llm.frames import parts_for, whole_text
+from riverstage.llm.labelled import MAX_TRAINING_ROWS, labelled_texts
 from riverstage.llm.model_files import read_model_file, write_model_file
 from riverstage.llm.workers import frugal
 from riverstage.scratch import temporary_table
 
 NGRAM_LENGTHS = (4, 5)
 SLOT_BITS = 22
+SLICE_CHARACTERS = 1 << 20
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 TOXIC_FROM = 0.7
 # The likelihood-ratio statistic that an n-gram unrelated to the label passes once in 10,000.
@@ -64,19 +67,19 @@ class ToxicityModel:
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    max_training_rows: int = 200_000,
-    max_features: int = 20_000,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     regularisation: float = 0.01,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    At most ``max_training_rows`` labelled ids are used, picked by hash. That bounds the broadcast
-    which finds their texts, so the corpus is never shuffled. Labels with a null are ignored, and
-    an id labelled both ways is toxic. If no n-gram tells the classes apart, as with only one class
-    or no labels, every text scores the smoothed share of toxic labels.
+    At most ``max_training_rows`` labelled ids are used, picked by hash. Labels with a null are
+    ignored, an id labelled both ways is toxic, and repeated rows all count. Every n-gram with
+    enough evidence is a feature; the hash slots bound their number. If none tells the classes
+    apart, as with only one class or no labels, every text scores the smoothed share of toxic ones.
     """
-    with temporary_table(_labelled_texts(documents, labels, max_training_rows)) as examples:
-        return _fit(examples, max_features, regularisation)
+    labelled = labelled_texts(documents, labels, "toxic", max_training_rows)
+    with temporary_table(labelled.withColumn("text", F.make_valid_utf8(whole_text()))) as examples:
+        return _fit(examples, regularisation)
 
 
 def save_toxicity_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
@@ -97,7 +100,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, 1 from ``threshold`` on, to every row.
 
-    Only the text counts. A null or empty one has no n-grams and gets the model's base score.
+    Only the text counts, so repeated texts score alike. A null or empty one has no n-grams and gets
+    the model's base score; a very long one is read whole, in slices. An empty table stays empty.
     """
     scored = documents.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -110,15 +114,32 @@ def drop_toxic(
     return documents.where(model.score(F.col("text")) < threshold)
 
 
-def ngram_slots(text: str) -> np.ndarray:
-    """The hash slot of every character n-gram of the lower-cased text between two spaces."""
-    characters = np.frombuffer(f" {text} ".lower().encode("utf-32-le"), np.uint32)
+def count_ngrams(text: str, step: int = SLICE_CHARACTERS) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hash slots of the lower-cased text between two spaces, and their counts.
+
+    A text longer than ``step`` is counted in overlapping slices, which bounds the working memory.
+    """
+    padded = f" {text} ".lower()
+    if len(padded) <= step:
+        slots = np.sort(_ngram_slots(padded, step))
+        starts = run_starts(slots)
+        return slots[starts], np.diff(starts, append=len(slots))
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for start in range(0, len(padded), step):
+        np.add.at(counts, _ngram_slots(padded[start : start + step + max(NGRAM_LENGTHS)], step), 1)
+    slots = np.flatnonzero(counts)
+    return slots, counts[slots]
+
+
+def _ngram_slots(text: str, starts: int) -> np.ndarray:
+    """The hash slot of every n-gram that begins at one of the text's first characters."""
+    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     hashes, slots = characters * HASH_MULTIPLIER, []
     for length in range(2, max(NGRAM_LENGTHS) + 1):
         shorter = hashes[:-1]
         hashes = (shorter ^ (shorter >> 15) ^ characters[length - 1 :]) * HASH_MULTIPLIER
         if length in NGRAM_LENGTHS:
-            slots.append(hashes >> (32 - SLOT_BITS))
+            slots.append(hashes[:starts] >> (32 - SLOT_BITS))
     return np.concatenate(slots)
 
 
@@ -136,17 +157,17 @@ class _FeatureFinder:
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The places of the features that the text has, and their values before scaling."""
-        slots = np.sort(ngram_slots(text))
-        variety = np.count_nonzero(np.diff(slots)) / VARIETY_UNIT
-        found, counts = np.unique(slots[self._is_feature.take(slots)], return_counts=True)
-        places = np.append(self._slots.searchsorted(found), len(self._slots))
-        return places, _damped(np.append(counts, variety))
+        slots, counts = count_ngrams(text)
+        variety = max(len(slots) - 1, 0) / VARIETY_UNIT
+        found = np.flatnonzero(self._is_feature.take(slots))
+        places = np.append(self._slots.searchsorted(slots[found]), len(self._slots))
+        return places, _damped(np.append(counts[found], variety))
 
 
-def _fit(examples: DataFrame, max_features: int, regularisation: float) -> ToxicityModel:
+def _fit(examples: DataFrame, regularisation: float) -> ToxicityModel:
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     with temporary_table(_slot_totals(examples)) as counts:
-        slots, ratios = _log_count_ratios(counts, max_features)
+        slots, ratios = _log_count_ratios(counts)
     if not (toxic and clean and len(slots)):
         return ToxicityModel(slots[:0], np.zeros(1), math.log((toxic + 1) / (clean + 1)))
     ratios = np.append(ratios, VARIETY_RATIO)
@@ -165,27 +186,13 @@ def _fit(examples: DataFrame, max_features: int, regularisation: float) -> Toxic
     return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
-def _labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    chosen = (
-        labels.select("doc_id", "toxic")
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    # The few labelled rows of each of many scan tasks would make as many tiny files.
-    return labelled.select(F.make_valid_utf8(whole_text()).alias("text"), "toxic").hint("rebalance")
-
-
 @frugal
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slot's damped counts, summed over the clean and the toxic texts of a partition."""
     counts = np.zeros((2, 1 << SLOT_BITS), np.float32)
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-            slots, occurrences = np.unique(ngram_slots(text.as_py()), return_counts=True)
+            slots, occurrences = count_ngrams(text.as_py())
             counts[int(toxic)][slots] += _damped(occurrences)
     seen = np.flatnonzero(counts[0] + counts[1] > 0)
     yield pa.record_batch({"slot": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
@@ -199,8 +206,8 @@ def _slot_totals(examples: DataFrame) -> DataFrame:
     )
 
 
-def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted slots that best tell the classes apart, and their log-count ratios."""
+def _log_count_ratios(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted slots that tell the classes apart, and their log-count ratios."""
     toxic, clean = F.col("toxic"), F.col("clean")
     totals = counts.agg(F.sum(toxic), F.sum(clean)).first()
     toxic_total, clean_total = ((total or 0) + 1 for total in totals)
@@ -214,8 +221,6 @@ def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray,
     ratio = F.log((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
     telling = (
         counts.where(evidence >= MIN_EVIDENCE)
-        .orderBy(evidence.desc(), "slot")
-        .limit(max_features)
         .select("slot", ratio.alias("ratio"))
         .toArrow()
         .sort_by("slot")

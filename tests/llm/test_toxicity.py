@@ -1,11 +1,20 @@
+import math
+import random
+import string
+import zlib
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from riverstage.llm import queries
 from riverstage.llm.toxicity import (
+    ToxicityModel,
+    count_ngrams,
     drop_toxic,
     load_toxicity_model,
-    ngram_slots,
     save_toxicity_model,
     score_toxicity,
     train_toxicity_model,
@@ -38,8 +47,50 @@ def model():
 
 
 def test_ngrams_are_of_characters_and_ignore_case():
-    assert ngram_slots("ÉÉ漢").tolist() == ngram_slots("éé漢").tolist()
-    assert [len(ngram_slots(text)) for text in ("", "é", "éé", "éé漢")] == [0, 0, 1, 3]
+    assert np.array_equal(count_ngrams("ÉÉ漢"), count_ngrams("éé漢"))
+    assert [count_ngrams(text)[1].sum() for text in ("", "é", "éé", "éé漢")] == [0, 0, 1, 3]
+
+
+def test_counts_equal_those_of_the_substrings_wherever_a_text_is_sliced():
+    text = f"İ漢 {prose(0, 80, vocabulary=12)} 🌊"
+    padded = f" {text} ".lower()
+    ngrams = Counter(padded[at : at + n] for n in (4, 5) for at in range(len(padded) - n + 1))
+    assert sorted(count_ngrams(text)[1]) == sorted(ngrams.values())
+    for step in (1, 4, 5, 64, len(padded) - 1):
+        assert np.array_equal(count_ngrams(text, step), count_ngrams(text))
+
+
+def test_scores_equal_the_plain_sum_over_a_texts_ngrams(model):
+    weights = dict(zip(model.slots.tolist(), model.weights[:-1], strict=True))
+    for row in records(score_toxicity(documents([(1, insulting("w1", 0)), *ODD_ROWS]), model)):
+        counts = dict(zip(*count_ngrams(row["text"] or "", step=999), strict=True))
+        margin = sum(weights.get(slot, 0) * math.log2(1 + n) for slot, n in counts.items())
+        margin += model.bias + model.weights[-1] * math.log2(1 + max(len(counts) - 1, 0) / 1000)
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-margin)), rel=1e-4)
+
+
+def test_a_score_at_the_threshold_is_toxic():
+    undecided, corpus = ToxicityModel(np.empty(0, int), np.zeros(1), 0.0), documents([(1, "text")])
+    assert rows(score_toxicity(corpus, undecided, 0.5), "score", "predicted") == [(0.5, 1)]
+    assert drop_toxic(corpus, undecided, 0.5).count() == 0
+
+
+def test_every_ngram_with_enough_evidence_is_a_feature():
+    clean, toxic = ("".join(random.Random(n).choices(string.ascii_letters, k=8000)) for n in (0, 1))
+    corpus = documents(enumerate([clean, toxic] * 30))
+    model = train_toxicity_model(corpus, spread(LABELS, enumerate([1, 0] + [0, 1] * 29)))
+    one_sided = np.setxor1d(count_ngrams(clean)[0], count_ngrams(toxic)[0])
+    assert len(one_sided) > 30_000 and np.isin(one_sided, model.slots).all()
+
+
+def test_held_out_labels_play_no_part(spark, small_data, tmp_path):
+    labels = pq.read_table(small_data / "labels.parquet").to_pylist()
+    for row in labels:
+        row["toxic"] ^= zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(small_data / "documents.parquet")
+    before, after = (rows(queries.toxicity_scores(spark, own)) for own in (small_data, tmp_path))
+    assert np.array(after) == pytest.approx(np.array(before), abs=1e-6)
 
 
 def test_unseen_texts_are_judged_as_a_whole(model):
