@@ -36,7 +36,8 @@ def cut_into_pieces(
     The result has the columns of ``PIECE_SCHEMA``. Pieces count from 0, ``start`` is the number of
     ids before one, and all but a document's first are full. A null or empty text is one piece with
     just the end id. A repeated row or a null id gives pieces like any other row, and other columns
-    are ignored. Only the machine that plans the job needs ``tokenizer_file``.
+    are ignored. A very long text is tokenised in parts, with the same ids. An empty table has no
+    pieces. Only the machine that plans the job needs ``tokenizer_file``.
     """
     # Unpacked inside the task, the encoder's large tables are freed with it.
     packed_encoder = cloudpickle.dumps(load_encoder(tokenizer_file))

@@ -1,6 +1,8 @@
 """Token ids for batches of text, exactly as the ``tokenizers`` library gives them."""
 
 import json
+import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,6 +23,12 @@ SPACE_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 FIRST_THREE_BYTE_LEAD = 0xE0
 MAX_FAST_CHUNK_BYTES = 256
 
+# The split pattern always parts white space from what is before it, and a letter or digit from
+# punctuation. These Latin, Cyrillic, Thai, kana, Han and Hangul ones are in every Unicode table.
+OLD_LETTERS = "0-9A-Za-zА-яก-ฮぁ-んァ-ヶ一-龥가-힣"
+BEFORE_SAFE_CUT = re.compile(rf'\S(?=[ \t\n\r])|[{OLD_LETTERS}](?=[,.;:!?"/+，。、；：！？])')
+PART_CHARACTERS = 1 << 17
+
 
 def load_encoder(tokenizer_file: str) -> "Encoder":
     """The fastest encoder that suits a tokenizer's JSON file. Texts are never padded or cut."""
@@ -71,6 +79,16 @@ class ByteBpeEncoder(Encoder):
         self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """A very long text is encoded part by part, which bounds the working memory."""
+        if (pc.max(pc.binary_length(texts)).as_py() or 0) <= PART_CHARACTERS:
+            return self._encode_together(texts)
+        ids = [
+            np.concatenate([self._encode_together(pa.array([own])).values for own in _parts(text)])
+            for text in texts.to_pylist()
+        ]
+        return pa.LargeListArray.from_arrays(offsets_of([*map(len, ids)]), np.concatenate(ids))
+
+    def _encode_together(self, texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(texts)
         is_cut = np.append(_starts_chunk(data), True)
         is_cut[offsets] = True
@@ -103,6 +121,15 @@ class ByteBpeEncoder(Encoder):
         return pa.LargeListArray.from_arrays(token_offsets, ids)
 
 
+def _parts(text: str) -> Iterator[str]:
+    """Cut a text where no token can span the cut. A single run of letters has no such place."""
+    start = 0
+    while found := BEFORE_SAFE_CUT.search(text, start + PART_CHARACTERS):
+        yield text[start : found.end()]
+        start = found.end()
+    yield text[start:]
+
+
 def _starts_chunk(data: np.ndarray) -> np.ndarray:
     """Whether each byte is a space that is certainly not followed by white space."""
     is_visible = np.arange(256) > ord(" ")
@@ -124,6 +151,7 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
         not splitter["use_regex"],
         *(model[name] for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(own["lstrip"] or own["rstrip"] or " " in own["content"] for own in spec["added_tokens"]),
+        *(BEFORE_SAFE_CUT.search(own["content"]) for own in spec["added_tokens"]),
     ]
     merged_ids = [model["vocab"][left + right] for left, right in model["merges"]]
     return not any(extras) and merged_ids == sorted(set(merged_ids))

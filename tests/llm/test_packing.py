@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from riverstage.llm import tokenizing
 from riverstage.llm.bin_packing import best_fit_decreasing, improve_by_swaps, pack_bins
 from riverstage.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from riverstage.llm.tokenizing import ByteBpeEncoder, load_encoder
@@ -23,7 +26,7 @@ from tests.llm.corpus import (
 )
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1f", "'s", "'", "a", "Word", "é"]
-FRAGMENTS += ["12", "!", "漢", "🌊", "<|endoftext|>", "x" * 300]
+FRAGMENTS += ["12", "!", "漢", "🌊", "<|endoftext|>", "x" * 300, "。", "\r\n", "."]
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,29 @@ def test_the_fast_encoder_agrees_with_the_tokenizer(encoder, plain_ids, values):
     assert encoder.encode(texts("skipped", *values)[1:]).to_pylist() == list(map(plain_ids, values))
 
 
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+def test_cutting_texts_at_every_safe_place_changes_no_id(encoder, plain_ids, values):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokenizing, "PART_CHARACTERS", 0)
+        assert encoder.encode(texts(*values)).to_pylist() == list(map(plain_ids, values))
+
+
+@pytest.mark.parametrize("separator", ["\n", "。"])
+def test_a_long_text_without_spaces_reaches_the_tokenizer_in_parts(
+    encoder, plain_ids, monkeypatch, separator
+):
+    chance, sizes, encode = random.Random(0), [], tokenizing.Encoder.encode
+
+    def measuring(own, chunks):
+        sizes.append(chunks.nbytes)
+        return encode(own, chunks)
+
+    monkeypatch.setattr(tokenizing.Encoder, "encode", measuring)
+    text = separator.join("".join(chance.choices("川の水位が高い", k=20)) for _ in range(20_000))
+    assert encoder.encode(texts(text)).to_pylist() == [plain_ids(text)]
+    assert max(sizes) < 400_000 < len(text.encode()) / 3
+
+
 def test_the_fast_encoder_agrees_on_a_corpus(encoder, plain_ids, small_data):
     corpus = pq.read_table(small_data / "documents.parquet")["text"].combine_chunks()
     assert isinstance(encoder, ByteBpeEncoder)
@@ -67,6 +93,19 @@ def test_swaps_overfill_nothing_and_never_lower_the_squared_fills(lengths):
     assert len(after) <= len(before) and after @ after >= before @ before
 
 
+def test_packing_needs_as_few_bins_as_the_best_of_all_orders():
+    def bins_needed(lengths) -> int:
+        bins, room = 0, 0
+        for length in lengths:
+            bins, room = (bins, room - length) if length <= room else (bins + 1, 20 - length)
+        return bins
+
+    chance = random.Random(0)
+    for lengths in [[10] * 7, *[chance.choices(range(3, 13), k=7) for _ in range(100)]]:
+        fewest = min(map(bins_needed, permutations(lengths)))
+        assert pack_bins(np.array(lengths), 20).max() + 1 == fewest
+
+
 @pytest.mark.parametrize(
     ("start", "end"),
     [
