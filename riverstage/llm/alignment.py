@@ -10,7 +10,7 @@ def within_edits(first: np.ndarray, second: np.ndarray, max_edits: int) -> bool:
     """Whether at most ``max_edits`` insertions and deletions turn one sequence into the other."""
     needed = -(-(len(first) + len(second) - max_edits) // 2)
     # Items without a counterpart can never be matched, and equal ends always can.
-    first, second = _also_in(first, second), _also_in(second, first)
+    first, second = first[is_among(first, second)], second[is_among(second, first)]
     if min(len(first), len(second)) < needed:
         return False
     for _ in ("front", "back"):
@@ -22,11 +22,12 @@ def within_edits(first: np.ndarray, second: np.ndarray, max_edits: int) -> bool:
     return needed <= 0 or any(_matches_in_band(first, second, aim) >= needed for aim in aims)
 
 
-def _also_in(items: np.ndarray, others: np.ndarray) -> np.ndarray:
+def is_among(items: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, but several times faster on the hashes of one text."""
     if not len(others):
-        return items[:0]
+        return np.zeros(len(items), bool)
     others = np.sort(others)
-    return items[others.take(others.searchsorted(items), mode="clip") == items]
+    return others.take(others.searchsorted(items), mode="clip") == items
 
 
 def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:

@@ -23,6 +23,11 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
+def text_digest() -> Column:
+    """128 bits of the SHA-256 of the ``whole_text``, which identify it."""
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
+
+
 def nullable_key(value: Column) -> Column:
     """A join key under which null is a value like any other."""
     return F.struct(value.alias("value"))

@@ -1,15 +1,13 @@
 """Classes of near copies, found by Order MinHash and verified by banded alignment.
 
-The similarity of two texts is the share of matches in the best alignment of their word shingles:
-matched / (matched + unmatched). It equals the Jaccard similarity where shared passages keep their
-order, and is lower where they have moved. A class is a connected set of similar pairs.
-
+A class is a connected set of pairs that are similar as ``riverstage.llm.order_minhash`` defines it.
 Exact copies are reduced to one text first. The pairs of a bucket are then settled in two passes:
 
 1. Buckets are cut into blocks, and each block proposes only a spanning forest. That is linear
    work, and it joins up a family of near copies however large it is.
-2. Whatever still lies in different classes within a bucket is compared, block against block. So
-   no link is lost to the cutting or to a proposal that failed.
+2. Texts that still lie in different classes within a bucket go through an exact prefix filter,
+   and the classes that it cannot keep apart are compared, block against block. So no link is lost
+   to the cutting or to a proposal that failed, and a shared template costs no pairs.
 
 Both passes work on small bitmaps. Only the pairs that those cannot rule out are aligned.
 """
@@ -21,19 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.llm.alignment import within_edits
 from riverstage.llm.components import LINK_SCHEMA, linked_components
 from riverstage.llm.frames import (
     join_counted,
     join_narrow,
     nullable_key,
     numbered,
+    text_digest,
     unwrap,
     whole_text,
     wrap,
 )
 from riverstage.llm.order_minhash import SKETCH_SCHEMA, Bitmaps, OrderedBitmaps, OrderMinHash
+from riverstage.llm.rivals import rival_groups
 from riverstage.llm.workers import frugal
+from riverstage.operators.joins import salted_join
 from riverstage.scratch import scratch_table
 
 USUAL_METHOD = OrderMinHash()
@@ -52,8 +52,9 @@ def near_duplicate_classes(
 
     ``class_id`` is the lowest id in the class, and exactly one row with that id is ``kept``, also
     among repeated rows. A null id loses to any other. ``digest`` identifies the text. Case and
-    white space do not count, so null, empty and blank texts form one class. Other columns are
-    ignored. ``block_size`` bounds what a task compares at once and does not affect the result.
+    white space do not count, so null, empty and blank texts form one class. A very long text is
+    sketched and aligned whole. An empty table gives no rows, and other columns are ignored.
+    ``block_size`` bounds what a task compares at once, and loses no link.
     """
 
     @F.arrow_udf(SKETCH_SCHEMA)
@@ -62,7 +63,7 @@ def near_duplicate_classes(
         return map(method.sketch, batches)
 
     corpus = documents.select(
-        "doc_id", _digest().alias("digest"), F.make_valid_utf8(whole_text()).alias("text")
+        "doc_id", text_digest().alias("digest"), F.make_valid_utf8(whole_text()).alias("text")
     )
     rows = numbered(corpus.select("doc_id", "digest", sketch("text").alias("sketch")))
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "row_no")
@@ -102,7 +103,7 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = USUAL_METH
         .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
         .where(~F.col("all_stay"))
     )
-    rows = wrap(documents, id=nullable_key(F.col("doc_id")), digest=_digest())
+    rows = wrap(documents, id=nullable_key(F.col("doc_id")), digest=text_digest())
     kept = join_narrow(rows, losers, key, "left_anti")
     repeated_keepers = losers.where("one_stays")
     if not repeated_keepers.isEmpty():
@@ -111,29 +112,33 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = USUAL_METH
     return unwrap(kept)
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
-
-
 def _link_texts(
     distinct: DataFrame, corpus: DataFrame, method: OrderMinHash, block_size: int
 ) -> DataFrame:
     """``node`` and ``component`` for the distinct texts that have a near copy."""
-    sketches, nodes = distinct.select("node", "sketch.*"), distinct.select("node", "digest")
+    load = F.ceil(F.octet_length("sketch.bitmap") / MEMBER_BYTES).alias("load")
+    sketches, nodes = distinct.select("node", "sketch.*", load), distinct.select("node", "digest")
     members = _shared_bucket_members(sketches, block_size)
-    bitmaps = sketches.select("node", "shingles", "bitmap", "front")
+    bitmaps = sketches.select("node", "words", "bitmap", "front")
 
     blocks = members.select("bucket", "node", _block_among(F.col("blocks")).alias("tile"))
     proposed = scratch_table(_screen_tiles(blocks, bitmaps, _spanning_forest, method))
     # In a bucket of one block, every text with a possible partner is part of the forest.
-    wanted = _ends(proposed).union(members.where(F.col("blocks") > 1).select("node").distinct())
+    wanted = _ends(proposed).union(members.where(F.col("blocks") > 1).select("node")).distinct()
     wanted = scratch_table(nodes.join(wanted, "node", "left_semi"))
     texts = scratch_table(
         join_narrow(corpus, wanted, ["digest"]).select("node", "text").dropDuplicates(["node"])
     )
     first = linked_components(_verified(proposed, texts, method))
 
-    tiles = _tiles_across_components(scratch_table(_with_component(members, first)), block_size)
+    contested = _contested(_with_component(members.join(wanted, "node", "left_semi"), first))
+    if contested.isEmpty():
+        return first
+    groups = rival_groups(scratch_table(join_narrow(texts, contested, ["node"])), method)
+    if groups.isEmpty():
+        return first
+    rivals = scratch_table(join_narrow(contested, groups, ["component"]))
+    tiles = _tiles_across_components(rivals, block_size)
     remaining = _screen_tiles(tiles, bitmaps, _open_pairs, method)
     remaining = scratch_table(remaining.join(proposed, ["origin", "target"], "left_anti"))
     if remaining.isEmpty():
@@ -142,17 +147,35 @@ def _link_texts(
 
 
 def _shared_bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
-    """``bucket``, ``node``, its ``load`` and the bucket's ``blocks``, where a bucket has two."""
-    load = F.ceil(F.octet_length("bitmap") / MEMBER_BYTES)
-    entries = sketches.select("node", load.alias("load"), F.explode("buckets").alias("bucket"))
+    """``bucket``, ``node``, its ``load`` and the bucket's ``blocks``, where a bucket has two.
+
+    Near copies share many buckets; of those with the very same members, one is kept.
+    """
+    entries = sketches.select("node", "load", F.explode("buckets").alias("bucket"))
     shared = scratch_table(
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.ceil(F.sum("load") / block_size).alias("blocks"))
+        .agg(
+            F.count("*").alias("texts"),
+            F.ceil(F.sum("load") / block_size).alias("blocks"),
+            F.bit_xor(F.xxhash64("node")).alias("members"),
+        )
         .where(F.col("texts") > 1)
+        .groupBy("members", "texts", "blocks")
+        .agg(F.min("bucket").alias("bucket"))
     )
     return scratch_table(join_counted(entries, shared, "bucket", "texts", "node").drop("texts"))
 
 
+def _contested(members: DataFrame) -> DataFrame:
+    """``node``, ``load`` and ``component`` of the members that meet another component."""
+    members = scratch_table(members)
+    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"), is_mixed)
+    mixed = scratch_table(buckets.where("is_mixed"))
+    meeting = join_counted(members, mixed, "bucket", "texts", "node")
+    return scratch_table(meeting.select("node", "load", "component").distinct())
+
+
 def _block_among(blocks: Column) -> Column:
     """Every bucket is cut differently, so the forests of a large family interlock."""
     return F.pmod(F.xxhash64("bucket", "node"), blocks)
@@ -197,7 +220,7 @@ def _screen_tiles(
     tiles: DataFrame, bitmaps: DataFrame, find_pairs: PairFinder, method: OrderMinHash
 ) -> DataFrame:
     """The distinct pairs, ``origin`` above ``target``, that ``find_pairs`` gives in any tile."""
-    numbers = [name for name in tiles.columns if name not in ("bucket", "tile")] + ["shingles"]
+    numbers = [name for name in tiles.columns if name not in ("bucket", "tile")] + ["words"]
 
     @frugal
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +232,7 @@ def _screen_tiles(
             pairs = []
             for first, end in zip(offsets, offsets[1:], strict=False):
                 tile = {name: column[first:end] for name, column in columns.items()}
-                own = OrderedBitmaps(wholes[first:end], fronts[first:end], tile["shingles"])
+                own = OrderedBitmaps(wholes[first:end], fronts[first:end], tile["words"])
                 found = find_pairs(own, tile, method.max_difference())
                 pairs.extend(first + member for pair in found for member in pair)
                 if len(pairs) > BLOCK_SIZE**2 or end == offsets[-1]:
@@ -262,25 +285,23 @@ def _open_pairs(
 def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs whose whole texts align well enough."""
 
-    def is_similar(first: np.ndarray, second: np.ndarray) -> bool:
-        max_edits = int(method.max_difference() * (len(first) + len(second)))
-        return within_edits(first, second, max_edits)
-
     @F.arrow_udf("boolean")
     @frugal
     def align(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for origins, targets in batches:
-            yield pa.array(map(is_similar, method.shingles(origins), method.shingles(targets)))
+            yield pa.array(map(method.are_similar, method.split(origins), method.split(targets)))
 
-    texts = join_narrow(texts, scratch_table(_ends(pairs)), ["node"], "left_semi")
-    for end in ("origin", "target"):
-        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
+    uses = scratch_table(_ends(pairs).groupBy("node").count())
+    texts = join_narrow(texts, uses, ["node"], "left_semi")
+    for end, other in (("origin", "target"), ("target", "origin")):
+        own_texts, counts = texts.toDF(end, f"{end}_text"), uses.toDF(end, "count")
+        pairs = salted_join(pairs, own_texts, [end], [other], counts=counts)
     similar = pairs.where(align("origin_text", "target_text"))
     return scratch_table(similar.select("origin", "target"))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("origin", "target")).alias("node")).distinct()
+    return pairs.select(F.explode(F.array("origin", "target")).alias("node"))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:

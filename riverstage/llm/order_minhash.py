@@ -1,17 +1,24 @@
-"""Order MinHash sketches of word shingles (Marçais et al., 2019), and a bound on their overlap.
+"""Order MinHash sketches of word shingles (Marçais et al., 2019), and the similarity they find.
 
 Each shingle is labelled with the number of its occurrence, which makes a text a set. A signature
 is the few shingles with the lowest values under one hash function, in the order of the text. Two
 texts share it only if they share those shingles in that order.
+
+The similarity of two texts is the share of all their words that the best alignment matches, where
+only the words inside a shingle that both texts have can match. An edited word thus costs about one
+match and not five, words that agree by chance count for nothing, and moved passages count less.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from riverstage.llm.alignment import is_among, within_edits
 from riverstage.llm.arrays import (
     hash_rows,
     offsets_of,
@@ -22,59 +29,83 @@ from riverstage.llm.arrays import (
 )
 from riverstage.llm.words import hash_words
 
-SKETCH_SCHEMA = "shingles int, buckets array<long>, bitmap binary, front binary"
+SKETCH_SCHEMA = "words int, buckets array<long>, bitmap binary, front binary"
 SLICE_BYTES = 1 << 20
 HASHED_AT_ONCE = 1 << 20
-BITS_PER_SHINGLE = 2
+BITS_PER_WORD = 2
 # Keeps a similarity of exactly the threshold on the right side of floating-point rounding.
 ROUNDING = 1e-9
 
 
+class Text(NamedTuple):
+    """The hashes of a text's words, and of the shingle that starts at each but the last few."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+    def words_shared_with(self, other: "Text") -> np.ndarray:
+        """The words that lie in a shingle which the other text has too."""
+        width = len(self.words) - len(self.shingles) + 1
+        return self.words[np.convolve(is_among(self.shingles, other.shingles), np.ones(width)) > 0]
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """What counts as a near copy, and how it is looked for.
 
-    A pair of similarity s shares one signature with a probability of about s ** ``minima``. With
-    the defaults, 3 in 100,000 pairs right at the threshold share none of the ``signatures``.
+    Two texts share one signature with about the probability j ** ``minima``, where j is the Jaccard
+    similarity of their shingles. With the defaults, the threshold lies at about one changed word in
+    nine. There j is near 0.38, and 2 in 1,000 pairs share none of the ``signatures``.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    minima: int = 4
-    signatures: int = 20
+    minima: int = 2
+    signatures: int = 40
 
     def __post_init__(self) -> None:
-        if not 0.5 <= self.threshold <= 1:
-            raise ValueError("the similarity threshold must lie between 0.5 and 1")
+        if not 0.7 <= self.threshold <= 1:
+            raise ValueError("the similarity threshold must lie between 0.7 and 1")
 
-    def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Each lower-cased text's shingle hashes. A text with too few words is one shingle."""
+    def split(self, texts: pa.Array) -> Iterator[Text]:
+        """Each text, lower-cased. One with too few words is padded to a single shingle."""
         width = self.shingle_words
         for part in text_slices(texts, SLICE_BYTES):
             words, counts = hash_words(pc.utf8_lower(texts[part]))
             missing = np.maximum(width - counts, 0)
             words = np.insert(words, np.repeat(np.cumsum(counts), missing), 0)
-            hashes = hash_rows(np.lib.stride_tricks.sliding_window_view(words, width).T)
-            offsets = offsets_of(counts + missing)
-            for first, end in zip(offsets[:-1], offsets[1:] - width + 1, strict=True):
-                yield hashes[first:end]
+            shingles = hash_rows(np.lib.stride_tricks.sliding_window_view(words, width).T)
+            for first, end in pairwise(offsets_of(counts + missing).tolist()):
+                yield Text(words[first:end], shingles[first : end - width + 1])
+
+    def are_similar(self, first: Text, second: Text) -> bool:
+        """Whether a banded alignment of two whole texts reaches the threshold."""
+        total = len(first.words) + len(second.words)
+        shared = first.words_shared_with(second), second.words_shared_with(first)
+        edits_left = int(self.max_difference() * total) - (total - sum(map(len, shared)))
+        return edits_left >= 0 and within_edits(*shared, edits_left)
+
+    def longest_partner(self, words: int, matches: np.ndarray | int) -> np.ndarray:
+        """The most words that a near copy can have if it matches only so many of a text's."""
+        return np.int64(2 * matches / (1 - self.max_difference())) - words
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The fields of ``SKETCH_SCHEMA`` for each text.
 
         A bucket is a signature within a class of lengths, a power of two. A text also enters the
         class of its longest possible near copy, so unlike lengths never meet and like ones do.
-        ``bitmap`` covers all shingles, and ``front`` their first half.
+        ``bitmap`` covers all words, and ``front`` their first half.
         """
         multipliers = scramble(np.arange(self.signatures)) | np.uint64(1)
         sizes, samples, classes, bitmaps, fronts = [], [], [], [], []
-        for shingles in self.shingles(texts):
-            labelled = _with_occurrence_labels(shingles)
-            longest_copy = int(len(shingles) / self.threshold + ROUNDING)
-            sizes.append(len(shingles))
-            samples.append(shingles[self._lowest_places(labelled, multipliers)])
-            classes.append(sorted({len(shingles).bit_length(), longest_copy.bit_length()}))
-            bits = BITS_PER_SHINGLE << classes[-1][-1]
+        for words, shingles in self.split(texts):
+            places = self._lowest_places(_with_occurrence_labels(shingles), multipliers)
+            longest_copy = int(self.longest_partner(len(words), len(words)))
+            sizes.append(len(words))
+            samples.append(shingles[places])
+            classes.append(sorted({len(words).bit_length(), longest_copy.bit_length()}))
+            labelled = _with_occurrence_labels(words)
+            bits = BITS_PER_WORD << classes[-1][-1]
             bitmaps.append(_parity_bitmap(labelled, bits))
             fronts.append(_parity_bitmap(labelled[: len(labelled) // 2], bits // 2))
 
@@ -82,7 +113,7 @@ class OrderMinHash:
         signatures = hash_rows([*np.moveaxis(samples, 2, 0), multipliers]).repeat(entered, axis=0)
         buckets = hash_rows([signatures, np.concatenate(classes)[:, None]]).ravel().view(np.int64)
         fields = {
-            "shingles": pa.array(sizes, pa.int32()),
+            "words": pa.array(sizes, pa.int32()),
             "buckets": pa.ListArray.from_arrays(offsets_of(entered * self.signatures), buckets),
             "bitmap": pa.array(bitmaps, pa.binary()),
             "front": pa.array(fronts, pa.binary()),
@@ -90,8 +121,8 @@ class OrderMinHash:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def max_difference(self) -> float:
-        """The largest share of two near copies' shingles that an alignment leaves unmatched."""
-        return (1 - self.threshold) / (1 + self.threshold) + ROUNDING
+        """The largest share of two near copies' words that an alignment leaves unmatched."""
+        return 1 - self.threshold + ROUNDING
 
     def _lowest_places(self, labelled: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
         """For each hash function, the positions of the lowest shingles in ascending order."""
@@ -109,7 +140,7 @@ class OrderMinHash:
 class Bitmaps:
     """The parity bitmaps of the texts in one bucket, folded to a common width.
 
-    Shared shingles cancel out between two bitmaps, so each differing bit proves an unshared one.
+    Shared words cancel out between two bitmaps, so each differing bit proves an unshared one.
     That rules out most pairs without their texts, and never a pair of near copies.
     """
 
@@ -120,7 +151,7 @@ class Bitmaps:
         self._sizes = sizes
 
     def least_difference(self, member: int) -> np.ndarray:
-        """A lower bound on the unmatched share of shingles between one member and each member."""
+        """A lower bound on the unmatched share of words between one member and each member."""
         differing = np.bitwise_count(self._bits ^ self._bits[member]).sum(axis=1)
         return differing / (self._sizes + self._sizes[member])
 
@@ -129,7 +160,7 @@ class OrderedBitmaps(Bitmaps):
     """Bitmaps that also tell a text from most rearrangements of its passages.
 
     Matches never cross, so of two texts' front halves one has all its matches in the other. The
-    fronts thus differ by at most the unmatched shingles plus the back halves' difference in length.
+    fronts thus differ by at most the unmatched words plus the back halves' difference in length.
     """
 
     def __init__(
@@ -145,15 +176,15 @@ class OrderedBitmaps(Bitmaps):
         return np.maximum(super().least_difference(member), by_order)
 
 
-def _with_occurrence_labels(shingles: np.ndarray) -> np.ndarray:
-    """Give the second and later occurrences of a shingle hashes of their own."""
-    ordered = np.sort(shingles)
+def _with_occurrence_labels(items: np.ndarray) -> np.ndarray:
+    """Give the second and later occurrences of a word or shingle hashes of their own."""
+    ordered = np.sort(items)
     if (ordered[1:] != ordered[:-1]).all():
-        return shingles
-    occurrence = np.empty(len(shingles), np.int64)
+        return items
+    occurrence = np.empty(len(items), np.int64)
     repeats = np.diff(run_starts(ordered), append=len(ordered))
-    occurrence[np.argsort(shingles, kind="stable")] = places_in_runs(repeats)
-    return np.where(occurrence == 0, shingles, hash_rows([shingles, occurrence]))
+    occurrence[np.argsort(items, kind="stable")] = places_in_runs(repeats)
+    return np.where(occurrence == 0, items, hash_rows([items, occurrence]))
 
 
 def _parity_bitmap(labelled: np.ndarray, bits: int) -> bytes:

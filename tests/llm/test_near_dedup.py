@@ -2,16 +2,18 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riverstage.llm import alignment, near_dedup
+from riverstage.llm import alignment, near_dedup, queries
 from riverstage.llm.alignment import within_edits
 from riverstage.llm.components import LINK_SCHEMA, linked_components
 from riverstage.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from riverstage.llm.order_minhash import Bitmaps, OrderedBitmaps, OrderMinHash
+from riverstage.llm.rivals import rival_groups
 from tests.building import rows
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -27,23 +29,29 @@ from tests.llm.corpus import (
 
 
 def longest_common(first, second) -> int:
-    row = np.zeros(len(second) + 1, int)
+    row, second = np.zeros(len(second) + 1, int), np.array([hash(item) for item in second])
     for item in first:
-        matches = np.array([item == other for other in second], bool)
+        matches = second == hash(item)
         row[1:] = np.maximum.accumulate(np.maximum(row[1:], (row[:-1] + 1) * matches))
     return int(row[-1])
 
 
-def shingles(text) -> list[tuple]:
+def padded_words(text) -> list[str]:
     words = words_of((text or "").lower())
-    return [tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4))]
+    return words + [""] * (5 - len(words))
+
+
+def in_shared_shingles(words: list[str], others: list[str]) -> list[str]:
+    known = {tuple(others[start : start + 5]) for start in range(len(others) - 4)}
+    starts = [start for start in range(len(words) - 4) if tuple(words[start : start + 5]) in known]
+    return [words[place] for place in sorted({start + n for start in starts for n in range(5)})]
 
 
 def are_similar(first, second) -> bool:
-    first, second = shingles(first), shingles(second)
-    if 9 * (Counter(first) & Counter(second)).total() < 4 * (len(first) + len(second)):
-        return False
-    return 9 * longest_common(first, second) >= 4 * (len(first) + len(second))
+    first, second = padded_words(first), padded_words(second)
+    needed = 2 * (len(first) + len(second)) / 5
+    shared = in_shared_shingles(first, second), in_shared_shingles(second, first)
+    return min(map(len, shared)) >= needed and longest_common(*shared) >= needed
 
 
 def brute_force_classes(corpus: list[str]) -> list[tuple[int, int]]:
@@ -101,8 +109,8 @@ def test_very_long_repetitive_sequences_are_aligned():
 @given(st.lists(st.text("ab ", max_size=400), min_size=2, max_size=2))
 def test_bitmaps_never_overstate_a_difference(pair):
     sketch = OrderMinHash().sketch(texts(*pair))
-    bitmaps = Bitmaps(sketch.field("bitmap").to_pylist(), sketch.field("shingles").to_numpy())
-    first, second = (Counter(shingles(text)) for text in pair)
+    bitmaps = Bitmaps(sketch.field("bitmap").to_pylist(), sketch.field("words").to_numpy())
+    first, second = (Counter(padded_words(text)) for text in pair)
     unshared = (first - second).total() + (second - first).total()
     assert bitmaps.least_difference(0)[1] <= unshared / (first.total() + second.total())
 
@@ -114,15 +122,17 @@ def test_ordered_bitmaps_never_overstate_what_an_alignment_leaves_unmatched(sequ
     listed = texts(*[" ".join(map(str, own)) for own in sequences])
     sketch = OrderMinHash(shingle_words=1).sketch(listed)
     wholes, fronts = (sketch.field(name).to_pylist() for name in ("bitmap", "front"))
-    bounds = OrderedBitmaps(wholes, fronts, sketch.field("shingles").to_numpy()).least_difference(0)
+    bounds = OrderedBitmaps(wholes, fronts, sketch.field("words").to_numpy()).least_difference(0)
     for other, bound in zip(sequences, bounds, strict=True):
         both = len(first) + len(other)
         assert round(bound * both) <= both - 2 * longest_common(first, other)
 
 
 def test_signatures_depend_on_order_and_on_repetition():
+    method = OrderMinHash(minima=4, signatures=200)
+
     def shared(first, second):
-        one, other = OrderMinHash(signatures=200).sketch(texts(first, second)).to_pylist()
+        one, other = method.sketch(texts(first, second)).to_pylist()
         return len(set(one["buckets"]) & set(other["buckets"])) / len(set(one["buckets"]))
 
     text, refrain = prose(1, 1100), f" {prose(2, 10)}"
@@ -137,9 +147,9 @@ def test_classes_equal_those_of_comparing_all_pairs(block_size):
     for seed, size in enumerate([30, 62, 70, 131, 200]):
         family = [prose(seed, size)]
         for _ in range(20):
-            family.append(edited(chance.choice(family), chance.randrange(size // 28 + 1), chance))
+            family.append(edited(chance.choice(family), chance.randrange(size // 5), chance))
         corpus += [*family, swapped_halves(family[0]), edited(swapped_halves(family[0]), 1, chance)]
-    corpus += [f"{prose(50, 60)} {prose(seed, 6 + seed % 3)}" for seed in range(100, 130)]
+    corpus += [f"{prose(50, 60)} {prose(seed, 14 + seed % 5)}" for seed in range(100, 130)]
     chance.shuffle(corpus)
 
     expected = brute_force_classes(corpus)
@@ -157,7 +167,7 @@ def test_chains_that_span_many_tasks_become_one_component_each():
 
 
 def test_the_threshold_itself_is_similar_enough():
-    pairs = [prose(1, 44), prose(1, 54), prose(2, 44), prose(2, 55)]
+    pairs = [prose(1, 44), prose(1, 66), prose(2, 44), prose(2, 67)]
     found = near_duplicate_classes(documents(enumerate(pairs)))
     assert rows(found, "doc_id", "class_id", "class_size", "kept") == [
         (0, 0, 2, True),
@@ -188,6 +198,49 @@ def test_a_family_and_its_rearrangement_are_not_aligned_pair_by_pair(aligned):
     assert sum(aligned) < 20 * len(corpus)
 
 
+def test_pages_just_too_unlike_their_template_need_alignments_in_proportion(aligned):
+    pages = [(n, f"{prose(0, 400)} {prose(n, 105)}") for n in range(1, 601)]
+    assert set(rows(near_duplicate_classes(documents(pages)), "class_size")) == {(1,)}
+    assert len(aligned) == 1 and aligned[0] < 10 * len(pages)
+
+
+def test_the_prefix_filter_brings_every_similar_pair_together_and_few_others():
+    chance, passages = random.Random(0), [prose(seed, 5 + 3 * seed) for seed in range(12)]
+    pages = [" ".join(sorted(chance.choices(passages, k=3))) for _ in range(120)]
+    pages = [f"{page} {prose(100 + n, n % 25)}" for n, page in enumerate(pages)]
+    alone = [(n, n, page) for n, page in enumerate(pages)]
+    listed = spread("node long, component long, text string", alone)
+    groups = rival_groups(listed, OrderMinHash()).toPandas().groupby("bucket").component
+    together = {pair for _, own in groups for pair in combinations(sorted(own), 2)}
+    all_pairs = list(combinations(range(len(pages)), 2))
+    similar = {(one, other) for one, other in all_pairs if are_similar(pages[one], pages[other])}
+    assert len(similar) > 20 and similar <= together
+    assert len(together) < len(all_pairs) / 3
+
+
+def test_nine_in_ten_pairs_with_nine_in_ten_words_in_common_share_a_class(spark, medium_data):
+    folder = medium_data.with_name("sf0.1")
+    candidates = duckdb.sql(rf"""
+        WITH texts AS MATERIALIZED (
+            SELECT min(doc_id) AS id, regexp_extract_all(lower(text), '\S+') AS words
+            FROM '{folder}/documents.parquet' GROUP BY words),
+        triples AS MATERIALIZED (
+            FROM (SELECT DISTINCT id, len(words) AS size,
+                         hash(unnest(words), unnest(words[2:]), unnest(words[3:])) AS triple
+                  FROM texts)
+            QUALIFY count(*) OVER (PARTITION BY triple) BETWEEN 2 AND 100),
+        pairs AS (
+            SELECT a.id AS one, b.id AS other FROM triples a JOIN triples b USING (triple)
+            WHERE a.id < b.id GROUP BY a.id, b.id
+            HAVING count(*) > max(greatest(a.size, b.size)) / 3)
+        SELECT one, other, a.words, b.words
+        FROM pairs JOIN texts a ON a.id = one JOIN texts b ON b.id = other""").fetchall()
+    alike = [ids for *ids, a, b in candidates if 2 * longest_common(a, b) >= 0.9 * len(a + b)]
+    classes = dict(rows(queries.near_duplicates(spark, str(folder)), "doc_id", "class_id"))
+    found = sum(classes[one] == classes[other] for one, other in alike)
+    assert len(alike) > 1000 and found / len(alike) >= 0.9
+
+
 def test_one_row_of_each_class_stays_among_odd_rows_without_any_broadcast(as_if_large):
     long_copy = edited(ODD_ROWS[-1][1], 500, random.Random(0))
     corpus = [*ODD_ROWS, (7, long_copy, "copy"), (8, "A  ROW without an\nid", None)]
