@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.llm.frames import unwrap, wrap
+from riverstage.llm.frames import join_narrow, text_digest, unwrap, wrap
 from riverstage.operators.joins import join_lookup
 from riverstage.scratch import scratch_table
 
-MAX_RATIO = 0.01
-MIN_PAGES = 5
+MAX_RATIO = 0.05
 PADDING = " \t\r"
 
 
@@ -16,23 +15,27 @@ def remove_boilerplate(
     pages: DataFrame,
     site: Column,
     max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
+    classes: DataFrame | None = None,
     count_as: str | None = "removed_lines",
 ) -> DataFrame:
     """Drop from ``text`` the lines found on more than ``max_ratio`` of their site's pages.
 
     ``site`` is a host, such as ``url_host(col("url"))``, or any other origin; the rows where it is
-    null are one site. A line must also be on ``min_pages`` pages, or a small site would lose every
-    line. Lines end at a line feed and are compared by a 64-bit hash, without the spaces, tabs and
+    null are one site. A line on a single page does not recur, and stays however small its site is.
+    Lines end at a line feed and are compared by a 64-bit hash, without the spaces, tabs and
     carriage returns around them. Blank lines are layout and stay.
 
-    Every row is a page, a repeated or empty one too, and comes back with its number of removed
-    lines in the column ``count_as``, if any. The remaining lines keep their bytes and order. A
-    null text stays null, and a page of nothing but boilerplate becomes empty.
+    Equal texts are one page, in a line's count and in the site's total, so an article does not
+    become boilerplate by being repeated. Given the ``classes`` of ``near_duplicate_classes``, near
+    copies are one page too.
+
+    Every row comes back, with its number of removed lines in the column ``count_as``, if any; an
+    empty table stays empty. The remaining lines keep their bytes and order, also in a very long
+    text. A null text stays null, and a page of nothing but boilerplate becomes empty.
     """
-    rows = wrap(pages, site=F.xxhash64(site, site.isNull()))
-    lines = F.split("row.text", "\n")
-    boilerplate = _boilerplate_by_site(rows.withColumn("lines", lines), max_ratio, min_pages)
+    site = F.xxhash64(site, site.isNull())
+    boilerplate = _boilerplate_by_site(_outlines(pages, site, classes), max_ratio)
+    rows, lines = wrap(pages, site=site), F.split("row.text", "\n")
     rows = rows.withColumn("input", F.spark_partition_id())
     marked = join_lookup(rows, boilerplate, ["site"], spread_by=["input"], how="left")
     marked = marked.withColumn("lines", lines)
@@ -67,22 +70,31 @@ def _halving_strides(count: Column) -> Column:
     return F.transform(bits, lambda bit: F.pow(2, bit).cast("int"))
 
 
-def _boilerplate_by_site(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _outlines(pages: DataFrame, site: Column, classes: DataFrame | None) -> DataFrame:
+    """Each row's ``site``, the ``page`` that it is a copy of, and the hashes of its ``lines``."""
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    outlines = pages.select(site, text_digest(), lines)
+    outlines = scratch_table(outlines.toDF("site", "digest", "lines"))
+    if classes is None:
+        return outlines.withColumn("page", F.xxhash64("digest"))
+    copies = classes.where(F.col("class_size") > 1).select("digest", "class_id").distinct()
+    classed = join_narrow(outlines, scratch_table(copies), ["digest"], "left")
+    return classed.withColumn("page", F.coalesce("class_id", F.xxhash64("digest")))
+
+
+def _boilerplate_by_site(outlines: DataFrame, max_ratio: float) -> DataFrame:
     """``site``, the sorted hashes of its ``boilerplate``, and the ``strides`` to search them in.
 
     A site's list does not grow with its number of pages: each entry takes up over ``max_ratio`` of
     them, so there are fewer than the lines of its average page divided by that ratio.
     """
-    totals = scratch_table(
-        rows.groupBy("site").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages)
-    )
-    distinct_lines = F.array_distinct(F.transform("lines", _line_hash))
+    totals = scratch_table(outlines.groupBy("site").agg(F.count_distinct("page").alias("total")))
     recurring = scratch_table(
-        rows.select("site", F.explode(distinct_lines).alias("line"))
+        outlines.select("site", "page", F.explode("lines").alias("line"))
         .where(F.col("line") != _line_hash(F.lit("")))
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .agg(F.count_distinct("page").alias("pages"))
+        .where(F.col("pages") > 1)
     )
     return scratch_table(
         join_lookup(recurring, totals, ["site"], spread_by=["line"])

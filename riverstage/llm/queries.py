@@ -10,7 +10,7 @@ from riverstage.llm.collocations import mine_collocations
 from riverstage.llm.exact_dedup import exact_duplicates
 from riverstage.llm.frames import whole_text
 from riverstage.llm.language_model import score_texts, train_language_model
-from riverstage.llm.line_dedup import MAX_RATIO, MIN_PAGES, remove_boilerplate
+from riverstage.llm.line_dedup import MAX_RATIO, remove_boilerplate
 from riverstage.llm.mixing import cycled_weights, plan_mix
 from riverstage.llm.near_dedup import near_duplicate_classes
 from riverstage.llm.packing import cut_into_pieces, pack_pieces, pools_for
@@ -189,16 +189,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TEXTS_WITHOUT_BOILERPLATE_SQL = f"""
 WITH site_pages AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, count(*) OVER (PARTITION BY source) AS total,
+    SELECT row_number() OVER () AS row_no,
+           count(DISTINCT coalesce(text, '')) OVER (PARTITION BY source) AS total,
            doc_id, source, text, string_split(text, chr(10)) AS lines
     FROM documents
 ), lines AS (
     SELECT row_no, source, total, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no,
-           trim(line, ' ' || chr(9) || chr(13)) AS content
+           trim(line, ' ' || chr(9) || chr(13)) AS content, md5(text) AS page
     FROM site_pages
 ), counted AS (
-    SELECT *, count(DISTINCT row_no) OVER (PARTITION BY source, content) AS pages,
-           content <> '' AND pages >= {MIN_PAGES} AND pages / total > {MAX_RATIO} AS dropped
+    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, content) AS pages,
+           content <> '' AND pages > 1 AND pages / total > {MAX_RATIO} AS dropped
     FROM lines
 )
 SELECT doc_id, p.source,

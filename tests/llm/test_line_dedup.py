@@ -1,8 +1,10 @@
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from riverstage.llm.line_dedup import remove_boilerplate
+from riverstage.llm.line_dedup import MAX_RATIO, remove_boilerplate
 from riverstage.llm.url_filter import url_host
 from tests.building import rows
 from tests.llm.corpus import (
@@ -24,15 +26,38 @@ def test_a_line_goes_only_on_the_host_where_it_exceeds_the_ratio(as_if_large):
     # The addresses are made up.
     listed = [(f"https://small.test/{n}", f"menu\nown {n}") for n in range(3)]
     listed += [(f"https://LARGE.test/{n}", f"menu\nown {n}") for n in range(3)]
-    listed += [(f"https://large.test/{n}", None) for n in range(3, 6)]
+    listed += [(f"https://large.test/{n}", f"own {n}") for n in range(3, 6)]
     pages = spread("url string, text string", listed)
-    result = dict(rows(remove_boilerplate(pages, url_host(F.col("url")), 0.5, 2), "url", "text"))
+    result = dict(rows(remove_boilerplate(pages, url_host(F.col("url")), 0.5), "url", "text"))
     assert result == dict(listed) | {f"https://small.test/{n}": f"own {n}" for n in range(3)}
 
 
-def test_a_line_counts_once_per_page_and_small_sites_keep_their_lines():
-    corpus = [(1, "again\nagain\nagain\nboth", "a"), (2, "both", "a")]
-    assert cleaned(corpus, min_pages=3) == [["again\nagain\nagain\nboth", 0], ["both", 0]]
+def test_a_line_counts_once_per_page_and_equal_texts_are_one_page():
+    corpus = [(1, "again\nagain\nboth", "a"), (2, "both", "a"), (3, "again\nagain\nboth", "a")]
+    assert cleaned(corpus) == [["again\nagain", 1], ["", 1], ["again\nagain", 1]]
+
+
+@pytest.mark.parametrize("max_ratio", [0, 0.1, 0.3])
+def test_the_result_equals_that_of_counting_page_by_page(max_ratio):
+    chance = random.Random(0)
+    lines = [f"line {int(chance.paretovariate(0.5))}" for _ in range(600)]
+    corpus = [(n, "\n".join(lines[4 * n :][: n % 5]), f"site {n % 3}") for n in range(150)]
+    expected = []
+    for _, text, site in corpus:
+        pages = [page.split("\n") for page in {page for _, page, own in corpus if own == site}]
+        allowed, own = max(1, max_ratio * len(pages)), text.split("\n")
+        kept = [line for line in own if not line or sum(line in page for page in pages) <= allowed]
+        expected.append(["\n".join(kept), len(own) - len(kept)])
+    assert cleaned(corpus, max_ratio=max_ratio) == expected
+
+
+def test_the_ratio_decides_on_sites_of_fifty_pages(spark, medium_data):
+    pages = spark.read.parquet(str(medium_data / "documents.parquet"))
+    strict, usual, lenient = (
+        remove_boilerplate(pages, F.col("source"), ratio).agg(F.sum("removed_lines")).first()[0]
+        for ratio in (0, MAX_RATIO, 2 * MAX_RATIO)
+    )
+    assert strict > usual > lenient > 0
 
 
 def test_padding_is_ignored_and_what_stays_keeps_its_bytes():
@@ -43,7 +68,7 @@ def test_padding_is_ignored_and_what_stays_keeps_its_bytes():
         (4, None, None),
         (5, "foot", ""),
     ]
-    assert cleaned(corpus, min_pages=2) == [
+    assert cleaned(corpus) == [
         ["\n  kept \r\n", 2],
         ["", 1],
         ["\n \nFoot", 0],
@@ -59,15 +84,14 @@ def test_every_line_is_found_in_lists_of_any_length_up_to_a_very_long_page():
         (number, "\n".join([f"own {page}", *map(str, range(length))]), f"site {length}")
         for number, (length, page) in enumerate(pages)
     ]
-    assert cleaned(corpus, min_pages=2) == [[f"own {page}", length] for length, page in pages]
+    assert cleaned(corpus) == [[f"own {page}", length] for length, page in pages]
 
 
 def test_odd_rows_and_clashing_columns():
     many_lines = (908, "\n".join(map(str, range(100_000))), "odd")
     odd = with_clashes(documents([*ODD_ROWS, many_lines]), "kept", "removed_lines")
-    result = records(remove_boilerplate(odd, F.col("source"), min_pages=2))
+    result = records(remove_boilerplate(odd, F.col("source")))
     assert_clashes_survive(result)
     assert Counter((row["doc_id"], row["text"], row["removed_lines"]) for row in result) == Counter(
-        (doc_id, "", 1) if doc_id == 904 else (doc_id, text, 0)
-        for doc_id, text, _ in [*ODD_ROWS, many_lines]
+        (doc_id, text, 0) for doc_id, text, _ in [*ODD_ROWS, many_lines]
     )

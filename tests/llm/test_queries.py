@@ -159,3 +159,18 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_p
     assert mixed <= distinct + distinct
     assert Counter(row["doc_id"] for row in results[-1] if row["piece"] == 0) == mixed
     assert_gapless(results[-1], 2048)
+
+
+def test_one_whole_text_of_a_repeated_article_reaches_mixing_and_the_footer_goes(spark, tmp_path):
+    def copies(seed: int, count: int, edits: int) -> list[str]:
+        lines = [prose(100 * seed + n, 12) for n in range(10)]
+        return ["\n".join(lines).replace(" ", f" copy{n} ", edits) for n in range(count)]
+
+    families = [copies(11, 5, 0), copies(12, 500, 0), copies(13, 5, 1), copies(14, 500, 1)]
+    families += [[prose(n, 60)] for n in range(40)]
+    pages = [f"{text}\nall rights reserved" for family in families for text in family]
+    folder = write_folder(tmp_path, documents=[(*page, "site") for page in enumerate(pages)])
+    docs = queries.read_table(spark, folder, "documents")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = scratch_table(stage(spark, docs, folder))
+    assert sorted(row["text"] for row in records(docs)) == sorted(own[0] for own in families)
