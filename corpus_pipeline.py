@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``documents``. ``sf_dir`` is the data folder.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Further
+columns of any name pass through the first four unchanged, and packing ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from riverstage.llm import queries
 from riverstage.llm.line_dedup import remove_boilerplate
 from riverstage.llm.mixing import cycled_weights, mix_sources
-from riverstage.llm.near_dedup import drop_near_duplicates
+from riverstage.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from riverstage.llm.packing import cut_into_pieces, pack_pieces, pools_for
 from riverstage.llm.toxicity import drop_toxic, train_toxicity_model
 from riverstage.llm.words import word_count
@@ -18,14 +21,21 @@ from riverstage.scratch import scratch_table
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic; without labels, nothing."""
+    """Drop what a model of the folder's labelled documents finds toxic; without labels, nothing.
+
+    Null and empty texts get the model's base score, and repeated rows stay or go together.
+    """
     labelled = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, train_toxicity_model(*labelled))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate and recount ``n_chars``. Every row stays; null stays null."""
-    cleaned = remove_boilerplate(docs, site=F.col("source"), count_as=None)
+    """Cut each source's boilerplate and recount ``n_chars``. Every row stays; null stays null.
+
+    Exact and near copies count as one page, so a repeated article reaches the next stage whole.
+    """
+    classes = near_duplicate_classes(docs)
+    cleaned = remove_boilerplate(docs, site=F.col("source"), classes=classes, count_as=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -35,7 +45,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the mix takes it: not at all, once or twice, under its own id."""
+    """Give each row as often as the mix takes it: not at all, once or twice, under its own id.
+
+    A null text has no words, a null source is a source, and repeated rows are drawn separately.
+    """
     weights = cycled_weights(docs, queries.SOURCE_WEIGHTS)
     size = word_count(F.col("text"))
     return mix_sources(docs, size, weights, queries.MIX_SHARE, queries.MAX_REPEATS)
