@@ -4,15 +4,15 @@ A class is a connected set of pairs that are similar as ``riverstage.llm.order_m
 Exact copies are reduced to one text first. The pairs of a bucket are then settled in two passes:
 
 1. Buckets are cut into blocks, and each block proposes only a spanning forest. That is linear
-   work, and it joins up a family of near copies however large it is.
+   work on small bitmaps, and it joins up a family of near copies however large it is.
 2. Texts that still lie in different classes within a bucket go through an exact prefix filter,
    and the classes that it cannot keep apart are compared, block against block. So no link is lost
    to the cutting or to a proposal that failed, and a shared template costs no pairs.
 
-Both passes work on small bitmaps. Only the pairs that those cannot rule out are aligned.
+Neither pass makes a row for every pair: the second sends each text once per pair of blocks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +31,18 @@ from riverstage.llm.frames import (
     wrap,
 )
 from riverstage.llm.order_minhash import SKETCH_SCHEMA, Bitmaps, OrderedBitmaps, OrderMinHash
-from riverstage.llm.rivals import rival_groups
+from riverstage.llm.rivals import links_in_tile, rival_groups
 from riverstage.llm.workers import frugal
 from riverstage.operators.joins import salted_join
+from riverstage.operators.ranking import top_per_group
 from riverstage.scratch import scratch_table
 
 USUAL_METHOD = OrderMinHash()
 BLOCK_SIZE = 1024
-# A text with a larger bitmap counts as several members of a block.
+# A larger bitmap or text counts as several members of a block.
 MEMBER_BYTES = 4096
-
-# Takes a tile's bitmaps, its other columns and the largest difference; gives pairs of members.
-PairFinder = Callable[[Bitmaps, dict[str, np.ndarray], float], Iterator[tuple[int, int]]]
+# In so many of its buckets of several blocks, a text takes part in the first pass.
+FIRST_LARGE_BUCKETS = 3
 
 
 def near_duplicate_classes(
@@ -116,13 +116,11 @@ def _link_texts(
     distinct: DataFrame, corpus: DataFrame, method: OrderMinHash, block_size: int
 ) -> DataFrame:
     """``node`` and ``component`` for the distinct texts that have a near copy."""
-    load = F.ceil(F.octet_length("sketch.bitmap") / MEMBER_BYTES).alias("load")
-    sketches, nodes = distinct.select("node", "sketch.*", load), distinct.select("node", "digest")
+    sketches, nodes = distinct.select("node", "sketch.*"), distinct.select("node", "digest")
     members = _shared_bucket_members(sketches, block_size)
     bitmaps = sketches.select("node", "words", "bitmap", "front")
 
-    blocks = members.select("bucket", "node", _block_among(F.col("blocks")).alias("tile"))
-    proposed = scratch_table(_screen_tiles(blocks, bitmaps, _spanning_forest, method))
+    proposed = scratch_table(_proposals(_first_tiles(members).join(bitmaps, "node"), method))
     # In a bucket of one block, every text with a possible partner is part of the forest.
     wanted = _ends(proposed).union(members.where(F.col("blocks") > 1).select("node")).distinct()
     wanted = scratch_table(nodes.join(wanted, "node", "left_semi"))
@@ -134,16 +132,18 @@ def _link_texts(
     contested = _contested(_with_component(members.join(wanted, "node", "left_semi"), first))
     if contested.isEmpty():
         return first
-    groups = rival_groups(scratch_table(join_narrow(texts, contested, ["node"])), method)
+    contested = scratch_table(join_narrow(texts, contested, ["node"]).select("*", _load("text")))
+    groups = rival_groups(contested, method)
     if groups.isEmpty():
         return first
     rivals = scratch_table(join_narrow(contested, groups, ["component"]))
-    tiles = _tiles_across_components(rivals, block_size)
-    remaining = _screen_tiles(tiles, bitmaps, _open_pairs, method)
-    remaining = scratch_table(remaining.join(proposed, ["origin", "target"], "left_anti"))
-    if remaining.isEmpty():
-        return first
-    return _merged(first, _verified(remaining, texts, method))
+    tiles = _tiles_across_components(rivals, block_size).groupBy("bucket", "tile")
+    links = tiles.applyInArrow(lambda tile: links_in_tile(tile, method), LINK_SCHEMA)
+    return _merged(first, scratch_table(links))
+
+
+def _load(content: str) -> Column:
+    return (F.floor(F.octet_length(content) / (MEMBER_BYTES + 1)) + 1).alias("load")
 
 
 def _shared_bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
@@ -151,7 +151,7 @@ def _shared_bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
 
     Near copies share many buckets; of those with the very same members, one is kept.
     """
-    entries = sketches.select("node", "load", F.explode("buckets").alias("bucket"))
+    entries = sketches.select("node", _load("bitmap"), F.explode("buckets").alias("bucket"))
     shared = scratch_table(
         entries.groupBy("bucket")
         .agg(
@@ -166,14 +166,26 @@ def _shared_bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
     return scratch_table(join_counted(entries, shared, "bucket", "texts", "node").drop("texts"))
 
 
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``tile`` for the first pass.
+
+    A large family fills dozens of large buckets, of which a few join it up. Whatever the others
+    would have added is left to the second pass, which sees every member of every large bucket.
+    """
+    is_large, order = F.col("blocks") > 1, [F.col("blocks").desc(), "bucket"]
+    few = top_per_group(members.where(is_large), "turn", order, ["node"], FIRST_LARGE_BUCKETS)
+    taking_part = members.where(~is_large).unionByName(few.drop("turn"))
+    return taking_part.select("bucket", "node", _block_among(F.col("blocks")).alias("tile"))
+
+
 def _contested(members: DataFrame) -> DataFrame:
-    """``node``, ``load`` and ``component`` of the members that meet another component."""
+    """``node`` and ``component`` of the members that meet another component."""
     members = scratch_table(members)
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"), is_mixed)
     mixed = scratch_table(buckets.where("is_mixed"))
     meeting = join_counted(members, mixed, "bucket", "texts", "node")
-    return scratch_table(meeting.select("node", "load", "component").distinct())
+    return scratch_table(meeting.select("node", "component").distinct())
 
 
 def _block_among(blocks: Column) -> Column:
@@ -210,40 +222,35 @@ def _tiles_across_components(members: DataFrame, block_size: int) -> DataFrame:
             "bucket",
             "node",
             "component",
+            "text",
             (low * (outer + inner) + high).alias("tile"),
             (F.col("block") - F.col("partner")).alias("side"),
         )
     )
 
 
-def _screen_tiles(
-    tiles: DataFrame, bitmaps: DataFrame, find_pairs: PairFinder, method: OrderMinHash
-) -> DataFrame:
-    """The distinct pairs, ``origin`` above ``target``, that ``find_pairs`` gives in any tile."""
-    numbers = [name for name in tiles.columns if name not in ("bucket", "tile")] + ["words"]
+def _proposals(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The distinct pairs, ``origin`` above ``target``, in the spanning forest of any tile."""
 
     @frugal
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members, offsets = batch["members"].values, batch["members"].offsets.to_pylist()
-            columns = {name: members.field(name).to_numpy() for name in numbers}
-            wholes = members.field("bitmap").to_numpy(zero_copy_only=False)
-            fronts = members.field("front").to_numpy(zero_copy_only=False)
+            members = batch["members"]
+            offsets, fields = members.offsets.to_pylist(), members.values.flatten()
+            nodes, sizes, wholes, fronts = (own.to_numpy(zero_copy_only=False) for own in fields)
             pairs = []
             for first, end in zip(offsets, offsets[1:], strict=False):
-                tile = {name: column[first:end] for name, column in columns.items()}
-                own = OrderedBitmaps(wholes[first:end], fronts[first:end], tile["words"])
-                found = find_pairs(own, tile, method.max_difference())
+                own = OrderedBitmaps(wholes[first:end], fronts[first:end], sizes[first:end])
+                found = _spanning_forest(own, nodes[first:end], method.max_difference())
                 pairs.extend(first + member for pair in found for member in pair)
                 if len(pairs) > BLOCK_SIZE**2 or end == offsets[-1]:
-                    ends = columns["node"][pairs].reshape(-1, 2)
+                    ends = nodes[pairs].reshape(-1, 2)
                     yield pa.record_batch({"origin": ends.max(axis=1), "target": ends.min(axis=1)})
                     pairs = []
 
     return (
-        tiles.join(bitmaps, "node")
-        .groupBy("bucket", "tile")
-        .agg(F.collect_list(F.struct(*numbers, "bitmap", "front")).alias("members"))
+        tiles.groupBy("bucket", "tile")
+        .agg(F.collect_list(F.struct("node", "words", "bitmap", "front")).alias("members"))
         .select("members")
         .mapInArrow(screen, LINK_SCHEMA)
         .distinct()
@@ -251,13 +258,13 @@ def _screen_tiles(
 
 
 def _spanning_forest(
-    bitmaps: Bitmaps, tile: dict[str, np.ndarray], max_difference: float
+    bitmaps: Bitmaps, nodes: np.ndarray, max_difference: float
 ) -> Iterator[tuple[int, int]]:
     """Prim's algorithm: the closest possible pairs that connect whatever can be connected."""
-    size = len(tile["node"])
+    size = len(nodes)
     distance, nearest = np.full(size, np.inf), np.zeros(size, np.int64)
     waiting = np.ones(size, bool)
-    newest = tile["node"].argmin()
+    newest = nodes.argmin()
     for _ in range(size - 1):
         waiting[newest], distance[newest] = False, np.inf
         difference = bitmaps.least_difference(newest)
@@ -268,20 +275,6 @@ def _spanning_forest(
             yield nearest[newest], newest
 
 
-def _open_pairs(
-    bitmaps: Bitmaps, tile: dict[str, np.ndarray], max_difference: float
-) -> Iterator[tuple[int, int]]:
-    """The possible pairs of different components between two blocks, or within one (side 0)."""
-    component, side = tile["component"], tile["side"]
-    for member in np.flatnonzero(side <= 0):
-        if side[member] == 0:
-            others = component > component[member]
-        else:
-            others = (side > 0) & (component != component[member])
-        for other in np.flatnonzero(others & (bitmaps.least_difference(member) <= max_difference)):
-            yield member, other
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs whose whole texts align well enough."""
 

@@ -1,4 +1,6 @@
-"""An exact prefix filter that says which classes of texts may still hold near copies of each other.
+"""Which classes of texts may still hold near copies of each other, and which really do.
+
+The first is decided by an exact prefix filter, and the second inside tiles of whole texts.
 
 Shingles are put in order of rarity. If a shingle is the rarest that two texts share, all their
 matched words lie in shingles at least as common, which bounds the length of a possible partner. A
@@ -6,16 +8,17 @@ text whose common shingles cover too little of it thus offers only its rare ones
 many pages share, without making them near copies, brings none of them together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.llm.arrays import offsets_of
-from riverstage.llm.frames import join_counted
-from riverstage.llm.order_minhash import OrderMinHash
+from riverstage.llm.frames import join_counted, join_narrow
+from riverstage.llm.order_minhash import OrderedBitmaps, OrderMinHash, Text
 from riverstage.llm.workers import frugal
 from riverstage.scratch import scratch_table
 
@@ -33,12 +36,64 @@ def rival_groups(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         .agg(F.min("words").alias("words"), F.max("longest_partner").alias("longest_partner"))
     )
     offered = _by_several(offers, shortest=F.min("words"))
-    suitable = scratch_table(offered.where(F.col("longest_partner") >= F.col("shortest")))
-    # The many shingles that bring the very same components together make one bucket.
-    grouped = _by_several(suitable, bucket=F.bit_xor(F.xxhash64("component")))
+    suitable = offered.where(F.col("longest_partner") >= F.col("shortest"))
+    sizes = scratch_table(texts.groupBy("component").agg(F.count("*").alias("size")))
+    sized = scratch_table(join_narrow(suitable, sizes, ["component"]))
+    # A bucket goes by its largest component, which so meets all its smaller rivals at once.
+    grouped = _by_several(sized, bucket=F.max(F.struct("size", "component"))["component"])
     return scratch_table(grouped.select("bucket", "component").distinct())
 
 
+def links_in_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
+    """``origin`` and ``target`` of just enough near copies to join the tile's components.
+
+    The tile has ``node``, ``component`` and ``text``. Its members are paired across the sign of
+    their ``side``, or among themselves where that is 0. Two bounds rule out most pairs; the others
+    are aligned, likeliest first, and only while their components are still apart.
+    """
+    nodes, components, sides = (tile[name].to_numpy() for name in ("node", "component", "side"))
+    texts = tile["text"].combine_chunks()
+    sizes, _, wholes, fronts = method.sketch(texts).flatten()
+    bitmaps = OrderedBitmaps(wholes.to_pylist(), fronts.to_pylist(), sizes.to_numpy())
+    split, allowed, links = list(method.split(texts)), method.max_difference(), []
+    coverage = _Coverage(split, method.shingle_words)
+    for member in np.flatnonzero(sides <= 0):
+        possible = sides > 0 if sides[member] else nodes > nodes[member]
+        possible &= components != components[member]
+        possible &= bitmaps.least_difference(member) <= allowed
+        if not possible.any():
+            continue
+        difference = coverage.least_difference(member)
+        others = np.flatnonzero(possible & (difference <= allowed))
+        for other in others[np.argsort(difference[others])]:
+            ours, theirs = components[member], components[other]
+            if ours != theirs and method.are_similar(split[member], split[other]):
+                links += [member, other]
+                components = np.where(components == theirs, ours, components)
+    return pa.table({"origin": nodes[links[::2]], "target": nodes[links[1::2]]})
+
+
+class _Coverage:
+    """Counts, for all texts of a tile at once, their words inside one member's shingles."""
+
+    def __init__(self, texts: Sequence[Text], width: int) -> None:
+        self._width, self._sizes = width, np.array([len(text.words) for text in texts])
+        self._offsets = offsets_of(self._sizes - width + 1)
+        self._codes, _ = pd.factorize(np.concatenate([text.shingles for text in texts]))
+
+    def least_difference(self, member: int) -> np.ndarray:
+        """A lower bound on the unmatched share of words between one member and each member."""
+        is_own = np.zeros(len(self._codes), bool)
+        is_own[self._codes[self._offsets[member] : self._offsets[member + 1]]] = True
+        last_words = self._offsets[1:].repeat(self._width - 1)
+        starts_shared = np.insert(is_own.take(self._codes), last_words, False)
+        covered = starts_shared.copy()
+        for offset in range(1, self._width):
+            covered[offset:] |= starts_shared[:-offset]
+        matches = np.add.reduceat(covered, offsets_of(self._sizes)[:-1], dtype=np.int32)
+        return 1 - 2 * matches / (self._sizes + self._sizes[member])
+
+
 def _by_several(offers: DataFrame, **aggregates: Column) -> DataFrame:
     """The stored offers of the shingles that have several, with aggregates over each shingle's."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

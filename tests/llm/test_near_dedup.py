@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from riverstage.llm.alignment import within_edits
 from riverstage.llm.components import LINK_SCHEMA, linked_components
 from riverstage.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from riverstage.llm.order_minhash import Bitmaps, OrderedBitmaps, OrderMinHash
-from riverstage.llm.rivals import rival_groups
+from riverstage.llm.rivals import links_in_tile, rival_groups
 from tests.building import rows
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -78,7 +79,7 @@ def swapped_halves(text: str) -> str:
 
 @pytest.fixture
 def aligned(monkeypatch) -> list[int]:
-    """How many pairs each pass sends to the alignment."""
+    """How many pairs the first pass sends to the alignment."""
     counts, verified = [], near_dedup._verified
 
     def counting(pairs, *others):
@@ -198,10 +199,28 @@ def test_a_family_and_its_rearrangement_are_not_aligned_pair_by_pair(aligned):
     assert sum(aligned) < 20 * len(corpus)
 
 
-def test_pages_just_too_unlike_their_template_need_alignments_in_proportion(aligned):
+def test_a_tile_joins_what_all_pairs_join_with_fewer_alignments_than_members(monkeypatch):
+    chance, text, calls, align = random.Random(0), prose(0, 100), [], OrderMinHash.are_similar
+    monkeypatch.setattr(OrderMinHash, "are_similar", lambda *own: calls.append(1) or align(*own))
+    family = [edited(own, 3, chance) for own in [text] * 200 + [swapped_halves(text)] * 100]
+    strays = [edited(text, 14, chance) for _ in range(40)]
+    components = [0] * 200 + [1] * 100 + [*range(300, 340)]
+    tile = {"node": range(340), "component": components, "side": [0] * 340, "text": family + strays}
+    links = links_in_tile(pa.table(tile), OrderMinHash())
+    linked = {node for end in links.columns for node in end.to_pylist() if node >= 300}
+    assert linked == {
+        node
+        for node, stray in enumerate(strays, 300)
+        if any(are_similar(stray, other) for other in family + strays if other != stray)
+    }
+    assert 5 < len(linked) < 35 and len(calls) < 340
+
+
+def test_pages_just_too_unlike_their_template_need_alignments_in_proportion(aligned, monkeypatch):
+    monkeypatch.delattr(near_dedup, "_tiles_across_components")
     pages = [(n, f"{prose(0, 400)} {prose(n, 105)}") for n in range(1, 601)]
     assert set(rows(near_duplicate_classes(documents(pages)), "class_size")) == {(1,)}
-    assert len(aligned) == 1 and aligned[0] < 10 * len(pages)
+    assert sum(aligned) < 10 * len(pages)
 
 
 def test_the_prefix_filter_brings_every_similar_pair_together_and_few_others():
