@@ -41,8 +41,8 @@ USUAL_METHOD = OrderMinHash()
 BLOCK_SIZE = 1024
 # A larger bitmap or text counts as several members of a block.
 MEMBER_BYTES = 4096
-# In so many of its buckets of several blocks, a text takes part in the first pass.
-FIRST_LARGE_BUCKETS = 3
+# So many of a text's signatures take it into buckets of several blocks.
+LARGE_BUCKET_SIGNATURES = 3
 
 
 def near_duplicate_classes(
@@ -117,10 +117,11 @@ def _link_texts(
 ) -> DataFrame:
     """``node`` and ``component`` for the distinct texts that have a near copy."""
     sketches, nodes = distinct.select("node", "sketch.*"), distinct.select("node", "digest")
-    members = _shared_bucket_members(sketches, block_size)
+    members = _shared_bucket_members(sketches, method, block_size)
     bitmaps = sketches.select("node", "words", "bitmap", "front")
 
-    proposed = scratch_table(_proposals(_first_tiles(members).join(bitmaps, "node"), method))
+    blocks = members.withColumn("tile", _block_among(F.col("blocks")))
+    proposed = scratch_table(_proposals(blocks.join(bitmaps, "node"), method))
     # In a bucket of one block, every text with a possible partner is part of the forest.
     wanted = _ends(proposed).union(members.where(F.col("blocks") > 1).select("node")).distinct()
     wanted = scratch_table(nodes.join(wanted, "node", "left_semi"))
@@ -146,12 +147,14 @@ def _load(content: str) -> Column:
     return (F.floor(F.octet_length(content) / (MEMBER_BYTES + 1)) + 1).alias("load")
 
 
-def _shared_bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
-    """``bucket``, ``node``, its ``load`` and the bucket's ``blocks``, where a bucket has two.
+def _shared_bucket_members(sketches: DataFrame, method: OrderMinHash, block_size: int) -> DataFrame:
+    """``bucket``, ``node`` and the bucket's ``blocks``, where a bucket has two members or more.
 
-    Near copies share many buckets; of those with the very same members, one is kept.
+    Near copies share many buckets; of those with the very same members, one is kept. A large family
+    fills dozens of buckets of several blocks, and a few of those join it up. So a text enters just
+    a few, and what the others would add is left to the second pass, which sees all such texts.
     """
-    entries = sketches.select("node", _load("bitmap"), F.explode("buckets").alias("bucket"))
+    entries = _entries(sketches)
     shared = scratch_table(
         entries.groupBy("bucket")
         .agg(
@@ -163,26 +166,34 @@ def _shared_bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
         .groupBy("members", "texts", "blocks")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return scratch_table(join_counted(entries, shared, "bucket", "texts", "node").drop("texts"))
 
+    def within(buckets: DataFrame, offered: DataFrame) -> DataFrame:
+        found = join_counted(offered, buckets, "bucket", "texts", "node")
+        return found.select("bucket", "node", "blocks")
 
-def _first_tiles(members: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``tile`` for the first pass.
+    in_small = within(shared.where(F.col("blocks") == 1), entries)
+    large = scratch_table(shared.where(F.col("blocks") > 1))
+    if large.isEmpty():
+        return scratch_table(in_small)
+    is_early = F.col("place") % method.signatures < LARGE_BUCKET_SIGNATURES
+    early = scratch_table(within(large, entries.where(is_early)))
+    placed = scratch_table(early.select("node").distinct())
+    late = within(large, _entries(join_narrow(sketches, placed, ["node"], "left_anti")))
+    fullest_first = [F.col("blocks").desc(), "bucket"]
+    late = top_per_group(late, "turn", fullest_first, ["node"], LARGE_BUCKET_SIGNATURES)
+    return scratch_table(in_small.union(early).union(late.drop("turn")))
 
-    A large family fills dozens of large buckets, of which a few join it up. Whatever the others
-    would have added is left to the second pass, which sees every member of every large bucket.
-    """
-    is_large, order = F.col("blocks") > 1, [F.col("blocks").desc(), "bucket"]
-    few = top_per_group(members.where(is_large), "turn", order, ["node"], FIRST_LARGE_BUCKETS)
-    taking_part = members.where(~is_large).unionByName(few.drop("turn"))
-    return taking_part.select("bucket", "node", _block_among(F.col("blocks")).alias("tile"))
+
+def _entries(sketches: DataFrame) -> DataFrame:
+    buckets = F.posexplode("buckets").alias("place", "bucket")
+    return sketches.select("node", _load("bitmap"), buckets)
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of the members that meet another component."""
+    """``node`` and ``component`` of the members that may meet another component."""
     members = scratch_table(members)
-    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"), is_mixed)
+    is_mixed = (F.min("component") != F.max("component")) | (F.max("blocks") > 1)
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"), is_mixed.alias("is_mixed"))
     mixed = scratch_table(buckets.where("is_mixed"))
     meeting = join_counted(members, mixed, "bucket", "texts", "node")
     return scratch_table(meeting.select("node", "component").distinct())
