@@ -8,7 +8,7 @@ from riverstage.jobs.load import load_snapshots
 from riverstage.reports.rollups import daily_levels, merged_measures
 from riverstage.scratch import materialize
 from riverstage.sources.commits import APPENDS, REPLACES
-from riverstage.sources.partitions import CommittedTable, by_month
+from riverstage.sources.partitions import CommittedTable, by_day
 from riverstage.sources.warehouse import Warehouse
 
 KEY = ("full_date", "station_id")
@@ -24,12 +24,12 @@ def refresh_daily_summary(warehouse: Warehouse) -> DataFrame:
     """Bring the summary up to date with the stored facts, and return it.
 
     The first call summarises everything. Later calls read only the facts loaded since, upsert the
-    station-days that those touch, and rewrite only their months. Months from which facts were taken
+    station-days that those touch, and rewrite only their days. Months from which facts were taken
     away are summarised afresh. The summary's version is the number of the last fact commit in it,
     so no stop, repetition or compaction can count a reading twice.
     """
     location, facts = f"{warehouse.location}/daily_levels", warehouse.fact_table
-    summary = CommittedTable(warehouse.spark, location, SCHEMA, by_month("full_date"), KEY)
+    summary = CommittedTable(warehouse.spark, location, SCHEMA, by_day("full_date"), KEY)
     merged, newest = summary.contents().version, facts.last_number()
     if merged is None:
         days = daily_levels(warehouse.facts()).withColumn("new_readings", F.lit(0))

@@ -53,12 +53,12 @@ def test_after_a_one_row_load_upkeep_opens_and_rewrites_one_month(warehouse):
     warehouse.append_facts(facts(*[fact(f"2023-{month:02d}-01", 1) for month in range(1, 13)]))
     append(warehouse, 20)
     refresh_daily_summary(warehouse)
-    with unreadable(warehouse.location, "month=2023*"):
+    with unreadable(warehouse.location, "*=2023*"):
         append(warehouse, 21)
         with partitions_written(warehouse.location) as written:
             compact_facts(warehouse)
             refresh_daily_summary(warehouse)
-    assert written == {"fact_measurements/month=202401", "daily_levels/month=202401"}
+    assert written == {"fact_measurements/month=202401", "daily_levels/day=20240101"}
     assert len(warehouse.facts().inputFiles()) == 13
     summary = refresh_daily_summary(warehouse)
     assert rows(summary, "readings", "new_readings") == [(1, 0)] * 12 + [(2, 1)]
