@@ -95,7 +95,8 @@ def deduplicate_batch(
     The columns are ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. A group
     is all rows with identical text, in the batch or any snapshot; null counts as empty. Its
     largest id is ``keep_id``, where null loses to any other, and exactly one row with that id is
-    ``kept``: of a row that is delivered again, the snapshot's. Other columns are ignored.
+    ``kept``: of a row that is delivered again, the snapshot's. A very long text is hashed and
+    compared whole. Other columns are ignored.
     """
     incoming = scratch_table(_digest_counts(batch))
     suspects, parts = [incoming.where(F.col("copies") > 1).select("digest")], []

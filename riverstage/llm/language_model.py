@@ -123,7 +123,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``n_tokens`` includes the end token and ``n_known`` counts those seen in training. ``score`` is
     the text's log10 probability and ``perplexity`` its inverse geometric mean per token.
-    ``base_score`` is the log10 probability under add-half unigram counts, for comparison.
+    ``base_score`` is the log10 probability under add-half unigram counts, for comparison. An empty
+    table stays empty.
     """
 
     @F.arrow_udf(SCORE_SCHEMA)

@@ -64,7 +64,7 @@ def assign_shards(
     Every row is placed, a repeated one too. A null size or token count is 0, and the rows with a
     null group are one group. A group is never split: one that exceeds a shard makes its shard that
     much larger, and the others share the rest evenly. Ties go to the lowest shard, and slots
-    follow the order of input.
+    follow the order of input. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -42,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     Every row comes back once, repeated ones too. A rule without a path covers its whole host; one
     without a host or a verdict is ignored. A task holds only the rules of the hosts that enclose
-    its current URL, and the URLs of a hot host are spread over many ranges.
+    its current URL, and the URLs of a hot host are spread over many ranges. A very long URL is
+    judged whole, and an empty table stays empty.
     """
     url = F.make_valid_utf8("url")
     # Below its host a URL has a place by chance, so that a range can end anywhere among them.

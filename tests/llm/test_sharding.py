@@ -88,3 +88,20 @@ def test_null_measures_and_more_shards_than_groups():
     sharded = assign_shards(measured, 24).toPandas()
     assert_well_formed(sharded)
     assert sorted(sharded.shard) == [0, 0, 1]
+
+
+def test_placement_equals_trying_every_shard_for_every_group():
+    chance, importance = random.Random(0), (4, 2, 1)
+
+    def dot(first, second) -> int:
+        return sum(w * x * y for w, x, y in zip(importance, first, second, strict=True))
+
+    for shards in (1, 2, 7):
+        vectors = [[chance.randrange(9) for _ in importance] for _ in range(200)]
+        residual, expected = [[800 // shards] * 3 for _ in range(shards)], {}
+        found = place_vectors(np.array(vectors), np.array(residual), np.array(importance))
+        for group, own in sorted(enumerate(vectors), key=lambda item: -dot(item[1], item[1])):
+            products = [dot(own, room) for room in residual]
+            expected[group] = best = products.index(max(products))
+            residual[best] = [room - used for room, used in zip(residual[best], own, strict=True)]
+        assert dict(enumerate(found)) == expected
