@@ -24,7 +24,6 @@ from riverstage.llm.frames import (
     join_counted,
     join_narrow,
     nullable_key,
-    numbered,
     text_digest,
     unwrap,
     whole_text,
@@ -35,7 +34,7 @@ from riverstage.llm.rivals import links_in_tile, rival_groups
 from riverstage.llm.workers import frugal
 from riverstage.operators.joins import salted_join
 from riverstage.operators.ranking import top_per_group
-from riverstage.scratch import scratch_table
+from riverstage.scratch import scratch_table, temporary_table
 
 USUAL_METHOD = OrderMinHash()
 BLOCK_SIZE = 1024
@@ -65,16 +64,19 @@ def near_duplicate_classes(
     corpus = documents.select(
         "doc_id", text_digest().alias("digest"), F.make_valid_utf8(whole_text()).alias("text")
     )
-    rows = numbered(corpus.select("doc_id", "digest", sketch("text").alias("sketch")))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    sketched = corpus.select("doc_id", "digest", sketch("text").alias("sketch"), row_no)
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "row_no")
-    texts = scratch_table(
-        rows.groupBy("digest").agg(
-            F.min("row_no").alias("node"),
-            F.min(seniority).alias("keeper"),
-            F.count("*").alias("copies"),
-            F.first("sketch").alias("sketch"),
+    with temporary_table(sketched) as stored:
+        rows = scratch_table(stored.drop("sketch"))
+        texts = scratch_table(
+            stored.groupBy("digest").agg(
+                F.min("row_no").alias("node"),
+                F.min(seniority).alias("keeper"),
+                F.count("*").alias("copies"),
+                F.first("sketch").alias("sketch"),
+            )
         )
-    )
     components = _link_texts(texts, corpus, method, block_size)
 
     labelled = scratch_table(_with_component(texts.drop("sketch"), components))
@@ -86,7 +88,7 @@ def near_duplicate_classes(
             F.sum("copies").alias("class_size"),
         )
     )
-    members = join_counted(rows.drop("sketch"), labelled, "digest", "copies", "row_no")
+    members = join_counted(rows, labelled, "digest", "copies", "row_no")
     kept = (F.col("row_no") == F.col("kept_row")).alias("kept")
     return join_counted(members, classes, "component", "class_size", "row_no").select(
         "doc_id", "class_id", "class_size", kept, "digest"

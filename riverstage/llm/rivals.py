@@ -8,7 +8,7 @@ text whose common shingles cover too little of it thus offers only its rare ones
 many pages share, without making them near copies, brings none of them together.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverstage.llm.alignment import is_among
 from riverstage.llm.arrays import offsets_of
 from riverstage.llm.frames import join_counted, join_narrow
 from riverstage.llm.order_minhash import OrderedBitmaps, OrderMinHash, Text
-from riverstage.llm.workers import frugal
 from riverstage.scratch import scratch_table
 
-OFFER_COLUMNS = ("shingle", "component", "words", "longest_partner")
+HELD_COLUMNS = ("bundle", "component", "shingle", "uses")
+OFFER_COLUMNS = ("component", "size", "shingle", "words", "longest_partner")
+# The texts of a class have mostly the same shingles, so they look them up together, in bundles.
+BUNDLE_BYTES = 1 << 20
 
 
 def rival_groups(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -30,17 +33,17 @@ def rival_groups(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
     Two components that hold near copies of each other share at least one bucket.
     """
+    size = F.sum(F.octet_length("text") + 1).alias("size")
+    sizes = scratch_table(texts.groupBy("component").agg(size))
     offers = scratch_table(
-        _offers(texts, method)
-        .groupBy("shingle", "component")
+        _offers(join_narrow(texts, sizes, ["component"]), method)
+        .groupBy("shingle", "component", "size")
         .agg(F.min("words").alias("words"), F.max("longest_partner").alias("longest_partner"))
     )
     offered = _by_several(offers, shortest=F.min("words"))
-    suitable = offered.where(F.col("longest_partner") >= F.col("shortest"))
-    sizes = scratch_table(texts.groupBy("component").agg(F.count("*").alias("size")))
-    sized = scratch_table(join_narrow(suitable, sizes, ["component"]))
+    suitable = scratch_table(offered.where(F.col("longest_partner") >= F.col("shortest")))
     # A bucket goes by its largest component, which so meets all its smaller rivals at once.
-    grouped = _by_several(sized, bucket=F.max(F.struct("size", "component"))["component"])
+    grouped = _by_several(suitable, bucket=F.max(F.struct("size", "component"))["component"])
     return scratch_table(grouped.select("bucket", "component").distinct())
 
 
@@ -105,47 +108,46 @@ def _by_several(offers: DataFrame, **aggregates: Column) -> DataFrame:
 def _offers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """Each shingle that can be the rarest that a text shares with a near copy in another class."""
 
-    @F.arrow_udf("array<long>")
-    @frugal
-    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            own = [text.shingles.view(np.int64) for text in method.split(batch)]
-            yield pa.ListArray.from_arrays(offsets_of([*map(len, own)]), np.concatenate(own))
-
-    @frugal
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_text_offers(*row, method) for row in zip(*batch.columns, strict=True)]
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), OFFER_COLUMNS)
-
-    words = (F.size("shingles") + method.shingle_words - 1).alias("words")
-    places = (
-        texts.withColumn("shingles", shingles.asNondeterministic()("text"))
-        .select("node", "component", words, "shingles")
-        .select("node", "component", "words", F.posexplode("shingles").alias("place", "shingle"))
-    )
+    def shingles(bundle: pa.Table) -> pa.Table:
+        split = method.split(bundle["text"].combine_chunks())
+        own = np.concatenate([text.shingles for text in split]).view(np.int64)
+        keys = [bundle[name][0].as_py() for name in ("bundle", "component")]
+        columns = np.stack(np.broadcast_arrays(*keys, *np.unique(own, return_counts=True)))
+        return pa.table(list(columns), HELD_COLUMNS)
+
+    def offer(bundle: pa.Table, shared: pa.Table) -> pa.Table:
+        shared = shared.sort_by("shingle")
+        known, uses = shared["shingle"].to_numpy(), shared["uses"].to_numpy()
+        split = method.split(bundle["text"].combine_chunks())
+        found = np.concatenate([_text_offers(text, known, uses, method) for text in split], axis=1)
+        keys = [bundle[name][0].as_py() for name in ("component", "size")]
+        return pa.table(list(np.stack(np.broadcast_arrays(*keys, *found))), OFFER_COLUMNS)
+
+    share = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BUNDLE_BYTES))
+    bundles = texts.withColumn("bundle", F.xxhash64("component", share)).groupBy("bundle")
+    held = scratch_table(bundles.applyInArrow(shingles, _bigints(HELD_COLUMNS)))
     crosses = (F.min("component") != F.max("component")).alias("crosses")
-    counts = places.groupBy("shingle").agg(F.count("*").alias("uses"), crosses)
-    crossing = scratch_table(counts.where("crosses").drop("crosses"))
-    return (
-        join_counted(places, crossing, "shingle", "uses", "node")
-        .groupBy("node", "component", "words")
-        .agg(F.collect_list(F.struct("place", "shingle", "uses")).alias("shared"))
-        .drop("node")
-        .mapInArrow(offer, ", ".join(f"{name} long" for name in OFFER_COLUMNS))
-    )
+    counts = F.sum("uses").alias("uses"), F.count("*").alias("bundles")
+    crossing = scratch_table(held.groupBy("shingle").agg(*counts, crosses).where("crosses"))
+    shared = join_counted(held.drop("uses"), crossing, "shingle", "bundles", "bundle")
+    answers = shared.select("bundle", "shingle", "uses").groupBy("bundle")
+    return bundles.cogroup(answers).applyInArrow(offer, _bigints(OFFER_COLUMNS))
+
+
+def _bigints(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
 def _text_offers(
-    component: pa.Scalar, words: pa.Scalar, shared: pa.ListScalar, method: OrderMinHash
+    text: Text, crossing: np.ndarray, uses: np.ndarray, method: OrderMinHash
 ) -> np.ndarray:
-    places, shingles, uses = (field.to_numpy() for field in shared.values.flatten())
-    rarest_first, ranks = np.lexsort([shingles, uses]), np.arange(len(places))
-    commonest = np.full(words.as_py(), -1)
+    """Rows of shingles, the text's words and longest partners, given the sorted shared shingles."""
+    shingles, words = text.shingles.view(np.int64), len(text.words)
+    places = np.flatnonzero(is_among(shingles, crossing))
+    rarest_first = np.lexsort([shingles[places], uses[crossing.searchsorted(shingles[places])]])
+    places, ranks, commonest = places[rarest_first], np.arange(len(places)), np.full(words, -1)
     for offset in range(method.shingle_words):
-        covered = places[rarest_first] + offset
-        commonest[covered] = np.maximum(commonest[covered], ranks)
-    matches = len(commonest) - np.sort(commonest).searchsorted(ranks)
-    longest = method.longest_partner(len(commonest), matches)
-    offers = np.broadcast_arrays(shingles[rarest_first], component.as_py(), len(commonest), longest)
-    return np.stack(offers)[:, longest >= matches]
+        commonest[places + offset] = np.maximum(commonest[places + offset], ranks)
+    matches = words - np.sort(commonest).searchsorted(ranks)
+    longest = method.longest_partner(words, matches)
+    return np.stack(np.broadcast_arrays(shingles[places], words, longest))[:, longest >= matches]
