@@ -150,12 +150,12 @@ class _AnswerReader(datasource.DataSourceReader):
     def __init__(self, files: list[str], connection: Connection) -> None:
         self.files, self.connection, self.wanted = files, connection, pc.scalar(True)
 
-    def pushFilters(self, filters: list[datasource.Filter]) -> Iterator[datasource.Filter]:
-        for offered in filters:
-            if (condition := _request_condition(offered)) is None:
-                yield offered
-            else:
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        """Take on what the plan can decide. Spark is still asked to check every filter."""
+        for condition in map(_request_condition, filters):
+            if condition is not None:
                 self.wanted &= condition
+        return filters
 
     def partitions(self) -> list[datasource.InputPartition]:
         return [datasource.InputPartition(file) for file in self.files]
