@@ -67,38 +67,31 @@ def _item_by_item(text: Column, outline: Column, kind: ArrayType | StructType) -
 
     As such a text, a string looks like the JSON inside it. Its ``outline`` tells the two apart.
     """
-
-    def read(parts: Column) -> Column:
-        unless_scalar = F.when(parts.isNotNull() | outline.isNull(), text)
-        read_parts = _items if isinstance(kind, ArrayType) else _fields
-        return read_parts(unless_scalar, F.coalesce(parts, F.array()), kind)
-
-    return _using(outline.try_cast("array<variant>"), read)
-
-
-def _items(text: Column, outlines: Column, kind: ArrayType) -> Column:
-    items = F.from_json(text, ArrayType(StringType()), STRICT_JSON)
-    return F.zip_with(items, outlines, lambda item, own: _item_by_item(item, own, kind.elementType))
-
-
-def _fields(text: Column, keys_and_outlines: Column, kind: StructType) -> Column:
+    parts = outline.try_cast("array<variant>")
+    if isinstance(kind, ArrayType):
+        items, item_kind = F.from_json(text, ArrayType(StringType()), STRICT_JSON), kind.elementType
+        return F.zip_with(items, parts, lambda item, own: _item_by_item(item, own, item_kind))
     nested = {field.name for field in kind if isinstance(field.dataType, ArrayType | StructType)}
     shallow = [StructField(one.name, StringType()) if one.name in nested else one for one in kind]
 
-    def outline_of(name: str) -> Column:
-        def follows_name(_: Column, place: Column) -> Column:
-            key = F.get(keys_and_outlines, place - 1).try_cast("string")
-            return (place % 2 == 1) & (key == name)
-
-        return F.try_element_at(F.filter(keys_and_outlines, follows_name), F.lit(-1))
-
-    def with_nested(outer: Column) -> Column:
+    def with_nested(outer: Column, keys_and_values: Column) -> Column:
         values = {name: outer[name] for name in kind.names}
         for name in nested:
-            values[name] = _item_by_item(outer[name], outline_of(name), kind[name].dataType)
-        return F.struct(*[value.alias(name) for name, value in values.items()])
+            own = _last_value(keys_and_values, name)
+            values[name] = _item_by_item(outer[name], own, kind[name].dataType)
+        fields = F.struct(*[value.alias(name) for name, value in values.items()])
+        return F.when(keys_and_values.isNotNull(), fields)
+
+    # Both are bound by one lambda, as every level of those makes a plan slower to analyse.
+    parsed = F.from_json(text, StructType(shallow), STRICT_JSON)
+    return F.zip_with(F.array(parsed), F.array(parts), with_nested)[0]
+
+
+def _last_value(keys_and_values: Column, name: str) -> Column:
+    def follows_name(_: Column, place: Column) -> Column:
+        return (place % 2 == 1) & (F.get(keys_and_values, place - 1).try_cast("string") == name)
 
-    return _using(F.from_json(text, StructType(shallow), STRICT_JSON), with_nested)
+    return F.try_element_at(F.filter(keys_and_values, follows_name), F.lit(-1))
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:
