@@ -3,13 +3,17 @@
 Every dimension is a list of the block's vectors sorted by that component. Queries have weights of
 both signs, so the lists are read from both ends inwards, and all queries share the reading. An
 unread component lies between its list's two frontiers, which bounds every score from both sides.
+
+Only the first round bounds all vectors. A vector whose upper bound falls below a query's k-th lower
+bound is out for good, so each later round bounds just that query's remaining contenders.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 
-BOUNDS_AT_ONCE = 1 << 20
+BOUNDS_AT_ONCE = 1 << 19
 LARGEST_EXACT_FLOAT = 2**53
 LARGEST_SCORE = 2**63 - 1
 
@@ -32,6 +36,7 @@ class SortedLists:
         self._is_read = np.zeros(vectors.shape, bool)
         self._components = np.zeros_like(vectors)
         self._depth = 0
+        self._rounds: list[tuple[np.ndarray, np.ndarray]] = []
 
     @property
     def unread(self) -> int:
@@ -52,34 +57,52 @@ class SortedLists:
         high = np.where(self._is_read, self._components, self._values[-1 - frontier])
         return high + low, high - low
 
+    def bounds(
+        self, round_no: int, queries: np.ndarray, places: np.ndarray | slice
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Twice the lowest and highest possible scores of some vectors, which keeps them integers.
+
+        The lists are read on only when the first query asks for a further round.
+        """
+        while len(self._rounds) <= round_no:
+            self.read_on()
+            self._rounds.append(self.intervals())
+        sums, spans = self._rounds[round_no]
+        middle, slack = queries @ sums[places].T, np.abs(queries) @ spans[places].T
+        return middle - slack, middle + slack
+
 
 def top_in_block(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    vectors: np.ndarray,
+    ids: np.ndarray,
+    k: int,
+    floors: Sequence[int | None] | None = None,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, the places and scores of its ``k`` best vectors of another id.
 
     ``ids`` must be ascending, as ties go to the earlier vector. A query stops reading as soon as
     no outsider's upper bound reaches its k-th lower bound. Only then are its winners' scores
-    resolved; one beyond the range of a bigint is given as the end of that range.
+    resolved; one beyond the range of a bigint is given as the end of that range. Scores below a
+    query's entry in ``floors``, such as its k-th best from other blocks, are left out.
     """
     queries, vectors = exact_numbers(queries, vectors)
-    lists, waiting = SortedLists(vectors), np.arange(len(queries))
-    kth = max(len(vectors) - k, 0)
-    while len(waiting):
-        lists.read_on()
-        sums, spans = lists.intervals()
-        undecided = []
-        for chunk in np.array_split(waiting, -(-len(waiting) * len(vectors) // BOUNDS_AT_ONCE)):
-            # All bounds are doubled, which keeps them integers.
-            middle, slack = queries[chunk] @ sums.T, np.abs(queries[chunk]) @ spans.T
-            allowed = query_ids[chunk, None] != ids
-            lower = np.where(allowed, middle - slack, -np.inf)
-            contends = allowed & (middle + slack >= np.partition(lower, kth)[:, [kth]])
-            stops = (contends.sum(axis=1) <= k) | (not lists.unread)
-            undecided.append(chunk[~stops])
-            for row in np.flatnonzero(stops):
-                places = np.flatnonzero(contends[row])
-                scores = (vectors[places] @ queries[chunk[row]]).clip(-LARGEST_SCORE, LARGEST_SCORE)
-                best = np.argsort(-scores, kind="stable")[:k]
-                yield chunk[row], places[best], scores[best].astype(np.int64)
-        waiting = np.concatenate(undecided)
+    lists, step = SortedLists(vectors), max(1, BOUNDS_AT_ONCE // len(vectors))
+    for first in range(0, len(queries), step):
+        lowers, uppers = lists.bounds(0, queries[first : first + step], slice(None))
+        for query, lower, upper in zip(count(first), lowers, uppers):
+            floor = floors[query] if floors else None
+            # A score at the lower end of the range stands for any lower one too.
+            floor = -np.inf if floor in (None, -LARGEST_SCORE) else floor
+            places = np.flatnonzero((upper >= 2 * floor) & (ids != query_ids[query]))
+            lower, upper = lower[places], upper[places]
+            for round_no in count(1):
+                if len(places) > k:
+                    places = places[upper >= max(np.partition(lower, -k)[-k], 2 * floor)]
+                if len(places) <= k or (lower == upper).all():
+                    break
+                lower, upper = lists.bounds(round_no, queries[query], places)
+            scores = (vectors[places] @ queries[query]).clip(-LARGEST_SCORE, LARGEST_SCORE)
+            best = np.argsort(-scores, kind="stable")[: min(k, (scores >= floor).sum())]
+            yield query, places[best], scores[best].astype(np.int64)

@@ -2,7 +2,10 @@
 
 Queries and vectors are cut into blocks of bounded size, and every query block meets every vector
 block once. Each such tile is searched by no-random-access aggregation over its sorted lists and
-gives ``k`` rows per query, of which Spark keeps the best ``k``.
+gives at most ``k`` rows per query, of which Spark keeps the best ``k``.
+
+The vector blocks are searched in waves of growing size. Each query takes its k-th score so far into
+the next wave, where that rules out nearly all vectors at once and most tiles give it no row.
 """
 
 import numpy as np
@@ -14,8 +17,10 @@ from pyspark.sql import functions as F
 from riverstage.llm.frames import numbered, parts_for, shuffle_partitions
 from riverstage.llm.sorted_lists import top_in_block
 from riverstage.operators.ranking import top_per_group
+from riverstage.scratch import scratch_table
 
 COMPONENTS_PER_BLOCK = 1 << 19
+WAVE_GROWTH = 8
 MATCH_COLUMNS = ("query_no", "query_id", "vec_id", "score")
 
 
@@ -40,25 +45,58 @@ def top_k_inner_products(
 
     Both inputs are as ``quantise`` gives them. Ties go to the smaller id, and a query never matches
     its own id. With fewer than ``k`` vectors a query gets them all, and with none, no row. Shorter
-    vectors are padded with zeros. Repeated rows count separately, as queries and as matches.
+    vectors are padded with zeros. Repeated rows count separately, as queries and as matches. A
+    very long vector counts whole, in a block apart from the short ones. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = (numbered(side.select("vec_id", "vector")) for side in (queries, vectors))
-    (query_count, query_width), (vector_count, vector_width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, vectors)
-    )
-    width = max(1, min(query_width or 0, vector_width or 0))
-    query_blocks = parts_for(query_count * max(width, k), block_components)
-    vector_blocks = parts_for(vector_count * width, block_components)
+    queries, query_blocks = _in_blocks(queries, k, block_components)
+    vectors, vector_blocks = _in_blocks(vectors, 1, block_components)
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        return top_per_group(matches, "rank", [F.col("score").desc(), "vec_id"], ["query_no"], k)
+
+    searched = min(parts_for(shuffle_partitions(queries), query_blocks), vector_blocks)
+    unbounded = queries.withColumn("floor", F.lit(None).cast("long"))
+    best = best_of(_search(unbounded, range(query_blocks), vectors, range(searched), k))
+    while searched < vector_blocks:
+        wave = range(searched, min(searched * WAVE_GROWTH, vector_blocks))
+        best, searched = scratch_table(best), wave.stop
+        floors = best.where(F.col("rank") == k).select("query_no", "score").toDF("row_no", "floor")
+        bounded = queries.join(floors, "row_no", "left")
+        found = _search(bounded, range(query_blocks), vectors, wave, k)
+        best = best_of(found.unionByName(best.drop("rank")))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _in_blocks(side: DataFrame, least_width: int, components: int) -> tuple[DataFrame, int]:
+    """Add each row's ``block``, and count the blocks. Lengths in a block differ at most twofold."""
+    length = F.greatest(F.size("vector"), F.lit(least_width))
+    length_class = F.length(F.bin(length))
+    block, blocks = F.lit(0).cast("long"), 0
+    classes = side.groupBy(length_class).agg(F.count("*") * F.max(length))
+    for own_class, size in sorted(classes.collect()):
+        needed = parts_for(size, components)
+        own_block = blocks + F.pmod(F.xxhash64("row_no"), needed)
+        block = F.when(length_class == own_class, own_block).otherwise(block)
+        blocks += needed
+    return side.withColumn("block", block), max(blocks, 1)
+
+
+def _search(
+    queries: DataFrame, query_blocks: range, vectors: DataFrame, vector_blocks: range, k: int
+) -> DataFrame:
+    """From each of these vector blocks, every query's best matches that reach its ``floor``."""
 
     def search(query_block: pa.Table, vector_block: pa.Table) -> pa.Table:
         matches = [np.empty((len(MATCH_COLUMNS), 0), np.int64)]
         if query_block.num_rows and vector_block.num_rows:
-            numbers = query_block["row_no"].to_numpy()
+            width = max(1, min(_longest(query_block), _longest(vector_block)))
+            numbers, floors = query_block["row_no"].to_numpy(), query_block["floor"].to_pylist()
             weights, query_ids = _matrix(query_block, width)
             members, ids = _matrix(vector_block.sort_by("vec_id"), width)
-            for query, places, scores in top_in_block(weights, query_ids, members, ids, k):
+            for query, places, scores in top_in_block(weights, query_ids, members, ids, k, floors):
                 found = numbers[query], query_ids[query], ids[places], scores
                 matches.append(np.broadcast_arrays(*found))
         return pa.table(list(np.concatenate(matches, axis=1)), MATCH_COLUMNS)
@@ -66,25 +104,25 @@ def top_k_inner_products(
     def in_tiles(side: DataFrame, query_block: Column, vector_block: Column) -> GroupedData:
         return (
             side.withColumns({"query_block": query_block, "vector_block": vector_block})
-            .withColumn("tile", F.col("query_block") * vector_blocks + F.col("vector_block"))
+            .withColumn("tile", F.col("query_block") * vector_blocks.stop + F.col("vector_block"))
             .repartition(shuffle_partitions(side), "tile")
             .groupBy("tile")
         )
 
-    query_tiles = in_tiles(queries, _own_block(query_blocks), _every_block(vector_blocks))
-    vector_tiles = in_tiles(vectors, _every_block(query_blocks), _own_block(vector_blocks))
+    own_block = F.col("block")
+    vectors = vectors.where(own_block.between(vector_blocks[0], vector_blocks[-1]))
+    query_tiles = in_tiles(queries, own_block, _each_of(vector_blocks))
+    vector_tiles = in_tiles(vectors, _each_of(query_blocks), own_block)
     schema = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
-    matches = query_tiles.cogroup(vector_tiles).applyInArrow(search, schema)
-    best = top_per_group(matches, "rank", [F.col("score").desc(), "vec_id"], ["query_no"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    return query_tiles.cogroup(vector_tiles).applyInArrow(search, schema)
 
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("row_no"), blocks)
+def _each_of(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]).cast("long")))
 
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
+def _longest(block: pa.Table) -> int:
+    return pc.max(pc.list_value_length(block["vector"])).as_py()
 
 
 def _matrix(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,11 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from riverstage.llm import top_k
 from riverstage.llm.sorted_lists import SortedLists, top_in_block
 from riverstage.llm.top_k import quantise, top_k_inner_products
 from tests.building import rows
@@ -53,6 +56,61 @@ def test_reading_stops_once_no_outsider_can_qualify(monkeypatch):
     assert (places.tolist(), scores.tolist(), left_unread) == ([1, 0], [1800, 1000], [250])
 
 
+def test_later_rounds_bound_only_the_remaining_contenders(monkeypatch):
+    bounded, bounds = Counter(), SortedLists.bounds
+
+    def watched(lists, round_no, queries, places):
+        lower, upper = bounds(lists, round_no, queries, places)
+        bounded[round_no] += lower.size
+        return lower, upper
+
+    monkeypatch.setattr(SortedLists, "bounds", watched)
+    matrix, ids = np.random.default_rng(0).normal(0, 128, (4000, 32)).astype(int), np.arange(4000)
+    for query, _, scores in top_in_block(matrix[:50], ids[:50], matrix, ids, 10):
+        others = np.delete(matrix, query, axis=0) @ matrix[query]
+        assert scores.tolist() == sorted(others, reverse=True)[:10]
+    assert 0 < bounded.total() - bounded[0] < 0.05 * bounded[0]
+
+
+@pytest.mark.parametrize(
+    ("floor", "expected"), [(None, [5, 0, 0]), (0, [5, 0, 0]), (1, [5]), (6, [])]
+)
+def test_a_floor_keeps_equal_scores_and_drops_lower_ones(floor, expected):
+    matrix = np.array([[0], [5], [-3], [0], [0]])
+    ((*_, scores),) = top_in_block(np.array([[1]]), np.array([9]), matrix, np.arange(5), 3, [floor])
+    assert scores.tolist() == expected
+
+
+@pytest.fixture
+def waves(monkeypatch) -> list[tuple[int, int]]:
+    """The numbers of tiles and of matches in each wave of a search."""
+    seen, search = [], top_k._search
+
+    def watched(queries, query_blocks, vectors, vector_blocks, k):
+        found = search(queries, query_blocks, vectors, vector_blocks, k)
+        seen.append((len(query_blocks) * len(vector_blocks), found.count()))
+        return found
+
+    monkeypatch.setattr(top_k, "_search", watched)
+    return seen
+
+
+def test_later_waves_give_only_what_reaches_the_best_so_far(waves):
+    vectors = list(enumerate(np.random.default_rng(2).integers(-9, 9, (3000, 4)).tolist()))
+    found = top_k_inner_products(spread(VECTORS, vectors[:20]), spread(VECTORS, vectors), 4, 200)
+    assert rows(found) == brute_force(vectors[:20], vectors, 4)
+    _, (tiles, matches) = waves
+    assert matches < tiles * 20 * 4 / 4
+
+
+def test_one_very_long_vector_adds_one_block_to_each_side(waves):
+    vectors = list(enumerate(np.random.default_rng(3).integers(-9, 9, (2000, 8)).tolist()))
+    vectors[0] = (0, [1] * 100_000)
+    found = top_k_inner_products(spread(VECTORS, vectors[::100]), spread(VECTORS, vectors), 3)
+    assert rows(found) == brute_force(vectors[::100], vectors, 3)
+    assert [tiles for tiles, _ in waves] == [4]
+
+
 def test_many_tiles_and_a_hot_vector_give_the_brute_force_result():
     matrix = np.random.default_rng(1).integers(-50, 50, (900, 8))
     matrix[::3] = 40
