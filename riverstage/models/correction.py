@@ -2,15 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.domain import FIRST_TEST_DAY, FORECAST, MEASURED
+from riverstage.domain import FIRST_TEST_DAY, FORECAST, LEVEL, MEASURED
 from riverstage.functions.times import day_start
 from riverstage.operators.joins import join_lookup
+from riverstage.operators.pairs import paired_differences
+from riverstage.operators.regression import fit_lines, paired_samples
 from riverstage.reports.rollups import select_series, undoubted
 from riverstage.scratch import materialize
 
+INSTANT = ("station_id", "measured_at")
+
 
 def forecast_correction(
     facts: DataFrame, stations: DataFrame, test_from: date = FIRST_TEST_DAY, min_pairs: int = 30
@@ -18,34 +22,13 @@ def forecast_correction(
     """Fit ``reading = intercept + slope * forecast`` per station, and test it on later pairs.
 
     The pairs before ``test_from`` train. The errors, with and without the correction, are those
-    of the remaining pairs.
+    of the remaining pairs. Where an instant has several forecasts and readings, all their pairs
+    count, but none is made.
     """
-    pairs = materialize(_forecast_pairs(facts))
-    forecast, reading = F.col("forecast").cast("double"), F.col("reading").cast("double")
-    held_out = F.col("measured_at") >= day_start(F.lit(test_from))
-    fits = materialize(
-        pairs.where(~held_out)
-        .groupBy("station_id")
-        .agg(
-            F.count("*").alias("train_pairs"),
-            F.regr_slope(reading, forecast).alias("slope"),
-            F.regr_intercept(reading, forecast).alias("intercept"),
-            (F.min(forecast) < F.max(forecast)).alias("varies"),
-        )
-        .where(F.col("varies") & (F.col("train_pairs") >= min_pairs))
-    )
-    corrected = F.col("intercept") + F.col("slope") * forecast
-    errors = (
-        join_lookup(pairs.where(held_out), fits, ["station_id"], spread_by=["measured_at"])
-        .groupBy("station_id")
-        .agg(
-            F.count("*").alias("test_pairs"),
-            F.avg(F.abs(forecast - reading)).alias("mae_raw"),
-            F.avg(F.abs(corrected - reading)).alias("mae_corrected"),
-        )
-    )
+    trusted, held_out = undoubted(facts), F.col("measured_at") >= day_start(F.lit(test_from))
+    fits = materialize(_fits(trusted.where(~held_out), min_pairs))
     return (
-        fits.join(errors, "station_id", "left")
+        fits.join(_errors(trusted.where(held_out), fits), "station_id", "left")
         .fillna({"test_pairs": 0})
         .join(stations, "station_id")
         .select(
@@ -54,11 +37,39 @@ def forecast_correction(
     )
 
 
-def _forecast_pairs(facts: DataFrame) -> DataFrame:
-    key = ["station_id", "measured_at"]
+def _fits(facts: DataFrame, min_pairs: int) -> DataFrame:
+    forecasts, readings = (select_series(facts, process=own) for own in (FORECAST, MEASURED))
+    samples = paired_samples(forecasts, readings, INSTANT, "value_cm").drop("measured_at")
+    return fit_lines(materialize(samples), "station_id", min_pairs).select(
+        "station_id",
+        F.col("pairs").alias("train_pairs"),
+        "slope",
+        (F.col("mean_y") - F.col("slope") * F.col("mean_x")).alias("intercept"),
+    )
+
 
-    def side(process: str, name: str) -> DataFrame:
-        levels = undoubted(select_series(facts, process=process))
-        return levels.select(*key, F.col("value_cm").alias(name))
+def _errors(facts: DataFrame, fits: DataFrame) -> DataFrame:
+    """Every instant is judged twice: with its forecasts as they are, and with them corrected."""
+    process, value, corrects = F.col("proces_type"), F.col("value_cm"), F.col("corrects")
+    levels = facts.where((F.col("grootheid") == LEVEL) & process.isin(FORECAST, MEASURED))
+    corrected = F.col("intercept") + F.col("slope") * value
+    versions = (
+        join_lookup(levels, fits, ["station_id"], spread_by=["measured_at"])
+        .withColumn("corrects", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("level", F.when(corrects & (process == FORECAST), corrected).otherwise(value))
+    )
 
-    return side(MEASURED, "reading").join(side(FORECAST, "forecast"), key)
+    def total(shares: str, version: Column) -> Column:
+        return F.sum(F.when(version, F.col(shares)))
+
+    pairs = total("pairs", corrects)
+    return (
+        paired_differences(versions, [*INSTANT, "corrects"], "level", is_left=process == FORECAST)
+        .groupBy("station_id")
+        .agg(
+            pairs.alias("test_pairs"),
+            (total("absolute", ~corrects) / pairs).alias("mae_raw"),
+            # Where the correction is perfect, rounding must not push its error below zero.
+            F.greatest(total("absolute", corrects) / pairs, F.lit(0.0)).alias("mae_corrected"),
+        )
+    )

@@ -1,11 +1,10 @@
 """Rating curves: discharge as a function of level."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.domain import DISCHARGE, LEVEL
-from riverstage.functions.numbers import exact_ratio
-from riverstage.operators.joins import join_lookup
+from riverstage.operators.regression import fit_lines, mean_over_pairs, paired_samples, refine_fits
 from riverstage.reports.rollups import select_series, undoubted
 from riverstage.scratch import materialize
 
@@ -18,63 +17,38 @@ def rating_curves(facts: DataFrame, stations: DataFrame, min_pairs: int = 30) ->
     ``x`` is the level above the station's mean, in metres. The normal equations are badly
     conditioned as soon as one level is wild, so the fit uses polynomials that are orthogonal
     over the station's levels: first a straight line, then a bend through what it leaves. Each
-    step is an aggregate, and no task ever holds a station's pairs.
+    step is an aggregate, and no task ever holds a station's pairs. Where an instant has several
+    levels and discharges, all their pairs count, but none is made.
     """
-    pairs = materialize(_simultaneous_readings(facts))
-    level, discharge = F.col("level").cast("double"), F.col("discharge")
-    metres = level / CM_PER_METRE
-    lines = (
-        pairs.groupBy("station_id")
-        .agg(
-            F.count("*").alias("pairs"),
-            exact_ratio(F.sum("level"), F.count("*")).cast("double").alias("mean_level_cm"),
-            F.min(level).alias("lowest"),
-            F.max(level).alias("highest"),
-            F.var_pop(metres).alias("variance"),
-            (F.skewness(metres) * F.stddev_pop(metres)).alias("lean"),
-            F.avg(discharge).alias("mean_discharge"),
-            F.regr_slope(discharge, metres).alias("slope"),
-        )
-        .where(F.col("pairs") >= min_pairs)
-    )
-
-    x = (level - F.col("mean_level_cm")) / CM_PER_METRE
-    bend = x * x - F.col("lean") * x - F.col("variance")
-    off_line = discharge - F.col("mean_discharge") - F.col("slope") * x
-    curves = _refined(
-        lines,
-        pairs,
-        F.try_divide(F.sum(bend * off_line), F.sum(bend * bend)).alias("coef_2"),
+    levels, discharges = (undoubted(select_series(facts, own)) for own in (LEVEL, DISCHARGE))
+    samples = paired_samples(levels, discharges, ["station_id", "measured_at"], "value_cm")
+    samples = materialize(samples.drop("measured_at"))
+
+    level, curvature = F.col("x").cast("double"), F.col("curvature")
+    height = level - F.col("mean_x")
+    bend = height * height - F.col("lean") * height - F.col("variance")
+    off_line = F.col("y") - F.col("mean_y") - F.col("slope") * height
+    best_curvature = F.try_divide(mean_over_pairs(bend * off_line), mean_over_pairs(bend * bend))
+    curves = refine_fits(
+        fit_lines(samples, "station_id", min_pairs),
+        samples,
+        "station_id",
+        best_curvature.alias("curvature"),
         F.bool_or((level > F.col("lowest")) & (level < F.col("highest"))).alias("third_level"),
     ).where("third_level")
 
-    residual = off_line - F.col("coef_2") * bend
+    residual = off_line - curvature * bend
+    error = F.sqrt(mean_over_pairs(residual * residual + F.col("scatter")))
     return (
-        _refined(curves, pairs, F.sqrt(F.avg(residual * residual)).alias("rmse_m3s"))
+        refine_fits(curves, samples, "station_id", error.alias("rmse_m3s"))
         .join(stations, "station_id")
         .select(
             "code",
             "pairs",
-            "mean_level_cm",
-            (F.col("mean_discharge") - F.col("coef_2") * F.col("variance")).alias("coef_0"),
-            (F.col("slope") - F.col("coef_2") * F.col("lean")).alias("coef_1"),
-            "coef_2",
+            F.col("mean_x").alias("mean_level_cm"),
+            (F.col("mean_y") - curvature * F.col("variance")).alias("coef_0"),
+            ((F.col("slope") - curvature * F.col("lean")) * CM_PER_METRE).alias("coef_1"),
+            (curvature * CM_PER_METRE**2).alias("coef_2"),
             "rmse_m3s",
         )
     )
-
-
-def _simultaneous_readings(facts: DataFrame) -> DataFrame:
-    key = ["station_id", "measured_at"]
-    value = F.col("value_cm")
-    levels = undoubted(select_series(facts, LEVEL)).select(*key, value.alias("level"))
-    discharges = undoubted(select_series(facts, DISCHARGE)).select(
-        *key, value.cast("double").alias("discharge")
-    )
-    return levels.join(discharges, key).drop("measured_at")
-
-
-def _refined(fits: DataFrame, pairs: DataFrame, *aggregates: Column) -> DataFrame:
-    """Add aggregates to each station's fit that depend on the fit so far."""
-    scored = join_lookup(pairs, materialize(fits), ["station_id"], ["level", "discharge"])
-    return scored.groupBy(*fits.columns).agg(*aggregates)

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -82,6 +83,39 @@ def test_a_correction_is_learned_from_early_pairs_only():
     ]
 
 
+def test_instants_with_several_values_count_as_all_their_pairs():
+    draw, records, pairs = random.Random(5), [], {2024: [], 2025: []}
+    for year, n in product(pairs, range(20)):
+        xs = [4000 + n + draw.randrange(3) for _ in range(n % 4)]
+        ys = [4000 + n * n // 20 + draw.randrange(3) for _ in range(n % 5)]
+        pairs[year] += product(xs, ys)
+        at = hour(n, year)
+        for x in xs:
+            records += [fact(at, x), fact(at, x, 2, proces_type="verwachting")]
+        for y in ys:
+            records += [fact(at, y, grootheid="Q"), fact(at, y, 2)]
+    network = facts(*records), stations("rated", "forecast")
+    assert_least_squares(rows(rating_curves(*network)), {"rated": pairs[2024] + pairs[2025]})
+
+    slope, intercept = np.polyfit(*np.transpose(pairs[2024]), 1)
+    forecast, reading = np.transpose(pairs[2025])
+    errors = [np.abs(own - reading).mean() for own in (forecast, intercept + slope * forecast)]
+    expected = ("forecast", *map(len, pairs.values()), slope, intercept, *errors)
+    assert rows(forecast_correction(*network)) == [pytest.approx(expected, abs=1e-7)]
+
+
+def test_a_hundred_thousand_values_on_each_side_of_an_instant_make_no_product():
+    kinds, count = [{}, {"grootheid": "Q"}, {"proces_type": "verwachting"}], 100_000
+    instants = facts(*[fact(hour(0, year), 0, **kind) for year in (2024, 2025) for kind in kinds])
+    copies = instants.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    network = copies.withColumn("value_cm", F.col("n").cast("decimal(18,3)")), stations("a")
+    mean, spread = (count + 1) / 2, count**2 - 1
+    curve = ("a", 2 * count**2, mean, mean, 0, 0, np.sqrt(spread / 12))
+    assert rows(rating_curves(*network)) == [pytest.approx(curve, abs=1e-6)]
+    correction = ("a", count**2, count**2, 0, mean, spread / (3 * count), count / 4)
+    assert rows(forecast_correction(*network)) == [pytest.approx(correction, abs=1e-6)]
+
+
 def test_tomorrows_chance_beats_the_base_rate_on_later_days(network, medium_data):
     cases = f"""
         WITH {sql.LEVELS}, days AS (
