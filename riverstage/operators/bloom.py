@@ -30,9 +30,16 @@ def possible_matches(rows: DataFrame, members: DataFrame, key_hash: Column, keys
     ``keys`` is about the members' number of distinct hashes. The filter never outgrows the
     broadcast limit: more keys than that holds, or than were stated, only let more rows pass.
     """
+    return flag_possible_matches(rows, members, key_hash, keys, "_hit").where("_hit").drop("_hit")
+
+
+def flag_possible_matches(
+    rows: DataFrame, members: DataFrame, key_hash: Column, keys: int, flag: str
+) -> DataFrame:
+    """All ``rows``, with a column ``flag`` that is true for the ``possible_matches`` only."""
     blocks = -(-min(max(keys, 1), bloom_capacity(rows.sparkSession)) // KEYS_PER_BLOCK)
     if not blocks:
-        return rows
+        return rows.withColumn(flag, F.lit(True))
     hashed = F.col("_hash")
     block = F.pmod(F.xxhash64(hashed), F.lit(blocks)).alias("_block")
     distances = [F.shiftright(hashed, 6 * lane).bitwiseAND(63) for lane in range(len(LANES))]
@@ -50,6 +57,5 @@ def possible_matches(rows: DataFrame, members: DataFrame, key_hash: Column, keys
         rows.withColumn("_hash", key_hash)
         .select("*", block)
         .join(F.broadcast(bloom), "_block", "left")
-        .where(hashed.isNull() | is_marked)
-        .select(*rows.columns)
+        .select(*rows.columns, (hashed.isNull() | is_marked).alias(flag))
     )
