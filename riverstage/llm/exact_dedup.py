@@ -3,24 +3,31 @@
 A snapshot is indexed once: its SHA-256 digests are cut into buckets, each with a binary fuse
 filter. A new batch groups its own digests and screens them against the filters. Only positives go
 on to the exact buckets, and only texts whose digest really repeats are compared, byte for byte.
+
+The index also names the files that hold each digest. So beyond the filters, at nine bits per
+digest, a batch reads only the buckets of its positives and the files of its hits.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.llm.frames import join_narrow, parts_for, whole_text
+from riverstage.llm.frames import MAX_BROADCAST_ROWS, join_narrow, parts_for, whole_text
 from riverstage.llm.fuse_filter import FuseFilter, build_fuse_filter
+from riverstage.operators.bloom import flag_possible_matches
 from riverstage.operators.joins import salted_join
-from riverstage.scratch import new_scratch_folder, scratch_table
+from riverstage.scratch import new_scratch_folder, scratch_table, temporary_table
 
-BUCKET_SCHEMA = "digest binary, copies long"
+BUCKET_SCHEMA = "digest binary, file string, copies long, bucket long"
 FILTER_SCHEMA = "bucket long, buckets long, seed long, segment_length long, cells binary"
 DIGESTS_PER_BUCKET = 500_000
+# A scan is narrowed to at most so many buckets or files by name. One that needs more reads all.
+MAX_NAMED_PLACES = 20_000
 
 
 @dataclass(frozen=True)
@@ -31,13 +38,18 @@ class Snapshot:
     folder: str
 
     def digests(self) -> DataFrame:
-        """Each distinct ``digest`` and its number of ``copies``."""
+        """The ``copies`` of each ``digest`` in each ``file``, in one folder per ``bucket``."""
         return self._read("digests", BUCKET_SCHEMA)
 
     def filters(self) -> DataFrame:
         """One filter for each bucket that holds a digest."""
         return self._read("filters", FILTER_SCHEMA)
 
+    @cached_property
+    def buckets(self) -> int:
+        """Into how many buckets the digests were cut."""
+        return self.filters().agg(F.max("buckets")).first()[0] or 1
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.documents.sparkSession.read.schema(schema).parquet(f"{self.folder}/{name}")
 
@@ -47,11 +59,16 @@ def index_snapshot(
 ) -> Snapshot:
     """Write the digests and filters of ``documents`` to a new folder. No text is copied."""
     snapshot = Snapshot(documents, folder)
-    _digest_counts(documents).sortWithinPartitions("digest").write.parquet(f"{folder}/digests")
-    buckets = max(
-        parts_for(snapshot.digests().count(), digests_per_bucket),
-        documents.sparkSession.sparkContext.defaultParallelism,
-    )
+    located = documents.select(_digest().alias("digest"), _file_name(documents).alias("file"))
+    counts = located.groupBy("digest", "file").agg(F.count("*").alias("copies"))
+    with temporary_table(counts) as entries:
+        buckets = max(
+            parts_for(entries.count(), digests_per_bucket),
+            documents.sparkSession.sparkContext.defaultParallelism,
+        )
+        order = ["bucket", "digest", "file"]
+        ranges = _in_buckets(entries, buckets).drop("key").repartitionByRange(*order)
+        ranges.sortWithinPartitions(order).write.partitionBy("bucket").parquet(f"{folder}/digests")
 
     def build(bucket: pa.Table) -> pa.Table:
         place = {"bucket": bucket["bucket"][0].as_py(), "buckets": buckets}
@@ -70,7 +87,7 @@ def screen_digests(
     Digests go to their bucket's filter, so no filter is broadcast. Where the batch is much larger
     than the snapshot, a filter is copied to as many tasks as its digests need.
     """
-    buckets = snapshot.filters().agg(F.max("buckets")).first()[0] or 1
+    digests, buckets = digests.select("digest"), snapshot.buckets
     shares = parts_for(digests.count(), buckets * digests_per_task)
     probes = _in_buckets(digests, buckets).withColumn("share", F.pmod(F.hash("digest"), shares))
     filters = snapshot.filters().withColumn(
@@ -101,15 +118,14 @@ def deduplicate_batch(
     incoming = scratch_table(_digest_counts(batch))
     suspects, parts = [incoming.where(F.col("copies") > 1).select("digest")], []
     for snapshot in snapshots:
-        positives = scratch_table(screen_digests(incoming, snapshot))
-        stored = snapshot.digests()
-        hits = scratch_table(join_narrow(stored.select("digest"), positives, ["digest"]))
-        suspects.append(hits)
+        hits = _stored_entries(scratch_table(screen_digests(incoming, snapshot)), snapshot)
+        suspects.append(hits.select("digest"))
         if report_snapshots:
-            repeated = stored.where(F.col("copies") > 1).select("digest")
-            rows = _with_suspected_texts(snapshot.documents, [hits, repeated], "left")
+            copies = snapshot.digests().groupBy("digest").agg(F.sum("copies").alias("copies"))
+            repeated = copies.where(F.col("copies") > 1).select("digest")
+            rows = _with_suspected_texts(snapshot.documents, [suspects[-1], repeated], "left")
         else:
-            rows = _with_suspected_texts(snapshot.documents, [hits], "inner")
+            rows = _stored_texts(hits, snapshot.documents)
         parts.append(rows.withColumn("archived", F.lit(True)))
     new_rows = _with_suspected_texts(batch, suspects, "left").withColumn("archived", F.lit(False))
 
@@ -148,13 +164,49 @@ def _digest_counts(documents: DataFrame) -> DataFrame:
 
 def _in_buckets(digests: DataFrame, buckets: int) -> DataFrame:
     key = F.xxhash64("digest")
-    return digests.select("digest", key.alias("key"), F.pmod(key, buckets).alias("bucket"))
+    return digests.withColumns({"key": key, "bucket": F.pmod(key, buckets)})
+
+
+def _file_name(documents: DataFrame) -> Column:
+    """The name of the file that a row is read from; null for rows that come from elsewhere."""
+    try:
+        return documents.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return F.lit(None).cast("string")
+
+
+def _narrowed(rows: DataFrame, place: Column, wanted: DataFrame) -> DataFrame:
+    """At least the rows in the ``wanted`` places, through a filter that Spark prunes files by."""
+    names = [name for (name,) in wanted.distinct().limit(MAX_NAMED_PLACES + 1).collect()]
+    return rows if None in names or len(names) > MAX_NAMED_PLACES else rows.where(place.isin(names))
+
+
+def _stored_entries(positives: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The index entries of those positives that the snapshot really holds."""
+    buckets = _in_buckets(positives, snapshot.buckets).select("bucket")
+    entries = _narrowed(snapshot.digests(), F.col("bucket"), buckets)
+    return scratch_table(join_narrow(entries, positives, ["digest"]))
+
+
+def _stored_texts(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    """The documents behind index entries: from their files, or from all if those were rewritten."""
+    digests = [hits.select("digest")]
+    in_named_files = _narrowed(documents, _file_name(documents), hits.select("file"))
+    found = scratch_table(_with_suspected_texts(in_named_files, digests, "inner"))
+    is_complete = found.count() == (hits.agg(F.sum("copies")).first()[0] or 0)
+    return found if is_complete else _with_suspected_texts(documents, digests, "inner")
 
 
 def _with_suspected_texts(documents: DataFrame, suspects: list[DataFrame], how: str) -> DataFrame:
-    """``doc_id`` and ``digest``, with a ``text`` only where the digest is among the suspects."""
+    """``doc_id`` and ``digest``, with a ``text`` only where the digest is among the suspects.
+
+    Where they are too many to broadcast, a Bloom filter takes most other texts off the shuffle.
+    """
     marks = scratch_table(reduce(DataFrame.union, suspects).distinct())
     rows = documents.select("doc_id", _digest().alias("digest"), whole_text().alias("text"))
+    if (count := marks.count()) > MAX_BROADCAST_ROWS:
+        rows = flag_possible_matches(rows, marks, F.xxhash64("digest"), count, "possible")
+        rows = rows.withColumn("text", F.when(F.col("possible"), F.col("text")))
     marked = join_narrow(rows, marks.withColumn("suspect", F.lit(True)), ["digest"], how)
     return marked.select("doc_id", "digest", F.when(F.col("suspect"), F.col("text")).alias("text"))
 

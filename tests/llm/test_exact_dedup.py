@@ -1,10 +1,11 @@
 import hashlib
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riverstage.llm import exact_dedup
+from riverstage.llm import exact_dedup, frames
 from riverstage.llm.exact_dedup import (
     Snapshot,
     deduplicate_batch,
@@ -71,3 +72,38 @@ def test_a_hot_group_without_a_snapshot_or_any_broadcast(as_if_large):
     assert rows(found, *VERDICT) == [
         (n, 2997, 1000, n == 2997) if text == "hot" else (n, n, 1, True) for n, text in corpus
     ]
+
+
+def test_one_new_document_opens_only_its_bucket_and_its_file(spark, tmp_path):
+    documents((n, f"text {n}") for n in range(600)).write.parquet(f"{tmp_path}/texts")
+    stored = spark.read.parquet(f"{tmp_path}/texts")
+    snapshot = index_snapshot(stored, f"{tmp_path}/index", digests_per_bucket=50)
+    entry = snapshot.digests().where(F.col("digest") == hashlib.sha256(b"text 7").digest()).first()
+    files = [*tmp_path.glob("texts/*.parquet"), *tmp_path.glob("index/digests/*/*.parquet")]
+    others = [path for path in files if not {entry.file, f"bucket={entry.bucket}"} & {*path.parts}]
+    assert len(others) >= 2 + 11
+    # Garbled on purpose, so that opening any of them fails.
+    for path in others:
+        path.write_bytes(bytes(path.stat().st_size))
+    found = deduplicate_batch(documents([(900, "text 7")]), [snapshot])
+    assert rows(found, *VERDICT) == [(900, 900, 2, True)]
+
+
+def test_rewritten_files_and_many_suspects_give_what_comparing_all_texts_gives(
+    spark, tmp_path, monkeypatch
+):
+    for module in (exact_dedup, frames):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 10)
+    chance, kinds = random.Random(0), [None, "", *map(str, range(300))]
+    corpus = list(enumerate(chance.choices(kinds, k=500)))
+    chance.shuffle(corpus)
+    older, newer = corpus[:300], corpus[300:]
+    for name in ("indexed", "compacted"):
+        documents(older).write.parquet(f"{tmp_path}/{name}")
+    index_snapshot(spark.read.parquet(f"{tmp_path}/indexed"), f"{tmp_path}/index")
+    snapshot = Snapshot(spark.read.parquet(f"{tmp_path}/compacted"), f"{tmp_path}/index")
+    expected = []
+    for doc_id, text in sorted(newer):
+        same = [other for other, own in corpus if (own or "") == (text or "")]
+        expected.append((doc_id, max(same), len(same), doc_id == max(same)))
+    assert rows(deduplicate_batch(documents(newer), [snapshot]), *VERDICT) == expected
