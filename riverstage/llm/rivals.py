@@ -6,6 +6,10 @@ Shingles are put in order of rarity. If a shingle is the rarest that two texts s
 matched words lie in shingles at least as common, which bounds the length of a possible partner. A
 text whose common shingles cover too little of it thus offers only its rare ones. So a template that
 many pages share, without making them near copies, brings none of them together.
+
+Rarity is counted exactly, in one exchange. A bundle of texts sums its own shingles and sends each
+shard a parcel of the sums, so a common shingle arrives once per bundle and not once per text. The
+shard answers only for the few shingles that occur in several classes.
 """
 
 from collections.abc import Sequence
@@ -16,15 +20,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverstage.llm.alignment import is_among
-from riverstage.llm.arrays import offsets_of
-from riverstage.llm.frames import join_counted, join_narrow
+from riverstage.llm.arrays import offsets_of, run_starts
+from riverstage.llm.frames import join_counted, join_narrow, parts_for
 from riverstage.llm.order_minhash import OrderedBitmaps, OrderMinHash, Text
 from riverstage.scratch import scratch_table
 
-HELD_COLUMNS = ("bundle", "component", "shingle", "uses")
+# A shingle's owner is the one component that holds it, or else SEVERAL.
+TALLY = np.dtype([("shingle", "<i8"), ("uses", "<i8"), ("owner", "<i8")])
+SEVERAL = -1
+PARCEL_SCHEMA = "sender long, receiver long, parcel binary"
 OFFER_COLUMNS = ("component", "size", "shingle", "words", "longest_partner")
-# The texts of a class have mostly the same shingles, so they look them up together, in bundles.
+# The texts of a class have mostly the same shingles, so they stay together up to this size.
 BUNDLE_BYTES = 1 << 20
 
 
@@ -35,8 +41,12 @@ def rival_groups(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """
     size = F.sum(F.octet_length("text") + 1).alias("size")
     sizes = scratch_table(texts.groupBy("component").agg(size))
+    bundles = max(
+        parts_for(sizes.agg(F.sum("size")).first()[0] or 0, BUNDLE_BYTES),
+        texts.sparkSession.sparkContext.defaultParallelism,
+    )
     offers = scratch_table(
-        _offers(join_narrow(texts, sizes, ["component"]), method)
+        _offers(join_narrow(texts, sizes, ["component"]), method, bundles)
         .groupBy("shingle", "component", "size")
         .agg(F.min("words").alias("words"), F.max("longest_partner").alias("longest_partner"))
     )
@@ -105,37 +115,76 @@ def _by_several(offers: DataFrame, **aggregates: Column) -> DataFrame:
     return join_counted(offers, several, "shingle", "offers", "component").drop("offers")
 
 
-def _offers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _offers(texts: DataFrame, method: OrderMinHash, bundles: int) -> DataFrame:
     """Each shingle that can be the rarest that a text shares with a near copy in another class."""
 
-    def shingles(bundle: pa.Table) -> pa.Table:
+    def ask(bundle: pa.Table) -> pa.Table:
+        shingles = [text.shingles for text in method.split(bundle["text"].combine_chunks())]
+        held = np.ones(sum(map(len, shingles)), TALLY)
+        held["shingle"] = np.concatenate(shingles).view(np.int64)
+        held["owner"] = bundle["component"].to_numpy().repeat(list(map(len, shingles)))
+        sums, _ = _summed(held)
+        return _parcels(bundle["bundle"][0].as_py(), sums["shingle"] % bundles, sums)
+
+    def answer(shard: pa.Table) -> pa.Table:
+        asked, senders = _unpacked(shard)
+        sums, places = _summed(asked)
+        crosses = sums["owner"][places] == SEVERAL
+        return _parcels(shard["receiver"][0].as_py(), senders[crosses], sums[places[crosses]])
+
+    def offer(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        shared, _ = _summed(_unpacked(answers)[0])
+        known, uses = shared["shingle"].copy(), shared["uses"].copy()
         split = method.split(bundle["text"].combine_chunks())
-        own = np.concatenate([text.shingles for text in split]).view(np.int64)
-        keys = [bundle[name][0].as_py() for name in ("bundle", "component")]
-        columns = np.stack(np.broadcast_arrays(*keys, *np.unique(own, return_counts=True)))
-        return pa.table(list(columns), HELD_COLUMNS)
-
-    def offer(bundle: pa.Table, shared: pa.Table) -> pa.Table:
-        shared = shared.sort_by("shingle")
-        known, uses = shared["shingle"].to_numpy(), shared["uses"].to_numpy()
-        split = method.split(bundle["text"].combine_chunks())
-        found = np.concatenate([_text_offers(text, known, uses, method) for text in split], axis=1)
-        keys = [bundle[name][0].as_py() for name in ("component", "size")]
-        return pa.table(list(np.stack(np.broadcast_arrays(*keys, *found))), OFFER_COLUMNS)
+        found = [_text_offers(text, known, uses, method) for text in split]
+        counts = [own.shape[1] for own in found]
+        keys = [bundle[name].to_numpy().repeat(counts) for name in ("component", "size")]
+        return _by_class(pa.table([*keys, *np.concatenate(found, axis=1)], OFFER_COLUMNS))
 
     share = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BUNDLE_BYTES))
-    bundles = texts.withColumn("bundle", F.xxhash64("component", share)).groupBy("bundle")
-    held = scratch_table(bundles.applyInArrow(shingles, _bigints(HELD_COLUMNS)))
-    crosses = (F.min("component") != F.max("component")).alias("crosses")
-    counts = F.sum("uses").alias("uses"), F.count("*").alias("bundles")
-    crossing = scratch_table(held.groupBy("shingle").agg(*counts, crosses).where("crosses"))
-    shared = join_counted(held.drop("uses"), crossing, "shingle", "bundles", "bundle")
-    answers = shared.select("bundle", "shingle", "uses").groupBy("bundle")
-    return bundles.cogroup(answers).applyInArrow(offer, _bigints(OFFER_COLUMNS))
+    bundle = F.pmod(F.xxhash64("component", share), bundles)
+    bundled = texts.withColumn("bundle", bundle).groupBy("bundle")
+    asked = bundled.applyInArrow(ask, PARCEL_SCHEMA).groupBy("receiver")
+    answered = asked.applyInArrow(answer, PARCEL_SCHEMA).groupBy("receiver")
+    schema = ", ".join(f"{name} long" for name in OFFER_COLUMNS)
+    return bundled.cogroup(answered).applyInArrow(offer, schema)
+
+
+def _by_class(offers: pa.Table) -> pa.Table:
+    """One offer per class and shingle, which admits every partner that any of its texts does."""
+    grouped = offers.group_by(["component", "size", "shingle"], use_threads=False)
+    widest = grouped.aggregate([("words", "min"), ("longest_partner", "max")])
+    return widest.rename_columns({"words_min": "words", "longest_partner_max": "longest_partner"})
+
+
+def _summed(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One tally per shingle, in ascending order, and the place of each given one among them."""
+    _, first, places = np.unique(tallies["shingle"], return_index=True, return_inverse=True)
+    sums = tallies[first]
+    sums["uses"] = np.bincount(places, tallies["uses"])
+    sums["owner"][places[tallies["owner"] != sums["owner"][places]]] = SEVERAL
+    return sums, places
+
+
+def _parcels(sender: int, receivers: np.ndarray, tallies: np.ndarray) -> pa.Table:
+    """Rows of ``PARCEL_SCHEMA``: one for each receiver that gets a tally."""
+    order = np.argsort(receivers, kind="stable")
+    starts = run_starts(receivers[order])
+    parcels = [own.tobytes() for own in np.split(tallies[order], starts)[1:]]
+    return pa.table(
+        {
+            "sender": np.full(len(starts), sender),
+            "receiver": receivers[order[starts]],
+            "parcel": pa.array(parcels, pa.binary()),
+        }
+    )
 
 
-def _bigints(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} long" for name in names)
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The tallies in all parcels, and the sender of each."""
+    contents = parcels["parcel"].to_pylist()
+    counts = np.array([len(own) // TALLY.itemsize for own in contents], np.int64)
+    return np.frombuffer(b"".join(contents), TALLY), parcels["sender"].to_numpy().repeat(counts)
 
 
 def _text_offers(
@@ -143,8 +192,9 @@ def _text_offers(
 ) -> np.ndarray:
     """Rows of shingles, the text's words and longest partners, given the sorted shared shingles."""
     shingles, words = text.shingles.view(np.int64), len(text.words)
-    places = np.flatnonzero(is_among(shingles, crossing))
-    rarest_first = np.lexsort([shingles[places], uses[crossing.searchsorted(shingles[places])]])
+    entries = crossing.searchsorted(shingles)
+    places = np.flatnonzero(crossing.searchsorted(shingles, "right") > entries)
+    rarest_first = np.lexsort([shingles[places], uses[entries[places]]])
     places, ranks, commonest = places[rarest_first], np.arange(len(places)), np.full(words, -1)
     for offset in range(method.shingle_words):
         commonest[places + offset] = np.maximum(commonest[places + offset], ranks)
