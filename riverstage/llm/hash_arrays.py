@@ -1,31 +1,40 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays that workers map.
 
-A table is cut by hash into shards, one Arrow file each. A shard's sorted hashes are split in two:
-their leading bits index a directory of ``starts``, and only the ``tails`` after them are stored.
-Most n-grams have one of a few rows of ``values``, so each stores just the ``code`` of its row
-(Pauls and Klein, 2011). An entry then takes six to seven bytes.
+A table is counted in shards, cut by hash and small enough for a task. A shard's sorted hashes are
+split in two: their leading bits index a directory of ``starts``, and only the ``tails`` after them
+are stored. Most n-grams have one of a few rows of ``values``, so each stores just the ``code`` of
+its row (Pauls and Klein, 2011). An entry then takes six to seven bytes.
+
+The shards are then merged into a few large volumes, each with one directory. So neither the cost
+of a lookup nor the number of open maps depends on how many shards there were.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from riverstage.llm.arrays import hash_rows, narrowed, offsets_of, run_starts
+from riverstage.llm.frames import parts_for
+from riverstage.llm.task_files import mappable_path, opened, written_whole
+from riverstage.sources.files import Files
 
+ARRAYS = ("starts", "tails", "codes", "values")
 KEYS_PER_DIRECTORY_SLOT = 8
+VOLUME_BYTES = 4 << 30
+# Even a small table is merged by several tasks.
+MIN_VOLUMES = 6
+# The slots of so many keys stay in the processor's cache between the steps of their search.
+KEYS_PER_SEARCH = 8192
 
 
 @dataclass(frozen=True)
-class HashArrays:
-    """Where a table lies, its number of ``shards``, and the ``width`` of its rows.
+class ShardFiles:
+    """Where a table is counted, its number of ``shards``, and the ``width`` of its rows.
 
     Tails of four bytes take one key in 500 million for another, whatever the table's size. With
     eight ``tail_bytes`` the whole hash is kept.
@@ -39,58 +48,111 @@ class HashArrays:
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return keys % np.uint64(self.shards)
 
-    def split(self, keys: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys' places in a directory of ``slots``, a power of two, and their tails."""
-        bits = slots.bit_length() - 1
-        tails = keys << np.uint64(bits) >> np.uint64(64 - 8 * self.tail_bytes)
-        return (keys >> np.uint64(64 - bits)).view(np.int64), tails.astype(f"u{self.tail_bytes}")
-
     def write_shard(self, shard: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> None:
-        """Store sorted keys and their columns. The file appears whole, so a task may run twice."""
+        """Store sorted keys and their columns of values."""
         codes, distinct = pd.factorize(hash_rows(values))
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
-        slots = max(2, 1 << (len(keys) // KEYS_PER_DIRECTORY_SLOT).bit_length())
-        places, tails = self.split(keys, slots)
+        bits = max(1, (len(keys) // KEYS_PER_DIRECTORY_SLOT).bit_length())
+        slots, tails = _split(keys, np.uint64(bits), self.tail_bytes)
         arrays = {
-            "starts": offsets_of(np.bincount(places, minlength=slots)).astype(np.int32),
+            "starts": narrowed(offsets_of(np.bincount(slots, minlength=1 << bits))),
             "tails": tails,
             "codes": narrowed(codes),
-            "values": np.concatenate([narrowed(column[example]) for column in values]),
+            "values": np.column_stack([narrowed(column[example]) for column in values]).ravel(),
         }
         table = pa.table(
-            {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()}
+            {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()},
+            metadata={name: str(len(own)) for name, own in arrays.items()},
         )
-        system, folder = self._resolve()
-        system.create_dir(folder)
-        attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
-        with system.open_output_stream(attempt) as out, pa.ipc.new_file(out, table.schema) as file:
+        with written_whole(self._file(shard)) as out, pa.ipc.new_file(out, table.schema) as file:
             file.write_table(table)
-        system.move(attempt, f"{folder}/{shard}.arrow")
-
-    def distribute(self, spark: SparkSession) -> None:
-        """Make the finished table mappable. From a remote store, Spark fetches it per executor."""
-        if not self._is_mounted():
-            spark.sparkContext.addFile(self.folder, recursive=True)
-
-    def map_shard(self, shard: int) -> tuple[np.ndarray, ...]:
-        """A shard's starts, tails, codes and columns of values, as views of its mapped file."""
-        if self._is_mounted():
-            folder = self._resolve()[1]
-        else:
-            folder = SparkFiles.get(self.folder.rpartition("/")[2])
-        with pa.memory_map(f"{folder}/{shard}.arrow") as file:
+
+    def read_shard(self, shard: int) -> dict[str, np.ndarray]:
+        """A shard's ``ARRAYS`` by name; its rows of values lie end to end."""
+        with opened(self._file(shard)) as file:
             batch = pa.ipc.open_file(file).get_batch(0)
-        *index, values = (column.values.to_numpy() for column in batch.columns)
-        return *index, values.reshape(self.width, len(values) // self.width)
+        return {name: batch[name].values.to_numpy() for name in ARRAYS}
 
-    def _is_mounted(self) -> bool:
-        return urlparse(self.folder).scheme in ("", "file")
+    def schema_of(self, shard: int) -> pa.Schema:
+        """The types of a shard's arrays, with their lengths as metadata."""
+        with opened(self._file(shard)) as file:
+            return pa.ipc.open_file(file).schema
 
-    def _resolve(self) -> tuple[fs.FileSystem, str]:
-        if self._is_mounted():
-            return fs.LocalFileSystem(), self.folder.removeprefix("file://").removeprefix("file:")
-        return fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
+    def _file(self, shard: int) -> str:
+        return f"{self.folder}/{shard}.arrow"
+
+
+@dataclass(frozen=True)
+class HashArrays:
+    """Where a finished table lies. Its ``shards`` were dealt to its ``volumes`` in turn."""
+
+    folder: str
+    shards: int
+    volumes: int
+    width: int
+
+    def locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each key, the place of its shard within its volume, and that volume."""
+        return np.divmod((keys % np.uint64(self.shards)).astype(np.uint32), self.volumes)
+
+    def write_volume(self, volume: int, source: ShardFiles) -> None:
+        """Stream the volume's shards, one at a time, into one NumPy file per array."""
+        shards = range(volume, self.shards, self.volumes)
+        schemas = [source.schema_of(shard) for shard in shards]
+        firsts, types = {}, {}
+        for name in ARRAYS:
+            firsts[name] = offsets_of([int(own.metadata[name.encode()]) for own in schemas])
+            widest = max(own.field(name).type.value_type.byte_width for own in schemas)
+            types[name] = np.dtype(f"u{widest}")
+        types["starts"] = narrowed(firsts["tails"]).dtype
+
+        with ExitStack() as stack:
+            outputs = {
+                name: stack.enter_context(written_whole(self._file(volume, name)))
+                for name in ("layout", *ARRAYS)
+            }
+            bits = np.log2(np.diff(firsts["starts"]) - 1).round().astype(np.int64)
+            layout = [bits, firsts["starts"][:-1], firsts["values"][:-1] // self.width]
+            np.save(outputs.pop("layout"), np.stack(layout))
+            for name, output in outputs.items():
+                shape = (int(firsts[name][-1]),)
+                header = {"descr": types[name].str, "fortran_order": False, "shape": shape}
+                np.lib.format.write_array_header_1_0(output, header)
+            for shard, first_entry in zip(shards, firsts["tails"], strict=False):
+                arrays = source.read_shard(shard)
+                arrays["starts"] = arrays["starts"].astype(np.int64) + first_entry
+                for name, output in outputs.items():
+                    output.write(arrays[name].astype(types[name], copy=False).tobytes())
+
+    def map_volume(self, volume: int) -> tuple[np.ndarray, ...]:
+        """A volume's layout and ``ARRAYS``, as views of its mapped files.
+
+        The layout gives each shard's directory bits, its first slot and its first row of values.
+        """
+        paths = (mappable_path(self._file(volume, name)) for name in ("layout", *ARRAYS))
+        *index, values = (np.asarray(np.load(path, mmap_mode="r")) for path in paths)
+        return *index, values.reshape(len(values) // self.width, self.width)
+
+    def _file(self, volume: int, name: str) -> str:
+        return f"{self.folder}/{volume}-{name}.npy"
+
+
+def merge_shards(spark: SparkSession, source: ShardFiles, folder: str) -> HashArrays:
+    """Merge all shards into volumes of about ``VOLUME_BYTES`` in ``folder``, a task for each."""
+    needed = parts_for(Files(spark).size(source.folder), VOLUME_BYTES)
+    volumes = min(max(needed, MIN_VOLUMES), source.shards)
+    table = HashArrays(folder, source.shards, volumes, source.width)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for volume in batch["id"].to_pylist():
+                table.write_volume(volume, source)
+            yield batch
+
+    merged = spark.range(volumes, numPartitions=volumes).mapInArrow(merge, "id long")
+    merged.write.format("noop").mode("append").save()
+    return table
 
 
 class MappedArrays:
@@ -102,26 +164,37 @@ class MappedArrays:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The columns of values for these keys, with zeros where a key is absent."""
-        shards = narrowed(self._table.shard_of(keys))
-        order = np.argsort(shards, kind="stable")
-        starts = run_starts(shards[order])
-        parts = map(self._search, shards[order[starts]].tolist(), np.split(keys[order], starts[1:]))
-        found = np.concatenate(list(parts), axis=1)
+        shards, volumes = self._table.locate(keys)
+        order = np.argsort(narrowed(volumes), kind="stable")
+        cuts = np.union1d(run_starts(volumes[order]), np.arange(0, len(keys), KEYS_PER_SEARCH))
+        parts = [
+            self._search(int(volumes[own[0]]), shards[own], keys[own])
+            for own in np.split(order, cuts[1:])
+        ]
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return found.take(places, axis=1)
+        return np.ascontiguousarray(np.concatenate(parts).take(places, axis=0).T)
 
-    def _search(self, shard: int, keys: np.ndarray) -> np.ndarray:
+    def _search(self, volume: int, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """One binary search per key within its directory slot, all in step."""
-        if shard not in self._mapped:
-            self._mapped[shard] = self._table.map_shard(shard)
-        starts, tails, codes, values = self._mapped[shard]
+        if volume not in self._mapped:
+            self._mapped[volume] = self._table.map_volume(volume)
+        layout, starts, tails, codes, values = self._mapped[volume]
         if not len(tails):
-            return np.zeros((len(values), len(keys)), np.uint8)
-        slots, wanted = self._table.split(keys, len(starts) - 1)
-        at, last = starts.take(slots).astype(np.int64), starts.take(slots + 1) - np.int64(1)
+            return np.zeros((len(keys), self._table.width), np.uint8)
+        bits, first_slots, first_rows = layout.take(shards, axis=1)
+        slots, wanted = _split(keys, bits.view(np.uint64), tails.itemsize)
+        slots += first_slots
+        at, last = starts.take(slots).astype(np.int64), starts.take(slots + 1).astype(np.int64) - 1
         for bit in reversed(range(max(int((last - at).max()), 0).bit_length())):
             probe = np.minimum(at + (1 << bit), last)
             at = np.where(tails.take(probe, mode="clip") <= wanted, np.maximum(probe, at), at)
         is_hit = (at <= last) & (tails.take(at, mode="clip") == wanted)
-        return values.take(codes.take(at, mode="clip"), axis=1) * is_hit
+        rows = first_rows + codes.take(at, mode="clip")
+        return values.take(rows, axis=0, mode="clip") * is_hit[:, None]
+
+
+def _split(keys: np.ndarray, bits: np.ndarray, tail_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys' leading ``bits``, which are their directory slots, and the tails after those."""
+    tails = keys << bits >> np.uint64(64 - 8 * tail_bytes)
+    return (keys >> (np.uint64(64) - bits)).view(np.int64), tails.astype(f"u{tail_bytes}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riverstage.llm.arrays import hash_rows, offsets_of, text_slices
 from riverstage.llm.frames import parts_for, unwrap, wrap
-from riverstage.llm.hash_arrays import HashArrays, MappedArrays
+from riverstage.llm.hash_arrays import HashArrays, MappedArrays, ShardFiles, merge_shards
 from riverstage.llm.model_files import read_model_file, vacant_folder, write_model_file
 from riverstage.llm.ngram_counts import (
     TALLIES,
@@ -80,23 +80,32 @@ def train_language_model(
         raise ValueError("a model needs an order of at least 1")
     spark, texts = documents.sparkSession, documents.select("text")
     folder = vacant_folder(spark, folder or new_scratch_folder(spark, "language-model"))
+    files = Files(spark)
 
-    def new_table(amount: int, width: int, tail_bytes: int) -> HashArrays:
+    def new_table(amount: int, width: int, tail_bytes: int) -> ShardFiles:
         shards = max(parts_for(amount, tokens_per_shard), spark.sparkContext.defaultParallelism)
-        # Executors fetch remote tables by their last name, so no two models may share one.
-        return HashArrays(f"{folder}/ngrams-{uuid.uuid4().hex}", shards, width, tail_bytes)
+        scratch = files.qualified(new_scratch_folder(spark, "shards"))
+        return ShardFiles(scratch, shards, width, tail_bytes)
+
+    def finished(counted: ShardFiles) -> HashArrays:
+        # Executors keep fetched files by their location, so no later model may reuse one.
+        table = merge_shards(spark, counted, f"{folder}/ngrams-{uuid.uuid4().hex}")
+        files.remove(counted.folder)
+        return table
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    vocabulary = new_table(text_bytes // TEXT_BYTES_PER_WORD_SENT, width=2, tail_bytes=8)
-    tokens, types = count_vocabulary(texts, vocabulary)
-    vocabulary.distribute(spark)
+    words = new_table(text_bytes // TEXT_BYTES_PER_WORD_SENT, width=2, tail_bytes=8)
+    tokens, types = count_vocabulary(texts, words)
+    vocabulary = finished(words)
 
     widths = [len(TALLIES)] * (order - 1) + [1]
     tables = [new_table(tokens, width, tail_bytes=4) for width in widths]
     count_ngrams(texts, vocabulary, tables)
-    for table in tables:
-        table.distribute(spark)
-    model = LanguageModel(vocabulary, _levels(spark, tables), tokens, types)
+    levels = tuple(
+        Level(finished(table), *smoothing)
+        for table, smoothing in zip(tables, _smoothing(spark, tables), strict=True)
+    )
+    model = LanguageModel(vocabulary, levels, tokens, types)
     write_model_file(spark, folder, asdict(model))
     return model
 
@@ -107,9 +116,7 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
     def opened(fields: dict) -> HashArrays:
         name = posixpath.basename(fields["folder"])
-        table = HashArrays(**fields | {"folder": f"{folder}/{name}"})
-        table.distribute(spark)
-        return table
+        return HashArrays(**fields | {"folder": f"{folder}/{name}"})
 
     levels = tuple(
         Level(opened(own["table"]), tuple(own["discounts"]), own["total"], own["discounted"])
@@ -149,15 +156,15 @@ def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _levels(spark: SparkSession, tables: list[HashArrays]) -> tuple[Level, ...]:
-    """Sum the counts of counts over all shards. Counts above 4 are filed under 5."""
+def _smoothing(spark: SparkSession, tables: list[ShardFiles]) -> list[tuple[tuple, int, float]]:
+    """The figures of each ``Level``, from its counts of counts; those above 4 are filed under 5."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for level, table in enumerate(tables):
-                *_, codes, values = table.map_shard(shard)
-                counts = values[0].astype(np.int64)
-                ngrams = np.bincount(codes, minlength=len(counts))
+                arrays = table.read_shard(shard)
+                counts = arrays["values"][:: table.width].astype(np.int64)
+                ngrams = np.bincount(arrays["codes"], minlength=len(counts))
                 levels = np.full(len(counts), level)
                 yield pa.record_batch({"level": levels, "count": counts, "ngrams": ngrams})
 
@@ -172,11 +179,11 @@ def _levels(spark: SparkSession, tables: list[HashArrays]) -> tuple[Level, ...]:
         ngrams[level, count], totals[level, count] = how_many, total
 
     levels = []
-    for table, by_count, total in zip(tables, ngrams.tolist(), totals.sum(axis=1), strict=True):
+    for by_count, total in zip(ngrams.tolist(), totals.sum(axis=1), strict=True):
         discounts = (0.0, *modified_discounts(*by_count[1:5]))
         discounted = sum(discounts[min(count, 3)] * own for count, own in enumerate(by_count))
-        levels.append(Level(table, discounts, int(total), discounted))
-    return tuple(levels)
+        levels.append((discounts, int(total), discounted))
+    return levels
 
 
 class _Scorer:

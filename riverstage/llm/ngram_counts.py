@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riverstage.llm.arrays import hash_rows, narrowed, offsets_of, run_starts, text_slices
 from riverstage.llm.frames import parts_for
-from riverstage.llm.hash_arrays import HashArrays, MappedArrays
+from riverstage.llm.hash_arrays import HashArrays, MappedArrays, ShardFiles
 from riverstage.llm.words import hash_words
 from riverstage.session import session_settings
 
@@ -74,7 +74,7 @@ def with_start_tokens(
     return padded, np.arange(len(ids)) + np.repeat(count * np.arange(1, len(lengths) + 1), lengths)
 
 
-def count_vocabulary(texts: DataFrame, table: HashArrays) -> tuple[int, int]:
+def count_vocabulary(texts: DataFrame, table: ShardFiles) -> tuple[int, int]:
     """Store each token's id and count in ``table``; return the numbers of tokens and of types.
 
     Frequent tokens get low ids, which is what makes parcels of n-grams small.
@@ -97,7 +97,7 @@ def count_vocabulary(texts: DataFrame, table: HashArrays) -> tuple[int, int]:
         return tuple(sizes.agg(F.sum("tokens"), F.sum("types")).first())
 
 
-def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:
+def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[ShardFiles]) -> None:
     """Store the ``TALLIES`` of all n-grams in ``tables``, which has one table per order.
 
     The highest order counts occurrences. Each lower one counts the distinct words that precede an
@@ -142,7 +142,7 @@ def _shorter(counts: Counts) -> Iterator[Counts]:
     yield Counts(counts.words[:-1], [none, count, count == 1, count == 2, count > 2])
 
 
-def _route(table: HashArrays) -> list[int]:
+def _route(table: ShardFiles) -> list[int]:
     """For each shuffle on the way to a table, how many shards share a parcel; at last one."""
     route = [parts_for(table.shards, MAX_PARCELS)]
     while route[-1] > 1:
@@ -150,7 +150,7 @@ def _route(table: HashArrays) -> list[int]:
     return route
 
 
-def _parcels(counts: Counts, table: HashArrays, leg: int = 0) -> pa.RecordBatch:
+def _parcels(counts: Counts, table: ShardFiles, leg: int = 0) -> pa.RecordBatch:
     """Sum equal n-grams and pack the sums for one ``leg`` of their route.
 
     The sender's partition picks which of the sharing shards gets a parcel. That spreads the load,
@@ -168,7 +168,7 @@ def _parcels(counts: Counts, table: HashArrays, leg: int = 0) -> pa.RecordBatch:
 
 
 def _packing_order(
-    words: list[np.ndarray], keys: np.ndarray, table: HashArrays, sharing: int
+    words: list[np.ndarray], keys: np.ndarray, table: ShardFiles, sharing: int
 ) -> np.ndarray:
     """Order by parcel, by the first two words as far as they are frequent, and then by key.
 
@@ -219,7 +219,7 @@ def _unpack(parcels: pa.ChunkedArray, order: int, width: int) -> Counts:
 
 def _per_shard(
     parcels: DataFrame,
-    table: HashArrays,
+    table: ShardFiles,
     order: int,
     finish: Callable[[int, np.ndarray, Counts], pa.Table],
     schema: str,
@@ -239,7 +239,7 @@ def _per_shard(
     return _delivered(parcels, table).applyInArrow(add_up, schema)
 
 
-def _relayed(parcels: DataFrame, table: HashArrays, order: int, leg: int) -> DataFrame:
+def _relayed(parcels: DataFrame, table: ShardFiles, order: int, leg: int) -> DataFrame:
     def repack(group: pa.Table) -> pa.Table:
         counts = _unpack(group["parcel"], order, table.width)
         return pa.Table.from_batches([_parcels(counts, table, leg)])
@@ -247,7 +247,7 @@ def _relayed(parcels: DataFrame, table: HashArrays, order: int, leg: int) -> Dat
     return _delivered(parcels, table).applyInArrow(repack, PARCEL_SCHEMA)
 
 
-def _delivered(parcels: DataFrame, table: HashArrays) -> GroupedData:
+def _delivered(parcels: DataFrame, table: ShardFiles) -> GroupedData:
     """Each shard's parcels in a task of their own."""
     addressed = parcels.withColumn("task", F.col("shard").cast("int"))
     return addressed.repartitionById(table.shards, "task").groupBy("task")

@@ -2,13 +2,16 @@ import math
 import random
 import shutil
 from collections import Counter, defaultdict
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
-from riverstage.llm import ngram_counts, queries
+from riverstage.llm import ngram_counts, queries, task_files
 from riverstage.llm.arrays import scramble
-from riverstage.llm.hash_arrays import HashArrays, MappedArrays
+from riverstage.llm.hash_arrays import MappedArrays, ShardFiles, merge_shards
 from riverstage.llm.language_model import (
     FALLBACK_DISCOUNTS,
     load_language_model,
@@ -16,6 +19,7 @@ from riverstage.llm.language_model import (
     score_texts,
     train_language_model,
 )
+from riverstage.scratch import shared_folder
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashes_survive,
@@ -145,18 +149,55 @@ def test_a_model_without_training_texts_knows_nothing():
     assert (model.tokens, row["n_tokens"], row["n_known"], row["score"]) == (0, 3, 0, 0)
 
 
-@pytest.mark.parametrize(("size", "tail_bytes"), [(0, 4), (2, 4), (50_000, 4), (50_000, 8)])
-def test_hash_arrays_are_mapped_and_give_zeros_for_absent_keys(tmp_path, size, tail_bytes):
-    table = HashArrays(f"file://{tmp_path}/a table", 3, width=2, tail_bytes=tail_bytes)
+def test_executors_fetch_a_remote_model_themselves_and_no_shard_is_left(spark, tmp_path):
+    seen = skewed_texts(0, 50)
+    corpus = documents(enumerate(seen))
+    with patch.object(task_files, "MOUNTED_SCHEMES", ("",)):
+        train_language_model(corpus, folder=str(tmp_path))
+        scored = records(score_texts(corpus, load_language_model(spark, str(tmp_path))))
+    assert_scores_match(scored, PlainKneserNey(seen, 3))
+    stored = {path.read_bytes() for path in tmp_path.rglob("*.npy")}
+    fetched = {path.read_bytes() for path in Path(SparkFiles.getRootDirectory()).rglob("fetched/*")}
+    assert stored and stored <= fetched
+    assert not list(Path(shared_folder(spark)).glob("shards-*"))
+
+
+def merged_table(spark, folder, size: int, shards: int, tail_bytes: int = 4):
+    """A table of ``size`` keys; with those keys and more, and what looking them up must give."""
+    source = ShardFiles(f"file://{folder}/the shards", shards, width=2, tail_bytes=tail_bytes)
     keys = scramble(np.arange(2 * size + 100))
     values = np.stack([np.arange(len(keys)) % 7 + 1, np.arange(len(keys)) << 20])
     values[:, size:] = 0
     stored = np.argsort(keys[:size])
-    for shard in (0, 1, 2, 2):
-        own = stored[table.shard_of(keys[stored]) == shard]
-        table.write_shard(shard, keys[own], list(values[:, own]))
+    owners = source.shard_of(keys[stored])
+    for shard in (0, *range(shards)):
+        own = stored[owners == shard]
+        source.write_shard(shard, keys[own], list(values[:, own]))
+    table = merge_shards(spark, source, f"file://{folder}/a table")
+    table.write_volume(0, source)
+    return table, keys, values
+
+
+@pytest.mark.parametrize("shards", [3, 49])
+@pytest.mark.parametrize(("size", "tail_bytes"), [(0, 4), (2, 4), (50_000, 4), (50_000, 8)])
+def test_hash_arrays_are_mapped_and_give_zeros_for_absent_keys(
+    spark, tmp_path, size, shards, tail_bytes
+):
+    table, keys, values = merged_table(spark, tmp_path, size, shards, tail_bytes)
     assert (MappedArrays(table).lookup(keys) == values).all()
-    assert not any(array.flags.writeable for array in table.map_shard(0))
+    assert not any(array.flags.writeable for array in table.map_volume(0))
+
+
+def test_a_hundred_times_the_shards_take_no_more_searches_or_files(spark, tmp_path):
+    costs = []
+    for shards in (12, 1200):
+        folder = tmp_path / str(shards)
+        table, keys, values = merged_table(spark, folder, 50_000, shards)
+        mapped = MappedArrays(table)
+        with patch.object(mapped, "_search", wraps=mapped._search) as search:
+            assert (mapped.lookup(keys) == values).all()
+        costs.append((search.call_count, len(list(folder.rglob("*.npy")))))
+    assert costs[0] == costs[1]
 
 
 def test_the_model_beats_unigrams_on_held_out_texts(spark, medium_data):
