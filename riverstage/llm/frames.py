@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverstage.operators.bloom import bloom_capacity, flag_possible_matches
 from riverstage.operators.joins import broadcast_limit, salted_join
 from riverstage.scratch import scratch_table
 from riverstage.session import session_settings
 
 # Rows of a few ids or digests take up to 150 bytes each in a hash table: 30 MB in all.
 MAX_BROADCAST_ROWS = 200_000
+# With so many times the keys that it is made for, a Bloom filter still stops half of the others.
+MAX_BLOOM_LOAD = 4
 
 
 def whole_text() -> Column:
@@ -73,11 +76,37 @@ def join_narrow(
     The lookup is counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, so that wide rows stay
     where they are. Beyond that, or where the session forbids broadcasts, hot keys are salted.
     """
-    if broadcast_limit(rows.sparkSession) >= 0 and lookup.count() <= MAX_BROADCAST_ROWS:
+    if is_few(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    # Unlike any column, the input partition also tells fully repeated rows apart.
-    spread = rows.withColumn("_input", F.spark_partition_id())
-    return salted_join(spread, lookup, key, ["_input"], how).drop("_input")
+    return _shuffle_join(rows, lookup, key, how)
+
+
+def join_wide(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_narrow`` for rows that carry texts, of which many have no partner.
+
+    Where the lookup is too long to broadcast, a Bloom filter of its keys keeps those rows out of
+    the shuffle. The filter stays within the session's broadcast limit, and is left out where that
+    is too small for it to stop anything. ``key`` must have the same types on both sides.
+    """
+    if is_few(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    keys = lookup.count()
+    if keys >= MAX_BLOOM_LOAD * bloom_capacity(rows.sparkSession):
+        return _shuffle_join(rows, lookup, key, how)
+    flagged = flag_possible_matches(rows, lookup, F.xxhash64(*key), keys, "_may_match")
+    may_match = F.col("_may_match").eqNullSafe(True)
+    joined = _shuffle_join(flagged.where(may_match).drop("_may_match"), lookup, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    unmatched = flagged.where(~may_match).drop("_may_match")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def is_few(lookup: DataFrame) -> bool:
+    """Count a stored table of short fixed-width rows, and say whether it may be broadcast."""
+    return broadcast_limit(lookup.sparkSession) >= 0 and lookup.count() <= MAX_BROADCAST_ROWS
 
 
 def join_counted(
@@ -86,3 +115,9 @@ def join_counted(
     """A salted join to a stored lookup whose column ``count`` says how many rows a key has."""
     counts = lookup.select(key, F.col(count).alias("count"))
     return salted_join(rows, lookup, [key], [spread_by], counts=counts)
+
+
+def _shuffle_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    # Unlike any column, the input partition also tells fully repeated rows apart.
+    spread = rows.withColumn("_input", F.spark_partition_id())
+    return salted_join(spread, lookup, key, ["_input"], how).drop("_input")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverstage.llm.budget_fitting import fit_budget
-from riverstage.llm.frames import join_narrow, numbered, unwrap, wrap
+from riverstage.llm.frames import is_few, join_narrow, join_wide, numbered, unwrap, wrap
 from riverstage.operators.ranking import with_row_number
 from riverstage.scratch import scratch_table
 
@@ -64,7 +64,12 @@ def plan_mix(
     lot = F.struct("draw", "row_no")
     drawn = with_row_number(join_narrow(rows.drop("row"), quotas, kind), "place", [lot], kind)
     last_lots = drawn.where(F.col("place") == F.col("quota")).select(*kind, lot.alias("last_lot"))
-    decided = join_narrow(rows, scratch_table(lengths.join(last_lots, kind, "left")), kind)
+    if is_few(targets):
+        # Rows of a length that nothing is drawn from are decided by their source alone.
+        with_lots = join_wide(rows, scratch_table(last_lots), kind, "left")
+        decided = with_lots.join(F.broadcast(targets), "source")
+    else:
+        decided = join_narrow(rows, scratch_table(lengths.join(last_lots, kind, "left")), kind)
     copies = F.col("passes") + F.when(lot <= F.col("last_lot"), 1).otherwise(0)
     return unwrap(decided, "size", "source_size", "target", copies=copies)
 

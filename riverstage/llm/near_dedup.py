@@ -23,6 +23,7 @@ from riverstage.llm.components import LINK_SCHEMA, linked_components
 from riverstage.llm.frames import (
     join_counted,
     join_narrow,
+    join_wide,
     nullable_key,
     text_digest,
     unwrap,
@@ -106,10 +107,10 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = USUAL_METH
         .where(~F.col("all_stay"))
     )
     rows = wrap(documents, id=nullable_key(F.col("doc_id")), digest=text_digest())
-    kept = join_narrow(rows, losers, key, "left_anti")
+    kept = join_wide(rows, losers, key, "left_anti")
     repeated_keepers = losers.where("one_stays")
     if not repeated_keepers.isEmpty():
-        repeats = join_narrow(rows, repeated_keepers, key, "left_semi")
+        repeats = join_wide(rows, repeated_keepers, key, "left_semi")
         kept = kept.unionByName(repeats.dropDuplicates(key))
     return unwrap(kept)
 
@@ -128,14 +129,14 @@ def _link_texts(
     wanted = _ends(proposed).union(members.where(F.col("blocks") > 1).select("node")).distinct()
     wanted = scratch_table(nodes.join(wanted, "node", "left_semi"))
     texts = scratch_table(
-        join_narrow(corpus, wanted, ["digest"]).select("node", "text").dropDuplicates(["node"])
+        join_wide(corpus, wanted, ["digest"]).select("node", "text").dropDuplicates(["node"])
     )
     first = linked_components(_verified(proposed, texts, method))
 
     contested = _contested(_with_component(members.join(wanted, "node", "left_semi"), first))
     if contested.isEmpty():
         return first
-    contested = scratch_table(join_narrow(texts, contested, ["node"]).select("*", _load("text")))
+    contested = scratch_table(join_wide(texts, contested, ["node"]).select("*", _load("text")))
     groups = rival_groups(contested, method)
     if groups.isEmpty():
         return first
