@@ -15,9 +15,10 @@ from riverstage.llm.line_dedup import remove_boilerplate
 from riverstage.llm.mixing import cycled_weights, mix_sources
 from riverstage.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from riverstage.llm.packing import cut_into_pieces, pack_pieces, pools_for
+from riverstage.llm.stages import files_version, run_stages
 from riverstage.llm.toxicity import drop_toxic, train_toxicity_model
 from riverstage.llm.words import word_count
-from riverstage.scratch import scratch_table
+from riverstage.scratch import new_scratch_folder
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +72,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing results on as Parquet in the shared folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(STAGES, docs, sf_dir, new_scratch_folder(spark, "pipeline"))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like ``run``, but go on after the last stage that a call finished in ``work_folder``.
+
+    Changed files of documents or labels start from the first stage by themselves. After a change
+    to a stage or to the tokenizer, name a new folder.
+    """
+    docs, labels = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return run_stages(STAGES, docs, sf_dir, f"{work_folder}/{files_version(docs, labels)}")
