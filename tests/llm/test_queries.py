@@ -161,6 +161,21 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_p
     assert_gapless(results[-1], 2048)
 
 
+def test_the_pipeline_resumes_only_on_the_same_files(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def note_call(_spark, docs, data_dir):
+        calls.append(data_dir)
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", note_call)])
+    for version, text in enumerate(["first", "and second"], 1):
+        folder = write_folder(tmp_path, documents=[(1, text)])
+        for _ in range(2):
+            result = corpus_pipeline.run_resumably(spark, folder, f"{folder}/work")
+            assert ([row["text"] for row in records(result)], len(calls)) == ([text], version)
+
+
 def test_one_whole_text_of_a_repeated_article_reaches_mixing_and_the_footer_goes(spark, tmp_path):
     def copies(seed: int, count: int, edits: int) -> list[str]:
         lines = [prose(100 * seed + n, 12) for n in range(10)]
