@@ -168,20 +168,22 @@ def _shared_bucket_members(sketches: DataFrame, method: OrderMinHash, block_size
         .where(F.col("texts") > 1)
         .groupBy("members", "texts", "blocks")
         .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "blocks")
     )
-
-    def within(buckets: DataFrame, offered: DataFrame) -> DataFrame:
-        found = join_counted(offered, buckets, "bucket", "texts", "node")
-        return found.select("bucket", "node", "blocks")
-
-    in_small = within(shared.where(F.col("blocks") == 1), entries)
+    member = ["bucket", "node", "blocks"]
+    # A bucket of one block has at most ``block_size`` entries, so it is never a hot key.
+    in_small = entries.join(shared.where(F.col("blocks") == 1), "bucket").select(member)
     large = scratch_table(shared.where(F.col("blocks") > 1))
     if large.isEmpty():
         return scratch_table(in_small)
+
+    def in_large(offered: DataFrame) -> DataFrame:
+        return join_narrow(offered, large, ["bucket"]).select(member)
+
     is_early = F.col("place") % method.signatures < LARGE_BUCKET_SIGNATURES
-    early = scratch_table(within(large, entries.where(is_early)))
+    early = scratch_table(in_large(entries.where(is_early)))
     placed = scratch_table(early.select("node").distinct())
-    late = within(large, _entries(join_narrow(sketches, placed, ["node"], "left_anti")))
+    late = in_large(_entries(join_narrow(sketches, placed, ["node"], "left_anti")))
     fullest_first = [F.col("blocks").desc(), "bucket"]
     late = top_per_group(late, "turn", fullest_first, ["node"], LARGE_BUCKET_SIGNATURES)
     return scratch_table(in_small.union(early).union(late.drop("turn")))
@@ -196,9 +198,9 @@ def _contested(members: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the members that may meet another component."""
     members = scratch_table(members)
     is_mixed = (F.min("component") != F.max("component")) | (F.max("blocks") > 1)
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"), is_mixed.alias("is_mixed"))
-    mixed = scratch_table(buckets.where("is_mixed"))
-    meeting = join_counted(members, mixed, "bucket", "texts", "node")
+    buckets = members.groupBy("bucket").agg(is_mixed.alias("is_mixed"))
+    mixed = scratch_table(buckets.where("is_mixed").select("bucket"))
+    meeting = join_narrow(members, mixed, ["bucket"], "left_semi")
     return scratch_table(meeting.select("node", "component").distinct())
 
 
