@@ -1,10 +1,14 @@
 """What JSON documents really hold: a first look at unknown ones, and an audit of known ones."""
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+from types import EllipsisType, NoneType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from riverstage.functions.columns import computed_once, first_match
 from riverstage.functions.documents import parse_object
 from riverstage.ingest.observations import BODY_FIELDS, FIRST_ERROR_STATUS, POINT_FIELDS
 from riverstage.scratch import materialize
@@ -13,21 +17,18 @@ from riverstage.session import session_settings
 # Without this, one repeated key makes a whole document unreadable; with it, the last one counts.
 LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-# The JSON types with the characters that their text can start with, and the Spark types' own.
+# The JSON type of each parsed value, where ``...`` stands for none, and the Spark types' own.
 JSON_TYPES = {
-    "missing": "",
-    "null": "n",
-    "boolean": "tf",
-    "number": "-0123456789",
-    "string": '"',
-    "array": "[",
-    "object": "{",
+    EllipsisType: "missing",
+    NoneType: "null",
+    bool: "boolean",
+    float: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
 }
 EXPECTED_TYPES = {"double": "number", "string": "string", "array": "array", "struct": "object"}
-FIELD_TYPE_COLUMNS = (
-    *("path", "expected_type", "found_type"),
-    *("occurrences", "responses", "first_request_id"),
-)
+TYPE_COUNTS = "ARRAY<STRUCT<path: STRING, expected_type: STRING, found_type: STRING, n: BIGINT>>"
 
 
 def document_profile(pages: DataFrame) -> DataFrame:
@@ -45,61 +46,59 @@ def response_field_types(responses: DataFrame) -> DataFrame:
     is there. ``first_request_id`` names a response to look at.
     """
     layout = DataType.fromDDL(f"STRUCT<{BODY_FIELDS.format(point_fields=POINT_FIELDS)}>")
-    fields: list[list[str]] = []
-    findings = F.explode(_findings_inside(F.col("document"), layout, "$", fields)).alias("finding")
-    field = F.lit(fields)[F.floor(F.col("finding") / len(JSON_TYPES))]
-    found_type = F.lit(list(JSON_TYPES))[F.col("finding") % len(JSON_TYPES)]
-    with session_settings(responses.sparkSession, LAST_KEY_WINS):
-        return materialize(
-            responses.where(F.col("http_status") < FIRST_ERROR_STATUS)
-            .select("request_id", computed_once(_document()).alias("document"))
-            .select("request_id", findings)
-            .groupBy("request_id", "finding")
-            .count()
-            .groupBy(field[0], field[1], found_type)
-            .agg(F.sum("count"), F.count("*"), F.min("request_id"))
-            .toDF(*FIELD_TYPE_COLUMNS)
+    return (
+        responses.where(F.col("http_status") < FIRST_ERROR_STATUS)
+        .select("request_id", F.inline(_type_counts(_readable_body(), layout)))
+        .groupBy("path", "expected_type", "found_type")
+        .agg(
+            F.sum("n").alias("occurrences"),
+            F.count_distinct(F.struct("request_id")).alias("responses"),
+            F.min("request_id").alias("first_request_id"),
         )
+    )
 
 
-def _document() -> Column:
-    return F.when(parse_object("body", "").isNotNull(), F.try_parse_json("body"))
-
+def _readable_body() -> Column:
+    return F.when(parse_object("body", "").isNotNull(), F.col("body"))
 
-def _findings(value: Column, kind: DataType, path: str, fields: list[list[str]]) -> Column:
-    """One small number for the field and type of a value, and one for each value inside it.
 
-    ``fields`` gets the path and the expected type of every field, in the order of their numbers.
-    """
-    first_finding, start = len(fields) * len(JSON_TYPES), F.left(F.to_json(value), F.lit(1))
-    fields.append([path, EXPECTED_TYPES[kind.typeName()]])
-    starts = enumerate(JSON_TYPES.values(), first_finding)
-    found = first_match((F.contains(F.lit(possible), start), number) for number, possible in starts)
-    own = F.array(found.otherwise(first_finding))
-    if isinstance(kind, ArrayType | StructType):
-        return F.concat(own, F.coalesce(_findings_inside(value, kind, path, fields), F.array()))
-    return own
+def _fields(kind: DataType, path: str) -> Iterator[tuple[str, str | None, str, str]]:
+    """The parent, key, path and expected type of all below ``path``. List items have no key."""
+    inside = []
+    if isinstance(kind, ArrayType):
+        inside = [(None, f"{path}[*]", kind.elementType)]
+    elif isinstance(kind, StructType):
+        inside = [(field.name, f"{path}.{field.name}", field.dataType) for field in kind]
+    for key, own_path, own_kind in inside:
+        yield path, key, own_path, EXPECTED_TYPES[own_kind.typeName()]
+        yield from _fields(own_kind, own_path)
 
 
-def _findings_inside(
-    value: Column, kind: ArrayType | StructType, path: str, fields: list[list[str]]
-) -> Column:
-    """The findings of a list's items or an object's fields; null if the value is something else."""
+def _type_counts(document: Column, layout: DataType) -> Column:
+    """How often a well-formed document has each field of the layout in each type.
 
-    def of_item(item: Column) -> Column:
-        return _findings(item, kind.elementType, f"{path}[*]", fields)
+    Spark tells the type of a variant only by going through all that is in it, and copies it at
+    every step down. A parsed Python value just has its type.
+    """
+    fields = list(_fields(layout, "$"))
 
-    def of_fields(members: Column) -> Column:
-        found = [_findings(members[f.name], f.dataType, f"{path}.{f.name}", fields) for f in kind]
-        return F.when(members.isNotNull(), F.concat(*found))
+    def count(text: str | None) -> list[tuple[str, str, str, int]]:
+        values, counts = {"$": [json.loads(text, parse_int=float)] if text else []}, []
+        for parent, key, path, expected in fields:
+            if key is None:
+                values[path] = [item for one in values[parent] if type(one) is list for item in one]
+            else:
+                values[path] = [one.get(key, ...) for one in values[parent] if type(one) is dict]
+            found = Counter(map(type, values[path]))
+            counts += [(path, expected, JSON_TYPES[kind], n) for kind, n in found.items()]
+        return counts
 
-    if isinstance(kind, ArrayType):
-        return F.flatten(F.transform(value.try_cast("array<variant>"), of_item))
-    return F.flatten(F.transform(F.array(value.try_cast("map<string, variant>")), of_fields))
+    return F.udf(count, TYPE_COUNTS, useArrow=True)(document)
 
 
 def _profile(pages: DataFrame) -> DataFrame:
-    members = F.explode(_document().cast("map<string, variant>")).alias("json_key", "value")
+    document = F.try_parse_json(_readable_body())
+    members = F.explode(document.cast("map<string, variant>")).alias("json_key", "value")
     length = F.array_size("items")
     return (
         pages.select("page_no", members)

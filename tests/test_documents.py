@@ -2,6 +2,7 @@
 
 import json
 import random
+import timeit
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,33 @@ def test_lists_and_points_sent_as_strings_give_no_values_and_show_in_the_audit()
         ("$.WaarnemingenLijst[*].MetingenLijst", "array", "string", 2, 1, 1),
         ("$.WaarnemingenLijst[*].MetingenLijst[*]", "object", "string", 1, 1, 2),
     ]
+
+
+def test_the_audit_tells_every_type_apart_and_skips_what_cannot_be_decoded():
+    values = ["null", "true", "-1", "1.5e3", '"[]"', "[]", "{}", '1, "WaarnemingenLijst": []']
+    bodies = [f'{{"WaarnemingenLijst": {value}}}' for value in (*values, "NaN", "[]} {")]
+    landed = responses(*[response("a", body=text) for text in ("{}", *bodies, "[]", "", None)])
+    assert rows(response_field_types(landed), "found_type", "occurrences", "first_request_id") == [
+        ("array", 2, 7),
+        ("boolean", 1, 3),
+        ("missing", 1, 1),
+        ("null", 1, 2),
+        ("number", 2, 4),
+        ("object", 1, 8),
+        ("string", 1, 6),
+    ]
+
+
+def test_auditing_a_long_response_costs_about_as_much_as_decoding_it():
+    landed = responses(response("a", series(*[("2024-01-01", 1.5)] * 60_000)))
+    audited = []
+
+    def audit():
+        audited[:] = rows(response_field_types(landed), "path", "found_type", "occurrences")
+
+    def decode():
+        rows(flatten_observations(decode_responses(landed)).agg(F.sum("value_cm").alias("total")))
+
+    auditing, decoding = (min(timeit.repeat(job, number=1, repeat=2)) for job in (audit, decode))
+    assert ("$.WaarnemingenLijst[*].MetingenLijst[*].Tijdstip", "string", 60_000) in audited
+    assert auditing < 4 * decoding
