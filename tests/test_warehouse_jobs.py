@@ -9,13 +9,15 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from riverstage.ingest.calendar import calendar_days
 from riverstage.jobs.daily_summary import refresh_daily_summary
 from riverstage.jobs.dimensions import seed_stations
-from riverstage.jobs.export import export_star_schema
+from riverstage.jobs.export import export_star_schema, screen_facts
 from riverstage.jobs.findings import CheckFailed
 from riverstage.jobs.publish import build_dashboard
 from riverstage.jobs.refresh import refresh_dashboard
 from riverstage.jobs.retire import retire_stations
+from riverstage.scratch import shared_folder
 from riverstage.sources.bulk_files import SqlTable
 from riverstage.sources.schemas import POLLED_READINGS
 from riverstage.sources.warehouse import Warehouse
@@ -161,3 +163,27 @@ def test_an_export_that_lost_a_record_is_never_listed_and_a_rerun_replaces(fille
     assert (tmp_path / "manifest.csv").read_text() == first
     export_star_schema(filled, str(tmp_path))
     assert "commit=00000001" not in (tmp_path / "manifest.csv").read_text()
+
+
+def test_an_export_stores_its_records_only_in_its_files(spark, warehouse, tmp_path):
+    instant = F.timestamp_seconds(F.unix_seconds("measured_at") + F.col("id") * 600)
+    series = spark.range(20_000).crossJoin(facts(fact("2024-01-01", 1)).drop("id"))
+    warehouse.station_table.append(stations("a"))
+    warehouse.append_facts(series.withColumn("measured_at", instant))
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.glob("step-*/part-*"))
+    records = export_star_schema(warehouse, str(tmp_path / "export"))
+    assert records.where("table_name = 'fact_measurements'").count() == 20_000
+    assert sum(one.stat().st_size for one in set(scratch.glob("step-*/part-*")) - earlier) < 20_000
+
+
+def test_close_instants_are_no_repeated_key_but_equal_ones_are(spark, as_if_large):
+    close = [fact(f"2024-01-01 00:00:{second}", 1) for second in ("00", "00.000001", "30", "30")]
+    others = fact("2024-01-01", 1, grootheid="Q"), fact("2024-02-01", 1), fact("2024-02-01", 2)
+    strays = fact("2024-01-01", 1, None), fact("2024-01-01", 1, 9), fact("2024-01-01", 1, 9)
+    screened = screen_facts(facts(*close, *others, *strays), stations("a"), calendar_days(spark))
+    assert [reason for _, reason in rows(screened, "id", "reason")] == [
+        *(None, None, None, "repeated_key"),
+        *(None, None, "repeated_key"),
+        *["unknown_station"] * 3,
+    ]
