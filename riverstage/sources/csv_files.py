@@ -20,7 +20,7 @@ from riverstage.operators.merge import absent_from
 from riverstage.scratch import materialize
 from riverstage.sources import schemas
 from riverstage.sources.commits import APPENDS, REPLACES, CommitLog
-from riverstage.sources.files import Files, few_listing_tasks
+from riverstage.sources.files import Files, few_listing_tasks, tasks_by_bytes
 from riverstage.sources.manifests import (
     FILE_KEY,
     MANIFEST,
@@ -28,6 +28,7 @@ from riverstage.sources.manifests import (
     escaped,
     unescaped,
 )
+from riverstage.sources.mounted_files import write_csv_parts
 
 # Standard double-quote quoting, cells written as they are, and times in UTC.
 WRITE_OPTIONS = {
@@ -71,10 +72,11 @@ def reading_cells() -> list[Column]:
 
     Line breaks become spaces: one record per line is what lets a large file be read in splits.
     """
-    return [
-        F.translate(F.col(raw).cast("string"), "\r\n", "  ").alias(name)
-        for name, raw in CSV_COLUMNS.items()
-    ]
+
+    def on_one_line(text: Column) -> Column:
+        return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+    return [on_one_line(F.col(raw).cast("string")).alias(name) for name, raw in CSV_COLUMNS.items()]
 
 
 def write_readings(readings: DataFrame, location: str, files: DataFrame) -> None:
@@ -87,7 +89,7 @@ def write_readings(readings: DataFrame, location: str, files: DataFrame) -> None
     spark, records = readings.sparkSession, readings.select(*reading_cells(), "file_name")
     name = F.concat(F.lit("file_name="), escaped("file_name"))
     with CommitLog(spark, location).committing(APPENDS) as commit:
-        records.write.options(**WRITE_OPTIONS).partitionBy("file_name").csv(commit.folder)
+        _write_by_file(records, commit.folder)
         Files(spark).write_text(f"{commit.folder}/{NO_READINGS}/part-0.csv", f"{HEADER}\n")
     folder = F.when(F.col("row_count") > 0, name).otherwise(NO_READINGS)
     written = files.withColumn("path", F.concat(F.lit(f"{basename(commit.folder)}/"), folder))
@@ -135,6 +137,16 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return schemas.conform(readings, schemas.POLLED_READINGS)
 
 
+def _write_by_file(records: DataFrame, folder: str) -> None:
+    """Write a folder of parts per ``file_name``. Their bytes are the same in any store."""
+    scheme, _, path = Files(records.sparkSession).qualified(folder).partition(":")
+    if scheme == "file":
+        line = F.to_csv(F.struct(*CSV_COLUMNS), WRITE_OPTIONS)
+        write_csv_parts(records.withColumn("line", line), path, "file_name", HEADER)
+    else:
+        records.write.options(**WRITE_OPTIONS).partitionBy("file_name").csv(folder)
+
+
 def _plain_lines(spark: SparkSession, folder: str) -> list[DataFrame]:
     """A scan of the plain archive files, if any. In a published folder their names are escaped."""
     files, pattern = Files(spark), f"{folder}/*{COMMON_SUFFIX}"
@@ -182,7 +194,8 @@ def _numbered_lines(spark: SparkSession, scans: list[DataFrame]) -> DataFrame:
     """
     if not scans:
         return schemas.empty_table(spark, schemas.ARCHIVE_LINES)
-    lines = materialize(reduce(DataFrame.unionByName, scans))
+    with tasks_by_bytes(spark):
+        lines = materialize(reduce(DataFrame.unionByName, scans))
     offsets = materialize(_split_offsets(lines))
     return (
         join_lookup(lines, offsets, ["file_name", "path", "split"], spread_by=["position"])

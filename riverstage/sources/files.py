@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from riverstage.session import session_settings
 
 COPY_BUFFER_BYTES = 1 << 20
+SMALL_FILE_COST_BYTES = 16 << 10
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -26,6 +27,16 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {LISTING_PARALLELISM: str(tasks)})
 
 
+def tasks_by_bytes(spark: SparkSession) -> AbstractContextManager[None]:
+    """For scanning many small files: by default Spark starts a task for every 32, however small."""
+    settings = {
+        "spark.sql.files.openCostInBytes": str(SMALL_FILE_COST_BYTES),
+        # Several tasks per core even out those with large files and those with small ones.
+        "spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism),
+    }
+    return session_settings(spark, settings)
+
+
 class Files:
     """File access with a session's Hadoop configuration."""
 

@@ -8,7 +8,12 @@ from riverstage.ingest.stations import catalogue_locations
 from riverstage.scratch import materialize
 from riverstage.session import session_settings
 from riverstage.sources.catalogues import read_location_pages, read_series_catalogue
-from riverstage.sources.csv_files import read_archive_lines, write_readings
+from riverstage.sources.csv_files import (
+    WRITE_OPTIONS,
+    read_archive_lines,
+    reading_cells,
+    write_readings,
+)
 from riverstage.sources.manifests import MANIFEST
 from riverstage.sources.registries import read_station_registry, read_threshold_registry
 from riverstage.sources.schemas import POLLED_READINGS
@@ -33,6 +38,36 @@ def test_a_folder_read_in_small_splits_gives_back_every_line(spark, small_data,
     assert_same_rows(read, lines.where(F.col("file_name").endswith("_3y.csv")))
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for station in range(20 * cores):
+        (tmp_path / f"s{station}_3y.csv").write_text("timestamp\nt1\n")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        lines = read_archive_lines(spark, str(tmp_path))
+    assert lines.count() == 40 * cores
+    assert lines.rdd.getNumPartitions() <= 4 * cores
+
+
+def test_a_station_takes_one_file_with_the_bytes_of_sparks_own_writer(tmp_path):
+    names = ["a_3y.csv", "b/../%=: [x]_3y.csv", None]
+    texts = [None, "", " x ", '"', "a,b", "#", "Ë\\", "one\r\ntwo"]
+    records = [
+        polled("2024-01-01", 1.5, text, status=text, file_name=name)
+        for name in names
+        for text in texts
+    ]
+    readings = table(f"{POLLED_READINGS}, file_name STRING", records).coalesce(1)
+    write_readings(readings, str(tmp_path / "ours"), table(MANIFEST, []))
+    writer = readings.select(*reading_cells(), "file_name").write.options(**WRITE_OPTIONS)
+    writer.partitionBy("file_name").csv(str(tmp_path / "sparks"))
+
+    def contents(pattern):
+        return sorted((path.parent.name, path.read_bytes()) for path in tmp_path.glob(pattern))
+
+    assert len(contents("ours/*/file_name=*/*")) == len(names)
+    assert contents("ours/*/file_name=*/*") == contents("sparks/file_name=*/part-*")
+
+
 def test_both_layouts_in_one_folder(spark, tmp_path):
     (tmp_path / "old_3y.csv").write_text(
         "station_code,timestamp,value_cm,proces_type,hoedanigheid,quality_code,status\n"
