@@ -13,6 +13,9 @@ logger = logging.getLogger(__name__)
 
 LOGGED_EXAMPLES = 10
 
+# Hashes are summed in parts, as wide decimals are slow. A bigint holds two trillion such parts.
+SUMMED_BITS = 22
+
 
 class CheckFailed(RuntimeError):
     """A job found its input or its own result unfit, and stopped."""
@@ -22,8 +25,11 @@ def fingerprints(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     """The ``row_count`` and hash sums of each group. They add up to the whole table's."""
     # A hash skips nulls, so where they are is hashed as well.
     row = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-    hash_sum = F.sum(row.cast("decimal(38,0)")).alias("hash_sum")
-    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), hash_sum)
+    sums = [
+        F.sum(F.shiftright("_hash", low).bitwiseAND(2**SUMMED_BITS - 1)).alias(f"hash_sum_{low}")
+        for low in range(0, 64, SUMMED_BITS)
+    ]
+    return rows.withColumn("_hash", row).groupBy(*by).agg(F.count("*").alias("row_count"), *sums)
 
 
 def require_same_rows(written: DataFrame, expected: DataFrame, what: str) -> None:

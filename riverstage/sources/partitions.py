@@ -39,6 +39,8 @@ from riverstage.sources.schemas import conform, empty_table
 
 CONTENTS_FILE = "_contents.json"
 MAX_PIECES = 16
+# About so much of a month's stored pieces is merged into one file.
+SLICE_BYTES = 32 << 20
 # The key of the one partition of a table without partitioning.
 WHOLE = 0
 
@@ -50,10 +52,14 @@ Version = int | Callable[[DataFrame], int]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder ``name`` and each row's integer ``key``, whose values the calendar bounds."""
+    """A folder ``name`` and each row's integer ``key``, whose values the calendar bounds.
+
+    ``progress``, from 0 to below 1, tells how far into its partition a row lies.
+    """
 
     name: str
     key: Column
+    progress: Column | None = None
 
 
 def by_day(day: ColumnOrName) -> Partitioning:
@@ -61,7 +67,7 @@ def by_day(day: ColumnOrName) -> Partitioning:
 
 
 def by_month(day: ColumnOrName) -> Partitioning:
-    return Partitioning("month", month_key(day))
+    return Partitioning("month", month_key(day), (F.dayofmonth(day) - 1) / 31)
 
 
 @dataclass
@@ -217,7 +223,7 @@ class CommittedTable(CommitLog):
 
     def _worth_merging(self, key: int, names: list[str]) -> list[str]:
         """The newest pieces, back to one that is larger than all of them together."""
-        sizes = [self._files.size(self._folder(name, key)) for name in names]
+        sizes = self._sizes(key, names)
         first = len(names) - 2
         while first and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
@@ -227,9 +233,27 @@ class CommittedTable(CommitLog):
         contents = self._successor(replacing=[])
         for key, names in newest.items():
             del contents.pieces[key][-len(names) :]
-        rows = self._read_pieces(newest)
-        ranged = rows.repartitionByRange(self._key, *(self.order or rows.columns))
-        return self._write(ranged, COMPACTS, contents, None, check)
+        return self._write(self._sliced(newest), COMPACTS, contents, None, check)
+
+    def _sliced(self, pieces: dict[int, list[str]]) -> DataFrame:
+        """The rows of these pieces, with those that belong in one file gathered in one task.
+
+        Finding ranges costs a scan of all rows. So where rows have a ``progress``, a partition is
+        cut by that, as often as its stored size asks. Rebalancing splits a slice that is too large.
+        """
+        rows = self._read_pieces(pieces)
+        if not self.partitioning or self.partitioning.progress is None:
+            return rows.repartitionByRange(self._key, *(self.order or rows.columns))
+        counts = [sum(self._sizes(key, names)) // SLICE_BYTES + 1 for key, names in pieces.items()]
+        slices = F.map_from_arrays(F.lit(list(pieces)), F.lit(counts))[F.col("_partition")]
+        return (
+            rows.withColumn("_partition", self._key)
+            .withColumn("_slice", F.floor(self.partitioning.progress * slices))
+            .hint("rebalance", "_partition", "_slice")
+        )
+
+    def _sizes(self, key: int, names: list[str]) -> list[int]:
+        return [self._files.size(self._folder(name, key)) for name in names]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, so that its number of files follows its size."""

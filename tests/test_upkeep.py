@@ -64,6 +64,24 @@ def test_after_a_one_row_load_upkeep_opens_and_rewrites_one_month(warehouse):
     assert rows(summary, "readings", "new_readings") == [(1, 0)] * 12 + [(2, 1)]
 
 
+def test_a_month_is_cut_into_runs_of_days_by_its_stored_size(warehouse, as_if_large, monkeypatch):
+    def load(hour: int) -> None:
+        days = [fact(f"2024-01-{day:02d} {hour:02d}:00", day) for day in range(1, 32)]
+        warehouse.append_facts(facts(*days).drop("id"))
+
+    load(0)
+    load(1)
+    assert len(compact_facts(warehouse).inputFiles()) == 1
+
+    load(2)
+    before = rows(warehouse.facts())
+    monkeypatch.setattr(partitions, "SLICE_BYTES", 4000)
+    compacted = compact_facts(warehouse)
+    assert rows(compacted) == before
+    assert len(compacted.inputFiles()) > 1
+    assert compacted.select("date_id", F.input_file_name()).distinct().count() == 31
+
+
 def test_a_compaction_that_changes_a_fact_never_counts(warehouse, monkeypatch):
     for minute in range(2):
         append(warehouse, minute)
