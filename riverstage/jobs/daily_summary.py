@@ -42,7 +42,8 @@ def refresh_daily_summary(warehouse: Warehouse) -> DataFrame:
         else:
             months = facts.changed_since(merged)
             days = daily_levels(warehouse.facts_of_months(months))
-            summary.replace(_with_new_readings(days, summary.read(months)), months, newest)
+            stale = _stored_days(summary, months)
+            summary.replace(_with_new_readings(days, summary.read(stale)), stale, newest)
     return summary.read()
 
 
@@ -53,6 +54,13 @@ def merge_snapshots(polled: DataFrame, warehouse: Warehouse) -> DataFrame:
     return refresh_daily_summary(warehouse)
 
 
+def _stored_days(summary: CommittedTable, months: set[int] | None) -> list[int] | None:
+    """The summary's partitions, which are days, in these months. None stands for all."""
+    if months is None:
+        return None
+    return [day for day in summary.contents().pieces if day // 100 in months]
+
+
 def _touched_days(summary: CommittedTable, additions: DataFrame) -> DataFrame:
     additions = materialize(additions.withColumn("new_readings", F.col("readings")))
     return (
